@@ -1,0 +1,24 @@
+"""A Spark session with the settings that suit the curation jobs."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording a call site for each of the thousands of expressions over a wide table is slow.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(name: str = "curarium", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or create a session. Results never depend on these settings, so any session will do."""
+    return SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

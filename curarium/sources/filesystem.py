@@ -1,0 +1,52 @@
+"""The few folder operations that the sinks need, on whatever file system Spark itself writes to."""
+
+from __future__ import annotations
+
+import re
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+COMMIT_MARKER = "_COMMITTED"
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def qualify(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, so that it means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def escape_glob(path: str) -> str:
+    """A pattern that matches just this path. Spark's readers take every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def make_session_folder(spark: SparkSession, path: str) -> None:
+    """Create a new folder that is removed again when the application ends."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+
+
+def commit_folder(spark: SparkSession, folder: str) -> None:
+    """Mark a folder as complete. Creating one empty file is atomic on object stores too."""
+    system, marker = _locate(spark, f"{folder}/{COMMIT_MARKER}")
+    system.create(marker, False).close()
+
+
+def committed_folders(spark: SparkSession, root: str) -> list[str]:
+    """The names of the complete folders directly under ``root``, in ascending order."""
+    system, pattern = _locate(spark, f"{escape_glob(root)}/*/{COMMIT_MARKER}")
+    return sorted(marker.getPath().getParent().getName() for marker in system.globStatus(pattern) or ())

@@ -1,0 +1,44 @@
+"""Intermediate tables in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from curarium.sources.filesystem import escape_glob, make_session_folder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RUN_FOLDER = f"curarium-{uuid.uuid4().hex}"
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="curarium-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder. What is written there lasts until the application ends."""
+    run_folder = f"{_shared_folder(spark).rstrip('/')}/{_RUN_FOLDER}"
+    make_session_folder(spark, run_folder)
+    return f"{run_folder}/{uuid.uuid4().hex}"
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a frame once and return a scan of the result.
+
+    Unlike a cache, the table outlives lost executors and cuts the lineage. Later steps read only
+    the columns they need, and Spark knows its true size when it chooses a join strategy.
+    """
+    spark = frame.sparkSession
+    path = scratch_path(spark)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(escape_glob(path))

@@ -1,0 +1,18 @@
+"""The registry that a streaming job starts from."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from curarium.sources.registry import REGISTRY_TABLE
+from curarium.sources.versions import latest_version, publish
+
+
+def seeded_registry(spark: SparkSession, out_dir: str, records: DataFrame | None) -> DataFrame:
+    """The job's own copy of the registry, which is written from ``records`` the first time only."""
+    seed_dir = f"{out_dir}/seed"
+    if seed := latest_version(spark, seed_dir):
+        return seed.read(REGISTRY_TABLE)
+    if records is None:
+        raise ValueError(f"{out_dir} holds no registry yet, so the job needs records to start from")
+    return publish(records, seed_dir, REGISTRY_TABLE)
