@@ -8,62 +8,59 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from operator import add, or_
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField
 
-MISSING_SPELLINGS = ("", "NA")
+from curarium.functions import sql
+from curarium.functions.sql import literal, quote
 
 
-def quote(name: str) -> str:
-    """Quote a column name, so that dots and spaces in it are taken literally."""
-    return "`" + name.replace("`", "``") + "`"
+def col(name: str) -> Column:
+    """The column with exactly this name."""
+    return F.col(quote(name))
 
 
-def col(cell: Column | str) -> Column:
-    """The column with exactly this name; a ``Column`` is passed through."""
-    return F.col(quote(cell)) if isinstance(cell, str) else cell
-
-
-def empty_as_null(cell: Column | str) -> Column:
+def empty_as_null(name: str) -> Column:
     """Empty text as null. Nothing is trimmed."""
-    cell = col(cell)
-    return F.when(cell != "", cell)
+    return F.expr(sql.empty_as_null(name))
 
 
-def missing_as_null(cell: Column | str) -> Column:
+def missing_as_null(name: str) -> Column:
     """Empty text and exactly ``NA`` as null."""
-    cell = col(cell)
-    return F.when(~cell.isin(*MISSING_SPELLINGS), cell)
+    return F.expr(sql.missing_as_null(name))
 
 
-def as_text(field: StructField) -> Column:
-    """A column in the record store's notation, where booleans read ``TRUE`` and ``FALSE``."""
-    text = col(field.name).cast("string")
-    return F.upper(text) if isinstance(field.dataType, BooleanType) else text
+def as_count(text: Column) -> Column:
+    """Text of 1 to 18 ASCII digits as a number, and anything else as null."""
+    return F.regexp_extract(text, r"\A[0-9]{1,18}\z", 0).try_cast("bigint")
 
 
-def as_count(cell: Column | str) -> Column:
-    """Text of 1 to 18 ASCII digits as a number, and anything else as null."""
-    cell = col(cell)
-    return F.when(cell.rlike(r"\A[0-9]{1,18}\z"), cell.try_cast("bigint"))
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of text."""
+    return F.expr(sql.array(map(literal, texts), "string"))
+
 
+def is_among(name: str, texts: Iterable[str]) -> Column:
+    """Whether a cell is one of some constants; null if the cell is null."""
+    listed = ", ".join(map(literal, texts))
+    return F.expr(f"{quote(name)} IN ({listed})" if listed else "false")
 
-def cell_named(name: Column | str, fields: Sequence[str]) -> Column:
-    """For each row, the cell of whichever of ``fields`` the column ``name`` names."""
-    name = col(name)
-    chosen = F.when(F.lit(False), F.lit(None).cast("string"))
-    for field in fields:
-        chosen = chosen.when(name == field, col(field).cast("string"))
-    return chosen
 
+def cell_named(name: str, fields: Sequence[str]) -> Column:
+    """For each row, the cell of whichever of ``fields`` the column ``name`` names, as text."""
+    return _choose(name, {field: f"CAST({quote(field)} AS STRING)" for field in fields})
 
-def translate_text(cell: Column | str, mapping: Mapping[str, str]) -> Column:
+
+def translate_text(name: str, mapping: Mapping[str, str]) -> Column:
     """Look a cell up in a small constant mapping; null if it is not there."""
-    entries = [F.lit(text) for pair in mapping.items() for text in pair]
-    return F.try_element_at(F.create_map(*entries).cast("map<string,string>"), col(cell))
+    return _choose(name, {key: literal(text) for key, text in mapping.items()})
+
+
+def _choose(name: str, outcomes: Mapping[str, str]) -> Column:
+    branches = " ".join(f"WHEN {literal(key)} THEN {outcome}" for key, outcome in outcomes.items())
+    return F.expr(f"CASE {quote(name)} {branches} END" if outcomes else "CAST(NULL AS STRING)")
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
@@ -71,17 +68,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
 
 
-def count_true(conditions: Iterable[Column]) -> Column:
-    """How many of the conditions hold on each row. None of them may be null."""
-    return reduce(add, (condition.cast("int") for condition in conditions), F.lit(0))
-
-
-def commonest(value: Column | str, count: Column | str) -> Column:
+def commonest(value: str, count: str) -> Column:
     """Aggregate counted values to the commonest one that is not null; ties go to the least."""
-    value = col(value)
-    return F.min(F.when(value.isNotNull(), F.struct(-col(count), value.alias("value"))))["value"]
+    return F.expr(f"min(IF({quote(value)} IS NULL, NULL, struct(-{quote(count)}, {quote(value)} AS value))).value")
 
 
-def utc_date(instant: Column | str) -> Column:
+def utc_date(instant: str) -> Column:
     """The calendar day of an instant in UTC, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(col(instant)) / 86_400).cast("int"))

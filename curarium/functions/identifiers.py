@@ -5,25 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from curarium.functions.cells import col
-
 ID_PREFIX = "M"
 ID_DIGITS = 8
 
 
 def id_number(record_id: Column | str) -> Column:
     """The number in a well-formed id, however it is padded; null for a malformed id."""
-    digits = F.regexp_extract(col(record_id), rf"\A{ID_PREFIX}([0-9]{{1,18}})\z", 1)
+    digits = F.regexp_extract(record_id, rf"\A{ID_PREFIX}([0-9]{{1,18}})\z", 1)
     return F.nullif(digits, F.lit("")).cast("bigint")
 
 
-def format_id(number: Column | str) -> Column:
+def format_id(number: Column) -> Column:
     """The standard spelling of an id. Long numbers are never cut short."""
-    digits = col(number).cast("string")
+    digits = number.cast("string")
     return F.concat(F.lit(ID_PREFIX), F.repeat(F.lit("0"), ID_DIGITS - F.length(digits)), digits)
 
 
 def id_in_key(object_key: Column | str) -> Column:
     """The first slash-separated segment of an object key that is a standard id, or null."""
-    segment = F.regexp_extract(col(object_key), rf"(?:\A|/)({ID_PREFIX}[0-9]{{{ID_DIGITS}}})(?:/|\z)", 1)
+    segment = F.regexp_extract(object_key, rf"(?:\A|/)({ID_PREFIX}[0-9]{{{ID_DIGITS}}})(?:/|\z)", 1)
     return F.nullif(segment, F.lit(""))

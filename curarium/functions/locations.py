@@ -5,22 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from curarium.functions.cells import col
-
 
 def object_uri(bucket: Column | str, key: Column | str) -> Column:
     """The ``s3://`` URI of an object."""
-    return F.concat(F.lit("s3://"), col(bucket), F.lit("/"), col(key))
+    return F.concat(F.lit("s3://"), bucket, F.lit("/"), key)
 
 
-def folder_name(label: Column | str) -> Column:
+def folder_name(label: Column) -> Column:
     """A folder name of its own for any text, valid on every file system.
 
     Plain lower-case labels name their folder directly. Other text could be too long, or collide
     where names ignore case or accents, so it is replaced by its digest. Null and empty text share
     the folder ``no.name``.
     """
-    label = col(label)
     return (
         F.when(label.rlike(r"\A[a-z][a-z0-9_-]{0,63}\z"), label)
         .when(label != "", F.concat(F.lit("sha256."), F.sha2(label, 256)))

@@ -16,10 +16,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curarium.functions.cells import col, commonest, missing_as_null, quote
+from curarium.functions.cells import col, commonest, missing_as_null
+from curarium.functions.sql import quote
 from curarium.model import RECORD_ID, SPECIMEN_ID, SUBJECT_ID
 from curarium.operators.columns import from_cells, to_cells
-from curarium.scaling.skew import measure_load, salted_join
+from curarium.scaling.skew import lookup
 from curarium.sources.scratch import materialize
 
 LINKAGE_FIELDS = ("sex", "birth_region", "diagnosis", "age_at_diagnosis", "outcome", "survival_days", "tissue", "marker")
@@ -137,7 +138,7 @@ def _candidates(profiles: DataFrame, weights: Sequence[FieldWeight], needed_bits
     entries = materialize(entries.dropna())
     blocks = entries.groupBy("block").agg(F.min(SUBJECT_ID).alias("duplicate_of"), (F.count("*") - 1).alias("lookalikes"))
     return (
-        salted_join(entries, blocks.filter("lookalikes > 0"), ["block"], spread_by=[SUBJECT_ID])
+        lookup(entries, blocks.filter("lookalikes > 0"), ["block"], spread_by=[SUBJECT_ID])
         .filter(F.col(SUBJECT_ID) != F.col("duplicate_of"))
         .groupBy(SUBJECT_ID, "duplicate_of")
         .agg(F.min("lookalikes").alias("lookalikes"))
@@ -148,8 +149,8 @@ def _score(candidates: DataFrame, profiles: DataFrame, weights: Sequence[FieldWe
     """Weigh each pair. Subjects that match equally well share the probability between them."""
     candidates = materialize(candidates)
     others = profiles.select(F.col(SUBJECT_ID).alias("duplicate_of"), F.struct("*").alias("other"))
-    load = measure_load(candidates, ["duplicate_of"])
-    pairs = salted_join(candidates.join(profiles, SUBJECT_ID), others, ["duplicate_of"], spread_by=[SUBJECT_ID], load=load)
+    described = candidates.join(profiles, SUBJECT_ID)
+    pairs = lookup(described, others, ["duplicate_of"], spread_by=[SUBJECT_ID], keys_like=candidates)
 
     agrees = {weight: col(weight.field_name) == F.col("other")[weight.field_name] for weight in weights}
     bits = sum(F.when(same, w.agreement_bits).when(~same, w.disagreement_bits).otherwise(0.0) for w, same in agrees.items())

@@ -10,16 +10,18 @@ the registry, and leaves rare spellings to the vocabulary audit.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curarium.functions.cells import MISSING_SPELLINGS, col
+from curarium.functions.cells import missing_as_null
+from curarium.functions.sql import literal, quote
 from curarium.model import RECORD_ID
 from curarium.operators.vocabulary import ANNOTATION, VALUE, used_values
 from curarium.scaling.ordered import running_total
@@ -54,18 +56,18 @@ class ClashModel:
 def _common_values(records: DataFrame, fields: Sequence[str]) -> list[tuple[str, str]]:
     """At most ``1 / COMMON_SHARE`` values per field are collected."""
     is_common = F.col("record_count") >= max(COMMON_SHARE * records.count(), 2)
-    common = used_values(records, fields).filter(is_common & ~F.col(VALUE).isin(*MISSING_SPELLINGS))
+    common = used_values(records, fields).filter(is_common & missing_as_null(VALUE).isNotNull())
     found = sorted(map(tuple, common.select(ANNOTATION, VALUE).collect()))
     per_field = [field for field, _ in found]
     return [(field, value) for field, value in found if 1 < per_field.count(field) <= MAX_CATEGORIES]
 
 
-def _codes(values: Sequence[tuple[str, str]]) -> list[Column]:
-    """For each field, the place of a record's value in ``values``, or the place after the last."""
-    codes: dict[str, Column] = {}
+def _codes(values: Sequence[tuple[str, str]]) -> list[str]:
+    """For each field, SQL for the place of a record's value in ``values``, or the place after the last."""
+    branches = defaultdict(list)
     for place, (field, value) in enumerate(values):
-        codes[field] = codes.get(field, F).when(col(field) == value, place)
-    return [code.otherwise(len(values)).alias(f"code_{number}") for number, code in enumerate(codes.values())]
+        branches[quote(field)].append(f"WHEN {literal(value)} THEN {place}")
+    return [f"CASE {field} {' '.join(cases)} ELSE {len(values)} END AS {field}" for field, cases in branches.items()]
 
 
 def learn_clashes(records: DataFrame, fields: Sequence[str]) -> ClashModel:
@@ -84,7 +86,7 @@ def learn_clashes(records: DataFrame, fields: Sequence[str]) -> ClashModel:
         yield pd.DataFrame({"first": first, "second": second, "records": together[first, second]})
 
     if values:
-        counts = records.select(*_codes(values)).mapInPandas(count_pairs, "first int, second int, records double")
+        counts = records.selectExpr(*_codes(values)).mapInPandas(count_pairs, "first int, second int, records double")
         for first, second, count in counts.groupBy("first", "second").sum("records").collect():
             observed[first, second] = count
 
@@ -117,6 +119,6 @@ def rank_records(records: DataFrame, model: ClashModel) -> DataFrame:
             yield pd.DataFrame(scored)
 
     schema = f"{RECORD_ID} string, score double, field_1 string, value_1 string, field_2 string, value_2 string"
-    scored = materialize(records.select(RECORD_ID, *(codes or [F.lit(no_value)])).mapInPandas(score, schema))
+    scored = materialize(records.selectExpr(RECORD_ID, *(codes or [str(no_value)])).mapInPandas(score, schema))
     ranked = running_total(scored, [F.desc("score"), RECORD_ID], F.lit(1), "unusual_rank")
     return ranked.select(RECORD_ID, "unusual_rank", *scored.columns[1:])

@@ -5,20 +5,21 @@ Each is a single ``select``, so plans stay shallow on tables with hundreds of co
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from curarium.functions.cells import as_text, col, empty_as_null, missing_as_null, quote
+from curarium.functions import sql
+from curarium.functions.sql import literal, quote
 from curarium.model import MEMBERSHIP_PREFIX, STATUS_SUFFIX
 
 
 def require_columns(frame: DataFrame, names: Iterable[str], what: str) -> DataFrame:
     """Return the frame, or refuse it and name the columns that it lacks."""
-    missing = [name for name in names if name not in frame.columns]
-    if missing:
+    present = set(frame.columns)
+    if missing := [name for name in names if name not in present]:
         raise ValueError(f"{what} lacks required columns: {', '.join(missing)}")
     return frame
 
@@ -26,13 +27,22 @@ def require_columns(frame: DataFrame, names: Iterable[str], what: str) -> DataFr
 def select_columns(frame: DataFrame, names: Iterable[str]) -> DataFrame:
     """Select the named columns, each once, skipping those that the frame lacks."""
     present = set(frame.columns)
-    return frame.selectExpr(*[quote(name) for name in dict.fromkeys(names) if name in present])
+    chosen = [name for name in dict.fromkeys(names) if name in present]
+    return frame if chosen == frame.columns else frame.selectExpr(*map(quote, chosen))
 
 
 def pad_columns(frame: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Select the named columns, making up those that the frame lacks as null text."""
+    """Select the named columns, each once, making up those that the frame lacks as null text."""
     present = set(frame.columns)
-    return frame.selectExpr(*[quote(n) if n in present else f"CAST(NULL AS STRING) AS {quote(n)}" for n in names])
+    cells = {name: quote(name) if name in present else "CAST(NULL AS STRING)" for name in names}
+    return frame.selectExpr(*[f"{cell} AS {quote(name)}" for name, cell in cells.items()])
+
+
+def replace_columns(frame: DataFrame, cells: Mapping[str, str]) -> DataFrame:
+    """Replace some columns with SQL expressions."""
+    if not cells:
+        return frame
+    return frame.selectExpr(*[f"{cells[n]} AS {quote(n)}" if n in cells else quote(n) for n in frame.columns])
 
 
 def text_columns(frame: DataFrame) -> list[str]:
@@ -52,36 +62,38 @@ def drop_membership_columns(frame: DataFrame) -> DataFrame:
 
 def blank_to_null(frame: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Turn empty text into null, except in the columns ``keep``. Nothing is trimmed."""
-    return frame.withColumns({name: empty_as_null(name) for name in text_columns(frame) if name not in keep})
+    return replace_columns(frame, {name: sql.empty_as_null(name) for name in text_columns(frame) if name not in keep})
 
 
-def missing_to_null(frame: DataFrame) -> DataFrame:
-    """Turn empty text and exactly ``NA`` into null."""
-    return frame.withColumns({name: missing_as_null(name) for name in text_columns(frame)})
+def missing_to_null(frame: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Turn empty text and exactly ``NA`` into null, except in the columns ``keep``."""
+    return replace_columns(frame, {name: sql.missing_as_null(name) for name in text_columns(frame) if name not in keep})
 
 
 def to_text(frame: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Turn every column but those in ``keep`` into text, as the record store holds it."""
     settled = {*keep, *text_columns(frame)}
-    return frame.withColumns({field.name: as_text(field) for field in frame.schema if field.name not in settled})
+    return replace_columns(frame, {field.name: sql.as_text(field) for field in frame.schema if field.name not in settled})
 
 
 def null_to_blank(frame: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Turn every column but those in ``keep`` into text in which null and ``NA`` are empty."""
-    blank = F.lit("")
-    cells = {name: F.coalesce(missing_as_null(name), blank) for name in frame.columns if name not in keep}
-    return to_text(frame, keep).withColumns(cells)
+    cells = {name: f"coalesce({sql.missing_as_null(name)}, '')" for name in frame.columns if name not in keep}
+    return replace_columns(to_text(frame, keep), cells)
 
 
 def to_cells(
     frame: DataFrame, ids: Sequence[str], fields: Sequence[str], name: str = "field_name", value: str = "field_value"
 ) -> DataFrame:
-    """One row per row and field, with the cell as text. Null cells are kept."""
+    """One row per row and field, with the cell as text. Null cells are kept, and an id may be a field too."""
     if not fields:
-        return pad_columns(select_columns(frame, ids), [*ids, name, value]).filter(F.lit(False))
-    text = set(text_columns(frame))
-    cells = [col(f) if f in text else as_text(frame.schema[f]).alias(f) for f in dict.fromkeys(fields)]
-    return frame.unpivot([col(key) for key in ids], cells, name, value)
+        return pad_columns(select_columns(frame, ids), [*ids, name, value]).filter("false")
+    stand_ins = [f"_id_{place}" for place in range(len(ids))]
+    wide = frame.selectExpr(
+        *[f"{quote(key)} AS {stand_in}" for key, stand_in in zip(ids, stand_ins, strict=True)],
+        *[f"{sql.as_text(frame.schema[field])} AS {quote(field)}" for field in dict.fromkeys(fields)],
+    )
+    return wide.unpivot(stand_ins, None, name, value).toDF(*ids, name, value)
 
 
 def from_cells(cells: DataFrame, key: str, fields: Sequence[str], value: str) -> DataFrame:
@@ -89,5 +101,4 @@ def from_cells(cells: DataFrame, key: str, fields: Sequence[str], value: str) ->
     # A key has at most one cell per field, so the list is no longer than the table is wide.
     by_field = F.map_from_entries(F.collect_list(F.struct("field_name", value)))
     gathered = cells.groupBy(key).agg(by_field.alias("_cells"))
-    row = gathered["_cells"]
-    return gathered.select(key, *[row[field].alias(field) for field in fields])
+    return gathered.selectExpr(key, *[f"_cells[{literal(field)}] AS {quote(field)}" for field in fields])

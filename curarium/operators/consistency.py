@@ -13,7 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curarium.functions.cells import cell_named, col, commonest, quote
+from curarium.functions.cells import cell_named, col, commonest
+from curarium.functions.sql import quote
 from curarium.model import GROUP, LEVELS, RECORD_ID, SUBJECT, UPLOAD_ROW_ID, Level, resolve_level
 from curarium.operators.columns import (
     blank_to_null,
@@ -25,7 +26,7 @@ from curarium.operators.columns import (
 )
 from curarium.operators.dictionary import describe_fields, field_names
 from curarium.operators.pruning import drop_trash_columns
-from curarium.scaling.skew import measure_load, salted_join
+from curarium.scaling.skew import lookup
 from curarium.sources.scratch import materialize
 
 VARIANT_COUNT = "variant_count"
@@ -57,7 +58,7 @@ def conflicting_rows(rows: DataFrame, level: Level, fields: Sequence[str], withi
     )
     row_ids = [name for name in (UPLOAD_ROW_ID, RECORD_ID) if name in rows.columns] or rows.columns
     once = clean.distinct() if UPLOAD_ROW_ID in row_ids else clean
-    return salted_join(once, in_conflict, entity, spread_by=row_ids, nulls_match=True, load=measure_load(clean, entity))
+    return lookup(once, in_conflict, entity, spread_by=row_ids, nulls_match=True, keys_like=clean)
 
 
 class RecordConflicts(NamedTuple):
@@ -130,7 +131,7 @@ def conflicting_fields(records: DataFrame, dictionary: DataFrame, levels: Sequen
             F.sum(holders).alias("record_count"),
             F.count("*").alias(VARIANT_COUNT),
             F.sum(F.when(is_null, holders).otherwise(0)).alias("null_count"),
-            commonest("field_value", holders).alias("top_value"),
+            commonest("field_value", "holders").alias("top_value"),
             F.max(F.when(~is_null, holders)).alias("top_count"),
         )
         .filter(F.col(VARIANT_COUNT) > 1)
@@ -155,8 +156,8 @@ def contradicted_uploads(uploads: DataFrame, records: DataFrame, levels: Sequenc
     summary = stored.groupBy(*cell).agg(
         F.min("field_value").alias("stored_value"), F.count("*").alias("stored_variants")
     )
-    novel = salted_join(uploaded, stored, [*cell, "field_value"], "left_anti", spread_by=[UPLOAD_ROW_ID])
-    contradicted = salted_join(materialize(novel), summary, cell, spread_by=[UPLOAD_ROW_ID])
+    novel = lookup(uploaded, stored, [*cell, "field_value"], "left_anti", spread_by=[UPLOAD_ROW_ID])
+    contradicted = lookup(materialize(novel), summary, cell, spread_by=[UPLOAD_ROW_ID])
     return contradicted.withColumnRenamed("field_value", "uploaded_value")
 
 
@@ -193,7 +194,7 @@ def majority_repairs(records: DataFrame, dictionary: DataFrame, level: Level | s
         .agg(F.count("*").alias("holders"))
         .groupBy(*entity, "field_name")
         .agg(
-            commonest("field_value", holders).alias("new_value"),
+            commonest("field_value", "holders").alias("new_value"),
             F.max(votes).alias("votes"),
             F.count("field_value").alias(VARIANT_COUNT),
             F.sum(votes).alias("filled_count"),
@@ -204,7 +205,7 @@ def majority_repairs(records: DataFrame, dictionary: DataFrame, level: Level | s
     has_majority = F.col("votes") * 2 > F.col("filled_count")
     agreed = disputes.filter(has_majority).select(*entity, "field_name", "new_value", "votes")
     cells = (
-        salted_join(clean, agreed, entity, spread_by=[RECORD_ID])
+        lookup(clean, agreed, entity, spread_by=[RECORD_ID])
         .select(RECORD_ID, level.key, "field_name", cell_named("field_name", fields).alias("old_value"), "new_value", "votes")
         .filter("old_value IS DISTINCT FROM new_value")
     )

@@ -11,13 +11,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curarium.functions.cells import cell_named, empty_as_null, translate_text
+from curarium.functions.cells import cell_named, empty_as_null, text_array, translate_text
 from curarium.model import ANNOTATION_TYPES, DEFAULT_ANNOTATION_TYPES, GROUP, ID_ANNOTATION_TYPE, RECORD_ID
 from curarium.operators.columns import blank_to_null, require_columns, select_columns, to_cells
 from curarium.operators.dictionary import describe_fields
 from curarium.scaling.graphs import find_roots
-from curarium.scaling.skew import measure_load, salted_join
-from curarium.sources.scratch import materialize
+from curarium.scaling.skew import lookup
 
 COPY_ID = "copy_id"
 SOURCE = "copy_from"
@@ -60,7 +59,7 @@ class CopiedCells(NamedTuple):
 def with_defaults(requests: DataFrame) -> DataFrame:
     """Spell out the annotation types and the mode where a request leaves them open."""
     require_columns(requests, [COPY_ID, SOURCE, DESTINATION], "the table of copy requests")
-    defaults = {TYPES: F.lit(list(DEFAULT_ANNOTATION_TYPES)), OVERWRITE: F.lit(False)}
+    defaults = {TYPES: text_array(DEFAULT_ANNOTATION_TYPES), OVERWRITE: F.lit(False)}
     return requests.withColumns(
         {name: F.coalesce(name, default) if name in requests.columns else default for name, default in defaults.items()}
     )
@@ -71,13 +70,13 @@ def join_both_records(requests: DataFrame, records: DataFrame, fact: Column, how
     joined = requests
     for end, name in ((SOURCE, "at_source"), (DESTINATION, "at_destination")):
         facts = records.select(F.col(RECORD_ID).alias(end), fact.alias(name))
-        joined = salted_join(joined, facts, [end], how, spread_by=[COPY_ID], load=measure_load(requests, [end]))
+        joined = lookup(joined, facts, [end], how, spread_by=[COPY_ID], keys_like=requests)
     return joined
 
 
 def screen_requests(requests: DataFrame, records: DataFrame) -> DataFrame:
     """Fill in each request's defaults and add its ``problem``, which is null if it can be carried out."""
-    known_types = F.lit(list(ANNOTATION_TYPES))
+    known_types = text_array(ANNOTATION_TYPES)
     problem = (
         F.when(empty_as_null(SOURCE).isNull() | empty_as_null(DESTINATION).isNull(), "missing_id")
         .when(F.size(F.array_except(TYPES, known_types)) > 0, "unknown_annotation_type")
@@ -101,7 +100,7 @@ def copy_annotations(
     copyable = CopyableFields.of(records, dictionary)
     stored = blank_to_null(select_columns(records, [RECORD_ID, *copyable.names]))
     wishes = with_defaults(requests).select(COPY_ID, SOURCE, DESTINATION, TYPES, F.lit(overwrite).alias(OVERWRITE))
-    sourced = salted_join(wishes, stored.withColumnRenamed(RECORD_ID, SOURCE), [SOURCE], spread_by=[COPY_ID])
+    sourced = lookup(wishes, stored.withColumnRenamed(RECORD_ID, SOURCE), [SOURCE], spread_by=[COPY_ID])
     offers = to_cells(sourced, wishes.columns, copyable.names, value="patch_value").filter(copyable.is_selected())
 
     offer = F.struct(COPY_ID, SOURCE, "patch_value")
@@ -125,12 +124,12 @@ def copy_lineage(requests: DataFrame, records: DataFrame) -> DataFrame:
     Where that path runs into a ring of copies there is no root, and ``reaches_ring`` is true.
     """
     proper = requests.select(COPY_ID, SOURCE, DESTINATION).filter(F.col(SOURCE) != F.col(DESTINATION))
-    parents = materialize(
+    parents = (
         join_both_records(proper, records, F.lit(True))
         .groupBy(F.col(DESTINATION).alias("node"))
         .agg(F.max_by(SOURCE, COPY_ID).alias("parent"))
     )
-    return parents.join(find_roots(parents), "node").selectExpr(
+    return find_roots(parents).selectExpr(
         f"node AS {RECORD_ID}",
         "parent AS parent_id",
         "root AS root_id",

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curarium.functions.cells import is_among
 from curarium.model import GROUP
 from curarium.operators.columns import require_columns, select_columns
 from curarium.scaling.ordered import running_total
@@ -29,13 +30,13 @@ class Field(NamedTuple):
 def check_dictionary(dictionary: DataFrame) -> DataFrame:
     """Refuse an incomplete dictionary. ``field_order`` is optional; fields without one go by name."""
     require_columns(dictionary, DICTIONARY_COLUMNS, "the dictionary")
-    order = F.col(FIELD_ORDER) if FIELD_ORDER in dictionary.columns else F.lit(None)
-    return dictionary.select(*DICTIONARY_COLUMNS, order.cast("int").alias(FIELD_ORDER))
+    order = FIELD_ORDER if FIELD_ORDER in dictionary.columns else "NULL"
+    return dictionary.selectExpr(*DICTIONARY_COLUMNS, f"CAST({order} AS INT) AS {FIELD_ORDER}")
 
 
 def describe_fields(frame: DataFrame, dictionary: DataFrame) -> list[Field]:
     """The dictionary's entries for a frame's columns, in dictionary order: at most one per column."""
-    entries = check_dictionary(dictionary).filter(F.col("field_name").isin(frame.columns)).collect()
+    entries = check_dictionary(dictionary).filter(is_among("field_name", frame.columns)).collect()
     entries.sort(key=lambda entry: (entry.field_order is None, entry.field_order or 0, entry.field_name))
     return [Field(entry.field_name, entry.form_name, entry.field_annotation) for entry in entries]
 

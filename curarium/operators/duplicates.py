@@ -10,10 +10,11 @@ from math import comb
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curarium.functions.cells import empty_as_null, quote
+from curarium.functions.cells import empty_as_null
+from curarium.functions.sql import quote
 from curarium.model import MATERIAL_ID, RECORD_ID
 from curarium.operators.columns import drop_status_columns
-from curarium.scaling.skew import measure_load, salted_join, tiled_join
+from curarium.scaling.skew import lookup, tiled_join
 from curarium.sources.scratch import materialize
 
 # Records that share a signature are compared directly if they are at most this many.
@@ -41,7 +42,7 @@ def duplicate_records(records: DataFrame) -> DataFrame:
     described = records.filter(empty_as_null(MATERIAL_ID).isNotNull())
     members = materialize(described.select(RECORD_ID, _digest(_cells(compared)).alias("digest")))
     sets = members.groupBy("digest").agg(F.min(RECORD_ID).alias("keeper_id"), F.count("*").alias("set_size"))
-    return salted_join(members, sets.filter("set_size > 1"), ["digest"], spread_by=[RECORD_ID]).drop("digest")
+    return lookup(members, sets.filter("set_size > 1"), ["digest"], spread_by=[RECORD_ID]).drop("digest")
 
 
 def near_duplicate_records(
@@ -91,7 +92,7 @@ def _candidates(profiles: DataFrame, width: int, threshold: float) -> DataFrame:
         entries = profiles.select("profile", F.explode(_block_signatures(width, blocks, agreeing)).alias("signature"))
         entries = materialize(entries)
         sizes = entries.groupBy("signature").count().filter("count > 1")
-        shared = materialize(salted_join(entries, sizes, ["signature"], spread_by=["profile"]))
+        shared = materialize(lookup(entries, sizes, ["signature"], spread_by=["profile"]))
         is_crowded = F.col("count") > DIRECT_COMPARISON_LIMIT
         few = shared.filter(~is_crowded).select("signature", "profile")
         found.append(few.toDF("signature", "left").join(few.toDF("signature", "right"), "signature").drop("signature"))
@@ -143,7 +144,7 @@ def _pairs_by_shared_part(profiles: DataFrame, slack: int, threshold: float) ->
     signature = F.xxhash64("kept", F.transform("kept", lambda place: cells[place]))
     partners = F.filter(F.sequence(F.lit(0), "omitted"), lambda other: (other >= F.col("fewest")) & is_enough(other))
     entries = materialize(
-        salted_join(patterned, useful, ["filled"], spread_by=["profile"]).select(
+        lookup(patterned, useful, ["filled"], spread_by=["profile"]).select(
             "profile", signature.alias("signature"), "omitted", partners.alias("partners")
         )
     )
@@ -157,7 +158,7 @@ def _verified(candidates: DataFrame, profiles: DataFrame, threshold: float) -> D
     pairs = candidates = materialize(candidates)
     for side, other in (("left", "right"), ("right", "left")):
         described = profiles.toDF(side, f"{side}_cells")
-        pairs = salted_join(pairs, described, [side], spread_by=[other], load=measure_load(candidates, [side]))
+        pairs = lookup(pairs, described, [side], spread_by=[other], keys_like=candidates)
     shared = F.size(F.array_compact(F.zip_with("left_cells", "right_cells", lambda a, b: F.when(a == b, True))))
     filled = F.size(F.array_compact(F.concat("left_cells", "right_cells")))
     scored = pairs.select("left", "right", (shared / (filled - shared)).alias("similarity"))

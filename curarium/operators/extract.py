@@ -8,9 +8,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curarium.functions.cells import col, quote
+from curarium.functions import sql
+from curarium.functions.cells import text_array
+from curarium.functions.sql import quote
 from curarium.model import GROUP, HARMONIZED_FORM_PATTERN, RECORD_ID
-from curarium.operators.columns import blank_to_null, drop_status_columns, require_columns, select_columns
+from curarium.operators.columns import (
+    blank_to_null,
+    drop_status_columns,
+    replace_columns,
+    require_columns,
+    select_columns,
+)
 from curarium.operators.dictionary import select_fields
 from curarium.operators.pruning import ZERO, drop_empty_columns, equals_placeholder
 from curarium.scaling.skew import equi_join, lookup
@@ -92,23 +100,23 @@ def extract_each_group(records: DataFrame) -> GroupExtracts:
     """Prune each group's records by that group's own values, in two passes however many groups there are."""
     clean = extract_records(require_columns(records, [RECORD_ID, GROUP], "the registry"), keep_empty=True)
     names = clean.columns
+    is_used = [f"count_if(NOT {equals_placeholder(field, ZERO)}) > 0" for field in clean.schema]
     profile = materialize(
         clean.groupBy(GROUP).agg(
             F.count("*").alias("record_count"),
-            F.array(*[F.count(quote(name)) for name in names]).alias("filled"),
-            F.array(*[F.count_if(~equals_placeholder(field, ZERO)) > 0 for field in clean.schema]).alias("_used"),
+            F.expr(sql.array(f"count({quote(name)})" for name in names)).alias("filled"),
+            F.expr(sql.array(is_used)).alias("_used"),
         )
     )
-    used = F.col("_used")
-    marked = lookup(clean, profile.select(GROUP, used), [GROUP], spread_by=[RECORD_ID], nulls_match=True)
-    pruned = marked.select(*[F.when(used[place], col(name)).alias(name) for place, name in enumerate(names)])
+    marked = lookup(clean, profile.select(GROUP, "_used"), [GROUP], spread_by=[RECORD_ID], nulls_match=True)
+    pruned = replace_columns(marked, {name: f"IF(_used[{n}], {quote(name)}, NULL)" for n, name in enumerate(names)})
 
-    places = F.filter(F.sequence(F.lit(0), F.lit(len(names) - 1)), lambda place: used[place])
+    places = F.expr("filter(sequence(0, size(_used) - 1), place -> _used[place])")
     index = profile.select("*", F.posexplode(places).alias("rank", "place")).select(
         GROUP,
-        F.lit(names)[F.col("place")].alias("field_name"),
+        text_array(names)[F.col("place")].alias("field_name"),
         (F.col("rank") + 1).alias("field_position"),
         "record_count",
-        F.col("filled")[F.col("place")].alias("filled_count"),
+        F.expr("filled[place] AS filled_count"),
     )
-    return GroupExtracts(pruned, index)
+    return GroupExtracts(pruned.drop("_used"), index)

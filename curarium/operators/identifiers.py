@@ -20,7 +20,7 @@ from curarium.model import (
 from curarium.operators.columns import blank_to_null, pad_columns, require_columns, select_columns, to_cells
 from curarium.operators.dictionary import select_fields
 from curarium.scaling.ordered import running_total, with_next_lower
-from curarium.scaling.skew import lookup, salted_join
+from curarium.scaling.skew import lookup
 from curarium.sources.scratch import materialize
 
 ID_TYPES = (RECORD_ID, SUBJECT_ID, SPECIMEN_ID, MATERIAL_ID)
@@ -32,7 +32,7 @@ ALLOCATION_SCHEMA = f"{REQUEST_ID} bigint, {GROUP} string, status string, {RECOR
 
 def _typed_proposals(proposals: DataFrame) -> DataFrame:
     require_columns(proposals, ["proposed_id"], "the table of proposals")
-    clean = blank_to_null(pad_columns(proposals, dict.fromkeys([*proposals.columns, "id_type"])))
+    clean = blank_to_null(pad_columns(proposals, [*proposals.columns, "id_type"]))
     return clean.withColumns(
         {"id_type": F.coalesce("id_type", F.lit(RECORD_ID)), "proposed_id": F.col("proposed_id").cast("string")}
     )
@@ -59,7 +59,7 @@ def available_ids(proposals: DataFrame, records: DataFrame, *, within_group: boo
         require_columns(proposals, scope, "the table of proposals")
         taken = taken.withColumn(GROUP, F.explode(F.array(GROUP, F.lit(None))))
     on = [*scope, "id_type", "proposed_id"]
-    return salted_join(checked, taken.distinct(), on, "left_anti", spread_by=checked.columns, nulls_match=True)
+    return lookup(checked, taken.distinct(), on, "left_anti", spread_by=checked.columns, nulls_match=True)
 
 
 def highest_numbers(records: DataFrame) -> DataFrame:
@@ -124,7 +124,7 @@ def prefill_from_templates(allocations: DataFrame, records: DataFrame, dictionar
     types = [ID_ANNOTATION_TYPE, *DEFAULT_ANNOTATION_TYPES]
     cells = blank_to_null(select_fields(records.drop(GROUP), dictionary, annotation_types=types, keep=[RECORD_ID]))
     templates = cells.withColumnRenamed(RECORD_ID, "template_id").withColumn("has_template", F.lit(True))
-    joined = salted_join(allocations, templates, ["template_id"], "left", spread_by=[REQUEST_ID])
+    joined = lookup(allocations, templates, ["template_id"], "left", spread_by=[REQUEST_ID])
     is_lost = F.col("template_id").isNotNull() & F.col("has_template").isNull()
     problem = F.when(F.col("status") != ALLOCATED, F.col("status")).when(is_lost, "unknown_template")
     return Registrations(materialize(joined.withColumn("problem", problem).drop("has_template")), cells.columns[1:])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from curarium.functions.cells import commonest, empty_as_null, missing_as_null
 from curarium.model import ENTITY_IDS, EXTERNAL_SPECIMEN_ID, MATERIAL_ID, RECORD_ID, SPECIMEN_ID, SUBJECT_ID
 from curarium.scaling.graphs import connected_components
-from curarium.scaling.skew import salted_join
+from curarium.scaling.skew import lookup
 from curarium.sources.scratch import materialize
 
 # Each child id, and the id of the one parent that it should have.
@@ -62,15 +62,15 @@ def identity_clusters(records: DataFrame, id_columns: Sequence[str] = ENTITY_IDS
         .agg(F.min("node").alias("neighbour"), F.max("node").alias("greatest"))
         .filter("neighbour < greatest")
     )
-    edges = salted_join(sightings.distinct(), bridges, ["shared_id"], spread_by=["node"])
+    edges = lookup(sightings.distinct(), bridges, ["shared_id"], spread_by=["node"])
     components = connected_components(edges.select("node", "neighbour"))
 
     members = records.select(RECORD_ID, anchor, missing_as_null(SUBJECT_ID).alias(SUBJECT_ID))
-    labelled = salted_join(members, components, ["node"], "left", spread_by=[RECORD_ID])
+    labelled = lookup(members, components, ["node"], "left", spread_by=[RECORD_ID])
     labelled = materialize(labelled.select(RECORD_ID, SUBJECT_ID, F.coalesce("component", "node").alias("component")))
     clusters = labelled.groupBy("component").agg(
         F.min(RECORD_ID).alias("cluster_id"),
         F.count("*").alias("cluster_size"),
         F.count_distinct(SUBJECT_ID).alias("subject_count"),
     )
-    return salted_join(labelled.drop(SUBJECT_ID), clusters, ["component"], spread_by=[RECORD_ID]).drop("component")
+    return lookup(labelled.drop(SUBJECT_ID), clusters, ["component"], spread_by=[RECORD_ID]).drop("component")

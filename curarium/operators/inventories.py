@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from curarium.functions.cells import as_count, missing_as_null
+from curarium.functions.cells import as_count
 from curarium.functions.csv_text import csv_fields, csv_lines, csv_unquote
+from curarium.operators.columns import missing_to_null
 
 LISTING_SCHEMA = (
     "object_key string, size_bytes bigint, molecular_id string, stage string, assay_type string, workflow_id string"
@@ -45,9 +46,9 @@ def stack_csv_files(files: DataFrame, schema: str) -> DataFrame:
 
     def typed(field: StructField) -> Column:
         text = csv_unquote(raw[field.name])
-        return as_count(text) if isinstance(field.dataType, LongType) else missing_as_null(text).try_cast(field.dataType)
+        return as_count(text) if isinstance(field.dataType, LongType) else text.try_cast(field.dataType)
 
-    return raw.select("file_path", *[typed(field).alias(field.name) for field in wanted])
+    return missing_to_null(raw.select("file_path", *[typed(field).alias(field.name) for field in wanted]), keep=["file_path"])
 
 
 def _lines_by_set(files: DataFrame, folder: str, ending: str, schema: str) -> DataFrame:

@@ -18,7 +18,7 @@ from curarium.functions.identifiers import id_in_key
 from curarium.functions.locations import object_uri
 from curarium.model import GROUP, LISTING_ORDER, OBJECT_ADDRESS, RECORD_ID, SPECIMEN_ID, SUBJECT_ID
 from curarium.operators.columns import blank_to_null, select_columns
-from curarium.scaling.skew import latest_by, measure_load, salted_join
+from curarium.scaling.skew import latest_by, lookup, measure_load
 from curarium.sources.scratch import materialize
 
 CATALOG_FIELDS = (GROUP, "study_id", SUBJECT_ID, SPECIMEN_ID, "diagnosis", "tissue", "assay_type")
@@ -42,8 +42,8 @@ def _annotations(records: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def _join_by_tag(objects: DataFrame, listing: DataFrame, annotations: DataFrame, how: str = "inner") -> DataFrame:
     """Hot tags are looked for in the raw feed, which takes one column and no shuffle of lines."""
-    load = measure_load(blank_to_null(listing.select(RECORD_ID)), [RECORD_ID])
-    return salted_join(objects, annotations, [RECORD_ID], how, spread_by=objects.columns, load=load)
+    tags = blank_to_null(listing.select(RECORD_ID))
+    return lookup(objects, annotations, [RECORD_ID], how, spread_by=objects.columns, keys_like=tags)
 
 
 def _total_bytes(size: str = "size_bytes") -> Column:
@@ -143,7 +143,7 @@ def plan_retagging(listing: DataFrame, records: DataFrame) -> RetagPlan:
     suspects = materialize(tagged.filter("new_id IS NULL OR new_type IS DISTINCT FROM assay_type"))
 
     lost = suspects.filter("new_id IS NULL").drop("new_id", "new_type").withColumn("key_id", id_in_key("object_key"))
-    by_key = salted_join(lost, stored.withColumnRenamed(RECORD_ID, "key_id"), ["key_id"], "left", spread_by=OBJECT_ADDRESS)
+    by_key = lookup(lost, stored.withColumnRenamed(RECORD_ID, "key_id"), ["key_id"], "left", spread_by=OBJECT_ADDRESS)
     by_tag = suspects.filter("new_id IS NOT NULL").withColumn("matched_by", F.lit("tag"))
     matched = by_tag.unionByName(by_key.drop("key_id").withColumn("matched_by", F.lit("key")))
     changes = matched.selectExpr(

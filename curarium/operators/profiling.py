@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curarium.functions.cells import col, count_true, quote, translate_text
+from curarium.functions import sql
+from curarium.functions.cells import text_array, translate_text
+from curarium.functions.sql import literal, quote
 from curarium.model import GROUP, MATERIAL_ID, RECORD_ID, SPECIMEN_ID, SUBJECT_ID
 from curarium.operators.columns import blank_to_null, drop_status_columns, to_cells, to_text
 from curarium.operators.dictionary import describe_fields
@@ -76,16 +78,16 @@ def quality_scorecard(records: DataFrame, dictionary: DataFrame, definitions: Da
     form_of = {field.name: field.form for field in describe_fields(records, dictionary)}
     clean = blank_to_null(records)
 
-    def tally(form: str) -> Column:
-        fields = [name for name in form_of if form_of[name] == form]
-        filled = count_true(col(name).isNotNull() for name in fields)
-        return F.struct(F.lit(form), F.count("*") * len(fields), F.sum(filled), F.count_if(filled == len(fields)))
+    def tally(form: str) -> str:
+        cells = [f"CAST({quote(name)} IS NOT NULL AS INT)" for name in form_of if form_of[name] == form]
+        filled = " + ".join(cells)
+        return f"struct({literal(form)}, count(*) * {len(cells)}, sum({filled}), count_if({filled} = {len(cells)}))"
 
     tally_type = "struct<form_name: string, cell_count: bigint, filled_cells: bigint, complete_records: bigint>"
-    tallies = F.array(*[tally(form).cast(tally_type) for form in dict.fromkeys(form_of.values())])
+    tallies = F.expr(sql.array(map(tally, dict.fromkeys(form_of.values())), tally_type))
     completeness = (
         clean.groupBy(GROUP)
-        .agg(F.count("*").alias("record_count"), tallies.cast(f"array<{tally_type}>").alias("tallies"))
+        .agg(F.count("*").alias("record_count"), tallies.alias("tallies"))
         .select(GROUP, "record_count", F.inline("tallies"))
     )
     checked = [name for name in categorical_fields(records, definitions) if name in form_of]
@@ -127,7 +129,7 @@ def field_levels(records: DataFrame, levels: Sequence[str] = CANDIDATE_LEVELS) -
     seeds = constant_table(records.sparkSession, [(place,) for place in range(len(levels))], "_level int")
     return (
         verdicts.unionByName(seeds, allowMissingColumns=True)
-        .groupBy(F.lit(list(levels))[F.col("_level")].alias("entity_level"))
+        .groupBy(text_array(levels)[F.col("_level")].alias("entity_level"))
         .agg(*tallies)
         .unpivot("entity_level", None, "field_name", "tally")
         .filter("field_name != entity_level")

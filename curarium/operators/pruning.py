@@ -6,14 +6,14 @@ It takes a single pass however many columns and placeholders there are, and retu
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Mapping, Sequence
-from decimal import Decimal, InvalidOperation
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, NumericType, StructField
 
-from curarium.functions.cells import any_of, as_text, col, quote
+from curarium.functions import sql
+from curarium.functions.sql import literal, quote
 from curarium.operators.columns import select_columns
 
 ZERO = "0"
@@ -23,17 +23,15 @@ PROTECTED = "protected"
 ALL_NULL = "all_null"
 PLACEHOLDER = "placeholder"
 
+_NUMBER = re.compile(r"-?[0-9]+(\.[0-9]+)?(e[+-]?[0-9]+)?")
 
-def equals_placeholder(field: StructField, placeholder: object) -> Column:
-    """Compare across types: numbers by value, booleans in any case and all else as text."""
+
+def equals_placeholder(field: StructField, placeholder: object) -> str:
+    """A SQL condition that compares across types: numbers by value, booleans in any case and all else as text."""
     text = str(placeholder)
     if isinstance(field.dataType, NumericType):
-        try:
-            number = Decimal(text)
-        except InvalidOperation:
-            return F.lit(False)
-        return col(field.name) == (number if number.is_finite() else float(number))
-    return as_text(field) == (text.upper() if isinstance(field.dataType, BooleanType) else text)
+        return f"{quote(field.name)} = {text}" if _NUMBER.fullmatch(text) else "false"
+    return f"{sql.as_text(field)} = {literal(text.upper() if isinstance(field.dataType, BooleanType) else text)}"
 
 
 def judge_columns(
@@ -42,12 +40,12 @@ def judge_columns(
     """Give each column a verdict, by the rules of :func:`drop_trash_columns`."""
     judged = [field for field in frame.schema if field.name not in keep]
 
-    def counters(field: StructField) -> Column:
+    def counters(field: StructField) -> str:
         matches = [equals_placeholder(field, placeholder) for placeholder in trash]
-        any_match = F.lit(0) if require_all else F.count_if(any_of(matches))
-        return F.array(F.count(quote(field.name)), any_match, *map(F.count_if, matches))
+        any_match = f"count_if({' OR '.join(matches)})" if matches and not require_all else "0"
+        return sql.array([f"count({quote(field.name)})", any_match, *(f"count_if({match})" for match in matches)])
 
-    row_count, *counts = frame.agg(F.count("*"), *map(counters, judged)).first()
+    row_count, *counts = frame.selectExpr("count(*)", *map(counters, judged)).first()
     verdicts = {name: PROTECTED if name in keep else KEPT for name in frame.columns}
     if row_count == 0:
         return verdicts

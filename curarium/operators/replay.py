@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curarium.functions.cells import cell_named, col
+from curarium.functions import sql
+from curarium.functions.cells import cell_named, text_array
 from curarium.model import RECORD_ID
 from curarium.operators.columns import blank_to_null, select_columns
 from curarium.operators.copies import (
@@ -29,9 +30,9 @@ from curarium.operators.copies import (
     join_both_records,
     with_defaults,
 )
-from curarium.scaling.graphs import find_roots
+from curarium.scaling.graphs import find_roots, hops_per_pass
 from curarium.scaling.ordered import Timeline
-from curarium.scaling.skew import measure_load, salted_join
+from curarium.scaling.skew import lookup
 from curarium.sources.scratch import materialize
 
 _FIELD = "field_name"
@@ -47,7 +48,7 @@ def replay_copies(requests: DataFrame, records: DataFrame, dictionary: DataFrame
     origins = materialize(_origins(effective))
 
     value = cell_named(_FIELD, copyable.names)
-    sourced = salted_join(origins, stored.withColumnRenamed(RECORD_ID, "origin"), ["origin"], spread_by=[RECORD_ID])
+    sourced = lookup(origins, stored.withColumnRenamed(RECORD_ID, "origin"), ["origin"], spread_by=[RECORD_ID])
     changes = (
         sourced.select(RECORD_ID, _FIELD, value.alias("new_value"))
         .join(stored, RECORD_ID)
@@ -60,11 +61,11 @@ def replay_copies(requests: DataFrame, records: DataFrame, dictionary: DataFrame
 def _writes(requests: DataFrame, stored: DataFrame, copyable: CopyableFields) -> DataFrame:
     """One row per request and field that it could change. ``has_value`` says if the stored source is filled."""
     proper = with_defaults(requests).filter(F.col(SOURCE) != F.col(DESTINATION))
-    filled = F.array(*[col(name).isNotNull() for name in copyable.names])
+    filled = F.expr(sql.array(f"{sql.quote(name)} IS NOT NULL" for name in copyable.names))
     place = F.col("place")
     return (
         join_both_records(proper, stored, filled)
-        .select("*", F.posexplode(F.lit(copyable.names)).alias("place", _FIELD))
+        .select("*", F.posexplode(text_array(copyable.names)).alias("place", _FIELD))
         .filter(copyable.is_selected() & (F.col(OVERWRITE) | ~F.col("at_destination")[place]))
         .select(
             *_WRITE,
@@ -80,7 +81,7 @@ def _with_previous_write(readers: DataFrame, writers: DataFrame) -> DataFrame:
     reads = readers.withColumn("record", F.col(SOURCE))
     written = writers.select(_FIELD, COPY_ID, F.col(DESTINATION).alias("record"), F.col(COPY_ID).alias("write_id"))
     timeline = Timeline.of(reads.unionByName(written, allowMissingColumns=True), ["record", _FIELD], [COPY_ID])
-    events = timeline.with_previous({"previous": F.col("write_id")}).rows
+    events = timeline.with_previous({"previous": "write_id"}).rows
     return events.filter("write_id IS NULL").drop("record", "write_id")
 
 
@@ -93,24 +94,25 @@ def _carrying_a_value(writes: DataFrame) -> DataFrame:
     """
     carrying = writes.filter("has_value")
     waiting = _with_previous_write(writes.filter("NOT has_value"), writes.filter("NOT was_filled"))
-    known = waiting = materialize(waiting.dropna(subset=["previous"]).withColumn("upstream", F.col("previous")))
-    source_load = measure_load(waiting, [SOURCE, _FIELD])
-
-    waiting_before = None
-    while (load := measure_load(waiting, ["upstream", _FIELD])).row_count not in (0, waiting_before):
-        waiting_before = load.row_count
+    waiting = materialize(waiting.dropna(subset=["previous"]).withColumn("upstream", F.col("previous")))
+    progress = {
+        "has_value": "has_value OR coalesce(upstream_has_value, false)",
+        "upstream": "coalesce(further_up, previous)",
+    }
+    before = None
+    while (still_waiting := waiting.count()) not in (0, before):
+        before = still_waiting
         filled = carrying.groupBy(F.col(DESTINATION).alias(SOURCE), _FIELD).agg(F.min(COPY_ID).alias("filled_by"))
+        informed = lookup(waiting, filled, [SOURCE, _FIELD], "left", spread_by=[COPY_ID])
+        informed = informed.withColumn("has_value", F.expr(f"coalesce(filled_by < {COPY_ID}, false)"))
         watched = carrying.unionByName(waiting, allowMissingColumns=True).selectExpr(
             f"{COPY_ID} AS upstream", _FIELD, "has_value AS upstream_has_value", "upstream AS further_up"
         )
-        informed = salted_join(waiting, watched, ["upstream", _FIELD], "left", spread_by=[COPY_ID], load=load)
-        informed = salted_join(informed, filled, [SOURCE, _FIELD], "left", spread_by=[COPY_ID], load=source_load)
-        progress = {
-            "has_value": F.expr(f"coalesce(upstream_has_value OR filled_by < {COPY_ID}, false)"),
-            "upstream": F.coalesce("further_up", "previous"),
-        }
-        known = materialize(informed.withColumns(progress).select(known.columns))
-        carrying = carrying.unionByName(known.filter("has_value").select(writes.columns))
+        for _ in range(hops_per_pass(watched)):
+            informed = lookup(informed, watched, ["upstream", _FIELD], "left", spread_by=[COPY_ID], keys_like=waiting)
+            informed = informed.selectExpr(*[f"{progress.get(name, name)} AS {name}" for name in waiting.columns])
+        known = materialize(informed)
+        carrying = carrying.unionByName(known.filter("has_value").drop("previous", "upstream"))
         waiting = known.filter("NOT has_value")
     return carrying
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curarium.functions.cells import cell_named, col
+from curarium.functions.sql import literal, quote
 from curarium.model import RECORD_ID
 from curarium.operators.columns import blank_to_null, select_columns, to_cells, to_text
 from curarium.scaling.skew import lookup
@@ -19,12 +20,11 @@ CONDITION = ("if_field_1", "if_value_1", "if_field_2", "if_value_2")
 
 def _with_conditions(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Repeat each row for every condition that it meets: each filled field, alone and with a later one."""
-    terms: dict[str | None, tuple[Column, Column]] = {name: (F.lit(name), col(name)) for name in fields}
-    terms[None] = (F.lit(None).cast("string"),) * 2
-    choices = [*((name, None) for name in fields), *combinations(sorted(fields), 2)]
-    values = [part for first, second in choices for part in (*terms[first], *terms[second])]
-    met = "if_value_1 IS NOT NULL AND (if_field_2 IS NULL OR if_value_2 IS NOT NULL)"
-    return rows.select("*", F.stack(F.lit(len(choices)), *values).alias(*CONDITION)).filter(met)
+    terms = [f"{literal(name)}, {quote(name)}" for name in sorted(fields)]
+    no_term = "CAST(NULL AS STRING), CAST(NULL AS STRING)"
+    conditions = [f"{first}, {second}" for first, second in combinations([*terms, no_term], 2)]
+    stacked = rows.selectExpr("*", f"stack({len(conditions)}, {', '.join(conditions)}) AS ({', '.join(CONDITION)})")
+    return stacked.filter("if_value_1 IS NOT NULL AND (if_field_2 IS NULL OR if_value_2 IS NOT NULL)")
 
 
 def mine_rules(

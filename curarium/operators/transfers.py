@@ -11,7 +11,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curarium.functions.cells import any_of, as_text, empty_as_null
+from curarium.functions import sql
+from curarium.functions.cells import any_of, empty_as_null
 from curarium.model import (
     OBJECT_ADDRESS,
     RECORD_ID,
@@ -24,7 +25,7 @@ from curarium.model import (
 from curarium.operators.columns import require_columns, select_columns
 from curarium.operators.objects import current_objects
 from curarium.scaling.ordered import Timeline
-from curarium.scaling.skew import equi_join, latest_by, measure_load, salted_join
+from curarium.scaling.skew import equi_join, latest_by, lookup
 from curarium.sources.scratch import materialize
 
 
@@ -41,14 +42,15 @@ def tag_columns(manifest: DataFrame) -> list[str]:
 def plan_transfers(manifest: DataFrame) -> DataFrame:
     """One order per transfer: its id if it has one, its locations, and all other columns as the map ``tags``."""
     names = tag_columns(check_manifest(manifest))
-    tags = F.create_map(*[part for name in names for part in (F.lit(name), as_text(manifest.schema[name]))])
+    entries = ", ".join(f"{sql.literal(name)}, {sql.as_text(manifest.schema[name])}" for name in names)
+    tags = F.expr(f"map({entries})")
     return select_columns(manifest.distinct().withColumn("tags", tags), [TRANSFER_ID, *TRANSFER_LOCATIONS, "tags"])
 
 
 def order_problem(record_id: Column) -> Column:
     """What is wrong with an order on its face, or null."""
     lacks_location = any_of(empty_as_null(name).isNull() for name in TRANSFER_LOCATIONS)
-    return F.when(empty_as_null(record_id).isNull(), "missing_molecular_id").when(lacks_location, "bad_location")
+    return F.when(record_id.isNull() | (record_id == ""), "missing_molecular_id").when(lacks_location, "bad_location")
 
 
 def verify_transfers(manifest: DataFrame, sources: DataFrame, listing: DataFrame) -> DataFrame:
@@ -64,8 +66,7 @@ def verify_transfers(manifest: DataFrame, sources: DataFrame, listing: DataFrame
     copies = copies.toDF(*TRANSFER_DESTINATION, "listed_bytes", "_etag", "_tag", "_line_id")
 
     listed = equi_join(orders, copies, TRANSFER_DESTINATION, "left")
-    load = measure_load(complete, TRANSFER_SOURCE)
-    compared = salted_join(listed, originals, TRANSFER_SOURCE, "left", spread_by=[TRANSFER_ID], load=load)
+    compared = lookup(listed, originals, TRANSFER_SOURCE, "left", spread_by=[TRANSFER_ID], keys_like=complete)
     status = (
         F.when(F.col("_line_id").isNull(), "not_listed")
         .when(F.col("source_bytes").isNull(), "source_missing")
@@ -83,11 +84,11 @@ def confirm_deliveries(orders: DataFrame, sightings: DataFrame, deadline: timede
     object, and each order looks ahead to the next sighting, so they are never paired off.
     """
     awaited = orders.select(*OBJECT_ADDRESS).distinct()
-    relevant = salted_join(sightings, awaited, OBJECT_ADDRESS, "left_semi", spread_by=["listed_at"])
+    relevant = lookup(sightings, awaited, OBJECT_ADDRESS, "left_semi", spread_by=["listed_at"])
     events = orders.unionByName(relevant.select(*OBJECT_ADDRESS, "listed_at"), allowMissingColumns=True)
     events = materialize(events.withColumn("_instant", F.coalesce("listed_at", "queued_at")))
     # At the same instant an order sorts first, because its listed_at is null.
-    timeline = Timeline.of(events, OBJECT_ADDRESS, ["_instant", "listed_at"]).with_next({"seen_at": F.col("listed_at")})
+    timeline = Timeline.of(events, OBJECT_ADDRESS, ["_instant", "listed_at"]).with_next({"seen_at": "listed_at"})
     waited = F.unix_micros("seen_at") - F.unix_micros("queued_at")
     in_time = F.when(waited <= deadline // timedelta(microseconds=1), F.col("seen_at"))
     return timeline.rows.filter("listed_at IS NULL").select(*orders.columns, in_time.alias("seen_at"))

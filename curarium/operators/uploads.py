@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from curarium.functions.cells import any_of, col, missing_as_null, quote
+from curarium.functions.cells import any_of, missing_as_null
+from curarium.functions.sql import quote
 from curarium.model import (
     BATCH_ID,
     GROUP,
@@ -38,7 +39,7 @@ from curarium.operators.columns import (
 from curarium.operators.dictionary import describe_fields
 from curarium.operators.vocabulary import categorical_fields, undefined_cells
 from curarium.scaling.ordered import Timeline
-from curarium.scaling.skew import latest_by, lookup, measure_load, salted_join
+from curarium.scaling.skew import latest_by, lookup
 from curarium.sources.scratch import materialize
 from curarium.sources.tables import constant_table
 
@@ -178,7 +179,7 @@ def screen_uploads(uploads: DataFrame, records: DataFrame, definitions: DataFram
     * ``accepted``.
     """
     require_columns(uploads, [RECORD_ID, *UPLOAD_RECEIPT], "the upload")
-    checked_columns = dict.fromkeys([*uploads.columns, GROUP, SUBJECT_ID, *SUBJECT.sheet_fields])
+    checked_columns = [*uploads.columns, GROUP, SUBJECT_ID, *SUBJECT.sheet_fields]
     rows = materialize(missing_to_null(pad_columns(uploads, checked_columns)).distinct())
 
     subject = [BATCH_ID, SUBJECT_ID]
@@ -188,7 +189,7 @@ def screen_uploads(uploads: DataFrame, records: DataFrame, definitions: DataFram
     offenders = undefined_cells(rows, definitions, categorical_fields(uploads, definitions), [UPLOAD_ROW_ID])
 
     marked = lookup(rows, groups, [GROUP], "left", spread_by=[UPLOAD_ROW_ID])
-    marked = salted_join(marked, disputed, subject, "left", spread_by=[UPLOAD_ROW_ID], load=measure_load(rows, subject))
+    marked = lookup(marked, disputed, subject, "left", spread_by=[UPLOAD_ROW_ID], keys_like=rows)
     marked = marked.join(offenders.select(UPLOAD_ROW_ID, F.lit(True).alias("_undefined")).distinct(), UPLOAD_ROW_ID, "left")
     verdict = (
         F.when(F.col(RECORD_ID).isNull(), "missing_id")
@@ -213,19 +214,18 @@ def change_history(uploads: DataFrame, records: DataFrame) -> DataFrame:
     stored = blank_to_null(to_text(select_columns(records, [RECORD_ID, *fields])))
     stored = stored.join(submitted.select(RECORD_ID).distinct(), RECORD_ID, "left_semi")
     rows = submitted.distinct().unionByName(stored, allowMissingColumns=True)
-    timeline = Timeline.of(rows, [RECORD_ID], UPLOAD_ORDER, measure_load(submitted, [RECORD_ID]))
+    timeline = Timeline.of(rows, [RECORD_ID], UPLOAD_ORDER, keys_like=submitted)
 
     places = range(len(fields))
     names = [quote(name) for name in fields]
     changed_at = [f"IF({names[p]} IS NULL OR {names[p]} <=> _old_{p}, NULL, {SUBMITTED_AT})" for p in places]
-    timeline = timeline.with_previous({f"_old_{p}": col(fields[p]) for p in places})
-    timeline = timeline.with_next({f"_until_{p}": F.expr(changed_at[p]) for p in places})
+    timeline = timeline.with_previous({f"_old_{p}": names[p] for p in places})
+    timeline = timeline.with_next({f"_until_{p}": changed_at[p] for p in places})
     changes = [
-        F.expr(
-            f"struct(_old_{p} AS old_value, {names[p]} AS new_value, "
-            f"{changed_at[p]} AS valid_from, _until_{p} AS valid_to)"
-        ).alias(fields[p])
+        f"struct(_old_{p} AS old_value, {names[p]} AS new_value, {changed_at[p]} AS valid_from, _until_{p} AS valid_to)"
+        f" AS {names[p]}"
         for p in places
     ]
-    cells = timeline.rows.unpivot([UPLOAD_ROW_ID, RECORD_ID], changes, "field_name", "change")
-    return cells.select(UPLOAD_ROW_ID, RECORD_ID, "field_name", "change.*").filter("valid_from IS NOT NULL")
+    ids = [UPLOAD_ROW_ID, RECORD_ID]
+    cells = timeline.rows.selectExpr(*ids, *changes).unpivot(ids, None, "field_name", "change")
+    return cells.select(*ids, "field_name", "change.*").filter("valid_from IS NOT NULL")

@@ -11,7 +11,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curarium.functions.cells import quote
+from curarium.functions.sql import quote
 from curarium.model import RECORD_ID
 from curarium.operators.columns import from_cells, require_columns
 

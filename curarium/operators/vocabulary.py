@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curarium.functions.cells import is_among
 from curarium.model import GROUP
 from curarium.operators.columns import (
     blank_to_null,
@@ -48,7 +49,7 @@ def allowed_values(definitions: DataFrame) -> DataFrame:
 
 def annotations_among(table: DataFrame, names: Sequence[str]) -> list[str]:
     """Those of ``names`` that occur in the table's annotation column, in the given order."""
-    found = table.filter(F.col(ANNOTATION).isin(list(names))).select(ANNOTATION).distinct().collect()
+    found = table.filter(is_among(ANNOTATION, names)).select(ANNOTATION).distinct().collect()
     return [name for name in names if (name,) in found]
 
 
@@ -89,7 +90,7 @@ def undefined_annotations(records: DataFrame, definitions: DataFrame) -> DataFra
     value for each other column that is undefined or lacks a description.
     """
     audited = drop_membership_columns(drop_status_columns(records)).columns
-    headers = missing_to_null(definitions.select(*ANNOTATION_COLUMNS)).filter(F.col(ANNOTATION).isin(audited))
+    headers = missing_to_null(definitions.select(*ANNOTATION_COLUMNS)).filter(is_among(ANNOTATION, audited))
     traits = (
         headers.groupBy(ANNOTATION)
         .agg(F.bool_or(is_categorical()), F.bool_and(F.col("annotation_description").isNotNull()))
@@ -110,7 +111,7 @@ def unused_annotations(records: DataFrame, definitions: DataFrame) -> DataFrame:
 
     Definitions without a category are left out, as are those that describe files.
     """
-    in_use = F.coalesce(F.col(ANNOTATION).isin(drop_status_columns(records).columns), F.lit(False))
+    in_use = F.coalesce(is_among(ANNOTATION, drop_status_columns(records).columns), F.lit(False))
     return missing_to_null(definitions).filter(~in_use & (F.col("category") != FILE_CATEGORY))
 
 
@@ -118,7 +119,7 @@ def unused_values(records: DataFrame, definitions: DataFrame) -> DataFrame:
     """Allowed values of registry columns that no record holds, with how many rows define each."""
     fields = categorical_fields(records, definitions)
     defined = (
-        missing_to_null(definitions.filter(is_categorical() & F.col(ANNOTATION).isin(fields)).select(ANNOTATION, VALUE))
+        missing_to_null(definitions.filter(is_categorical() & is_among(ANNOTATION, fields)).select(ANNOTATION, VALUE))
         .dropna()
         .groupBy(ANNOTATION, VALUE)
         .agg(F.count("*").alias("definition_rows"))

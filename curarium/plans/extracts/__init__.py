@@ -61,7 +61,7 @@ def extract_harmonized_groups(
     """
     records, dictionary = load_registry(spark, data_dir, groups), load_dictionary(spark, data_dir)
     written = publish(extract.extract_records(records, dictionary, harmonized_only=True), out_dir, "extract")
-    keyed = pad_columns(written, dict.fromkeys([RECORD_ID, *written.columns]))
+    keyed = pad_columns(written, [RECORD_ID, *written.columns])
     return to_cells(keyed, [RECORD_ID], written.columns).dropna(subset=["field_value"])
 
 

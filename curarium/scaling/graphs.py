@@ -7,38 +7,48 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curarium.scaling.skew import measure_load, salted_join
+from curarium.scaling.skew import lookup
+from curarium.session import fits_broadcast
 from curarium.sources.scratch import materialize
 
+BROADCAST_HOPS = 7
+
+
+def hops_per_pass(pointers: DataFrame) -> int:
+    """How often to follow a table of pointers before writing the result: more often if that needs no shuffle."""
+    return BROADCAST_HOPS if fits_broadcast(pointers) else 1
+
 
 def find_roots(links: DataFrame) -> DataFrame:
     """Follow ``(node, parent)`` links, at most one per node, to a node that has no parent.
 
-    Returns ``(node, root, steps)``. Root and steps are null where the path runs into a ring.
+    Returns the links with ``root`` and the number of ``steps`` to it, both null where the path runs
+    into a ring.
 
     Each pass moves every unfinished node on to its ancestor's ancestor. The unfinished node nearest
     to a root always finishes, so a pass that finishes none proves that only rings are left.
     """
-    start = links.select(
-        "node", F.col("parent").alias("root"), F.lit(1).cast("bigint").alias("steps"), F.lit(False).alias("done")
-    )
-    walking = materialize(start)
+    walking = materialize(links.selectExpr("node", "parent", "parent AS root", "1L AS steps", "false AS done"))
     finished: list[DataFrame] = []
-    walking_before = None
-    while (load := measure_load(walking, ["root"])).row_count not in (0, walking_before):
-        walking_before = load.row_count
-        ancestors = reduce(DataFrame.union, finished, walking).toDF("root", "next_root", "next_steps", "next_done")
-        moved = salted_join(walking, ancestors, ["root"], "left", spread_by=["node"], load=load).select(
-            "node",
-            F.coalesce("next_root", "root").alias("root"),
-            (F.col("steps") + F.coalesce("next_steps", F.lit(0))).alias("steps"),
-            F.coalesce("next_done", F.lit(True)).alias("done"),
+    before = None
+    while (unfinished := walking.count()) not in (0, before):
+        before = unfinished
+        ancestors = reduce(DataFrame.union, finished, walking).selectExpr(
+            "node AS root", "root AS next_root", "steps AS next_steps", "done AS next_done"
         )
-        moved = materialize(moved)
+        for _ in range(hops_per_pass(ancestors)):
+            walking = lookup(walking, ancestors, ["root"], "left", spread_by=["node"]).selectExpr(
+                "node",
+                "parent",
+                "coalesce(next_root, root) AS root",
+                "steps + coalesce(next_steps, 0) AS steps",
+                "coalesce(next_done, true) AS done",
+            )
+        moved = materialize(walking)
         finished.append(moved.filter("done"))
         walking = moved.filter("NOT done")
-    return reduce(DataFrame.union, finished, walking).select(
-        "node", *[F.when(F.col("done"), F.col(name)).alias(name) for name in ("root", "steps")]
+    return reduce(DataFrame.union, finished, walking).selectExpr(
+        "node", "parent", "IF(done, root, NULL) AS root", "IF(done, steps, NULL) AS steps"
     )
 
 
@@ -51,35 +61,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014), which rewires edges until every component is a star around its least node.
     """
-    downward = edges.filter(F.col("node") != F.col("neighbour")).select(
-        F.greatest("node", "neighbour").alias("node"), F.least("node", "neighbour").alias("neighbour")
-    )
-    downward = materialize(downward.distinct())
+    downward = edges.filter("node != neighbour").selectExpr("greatest(node, neighbour)", "least(node, neighbour)")
+    downward = materialize(downward.toDF("node", "neighbour").distinct())
     while not _all_stars(downward):
         downward = materialize(_small_star(materialize(_large_star(downward))))
     return downward.toDF("node", "component")
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.union(edges.select("neighbour", "node"))
-
-
 def _all_stars(downward: DataFrame) -> bool:
     """In a star, a node with a lesser neighbour has no other."""
-    spans = _both_ways(downward).groupBy("node").agg(F.min("neighbour").alias("low"), F.max("neighbour").alias("high"))
+    both_ways = downward.union(downward.select("neighbour", "node"))
+    spans = both_ways.groupBy("node").agg(F.min("neighbour").alias("low"), F.max("neighbour").alias("high"))
     return spans.filter("low < node AND low < high").isEmpty()
 
 
 def _large_star(downward: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node around it."""
-    least = downward.groupBy(F.col("node").alias("hub")).agg(F.min("neighbour").alias("least"))
-    spokes = salted_join(downward.toDF("node", "hub"), least, ["hub"], "left", spread_by=["node"])
-    return spokes.select("node", F.coalesce("least", "hub").alias("neighbour")).distinct()
+    least = downward.groupBy(F.col("node").alias("hub")).agg(F.min("neighbour").alias("lowest"))
+    spokes = lookup(downward.toDF("node", "hub"), least, ["hub"], "left", spread_by=["node"])
+    return spokes.selectExpr("node", "coalesce(lowest, hub) AS neighbour").distinct()
 
 
 def _small_star(downward: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
-    least = downward.groupBy("node").agg(F.min("neighbour").alias("least"))
-    spokes = salted_join(downward, least, ["node"], spread_by=["neighbour"])
-    member = F.when(F.col("neighbour") == F.col("least"), F.col("node")).otherwise(F.col("neighbour"))
-    return spokes.select(member.alias("node"), F.col("least").alias("neighbour")).distinct()
+    least = downward.groupBy("node").agg(F.min("neighbour").alias("lowest"))
+    spokes = lookup(downward, least, ["node"], spread_by=["neighbour"])
+    return spokes.selectExpr("IF(neighbour = lowest, node, neighbour)", "lowest").toDF("node", "neighbour").distinct()

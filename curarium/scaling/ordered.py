@@ -10,11 +10,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curarium.functions.cells import col
-from curarium.scaling.skew import KeyLoad, equi_join, measure_load
+from curarium.scaling.skew import equi_join, measure_load
 from curarium.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -68,9 +67,11 @@ class Timeline:
     has_hot_keys: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], load: KeyLoad | None = None) -> Timeline:
-        """Arrange rows by ``order``, nulls first. Pass ``load`` if a cheaper frame can tell it."""
-        load = load or measure_load(rows, keys)
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], keys_like: DataFrame | None = None
+    ) -> Timeline:
+        """Arrange rows by ``order``, nulls first. ``keys_like`` is a cheaper frame with the same hot keys."""
+        load = measure_load(rows if keys_like is None else keys_like, keys)
         sliced = rows.withColumn(_SLICE, F.lit(_UNSLICED))
         if load.hot_buckets:
             hot = _cut_into_slices(rows.filter(load.is_hot()), [*keys, *order])
@@ -82,36 +83,30 @@ class Timeline:
         """The rows, with the columns added so far."""
         return self.sliced.drop(_SLICE)
 
-    def with_previous(self, values: Mapping[str, Column]) -> Timeline:
-        """Add, under each name, the value on the nearest earlier row where it is not null."""
-        return self._carry(values, forward=True)
+    def with_previous(self, values: Mapping[str, str]) -> Timeline:
+        """Add, under each name, a SQL expression's value on the nearest earlier row where it is not null."""
+        return self._carry(values, "ASC", "max_by")
 
-    def with_next(self, values: Mapping[str, Column]) -> Timeline:
-        """Add, under each name, the value on the nearest later row where it is not null."""
-        return self._carry(values, forward=False)
+    def with_next(self, values: Mapping[str, str]) -> Timeline:
+        """Add, under each name, a SQL expression's value on the nearest later row where it is not null."""
+        # Looking ahead is done by sorting backwards, because Spark rescans a frame that is open at its end.
+        return self._carry(values, "DESC", "min_by")
+
+    def _carry(self, values: Mapping[str, str], direction: str, at_edge: str) -> Timeline:
+        def nearest(value: str, keys: Sequence[str], order: Sequence[str]) -> str:
+            ordering = ", ".join(f"{name} {direction}" for name in order)
+            passed = f"PARTITION BY {', '.join(keys)} ORDER BY {ordering} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+            return f"last({value}) IGNORE NULLS OVER ({passed})"
 
-    def _carry(self, values: Mapping[str, Column], forward: bool) -> Timeline:
         own_slice = [*self.keys, _SLICE]
-        passed_rows = _rows_passed(own_slice, self.order, forward)
-        nearest = {name: F.last(value, ignorenulls=True).over(passed_rows) for name, value in values.items()}
+        within = {name: nearest(value, own_slice, self.order) for name, value in values.items()}
         if not self.has_hot_keys:
-            return replace(self, sliced=self.sliced.withColumns(nearest))
-
-        handed = {name: f"_handed_{index}" for index, name in enumerate(values)}
-        at_edge, position = (F.max_by if forward else F.min_by), F.struct(*self.order)
-        edges = (
-            self.sliced.filter(F.col(_SLICE) != _UNSLICED)
-            .groupBy(*own_slice)
-            .agg(*[at_edge(v, F.when(v.isNotNull(), position)).alias(handed[name]) for name, v in values.items()])
-        )
-        passed_slices = _rows_passed(self.keys, [_SLICE], forward)
-        starts = edges.withColumns({h: F.last(h, ignorenulls=True).over(passed_slices) for h in handed.values()})
-        carried = equi_join(self.sliced.withColumns(nearest), starts, own_slice, "left")
-        completed = carried.withColumns({name: F.coalesce(col(name), handed[name]) for name in values})
-        return replace(self, sliced=completed.drop(*handed.values()))
-
-
-def _rows_passed(keys: Sequence[str], order: Sequence[str], forward: bool) -> WindowSpec:
-    """Looking ahead is done by sorting backwards: Spark rescans a frame that is open at its end."""
-    direction = F.asc if forward else F.desc
-    return Window.partitionBy(*keys).orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
+            return replace(self, sliced=self.sliced.selectExpr("*", *[f"{within[name]} AS {name}" for name in values]))
+
+        position = f"struct({', '.join(self.order)})"
+        edge_values = [F.expr(f"{at_edge}({v}, IF({v} IS NULL, NULL, {position})) AS {name}") for name, v in values.items()]
+        edges = self.sliced.filter(f"{_SLICE} != {_UNSLICED}").groupBy(own_slice).agg(*edge_values)
+        handed = ", ".join(f"{nearest(name, self.keys, [_SLICE])} AS {name}" for name in values)
+        joined = equi_join(self.sliced, edges.selectExpr(*own_slice, f"struct({handed}) AS _handed"), own_slice, "left")
+        completed = joined.selectExpr("*", *[f"coalesce({within[name]}, _handed.{name}) AS {name}" for name in values])
+        return replace(self, sliced=completed.drop("_handed"))

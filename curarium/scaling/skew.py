@@ -13,17 +13,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curarium.functions.cells import col, quote
-from curarium.session import shuffle_partitions
+from curarium.functions.sql import quote
+from curarium.session import fits_broadcast, shuffle_partitions
 from curarium.sources.scratch import materialize
 
-BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 PIECES_PER_PARTITION = 4
 BUCKETS_PER_PIECE = 16
 TILE_ROWS = 512
 _SALT = "_salt"
 
 
+def _hash(names: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(quote, names))})"
+
+
 @dataclass(frozen=True)
 class KeyLoad:
     """How the rows of a table are spread over its keys.
@@ -42,17 +45,13 @@ class KeyLoad:
         if not self.hot_buckets:
             return F.lit(1)
         entries = ", ".join(f"{bucket}L, {pieces}" for bucket, pieces in self.hot_buckets.items())
-        return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), _bucket(self.keys, self.bucket_count)), F.lit(1))
+        return F.expr(f"coalesce(map({entries})[pmod({_hash(self.keys)}, {self.bucket_count})], 1)")
 
     def is_hot(self) -> Column:
         """True for every hot key, and for the few others that share its bucket."""
         return self.pieces() > 1
 
 
-def _bucket(keys: Sequence[str], bucket_count: Column | int) -> Column:
-    return F.pmod(F.xxhash64(*map(quote, keys)), bucket_count)
-
-
 def measure_load(rows: DataFrame, keys: Sequence[str], pieces: int | None = None) -> KeyLoad:
     """Find the keys that are on more than one in ``pieces`` rows, in one pass over the key columns.
 
@@ -61,7 +60,7 @@ def measure_load(rows: DataFrame, keys: Sequence[str], pieces: int | None = None
     """
     pieces = pieces or PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     bucket_count = BUCKETS_PER_PIECE * pieces
-    counts = rows.select(_bucket(keys, bucket_count).alias("bucket")).rollup("bucket").count()
+    counts = rows.selectExpr(f"pmod({_hash(keys)}, {bucket_count}) AS bucket").rollup("bucket").count()
     fullest = dict(counts.orderBy(F.desc("count")).take(pieces + 1))
     total = fullest.pop(None, 0)
     hot = {bucket: count * pieces // total + 1 for bucket, count in fullest.items() if count * pieces > total}
@@ -73,12 +72,12 @@ def equi_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join on shared names that keeps the left side's column order."""
     renamed = {key: f"_right_{index}" for index, key in enumerate(on)}
-    pairs = [(col(key), col(other)) for key, other in renamed.items()]
-    condition = [mine.eqNullSafe(theirs) if nulls_match else mine == theirs for mine, theirs in pairs]
+    equals = "<=>" if nulls_match else "="
+    condition = F.expr(" AND ".join(f"{quote(key)} {equals} {other}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def salted_join(
+def lookup(
     rows: DataFrame,
     table: DataFrame,
     on: Sequence[str],
@@ -86,55 +85,31 @@ def salted_join(
     *,
     spread_by: Sequence[str],
     nulls_match: bool = False,
-    load: KeyLoad | None = None,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows that may have hot keys to a table that has few rows per key.
 
-    The rows of a hot key are dealt into pieces and the table's rows for that key are repeated for
+    A table within the session's broadcast threshold needs no shuffle. Otherwise the join is salted:
+    the rows of a hot key are dealt into pieces, and the table's rows for that key are repeated for
     each piece. Other keys join as usual.
 
     Args:
         spread_by: Columns that tell the rows of one key apart. They decide a row's piece, so a
             retried task deals its rows the same way again.
-        load: The load of the keys, where it can be measured on a cheaper frame than ``rows``.
-            It affects only balance, never the result.
+        keys_like: A frame that is cheaper to scan than ``rows`` and has the same hot keys. It
+            affects only balance, never the result.
     """
-    mismatched = [key for key in on if dict(rows.dtypes)[key] != dict(table.dtypes)[key]]
-    if mismatched:
+    row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
+    if mismatched := [key for key in on if row_types[key] != table_types[key]]:
         raise ValueError(f"join columns differ in type between the two tables: {', '.join(mismatched)}")
-    load = load or measure_load(rows, on)
-    if not load.hot_buckets:
+    if fits_broadcast(table) or not (load := measure_load(rows if keys_like is None else keys_like, on)).hot_buckets:
         return equi_join(rows, table, on, how, nulls_match=nulls_match)
     pieces = load.pieces()
-    dealt = rows.withColumn(_SALT, _bucket(spread_by, pieces).cast("int"))
+    dealt = rows.withColumn(_SALT, F.pmod(F.expr(_hash(spread_by)), pieces).cast("int"))
     repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return equi_join(dealt, repeated, [*on, _SALT], how, nulls_match=nulls_match).drop(_SALT)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table and tell whether every executor can hold a copy of it."""
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= BROADCAST_LIMIT_BYTES
-
-
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    *,
-    spread_by: Sequence[str],
-    nulls_match: bool = False,
-) -> DataFrame:
-    """Join rows to a table that is usually small, such as the vocabulary or the list of labs.
-
-    The table is broadcast if measuring it shows that it fits, and joined with salting if not.
-    """
-    if fits_broadcast(table):
-        return equi_join(rows, F.broadcast(table), on, how, nulls_match=nulls_match)
-    return salted_join(rows, table, on, how, spread_by=spread_by, nulls_match=nulls_match)
-
-
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join in which a key may have many rows on both sides, for results that are pairs by nature.
 
@@ -157,9 +132,11 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
 
     def placed(side: DataFrame, own: str, own_count: str, other: str, other_count: str) -> DataFrame:
         sized = lookup(side, grids, on, "left", spread_by=side.columns).fillna(1, [own_count, other_count])
-        sized = sized.filter(F.col(other_count) > 0)
-        every_other = F.explode(F.sequence(F.lit(0), F.col(other_count) - 1)).alias(other)
-        tiles = sized.select(*side.columns, _bucket(side.columns, F.col(own_count)).alias(own), every_other)
+        tiles = sized.filter(f"{other_count} > 0").selectExpr(
+            *map(quote, side.columns),
+            f"pmod({_hash(side.columns)}, {own_count}) AS {own}",
+            f"explode(sequence(0, {other_count} - 1)) AS {other}",
+        )
         # A stated number of partitions keeps Spark from merging tiles, which look small before the join.
         return tiles.repartition(shuffle_partitions(side.sparkSession), *tile)
 
@@ -173,9 +150,9 @@ def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggre
 
     This is an aggregation, not a window, so each task sends on at most one row per key.
     """
-    others = [name for name in rows.columns if name not in keys]
-    latest = F.max_by(F.struct(*map(quote, others)), F.struct(*map(quote, order))).alias("_latest")
+    others = ", ".join(quote(name) for name in rows.columns if name not in keys)
+    latest = F.expr(f"max_by(struct({others}), struct({', '.join(map(quote, order))})) AS _latest")
     # Spark sorts to aggregate text. Ids and paths share long prefixes, so a hash sorts much faster.
-    grouped = rows.groupBy(F.xxhash64(*map(quote, keys)).alias("_hash"), *map(quote, keys)).agg(latest, *aggregates)
+    grouped = rows.groupBy(F.expr(_hash(keys)), *map(quote, keys)).agg(latest, *aggregates)
     further = grouped.columns[len(keys) + 2 :]
-    return grouped.select(*map(quote, keys), "_latest.*", *map(quote, further))
+    return grouped.selectExpr(*map(quote, keys), "_latest.*", *map(quote, further))

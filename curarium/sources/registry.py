@@ -71,7 +71,7 @@ def write_by_group(version: Version, name: str, records: DataFrame) -> DataFrame
     Each task writes its own files, so a large group is not funnelled through one task. The group
     stays a column of the files, because not every text survives as a folder name.
     """
-    return version.write(name, records.withColumn(GROUP_FOLDER, folder_name(GROUP)), [GROUP_FOLDER]).drop(GROUP_FOLDER)
+    return version.write(name, records.withColumn(GROUP_FOLDER, folder_name(F.col(GROUP))), [GROUP_FOLDER]).drop(GROUP_FOLDER)
 
 
 def write_group_extracts(version: Version, records: DataFrame, index: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def write_group_extracts(version: Version, records: DataFrame, index: DataFrame)
 
     The extracts are JSON Lines, which leaves out null cells. Each folder thus has only its own columns.
     """
-    located = records.withColumn(GROUP_FOLDER, folder_name(GROUP))
+    located = records.withColumn(GROUP_FOLDER, folder_name(F.col(GROUP)))
     located.write.partitionBy(GROUP_FOLDER).json(f"{version.path}/extracts", ignoreNullFields=True)
     return version.write("index", index)
 
@@ -87,7 +87,7 @@ def write_group_extracts(version: Version, records: DataFrame, index: DataFrame)
 def read_group_extract(version: Version, group: str | None) -> DataFrame:
     """One group's extract, with its columns in the registry's order."""
     entries = version.read("index").filter(F.col(GROUP).eqNullSafe(group))
-    columns = sorted(entries.select("field_position", "field_name", folder_name(GROUP)).collect())
+    columns = sorted(entries.select("field_position", "field_name", folder_name(F.col(GROUP))).collect())
     if not columns:
         raise ValueError(f"there is no extract for the access group {group!r}")
     schema = ", ".join(f"`{name}` string" for _, name, _ in columns)

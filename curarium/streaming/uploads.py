@@ -7,7 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curarium.functions.cells import quote, utc_date
+from curarium.functions.cells import utc_date
+from curarium.functions.sql import quote
 from curarium.model import RECORD_ID, SUBJECT, SUBJECT_ID, SUBMITTED_AT, UPLOAD_ORDER, UPLOAD_ROW_ID
 from curarium.operators.columns import blank_to_null, missing_to_null, select_columns, to_cells
 from curarium.operators.uploads import (
@@ -20,7 +21,7 @@ from curarium.operators.uploads import (
 )
 from curarium.operators.upsert import AUDIT_COLUMNS, apply_patch
 from curarium.operators.vocabulary import ANNOTATION, VALUE, categorical_fields, undefined_cells
-from curarium.scaling.skew import latest_by, salted_join
+from curarium.scaling.skew import latest_by, lookup
 from curarium.sources.change_log import LoggedTable
 from curarium.sources.tables import constant_table
 from curarium.sources.versions import Version
@@ -116,7 +117,7 @@ class SubjectAlertStream(StreamJob):
     def _changed_alerts(self, shifts: DataFrame) -> DataFrame:
         """The new figures of the touched subjects and fields whose alert is open now or was before."""
         touched = shifts.select(_SUBJECT_FIELD).distinct()
-        counts = salted_join(self.log.changes(VALUE_COUNTS), touched, _SUBJECT_FIELD, "left_semi", spread_by=["field_value"])
+        counts = lookup(self.log.changes(VALUE_COUNTS), touched, _SUBJECT_FIELD, "left_semi", spread_by=["field_value"])
         return (
             counts.withColumn("before", F.col("records"))
             .unionByName(shifts, allowMissingColumns=True)
