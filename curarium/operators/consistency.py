@@ -104,28 +104,33 @@ def find_frame_conflicts(
     return conflicts.orderBy(*[col(name).asc_nulls_last() for name in order])
 
 
-def _entity_cells(frame: DataFrame, level: Level, fields: Sequence[str], ids: Sequence[str] = ()) -> DataFrame:
-    located = frame.withColumns({"entity_level": F.lit(level.key), "entity_id": col(level.key).cast("string")})
-    return to_cells(located, [*ids, "entity_level", "entity_id"], fields)
+def _disputed_values(records: DataFrame, entity: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """For the entities with several variants, the number of ``holders`` of each value of each field.
+
+    Most entities agree with themselves, so they are weeded out while their rows are still wide.
+    """
+    columns = [*entity, *fields]
+    variants = blank_to_null(select_columns(records, columns)).groupBy(*map(quote, columns)).count()
+    disputed = variants.groupBy(*entity).agg(F.count("count").alias(VARIANT_COUNT)).filter(f"{VARIANT_COUNT} > 1")
+    contested = lookup(variants, disputed, entity, "left_semi", spread_by=columns, nulls_match=True)
+    cells = to_cells(contested, [*entity, "count"], fields)
+    return cells.groupBy(*entity, "field_name", "field_value").agg(F.sum("count").alias("holders"))
 
 
 def conflicting_fields(records: DataFrame, dictionary: DataFrame, levels: Sequence[Level] = LEVELS) -> DataFrame:
     """One row per entity and field with several values, null counting as one, and its commonest value."""
-    clean = blank_to_null(records)
     entries = describe_fields(records, dictionary)
 
     def cells(level: Level) -> DataFrame:
         named = [GROUP, *level.aliases, *(entry.name for entry in entries if entry.form in level.forms)]
         fields = [name for name in dict.fromkeys(named) if name in records.columns and name != level.key]
-        variants = clean.groupBy(*map(quote, [level.key, *fields])).agg(F.count("*").alias("_records"))
-        return _entity_cells(variants, level, fields, ["_records"])
+        counted = _disputed_values(records, [level.key], fields).withColumnRenamed(level.key, "entity_id")
+        return counted.withColumn("entity_level", F.lit(level.key))
 
     cell = ["entity_level", "entity_id", "field_name"]
     holders, is_null = F.col("holders"), F.col("field_value").isNull()
     return (
         reduce(DataFrame.unionByName, map(cells, levels))
-        .groupBy(*cell, "field_value")
-        .agg(F.sum("_records").alias("holders"))
         .groupBy(*cell)
         .agg(
             F.sum(holders).alias("record_count"),
@@ -138,6 +143,11 @@ def conflicting_fields(records: DataFrame, dictionary: DataFrame, levels: Sequen
     )
 
 
+def _entity_cells(frame: DataFrame, level: Level, fields: Sequence[str], ids: Sequence[str]) -> DataFrame:
+    located = frame.withColumns({"entity_level": F.lit(level.key), "entity_id": col(level.key).cast("string")})
+    return to_cells(located, [*ids, "entity_level", "entity_id"], fields)
+
+
 def contradicted_uploads(uploads: DataFrame, records: DataFrame, levels: Sequence[Level] = LEVELS) -> DataFrame:
     """Uploaded cells whose entity has stored values for the field, none of which is the uploaded one."""
     shared = set(uploads.columns) & set(records.columns)
@@ -189,9 +199,7 @@ def majority_repairs(records: DataFrame, dictionary: DataFrame, level: Level | s
     holders = F.col("holders")
     votes = F.when(F.col("field_value").isNotNull(), holders)
     disputes = materialize(
-        to_cells(clean, entity, fields)
-        .groupBy(*entity, "field_name", "field_value")
-        .agg(F.count("*").alias("holders"))
+        _disputed_values(clean, entity, fields)
         .groupBy(*entity, "field_name")
         .agg(
             commonest("field_value", "holders").alias("new_value"),

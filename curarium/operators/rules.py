@@ -8,18 +8,25 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curarium.functions.cells import cell_named, col
+from curarium.functions.cells import cell_named
 from curarium.functions.sql import literal, quote
 from curarium.model import RECORD_ID
 from curarium.operators.columns import blank_to_null, select_columns, to_cells, to_text
 from curarium.scaling.skew import lookup
 from curarium.session import shuffle_partitions
+from curarium.sources.scratch import materialize
 
 CONDITION = ("if_field_1", "if_value_1", "if_field_2", "if_value_2")
 
 
-def _with_conditions(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Repeat each row for every condition that it meets: each filled field, alone and with a later one."""
+def _conditions_met(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Each distinct combination of the fields, with its number of ``_records``, once per condition that it meets.
+
+    A condition is a filled field, alone or with a later one.
+    """
+    counted = blank_to_null(to_text(select_columns(records, fields))).groupBy(*map(quote, fields)).count()
+    # The combinations are few, but each grows into many rows, so they are spread over all tasks.
+    rows = counted.withColumnRenamed("count", "_records").repartition(shuffle_partitions(records.sparkSession))
     terms = [f"{literal(name)}, {quote(name)}" for name in sorted(fields)]
     no_term = "CAST(NULL AS STRING), CAST(NULL AS STRING)"
     conditions = [f"{first}, {second}" for first, second in combinations([*terms, no_term], 2)]
@@ -32,8 +39,6 @@ def mine_rules(
 ) -> DataFrame:
     """Rules with one or two conditions among ``fields``. Null and empty cells are ignored.
 
-    Records are first reduced to their distinct combinations of the fields, with a count.
-
     Args:
         min_support: The least share of all records that must follow a rule.
         min_confidence: The least share that must follow it among those that meet its conditions and
@@ -41,15 +46,7 @@ def mine_rules(
     """
     if not 0.5 < min_confidence <= 1:
         raise ValueError("min_confidence must be above 0.5 and at most 1")
-    combinations_seen = (
-        blank_to_null(to_text(select_columns(records, fields)))
-        .groupBy(*map(col, fields))
-        .agg(F.count("*").alias("_records"))
-        .repartition(shuffle_partitions(records.sparkSession), *map(col, fields))
-    )
-    outcomes = to_cells(
-        _with_conditions(combinations_seen, fields), [*CONDITION, "_records"], fields, "then_field", "then_value"
-    )
+    outcomes = to_cells(_conditions_met(records, fields), [*CONDITION, "_records"], fields, "then_field", "then_value")
     support = F.col("supporting_records")
     return (
         outcomes.filter("then_value IS NOT NULL AND then_field != if_field_1 AND then_field IS DISTINCT FROM if_field_2")
@@ -68,8 +65,9 @@ def mine_rules(
 
 def rule_violations(records: DataFrame, rules: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One row per record and rule that it breaks, with the ``found_value`` that it has instead."""
-    rows = _with_conditions(blank_to_null(to_text(select_columns(records, [RECORD_ID, *fields]))), fields)
-    expectations = rules.select(*CONDITION, "then_field", "then_value")
-    covered = lookup(rows, expectations, CONDITION, spread_by=[RECORD_ID], nulls_match=True)
+    rule = [*CONDITION, "then_field", "then_value"]
+    covered = lookup(_conditions_met(records, fields), rules.select(rule), CONDITION, spread_by=fields, nulls_match=True)
     found = cell_named("then_field", fields).alias("found_value")
-    return covered.select(RECORD_ID, *expectations.columns, found).filter("found_value != then_value")
+    broken = materialize(covered.select(*map(quote, fields), *rule, found).filter("found_value != then_value"))
+    rows = blank_to_null(to_text(select_columns(records, [RECORD_ID, *fields])))
+    return lookup(rows, broken, fields, spread_by=[RECORD_ID], nulls_match=True).drop(*fields)

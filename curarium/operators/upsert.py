@@ -11,9 +11,10 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curarium.functions import sql
 from curarium.functions.sql import quote
 from curarium.model import RECORD_ID
-from curarium.operators.columns import from_cells, require_columns
+from curarium.operators.columns import from_cells, require_columns, text_columns
 
 # What a patch did to each record. Readers of the registry skip these columns.
 ROW_STATUS = "_row_status"
@@ -31,23 +32,22 @@ def _typed_like(records: DataFrame, patch: DataFrame) -> DataFrame:
 
 
 def _update(records: DataFrame, patch: DataFrame, erase: Collection[str]) -> DataFrame:
-    types = dict(records.dtypes)
-    offered = {name: f"_offered_{place}" for place, name in enumerate(patch.columns) if name != RECORD_ID}
-    cells, changed, erased = {name: quote(name) for name in records.columns}, ["false"], ["0"]
-    for name, new in offered.items():
-        old = f"nullif({quote(name)}, '')" if types[name] == "string" else quote(name)
+    """The stored records with the patch's cells, and the audit columns."""
+    text = text_columns(records)
+    cells, changes, erasures = {}, [], []
+    for name in patch.drop(RECORD_ID).columns:
+        offered, stored = f"_patch.{quote(name)}", sql.empty_as_null(name) if name in text else quote(name)
+        applies = "_patch IS NOT NULL" if name in erase else f"{offered} IS NOT NULL"
+        cells[name] = f"IF({applies}, {offered}, {quote(name)}) AS {quote(name)}"
+        changes.append(f"{applies} AND {offered} IS DISTINCT FROM {stored}")
         if name in erase:
-            cells[name] = f"{new} AS {quote(name)}"
-            changed.append(f"{new} IS DISTINCT FROM {old}")
-            erased.append(f"CAST({new} IS NULL AND {old} IS NOT NULL AS INT)")
-        else:
-            cells[name] = f"coalesce({new}, {quote(name)}) AS {quote(name)}"
-            changed.append(f"{new} IS NOT NULL AND {new} IS DISTINCT FROM {old}")
-
-    return records.join(patch.withColumnsRenamed(offered), RECORD_ID, "left").selectExpr(
-        *cells.values(),
-        f"IF(array_contains(array({', '.join(changed)}), true), '{UPDATED}', '{UNCHANGED}') AS {ROW_STATUS}",
-        f"size(array_remove(array({', '.join(erased)}), 0)) AS {ERASED_CELLS}",
+            erasures.append(f"{applies} AND {offered} IS NULL AND {stored} IS NOT NULL")
+
+    patched = records.join(patch.selectExpr(RECORD_ID, "struct(*) AS _patch"), RECORD_ID, "left")
+    return patched.selectExpr(
+        *[cells.get(name, quote(name)) for name in records.columns],
+        f"IF(array_contains({sql.array(changes, 'boolean')}, true), '{UPDATED}', '{UNCHANGED}') AS {ROW_STATUS}",
+        f"size(array_remove({sql.array(erasures, 'boolean')}, false)) AS {ERASED_CELLS}",
     )
 
 

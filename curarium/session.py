@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Unlike Spark's default, this encoding has statistics, so filters on time skip whole files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a call site for each of the thousands of expressions over a wide table is slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

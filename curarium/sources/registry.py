@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curarium.functions.locations import folder_name
+from curarium.functions.sql import quote
 from curarium.model import GROUP, RECORD_ID
 from curarium.operators.columns import require_columns, to_text
 from curarium.operators.dictionary import check_dictionary
@@ -75,20 +76,21 @@ def write_by_group(version: Version, name: str, records: DataFrame) -> DataFrame
 
 
 def write_group_extracts(version: Version, records: DataFrame, index: DataFrame) -> DataFrame:
-    """Write every group's extract in one pass, with their index, and return a scan of the index.
+    """Write every group's extract in one pass, with an index that names their folders, and return the index.
 
     The extracts are JSON Lines, which leaves out null cells. Each folder thus has only its own columns.
     """
     located = records.withColumn(GROUP_FOLDER, folder_name(F.col(GROUP)))
     located.write.partitionBy(GROUP_FOLDER).json(f"{version.path}/extracts", ignoreNullFields=True)
-    return version.write("index", index)
+    return version.write("index", index.withColumn(GROUP_FOLDER, folder_name(F.col(GROUP)))).drop(GROUP_FOLDER)
 
 
 def read_group_extract(version: Version, group: str | None) -> DataFrame:
     """One group's extract, with its columns in the registry's order."""
     entries = version.read("index").filter(F.col(GROUP).eqNullSafe(group))
-    columns = sorted(entries.select("field_position", "field_name", folder_name(F.col(GROUP))).collect())
+    columns = sorted(entries.select("field_position", "field_name", GROUP_FOLDER).collect())
     if not columns:
         raise ValueError(f"there is no extract for the access group {group!r}")
-    schema = ", ".join(f"`{name}` string" for _, name, _ in columns)
-    return version.spark.read.schema(schema).json(escape_glob(f"{version.path}/extracts/{GROUP_FOLDER}={columns[0][2]}"))
+    schema = ", ".join(f"{quote(column.field_name)} string" for column in columns)
+    folder = f"{version.path}/extracts/{GROUP_FOLDER}={columns[0][GROUP_FOLDER]}"
+    return version.spark.read.schema(schema).json(escape_glob(folder))

@@ -37,7 +37,10 @@ def read_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Scan CSV files as text, guessing no types. Files whose headers differ are an error."""
+    """Scan CSV files as text, guessing no types. Files whose headers differ are an error.
+
+    In a file whose own lines end in CRLF, Spark reads a CRLF inside quotes as a line feed.
+    """
     return spark.read.options(**CSV_OPTIONS, multiLine=True, enforceSchema=False).csv(escape_glob(path))
 
 
