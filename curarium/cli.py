@@ -49,7 +49,8 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame])
     types = get_type_hints(job)
     _, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
-        if parameter.default is inspect.Parameter.empty:
+        # Scratch output would vanish with the command, so here an output folder is never optional.
+        if parameter.default is inspect.Parameter.empty or parameter.name == "out_dir":
             presence = {"required": True}
         else:
             presence = {"default": parameter.default, "help": "default: %(default)s"}

@@ -24,7 +24,7 @@ from curarium.functions.cells import missing_as_null
 from curarium.functions.sql import literal, quote
 from curarium.model import RECORD_ID
 from curarium.operators.vocabulary import ANNOTATION, VALUE, used_values
-from curarium.scaling.ordered import running_total
+from curarium.scaling.ordered import number_rows
 from curarium.sources.scratch import materialize
 from curarium.sources.tables import constant_table
 
@@ -120,5 +120,5 @@ def rank_records(records: DataFrame, model: ClashModel) -> DataFrame:
 
     schema = f"{RECORD_ID} string, score double, field_1 string, value_1 string, field_2 string, value_2 string"
     scored = materialize(records.selectExpr(RECORD_ID, *(codes or [str(no_value)])).mapInPandas(score, schema))
-    ranked = running_total(scored, [F.desc("score"), RECORD_ID], F.lit(1), "unusual_rank")
+    ranked = number_rows(scored, [F.desc("score"), RECORD_ID], "unusual_rank")
     return ranked.select(RECORD_ID, "unusual_rank", *scored.columns[1:])

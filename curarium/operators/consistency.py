@@ -110,9 +110,10 @@ def _disputed_values(records: DataFrame, entity: Sequence[str], fields: Sequence
     Most entities agree with themselves, so they are weeded out while their rows are still wide.
     """
     columns = [*entity, *fields]
-    variants = blank_to_null(select_columns(records, columns)).groupBy(*map(quote, columns)).count()
-    disputed = variants.groupBy(*entity).agg(F.count("count").alias(VARIANT_COUNT)).filter(f"{VARIANT_COUNT} > 1")
-    contested = lookup(variants, disputed, entity, "left_semi", spread_by=columns, nulls_match=True)
+    clean = blank_to_null(select_columns(records, columns))
+    variants = clean.groupBy(*map(quote, columns)).count()
+    disputed = variants.groupBy(*entity).agg(F.expr("max(count) < sum(count) AS is_split")).filter("is_split")
+    contested = lookup(variants, disputed, entity, "left_semi", spread_by=columns, nulls_match=True, keys_like=clean)
     cells = to_cells(contested, [*entity, "count"], fields)
     return cells.groupBy(*entity, "field_name", "field_value").agg(F.sum("count").alias("holders"))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from curarium.functions.cells import is_among
 from curarium.model import GROUP
 from curarium.operators.columns import require_columns, select_columns
-from curarium.scaling.ordered import running_total
+from curarium.scaling.ordered import number_rows
 from curarium.sources.tables import constant_table
 
 DICTIONARY_COLUMNS = ("field_name", "form_name", "field_annotation")
@@ -86,5 +86,5 @@ def list_fields(dictionary: DataFrame) -> DataFrame:
         dictionary.sparkSession, [(True, None, GROUP)], "is_group boolean, field_order int, field_name string"
     )
     order = ["is_group", F.asc_nulls_last(FIELD_ORDER), "field_name"]
-    numbered = running_total(fields.unionByName(group), order, F.lit(1), "field_position")
+    numbered = number_rows(fields.unionByName(group), order, "field_position")
     return numbered.select(F.col("field_position").cast("int"), "field_name")

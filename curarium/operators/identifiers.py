@@ -19,7 +19,7 @@ from curarium.model import (
 )
 from curarium.operators.columns import blank_to_null, pad_columns, require_columns, select_columns, to_cells
 from curarium.operators.dictionary import select_fields
-from curarium.scaling.ordered import running_total, with_next_lower
+from curarium.scaling.ordered import number_rows, with_next_lower
 from curarium.scaling.skew import lookup
 from curarium.sources.scratch import materialize
 
@@ -75,7 +75,7 @@ def number_requests(requests: DataFrame, groups: DataFrame, after: int) -> DataF
     )
     judged = lookup(requests, known, [GROUP], "left", spread_by=[REQUEST_ID]).withColumn("status", status)
     is_allocated = F.col("status") == ALLOCATED
-    counted = running_total(judged.drop("is_known"), [REQUEST_ID], is_allocated.cast("int"), "place")
+    counted = number_rows(judged.drop("is_known"), [is_allocated.desc(), REQUEST_ID], "place")
     return counted.withColumn(RECORD_ID, F.when(is_allocated, format_id(F.col("place") + after))).drop("place")
 
 

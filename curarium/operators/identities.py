@@ -55,14 +55,14 @@ def identity_clusters(records: DataFrame, id_columns: Sequence[str] = ENTITY_IDS
     tagged = [F.concat(F.lit(f"{place}:"), missing_as_null(name)) for place, name in enumerate(id_columns)]
     anchor = F.coalesce(*tagged, F.concat(F.lit("record:"), RECORD_ID)).alias("node")
 
-    sightings = records.select(anchor, F.explode(F.array(*tagged[1:]).cast("array<string>")).alias("shared_id"))
-    sightings = sightings.filter("shared_id IS NOT NULL")
-    bridges = (
+    other_ids = F.explode(F.array(*tagged[1:]).cast("array<string>")).alias("shared_id")
+    sightings = records.select(RECORD_ID, anchor, other_ids).filter("shared_id IS NOT NULL")
+    bridges = materialize(
         sightings.groupBy("shared_id")
         .agg(F.min("node").alias("neighbour"), F.max("node").alias("greatest"))
         .filter("neighbour < greatest")
     )
-    edges = lookup(sightings.distinct(), bridges, ["shared_id"], spread_by=["node"])
+    edges = lookup(sightings, bridges, ["shared_id"], spread_by=[RECORD_ID])
     components = connected_components(edges.select("node", "neighbour"))
 
     members = records.select(RECORD_ID, anchor, missing_as_null(SUBJECT_ID).alias(SUBJECT_ID))

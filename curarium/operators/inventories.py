@@ -1,16 +1,20 @@
 """CSV inventories of remote buckets: listings of objects, and precomputed summaries of those listings.
 
-The operators take a table with one row per file: ``file_path`` and ``file_text``. Files differ in
-their columns, so each line is read by its own file's header.
+The operators take a table with one row per file: ``file_path``, ``file_text`` and, if it is known
+without reading the text, ``file_bytes``. Files differ in their columns, so each line is read by
+its own file's header.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from curarium.functions.cells import as_count
+from curarium.functions import sql
+from curarium.functions.cells import as_count, col
 from curarium.functions.csv_text import csv_fields, csv_lines, csv_unquote
 from curarium.operators.columns import missing_to_null
 
@@ -23,32 +27,42 @@ SUMMARY_SCHEMA = "stage string, n_objects bigint, total_bytes bigint, n_datasets
 LISTING_FOLDER, LISTING_ENDING = "apptags", "-listing.csv"
 SUMMARY_FOLDER, SUMMARY_ENDING = "apptags/summary", "-summary.csv"
 
+# The lines of a larger file than this are shared out among all tasks before they are parsed.
+LARGE_FILE_BYTES = 4 * 1024 * 1024
 
-def stack_csv_files(files: DataFrame, schema: str) -> DataFrame:
-    """One row per data line of every file, with ``file_path`` and the columns of ``schema``.
 
-    Columns are matched by header name. Absent, empty and ``NA`` fields are null, as are numbers that
-    are not plain digits. Blank lines are skipped and surplus fields are ignored.
-    """
-    wanted = StructType.fromDDL(schema).fields
+def _data_lines(files: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each line after the header, with the ``places`` at which its file has the named columns; -1 if absent."""
     header = F.transform(csv_fields(F.get("lines", 0)), csv_unquote)
-    places = F.array(*[(F.array_position("header", field.name) - 1).cast("int") for field in wanted])
-    lines = (
+    places = sql.array(f"CAST(array_position(header, {sql.literal(name)}) - 1 AS INT)" for name in names)
+    return (
         files.select("file_path", csv_lines(F.col("file_text")).alias("lines"))
         .withColumn("header", header)
-        .withColumn("places", places)
+        .withColumn("places", F.expr(places))
         # An outer explode, because for a plain one Spark cuts the text again to test for emptiness.
         .select("file_path", "places", F.posexplode_outer("lines").alias("line_number", "line"))
         .filter("line_number > 0")
-        .select("file_path", "places", csv_fields(F.col("line")).alias("fields"))
     )
-    raw = lines.select("file_path", *[F.get("fields", F.col("places")[n]).alias(f.name) for n, f in enumerate(wanted)])
+
+
+def stack_csv_files(files: DataFrame, schema: str) -> DataFrame:
+    """One row per data line of every file, with ``file_path`` and the columns of ``schema``.
+
+    Columns are matched by header name. Absent, empty and ``NA`` fields are null, as are numbers that
+    are not plain digits. Blank lines are skipped and surplus fields are ignored.
+    """
+    wanted = StructType.fromDDL(schema)
+    is_large = (F.col("file_bytes") if "file_bytes" in files.columns else F.octet_length("file_text")) > LARGE_FILE_BYTES
+    shared_out = _data_lines(files.filter(is_large), wanted.names).repartition("file_path", "line_number")
+    lines = _data_lines(files.filter(~is_large), wanted.names).unionByName(shared_out)
+    cells = [f"get(fields, places[{place}]) AS {sql.quote(name)}" for place, name in enumerate(wanted.names)]
+    raw = lines.withColumn("fields", csv_fields(F.col("line"))).selectExpr("file_path", *cells)
 
     def typed(field: StructField) -> Column:
-        text = csv_unquote(raw[field.name])
+        text = csv_unquote(col(field.name))
         return as_count(text) if isinstance(field.dataType, LongType) else text.try_cast(field.dataType)
 
-    return missing_to_null(raw.select("file_path", *[typed(field).alias(field.name) for field in wanted]), keep=["file_path"])
+    return missing_to_null(raw.withColumns({field.name: typed(field) for field in wanted}), keep=["file_path"])
 
 
 def _lines_by_set(files: DataFrame, folder: str, ending: str, schema: str) -> DataFrame:

@@ -66,7 +66,8 @@ def mine_rules(
 def rule_violations(records: DataFrame, rules: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One row per record and rule that it breaks, with the ``found_value`` that it has instead."""
     rule = [*CONDITION, "then_field", "then_value"]
-    covered = lookup(_conditions_met(records, fields), rules.select(rule), CONDITION, spread_by=fields, nulls_match=True)
+    conditions = _conditions_met(records, fields)
+    covered = lookup(conditions, rules.select(rule), CONDITION, spread_by=fields, nulls_match=True)
     found = cell_named("then_field", fields).alias("found_value")
     broken = materialize(covered.select(*map(quote, fields), *rule, found).filter("found_value != then_value"))
     rows = blank_to_null(to_text(select_columns(records, [RECORD_ID, *fields])))

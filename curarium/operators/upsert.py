@@ -1,7 +1,6 @@
 """Applying a patch to the registry.
 
-A patch is a table with one row per record id and some of the registry's columns. The registry is
-only ever the left side of a left join, so Spark need not shuffle it when the patch is small.
+A patch is a table with one row per record id and some of the registry's columns.
 """
 
 from __future__ import annotations
@@ -15,6 +14,8 @@ from curarium.functions import sql
 from curarium.functions.sql import quote
 from curarium.model import RECORD_ID
 from curarium.operators.columns import from_cells, require_columns, text_columns
+from curarium.scaling.skew import equi_join
+from curarium.session import fits_broadcast
 
 # What a patch did to each record. Readers of the registry skip these columns.
 ROW_STATUS = "_row_status"
@@ -26,27 +27,29 @@ UPDATED = "updated"
 UNCHANGED = "unchanged"
 
 
-def _typed_like(records: DataFrame, patch: DataFrame) -> DataFrame:
+def _packed(patch: DataFrame, records: DataFrame) -> DataFrame:
+    """The patch's ids, each with its cells in the registry's types as the struct ``_patch``."""
     types = dict(records.dtypes)
-    return patch.selectExpr(*[f"CAST({quote(name)} AS {types[name]}) AS {quote(name)}" for name in patch.columns])
+    cells = ", ".join(f"CAST({quote(name)} AS {types[name]}) AS {quote(name)}" for name in patch.columns)
+    return patch.selectExpr(f"CAST({RECORD_ID} AS {types[RECORD_ID]}) AS {RECORD_ID}", f"struct({cells}) AS _patch")
 
 
-def _update(records: DataFrame, patch: DataFrame, erase: Collection[str]) -> DataFrame:
-    """The stored records with the patch's cells, and the audit columns."""
-    text = text_columns(records)
+def _merge_cells(paired: DataFrame, erase: Collection[str]) -> DataFrame:
+    """Fold each row's ``_patch``, if it has one, into its stored cells, and say what that did."""
+    stored_row = paired.drop("_is_stored", "_patch")
+    text = text_columns(stored_row)
     cells, changes, erasures = {}, [], []
-    for name in patch.drop(RECORD_ID).columns:
+    for name in paired.schema["_patch"].dataType.names:
         offered, stored = f"_patch.{quote(name)}", sql.empty_as_null(name) if name in text else quote(name)
         applies = "_patch IS NOT NULL" if name in erase else f"{offered} IS NOT NULL"
         cells[name] = f"IF({applies}, {offered}, {quote(name)}) AS {quote(name)}"
         changes.append(f"{applies} AND {offered} IS DISTINCT FROM {stored}")
         if name in erase:
             erasures.append(f"{applies} AND {offered} IS NULL AND {stored} IS NOT NULL")
-
-    patched = records.join(patch.selectExpr(RECORD_ID, "struct(*) AS _patch"), RECORD_ID, "left")
-    return patched.selectExpr(
-        *[cells.get(name, quote(name)) for name in records.columns],
-        f"IF(array_contains({sql.array(changes, 'boolean')}, true), '{UPDATED}', '{UNCHANGED}') AS {ROW_STATUS}",
+    is_changed = f"array_contains({sql.array(changes, 'boolean')}, true)"
+    return paired.selectExpr(
+        *[cells.get(name, quote(name)) for name in stored_row.columns],
+        f"IF(_is_stored, IF({is_changed}, '{UPDATED}', '{UNCHANGED}'), '{INSERTED}') AS {ROW_STATUS}",
         f"size(array_remove({sql.array(erasures, 'boolean')}, false)) AS {ERASED_CELLS}",
     )
 
@@ -56,16 +59,20 @@ def apply_patch(records: DataFrame, patch: DataFrame, erase: Collection[str] = (
 
     A null in the patch leaves the stored cell as it is, except in the columns ``erase``.
     """
-    typed = _typed_like(records, patch)
-    inserted = typed.join(records.select(RECORD_ID), RECORD_ID, "left_anti")
-    inserted = inserted.withColumns({ROW_STATUS: F.lit(INSERTED), ERASED_CELLS: F.lit(0)})
-    return _update(records, typed, erase).unionByName(inserted, allowMissingColumns=True)
+    stored, packed = records.withColumn("_is_stored", F.lit(True)), _packed(patch, records)
+    if not fits_broadcast(packed):
+        return _merge_cells(stored.join(packed, RECORD_ID, "full").select(*map(quote, stored.columns), "_patch"), erase)
+    # A full join cannot broadcast. Split in two, it leaves all of the registry but its ids unshuffled.
+    inserted = packed.join(records.select(RECORD_ID), RECORD_ID, "left_anti")
+    updated = equi_join(stored, packed, [RECORD_ID], "left")
+    return _merge_cells(updated.unionByName(inserted, allowMissingColumns=True), erase)
 
 
 def apply_cell_changes(records: DataFrame, cells: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The registry with stored cells of ``fields`` taken from their ``old_value`` to their ``new_value``."""
     patch = from_cells(cells.filter("old_value IS DISTINCT FROM new_value"), RECORD_ID, fields, "new_value")
-    return _update(records, _typed_like(records, patch), erase=())
+    stored = records.withColumn("_is_stored", F.lit(True))
+    return _merge_cells(equi_join(stored, _packed(patch, records), [RECORD_ID], "left"), erase=())
 
 
 def upsert_records(records: DataFrame, patch: DataFrame, *, nulls_overwrite: bool = False) -> DataFrame:

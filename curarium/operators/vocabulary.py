@@ -23,7 +23,7 @@ from curarium.operators.columns import (
     text_columns,
     to_cells,
 )
-from curarium.scaling.ordered import running_total
+from curarium.scaling.ordered import number_rows
 from curarium.scaling.skew import equi_join, lookup
 from curarium.sources.tables import constant_table
 
@@ -136,12 +136,10 @@ def join_definitions(annotations: DataFrame, values: DataFrame) -> DataFrame:
 
 def merge_definitions(annotations: DataFrame, values: DataFrame) -> DataFrame:
     """The joined vocabulary, sorted by category, annotation and value. Ties share their ``sort_rank``."""
-    merged = join_definitions(annotations, values)
     sort_keys = ["category", ANNOTATION, VALUE]
-    ties = merged.groupBy(*sort_keys).count()
-    totals = running_total(ties, [F.asc_nulls_last(key) for key in sort_keys], F.col("count"), "up_to_here")
-    ranks = totals.select(*sort_keys, (F.col("up_to_here") - F.col("count") + 1).alias("sort_rank"))
-    return lookup(merged, ranks, sort_keys, spread_by=merged.columns, nulls_match=True).orderBy("sort_rank")
+    merged = number_rows(join_definitions(annotations, values), [*map(F.asc_nulls_last, sort_keys)], "place")
+    ranks = merged.groupBy(sort_keys).agg(F.min("place").alias("sort_rank"))
+    return lookup(merged, ranks, sort_keys, spread_by=["place"], nulls_match=True).orderBy("place").drop("place")
 
 
 def edition_impact(records: DataFrame, current: DataFrame, proposed: DataFrame) -> DataFrame:

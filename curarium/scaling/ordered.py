@@ -1,7 +1,8 @@
 """Computations along a sort order that never send the whole order through one task.
 
 The rows are cut into consecutive slices. Each slice is worked on alone, and starts from a one-row
-summary of the slices before it.
+summary of the slices before it. Spark picks new range bounds for every action, so the slices are
+written down before they are summarized.
 """
 
 from __future__ import annotations
@@ -13,43 +14,43 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curarium.scaling.skew import equi_join, measure_load
+from curarium.functions import sql
+from curarium.scaling.skew import equi_join, measure_load, piece_count
 from curarium.sources.scratch import materialize
 
 _SLICE = "_slice"
 _UNSLICED = -1
 
 
-def _cut_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Spark picks new range bounds for every action, so the slices are written down once."""
-    return materialize(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
+def _for_own_slice(numbers: Mapping[int, int | None]) -> Column:
+    """Look up a number that was collected for each slice."""
+    by_place = [numbers.get(place) for place in range(max(numbers, default=0) + 1)]
+    literals = sql.array(["NULL" if number is None else f"{number}L" for number in by_place], "bigint")
+    return F.expr(f"{literals}[{_SLICE}]")
 
 
-def _summarize_slices(sliced: DataFrame, summary: Column) -> list[int | None]:
-    """One number per slice, and so at most one per shuffle partition; ``None`` for an empty slice."""
-    by_slice = dict(sliced.groupBy(_SLICE).agg(summary).collect())
-    return [by_slice.get(index) for index in range(max(by_slice, default=0) + 1)]
+def _cut_for_windows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Several slices per partition, because a window deals them to its tasks by hash."""
+    ranges = rows.repartitionByRange(piece_count(rows.sparkSession), *order)
+    return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
 
 
-def _for_own_slice(numbers: Sequence[int | None]) -> Column:
-    literals = ", ".join("CAST(NULL AS BIGINT)" if number is None else f"{number}L" for number in numbers)
-    return F.expr(f"array({literals})[{_SLICE}]")
-
-
-def running_total(rows: DataFrame, order: Sequence[Column | str], weight: Column, name: str) -> DataFrame:
-    """Add the sum of a whole-number weight up to and including each row. ``order`` must have no ties."""
-    sliced = _cut_into_slices(rows, order)
-    totals = _summarize_slices(sliced, F.sum(weight))
-    offsets = list(accumulate((total or 0 for total in totals), initial=0))
-    so_far = Window.partitionBy(_SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return sliced.withColumn(name, _for_own_slice(offsets) + F.sum(weight).over(so_far)).drop(_SLICE)
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number the rows from 1, without gaps, in one shuffle. Rows that tie are numbered in any order."""
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # These ids are consecutive within a partition, so each slice only has to be shifted into place.
+    sliced = materialize(in_order.withColumns({_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}))
+    slices = sorted(sliced.groupBy(_SLICE).agg(F.min(name), F.count("*")).collect())
+    starts = accumulate((size for _, _, size in slices), initial=1)
+    shifts = {place: start - first for (place, first, _), start in zip(slices, starts, strict=False)}
+    return sliced.withColumn(name, F.col(name) + _for_own_slice(shifts)).drop(_SLICE)
 
 
 def with_next_lower(rows: DataFrame, number: str, name: str) -> DataFrame:
     """Add the next lower value of a column of distinct whole numbers; null for the lowest."""
-    sliced = _cut_into_slices(rows, [number])
-    maxima = _summarize_slices(sliced, F.max(number))
-    before = list(accumulate([None, *maxima], lambda earlier, own: earlier if own is None else own))
+    sliced = _cut_for_windows(rows, [number])
+    maxima = dict(sorted(sliced.groupBy(_SLICE).max(number).collect()))
+    before = dict(zip(maxima, [None, *maxima.values()], strict=False))
     within = F.lag(number).over(Window.partitionBy(_SLICE).orderBy(number))
     return sliced.withColumn(name, F.coalesce(within, _for_own_slice(before))).drop(_SLICE)
 
@@ -74,7 +75,7 @@ class Timeline:
         load = measure_load(rows if keys_like is None else keys_like, keys)
         sliced = rows.withColumn(_SLICE, F.lit(_UNSLICED))
         if load.hot_buckets:
-            hot = _cut_into_slices(rows.filter(load.is_hot()), [*keys, *order])
+            hot = _cut_for_windows(rows.filter(load.is_hot()), [*keys, *order])
             sliced = sliced.filter(~load.is_hot()).unionByName(hot)
         return cls(sliced, keys, order, bool(load.hot_buckets))
 
@@ -93,20 +94,22 @@ class Timeline:
         return self._carry(values, "DESC", "min_by")
 
     def _carry(self, values: Mapping[str, str], direction: str, at_edge: str) -> Timeline:
-        def nearest(value: str, keys: Sequence[str], order: Sequence[str]) -> str:
-            ordering = ", ".join(f"{name} {direction}" for name in order)
-            passed = f"PARTITION BY {', '.join(keys)} ORDER BY {ordering} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-            return f"last({value}) IGNORE NULLS OVER ({passed})"
-
         own_slice = [*self.keys, _SLICE]
-        within = {name: nearest(value, own_slice, self.order) for name, value in values.items()}
-        if not self.has_hot_keys:
-            return replace(self, sliced=self.sliced.selectExpr("*", *[f"{within[name]} AS {name}" for name in values]))
-
-        position = f"struct({', '.join(self.order)})"
-        edge_values = [F.expr(f"{at_edge}({v}, IF({v} IS NULL, NULL, {position})) AS {name}") for name, v in values.items()]
-        edges = self.sliced.filter(f"{_SLICE} != {_UNSLICED}").groupBy(own_slice).agg(*edge_values)
-        handed = ", ".join(f"{nearest(name, self.keys, [_SLICE])} AS {name}" for name in values)
-        joined = equi_join(self.sliced, edges.selectExpr(*own_slice, f"struct({handed}) AS _handed"), own_slice, "left")
-        completed = joined.selectExpr("*", *[f"coalesce({within[name]}, _handed.{name}) AS {name}" for name in values])
-        return replace(self, sliced=completed.drop("_handed"))
+        carried = {name: _nearest(value, own_slice, self.order, direction) for name, value in values.items()}
+        rows = self.sliced
+        if self.has_hot_keys:
+            position = f"struct({', '.join(self.order)})"
+            last_values = [f"{at_edge}({v}, IF({v} IS NULL, NULL, {position})) AS {name}" for name, v in values.items()]
+            edges = rows.filter(f"{_SLICE} != {_UNSLICED}").groupBy(own_slice).agg(*map(F.expr, last_values))
+            handed = ", ".join(f"{_nearest(name, self.keys, [_SLICE], direction)} AS {name}" for name in values)
+            rows = equi_join(rows, edges.selectExpr(*own_slice, f"struct({handed}) AS _handed"), own_slice, "left")
+            carried = {name: f"coalesce({within}, _handed.{name})" for name, within in carried.items()}
+        added = rows.selectExpr("*", *[f"{value} AS {name}" for name, value in carried.items()])
+        return replace(self, sliced=added.drop("_handed"))
+
+
+def _nearest(value: str, keys: Sequence[str], order: Sequence[str], direction: str) -> str:
+    """SQL for the last non-null value on the rows that have been passed."""
+    ordering = ", ".join(f"{name} {direction}" for name in order)
+    passed = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return f"last({value}) IGNORE NULLS OVER (PARTITION BY {', '.join(keys)} ORDER BY {ordering} {passed})"

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curarium.functions.sql import quote
@@ -23,6 +23,11 @@ TILE_ROWS = 512
 _SALT = "_salt"
 
 
+def piece_count(spark: SparkSession) -> int:
+    """Into how many even pieces to divide work, so that dealing them to the tasks by hash stays balanced."""
+    return PIECES_PER_PARTITION * shuffle_partitions(spark)
+
+
 def _hash(names: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quote, names))})"
 
@@ -58,7 +63,7 @@ def measure_load(rows: DataFrame, keys: Sequence[str], pieces: int | None = None
     By default that is a fraction of a shuffle partition. Fewer than ``pieces`` buckets can be so
     full, which bounds what is collected.
     """
-    pieces = pieces or PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    pieces = pieces or piece_count(rows.sparkSession)
     bucket_count = BUCKETS_PER_PIECE * pieces
     counts = rows.selectExpr(f"pmod({_hash(keys)}, {bucket_count}) AS bucket").rollup("bucket").count()
     fullest = dict(counts.orderBy(F.desc("count")).take(pieces + 1))

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark describes the whole plan again after every adaptive step, which is slow for wide tables.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # Unlike Spark's default, this encoding has statistics, so filters on time skip whole files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

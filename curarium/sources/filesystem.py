@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -40,6 +43,18 @@ def make_session_folder(spark: SparkSession, path: str) -> None:
         system.deleteOnExit(location)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a new folder under ``parent``, and remove that folder when the block ends."""
+    path = f"{parent}/{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
 def commit_folder(spark: SparkSession, folder: str) -> None:
     """Mark a folder as complete. Creating one empty file is atomic on object stores too."""
     system, marker = _locate(spark, f"{folder}/{COMMIT_MARKER}")

@@ -18,10 +18,10 @@ from curarium.sources.filesystem import escape_glob, qualify
 
 
 def read_text_files(spark: SparkSession, root: str, within: str = "") -> DataFrame:
-    """The files under ``root/within``, one per row, as ``file_path`` relative to ``root`` and ``file_text``."""
+    """The files under ``root/within``, one per row, with their paths relative to ``root``."""
     files = spark.read.load(escape_glob(f"{root}/{within}"), format="binaryFile", recursiveFileLookup=True)
     relative_path = F.substr("path", F.lit(len(qualify(spark, root).rstrip("/")) + 2))
-    return files.select(relative_path.alias("file_path"), F.col("content").cast("string").alias("file_text"))
+    return files.select(relative_path, F.col("content").cast("string"), "length").toDF("file_path", "file_text", "file_bytes")
 
 
 def _inventory_files(

@@ -5,13 +5,17 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curarium.sources.filesystem import escape_glob, make_session_folder
+from curarium.sources.filesystem import escape_glob, make_session_folder, temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _RUN_FOLDER = f"curarium-{uuid.uuid4().hex}"
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -25,11 +29,26 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _run_folder(spark: SparkSession) -> str:
+    folder = f"{_shared_folder(spark).rstrip('/')}/{_RUN_FOLDER}"
+    make_session_folder(spark, folder)
+    return folder
+
+
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in the shared folder. What is written there lasts until the application ends."""
-    run_folder = f"{_shared_folder(spark).rstrip('/')}/{_RUN_FOLDER}"
-    make_session_folder(spark, run_folder)
-    return f"{run_folder}/{uuid.uuid4().hex}"
+    return f"{_scope.get() or _run_folder(spark)}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Let the scratch tables of a block last only until it ends, so that an endless job piles none up."""
+    with temporary_folder(spark, _run_folder(spark)) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from curarium.sources.change_log import ChangeLog, LoggedTable
+from curarium.sources.scratch import scratch_scope
 from curarium.sources.versions import Version
 
 
@@ -38,7 +39,7 @@ class StreamJob(ABC):
     def start(self, feed_dir: str, every: str | None = None) -> StreamingQuery:
         """Follow the feed at an interval such as ``"5 minutes"``, or else only until it is caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.stream(feed_dir).writeStream.outputMode("update").trigger(**trigger)
+        writer = self.stream(feed_dir).writeStream.trigger(**trigger)
         return writer.foreachBatch(self._commit).start(checkpointLocation=f"{self.out_dir}/checkpoint")
 
     def catch_up(self, feed_dir: str) -> None:
@@ -47,9 +48,7 @@ class StreamJob(ABC):
 
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id < self.log.next_step():
-            # The job was stopped after its own commit and before Spark's. Stateful operators
-            # still have to see the batch again, but the tables already have it.
-            batch.write.format("noop").mode("append").save()
+            # Spark repeats a batch if the job was stopped after the log's commit and before its own.
             return
-        with self.log.step(batch_id) as step:
+        with scratch_scope(self.spark), self.log.step(batch_id) as step:
             self.apply(batch, step)

@@ -24,7 +24,8 @@ def test_a_report_can_be_published_and_shown(spark, sample_dir, tmp_path, capsys
 
 
 def test_refused_input_ends_with_a_message(sample_dir, tmp_path, capsys):
-    assert cli.main(["record_conflicts", "--data-dir", str(sample_dir), "--level", "study"]) == 1
+    folders = ["--data-dir", str(sample_dir), "--out-dir", str(tmp_path)]
+    assert cli.main(["record_conflicts", *folders, "--level", "study"]) == 1
     assert cli.main(["column_profile", "--data-dir", str(tmp_path)]) == 1
     messages = capsys.readouterr().err
     assert "unknown level 'study'" in messages

@@ -1,13 +1,12 @@
 import random
 from collections import Counter
-from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
 from curarium.scaling import skew
 from curarium.scaling.graphs import connected_components, find_roots
-from curarium.scaling.ordered import Timeline, running_total
+from curarium.scaling.ordered import Timeline, number_rows
 from curarium.scaling.skew import lookup, measure_load, tiled_join
 from tests import brute_force
 from tests.support import bag, plan_of, rows, table
@@ -60,12 +59,11 @@ def test_a_tiled_join_shares_out_the_pairs_of_one_key(partitioned, monkeypatch):
     assert largest_share(joined) < 0.3
 
 
-def test_a_running_total_uses_no_single_partition(partitioned):
-    weights = [number % 3 for number in range(200)]
-    numbers = table(partitioned, "place int, weight int", *reversed(list(enumerate(weights))))
-    totals = running_total(numbers, ["place"], F.col("weight"), "total")
-    assert rows(totals, "place", "total") == bag(*enumerate(accumulate(weights)))
-    assert "SinglePartition" not in plan_of(totals)
+def test_rows_are_numbered_across_many_slices(partitioned):
+    scores = random.Random(0).sample(range(1000), 200)
+    numbered = number_rows(table(partitioned, "score int", *zip(scores)), [F.desc("score")], "place")
+    assert rows(numbered, "place", "score") == bag(*enumerate(sorted(scores, reverse=True), start=1))
+    assert len(numbered.inputFiles()) == 8
 
 
 def test_a_timeline_carries_values_both_ways_across_the_slices_of_a_hot_key(partitioned):

@@ -88,7 +88,8 @@ def test_a_dictionary_is_read_from_csv_and_must_be_complete(spark, tmp_path):
         read_dictionary(spark, str(tmp_path / "bad.csv"))
 
 
-def test_files_with_different_headers_are_stacked_by_column_name(spark):
+def test_small_and_large_files_with_different_headers_are_stacked_by_column_name(spark, monkeypatch):
+    monkeypatch.setattr("curarium.operators.inventories.LARGE_FILE_BYTES", 1000)
     chance = random.Random(8)
     files, expected = [], []
     for number in range(40):
