@@ -28,7 +28,20 @@ from curarium.session import build_session
 from curarium.sources.tables import DataDir
 from curarium.sources.versions import publish
 
-AREAS = (loading, extracts, consistency, vocabulary, identifiers, uploads, copies, quality, objects, transfers, suggestions, streams)
+AREAS = (
+    loading,
+    extracts,
+    consistency,
+    vocabulary,
+    identifiers,
+    uploads,
+    copies,
+    quality,
+    objects,
+    transfers,
+    suggestions,
+    streams,
+)
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
     for area in AREAS

@@ -75,7 +75,7 @@ def train_classifier(rows: DataFrame, label: str, features: Mapping[str, str]) -
 def classify(rows: DataFrame, model: PipelineModel | None, keep: Sequence[str], name: str) -> DataFrame:
     """The columns ``keep``, the likeliest class under ``name``, and its probability as ``confidence``."""
     if model is None:
-        return rows.select(*keep, F.lit(None).cast("string").alias(name), F.lit(None).cast("double").alias("confidence"))
+        return rows.selectExpr(*keep, f"CAST(NULL AS STRING) AS {name}", "CAST(NULL AS DOUBLE) AS confidence")
     confidence = F.array_max(vector_to_array("probability")).alias("confidence")
     return model.transform(rows).select(*keep, F.col("_predicted").alias(name), confidence)
 
@@ -83,4 +83,5 @@ def classify(rows: DataFrame, model: PipelineModel | None, keep: Sequence[str],
 def held_out_accuracy(predictions: DataFrame, label: str, predicted: str) -> DataFrame:
     """One row with the number of test rows and the share of them that is predicted correctly."""
     is_right = (F.col(label) == F.col(predicted)).cast("double")
-    return predictions.filter(F.col(ROW_ROLE) == "test").agg(F.count("*").alias("test_rows"), F.avg(is_right).alias("accuracy"))
+    held_out = predictions.filter(F.col(ROW_ROLE) == "test")
+    return held_out.agg(F.count("*").alias("test_rows"), F.avg(is_right).alias("accuracy"))

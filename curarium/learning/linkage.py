@@ -23,7 +23,9 @@ from curarium.operators.columns import from_cells, to_cells
 from curarium.scaling.skew import lookup
 from curarium.sources.scratch import materialize
 
-LINKAGE_FIELDS = ("sex", "birth_region", "diagnosis", "age_at_diagnosis", "outcome", "survival_days", "tissue", "marker")
+LINKAGE_FIELDS = (
+    "sex", "birth_region", "diagnosis", "age_at_diagnosis", "outcome", "survival_days", "tissue", "marker"
+)
 DUPLICATE_RATE = 0.02
 MIN_PROBABILITY = 0.3
 PADDING = " \t\N{NO-BREAK SPACE}"
@@ -136,7 +138,9 @@ def _candidates(profiles: DataFrame, weights: Sequence[FieldWeight], needed_bits
     keys = [f"IF(concat({names}) IS NULL, NULL, xxhash64({n}, {names}))" for n, names in enumerate(sufficient)]
     entries = profiles.selectExpr(SUBJECT_ID, f"explode(CAST(array({', '.join(keys)}) AS array<bigint>)) AS block")
     entries = materialize(entries.dropna())
-    blocks = entries.groupBy("block").agg(F.min(SUBJECT_ID).alias("duplicate_of"), (F.count("*") - 1).alias("lookalikes"))
+    blocks = entries.groupBy("block").agg(
+        F.min(SUBJECT_ID).alias("duplicate_of"), (F.count("*") - 1).alias("lookalikes")
+    )
     return (
         lookup(entries, blocks.filter("lookalikes > 0"), ["block"], spread_by=[SUBJECT_ID])
         .filter(F.col(SUBJECT_ID) != F.col("duplicate_of"))
@@ -153,7 +157,9 @@ def _score(candidates: DataFrame, profiles: DataFrame, weights: Sequence[FieldWe
     pairs = lookup(described, others, ["duplicate_of"], spread_by=[SUBJECT_ID], keys_like=candidates)
 
     agrees = {weight: col(weight.field_name) == F.col("other")[weight.field_name] for weight in weights}
-    bits = sum(F.when(same, w.agreement_bits).when(~same, w.disagreement_bits).otherwise(0.0) for w, same in agrees.items())
+    bits = sum(
+        F.when(same, w.agreement_bits).when(~same, w.disagreement_bits).otherwise(0.0) for w, same in agrees.items()
+    )
     return pairs.select(
         SUBJECT_ID,
         "duplicate_of",

@@ -50,7 +50,9 @@ class ClashModel:
         """The clashes as a table."""
         pairs = zip(*np.nonzero(np.triu(self.bits)), strict=True)
         rows = [(*self.values[a], *self.values[b], float(self.bits[a, b])) for a, b in pairs]
-        return constant_table(spark, rows, "field_1 string, value_1 string, field_2 string, value_2 string, bits double")
+        return constant_table(
+            spark, rows, "field_1 string, value_1 string, field_2 string, value_2 string, bits double"
+        )
 
 
 def _common_values(records: DataFrame, fields: Sequence[str]) -> list[tuple[str, str]]:
@@ -115,7 +117,8 @@ def rank_records(records: DataFrame, model: ClashModel) -> DataFrame:
             scored = {RECORD_ID: batch[RECORD_ID], "score": clashes.sum(axis=1).round(6)}
             for number, places in enumerate((firsts, seconds), start=1):
                 strongest = held[np.arange(len(batch)), places[clashes.argmax(axis=1)]]
-                scored[f"field_{number}"], scored[f"value_{number}"] = names[np.where(scored["score"] > 0, strongest, no_value)].T
+                clashing = np.where(scored["score"] > 0, strongest, no_value)
+                scored[f"field_{number}"], scored[f"value_{number}"] = names[clashing].T
             yield pd.DataFrame(scored)
 
     schema = f"{RECORD_ID} string, score double, field_1 string, value_1 string, field_2 string, value_2 string"

@@ -73,7 +73,8 @@ def missing_to_null(frame: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def to_text(frame: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Turn every column but those in ``keep`` into text, as the record store holds it."""
     settled = {*keep, *text_columns(frame)}
-    return replace_columns(frame, {field.name: sql.as_text(field) for field in frame.schema if field.name not in settled})
+    cells = {field.name: sql.as_text(field) for field in frame.schema if field.name not in settled}
+    return replace_columns(frame, cells)
 
 
 def null_to_blank(frame: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

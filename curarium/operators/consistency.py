@@ -215,7 +215,8 @@ def majority_repairs(records: DataFrame, dictionary: DataFrame, level: Level | s
     agreed = disputes.filter(has_majority).select(*entity, "field_name", "new_value", "votes")
     cells = (
         lookup(clean, agreed, entity, spread_by=[RECORD_ID])
-        .select(RECORD_ID, level.key, "field_name", cell_named("field_name", fields).alias("old_value"), "new_value", "votes")
+        .withColumn("old_value", cell_named("field_name", fields))
+        .select(RECORD_ID, level.key, "field_name", "old_value", "new_value", "votes")
         .filter("old_value IS DISTINCT FROM new_value")
     )
     return Repairs(cells, disputes.filter(~has_majority).drop("new_value", "votes"), fields)

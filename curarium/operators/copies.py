@@ -114,7 +114,9 @@ def copy_annotations(
     if overwrite:
         outcome = ["patch_value", "coalesce(patch_value, old_value) AS new_value", f"{SOURCE} AS copied_from"]
     else:
-        outcome = ["coalesce(old_value, patch_value) AS new_value", f"IF(old_value IS NULL, {SOURCE}, NULL) AS copied_from"]
+        outcome = [
+            "coalesce(old_value, patch_value) AS new_value", f"IF(old_value IS NULL, {SOURCE}, NULL) AS copied_from"
+        ]
     return CopiedCells(decided.selectExpr(RECORD_ID, "field_name", "old_value", *outcome), copyable.names)
 
 

@@ -71,7 +71,9 @@ def near_duplicate_records(
         side_members = members.select(F.col("profile").alias(side), F.col(RECORD_ID).alias(f"{side}_id"))
         pairs = tiled_join(materialize(pairs), side_members, [side])
     return pairs.filter("`left` != `right` OR left_id < right_id").select(
-        F.least("left_id", "right_id").alias("left_id"), F.greatest("left_id", "right_id").alias("right_id"), "similarity"
+        F.least("left_id", "right_id").alias("left_id"), F.greatest("left_id", "right_id").alias(
+            "right_id"
+        ), "similarity"
     )
 
 
@@ -131,7 +133,8 @@ def _pairs_by_shared_part(profiles: DataFrame, slack: int, threshold: float) ->
 
     filled = F.filter(F.sequence(F.lit(0), F.size(cells) - 1), lambda place: cells[place].isNotNull())
     patterned = profiles.withColumn("filled", filled)
-    layers = [patterned.select("filled").distinct().selectExpr("filled", "filled AS kept", "0 AS omitted", "-1 AS last")]
+    patterns = patterned.select("filled").distinct()
+    layers = [patterns.selectExpr("filled", "filled AS kept", "0 AS omitted", "-1 AS last")]
     for _ in range(slack):
         later = F.explode(F.filter("kept", lambda place: place > F.col("last")))
         shorter = layers[-1].withColumn("last", later)

@@ -25,6 +25,7 @@ from curarium.scaling.skew import equi_join, lookup
 from curarium.sources.scratch import materialize
 
 ALL_GROUPS = "all"
+OWNER = "_owner"
 
 
 def chosen_groups(groups: Collection[str] | str | None) -> list[str]:
@@ -89,6 +90,7 @@ class GroupExtracts(NamedTuple):
 
     Attributes:
         records: All records, each with null in the columns that its group's extract lacks.
+            The group column can be one of those, so ``_owner`` repeats it.
         index: One row per group and column of its extract, with its position and counts.
     """
 
@@ -109,7 +111,8 @@ def extract_each_group(records: DataFrame) -> GroupExtracts:
         )
     )
     marked = lookup(clean, profile.select(GROUP, "_used"), [GROUP], spread_by=[RECORD_ID], nulls_match=True)
-    pruned = replace_columns(marked, {name: f"IF(_used[{n}], {quote(name)}, NULL)" for n, name in enumerate(names)})
+    owned = marked.withColumn(OWNER, F.col(GROUP))
+    pruned = replace_columns(owned, {name: f"IF(_used[{n}], {quote(name)}, NULL)" for n, name in enumerate(names)})
 
     places = F.expr("filter(sequence(0, size(_used) - 1), place -> _used[place])")
     index = profile.select("*", F.posexplode(places).alias("rank", "place")).select(

@@ -52,7 +52,8 @@ def stack_csv_files(files: DataFrame, schema: str) -> DataFrame:
     are not plain digits. Blank lines are skipped and surplus fields are ignored.
     """
     wanted = StructType.fromDDL(schema)
-    is_large = (F.col("file_bytes") if "file_bytes" in files.columns else F.octet_length("file_text")) > LARGE_FILE_BYTES
+    file_bytes = F.col("file_bytes") if "file_bytes" in files.columns else F.octet_length("file_text")
+    is_large = file_bytes > LARGE_FILE_BYTES
     shared_out = _data_lines(files.filter(is_large), wanted.names).repartition("file_path", "line_number")
     lines = _data_lines(files.filter(~is_large), wanted.names).unionByName(shared_out)
     cells = [f"get(fields, places[{place}]) AS {sql.quote(name)}" for place, name in enumerate(wanted.names)]
@@ -76,8 +77,8 @@ def _lines_by_set(files: DataFrame, folder: str, ending: str, schema: str) -> Da
 
 def summary_drift(files: DataFrame) -> DataFrame:
     """The sets and stages for which a summary is absent or disagrees with its listing."""
-    listed = _lines_by_set(files, LISTING_FOLDER, LISTING_ENDING, "stage string, size_bytes bigint")
-    summarized = _lines_by_set(files, SUMMARY_FOLDER, SUMMARY_ENDING, "stage string, n_objects bigint, total_bytes bigint")
+    listed = _lines_by_set(files, LISTING_FOLDER, LISTING_ENDING, LISTING_SCHEMA)
+    summarized = _lines_by_set(files, SUMMARY_FOLDER, SUMMARY_ENDING, SUMMARY_SCHEMA)
     return (
         listed.unionByName(summarized.drop("line_count"), allowMissingColumns=True)
         .groupBy("bucket_name", "set_name", "stage")

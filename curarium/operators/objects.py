@@ -191,8 +191,9 @@ def sample_sheet(listing: DataFrame, records: DataFrame, fields: Sequence[str] =
         .groupBy(RECORD_ID, "bucket_name", stem)
         .agg(F.bool_or(is_first).alias("has_1"), F.bool_or(is_second).alias("has_2"), _total_bytes())
     )
+    stem_uri = object_uri("bucket_name", "key_stem")
     uris = [
-        F.when(F.col(f"has_{mate}"), F.concat(object_uri("bucket_name", "key_stem"), F.lit(ending))).alias(f"read{mate}_uri")
+        F.when(F.col(f"has_{mate}"), F.concat(stem_uri, F.lit(ending))).alias(f"read{mate}_uri")
         for mate, ending in enumerate(READ_FILE_ENDINGS, start=1)
     ]
     return _join_by_tag(pairs, reads, _annotations(records, fields)).select(

@@ -49,7 +49,8 @@ def mine_rules(
     outcomes = to_cells(_conditions_met(records, fields), [*CONDITION, "_records"], fields, "then_field", "then_value")
     support = F.col("supporting_records")
     return (
-        outcomes.filter("then_value IS NOT NULL AND then_field != if_field_1 AND then_field IS DISTINCT FROM if_field_2")
+        outcomes.dropna(subset=["then_value"])
+        .filter("then_field != if_field_1 AND then_field IS DISTINCT FROM if_field_2")
         .groupBy(*CONDITION, "then_field", "then_value")
         .agg(F.sum("_records").alias("records"))
         .groupBy(*CONDITION, "then_field")

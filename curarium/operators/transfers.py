@@ -61,7 +61,8 @@ def verify_transfers(manifest: DataFrame, sources: DataFrame, listing: DataFrame
     """
     complete = check_manifest(manifest).filter(order_problem(F.col(RECORD_ID)).isNull())
     orders = latest_by(complete, TRANSFER_DESTINATION, [TRANSFER_ID])
-    originals = sources.select(*OBJECT_ADDRESS, "size_bytes", "content_md5").toDF(*TRANSFER_SOURCE, "source_bytes", "_md5")
+    originals = sources.select(*OBJECT_ADDRESS, "size_bytes", "content_md5")
+    originals = originals.toDF(*TRANSFER_SOURCE, "source_bytes", "_md5")
     copies = current_objects(listing, ["size_bytes", "etag", RECORD_ID, "line_id"])
     copies = copies.toDF(*TRANSFER_DESTINATION, "listed_bytes", "_etag", "_tag", "_line_id")
 
@@ -74,7 +75,7 @@ def verify_transfers(manifest: DataFrame, sources: DataFrame, listing: DataFrame
         .when(F.expr(f"_tag IS DISTINCT FROM {RECORD_ID}"), "tag_differs")
         .otherwise("verified")
     )
-    return select_columns(compared.withColumn("status", status), [*manifest.columns, "status", "source_bytes", "listed_bytes"])
+    return compared.select(*map(sql.quote, manifest.columns), status.alias("status"), "source_bytes", "listed_bytes")
 
 
 def confirm_deliveries(orders: DataFrame, sightings: DataFrame, deadline: timedelta) -> DataFrame:

@@ -190,7 +190,7 @@ def screen_uploads(uploads: DataFrame, records: DataFrame, definitions: DataFram
 
     marked = lookup(rows, groups, [GROUP], "left", spread_by=[UPLOAD_ROW_ID])
     marked = lookup(marked, disputed, subject, "left", spread_by=[UPLOAD_ROW_ID], keys_like=rows)
-    marked = marked.join(offenders.select(UPLOAD_ROW_ID, F.lit(True).alias("_undefined")).distinct(), UPLOAD_ROW_ID, "left")
+    marked = marked.join(offenders.selectExpr(UPLOAD_ROW_ID, "true AS _undefined").distinct(), UPLOAD_ROW_ID, "left")
     verdict = (
         F.when(F.col(RECORD_ID).isNull(), "missing_id")
         .when(F.col(GROUP).isNotNull() & F.col("_known_group").isNull(), "unknown_group")

@@ -30,7 +30,9 @@ from curarium.sources.tables import constant_table
 ANNOTATION = "annotation"
 VALUE = "annotation_value"
 ANNOTATION_COLUMNS = (ANNOTATION, "annotation_description", "category", "value_type")
-VALUE_COLUMNS = (ANNOTATION, VALUE, "value_description", "bio_scale", "central_dogma", "genome_scale", "disease_specific")
+VALUE_COLUMNS = (
+    ANNOTATION, VALUE, "value_description", "bio_scale", "central_dogma", "genome_scale", "disease_specific"
+)
 DEFINITION_COLUMNS = (*ANNOTATION_COLUMNS, *VALUE_COLUMNS[1:])
 
 # The category of annotations that describe files, and so are never columns of the registry.
@@ -71,7 +73,9 @@ def used_values(records: DataFrame, fields: Sequence[str] | None = None, by: Seq
     return cells.groupBy(*by, ANNOTATION, VALUE).agg(F.count("*").alias("record_count"))
 
 
-def undefined_values(records: DataFrame, definitions: DataFrame, fields: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def undefined_values(
+    records: DataFrame, definitions: DataFrame, fields: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
     """The counted values of ``fields`` that the vocabulary does not allow."""
     used = used_values(records, fields, by).dropna(subset=[VALUE])
     return equi_join(used, allowed_values(definitions), [ANNOTATION, VALUE], "left_anti")

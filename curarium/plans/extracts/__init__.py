@@ -53,7 +53,9 @@ def extract_records(
 
 
 def extract_harmonized_groups(
-    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, *, groups: Sequence[str] = ("lab_birch", "lab_cedar")
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, *, groups: Sequence[str] = (
+        "lab_birch", "lab_cedar"
+    )
 ) -> DataFrame:
     """Export the harmonized annotations of some access groups, pruned to what those groups have filled in.
 

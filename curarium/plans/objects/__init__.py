@@ -24,7 +24,8 @@ def _publish_with_csv(frame: DataFrame, out_dir: str | None, name: str) -> DataF
 
 def annotate_objects(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Build the searchable file catalog: every object with the annotations of the dataset it is tagged with."""
-    return publish(objects.annotate_objects(_listing(spark, data_dir), load_registry(spark, data_dir)), out_dir, "catalog")
+    catalog = objects.annotate_objects(_listing(spark, data_dir), load_registry(spark, data_dir))
+    return publish(catalog, out_dir, "catalog")
 
 
 def reconcile_objects_records(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -62,7 +63,8 @@ def release_manifest(
     """Build the transfer manifest that publishes all files of the public datasets, and report those without files."""
     released = load_registry(spark, data_dir).filter(objects.is_released())
     with new_version(spark, out_dir) as version:
-        manifest = version.write("transfer_manifest", objects.release_orders(_listing(spark, data_dir), released, bucket))
+        orders = objects.release_orders(_listing(spark, data_dir), released, bucket)
+        manifest = version.write("transfer_manifest", orders)
         bare = released.select(RECORD_ID, GROUP).join(manifest.select(RECORD_ID).distinct(), RECORD_ID, "left_anti")
         version.write("records_without_objects", bare)
     return manifest.drop(*TRANSFER_RECEIPT)

@@ -29,7 +29,9 @@ def stream_upsert_uploads(
     return _follow(streaming.UpsertStream(spark, out_dir, load_registry(spark, data_dir)), feed_dir, every)
 
 
-def stream_subject_conflicts(spark: SparkSession, feed_dir: str, out_dir: str, *, every: str | None = None) -> DataFrame:
+def stream_subject_conflicts(
+    spark: SparkSession, feed_dir: str, out_dir: str, *, every: str | None = None
+) -> DataFrame:
     """Keep a live list of subjects whose submitted records disagree, clearing an alert when a correction arrives."""
     return _follow(streaming.SubjectAlertStream(spark, out_dir), feed_dir, every)
 

@@ -48,7 +48,7 @@ def upsert_uploads(spark: SparkSession, data_dir: DataDir, out_dir: str | None =
         merged = version.write(REGISTRY_TABLE, apply_patch(records, patch))
         rejected = version.write("quarantine", uploads.rows_without_id(sheets))
         outcomes = merged.select(ROW_STATUS).union(rejected.select(F.lit("rejected")))
-        counts = [F.count_if(F.col(ROW_STATUS) == outcome).alias(outcome) for outcome in (INSERTED, UPDATED, "rejected")]
+        counts = [F.count_if(F.col(ROW_STATUS) == kind).alias(kind) for kind in (INSERTED, UPDATED, "rejected")]
         version.write("receipt", outcomes.agg(*counts))
     return blank_to_null(merged.drop(ERASED_CELLS), keep=[RECORD_ID]).withColumnRenamed(ROW_STATUS, "row_status")
 
@@ -62,7 +62,8 @@ def upsert_uploads_erasing(spark: SparkSession, data_dir: DataDir, out_dir: str
     fields = uploads.shared_fields(sheets, records)
     winners = materialize(uploads.latest_rows(sheets, fields))
     with new_version(spark, out_dir) as version:
-        merged = version.write(REGISTRY_TABLE, apply_patch(records, winners.drop(*UPLOAD_ORDER), erase={*fields} - {GROUP}))
+        patch = winners.drop(*UPLOAD_ORDER)
+        merged = version.write(REGISTRY_TABLE, apply_patch(records, patch, erase=set(fields) - {GROUP}))
         version.write("quarantine", uploads.rows_without_id(sheets))
     replaced = blank_to_null(merged.join(winners.select(RECORD_ID, UPLOAD_ROW_ID), RECORD_ID))
     report = select_columns(replaced, [*records.columns, UPLOAD_ROW_ID, ERASED_CELLS])

@@ -43,7 +43,8 @@ def suggest_value_corrections(
     """Match misspelt categorical values to the nearest allowed value, and write the corrections as a patch."""
     records = load_registry(spark, data_dir)
     with new_version(spark, out_dir) as version:
-        suggestions = version.write("suggestions", suggest_corrections(records, load_definitions(spark, data_dir), max_edits))
+        found = suggest_corrections(records, load_definitions(spark, data_dir), max_edits)
+        suggestions = version.write("suggestions", found)
         version.write("patch", correction_patch(records, suggestions))
     return suggestions
 

@@ -40,6 +40,7 @@ QUARANTINE = LoggedTable(
     DataFrame.distinct,
 )
 FAILED = "failed"
+_AS_ADDRESS = dict(zip(TRANSFER_DESTINATION, OBJECT_ADDRESS, strict=True))
 
 
 def _look_for_source(source: StoreClient, flaw: str | None, bucket: str, key: str) -> tuple[str | None]:
@@ -111,7 +112,7 @@ class Delivery:
         """Each destination's last sound order, unless that or a later one has been delivered."""
         winners = latest_by(orders.filter("problem IS NULL").drop("problem"), TRANSFER_DESTINATION, [TRANSFER_ID])
         delivered = self.log.changes(TAGGED_OBJECTS).select(*OBJECT_ADDRESS, F.col(TRANSFER_ID).alias("_delivered"))
-        same_object = [F.col(ours) == F.col(theirs) for ours, theirs in zip(TRANSFER_DESTINATION, OBJECT_ADDRESS, strict=True)]
+        same_object = [F.col(ordered) == F.col(stored) for ordered, stored in _AS_ADDRESS.items()]
         return winners.join(delivered, [*same_object, F.col("_delivered") >= F.col(TRANSFER_ID)], "left_anti")
 
     def copy(self, pending: DataFrame) -> DataFrame:
@@ -121,14 +122,9 @@ class Delivery:
 
     def record(self, step: Version, orders: DataFrame, attempts: DataFrame) -> None:
         """Write the non-null tags of the finished copies, and quarantine refused and failed orders."""
-        tagged = attempts.filter("error IS NULL").select(
-            *[F.col(ours).alias(theirs) for ours, theirs in zip(TRANSFER_DESTINATION, OBJECT_ADDRESS, strict=True)],
-            TRANSFER_ID,
-            "size_bytes",
-            "content_md5",
-            F.map_filter("tags", lambda _, value: value.isNotNull()).alias("tags"),
-        )
-        step.write(TAGGED_OBJECTS.name, tagged)
+        copies = attempts.filter("error IS NULL").withColumnsRenamed(_AS_ADDRESS)
+        tagged = copies.withColumn("tags", F.map_filter("tags", lambda _, value: value.isNotNull()))
+        step.write(TAGGED_OBJECTS.name, tagged.select(TAGGED_OBJECTS.columns))
         failed = attempts.filter("error IS NOT NULL").withColumn("problem", F.lit(FAILED))
         rejects = orders.filter("problem IS NOT NULL").unionByName(failed, allowMissingColumns=True)
         step.write(QUARANTINE.name, rejects.select(TRANSFER_ID, *TRANSFER_LOCATIONS, "problem", "error"))

@@ -21,7 +21,8 @@ def read_text_files(spark: SparkSession, root: str, within: str = "") -> DataFra
     """The files under ``root/within``, one per row, with their paths relative to ``root``."""
     files = spark.read.load(escape_glob(f"{root}/{within}"), format="binaryFile", recursiveFileLookup=True)
     relative_path = F.substr("path", F.lit(len(qualify(spark, root).rstrip("/")) + 2))
-    return files.select(relative_path, F.col("content").cast("string"), "length").toDF("file_path", "file_text", "file_bytes")
+    texts = files.select(relative_path, F.col("content").cast("string"), "length")
+    return texts.toDF("file_path", "file_text", "file_bytes")
 
 
 def _inventory_files(

@@ -177,4 +177,5 @@ def write_objects(objects: DataFrame, store: ObjectStore, content: str = "object
 
 def with_fingerprints(objects: DataFrame, store: ObjectStore) -> DataFrame:
     """Add ``size_bytes`` and ``content_md5`` to addresses of objects, by reading each from the store."""
-    return for_each_object(objects, [store], StoreClient.fingerprint, OBJECT_ADDRESS, FINGERPRINT_SCHEMA, OBJECT_ADDRESS)
+    request = StoreClient.fingerprint
+    return for_each_object(objects, [store], request, OBJECT_ADDRESS, FINGERPRINT_SCHEMA, OBJECT_ADDRESS)

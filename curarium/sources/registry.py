@@ -12,7 +12,7 @@ from curarium.functions.sql import quote
 from curarium.model import GROUP, RECORD_ID
 from curarium.operators.columns import require_columns, to_text
 from curarium.operators.dictionary import check_dictionary
-from curarium.operators.extract import chosen_groups, fetch_records, filter_groups
+from curarium.operators.extract import OWNER, chosen_groups, fetch_records, filter_groups
 from curarium.operators.upsert import AUDIT_COLUMNS
 from curarium.sources.filesystem import escape_glob
 from curarium.sources.tables import DataDir, read_csv, read_file, table_path
@@ -66,13 +66,17 @@ def load_dictionary(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return read_dictionary(spark, table_path(spark, data_dir, DICTIONARY_TABLE))
 
 
+def _with_group_folder(frame: DataFrame, group: str = GROUP) -> DataFrame:
+    return frame.withColumn(GROUP_FOLDER, folder_name(F.col(group)))
+
+
 def write_by_group(version: Version, name: str, records: DataFrame) -> DataFrame:
     """Write a table with one folder per access group, and return a scan of it.
 
     Each task writes its own files, so a large group is not funnelled through one task. The group
     stays a column of the files, because not every text survives as a folder name.
     """
-    return version.write(name, records.withColumn(GROUP_FOLDER, folder_name(F.col(GROUP))), [GROUP_FOLDER]).drop(GROUP_FOLDER)
+    return version.write(name, _with_group_folder(records), partition_by=[GROUP_FOLDER]).drop(GROUP_FOLDER)
 
 
 def write_group_extracts(version: Version, records: DataFrame, index: DataFrame) -> DataFrame:
@@ -80,9 +84,9 @@ def write_group_extracts(version: Version, records: DataFrame, index: DataFrame)
 
     The extracts are JSON Lines, which leaves out null cells. Each folder thus has only its own columns.
     """
-    located = records.withColumn(GROUP_FOLDER, folder_name(F.col(GROUP)))
+    located = _with_group_folder(records, OWNER).drop(OWNER)
     located.write.partitionBy(GROUP_FOLDER).json(f"{version.path}/extracts", ignoreNullFields=True)
-    return version.write("index", index.withColumn(GROUP_FOLDER, folder_name(F.col(GROUP)))).drop(GROUP_FOLDER)
+    return version.write("index", _with_group_folder(index)).drop(GROUP_FOLDER)
 
 
 def read_group_extract(version: Version, group: str | None) -> DataFrame:

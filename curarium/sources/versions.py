@@ -78,3 +78,9 @@ def publish(frame: DataFrame, out_dir: str | None, name: str) -> DataFrame:
     """Publish a version that holds one table, and return a scan of that table."""
     with new_version(frame.sparkSession, out_dir) as version:
         return version.write(name, frame)
+
+
+def publish_once(frame: DataFrame, out_dir: str, name: str) -> DataFrame:
+    """Like :func:`publish`, but if the folder already has a version, return its table instead."""
+    earlier = latest_version(frame.sparkSession, out_dir)
+    return earlier.read(name) if earlier else publish(frame, out_dir, name)

@@ -16,7 +16,7 @@ from curarium.operators.identifiers import (
 )
 from curarium.operators.upsert import insert_records
 from curarium.sources.change_log import LoggedTable
-from curarium.sources.versions import Version, latest_version, publish
+from curarium.sources.versions import Version, publish_once
 from curarium.streaming.base import StreamJob
 from curarium.streaming.feeds import ID_REQUESTS
 from curarium.streaming.seed import seeded_registry
@@ -35,8 +35,7 @@ class AllocationStream(StreamJob):
     def __init__(self, spark: SparkSession, out_dir: str, records: DataFrame | None = None) -> None:
         super().__init__(spark, out_dir, [ISSUED_IDS, STUBS])
         self.seed = seeded_registry(spark, out_dir, records)
-        known = latest_version(spark, f"{out_dir}/groups")
-        self.groups = known.read("groups") if known else publish(highest_numbers(self.seed), f"{out_dir}/groups", "groups")
+        self.groups = publish_once(highest_numbers(self.seed), f"{out_dir}/groups", "groups")
 
     def stream(self, feed_dir: str) -> DataFrame:
         return ID_REQUESTS.read(self.spark, feed_dir).select(REQUEST_ID, GROUP)

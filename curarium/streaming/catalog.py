@@ -33,7 +33,8 @@ class CatalogStream(StreamJob):
         super().__init__(spark, out_dir, [CATALOG])
 
     def stream(self, feed_dir: str) -> DataFrame:
-        return LISTING.read(self.spark, feed_dir).withColumn("first_listed_at", F.col("listed_at")).select(CATALOG.columns)
+        lines = LISTING.read(self.spark, feed_dir)
+        return lines.withColumn("first_listed_at", F.col("listed_at")).select(CATALOG.columns)
 
     def apply(self, batch: DataFrame, step: Version) -> None:
         step.write(CATALOG.name, CATALOG.merge(batch))

@@ -18,8 +18,8 @@ class Feed(NamedTuple):
 
     def read(self, spark: SparkSession, feed_dir: str) -> DataFrame:
         """Stream the files that arrive anywhere under ``feed_dir/name``."""
-        reader = spark.readStream.schema(self.schema).options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES)
-        return reader.parquet(f"{feed_dir}/{self.name}")
+        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+        return reader.parquet(f"{feed_dir}/{self.name}", recursiveFileLookup=True)
 
 
 UPLOADS = Feed(

@@ -38,7 +38,8 @@ class CopyStream(StreamJob):
     def read(self) -> DataFrame:
         """Every delivered object, with a column for each tag."""
         names = tag_columns(constant_table(self.spark, [], self.feed.schema))
-        return self.delivery.objects().withColumns({name: F.try_element_at("tags", F.lit(name)) for name in names}).drop("tags")
+        tags = {name: F.try_element_at("tags", F.lit(name)) for name in names}
+        return self.delivery.objects().withColumns(tags).drop("tags")
 
 
 _ORDER = [TRANSFER_ID, "queued_at", *OBJECT_ADDRESS]
@@ -62,7 +63,8 @@ class ConfirmationStream(StreamJob):
         self.deadline = deadline
 
     def stream(self, feed_dir: str) -> DataFrame:
-        orders = MANIFEST.read(self.spark, feed_dir).select(TRANSFER_ID, "queued_at", *TRANSFER_DESTINATION).toDF(*_ORDER)
+        manifest = MANIFEST.read(self.spark, feed_dir)
+        orders = manifest.select(TRANSFER_ID, "queued_at", *TRANSFER_DESTINATION).toDF(*_ORDER)
         sightings = LISTING.read(self.spark, feed_dir).select(SIGHTINGS.columns)
         return orders.unionByName(sightings, allowMissingColumns=True).filter("bucket_name != '' AND object_key != ''")
 
@@ -70,11 +72,13 @@ class ConfirmationStream(StreamJob):
         ends = [end(F.unix_micros(name)) for name in ("queued_at", "listed_at") for end in (F.min, F.max)]
         first_queued, last_queued, first_listed, last_listed = batch.agg(*ends).first()
         margin = self.deadline // timedelta(microseconds=1)
-        old_orders = self.log.changes(DELIVERIES).filter(_between("queued_at", first_listed, last_listed, before=margin))
-        old_sightings = self.log.changes(SIGHTINGS).filter(_between("listed_at", first_queued, last_queued, after=margin))
+        may_be_confirmed = _between("queued_at", first_listed, last_listed, before=margin)
+        old_orders = self.log.changes(DELIVERIES).filter(may_be_confirmed)
+        may_confirm = _between("listed_at", first_queued, last_queued, after=margin)
+        old_sightings = self.log.changes(SIGHTINGS).filter(may_confirm)
 
         new_orders = batch.dropna(subset=[TRANSFER_ID]).select(*_ORDER, F.lit(True).alias("is_new"))
-        new_sightings = step.write(SIGHTINGS.name, batch.dropna(subset=["listed_at"]).select(SIGHTINGS.columns).distinct())
+        new_sightings = step.write(SIGHTINGS.name, batch.select(SIGHTINGS.columns).dropna().distinct())
         orders = (
             old_orders.unionByName(new_orders, allowMissingColumns=True)
             .groupBy(_ORDER)

@@ -37,12 +37,15 @@ class UpsertStream(StreamJob):
     latest stamp wins, so neither the order of arrival nor repeated rows change the registry.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: str, records: DataFrame | None = None, feed: Feed = UPLOADS) -> None:
+    def __init__(
+        self, spark: SparkSession, out_dir: str, records: DataFrame | None = None, feed: Feed = UPLOADS
+    ) -> None:
         self.feed = feed
         self.seed = seeded_registry(spark, out_dir, records)
         self.fields = shared_fields(constant_table(spark, [], feed.schema), self.seed)
         stamped = f"struct<{SUBMITTED_AT}: timestamp, {UPLOAD_ROW_ID}: bigint, value: string>"
-        columns = [f"{RECORD_ID} string", f"{SUBMITTED_AT} timestamp", *(f"{quote(name)} {stamped}" for name in self.fields)]
+        columns = [f"{RECORD_ID} string", f"{SUBMITTED_AT} timestamp"]
+        columns += [f"{quote(name)} {stamped}" for name in self.fields]
         self.cells = LoggedTable("cells", ", ".join(columns), latest_stamps)
         self.rejects = LoggedTable("quarantine", feed.schema, DataFrame.distinct)
         super().__init__(spark, out_dir, [self.cells, self.rejects])

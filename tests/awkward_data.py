@@ -53,6 +53,8 @@ def make_awkward(source: Path, target: Path, seed: int = 7) -> None:
         if name in MAY_REPEAT:
             records += [*chance.sample(records, len(records) // 10), *[records[0]] * (len(records) // 3)]
         if name == "registry_records":
-            records += [{**record, "molecular_id": f"again{n}"} for n, record in enumerate(chance.choices(records[:9], k=40))]
+            records += [
+                {**record, "molecular_id": f"again{n}"} for n, record in enumerate(chance.choices(records[:9], k=40))
+            ]
         chance.shuffle(records)
         pq.write_table(pa.Table.from_pylist(records, original.schema), target / f"{name}.parquet")

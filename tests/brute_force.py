@@ -21,7 +21,9 @@ def replay(requests: Iterable[dict], records: Sequence[dict], type_of: dict[str,
             continue
         overwrite = request["overwrite_existing"]
         for name, value in source.items():
-            selected = not overwrite if name == GROUP else name != "molecular_id" and type_of.get(name) in ["id", *types]
+            selected = not overwrite if name == GROUP else name != "molecular_id" and type_of.get(name) in [
+                "id", *types
+            ]
             if selected and value is not None and (overwrite or target[name] is None):
                 target[name] = value
     return Counter(
@@ -62,7 +64,9 @@ def identity_clusters(records: Sequence[dict]) -> Counter:
 def similar_pairs(records: Sequence[dict], fields: Sequence[str], threshold: float, min_filled: int) -> Counter:
     """Compare every record with every other, as bit sets of their filled cells."""
     bit_of: dict = defaultdict(lambda: 1 << len(bit_of))
-    sets = {record["molecular_id"]: sum(bit_of[name, record[name]] for name in fields if record[name]) for record in records}
+    sets = {
+        record["molecular_id"]: sum(bit_of[name, record[name]] for name in fields if record[name]) for record in records
+    }
     kept = sorted((key, bits) for key, bits in sets.items() if bits.bit_count() >= min_filled)
     scored = ((a, b, (x & y).bit_count() / (x | y).bit_count()) for (a, x), (b, y) in combinations(kept, 2))
     return Counter(pair for pair in scored if pair[2] >= threshold)

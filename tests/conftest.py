@@ -19,7 +19,9 @@ from curarium.cli import JOBS
 from tests.awkward_data import make_awkward
 from tests.support import read_rows
 
-settings.register_profile("spark", max_examples=4, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
+settings.register_profile(
+    "spark", max_examples=4, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
 settings.load_profile("spark")
 
 

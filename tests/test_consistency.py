@@ -75,6 +75,8 @@ def test_an_unknown_level_or_a_missing_id_column_is_refused(records, dictionary)
 
 def test_repairs_follow_a_strict_majority_and_are_final(records, dictionary):
     repairs = majority_repairs(records, dictionary)
-    assert rows(repairs.cells) == bag(("outvoted2", "S2", "outcome", "b", "a", 2), ("gap1", "S3", "outcome", None, "a", 1))
+    assert rows(repairs.cells) == bag(
+        ("outvoted2", "S2", "outcome", "b", "a", 2), ("gap1", "S3", "outcome", None, "a", 1)
+    )
     assert rows(repairs.undecided, "subject_id", "field_name", "variant_count") == bag(("S6", "outcome", 2))
     assert majority_repairs(apply_cell_changes(records, repairs.cells, repairs.fields), dictionary).cells.isEmpty()

@@ -73,7 +73,9 @@ def test_replay_of_a_dense_backlog_with_rings_and_mostly_null_cells(spark, dicti
     ids = [f"M{number}" for number in range(25)]
     records = [(key, *[f"{key}.{place}" if chance.random() < 0.15 else None for place in range(5)]) for key in ids]
     choices = [None, [], ["subject"], ["study", "subject"]]
-    requests = [(n, *chance.choices(ids, k=2), chance.choice(choices), chance.choice([True, False, None])) for n in range(300)]
+    requests = [
+        (n, *chance.choices(ids, k=2), chance.choice(choices), chance.choice([True, False, None])) for n in range(300)
+    ]
     check_replay(spark, dictionary, records, requests)
 
 

@@ -17,6 +17,7 @@ def records(spark):
         ("M2", "oak", "", "7", "mk", "2"),
         ("M3", "Île/1", "NA", None, "0", "2"),
         ("M4", "", "skin", None, None, "2"),
+        ("M5", "0", None, None, None, "2"),
     )
 
 
@@ -53,7 +54,9 @@ def test_columns_are_judged_on_the_chosen_records_only(records):
 
 
 def test_the_harmonized_pattern_matches_anywhere_in_a_form_name(records, dictionary):
-    assert extract_records(records, dictionary, harmonized_only=True).columns == ["molecular_id", GROUP, "score", "tissue"]
+    assert extract_records(records, dictionary, harmonized_only=True).columns == [
+        "molecular_id", GROUP, "score", "tissue"
+    ]
     with pytest.raises(ValueError, match="needs the dictionary"):
         extract_records(records, harmonized_only=True)
 
@@ -76,3 +79,4 @@ def test_each_group_reads_back_its_own_extract(spark, records, tmp_path):
     assert rows(read_group_extract(published, "oak")) == bag(("M2", "oak", "7", "mk"))
     assert rows(read_group_extract(published, "Île/1")) == bag(("M3", "Île/1", "NA"))
     assert rows(read_group_extract(published, None)) == bag(("M4", "skin"))
+    assert rows(read_group_extract(published, "0")) == bag(("M5",))

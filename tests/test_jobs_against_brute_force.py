@@ -14,7 +14,9 @@ from tests.support import read_rows, rows
 
 @pytest.fixture(scope="module", autouse=True)
 def start_selected_jobs(request, job_runs):
-    job_runs.start(*[item.name.removeprefix("test_") for item in request.session.items if item.module is request.module])
+    job_runs.start(
+        *[item.name.removeprefix("test_") for item in request.session.items if item.module is request.module]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -59,7 +61,9 @@ def test_suggest_value_corrections(job_runs, awkward_dir, records):
 
     run = job_runs["suggest_value_corrections"]
     assert rows(run.result) == Counter((*used, count, *nearest[used]) for used, count in counts.items())
-    patch = Counter((key, name, value, nearest[name, value][0]) for key, name, value in wrong if nearest[name, value][0])
+    patch = Counter(
+        (key, name, value, nearest[name, value][0]) for key, name, value in wrong if nearest[name, value][0]
+    )
     assert Counter(tuple(cell.values()) for cell in run.written("patch")) == patch
 
 
@@ -83,7 +87,9 @@ def test_approx_object_size_quantiles(job_runs, listing):
         if line["size_bytes"] is not None:
             sizes[line["bucket_name"], line["stage"] or None].append(line["size_bytes"])
     result = rows(job_runs["approx_object_size_quantiles"].result)
-    assert Counter(row[:3] for row in result) == Counter((*key, level) for key in sizes for level in (1, 25, 50, 75, 99))
+    assert Counter(row[:3] for row in result) == Counter(
+        (*key, level) for key in sizes for level in (1, 25, 50, 75, 99)
+    )
     for bucket, stage, level, count, estimate in result:
         ordered = sorted(sizes[bucket, stage])
         lowest, highest = math.floor((level / 100 - 0.005) * count), math.ceil((level / 100 + 0.005) * count)

@@ -68,7 +68,9 @@ def test_conflict_reports_are_sorted_with_missing_ids_last(job_runs, level):
     assert stored == sorted(stored, key=lambda row: (row[key] is None, row[key] or "", row["molecular_id"]))
     assert stored[-1][key] is None
     sheets = job_runs[f"upload_{level}_conflicts"].result.to_pylist()
-    assert sheets == sorted(sheets, key=lambda row: (row["batch_id"], not row[key], row[key] or "", row["upload_row_id"]))
+    assert sheets == sorted(
+        sheets, key=lambda row: (row["batch_id"], not row[key], row[key] or "", row["upload_row_id"])
+    )
 
 
 def test_field_conflicts_have_a_folder_per_level(job_runs):
@@ -90,7 +92,9 @@ def test_the_new_registry_differs_in_exactly_the_reported_cells(job_runs, regist
 def test_allocation_adds_only_stubs(job_runs, registry):
     run = job_runs["allocate_ids"]
     empty = dict.fromkeys(next(iter(registry.values())))
-    stubs = {key: {**empty, "molecular_id": key, GROUP: group} for key, group in rows(run.result, "molecular_id", GROUP)}
+    stubs = {
+        key: {**empty, "molecular_id": key, GROUP: group} for key, group in rows(run.result, "molecular_id", GROUP)
+    }
     del stubs[None]
     assert written_registry(run) == registry | stubs
 
@@ -107,7 +111,9 @@ def test_registration_adds_the_reported_records(job_runs, registry):
 def test_proposals_of_unknown_type_are_reported(job_runs, awkward_dir):
     known = (None, "", "molecular_id", "subject_id", "biospecimen_id", "assay_material_id")
     expected = [proposal for proposal in read_rows(awkward_dir, "proposed_ids") if proposal["id_type"] not in known]
-    assert column(job_runs["available_ids"].written("unknown_id_types"), "proposal_id") == column(expected, "proposal_id")
+    assert column(
+        job_runs["available_ids"].written("unknown_id_types"), "proposal_id"
+    ) == column(expected, "proposal_id")
 
 
 def test_validated_sheets_survive_as_csv(job_runs):
@@ -129,8 +135,12 @@ def test_the_merge_receipt_counts_what_happened(job_runs, uploads):
 
 def test_erasing_leaves_other_records_untouched(job_runs, registry):
     run = job_runs["upsert_uploads_erasing"]
-    replaced = {row["molecular_id"]: row for row in run.result.drop_columns(["upload_row_id", "erased_cells"]).to_pylist()}
-    written = {key: blank_as_none(record) if key in replaced else record for key, record in written_registry(run).items()}
+    replaced = {
+        row["molecular_id"]: row for row in run.result.drop_columns(["upload_row_id", "erased_cells"]).to_pylist()
+    }
+    written = {
+        key: blank_as_none(record) if key in replaced else record for key, record in written_registry(run).items()
+    }
     assert written == registry | replaced
 
 
@@ -151,11 +161,15 @@ def test_the_intake_merges_only_accepted_rows(job_runs, registry, uploads):
 def test_every_exception_to_a_rule_is_written(job_runs):
     run = job_runs["mine_annotation_rules"]
     rule = run.result.column_names[:5]
-    exceptions = {tuple(map(r.get, rule)): r["covered_records"] - r["supporting_records"] for r in run.result.to_pylist()}
+    exceptions = {
+        tuple(map(r.get, rule)): r["covered_records"] - r["supporting_records"] for r in run.result.to_pylist()
+    }
     assert Counter(tuple(map(violation.get, rule)) for violation in run.written("violations")) == +Counter(exceptions)
 
 
-@pytest.mark.parametrize(("job", "name"), [("storage_rollup", "storage_summary"), ("build_sample_sheet", "sample_sheet")])
+@pytest.mark.parametrize(
+    ("job", "name"), [("storage_rollup", "storage_summary"), ("build_sample_sheet", "sample_sheet")]
+)
 def test_csv_deliveries_have_every_row(job_runs, job, name):
     lines = written_csv(job_runs[job], name)
     assert (len(lines), list(lines[0])) == (job_runs[job].result.num_rows, job_runs[job].result.column_names)
@@ -171,7 +185,9 @@ def test_objects_without_a_record_are_reported(job_runs):
 def test_unverified_transfers_are_put_on_a_retry_manifest(job_runs, awkward_dir):
     run = job_runs["verify_transfers"]
     failed = {key for key, status in rows(run.result, "transfer_id", "status") if status != "verified"}
-    expected = {row["transfer_id"]: row for row in read_rows(awkward_dir, "transfer_manifest") if row["transfer_id"] in failed}
+    expected = {
+        row["transfer_id"]: row for row in read_rows(awkward_dir, "transfer_manifest") if row["transfer_id"] in failed
+    }
     assert {row["transfer_id"]: row for row in run.written("transfer_manifest")} == expected
 
 

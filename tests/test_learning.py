@@ -33,7 +33,9 @@ def test_planted_mismatches_rank_first_but_rare_and_missing_values_do_not(spark)
 
 def test_records_without_common_values_all_score_zero(spark):
     frame = table(spark, "molecular_id, note", ("M1", "a"), ("M2", None))
-    assert rows(rank_records(frame, learn_clashes(frame, ["note"])), "score", "field_1") == bag((0.0, None), (0.0, None))
+    assert rows(rank_records(frame, learn_clashes(frame, ["note"])), "score", "field_1") == bag(
+        (0.0, None), (0.0, None)
+    )
 
 
 def test_second_enrolments_are_linked_but_a_crowd_of_placeholders_is_not(spark):
@@ -47,6 +49,8 @@ def test_second_enrolments_are_linked_but_a_crowd_of_placeholders_is_not(spark):
     people |= {f"P{n:04d}": ["unknown"] * len(spreads) for n in range(12)}
     records = [(f"{key}.{n}", key, f"B{key}.{n}", *values) for key, values in people.items() for n in range(3)]
 
-    found = link_subjects(table(spark, f"molecular_id, subject_id, biospecimen_id, {', '.join(LINKAGE_FIELDS)}", *records))
+    found = link_subjects(
+        table(spark, f"molecular_id, subject_id, biospecimen_id, {', '.join(LINKAGE_FIELDS)}", *records)
+    )
     assert rows(found.links, "subject_id", "duplicate_of") == bag(*twins.items())
     assert max(found.weights, key=lambda weight: weight.agreement_bits).field_name == "survival_days"

@@ -34,7 +34,9 @@ def test_without_placeholders_only_null_columns_go(leftovers):
 
 def test_mixed_placeholders_go_only_on_request_and_only_without_nulls(leftovers):
     assert drop_trash_columns(leftovers, ["0", "n/a"]).columns == ["mixed", "mixed_or_null", "decimal_text", "real"]
-    assert drop_trash_columns(leftovers, ["0", "n/a"], require_all=False).columns == ["mixed_or_null", "decimal_text", "real"]
+    assert drop_trash_columns(leftovers, ["0", "n/a"], require_all=False).columns == [
+        "mixed_or_null", "decimal_text", "real"
+    ]
 
 
 def test_protected_columns_stay_and_move_to_the_end(readings):

@@ -68,7 +68,9 @@ def test_rows_are_numbered_across_many_slices(partitioned):
 
 def test_a_timeline_carries_values_both_ways_across_the_slices_of_a_hot_key(partitioned):
     chance = random.Random(1)
-    events = [("hot" if n % 4 else f"k{n % 80}", n, n if chance.random() < 0.02 or n % 12 == 0 else None) for n in range(400)]
+    events = [
+        ("hot" if n % 4 else f"k{n % 80}", n, n if chance.random() < 0.02 or n % 12 == 0 else None) for n in range(400)
+    ]
     timeline = Timeline.of(table(partitioned, "key, place int, value int", *events), ["key"], ["place"])
     carried = timeline.with_previous({"before": "value"}).with_next({"after": "value"}).rows
 
@@ -85,7 +87,9 @@ def test_roots_are_found_along_chains_but_not_in_rings(request, session, length)
     chain = [(node, node - 1) for node in range(1, length + 1)]
     ringed = [(-1, -2), (-2, -3), (-3, -1), (-4, -3), (-5, -5)]
     found = find_roots(table(request.getfixturevalue(session), "node int, parent int", *chain, *ringed))
-    assert rows(found) == bag(*[(node, parent, 0, node) for node, parent in chain], *[(*link, None, None) for link in ringed])
+    assert rows(found) == bag(
+        *[(node, parent, 0, node) for node, parent in chain], *[(*link, None, None) for link in ringed]
+    )
 
 
 def test_components_of_a_long_path_a_star_and_a_loop(spark):

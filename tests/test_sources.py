@@ -63,7 +63,9 @@ def test_an_export_is_loaded_unchanged_with_a_folder_per_group(spark, tmp_path):
     assert len(list(tmp_path.glob("out*/v*/registry_records.parquet/group_folder=*"))) == len(groups)
 
     path = f"{latest_version(spark, out_dir).path}/registry_records.parquet"
-    chosen = read_records(spark, path, groups=["007"], keys=table(spark, "molecular_id", ("M1",), ("M2",)), fields=["note"])
+    chosen = read_records(
+        spark, path, groups=["007"], keys=table(spark, "molecular_id", ("M1",), ("M2",)), fields=["note"]
+    )
     assert rows(chosen) == bag(records[1][:3])
     assert "PartitionFilters: [isnotnull(group_folder" in plan_of(chosen)
 
@@ -99,7 +101,9 @@ def test_small_and_large_files_with_different_headers_are_stacked_by_column_name
         text = csv_text([header, *lines], line_end)
         files.append((str(number), text.removesuffix(line_end) if number % 2 else text))
         for cells in (dict(zip(header, line, strict=False)) for line in lines if line):
-            expected.append((str(number), *[None if cells.get(name) in ("", "NA") else cells.get(name) for name in "abc"]))
+            expected.append(
+                (str(number), *[None if cells.get(name) in ("", "NA") else cells.get(name) for name in "abc"])
+            )
     files += [("empty", ""), ("marked", '\ufeff"a"\n5" disk\n'), ("quotes", 'a\n"' + '""' * 50_000 + '"')]
     expected += [("marked", '5" disk', None, None), ("quotes", '"' * 50_000, None, None)]
     stacked = stack_csv_files(table(spark, "file_path, file_text", *files), "a string, b string, c string")
@@ -149,12 +153,16 @@ def test_a_stopped_job_leaves_the_previous_version_current(spark, tmp_path):
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     (path,) = materialize(table(spark, "a", ("x",))).inputFiles()
-    assert (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir().split(":")[-1]) in path
+    assert (
+        spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir().split(":")[-1]
+    ) in path
 
 
 def test_a_change_log_compacts_without_losing_or_doubling_changes(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(change_log, "COMPACTION_WIDTH", 2)
-    totals = LoggedTable("totals", "key string, n bigint", lambda changes: changes.groupBy("key").sum().toDF("key", "n"))
+    totals = LoggedTable(
+        "totals", "key string, n bigint", lambda changes: changes.groupBy("key").sum().toDF("key", "n")
+    )
     log = ChangeLog(spark, str(tmp_path), [totals])
     assert log.read(totals).isEmpty()
     for number in range(5):

@@ -46,14 +46,18 @@ def line(line_id, hour, key, **cells):
 
 
 def test_late_and_repeated_sheets_are_merged_cell_by_cell(spark, arrivals):
-    records = table(spark, f"{RECORD_KEY}, sex, tissue, notes", ("M1", "g", "", "blood", "kept"), ("M2", "g", "", "", ""))
+    records = table(
+        spark, f"{RECORD_KEY}, sex, tissue, notes", ("M1", "g", "", "blood", "kept"), ("M2", "g", "", "", "")
+    )
     nameless = upload(3, 5, "NA", sex="male")
     arrivals.add(UPLOADS, upload(1, 9, "M1", tissue="newer"), nameless)
     arrivals.process(streaming.UpsertStream(spark, arrivals.out_dir, records))
     arrivals.add(UPLOADS, upload(4, 1, "M1", tissue="late", sex="female"), upload(5, 2, "M3", sex="NA"), nameless)
     job = arrivals.process(streaming.UpsertStream(spark, arrivals.out_dir))
 
-    assert rows(job.registry()) == bag(("M1", "g", "female", "newer", "kept"), ("M2", "g", "", "", ""), ("M3", *[None] * 4))
+    assert rows(job.registry()) == bag(
+        ("M1", "g", "female", "newer", "kept"), ("M2", "g", "", "", ""), ("M3", *[None] * 4)
+    )
     assert rows(job.read()) == bag(("M1", "g", "female", "newer", at(9)), ("M3", None, None, None, at(2)))
     assert rows(job.quarantine(), "upload_row_id") == bag((3,))
 
@@ -64,7 +68,9 @@ def test_an_alert_clears_when_a_record_moves_to_another_subject(spark, arrivals)
         return rows(arrivals.process(streaming.SubjectAlertStream(spark, arrivals.out_dir)).read())
 
     misfiled = upload(2, 1, "M2", subject_id="S1", sex="male")
-    first = [upload(1, 1, "M1", subject_id="S1", sex="female"), misfiled, upload(3, 1, "M3", subject_id="S2", outcome="a")]
+    first = [
+        upload(1, 1, "M1", subject_id="S1", sex="female"), misfiled, upload(3, 1, "M3", subject_id="S2", outcome="a")
+    ]
     assert alerts_after(*first) == bag(("S1", "sex", 2, 2))
     correction, stale = upload(4, 2, "M2", subject_id="S2", outcome="b"), upload(5, 0, "M3", subject_id="S1", sex="x")
     assert alerts_after(correction, stale, misfiled) == bag(("S2", "outcome", 2, 2))
@@ -80,7 +86,9 @@ def test_undefined_values_count_once_even_when_a_batch_is_replayed(spark, arriva
     stopped = shutil.copytree(arrivals.out_dir, tmp_path / "stopped", ignore=shutil.ignore_patterns("commits"))
     arrivals.add(UPLOADS, typo, upload(4, 2, "M4", sex="mlae"), upload(5, 2, "M5", sex="NA"))
     job = arrivals.process(streaming.UndefinedValueStream(spark, str(stopped), definitions))
-    assert rows(job.read()) == bag((date(2025, 1, 1), "sex", "mlae", 2, at(2)), (date(2025, 1, 2), "sex", "mlae", 1, at(24)))
+    assert rows(job.read()) == bag(
+        (date(2025, 1, 1), "sex", "mlae", 2, at(2)), (date(2025, 1, 2), "sex", "mlae", 1, at(24))
+    )
 
 
 def test_ids_survive_a_crash_and_retried_requests_get_no_second_one(spark, arrivals):
@@ -115,7 +123,9 @@ def test_the_highest_order_holds_a_destination_whenever_it_arrives(spark, arriva
     source, destination = ObjectStore(str(tmp_path / "source")), ObjectStore(str(tmp_path / "store"))
     for key in ("old", "new"):
         source.connect().write("scratch", key, [key.encode()])
-    arrivals.add(MANIFEST, order(1, "old", "a", molecular_id="M1", stage="raw"), order(8, "new", "b", molecular_id="M8"))
+    arrivals.add(
+        MANIFEST, order(1, "old", "a", molecular_id="M1", stage="raw"), order(8, "new", "b", molecular_id="M8")
+    )
     arrivals.process(streaming.CopyStream(spark, arrivals.out_dir, source, destination))
     later = [order(5, "new", "a", molecular_id="M5"), order(2, "old", "b", molecular_id="M2"), order(9, "old", "b")]
     arrivals.add(MANIFEST, *later)

@@ -51,7 +51,9 @@ def test_each_order_gets_a_receipt_and_a_failure_stops_no_other(spark, tmp_path)
         (6, "M6", "scratch", "run/a.gz", "vault", "../../escaped", 1),
         (7, "M7", "scratch", "run/empty", "vault", "empty", 2),
     )
-    receipts = copy_and_tag(plan_transfers(manifest), source, ObjectStore(str(tmp_path / "store")), str(tmp_path / "out"))
+    receipts = copy_and_tag(
+        plan_transfers(manifest), source, ObjectStore(str(tmp_path / "store")), str(tmp_path / "out")
+    )
     nothing = (None, None, None, None)
     assert rows(receipts) == bag(
         (1, "superseded", *nothing),
@@ -71,7 +73,9 @@ def test_each_order_gets_a_receipt_and_a_failure_stops_no_other(spark, tmp_path)
 def test_a_restart_tags_what_was_copied_and_copies_only_the_rest(spark, tmp_path):
     contents = {f"k{number}": b"x" * number for number in range(20)}
     source, destination = fill_store(tmp_path / "source", contents), ObjectStore(str(tmp_path / "store"))
-    plan = plan_transfers(table(spark, MANIFEST, *[(n, "M1", "scratch", k, "vault", k, n) for n, k in enumerate(contents)]))
+    plan = plan_transfers(
+        table(spark, MANIFEST, *[(n, "M1", "scratch", k, "vault", k, n) for n, k in enumerate(contents)])
+    )
 
     class Interrupted(Delivery):
         def record(self, step, orders, attempts):

@@ -55,7 +55,9 @@ def test_a_patch_must_name_each_record_once_and_only_known_columns(spark, record
         upsert_records(records, table(spark, "molecular_id, tisue", ("M1", "skin")))
 
 
-@given(st.dictionaries(st.sampled_from(["M1", "M2", "M3"]), st.sampled_from([None, "a", "b"]), min_size=1), st.booleans())
+@given(
+    st.dictionaries(st.sampled_from(["M1", "M2", "M3"]), st.sampled_from([None, "a", "b"]), min_size=1), st.booleans()
+)
 def test_upserting_twice_changes_nothing(spark, records, tissues, nulls_overwrite):
     patch = table(spark, "molecular_id, tissue", *tissues.items())
     once = upsert_records(records, patch, nulls_overwrite=nulls_overwrite)

@@ -41,7 +41,9 @@ def documents(spark, annotations, values):
 
 def test_undefined_values_and_fields_are_each_listed_once(records, definitions):
     assert rows(undefined_annotations(records, definitions), "annotation", "annotation_value", "category") == bag(
-        ("tissue", "Blood", "Specimen"), ("tissue", "NA", "Specimen"), ("marker", "", "Specimen"), ("never_filled", "", None)
+        ("tissue", "Blood", "Specimen"), ("tissue", "NA", "Specimen"), ("marker", "", "Specimen"), (
+            "never_filled", "", None
+        )
     )
 
 
@@ -52,7 +54,9 @@ def test_unused_annotations_are_found_from_column_names_alone(records, definitio
 
 
 def test_merging_matches_unnamed_entries_and_ranks_ties_alike(spark):
-    annotations = [{"annotation": "b", "category": "A"}, {"category": "NA", "extra": {"deep": [1]}}, {"annotation": "z"}]
+    annotations = [
+        {"annotation": "b", "category": "A"}, {"category": "NA", "extra": {"deep": [1]}}, {"annotation": "z"}
+    ]
     values = [{"annotation": "b", "annotation_value": "x"}] * 2 + [{"annotation_value": ""}, {"annotation": "orphan"}]
     halves = parse_documents(documents(spark, json.dumps(annotations, indent=2), json.dumps(values)))
     merged = merge_definitions(*halves).select("category", "annotation", "annotation_value", "sort_rank")
