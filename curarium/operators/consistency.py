@@ -168,7 +168,7 @@ def contradicted_uploads(uploads: DataFrame, records: DataFrame, levels: Sequenc
         F.min("field_value").alias("stored_value"), F.count("*").alias("stored_variants")
     )
     novel = lookup(uploaded, stored, [*cell, "field_value"], "left_anti", spread_by=[UPLOAD_ROW_ID])
-    contradicted = lookup(materialize(novel), summary, cell, spread_by=[UPLOAD_ROW_ID])
+    contradicted = lookup(novel, summary, cell, spread_by=[UPLOAD_ROW_ID], keys_like=uploaded)
     return contradicted.withColumnRenamed("field_value", "uploaded_value")
 
 

@@ -10,19 +10,20 @@ from collections.abc import Sequence
 from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curarium.functions.cells import empty_as_null
+from curarium.functions.cells import commonest, empty_as_null
 from curarium.functions.identifiers import id_in_key
 from curarium.functions.locations import object_uri
 from curarium.model import GROUP, LISTING_ORDER, OBJECT_ADDRESS, RECORD_ID, SPECIMEN_ID, SUBJECT_ID
-from curarium.operators.columns import blank_to_null, select_columns
+from curarium.operators.columns import blank_to_null, missing_to_null, select_columns
 from curarium.scaling.skew import latest_by, lookup, measure_load
 from curarium.sources.scratch import materialize
 
 CATALOG_FIELDS = (GROUP, "study_id", SUBJECT_ID, SPECIMEN_ID, "diagnosis", "tissue", "assay_type")
 SAMPLE_SHEET_FIELDS = (SUBJECT_ID, SPECIMEN_ID, "assay_type", "reference_build")
+GENERAL_CONSENT = "general"
 READ_FILE_ENDINGS = ("_R1.fastq.gz", "_R2.fastq.gz")
 # The rank of an estimated quantile is off by at most one in this many objects.
 QUANTILE_ACCURACY = 2000
@@ -157,7 +158,7 @@ def plan_retagging(listing: DataFrame, records: DataFrame) -> RetagPlan:
 
 def is_released() -> Column:
     """True for records that are in the public collection and whose consent allows general use."""
-    return (F.col("data_is_public") == "1") & (F.col("consent_scope") == "general")
+    return (F.col("data_is_public") == "1") & (F.col("consent_scope") == GENERAL_CONSENT)
 
 
 def release_orders(listing: DataFrame, released: DataFrame, bucket: str) -> DataFrame:
@@ -180,6 +181,23 @@ def release_orders(listing: DataFrame, released: DataFrame, bucket: str) -> Data
     )
 
 
+def doubtful_releases(records: DataFrame) -> DataFrame:
+    """Released records whose subject has a narrower or withdrawn consent on some other record.
+
+    ``restricted_records`` counts those other records, and ``restriction`` is their commonest consent.
+    """
+    consents = missing_to_null(records.select(SUBJECT_ID, "consent_scope")).dropna()
+    restrictions = (
+        consents.filter(F.col("consent_scope") != GENERAL_CONSENT)
+        .groupBy(SUBJECT_ID, "consent_scope")
+        .count()
+        .groupBy(SUBJECT_ID)
+        .agg(commonest("consent_scope", "count").alias("restriction"), F.sum("count").alias("restricted_records"))
+    )
+    released = blank_to_null(records.filter(is_released()).select(RECORD_ID, GROUP, SUBJECT_ID))
+    return lookup(released, restrictions, [SUBJECT_ID], spread_by=[RECORD_ID])
+
+
 def sample_sheet(listing: DataFrame, records: DataFrame, fields: Sequence[str] = SAMPLE_SHEET_FIELDS) -> DataFrame:
     """One row per pair of read files of a stored record, or per read file that lacks its mate."""
     key = F.col("object_key")
@@ -214,6 +232,38 @@ def size_quantiles(listing: DataFrame, levels: Sequence[int] = (1, 25, 50, 75, 9
     )
 
 
+def undersized_objects(listing: DataFrame, digits_short: int = 3, min_peers: int = 20) -> DataFrame:
+    """Objects that are so much smaller than is usual for their file type that they are probably cut short.
+
+    The file type is the key's last extension, together with the one before it if the last is ``gz``.
+    Sizes are compared by their number of digits, which gives an exact median from a tiny histogram.
+
+    Args:
+        digits_short: How many digits fewer than the type's median make a size suspect.
+        min_peers: File types with fewer objects are not judged.
+    """
+    described = current_objects(listing, [RECORD_ID, "size_bytes"]).withColumns(
+        {
+            "file_type": F.regexp_extract("object_key", r"\.([^./]+(?:\.gz)?)\z", 1),
+            "digits": F.length(F.col("size_bytes").cast("string")),
+        }
+    )
+    sized = materialize(described.filter("size_bytes >= 0 AND file_type != ''"))
+    same_type = Window.partitionBy("file_type")
+    medians = (
+        sized.groupBy("file_type", "digits")
+        .count()
+        .withColumns(
+            {"peers": F.sum("count").over(same_type), "up_to": F.sum("count").over(same_type.orderBy("digits"))}
+        )
+        .filter((F.col("peers") >= min_peers) & (F.col("up_to") * 2 >= F.col("peers")))
+        .groupBy("file_type")
+        .agg(F.min("digits").alias("usual_digits"))
+    )
+    compared = lookup(sized, materialize(medians), ["file_type"], spread_by=OBJECT_ADDRESS)
+    return compared.filter(F.col("digits") <= F.col("usual_digits") - digits_short).drop("digits")
+
+
 def heavy_datasets(listing: DataFrame, min_share: float = 0.001) -> DataFrame:
     """The record ids on at least ``min_share`` of the feed's tagged lines.
 

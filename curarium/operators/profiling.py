@@ -8,14 +8,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curarium.functions import sql
-from curarium.functions.cells import text_array, translate_text
+from curarium.functions.cells import commonest, text_array, translate_text
 from curarium.functions.sql import literal, quote
 from curarium.model import GROUP, MATERIAL_ID, RECORD_ID, SPECIMEN_ID, SUBJECT_ID
-from curarium.operators.columns import blank_to_null, drop_status_columns, to_cells, to_text
+from curarium.operators.columns import (
+    blank_to_null,
+    drop_status_columns,
+    missing_to_null,
+    select_columns,
+    to_cells,
+    to_text,
+)
 from curarium.operators.dictionary import describe_fields
 from curarium.operators.pruning import ZERO
 from curarium.operators.vocabulary import ANNOTATION, categorical_fields, undefined_values
-from curarium.scaling.skew import equi_join
+from curarium.scaling.skew import equi_join, lookup
+from curarium.sources.scratch import materialize
 from curarium.sources.tables import constant_table
 
 CANDIDATE_LEVELS = ("study_id", SUBJECT_ID, SPECIMEN_ID, MATERIAL_ID)
@@ -50,6 +58,32 @@ def column_profile(frame: DataFrame) -> DataFrame:
     )
 
 
+def irregular_formats(records: DataFrame, fields: Sequence[str], min_share: float = 0.9) -> DataFrame:
+    """The rarer formats in fields where one format has at least ``min_share`` of the values.
+
+    A value's format is its text with every run of digits as ``9`` and of letters as ``a``, so that
+    ``2021-03-04`` is ``9-9-9`` and ``3/4/2021`` is ``9/9/9``. Missing values have none.
+    """
+    cells = to_cells(missing_to_null(select_columns(records, fields)), [], fields).dropna()
+    values = cells.groupBy("field_name", "field_value").count()
+    value_format = F.regexp_replace(F.regexp_replace("field_value", r"[\p{L}\p{M}]++", "a"), "[0-9]++", "9")
+    formats = materialize(
+        values.groupBy("field_name", value_format.alias("value_format")).agg(
+            F.sum("count").alias("record_count"), F.min("field_value").alias("example")
+        )
+    )
+    regular_fields = (
+        formats.groupBy("field_name")
+        .agg(
+            commonest("value_format", "record_count").alias("usual_format"),
+            (F.max("record_count") / F.sum("record_count")).alias("usual_share"),
+        )
+        .filter(F.col("usual_share") >= min_share)
+    )
+    compared = lookup(formats, regular_fields, ["field_name"], spread_by=["value_format"])
+    return compared.filter("value_format != usual_format")
+
+
 def field_cardinality(records: DataFrame) -> DataFrame:
     """Estimate each field's number of distinct values, per access group and overall.
 
@@ -117,14 +151,14 @@ def field_levels(records: DataFrame, levels: Sequence[str] = CANDIDATE_LEVELS) -
     clean = blank_to_null(drop_status_columns(records).drop(RECORD_ID))
     fields = clean.columns
     entities = clean.select("*", F.posexplode(F.array(*map(quote, levels))).alias("_level", "_entity"))
-    disagreements = [
+    differs = [
         F.expr(f"IF(count({name}) > 1, min({name}) != max({name}), NULL) AS {name}") for name in map(quote, fields)
     ]
     tallies = [
         F.expr(f"struct(count({name}) AS tested_entities, count_if({name}) AS violating_entities) AS {name}")
         for name in map(quote, fields)
     ]
-    verdicts = entities.dropna(subset=["_entity"]).groupBy("_entity", "_level").agg(*disagreements)
+    verdicts = entities.dropna(subset=["_entity"]).groupBy(F.xxhash64("_entity"), "_entity", "_level").agg(*differs)
     # A row without verdicts for each level keeps the levels that have no entity.
     seeds = constant_table(records.sparkSession, [(place,) for place in range(len(levels))], "_level int")
     return (

@@ -1,7 +1,7 @@
 """Dropping columns that say nothing.
 
 Which columns go depends on the data, so these operators run one aggregation when they are called.
-It takes a single pass however many columns and placeholders there are, and returns one row of counts.
+It takes a single pass however many columns and placeholders there are, and returns one row.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ PROTECTED = "protected"
 ALL_NULL = "all_null"
 PLACEHOLDER = "placeholder"
 
+_NULL, _ORDINARY, _FIRST_PLACEHOLDER = range(3)
+_WORD_BITS = 63
 _NUMBER = re.compile(r"-?[0-9]+(\.[0-9]+)?(e[+-]?[0-9]+)?")
 
 
@@ -34,27 +36,43 @@ def equals_placeholder(field: StructField, placeholder: object) -> str:
     return f"{sql.as_text(field)} = {literal(text.upper() if isinstance(field.dataType, BooleanType) else text)}"
 
 
+def _kinds_present(frame: DataFrame, trash: Sequence[object]) -> list[set[int]]:
+    """For each column, which kinds of cell it has: null, ordinary, or a placeholder by its number.
+
+    Each kind is a bit, and the bits of all rows are combined in as many words as they need.
+    """
+    kinds = range(_FIRST_PLACEHOLDER + len(trash))
+
+    def word(field: StructField, lowest: int) -> str:
+        bits = [f"{1 << (kind - lowest) if 0 <= kind - lowest < _WORD_BITS else 0}L" for kind in kinds]
+        tests = {_NULL: f"{quote(field.name)} IS NULL"}
+        tests |= {kind: equals_placeholder(field, value) for kind, value in enumerate(trash, _FIRST_PLACEHOLDER)}
+        branches = " ".join(f"WHEN {test} THEN {bits[kind]}" for kind, test in tests.items())
+        return f"bit_or(CASE {branches} ELSE {bits[_ORDINARY]} END)"
+
+    profile = frame.selectExpr(*[sql.array(word(f, lowest) for lowest in kinds[::_WORD_BITS]) for f in frame.schema])
+    return [
+        {kind for kind in kinds if (words[kind // _WORD_BITS] or 0) & (1 << (kind % _WORD_BITS))}
+        for words in profile.first() or ()
+    ]
+
+
 def judge_columns(
     frame: DataFrame, trash: Sequence[object] = (), *, require_all: bool = True, keep: Collection[str] = ()
 ) -> dict[str, str]:
     """Give each column a verdict, by the rules of :func:`drop_trash_columns`."""
-    judged = [field for field in frame.schema if field.name not in keep]
-
-    def counters(field: StructField) -> str:
-        matches = [equals_placeholder(field, placeholder) for placeholder in trash]
-        any_match = f"count_if({' OR '.join(matches)})" if matches and not require_all else "0"
-        return sql.array([f"count({quote(field.name)})", any_match, *(f"count_if({match})" for match in matches)])
-
-    row_count, *counts = frame.selectExpr("count(*)", *map(counters, judged)).first()
-    verdicts = {name: PROTECTED if name in keep else KEPT for name in frame.columns}
-    if row_count == 0:
-        return verdicts
-    for field, (filled, any_match, *matches) in zip(judged, counts, strict=True):
-        if filled == 0:
-            verdicts[field.name] = ALL_NULL
-        elif filled in matches or any_match == row_count:
-            verdicts[field.name] = PLACEHOLDER
-    return verdicts
+
+    def verdict(kinds: set[int]) -> str:
+        if not kinds or _ORDINARY in kinds:
+            return KEPT
+        if kinds == {_NULL}:
+            return ALL_NULL
+        may_mix = not require_all and _NULL not in kinds
+        return PLACEHOLDER if may_mix or len(kinds - {_NULL}) == 1 else KEPT
+
+    judged = select_columns(frame, [name for name in frame.columns if name not in keep])
+    verdicts = dict(zip(judged.columns, map(verdict, _kinds_present(judged, trash)), strict=True))
+    return {name: verdicts.get(name, PROTECTED) for name in frame.columns}
 
 
 def surviving_columns(verdicts: Mapping[str, str]) -> list[str]:

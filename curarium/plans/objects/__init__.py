@@ -70,6 +70,11 @@ def release_manifest(
     return manifest.drop(*TRANSFER_RECEIPT)
 
 
+def release_consent_conflicts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Before a release, find the public datasets of subjects whose consent is narrower on another record."""
+    return objects.doubtful_releases(load_registry(spark, data_dir))
+
+
 def build_sample_sheet(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Pair each dataset's read files and add its annotations, as the CSV input of analysis workflows."""
     sheet = objects.sample_sheet(_listing(spark, data_dir), load_registry(spark, data_dir))
@@ -81,6 +86,11 @@ def approx_object_size_quantiles(spark: SparkSession, data_dir: DataDir) -> Data
     return objects.size_quantiles(_listing(spark, data_dir))
 
 
+def truncated_objects(spark: SparkSession, data_dir: DataDir, *, digits_short: int = 3) -> DataFrame:
+    """Find files that are empty or cut short, judging by the usual size of their file type."""
+    return objects.undersized_objects(_listing(spark, data_dir), digits_short)
+
+
 def approx_heavy_datasets(spark: SparkSession, data_dir: DataDir, *, min_share: float = 0.001) -> DataFrame:
     """Find the datasets that flood the inventory feed."""
     return objects.heavy_datasets(_listing(spark, data_dir), min_share)

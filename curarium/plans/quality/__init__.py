@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from curarium.operators import duplicates, profiling
-from curarium.operators.columns import require_columns
+from curarium.operators.columns import drop_status_columns, require_columns
 from curarium.operators.rules import mine_rules, rule_violations
+from curarium.operators.vocabulary import categorical_fields
 from curarium.sources.definitions import load_definitions
 from curarium.sources.registry import load_dictionary, load_registry
 from curarium.sources.tables import DataDir
@@ -33,6 +34,13 @@ def column_profile(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return profiling.column_profile(load_registry(spark, data_dir))
 
 
+def irregular_value_formats(spark: SparkSession, data_dir: DataDir, *, min_share: float = 0.9) -> DataFrame:
+    """Find ids, dates and numbers that break their field's usual format, which the vocabulary cannot check."""
+    records = drop_status_columns(load_registry(spark, data_dir))
+    free_text = records.drop(*categorical_fields(records, load_definitions(spark, data_dir))).columns
+    return profiling.irregular_formats(records, free_text, min_share)
+
+
 def approx_field_cardinality(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimate how many distinct values each field has, per lab and overall."""
     return profiling.field_cardinality(load_registry(spark, data_dir))

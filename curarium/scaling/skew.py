@@ -94,9 +94,10 @@ def lookup(
 ) -> DataFrame:
     """Join rows that may have hot keys to a table that has few rows per key.
 
-    A table within the session's broadcast threshold needs no shuffle. Otherwise the join is salted:
-    the rows of a hot key are dealt into pieces, and the table's rows for that key are repeated for
-    each piece. Other keys join as usual.
+    A table within the session's broadcast threshold needs no shuffle. If instead the rows are that
+    few, the table is first narrowed to their keys, without a shuffle. Then the join is salted: the
+    rows of a hot key are dealt into pieces, and the table's rows for that key are repeated for each
+    piece. Other keys join as usual.
 
     Args:
         spread_by: Columns that tell the rows of one key apart. They decide a row's piece, so a
@@ -107,7 +108,12 @@ def lookup(
     row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
     if mismatched := [key for key in on if row_types[key] != table_types[key]]:
         raise ValueError(f"join columns differ in type between the two tables: {', '.join(mismatched)}")
-    if fits_broadcast(table) or not (load := measure_load(rows if keys_like is None else keys_like, on)).hot_buckets:
+    if fits_broadcast(table):
+        return equi_join(rows, table, on, how, nulls_match=nulls_match)
+    if fits_broadcast(wanted := rows.selectExpr(*map(quote, on))):
+        table = equi_join(table, wanted, on, "left_semi", nulls_match=nulls_match)
+    load = measure_load(rows if keys_like is None else keys_like, on)
+    if not load.hot_buckets:
         return equi_join(rows, table, on, how, nulls_match=nulls_match)
     pieces = load.pieces()
     dealt = rows.withColumn(_SALT, F.pmod(F.expr(_hash(spread_by)), pieces).cast("int"))

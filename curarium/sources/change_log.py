@@ -15,8 +15,10 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curarium.scaling.skew import equi_join
 from curarium.sources.filesystem import commit_folder, committed_folders, escape_glob
 from curarium.sources.tables import constant_table
 from curarium.sources.versions import Version
@@ -65,9 +67,22 @@ class ChangeLog:
         return segments[-1].last + 1 if segments else 0
 
     def changes(self, table: LoggedTable) -> DataFrame:
-        """A table's committed changes, unmerged, for callers that narrow them to some keys first."""
+        """A table's committed changes, unmerged."""
         return self._scan(table, self._segments())
 
+    def changes_for(self, table: LoggedTable, keys: DataFrame) -> DataFrame:
+        """A table's unmerged changes for some keys, each of which the table must have few times per step.
+
+        Files outside the range of the first key column are skipped, so with ids that rise over time
+        a step reads little of the history.
+        """
+        changes = self.changes(table)
+        if self.next_step() == 0:
+            return changes
+        leading = keys.columns[0]
+        lowest, highest = keys.agg(F.min(leading), F.max(leading)).first()
+        return equi_join(changes.filter(F.col(leading).between(lowest, highest)), keys.distinct(), keys.columns, "semi")
+
     def read(self, table: LoggedTable) -> DataFrame:
         """A table as it stands after the last committed step."""
         return table.merge(self.changes(table))

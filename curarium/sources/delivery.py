@@ -111,7 +111,8 @@ class Delivery:
     def pending(self, orders: DataFrame) -> DataFrame:
         """Each destination's last sound order, unless that or a later one has been delivered."""
         winners = latest_by(orders.filter("problem IS NULL").drop("problem"), TRANSFER_DESTINATION, [TRANSFER_ID])
-        delivered = self.log.changes(TAGGED_OBJECTS).select(*OBJECT_ADDRESS, F.col(TRANSFER_ID).alias("_delivered"))
+        earlier = self.log.changes_for(TAGGED_OBJECTS, orders.select(*TRANSFER_DESTINATION).toDF(*OBJECT_ADDRESS))
+        delivered = earlier.select(*OBJECT_ADDRESS, F.col(TRANSFER_ID).alias("_delivered"))
         same_object = [F.col(ordered) == F.col(stored) for ordered, stored in _AS_ADDRESS.items()]
         return winners.join(delivered, [*same_object, F.col("_delivered") >= F.col(TRANSFER_ID)], "left_anti")
 

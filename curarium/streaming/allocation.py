@@ -42,7 +42,8 @@ class AllocationStream(StreamJob):
 
     def apply(self, batch: DataFrame, step: Version) -> None:
         last_number = (self.groups.agg(F.max("highest")).first()[0] or 0) + self.log.read(STUBS).count()
-        answers = number_requests(new_requests(batch, self.read()), self.groups, last_number)
+        answered = self.log.changes_for(ISSUED_IDS, batch.select(REQUEST_ID))
+        answers = number_requests(new_requests(batch, answered), self.groups, last_number)
         step.write(STUBS.name, stub_records(step.write(ISSUED_IDS.name, answers)))
 
     def read(self) -> DataFrame:

@@ -110,7 +110,7 @@ class SubjectAlertStream(StreamJob):
 
     def apply(self, batch: DataFrame, step: Version) -> None:
         arrived = step.write(CURRENT_ROWS.name, latest_rows(batch, [SUBJECT_ID, *SUBJECT.sheet_fields]))
-        earlier = self.log.changes(CURRENT_ROWS).join(arrived, RECORD_ID, "left_semi")
+        earlier = self.log.changes_for(CURRENT_ROWS, arrived.select(RECORD_ID))
         withdrawn = CURRENT_ROWS.merge(earlier).withColumn("records", F.lit(-1))
         current = CURRENT_ROWS.merge(earlier.unionByName(arrived)).withColumn("records", F.lit(1))
         cells = to_cells(withdrawn.unionByName(current), [SUBJECT_ID, "records"], SUBJECT.sheet_fields)
@@ -174,7 +174,8 @@ class UndefinedValueStream(StreamJob):
 
     def apply(self, batch: DataFrame, step: Version) -> None:
         found = undefined_cells(batch, self.definitions, self.fields, [UPLOAD_ROW_ID, SUBMITTED_AT]).distinct()
-        unseen = found.join(self.log.read(UNDEFINED_CELLS), [UPLOAD_ROW_ID, ANNOTATION], "left_anti")
+        seen = self.log.changes_for(UNDEFINED_CELLS, batch.select(UPLOAD_ROW_ID))
+        unseen = found.join(seen, [UPLOAD_ROW_ID, ANNOTATION], "left_anti")
         counts = step.write(UNDEFINED_CELLS.name, unseen).withColumns(
             {"submitted_day": utc_date(SUBMITTED_AT), "row_count": F.lit(1), "first_submitted_at": F.col(SUBMITTED_AT)}
         )

@@ -54,6 +54,11 @@ def test_placeholders_and_names_may_be_any_text(spark):
     assert drop_trash_columns(frame, ["it's \\ ${gone}", "false"]).columns == ["e`f"]
 
 
+def test_there_may_be_many_placeholders(spark):
+    frame = table(spark, "last, mixed, real", ("149", "3", "1"), ("149", "66", "150"))
+    assert drop_trash_columns(frame, range(150)).columns == ["mixed", "real"]
+
+
 def test_a_table_without_rows_keeps_its_columns(leftovers):
     assert drop_empty_columns(leftovers.limit(0)).columns == leftovers.columns
 

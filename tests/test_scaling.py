@@ -45,6 +45,13 @@ def test_a_small_table_is_broadcast_without_salting(spark):
     assert "_salt" not in plan_of(joined)
 
 
+def test_a_large_table_is_narrowed_to_a_few_rows_keys_before_it_is_shuffled(spark):
+    squares = spark.range(3_000_000).selectExpr("id AS key", "id * id AS square")
+    joined = lookup(table(spark, "key bigint", (3,), (3,), (-1,)), squares, ["key"], "left", spread_by=["key"])
+    assert "LeftSemi, BuildRight" in plan_of(joined)
+    assert rows(joined) == bag((3, 9), (3, 9), (-1, None))
+
+
 def test_join_columns_must_have_one_type(spark):
     with pytest.raises(ValueError, match="differ in type"):
         lookup(table(spark, "key int", (1,)), table(spark, "key bigint", (1,)), ["key"], spread_by=["key"])
