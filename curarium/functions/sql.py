@@ -28,6 +28,11 @@ def array(items: Iterable[str], item_type: str | None = None) -> str:
     return f"CAST({built} AS array<{item_type}>)" if item_type else built
 
 
+def count_true(conditions: Iterable[str]) -> str:
+    """How many of the conditions hold. Unlike a chain of additions, this stays shallow for any number of them."""
+    return f"size(array_remove({array((f'IF({condition}, 1, 0)' for condition in conditions), 'int')}, 0))"
+
+
 def empty_as_null(name: str) -> str:
     """A text column with empty text as null."""
     return f"IF({quote(name)} = '', NULL, {quote(name)})"

@@ -3,34 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from itertools import combinations
-from math import comb
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curarium.functions import sql
 from curarium.functions.cells import empty_as_null
-from curarium.functions.sql import quote
 from curarium.model import MATERIAL_ID, RECORD_ID
-from curarium.operators.columns import drop_status_columns
+from curarium.operators.columns import drop_status_columns, to_text
+from curarium.scaling.similarity import similar_pairs
 from curarium.scaling.skew import lookup, tiled_join
 from curarium.sources.scratch import materialize
 
-# Records that share a signature are compared directly if they are at most this many.
-DIRECT_COMPARISON_LIMIT = 32
-# Block signatures are refined until a record would need more of them than this.
-SIGNATURE_LIMIT = 100
 
+def _as_arrays(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return to_text(records).selectExpr(RECORD_ID, f"{sql.array(map(sql.empty_as_null, fields))} AS cells")
 
-def _cells(fields: Sequence[str]) -> Column:
-    cells = ", ".join(f"nullif(CAST({quote(name)} AS STRING), '')" for name in fields)
-    return F.expr(f"array({cells})")
 
-
-def _digest(cells: Column | str) -> Column:
-    """Stands in for a record's content, so that long notes are not shuffled."""
-    return F.unhex(F.sha2(F.to_json(cells), 256))
+def _identical_sets(described: DataFrame) -> DataFrame:
+    """A SHA-256 digest stands in for the cells, so that long notes are not shuffled."""
+    digests = materialize(described.select(RECORD_ID, F.unhex(F.sha2(F.to_json("cells"), 256)).alias("digest")))
+    sets = digests.groupBy("digest").agg(F.min(RECORD_ID).alias("keeper_id"), F.count("*").alias("set_size"))
+    return lookup(digests, sets.filter("set_size > 1"), ["digest"], spread_by=[RECORD_ID]).drop("digest")
 
 
 def duplicate_records(records: DataFrame) -> DataFrame:
@@ -39,10 +33,7 @@ def duplicate_records(records: DataFrame) -> DataFrame:
     Records without an assay material are left out, because unfilled stubs all look alike.
     """
     compared = drop_status_columns(records).drop(RECORD_ID).columns
-    described = records.filter(empty_as_null(MATERIAL_ID).isNotNull())
-    members = materialize(described.select(RECORD_ID, _digest(_cells(compared)).alias("digest")))
-    sets = members.groupBy("digest").agg(F.min(RECORD_ID).alias("keeper_id"), F.count("*").alias("set_size"))
-    return lookup(members, sets.filter("set_size > 1"), ["digest"], spread_by=[RECORD_ID]).drop("digest")
+    return _identical_sets(_as_arrays(records.filter(empty_as_null(MATERIAL_ID).isNotNull()), compared))
 
 
 def near_duplicate_records(
@@ -50,8 +41,8 @@ def near_duplicate_records(
 ) -> DataFrame:
     """Every pair of records whose filled cells have a Jaccard similarity of at least ``threshold``.
 
-    The search is exact. Identical records are searched as one *profile*, and only at the end are
-    similar profiles expanded to the pairs of their records.
+    The search is exact. One record stands in for each set of identical ones, and only at the end
+    are its matches expanded to the whole set.
 
     Args:
         fields: The columns to compare.
@@ -59,110 +50,17 @@ def near_duplicate_records(
     """
     if not 0 < threshold <= 1 or min_filled < 1:
         raise ValueError("threshold must lie in (0, 1] and min_filled must be positive")
-    described = records.select(RECORD_ID, _cells(fields).alias("cells"))
-    described = described.filter(F.size(F.array_compact("cells")) >= min_filled)
-    members = materialize(described.withColumn("profile", _digest("cells")))
-    profiles = materialize(members.select("profile", "cells").distinct())
-
-    similar = _verified(_candidates(profiles, len(fields), threshold), profiles, threshold)
-    repeated = members.groupBy("profile").count().filter("count > 1").select("profile", "profile", F.lit(1.0))
-    pairs = similar.union(repeated)
-    for side in ("left", "right"):
-        side_members = members.select(F.col("profile").alias(side), F.col(RECORD_ID).alias(f"{side}_id"))
-        pairs = tiled_join(materialize(pairs), side_members, [side])
-    return pairs.filter("`left` != `right` OR left_id < right_id").select(
-        F.least("left_id", "right_id").alias("left_id"), F.greatest("left_id", "right_id").alias(
-            "right_id"
-        ), "similarity"
-    )
-
-
-def _candidates(profiles: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Pairs of profiles that include all similar ones.
-
-    Similar profiles differ in at most ``slack`` columns. If the columns are dealt into blocks, they
-    agree on all but ``slack`` of the blocks, and so share a signature. Profiles whose signature is
-    too common to compare directly try again with more blocks, which gives more telling signatures.
-    Those that remain are matched by :func:`_pairs_by_shared_part`.
-    """
-    slack = sum((width - differing) / width >= threshold for differing in range(1, width))
-    found = []
-    for agreeing in (1, 3, 6):
-        blocks = slack + agreeing
-        if blocks > width or comb(blocks, agreeing) > SIGNATURE_LIMIT:
-            break
-        entries = profiles.select("profile", F.explode(_block_signatures(width, blocks, agreeing)).alias("signature"))
-        entries = materialize(entries)
-        sizes = entries.groupBy("signature").count().filter("count > 1")
-        shared = materialize(lookup(entries, sizes, ["signature"], spread_by=["profile"]))
-        is_crowded = F.col("count") > DIRECT_COMPARISON_LIMIT
-        few = shared.filter(~is_crowded).select("signature", "profile")
-        found.append(few.toDF("signature", "left").join(few.toDF("signature", "right"), "signature").drop("signature"))
-        crowded = shared.filter(is_crowded).select("profile")
-        if crowded.isEmpty():
-            return _unordered_pairs(found)
-        profiles = materialize(profiles.join(crowded, "profile", "left_semi"))
-    return _unordered_pairs([*found, _pairs_by_shared_part(profiles, slack, threshold)])
-
-
-def _unordered_pairs(found: Sequence[DataFrame]) -> DataFrame:
-    pairs = reduce(DataFrame.unionByName, found).filter("`left` != `right`")
-    return pairs.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")).distinct()
-
-
-def _block_signatures(width: int, blocks: int, agreeing: int) -> Column:
-    """One hash for each choice of ``agreeing`` blocks. Neighbouring columns go to different blocks."""
-    signatures = []
-    for number, chosen in enumerate(combinations(range(blocks), agreeing)):
-        cells = ", ".join(f"coalesce(cells[{place}], '')" for place in range(width) if place % blocks in chosen)
-        signatures.append(f"xxhash64({number}, {cells})")
-    return F.expr(f"array({', '.join(signatures)})")
-
-
-def _pairs_by_shared_part(profiles: DataFrame, slack: int, threshold: float) -> DataFrame:
-    """Similar pairs, found by leaving out of each profile the cells that its partner might lack.
-
-    Two profiles meet only if what is left of both is equal and large enough, so the join yields no
-    pair that is not a result. Which cells are worth leaving out is settled once per pattern of
-    filled columns.
-    """
-    cells, kept = F.col("cells"), F.size("kept")
-
-    def is_enough(partner_omitted: Column | int) -> Column:
-        return kept / (kept + F.col("omitted") + partner_omitted) >= threshold
-
-    filled = F.filter(F.sequence(F.lit(0), F.size(cells) - 1), lambda place: cells[place].isNotNull())
-    patterned = profiles.withColumn("filled", filled)
-    patterns = patterned.select("filled").distinct()
-    layers = [patterns.selectExpr("filled", "filled AS kept", "0 AS omitted", "-1 AS last")]
-    for _ in range(slack):
-        later = F.explode(F.filter("kept", lambda place: place > F.col("last")))
-        shorter = layers[-1].withColumn("last", later)
-        shorter = shorter.withColumns({"kept": F.array_remove("kept", F.col("last")), "omitted": F.col("omitted") + 1})
-        layers.append(shorter.filter(is_enough(0)))
-    parts = materialize(reduce(DataFrame.unionByName, layers).drop("last"))
-    best_partners = parts.groupBy("kept").agg(F.min("omitted").alias("fewest"))
-    useful = parts.join(best_partners, "kept").filter(is_enough(F.col("fewest")))
-
-    signature = F.xxhash64("kept", F.transform("kept", lambda place: cells[place]))
-    partners = F.filter(F.sequence(F.lit(0), "omitted"), lambda other: (other >= F.col("fewest")) & is_enough(other))
-    entries = materialize(
-        lookup(patterned, useful, ["filled"], spread_by=["profile"]).select(
-            "profile", signature.alias("signature"), "omitted", partners.alias("partners")
-        )
+    filled_count = sql.count_true(f"{sql.quote(name)} != ''" for name in fields)
+    described = _as_arrays(to_text(records).filter(f"{filled_count} >= {min_filled}"), fields)
+    twins = materialize(_identical_sets(described).filter(F.col(RECORD_ID) != F.col("keeper_id")))
+    keepers = described.join(twins, RECORD_ID, "left_anti").withColumnRenamed(RECORD_ID, "id")
+
+    within_sets = twins.selectExpr("keeper_id", "keeper_id", "1.0D", "true").distinct()
+    pairs = similar_pairs(keepers, len(fields), threshold).withColumn("same_set", F.lit(False)).union(within_sets)
+    for side in ("left_id", "right_id"):
+        pairs = materialize(pairs)
+        of_twins = tiled_join(pairs, twins.selectExpr(f"keeper_id AS {side}", RECORD_ID), [side])
+        pairs = pairs.unionByName(of_twins.drop(side).withColumnRenamed(RECORD_ID, side))
+    return pairs.filter("NOT same_set OR left_id < right_id").selectExpr(
+        "least(left_id, right_id) AS left_id", "greatest(left_id, right_id) AS right_id", "similarity"
     )
-    seekers = entries.select(F.col("profile").alias("left"), "signature", F.explode("partners").alias("omitted"))
-    sought = entries.select(F.col("profile").alias("right"), "signature", "omitted")
-    return tiled_join(seekers, sought, ["signature", "omitted"]).select("left", "right")
-
-
-def _verified(candidates: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame:
-    """The candidates that reach the threshold, with their similarity computed on the whole texts."""
-    pairs = candidates = materialize(candidates)
-    for side, other in (("left", "right"), ("right", "left")):
-        described = profiles.toDF(side, f"{side}_cells")
-        pairs = lookup(pairs, described, [side], spread_by=[other], keys_like=candidates)
-    shared = F.size(F.array_compact(F.zip_with("left_cells", "right_cells", lambda a, b: F.when(a == b, True))))
-    filled = F.size(F.array_compact(F.concat("left_cells", "right_cells")))
-    scored = pairs.select("left", "right", (shared / (filled - shared)).alias("similarity"))
-    return scored.filter(F.col("similarity") >= threshold)

@@ -46,11 +46,11 @@ def _merge_cells(paired: DataFrame, erase: Collection[str]) -> DataFrame:
         changes.append(f"{applies} AND {offered} IS DISTINCT FROM {stored}")
         if name in erase:
             erasures.append(f"{applies} AND {offered} IS NULL AND {stored} IS NOT NULL")
-    is_changed = f"array_contains({sql.array(changes, 'boolean')}, true)"
+    is_changed = f"{sql.count_true(changes)} > 0"
     return paired.selectExpr(
         *[cells.get(name, quote(name)) for name in stored_row.columns],
         f"IF(_is_stored, IF({is_changed}, '{UPDATED}', '{UNCHANGED}'), '{INSERTED}') AS {ROW_STATUS}",
-        f"size(array_remove({sql.array(erasures, 'boolean')}, false)) AS {ERASED_CELLS}",
+        f"{sql.count_true(erasures)} AS {ERASED_CELLS}",
     )
 
 

@@ -1,4 +1,7 @@
-"""Reading the CSV inventories under a root folder that has one folder per bucket."""
+"""Reading the CSV inventories under a root folder that has one folder per bucket.
+
+As always in Spark, files and folders whose names start with a dot or an underscore count as hidden.
+"""
 
 from __future__ import annotations
 
