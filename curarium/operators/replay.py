@@ -13,13 +13,16 @@ Values are fetched only at the end, so long texts do not travel along the chains
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curarium.functions import sql
 from curarium.functions.cells import cell_named, text_array
 from curarium.model import RECORD_ID
-from curarium.operators.columns import blank_to_null, select_columns
+from curarium.operators.columns import blank_to_null, replace_columns, select_columns
 from curarium.operators.copies import (
     COPY_ID,
     DESTINATION,
@@ -30,7 +33,7 @@ from curarium.operators.copies import (
     join_both_records,
     with_defaults,
 )
-from curarium.scaling.graphs import find_roots, hops_per_pass
+from curarium.scaling.graphs import find_roots
 from curarium.scaling.ordered import Timeline
 from curarium.scaling.skew import lookup
 from curarium.sources.scratch import materialize
@@ -88,35 +91,53 @@ def _with_previous_write(readers: DataFrame, writers: DataFrame) -> DataFrame:
 def _carrying_a_value(writes: DataFrame) -> DataFrame:
     """The writes whose source cell is filled by the time they run.
 
-    A write carries a value if an earlier write that carries one has filled its source. That rule
-    alone would advance one link of a chain per pass. So each waiting write also watches a write
-    ``upstream`` of it, whose value would reach it, and looks twice as far up on every pass.
+    A write carries a value if an earlier write that carries one has filled its source. Passes apply
+    that rule until nothing changes. Alone it would advance one link of a chain per pass, so each
+    pass also takes two short cuts.
     """
     carrying = writes.filter("has_value")
     waiting = _with_previous_write(writes.filter("NOT has_value"), writes.filter("NOT was_filled"))
     waiting = materialize(waiting.dropna(subset=["previous"]).withColumn("upstream", F.col("previous")))
-    progress = {
-        "has_value": "has_value OR coalesce(upstream_has_value, false)",
-        "upstream": "coalesce(further_up, previous)",
-    }
     before = None
     while (still_waiting := waiting.count()) not in (0, before):
         before = still_waiting
         filled = carrying.groupBy(F.col(DESTINATION).alias(SOURCE), _FIELD).agg(F.min(COPY_ID).alias("filled_by"))
-        informed = lookup(waiting, filled, [SOURCE, _FIELD], "left", spread_by=[COPY_ID])
-        informed = informed.withColumn("has_value", F.expr(f"coalesce(filled_by < {COPY_ID}, false)"))
-        watched = carrying.unionByName(waiting, allowMissingColumns=True).selectExpr(
-            f"{COPY_ID} AS upstream", _FIELD, "has_value AS upstream_has_value", "upstream AS further_up"
-        )
-        for _ in range(hops_per_pass(watched)):
-            informed = lookup(informed, watched, ["upstream", _FIELD], "left", spread_by=[COPY_ID], keys_like=waiting)
-            informed = informed.selectExpr(*[f"{progress.get(name, name)} AS {name}" for name in waiting.columns])
-        known = materialize(informed)
+        jumped = _look_upstream(waiting, carrying)
+        informed = lookup(jumped, filled, [SOURCE, _FIELD], "left", spread_by=[COPY_ID], keys_like=waiting)
+        informed = informed.withColumn("has_value", F.expr(f"(has_value OR filled_by < {COPY_ID}) IS TRUE"))
+        known = materialize(_pass_on_within_slices(informed.drop("filled_by")))
         carrying = carrying.unionByName(known.filter("has_value").drop("previous", "upstream"))
         waiting = known.filter("NOT has_value")
     return carrying
 
 
+def _look_upstream(waiting: DataFrame, carrying: DataFrame) -> DataFrame:
+    """Each waiting write checks one ``upstream`` whose value would reach it, and next looks twice as far."""
+    watched = carrying.unionByName(waiting, allowMissingColumns=True).selectExpr(
+        f"{COPY_ID} AS upstream", _FIELD, "has_value AS upstream_has_value", "upstream AS further_up"
+    )
+    looked = lookup(waiting, watched, ["upstream", _FIELD], "left", spread_by=[COPY_ID])
+    progress = {"has_value": "upstream_has_value IS TRUE", "upstream": "coalesce(further_up, previous)"}
+    return replace_columns(looked, progress).select(waiting.columns)
+
+
+def _pass_on_within_slices(waiting: DataFrame) -> DataFrame:
+    """Give each task a stretch of time, within which it hands values on along paths of any shape."""
+
+    def hand_on(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        filled = set()
+        for batch in batches:
+            carries = []
+            for field, source, destination, known in batch[[_FIELD, SOURCE, DESTINATION, "has_value"]].to_numpy():
+                carries.append(known or (field, source) in filled)
+                if carries[-1]:
+                    filled.add((field, destination))
+            yield batch.assign(has_value=carries)
+
+    in_order = waiting.repartitionByRange(_FIELD, COPY_ID).sortWithinPartitions(_FIELD, COPY_ID)
+    return in_order.mapInPandas(hand_on, waiting.schema)
+
+
 def _taking_effect(carrying: DataFrame) -> DataFrame:
     """Of the writes that carry a value, all that overwrite, and the first into each null cell."""
     first_fills = (

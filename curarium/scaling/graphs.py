@@ -11,14 +11,10 @@ from curarium.scaling.skew import lookup
 from curarium.session import fits_broadcast
 from curarium.sources.scratch import materialize
 
+# Links that are few enough to broadcast are followed this often per pass, as that needs no shuffle.
 BROADCAST_HOPS = 7
 
 
-def hops_per_pass(pointers: DataFrame) -> int:
-    """How often to follow a table of pointers before writing the result: more often if that needs no shuffle."""
-    return BROADCAST_HOPS if fits_broadcast(pointers) else 1
-
-
 def find_roots(links: DataFrame) -> DataFrame:
     """Follow ``(node, parent)`` links, at most one per node, to a node that has no parent.
 
@@ -36,7 +32,7 @@ def find_roots(links: DataFrame) -> DataFrame:
         ancestors = reduce(DataFrame.union, finished, walking).selectExpr(
             "node AS root", "root AS next_root", "steps AS next_steps", "done AS next_done"
         )
-        for _ in range(hops_per_pass(ancestors)):
+        for _ in range(BROADCAST_HOPS if fits_broadcast(ancestors) else 1):
             walking = lookup(walking, ancestors, ["root"], "left", spread_by=["node"]).selectExpr(
                 "node",
                 "parent",

@@ -1,4 +1,5 @@
 import random
+from unittest.mock import Mock
 
 import pytest
 
@@ -79,10 +80,15 @@ def test_replay_of_a_dense_backlog_with_rings_and_mostly_null_cells(spark, dicti
     check_replay(spark, dictionary, records, requests)
 
 
-def test_replay_carries_a_value_along_a_long_chain_in_few_passes(spark, dictionary, monkeypatch):
-    length, passes = 1500, []
-    hops_per_pass = replay.hops_per_pass
-    monkeypatch.setattr(replay, "hops_per_pass", lambda pointers: passes.append(1) or hops_per_pass(pointers))
-    records = [("M0", "g", "a", None, None, None), *[(f"M{n}", *[None] * 5) for n in range(1, length + 1)]]
-    check_replay(spark, dictionary, records, [(n, f"M{n}", f"M{n + 1}", None, n % 7 == 6) for n in range(length)])
-    assert len(passes) <= 13
+@pytest.mark.parametrize(("session", "with_decoys"), [("partitioned", False), ("spark", True)])
+def test_replay_carries_a_value_along_a_long_chain_in_few_passes(
+    request, dictionary, monkeypatch, session, with_decoys
+):
+    length, look_upstream = 1500 if with_decoys else 60, Mock(wraps=replay._look_upstream)
+    monkeypatch.setattr(replay, "_look_upstream", look_upstream)
+    records = [("M0", "g", "a", None, None, None), *[(f"M{n}", *[None] * 5) for n in (-1, *range(1, length + 1))]]
+    chain = [(2 * n, f"M{n}", f"M{n + 1}", None, n % 7 == 6) for n in range(length)]
+    # An empty record is copied into each link just before that link is read.
+    decoys = [(2 * n + 1, "M-1", f"M{n + 1}", None, True) for n in range(length) if with_decoys]
+    check_replay(request.getfixturevalue(session), dictionary, records, chain + decoys)
+    assert look_upstream.call_count <= 6
