@@ -8,6 +8,7 @@ example, which leaves the iterations a table far smaller than the input.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -16,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curarium.model import OBJECT_ADDRESS, RECORD_ID
 from curarium.sources.scratch import materialize
 
 ROW_ROLE = "row_role"
@@ -24,22 +26,52 @@ MAX_ITERATIONS = 30
 # The strength of the pull towards zero weights, in units of one training row.
 PRIOR_STRENGTH = 2.0
 
-# Features are SQL expressions. They are saved with the model, so it can score raw rows.
-ASSAY_TYPE_FEATURES = {
-    "material": "material",
-    "platform": "platform",
-    "material_on_platform": "concat_ws('|', material, platform)",
-    "extraction_kit": "extraction_kit",
-    "reads": "concat_ws('|', read_layout, read_length)",
-}
-STAGE_FEATURES = {
-    "extension": "substring_index(object_key, '.', -1)",
-    "double_extension": r"regexp_extract(substring_index(object_key, '/', -1), r'\.([^.]+\.[^.]+)\z', 1)",
-    "size_magnitude": "floor(log(4, size_bytes))",
-    "has_workflow": "nullif(workflow_id, '') IS NOT NULL",
-    "bucket": "bucket_name",
-    "storage_class": "storage_class",
-}
+
+class LabelTask(NamedTuple):
+    """An annotation to learn.
+
+    Attributes:
+        field: The annotation's column.
+        ids: The columns that identify a row.
+        known: The column with the annotation where it is valid, and null elsewhere.
+        predicted: The name for the prediction.
+        features: SQL expressions by name. They are saved with the model, so it can score raw rows.
+    """
+
+    field: str
+    ids: Sequence[str]
+    known: str
+    predicted: str
+    features: Mapping[str, str]
+
+
+ASSAY_TYPE = LabelTask(
+    field="assay_type",
+    ids=(RECORD_ID,),
+    known="known_type",
+    predicted="predicted_type",
+    features={
+        "material": "material",
+        "platform": "platform",
+        "material_on_platform": "array(material, platform)",
+        "extraction_kit": "extraction_kit",
+        "reads": "array(read_layout, read_length)",
+    },
+)
+STAGE = LabelTask(
+    field="stage",
+    ids=OBJECT_ADDRESS,
+    known="known_stage",
+    predicted="predicted_stage",
+    features={
+        "extension": "substring_index(object_key, '.', -1)",
+        "double_extension": r"regexp_extract(substring_index(object_key, '/', -1), r'\.([^.]+\.[^.]+)\z', 1)",
+        "size_magnitude": "floor(log(4, size_bytes))",
+        "has_workflow": "nullif(workflow_id, '') IS NOT NULL",
+        "bucket": "bucket_name",
+        "storage_class": "storage_class",
+    },
+)
 
 
 def row_role(label: str, is_held_out: Column) -> Column:

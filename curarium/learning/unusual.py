@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from curarium.functions.cells import missing_as_null
 from curarium.functions.sql import literal, quote
 from curarium.model import RECORD_ID
-from curarium.operators.vocabulary import ANNOTATION, VALUE, used_values
+from curarium.operators.columns import to_cells
 from curarium.scaling.ordered import number_rows
+from curarium.scaling.skew import heavy_keys
 from curarium.sources.scratch import materialize
 from curarium.sources.tables import constant_table
 
@@ -57,9 +58,10 @@ class ClashModel:
 
 def _common_values(records: DataFrame, fields: Sequence[str]) -> list[tuple[str, str]]:
     """At most ``1 / COMMON_SHARE`` values per field are collected."""
-    is_common = F.col("record_count") >= max(COMMON_SHARE * records.count(), 2)
-    common = used_values(records, fields).filter(is_common & missing_as_null(VALUE).isNotNull())
-    found = sorted(map(tuple, common.select(ANNOTATION, VALUE).collect()))
+    cells = to_cells(records, [], fields)
+    common = heavy_keys(cells, cells.columns, COMMON_SHARE / max(len(fields), 1)).filter("row_count > 1")
+    usable = common.filter(missing_as_null("field_value").isNotNull())
+    found = sorted(map(tuple, usable.select(cells.columns).collect()))
     per_field = [field for field, _ in found]
     return [(field, value) for field, value in found if 1 < per_field.count(field) <= MAX_CATEGORIES]
 

@@ -7,7 +7,6 @@ dataset can own a large share of all objects, so joins on the record id tag are
 from __future__ import annotations
 
 from collections.abc import Sequence
-from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +17,7 @@ from curarium.functions.identifiers import id_in_key
 from curarium.functions.locations import object_uri
 from curarium.model import GROUP, LISTING_ORDER, OBJECT_ADDRESS, RECORD_ID, SPECIMEN_ID, SUBJECT_ID
 from curarium.operators.columns import blank_to_null, missing_to_null, select_columns
-from curarium.scaling.skew import latest_by, lookup, measure_load
+from curarium.scaling.skew import heavy_keys, latest_by, lookup
 from curarium.sources.scratch import materialize
 
 CATALOG_FIELDS = (GROUP, "study_id", SUBJECT_ID, SPECIMEN_ID, "diagnosis", "tissue", "assay_type")
@@ -90,7 +89,7 @@ def storage_rollup(listing: DataFrame, records: DataFrame) -> DataFrame:
     )
     dimensions = [GROUP, "study_id", "stage"]
     return (
-        per_dataset.join(_annotations(records, [GROUP, "study_id"]), RECORD_ID, "left")
+        _join_by_tag(per_dataset, listing, _annotations(records, [GROUP, "study_id"]), "left")
         .rollup(*dimensions)
         .agg(
             (len(dimensions) - F.bit_count(F.grouping_id())).alias("detail_level"),
@@ -265,13 +264,6 @@ def undersized_objects(listing: DataFrame, digits_short: int = 3, min_peers: int
 
 
 def heavy_datasets(listing: DataFrame, min_share: float = 0.001) -> DataFrame:
-    """The record ids on at least ``min_share`` of the feed's tagged lines.
-
-    A first pass counts lines by hash bucket. A heavy id can only be in a heavy bucket, so the second
-    pass counts just the ids in those, and the long tail of ids is never shuffled.
-    """
+    """The record ids on at least ``min_share`` of the feed's tagged lines, repeats included."""
     tags = listing.select(RECORD_ID).filter(F.col(RECORD_ID) != "")
-    load = measure_load(tags, [RECORD_ID], pieces=ceil(1 / min_share) + 1)
-    counted = tags.filter(load.is_hot()).groupBy(RECORD_ID).agg(F.count("*").alias("line_estimate"))
-    heavy = counted.filter(F.col("line_estimate") / max(load.row_count, 1) >= min_share)
-    return heavy.withColumn("total_lines", F.lit(load.row_count).cast("bigint"))
+    return heavy_keys(tags, [RECORD_ID], min_share).toDF(RECORD_ID, "line_estimate", "total_lines")

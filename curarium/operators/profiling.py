@@ -29,6 +29,8 @@ from curarium.sources.tables import constant_table
 CANDIDATE_LEVELS = ("study_id", SUBJECT_ID, SPECIMEN_ID, MATERIAL_ID)
 # A sketch with 2**14 registers takes 8 KB and has a standard error of 0.8%.
 SKETCH_PRECISION = 14
+# The tasks' sketches are merged as a tree, so that no one task receives those of a whole group.
+SKETCH_MERGE_BRANCHES = 1024
 
 
 def column_profile(frame: DataFrame) -> DataFrame:
@@ -95,9 +97,11 @@ def field_cardinality(records: DataFrame) -> DataFrame:
         F.expr(f"struct(count({name}) AS filled_count, hll_sketch_agg({name}, {SKETCH_PRECISION}) AS sketch) AS {name}")
         for name in map(quote, fields)
     ]
-    per_group = clean.groupBy(GROUP).agg(*summaries).unpivot(GROUP, None, "field_name", "summary")
+    branch = (F.spark_partition_id() % SKETCH_MERGE_BRANCHES).alias("_branch")
+    per_branch = clean.groupBy(GROUP, branch).agg(*summaries)
+    sketches = per_branch.drop("_branch").unpivot(GROUP, None, "field_name", "summary")
     return (
-        per_group.groupingSets([["field_name", GROUP], ["field_name"]], GROUP, "field_name")
+        sketches.groupingSets([["field_name", GROUP], ["field_name"]], GROUP, "field_name")
         .agg(
             F.when(F.grouping(GROUP) == 1, "all").otherwise("group").alias("count_scope"),
             F.sum("summary.filled_count").alias("filled_count"),

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curarium.learning import labels, linkage, unusual
 from curarium.learning.labels import ROW_ROLE
-from curarium.model import ANNOTATION_TYPES, OBJECT_ADDRESS, RECORD_ID
+from curarium.model import ANNOTATION_TYPES, RECORD_ID
 from curarium.operators.dictionary import field_names
 from curarium.operators.objects import current_objects
 from curarium.operators.vocabulary import ANNOTATION, VALUE
@@ -23,18 +21,17 @@ from curarium.sources.versions import new_version
 STAGES = ("raw", "processed", "analysis", "report")
 
 
-def _suggest_labels(
-    rows: DataFrame, out_dir: str | None, ids: Sequence[str], label: str, predicted: str, features: Mapping[str, str]
-) -> DataFrame:
-    """Train, and write the model, all predictions, the test accuracy and the suggestions for unlabelled rows."""
-    model = labels.train_classifier(rows, label, features)
+def _suggest_labels(rows: DataFrame, out_dir: str | None, task: labels.LabelTask) -> DataFrame:
+    """Train, and write the model, all predictions, the test accuracy and a patch for the unlabelled rows."""
+    model = labels.train_classifier(rows, task.known, task.features)
     with new_version(rows.sparkSession, out_dir) as version:
         if model is not None:
             model.save(f"{version.path}/model")
-        predictions = version.write("predictions", labels.classify(rows, model, [*ids, label, ROW_ROLE], predicted))
-        version.write("accuracy", labels.held_out_accuracy(predictions, label, predicted))
-        unlabelled = predictions.filter(F.col(label).isNull() & F.col(predicted).isNotNull())
-        version.write("suggestions", unlabelled.select(*ids, predicted, "confidence"))
+        classified = labels.classify(rows, model, [*task.ids, task.known, ROW_ROLE], task.predicted)
+        predictions = version.write("predictions", classified)
+        version.write("accuracy", labels.held_out_accuracy(predictions, task.known, task.predicted))
+        unlabelled = predictions.filter(F.col(task.known).isNull()).withColumnRenamed(task.predicted, task.field)
+        version.write("suggestions", unlabelled.select(*task.ids, task.field, "confidence").dropna())
     return predictions
 
 
@@ -47,7 +44,7 @@ def impute_assay_type(spark: SparkSession, data_dir: DataDir, out_dir: str | Non
     classes = definitions.select(F.col(VALUE).alias("assay_type"), F.col(VALUE).alias("known_type")).distinct()
     labelled = lookup(load_registry(spark, data_dir), classes, ["assay_type"], "left", spread_by=[RECORD_ID])
     rows = labelled.withColumn(ROW_ROLE, labels.row_role("known_type", F.col(RECORD_ID).substr(-1, 1).isin("0", "5")))
-    return _suggest_labels(rows, out_dir, [RECORD_ID], "known_type", "predicted_type", labels.ASSAY_TYPE_FEATURES)
+    return _suggest_labels(rows, out_dir, labels.ASSAY_TYPE)
 
 
 def predict_object_stage(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
@@ -59,7 +56,7 @@ def predict_object_stage(spark: SparkSession, data_dir: DataDir, out_dir: str |
     objects = current_objects(listing, ["line_id", "stage", "size_bytes", "workflow_id", "storage_class"])
     labelled = objects.withColumn("known_stage", F.when(F.col("stage").isin(*STAGES), F.col("stage")))
     rows = materialize(labelled.withColumn(ROW_ROLE, labels.row_role("known_stage", F.col("line_id") % 5 == 0)))
-    return _suggest_labels(rows, out_dir, OBJECT_ADDRESS, "known_stage", "predicted_stage", labels.STAGE_FEATURES)
+    return _suggest_labels(rows, out_dir, labels.STAGE)
 
 
 def score_unusual_records(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,9 @@ from curarium.session import fits_broadcast, shuffle_partitions
 from curarium.sources.scratch import materialize
 
 PIECES_PER_PARTITION = 4
-BUCKETS_PER_PIECE = 16
+# Keys on fewer than one in this many rows are not looked for, which keeps each task's counters few.
+FINEST_SHARE = 4096
+BUCKETS_PER_SHARE = 16
 TILE_ROWS = 512
 _SALT = "_salt"
 
@@ -57,21 +60,34 @@ class KeyLoad:
         return self.pieces() > 1
 
 
-def measure_load(rows: DataFrame, keys: Sequence[str], pieces: int | None = None) -> KeyLoad:
-    """Find the keys that are on more than one in ``pieces`` rows, in one pass over the key columns.
+def measure_load(rows: DataFrame, keys: Sequence[str], one_in: int | None = None) -> KeyLoad:
+    """Find the keys that are on more than one in ``one_in`` rows, in one pass over the key columns.
 
-    By default that is a fraction of a shuffle partition. Fewer than ``pieces`` buckets can be so
+    By default that is a fraction of a shuffle partition. Fewer than ``one_in`` buckets can be so
     full, which bounds what is collected.
     """
-    pieces = pieces or piece_count(rows.sparkSession)
-    bucket_count = BUCKETS_PER_PIECE * pieces
+    pieces = max(piece_count(rows.sparkSession), one_in or 0)
+    one_in = one_in or min(pieces, FINEST_SHARE)
+    bucket_count = BUCKETS_PER_SHARE * one_in
     counts = rows.selectExpr(f"pmod({_hash(keys)}, {bucket_count}) AS bucket").rollup("bucket").count()
-    fullest = dict(counts.orderBy(F.desc("count")).take(pieces + 1))
+    fullest = dict(counts.orderBy(F.desc("count")).take(one_in + 1))
     total = fullest.pop(None, 0)
-    hot = {bucket: count * pieces // total + 1 for bucket, count in fullest.items() if count * pieces > total}
+    hot = {bucket: count * pieces // total + 1 for bucket, count in fullest.items() if count * one_in > total}
     return KeyLoad(keys, total, bucket_count, hot)
 
 
+def heavy_keys(rows: DataFrame, keys: Sequence[str], min_share: float) -> DataFrame:
+    """The keys on at least ``min_share`` of the rows, with their exact ``row_count`` and the ``total_rows``.
+
+    A heavy key can only be in a heavy hash bucket. A second pass counts just the keys in those, so
+    the long tail of keys is never shuffled.
+    """
+    load = measure_load(rows, keys, one_in=ceil(1 / min_share) + 1)
+    counted = rows.filter(load.is_hot()).groupBy(*map(quote, keys)).agg(F.count("*").alias("row_count"))
+    heavy = counted.filter(F.col("row_count") / max(load.row_count, 1) >= min_share)
+    return heavy.withColumn("total_rows", F.lit(load.row_count).cast("bigint"))
+
+
 def equi_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", *, nulls_match: bool = False
 ) -> DataFrame:

@@ -25,6 +25,7 @@ from curarium.sources.filesystem import qualify
 CHUNK_BYTES = 8 * 1024 * 1024
 # Requests to a remote store mostly wait, so each task keeps a few under way.
 REQUESTS_PER_TASK = 4
+FOLDERLESS_SYSTEMS = ("s3", "gcs")
 
 
 class Fingerprint(NamedTuple):
@@ -113,8 +114,9 @@ class StoreClient:
     def write(self, bucket: str, key: str, chunks: Iterable[bytes]) -> Fingerprint:
         """Write an object, which appears in the store only when it is whole."""
         target, unfinished = self.path(bucket, key), posixpath.join(self.staging, uuid.uuid4().hex)
-        for folder in (self.staging, posixpath.dirname(target)):
-            self.system.create_dir(folder)
+        if self.system.type_name not in FOLDERLESS_SYSTEMS:
+            self.system.create_dir(self.staging)
+            self.system.create_dir(posixpath.dirname(target))
         try:
             with self.system.open_output_stream(unfinished, compression=None) as file:
                 written = _drain(chunks, file.write)

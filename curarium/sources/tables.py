@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from os import PathLike
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +13,13 @@ from pyspark.sql.types import StructType
 from curarium.sources.filesystem import escape_glob, exists
 from curarium.sources.versions import CSV_OPTIONS
 
-DataDir = str | Sequence[str]
+DataDir = str | PathLike | Sequence[str | PathLike]
 """A folder of tables, or several folders, of which the first that has a table supplies it."""
 
 
 def find_table(spark: SparkSession, data_dir: DataDir, name: str, formats: Sequence[str] = ("parquet",)) -> str | None:
     """The path of a table, or ``None`` if no data folder has it."""
-    folders = [data_dir] if isinstance(data_dir, str) else data_dir
+    folders = [data_dir] if isinstance(data_dir, str | PathLike) else data_dir
     paths = (f"{folder}/{name}.{kind}" for folder in folders for kind in formats)
     return next((path for path in paths if exists(spark, path)), None)
 
