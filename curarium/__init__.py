@@ -13,11 +13,11 @@ from curarium.operators.consistency import find_frame_conflicts, find_record_con
 from curarium.operators.copies import copy_annotations
 from curarium.operators.dictionary import list_fields, select_fields
 from curarium.operators.extract import extract_records, filter_groups
-from curarium.operators.identifiers import allocate_ids, available_ids
+from curarium.operators.identifiers import allocate_ids, available_ids, stub_records
 from curarium.operators.pruning import drop_empty_columns, drop_trash_columns
 from curarium.operators.transfers import plan_transfers
 from curarium.operators.uploads import validate_upload
-from curarium.operators.upsert import upsert_records
+from curarium.operators.upsert import apply_cell_changes, upsert_records
 from curarium.operators.vocabulary import merge_definitions, undefined_annotations, unused_annotations, used_values
 from curarium.session import build_session
 from curarium.sources.definitions import read_definitions
@@ -25,12 +25,13 @@ from curarium.sources.delivery import copy_and_tag
 from curarium.sources.inventories import read_object_listing, read_object_summary
 from curarium.sources.object_store import ObjectStore
 from curarium.sources.registry import read_dictionary, read_records
-from curarium.sources.versions import latest_version
+from curarium.sources.versions import latest_version, publish
 
 __all__ = [
     "Level",
     "ObjectStore",
     "allocate_ids",
+    "apply_cell_changes",
     "available_ids",
     "blank_to_null",
     "build_session",
@@ -47,12 +48,14 @@ __all__ = [
     "merge_definitions",
     "null_to_blank",
     "plan_transfers",
+    "publish",
     "read_definitions",
     "read_dictionary",
     "read_object_listing",
     "read_object_summary",
     "read_records",
     "select_fields",
+    "stub_records",
     "undefined_annotations",
     "unused_annotations",
     "upsert_records",

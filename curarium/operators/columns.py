@@ -97,9 +97,13 @@ def to_cells(
     return wide.unpivot(stand_ins, None, name, value).toDF(*ids, name, value)
 
 
-def from_cells(cells: DataFrame, key: str, fields: Sequence[str], value: str) -> DataFrame:
-    """One row per key from cells that name each key and field once. Absent cells are null."""
+def gather_cells(cells: DataFrame, key: str, value: str) -> DataFrame:
+    """One row per key with the map ``_cells``, from cells that name each key and field once."""
     # A key has at most one cell per field, so the list is no longer than the table is wide.
-    by_field = F.map_from_entries(F.collect_list(F.struct("field_name", value)))
-    gathered = cells.groupBy(key).agg(by_field.alias("_cells"))
+    return cells.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("field_name", value))).alias("_cells"))
+
+
+def from_cells(cells: DataFrame, key: str, fields: Sequence[str], value: str) -> DataFrame:
+    """The inverse of :func:`to_cells`. Absent cells are null."""
+    gathered = gather_cells(cells, key, value)
     return gathered.selectExpr(key, *[f"_cells[{literal(field)}] AS {quote(field)}" for field in fields])

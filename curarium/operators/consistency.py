@@ -26,7 +26,7 @@ from curarium.operators.columns import (
 )
 from curarium.operators.dictionary import describe_fields, field_names
 from curarium.operators.pruning import drop_trash_columns
-from curarium.scaling.skew import lookup
+from curarium.scaling.skew import lookup, narrow
 from curarium.sources.scratch import materialize
 
 VARIANT_COUNT = "variant_count"
@@ -144,26 +144,26 @@ def conflicting_fields(records: DataFrame, dictionary: DataFrame, levels: Sequen
     )
 
 
-def _entity_cells(frame: DataFrame, level: Level, fields: Sequence[str], ids: Sequence[str]) -> DataFrame:
-    located = frame.withColumns({"entity_level": F.lit(level.key), "entity_id": col(level.key).cast("string")})
-    return to_cells(located, [*ids, "entity_level", "entity_id"], fields)
+def _filled_cells(frame: DataFrame, level: Level, fields: Sequence[str], ids: Sequence[str] = ()) -> DataFrame:
+    """The cells that are filled in on rows that have the level's id."""
+    clean = missing_to_null(select_columns(frame, [*ids, level.key, *fields]))
+    located = clean.withColumns({"entity_level": F.lit(level.key), "entity_id": col(level.key).cast("string")})
+    return to_cells(located, [*ids, "entity_level", "entity_id"], fields).dropna()
 
 
 def contradicted_uploads(uploads: DataFrame, records: DataFrame, levels: Sequence[Level] = LEVELS) -> DataFrame:
     """Uploaded cells whose entity has stored values for the field, none of which is the uploaded one."""
+    require_columns(uploads, [level.key for level in levels], "the upload")
     shared = set(uploads.columns) & set(records.columns)
-
-    def filled_cells(frame: DataFrame, ids: Sequence[str]) -> DataFrame:
-        clean = missing_to_null(require_columns(frame, [level.key for level in levels], "the table to check"))
-        per_level = [
-            _entity_cells(clean, level, [name for name in (*level.aliases, *level.sheet_fields) if name in shared], ids)
-            for level in levels
-        ]
-        return reduce(DataFrame.unionByName, per_level).dropna(subset=["entity_id", "field_value"])
+    claims, facts = [], []
+    for level in levels:
+        fields = [name for name in (*level.aliases, *level.sheet_fields) if name in shared]
+        claims.append(_filled_cells(uploads, level, fields, [UPLOAD_ROW_ID]))
+        facts.append(_filled_cells(narrow(records, uploads.select(level.key)), level, fields))
 
     cell = ["entity_level", "entity_id", "field_name"]
-    uploaded = materialize(filled_cells(uploads, [UPLOAD_ROW_ID]).distinct())
-    stored = filled_cells(records, []).distinct()
+    uploaded = materialize(reduce(DataFrame.union, claims).distinct())
+    stored = reduce(DataFrame.union, facts).distinct()
     summary = stored.groupBy(*cell).agg(
         F.min("field_value").alias("stored_value"), F.count("*").alias("stored_variants")
     )

@@ -16,7 +16,7 @@ from curarium.model import ANNOTATION_TYPES, DEFAULT_ANNOTATION_TYPES, GROUP, ID
 from curarium.operators.columns import blank_to_null, require_columns, select_columns, to_cells
 from curarium.operators.dictionary import describe_fields
 from curarium.scaling.graphs import find_roots
-from curarium.scaling.skew import lookup
+from curarium.scaling.skew import lookup, narrow
 
 COPY_ID = "copy_id"
 SOURCE = "copy_from"
@@ -95,7 +95,7 @@ def copy_annotations(
     Filling changes only null cells: each takes the value of the earliest request whose source has
     one. Overwriting gives each cell the ``patch_value`` of the latest request, unless that is null.
     ``copied_from`` names the source. Requests for unknown records have no effect; use
-    :func:`screen_requests` to report them.
+    :func:`screen_requests` to report them, and ``apply_cell_changes`` to get the edited registry.
     """
     copyable = CopyableFields.of(records, dictionary)
     stored = blank_to_null(select_columns(records, [RECORD_ID, *copyable.names]))
@@ -108,7 +108,7 @@ def copy_annotations(
     decided = (
         offers.groupBy(F.col(DESTINATION).alias(RECORD_ID), "field_name")
         .agg(winner.alias("_winner"))
-        .join(stored, RECORD_ID)
+        .join(narrow(stored, requests.select(DESTINATION).toDF(RECORD_ID)), RECORD_ID)
         .select(RECORD_ID, "field_name", cell_named("field_name", copyable.names).alias("old_value"), "_winner.*")
     )
     if overwrite:

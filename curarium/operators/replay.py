@@ -35,7 +35,7 @@ from curarium.operators.copies import (
 )
 from curarium.scaling.graphs import find_roots
 from curarium.scaling.ordered import Timeline
-from curarium.scaling.skew import lookup
+from curarium.scaling.skew import lookup, narrow
 from curarium.sources.scratch import materialize
 
 _FIELD = "field_name"
@@ -54,7 +54,7 @@ def replay_copies(requests: DataFrame, records: DataFrame, dictionary: DataFrame
     sourced = lookup(origins, stored.withColumnRenamed(RECORD_ID, "origin"), ["origin"], spread_by=[RECORD_ID])
     changes = (
         sourced.select(RECORD_ID, _FIELD, value.alias("new_value"))
-        .join(stored, RECORD_ID)
+        .join(narrow(stored, origins.select(RECORD_ID)), RECORD_ID)
         .select(RECORD_ID, _FIELD, value.alias("old_value"), "new_value")
         .filter("old_value IS DISTINCT FROM new_value")
     )

@@ -25,7 +25,7 @@ from curarium.model import (
 from curarium.operators.columns import require_columns, select_columns
 from curarium.operators.objects import current_objects
 from curarium.scaling.ordered import Timeline
-from curarium.scaling.skew import equi_join, latest_by, lookup
+from curarium.scaling.skew import equi_join, latest_by, lookup, narrow
 from curarium.sources.scratch import materialize
 
 
@@ -63,7 +63,8 @@ def verify_transfers(manifest: DataFrame, sources: DataFrame, listing: DataFrame
     orders = latest_by(complete, TRANSFER_DESTINATION, [TRANSFER_ID])
     originals = sources.select(*OBJECT_ADDRESS, "size_bytes", "content_md5")
     originals = originals.toDF(*TRANSFER_SOURCE, "source_bytes", "_md5")
-    copies = current_objects(listing, ["size_bytes", "etag", RECORD_ID, "line_id"])
+    awaited = narrow(listing, complete.select(*TRANSFER_DESTINATION).toDF(*OBJECT_ADDRESS))
+    copies = current_objects(awaited, ["size_bytes", "etag", RECORD_ID, "line_id"])
     copies = copies.toDF(*TRANSFER_DESTINATION, "listed_bytes", "_etag", "_tag", "_line_id")
 
     listed = equi_join(orders, copies, TRANSFER_DESTINATION, "left")

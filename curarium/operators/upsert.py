@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from curarium.functions import sql
 from curarium.functions.sql import quote
 from curarium.model import RECORD_ID
-from curarium.operators.columns import from_cells, require_columns, text_columns
+from curarium.operators.columns import gather_cells, replace_columns, require_columns, text_columns
 from curarium.scaling.skew import equi_join
 from curarium.session import fits_broadcast
 
@@ -69,10 +69,10 @@ def apply_patch(records: DataFrame, patch: DataFrame, erase: Collection[str] = (
 
 
 def apply_cell_changes(records: DataFrame, cells: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The registry with stored cells of ``fields`` taken from their ``old_value`` to their ``new_value``."""
-    patch = from_cells(cells.filter("old_value IS DISTINCT FROM new_value"), RECORD_ID, fields, "new_value")
-    stored = records.withColumn("_is_stored", F.lit(True))
-    return _merge_cells(equi_join(stored, _packed(patch, records), [RECORD_ID], "left"), erase=())
+    """The registry with stored cells of ``fields`` taken from ``old_value`` to ``new_value``, unless that is null."""
+    patch = gather_cells(cells.filter("old_value IS DISTINCT FROM new_value"), RECORD_ID, "new_value")
+    edited = {name: f"coalesce(_cells[{sql.literal(name)}], {quote(name)})" for name in fields}
+    return replace_columns(equi_join(records, patch, [RECORD_ID], "left"), edited).drop("_cells")
 
 
 def upsert_records(records: DataFrame, patch: DataFrame, *, nulls_overwrite: bool = False) -> DataFrame:

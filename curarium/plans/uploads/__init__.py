@@ -43,7 +43,7 @@ def upsert_uploads(spark: SparkSession, data_dir: DataDir, out_dir: str | None =
     with each record's ``row_status``.
     """
     records, sheets = load_registry(spark, data_dir), read_table(spark, data_dir, UPLOADS_TABLE)
-    patch = materialize(uploads.latest_cells(sheets, uploads.shared_fields(sheets, records)))
+    patch = uploads.latest_cells(sheets, uploads.shared_fields(sheets, records))
     with new_version(spark, out_dir) as version:
         merged = version.write(REGISTRY_TABLE, apply_patch(records, patch))
         rejected = version.write("quarantine", uploads.rows_without_id(sheets))
@@ -78,7 +78,7 @@ def gated_upload_ingest(spark: SparkSession, data_dir: DataDir, out_dir: str | N
     records, sheets = load_registry(spark, data_dir), uploads.require_upload(read_table(spark, data_dir, UPLOADS_TABLE))
     screened = materialize(uploads.screen_uploads(sheets, records, load_definitions(spark, data_dir)))
     is_accepted = F.col("verdict") == uploads.ACCEPTED
-    patch = materialize(uploads.latest_cells(screened.filter(is_accepted), uploads.shared_fields(sheets, records)))
+    patch = uploads.latest_cells(screened.filter(is_accepted), uploads.shared_fields(sheets, records))
     with new_version(spark, out_dir) as version:
         version.write(REGISTRY_TABLE, apply_patch(records, patch))
         version.write("quarantine", screened.filter(~is_accepted))

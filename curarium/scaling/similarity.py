@@ -37,14 +37,12 @@ def similar_pairs(rows: DataFrame, width: int, threshold: float) -> DataFrame:
     """
     marks = sql.array(f"IF(cells[{place}] IS NULL, 0L, xxhash64({place}, cells[{place}]))" for place in range(width))
     pairs = candidates = materialize(_candidates(rows.selectExpr("id", f"{marks} AS marks"), width, threshold))
-    size = sql.count_true(f"cells[{place}] IS NOT NULL" for place in range(width))
+    as_set = "array_compact(transform(cells, (cell, place) -> concat(place, ':', cell)))"
     for side, other in (("left", "right"), ("right", "left")):
-        described = rows.selectExpr(f"id AS {side}_id", f"cells AS {side}_cells", f"{size} AS {side}_size")
+        described = rows.selectExpr(f"id AS {side}_id", f"{as_set} AS {side}_set")
         pairs = lookup(pairs, described, [f"{side}_id"], spread_by=[f"{other}_id"], keys_like=candidates)
-    shared = sql.count_true(f"left_cells[{place}] = right_cells[{place}]" for place in range(width))
-    scored = pairs.withColumn("shared", F.expr(shared)).selectExpr(
-        "left_id", "right_id", "shared / (left_size + right_size - shared) AS similarity"
-    )
+    similarity = F.size(F.array_intersect("left_set", "right_set")) / F.size(F.array_union("left_set", "right_set"))
+    scored = pairs.select("left_id", "right_id", similarity.alias("similarity"))
     return scored.filter(F.col("similarity") >= threshold)
 
 
@@ -53,7 +51,7 @@ def _candidates(marked: DataFrame, width: int, threshold: float) -> DataFrame:
     attempts = [n for n in AGREEING_BLOCKS if slack + n <= width and comb(slack + n, n) <= SIGNATURE_LIMIT]
     found = []
     for agreeing in attempts:
-        shared = _with_sharers(_block_signatures(marked, width, slack + agreeing, agreeing))
+        shared = _with_sharers(_block_signatures(marked, width, slack + agreeing, slack))
         is_crowded = F.col("sharers") > DIRECT_COMPARISON_LIMIT
         few = shared.filter(~is_crowded).select("signature", "id")
         found.append(few.toDF("signature", "left_id").join(few.toDF("signature", "right_id"), "signature"))
@@ -67,15 +65,18 @@ def _candidates(marked: DataFrame, width: int, threshold: float) -> DataFrame:
     return reduce(DataFrame.union, ordered).toDF("left_id", "right_id").filter("left_id != right_id").distinct()
 
 
-def _block_signatures(marked: DataFrame, width: int, blocks: int, agreeing: int) -> DataFrame:
-    """One signature for each choice of ``agreeing`` blocks. Neighbouring columns go to different blocks."""
-    block_marks = [" ^ ".join(f"marks[{place}]" for place in range(block, width, blocks)) for block in range(blocks)]
-    signatures = [
-        " ^ ".join([str(number), *(f"blocks[{block}]" for block in chosen)])
-        for number, chosen in enumerate(combinations(range(blocks), agreeing))
-    ]
-    with_blocks = marked.selectExpr("id", f"{sql.array(block_marks)} AS blocks")
-    return with_blocks.selectExpr("id", f"explode({sql.array(signatures)}) AS signature")
+def _block_signatures(marked: DataFrame, width: int, block_count: int, slack: int) -> DataFrame:
+    """One signature for each way to leave out ``slack`` blocks. Neighbouring columns go to different blocks."""
+    blocks = {
+        f"block_{first}": " ^ ".join(f"marks[{place}]" for place in range(first, width, block_count))
+        for first in range(block_count)
+    }
+    signatures = [" ^ ".join(["whole", *left_out, str(n)]) for n, left_out in enumerate(combinations(blocks, slack))]
+    return (
+        marked.selectExpr("id", *[f"coalesce({marks}, 0L) AS {name}" for name, marks in blocks.items()])
+        .withColumn("whole", F.expr(" ^ ".join(blocks)))
+        .selectExpr("id", f"explode({sql.array(signatures)}) AS signature")
+    )
 
 
 def _with_sharers(entries: DataFrame) -> DataFrame:

@@ -98,6 +98,14 @@ def equi_join(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def narrow(table: DataFrame, keys: DataFrame, *, nulls_match: bool = False) -> DataFrame:
+    """Before a shuffle, drop the rows that ``keys`` does not ask for, if the keys are few enough to broadcast.
+
+    This only saves work: with more keys the table is returned whole.
+    """
+    return equi_join(table, keys, keys.columns, "left_semi", nulls_match=nulls_match) if fits_broadcast(keys) else table
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -126,8 +134,7 @@ def lookup(
         raise ValueError(f"join columns differ in type between the two tables: {', '.join(mismatched)}")
     if fits_broadcast(table):
         return equi_join(rows, table, on, how, nulls_match=nulls_match)
-    if fits_broadcast(wanted := rows.selectExpr(*map(quote, on))):
-        table = equi_join(table, wanted, on, "left_semi", nulls_match=nulls_match)
+    table = narrow(table, rows.selectExpr(*map(quote, on)), nulls_match=nulls_match)
     load = measure_load(rows if keys_like is None else keys_like, on)
     if not load.hot_buckets:
         return equi_join(rows, table, on, how, nulls_match=nulls_match)

@@ -1,4 +1,4 @@
-"""Reading and writing stored objects from Spark tasks. Contents are streamed, never shuffled."""
+"""Reading and writing stored objects from Spark tasks. Contents are streamed in chunks."""
 
 from __future__ import annotations
 

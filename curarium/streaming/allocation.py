@@ -36,12 +36,13 @@ class AllocationStream(StreamJob):
         super().__init__(spark, out_dir, [ISSUED_IDS, STUBS])
         self.seed = seeded_registry(spark, out_dir, records)
         self.groups = publish_once(highest_numbers(self.seed), f"{out_dir}/groups", "groups")
+        self.highest_seeded = self.groups.agg(F.max("highest")).first()[0] or 0
 
     def stream(self, feed_dir: str) -> DataFrame:
         return ID_REQUESTS.read(self.spark, feed_dir).select(REQUEST_ID, GROUP)
 
     def apply(self, batch: DataFrame, step: Version) -> None:
-        last_number = (self.groups.agg(F.max("highest")).first()[0] or 0) + self.log.read(STUBS).count()
+        last_number = self.highest_seeded + self.log.read(STUBS).count()
         answered = self.log.changes_for(ISSUED_IDS, batch.select(REQUEST_ID))
         answers = number_requests(new_requests(batch, answered), self.groups, last_number)
         step.write(STUBS.name, stub_records(step.write(ISSUED_IDS.name, answers)))

@@ -47,8 +47,11 @@ class StreamJob(ABC):
         self.start(feed_dir).awaitTermination()
 
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id < self.log.next_step():
+        expected = self.log.next_step()
+        if batch_id == expected - 1:
             # Spark repeats a batch if the job was stopped after the log's commit and before its own.
             return
+        if batch_id != expected:
+            raise RuntimeError(f"the checkpoint in {self.out_dir} is at batch {batch_id}, but the tables at {expected}")
         with scratch_scope(self.spark), self.log.step(batch_id) as step:
             self.apply(batch, step)

@@ -1,6 +1,8 @@
+import shutil
+
 import pytest
 
-from curarium import cli, latest_version
+from curarium import ObjectStore, cli, latest_version
 
 
 @pytest.fixture(autouse=True)
@@ -30,3 +32,24 @@ def test_refused_input_ends_with_a_message(sample_dir, tmp_path, capsys):
     messages = capsys.readouterr().err
     assert "unknown level 'study'" in messages
     assert "no table registry_records" in messages
+
+
+def test_a_streaming_job_catches_up_and_returns(sample_dir, tmp_path, capsys):
+    feed = tmp_path / "feeds" / "object_listing"
+    feed.mkdir(parents=True)
+    shutil.copyfile(sample_dir / "object_listing.parquet", feed / "first.parquet")
+    assert cli.main(["stream_object_catalog", "--feed-dir", str(feed.parent), "--out-dir", str(tmp_path / "out")]) == 0
+    assert "vault-main" in capsys.readouterr().out
+
+
+def test_a_release_manifest_is_what_the_copy_job_reads(spark, sample_dir, tmp_path):
+    assert cli.main(["release_manifest", "--data-dir", str(sample_dir), "--out-dir", str(tmp_path / "release")]) == 0
+    release = latest_version(spark, str(tmp_path / "release"))
+    order = release.read("transfer_manifest").orderBy("transfer_id").first()
+    ObjectStore(str(tmp_path / "vault")).connect().write(order.s3_bucket, order.s3_prefix, [b"reads"])
+
+    stores = ["--source-root", str(tmp_path / "vault"), "--destination-root", str(tmp_path / "public")]
+    assert cli.main(
+        ["copy_and_tag_objects", "--data-dir", release.path, "--out-dir", str(tmp_path / "log"), *stores]
+    ) == 0
+    assert (tmp_path / "public" / "release-public" / order.s3_destination_prefix).read_bytes() == b"reads"

@@ -19,8 +19,7 @@ def leftovers(spark):
 
 @pytest.fixture(scope="module")
 def readings(spark):
-    levels = [None, *range(1, 6), *range(1, 6)] * 2
-    records = [(level, 0.0, None, "0" if place % 2 else "trash") for place, level in enumerate(levels)]
+    records = [(1.5, 0.0, None, "0"), (1.5, 0.0, None, "n/a"), (None, 0.0, None, "0"), (None, 0.0, None, "0")]
     return table(spark, "level double, offset double, checked boolean, remark", *records)
 
 
@@ -44,9 +43,9 @@ def test_protected_columns_stay_and_move_to_the_end(readings):
 
 
 def test_rows_are_made_unique_only_on_request(readings):
-    assert drop_trash_columns(readings, ["0", "trash"], require_all=False).count() == 22
-    unique = drop_trash_columns(readings, ["0", "trash"], require_all=False, unique=True)
-    assert rows(unique) == bag((None,), (1,), (2,), (3,), (4,), (5,))
+    assert drop_trash_columns(readings, ["0", "n/a"], require_all=False).count() == 4
+    unique = drop_trash_columns(readings, ["0", "n/a"], require_all=False, unique=True)
+    assert rows(unique) == bag((None,), (1.5,))
 
 
 def test_placeholders_and_names_may_be_any_text(spark):

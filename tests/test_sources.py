@@ -1,6 +1,9 @@
 import csv
 import io
 import random
+from pathlib import Path
+from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
@@ -10,7 +13,7 @@ from curarium.operators.inventories import stack_csv_files, summary_drift
 from curarium.plans.loading import load_record_export
 from curarium.sources import change_log
 from curarium.sources.change_log import ChangeLog, LoggedTable
-from curarium.sources.scratch import materialize
+from curarium.sources.scratch import materialize, scratch_path, scratch_scope
 from curarium.sources.versions import new_version, publish
 from tests.support import bag, plan_of, rows, table
 
@@ -158,6 +161,25 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     ) in path
 
 
+def test_a_scratch_scope_removes_only_its_own_tables(spark):
+    def written():
+        (uri,) = materialize(table(spark, "a", ("x",))).inputFiles()
+        return Path(urlparse(uri).path)
+
+    lasting = written()
+    with scratch_scope(spark):
+        passing = written()
+        assert passing.exists()
+    assert (lasting.exists(), passing.exists()) == (True, False)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(ValueError, match=r"set spark\.checkpoint\.dir"):
+        scratch_path(cluster)
+
+
 def test_a_change_log_compacts_without_losing_or_doubling_changes(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(change_log, "COMPACTION_WIDTH", 2)
     totals = LoggedTable(
