@@ -19,7 +19,7 @@ from curarium.operators.transfers import plan_transfers
 from curarium.operators.uploads import validate_upload
 from curarium.operators.upsert import apply_cell_changes, upsert_records
 from curarium.operators.vocabulary import merge_definitions, undefined_annotations, unused_annotations, used_values
-from curarium.session import build_session
+from curarium.runtime.session import build_session
 from curarium.sources.definitions import read_definitions
 from curarium.sources.delivery import copy_and_tag
 from curarium.sources.inventories import read_object_listing, read_object_summary

@@ -24,7 +24,7 @@ from curarium.plans import (
     uploads,
     vocabulary,
 )
-from curarium.session import build_session
+from curarium.runtime.session import build_session
 from curarium.sources.tables import DataDir
 from curarium.sources.versions import publish
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curarium.model import OBJECT_ADDRESS, RECORD_ID
-from curarium.sources.scratch import materialize
+from curarium.runtime.scratch import materialize
 
 ROW_ROLE = "row_role"
 HASHED_FEATURES = 2048

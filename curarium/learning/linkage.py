@@ -20,8 +20,8 @@ from curarium.functions.cells import col, commonest, missing_as_null
 from curarium.functions.sql import quote
 from curarium.model import RECORD_ID, SPECIMEN_ID, SUBJECT_ID
 from curarium.operators.columns import from_cells, to_cells
+from curarium.runtime.scratch import materialize
 from curarium.scaling.skew import lookup
-from curarium.sources.scratch import materialize
 
 LINKAGE_FIELDS = (
     "sex", "birth_region", "diagnosis", "age_at_diagnosis", "outcome", "survival_days", "tissue", "marker"

@@ -24,10 +24,10 @@ from curarium.functions.cells import missing_as_null
 from curarium.functions.sql import literal, quote
 from curarium.model import RECORD_ID
 from curarium.operators.columns import to_cells
+from curarium.runtime.scratch import materialize
+from curarium.runtime.session import constant_table
 from curarium.scaling.ordered import number_rows
 from curarium.scaling.skew import heavy_keys
-from curarium.sources.scratch import materialize
-from curarium.sources.tables import constant_table
 
 # A value is common if this share of all records holds it.
 COMMON_SHARE = 0.005

@@ -26,8 +26,8 @@ from curarium.operators.columns import (
 )
 from curarium.operators.dictionary import describe_fields, field_names
 from curarium.operators.pruning import drop_trash_columns
+from curarium.runtime.scratch import materialize
 from curarium.scaling.skew import lookup, narrow
-from curarium.sources.scratch import materialize
 
 VARIANT_COUNT = "variant_count"
 
@@ -111,11 +111,11 @@ def _disputed_values(records: DataFrame, entity: Sequence[str], fields: Sequence
     """
     columns = [*entity, *fields]
     clean = blank_to_null(select_columns(records, columns))
-    variants = clean.groupBy(*map(quote, columns)).count()
-    disputed = variants.groupBy(*entity).agg(F.expr("max(count) < sum(count) AS is_split")).filter("is_split")
+    variants = clean.groupBy(*map(quote, columns)).agg(F.count("*").alias("_records"))
+    disputed = variants.groupBy(*entity).agg(F.expr("max(_records) < sum(_records) AS is_split")).filter("is_split")
     contested = lookup(variants, disputed, entity, "left_semi", spread_by=columns, nulls_match=True, keys_like=clean)
-    cells = to_cells(contested, [*entity, "count"], fields)
-    return cells.groupBy(*entity, "field_name", "field_value").agg(F.sum("count").alias("holders"))
+    cells = to_cells(contested, [*entity, "_records"], fields)
+    return cells.groupBy(*entity, "field_name", "field_value").agg(F.sum("_records").alias("holders"))
 
 
 def conflicting_fields(records: DataFrame, dictionary: DataFrame, levels: Sequence[Level] = LEVELS) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from curarium.model import RECORD_ID
 from curarium.operators.columns import text_columns, to_cells
 from curarium.operators.vocabulary import ANNOTATION, VALUE, allowed_values, annotations_among, undefined_values
+from curarium.runtime.scratch import materialize
 from curarium.scaling.skew import lookup
-from curarium.sources.scratch import materialize
 
 MAX_EDITS = 2
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from curarium.functions.cells import is_among
 from curarium.model import GROUP
 from curarium.operators.columns import require_columns, select_columns
+from curarium.runtime.session import constant_table
 from curarium.scaling.ordered import number_rows
-from curarium.sources.tables import constant_table
 
 DICTIONARY_COLUMNS = ("field_name", "form_name", "field_annotation")
 FIELD_ORDER = "field_order"

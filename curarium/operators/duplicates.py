@@ -11,9 +11,9 @@ from curarium.functions import sql
 from curarium.functions.cells import empty_as_null
 from curarium.model import MATERIAL_ID, RECORD_ID
 from curarium.operators.columns import drop_status_columns, to_text
+from curarium.runtime.scratch import materialize
 from curarium.scaling.similarity import similar_pairs
 from curarium.scaling.skew import lookup, tiled_join
-from curarium.sources.scratch import materialize
 
 
 def _as_arrays(records: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -21,8 +21,8 @@ from curarium.operators.columns import (
 )
 from curarium.operators.dictionary import select_fields
 from curarium.operators.pruning import ZERO, drop_empty_columns, equals_placeholder
+from curarium.runtime.scratch import materialize
 from curarium.scaling.skew import equi_join, lookup
-from curarium.sources.scratch import materialize
 
 ALL_GROUPS = "all"
 OWNER = "_owner"

@@ -19,9 +19,9 @@ from curarium.model import (
 )
 from curarium.operators.columns import blank_to_null, pad_columns, require_columns, select_columns, to_cells
 from curarium.operators.dictionary import select_fields
+from curarium.runtime.scratch import materialize
 from curarium.scaling.ordered import number_rows, with_next_lower
 from curarium.scaling.skew import lookup
-from curarium.sources.scratch import materialize
 
 ID_TYPES = (RECORD_ID, SUBJECT_ID, SPECIMEN_ID, MATERIAL_ID)
 

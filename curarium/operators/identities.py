@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from curarium.functions.cells import commonest, empty_as_null, missing_as_null
 from curarium.model import ENTITY_IDS, EXTERNAL_SPECIMEN_ID, MATERIAL_ID, RECORD_ID, SPECIMEN_ID, SUBJECT_ID
+from curarium.runtime.scratch import materialize
 from curarium.scaling.graphs import connected_components
 from curarium.scaling.skew import lookup
-from curarium.sources.scratch import materialize
 
 # Each child id, and the id of the one parent that it should have.
 PARENT_LINKS = ((MATERIAL_ID, SPECIMEN_ID), (SPECIMEN_ID, SUBJECT_ID), (EXTERNAL_SPECIMEN_ID, SPECIMEN_ID))

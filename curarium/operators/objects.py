@@ -17,8 +17,8 @@ from curarium.functions.identifiers import id_in_key
 from curarium.functions.locations import object_uri
 from curarium.model import GROUP, LISTING_ORDER, OBJECT_ADDRESS, RECORD_ID, SPECIMEN_ID, SUBJECT_ID
 from curarium.operators.columns import blank_to_null, missing_to_null, select_columns
+from curarium.runtime.scratch import materialize
 from curarium.scaling.skew import heavy_keys, latest_by, lookup
-from curarium.sources.scratch import materialize
 
 CATALOG_FIELDS = (GROUP, "study_id", SUBJECT_ID, SPECIMEN_ID, "diagnosis", "tissue", "assay_type")
 SAMPLE_SHEET_FIELDS = (SUBJECT_ID, SPECIMEN_ID, "assay_type", "reference_build")

@@ -22,9 +22,9 @@ from curarium.operators.columns import (
 from curarium.operators.dictionary import describe_fields
 from curarium.operators.pruning import ZERO
 from curarium.operators.vocabulary import ANNOTATION, categorical_fields, undefined_values
+from curarium.runtime.scratch import materialize
+from curarium.runtime.session import constant_table
 from curarium.scaling.skew import equi_join, lookup
-from curarium.sources.scratch import materialize
-from curarium.sources.tables import constant_table
 
 CANDIDATE_LEVELS = ("study_id", SUBJECT_ID, SPECIMEN_ID, MATERIAL_ID)
 # A sketch with 2**14 registers takes 8 KB and has a standard error of 0.8%.
@@ -117,8 +117,8 @@ def quality_scorecard(records: DataFrame, dictionary: DataFrame, definitions: Da
     clean = blank_to_null(records)
 
     def tally(form: str) -> str:
-        cells = [f"CAST({quote(name)} IS NOT NULL AS INT)" for name in form_of if form_of[name] == form]
-        filled = " + ".join(cells)
+        cells = [f"{quote(name)} IS NOT NULL" for name in form_of if form_of[name] == form]
+        filled = sql.count_true(cells)
         return f"struct({literal(form)}, count(*) * {len(cells)}, sum({filled}), count_if({filled} = {len(cells)}))"
 
     tally_type = "struct<form_name: string, cell_count: bigint, filled_cells: bigint, complete_records: bigint>"

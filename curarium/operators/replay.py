@@ -33,10 +33,10 @@ from curarium.operators.copies import (
     join_both_records,
     with_defaults,
 )
+from curarium.runtime.scratch import materialize
 from curarium.scaling.graphs import find_roots
 from curarium.scaling.ordered import Timeline
 from curarium.scaling.skew import lookup, narrow
-from curarium.sources.scratch import materialize
 
 _FIELD = "field_name"
 _WRITE = (_FIELD, COPY_ID, SOURCE, DESTINATION)

@@ -12,9 +12,9 @@ from curarium.functions.cells import cell_named
 from curarium.functions.sql import literal, quote
 from curarium.model import RECORD_ID
 from curarium.operators.columns import blank_to_null, select_columns, to_cells, to_text
+from curarium.runtime.scratch import materialize
+from curarium.runtime.session import shuffle_partitions
 from curarium.scaling.skew import lookup
-from curarium.session import shuffle_partitions
-from curarium.sources.scratch import materialize
 
 CONDITION = ("if_field_1", "if_value_1", "if_field_2", "if_value_2")
 
@@ -24,9 +24,10 @@ def _conditions_met(records: DataFrame, fields: Sequence[str]) -> DataFrame:
 
     A condition is a filled field, alone or with a later one.
     """
-    counted = blank_to_null(to_text(select_columns(records, fields))).groupBy(*map(quote, fields)).count()
+    clean = blank_to_null(to_text(select_columns(records, fields)))
+    counted = clean.groupBy(*map(quote, fields)).agg(F.count("*").alias("_records"))
     # The combinations are few, but each grows into many rows, so they are spread over all tasks.
-    rows = counted.withColumnRenamed("count", "_records").repartition(shuffle_partitions(records.sparkSession))
+    rows = counted.repartition(shuffle_partitions(records.sparkSession))
     terms = [f"{literal(name)}, {quote(name)}" for name in sorted(fields)]
     no_term = "CAST(NULL AS STRING), CAST(NULL AS STRING)"
     conditions = [f"{first}, {second}" for first, second in combinations([*terms, no_term], 2)]

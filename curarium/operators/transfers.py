@@ -24,9 +24,9 @@ from curarium.model import (
 )
 from curarium.operators.columns import require_columns, select_columns
 from curarium.operators.objects import current_objects
+from curarium.runtime.scratch import materialize
 from curarium.scaling.ordered import Timeline
 from curarium.scaling.skew import equi_join, latest_by, lookup, narrow
-from curarium.sources.scratch import materialize
 
 
 def check_manifest(manifest: DataFrame) -> DataFrame:

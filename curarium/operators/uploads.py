@@ -38,10 +38,10 @@ from curarium.operators.columns import (
 )
 from curarium.operators.dictionary import describe_fields
 from curarium.operators.vocabulary import categorical_fields, undefined_cells
+from curarium.runtime.scratch import materialize
+from curarium.runtime.session import constant_table
 from curarium.scaling.ordered import Timeline
 from curarium.scaling.skew import latest_by, lookup
-from curarium.sources.scratch import materialize
-from curarium.sources.tables import constant_table
 
 ACCEPTED = "accepted"
 VALID_NAME = re.compile(r"[a-z][a-z0-9_]*")
@@ -50,6 +50,7 @@ ADVICE = {
     "boolean_type": "Write 1 and 0 instead of true and false.",
     "bad_name": "Use only lower-case letters, digits and underscores, starting with a letter.",
 }
+ASSESSMENT_SCHEMA = "field_name string, field_index int, concern string, suggestion string"
 
 
 class UploadCheck(NamedTuple):
@@ -99,9 +100,6 @@ def _column_concerns(uploads: DataFrame, dictionary: DataFrame) -> list[tuple[st
     ]
 
 
-_ASSESSMENT_SCHEMA = "field_name string, field_index int, concern string, suggestion string"
-
-
 def validate_upload(upload: DataFrame, dictionary: DataFrame) -> UploadCheck:
     """Blank out a sheet's missing values and split its columns into known and unknown ones."""
     cleaned = null_to_blank(require_upload(upload), keep=UPLOAD_RECEIPT)
@@ -109,9 +107,9 @@ def validate_upload(upload: DataFrame, dictionary: DataFrame) -> UploadCheck:
     unknown = [name for name, _, concern, _ in concerns if concern == "unknown_field"]
     return UploadCheck(
         cleaned=cleaned,
-        valid=cleaned.drop(*UPLOAD_RECEIPT, *unknown),
+        valid=select_columns(cleaned, [name for name in sheet_columns(upload) if name not in unknown]),
         invalid=select_columns(cleaned, unknown),
-        assessment=constant_table(upload.sparkSession, concerns, _ASSESSMENT_SCHEMA),
+        assessment=constant_table(upload.sparkSession, concerns, ASSESSMENT_SCHEMA),
     )
 
 
@@ -179,14 +177,20 @@ def screen_uploads(uploads: DataFrame, records: DataFrame, definitions: DataFram
     * ``accepted``.
     """
     require_columns(uploads, [RECORD_ID, *UPLOAD_RECEIPT], "the upload")
-    checked_columns = [*uploads.columns, GROUP, SUBJECT_ID, *SUBJECT.sheet_fields]
-    rows = materialize(missing_to_null(pad_columns(uploads, checked_columns)).distinct())
+    rows = missing_to_null(uploads)
+    return rows.dropDuplicates([UPLOAD_ROW_ID]).join(_verdicts(rows, records, definitions), UPLOAD_ROW_ID)
+
+
+def _verdicts(uploads: DataFrame, records: DataFrame, definitions: DataFrame) -> DataFrame:
+    """Only the columns that are checked go through these joins, not the free text."""
+    subject, categorical = [BATCH_ID, SUBJECT_ID], categorical_fields(uploads, definitions)
+    checked = [UPLOAD_ROW_ID, RECORD_ID, GROUP, *subject, *SUBJECT.sheet_fields, *categorical]
+    rows = materialize(pad_columns(uploads, checked).distinct())
 
-    subject = [BATCH_ID, SUBJECT_ID]
     disagrees = any_of(F.min(name) != F.max(name) for name in SUBJECT.sheet_fields)
     disputed = rows.dropna(subset=subject).groupBy(*subject).agg(disagrees.alias("_disputed")).filter("_disputed")
     groups = materialize(records.select(GROUP, F.lit(True).alias("_known_group")).distinct())
-    offenders = undefined_cells(rows, definitions, categorical_fields(uploads, definitions), [UPLOAD_ROW_ID])
+    offenders = undefined_cells(rows, definitions, categorical, [UPLOAD_ROW_ID])
 
     marked = lookup(rows, groups, [GROUP], "left", spread_by=[UPLOAD_ROW_ID])
     marked = lookup(marked, disputed, subject, "left", spread_by=[UPLOAD_ROW_ID], keys_like=rows)
@@ -198,7 +202,7 @@ def screen_uploads(uploads: DataFrame, records: DataFrame, definitions: DataFram
         .when(F.col("_disputed"), "subject_conflict")
         .otherwise(ACCEPTED)
     )
-    return marked.select(*map(quote, uploads.columns), verdict.alias("verdict"))
+    return marked.select(UPLOAD_ROW_ID, verdict.alias("verdict"))
 
 
 def change_history(uploads: DataFrame, records: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ from curarium.functions import sql
 from curarium.functions.sql import quote
 from curarium.model import RECORD_ID
 from curarium.operators.columns import gather_cells, replace_columns, require_columns, text_columns
+from curarium.runtime.session import fits_broadcast
 from curarium.scaling.skew import equi_join
-from curarium.session import fits_broadcast
 
 # What a patch did to each record. Readers of the registry skip these columns.
 ROW_STATUS = "_row_status"

@@ -23,9 +23,9 @@ from curarium.operators.columns import (
     text_columns,
     to_cells,
 )
+from curarium.runtime.session import constant_table
 from curarium.scaling.ordered import number_rows
 from curarium.scaling.skew import equi_join, lookup
-from curarium.sources.tables import constant_table
 
 ANNOTATION = "annotation"
 VALUE = "annotation_value"

@@ -16,8 +16,8 @@ from curarium.operators import copies
 from curarium.operators.copies import OVERWRITE, CopiedCells
 from curarium.operators.replay import replay_copies
 from curarium.operators.upsert import apply_cell_changes
+from curarium.runtime.scratch import materialize
 from curarium.sources.registry import REGISTRY_TABLE, load_dictionary, load_registry
-from curarium.sources.scratch import materialize
 from curarium.sources.tables import DataDir, read_table
 from curarium.sources.versions import new_version
 

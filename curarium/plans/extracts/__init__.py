@@ -12,8 +12,9 @@ from curarium.operators import extract
 from curarium.operators.columns import blank_to_null, pad_columns, require_columns, select_columns, to_cells
 from curarium.operators.dictionary import field_names, list_fields
 from curarium.operators.pruning import drop_empty_columns, drop_trash_columns, judge_columns, surviving_columns
+from curarium.runtime.session import constant_table
 from curarium.sources.registry import load_dictionary, load_registry, write_group_extracts
-from curarium.sources.tables import DataDir, constant_table, read_table
+from curarium.sources.tables import DataDir, read_table
 from curarium.sources.versions import new_version, publish
 
 PLACEHOLDERS = ("0", "n/a")

@@ -14,8 +14,9 @@ from curarium.operators import identifiers
 from curarium.operators.columns import select_columns, to_cells
 from curarium.operators.identifiers import ALLOCATED, ALLOCATION_SCHEMA, REQUEST_ID
 from curarium.operators.upsert import insert_records
+from curarium.runtime.session import constant_table
 from curarium.sources.registry import REGISTRY_TABLE, load_dictionary, load_registry
-from curarium.sources.tables import DataDir, constant_table, find_table, read_table
+from curarium.sources.tables import DataDir, find_table, read_table
 from curarium.sources.versions import new_version, publish
 
 ISSUED_TABLE = "issued_ids"

@@ -11,11 +11,12 @@ from curarium.model import ANNOTATION_TYPES, RECORD_ID
 from curarium.operators.dictionary import field_names
 from curarium.operators.objects import current_objects
 from curarium.operators.vocabulary import ANNOTATION, VALUE
+from curarium.runtime.scratch import materialize
+from curarium.runtime.session import constant_table
 from curarium.scaling.skew import lookup
 from curarium.sources.definitions import load_definitions
 from curarium.sources.registry import load_dictionary, load_registry
-from curarium.sources.scratch import materialize
-from curarium.sources.tables import DataDir, constant_table, read_table
+from curarium.sources.tables import DataDir, read_table
 from curarium.sources.versions import new_version
 
 STAGES = ("raw", "processed", "analysis", "report")

@@ -9,9 +9,9 @@ from curarium.model import BATCH_ID, GROUP, RECORD_ID, SUBMITTED_AT, UPLOAD_ORDE
 from curarium.operators import uploads
 from curarium.operators.columns import blank_to_null, select_columns
 from curarium.operators.upsert import ERASED_CELLS, INSERTED, ROW_STATUS, UPDATED, apply_patch
+from curarium.runtime.scratch import materialize
 from curarium.sources.definitions import load_definitions
 from curarium.sources.registry import REGISTRY_TABLE, load_dictionary, load_registry
-from curarium.sources.scratch import materialize
 from curarium.sources.tables import DataDir, read_table
 from curarium.sources.versions import new_version, publish
 
@@ -77,12 +77,13 @@ def gated_upload_ingest(spark: SparkSession, data_dir: DataDir, out_dir: str | N
     """
     records, sheets = load_registry(spark, data_dir), uploads.require_upload(read_table(spark, data_dir, UPLOADS_TABLE))
     screened = materialize(uploads.screen_uploads(sheets, records, load_definitions(spark, data_dir)))
+    set_aside = [name for name in sheets.columns if name not in records.columns]
     is_accepted = F.col("verdict") == uploads.ACCEPTED
     patch = uploads.latest_cells(screened.filter(is_accepted), uploads.shared_fields(sheets, records))
     with new_version(spark, out_dir) as version:
         version.write(REGISTRY_TABLE, apply_patch(records, patch))
         version.write("quarantine", screened.filter(~is_accepted))
-        version.write("unknown_columns", screened.drop(*records.columns))
+        version.write("unknown_columns", select_columns(screened, set_aside))
     return screened.select(UPLOAD_ROW_ID, BATCH_ID, "verdict")
 
 

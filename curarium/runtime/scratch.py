@@ -11,7 +11,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curarium.sources.filesystem import escape_glob, make_session_folder, temporary_folder
+from curarium.runtime.filesystem import escape_glob, make_session_folder, temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _RUN_FOLDER = f"curarium-{uuid.uuid4().hex}"

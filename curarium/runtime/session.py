@@ -1,10 +1,13 @@
-"""A Spark session with the settings that suit the curation jobs."""
+"""Building a Spark session, and asking it what the jobs need to know."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -32,3 +35,10 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark, from the size of the files behind a table, will broadcast it rather than shuffle it."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
+def constant_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A table of a few facts about a schema, such as its column names, that needs no Python worker."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

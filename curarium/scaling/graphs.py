@@ -7,9 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curarium.runtime.scratch import materialize
+from curarium.runtime.session import fits_broadcast
 from curarium.scaling.skew import lookup
-from curarium.session import fits_broadcast
-from curarium.sources.scratch import materialize
 
 # Links that are few enough to broadcast are followed this often per pass, as that needs no shuffle.
 BROADCAST_HOPS = 7

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curarium.functions import sql
+from curarium.runtime.scratch import materialize
 from curarium.scaling.skew import equi_join, measure_load, piece_count
-from curarium.sources.scratch import materialize
 
 _SLICE = "_slice"
 _UNSLICED = -1

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curarium.functions import sql
+from curarium.runtime.scratch import materialize
 from curarium.scaling.skew import lookup, tiled_join
-from curarium.sources.scratch import materialize
 
 # Rows that share a signature are compared directly if they are at most this many.
 DIRECT_COMPARISON_LIMIT = 32

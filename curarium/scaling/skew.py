@@ -15,10 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curarium.functions.sql import quote
-from curarium.session import fits_broadcast, shuffle_partitions
-from curarium.sources.scratch import materialize
+from curarium.runtime.scratch import materialize
+from curarium.runtime.session import fits_broadcast, shuffle_partitions
 
 PIECES_PER_PARTITION = 4
+# Even a small cluster cuts hot keys this finely, because a few large pieces are dealt out unevenly.
+MIN_PIECES = 256
 # Keys on fewer than one in this many rows are not looked for, which keeps each task's counters few.
 FINEST_SHARE = 4096
 BUCKETS_PER_SHARE = 16
@@ -66,9 +68,9 @@ def measure_load(rows: DataFrame, keys: Sequence[str], one_in: int | None = None
     By default that is a fraction of a shuffle partition. Fewer than ``one_in`` buckets can be so
     full, which bounds what is collected.
     """
-    pieces = max(piece_count(rows.sparkSession), one_in or 0)
+    pieces = piece_count(rows.sparkSession)
     one_in = one_in or min(pieces, FINEST_SHARE)
-    bucket_count = BUCKETS_PER_SHARE * one_in
+    pieces, bucket_count = max(pieces, one_in, MIN_PIECES), BUCKETS_PER_SHARE * max(one_in, MIN_PIECES)
     counts = rows.selectExpr(f"pmod({_hash(keys)}, {bucket_count}) AS bucket").rollup("bucket").count()
     fullest = dict(counts.orderBy(F.desc("count")).take(one_in + 1))
     total = fullest.pop(None, 0)

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curarium.runtime.filesystem import commit_folder, committed_folders, escape_glob
+from curarium.runtime.session import constant_table
 from curarium.scaling.skew import equi_join
-from curarium.sources.filesystem import commit_folder, committed_folders, escape_glob
-from curarium.sources.tables import constant_table
 from curarium.sources.versions import Version
 
 COMPACTION_WIDTH = 8

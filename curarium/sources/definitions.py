@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from curarium.operators.columns import missing_to_null, require_columns
 from curarium.operators.vocabulary import ANNOTATION_COLUMNS, DEFINITION_COLUMNS, VALUE_COLUMNS, join_definitions
-from curarium.sources.filesystem import escape_glob, exists
+from curarium.runtime.filesystem import escape_glob, exists
 from curarium.sources.tables import DataDir, read_file, table_path
 
 ANNOTATIONS_DOCUMENT = "annotations.json"

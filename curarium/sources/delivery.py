@@ -23,10 +23,10 @@ from curarium.model import (
 )
 from curarium.operators.columns import require_columns
 from curarium.operators.transfers import order_problem
+from curarium.runtime.scratch import materialize
 from curarium.scaling.skew import equi_join, latest_by
 from curarium.sources.change_log import ChangeLog, LoggedTable
 from curarium.sources.object_store import FINGERPRINT_SCHEMA, ObjectStore, StoreClient, for_each_object
-from curarium.sources.scratch import materialize
 from curarium.sources.versions import Version
 
 TAGGED_OBJECTS = LoggedTable(

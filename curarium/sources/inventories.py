@@ -17,7 +17,7 @@ from curarium.operators.inventories import (
     SUMMARY_SCHEMA,
     stack_csv_files,
 )
-from curarium.sources.filesystem import escape_glob, qualify
+from curarium.runtime.filesystem import escape_glob, qualify
 
 
 def read_text_files(spark: SparkSession, root: str, within: str = "") -> DataFrame:

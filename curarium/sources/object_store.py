@@ -19,8 +19,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from curarium.model import OBJECT_ADDRESS
-from curarium.session import shuffle_partitions
-from curarium.sources.filesystem import qualify
+from curarium.runtime.filesystem import qualify
+from curarium.runtime.session import shuffle_partitions
 
 CHUNK_BYTES = 8 * 1024 * 1024
 # Requests to a remote store mostly wait, so each task keeps a few under way.

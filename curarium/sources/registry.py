@@ -14,7 +14,7 @@ from curarium.operators.columns import require_columns, to_text
 from curarium.operators.dictionary import check_dictionary
 from curarium.operators.extract import OWNER, chosen_groups, fetch_records, filter_groups
 from curarium.operators.upsert import AUDIT_COLUMNS
-from curarium.sources.filesystem import escape_glob
+from curarium.runtime.filesystem import escape_glob
 from curarium.sources.tables import DataDir, read_csv, read_file, table_path
 from curarium.sources.versions import Version
 

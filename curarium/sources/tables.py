@@ -5,12 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from os import PathLike
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from curarium.sources.filesystem import escape_glob, exists
+from curarium.runtime.filesystem import escape_glob, exists
 from curarium.sources.versions import CSV_OPTIONS
 
 DataDir = str | PathLike | Sequence[str | PathLike]
@@ -50,10 +47,3 @@ def read_file(spark: SparkSession, path: str) -> DataFrame:
     if path.rstrip("/").lower().endswith(".csv"):
         return read_csv(spark, path)
     return spark.read.parquet(escape_glob(path))
-
-
-def constant_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A table of a few facts about a schema, such as its column names, that needs no Python worker."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -15,8 +15,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curarium.sources.filesystem import commit_folder, committed_folders, escape_glob
-from curarium.sources.scratch import scratch_path
+from curarium.runtime.filesystem import commit_folder, committed_folders, escape_glob
+from curarium.runtime.scratch import scratch_path
 
 # Standard CSV: a header line, doubled quotes, and white space kept as it is.
 CSV_OPTIONS = {

@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from curarium.runtime.scratch import scratch_scope
 from curarium.sources.change_log import ChangeLog, LoggedTable
-from curarium.sources.scratch import scratch_scope
 from curarium.sources.versions import Version
 
 

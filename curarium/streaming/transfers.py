@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from curarium.model import OBJECT_ADDRESS, TRANSFER_DESTINATION, TRANSFER_ID
 from curarium.operators.transfers import confirm_deliveries, plan_transfers, tag_columns
+from curarium.runtime.session import constant_table
 from curarium.sources.change_log import LoggedTable
 from curarium.sources.delivery import Delivery
 from curarium.sources.object_store import ObjectStore
-from curarium.sources.tables import constant_table
 from curarium.sources.versions import Version
 from curarium.streaming.base import StreamJob
 from curarium.streaming.feeds import LISTING, MANIFEST, Feed

@@ -21,9 +21,9 @@ from curarium.operators.uploads import (
 )
 from curarium.operators.upsert import AUDIT_COLUMNS, apply_patch
 from curarium.operators.vocabulary import ANNOTATION, VALUE, categorical_fields, undefined_cells
+from curarium.runtime.session import constant_table
 from curarium.scaling.skew import latest_by, lookup
 from curarium.sources.change_log import LoggedTable
-from curarium.sources.tables import constant_table
 from curarium.sources.versions import Version
 from curarium.streaming.base import StreamJob
 from curarium.streaming.feeds import UPLOADS, Feed
@@ -173,7 +173,7 @@ class UndefinedValueStream(StreamJob):
         return missing_to_null(select_columns(self.feed.read(self.spark, feed_dir), [*UPLOAD_ORDER, *self.fields]))
 
     def apply(self, batch: DataFrame, step: Version) -> None:
-        found = undefined_cells(batch, self.definitions, self.fields, [UPLOAD_ROW_ID, SUBMITTED_AT]).distinct()
+        found = undefined_cells(batch.distinct(), self.definitions, self.fields, [UPLOAD_ROW_ID, SUBMITTED_AT])
         seen = self.log.changes_for(UNDEFINED_CELLS, batch.select(UPLOAD_ROW_ID))
         unseen = found.join(seen, [UPLOAD_ROW_ID, ANNOTATION], "left_anti")
         counts = step.write(UNDEFINED_CELLS.name, unseen).withColumns(

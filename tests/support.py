@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from curarium.model import GROUP
-from curarium.sources.tables import constant_table
+from curarium.runtime.session import constant_table
 
 DICTIONARY_SCHEMA = "field_name, form_name, field_annotation"
 RECORD_KEY = f"molecular_id, {GROUP}"

@@ -25,7 +25,7 @@ def lopsided(partitioned):
 
 def test_only_hot_keys_are_split(partitioned, lopsided):
     load = measure_load(lopsided, ["key"])
-    assert (load.row_count, sorted(load.hot_buckets.values())) == (6000, [11, 11])
+    assert (load.row_count, sorted(load.hot_buckets.values())) == (6000, [86, 86])
     assert not measure_load(partitioned.range(6000), ["id"]).hot_buckets
 
 
@@ -34,7 +34,7 @@ def test_a_salted_join_is_balanced_and_equals_a_plain_one(partitioned, lopsided,
     names = table(partitioned, "key bigint, name", (0, "hot"), (0, "twice"), (1, "cold"), (None, "none"))
     joined = lookup(lopsided, names, ["key"], how, spread_by=["id"], nulls_match=nulls_match)
     assert rows(joined) == rows(skew.equi_join(lopsided, names, ["key"], how, nulls_match=nulls_match))
-    assert largest_share(joined) < 0.3
+    assert largest_share(joined) < 0.22
     assert "Broadcast" not in plan_of(joined)
 
 

@@ -11,9 +11,9 @@ from curarium import latest_version, read_dictionary, read_object_listing, read_
 from curarium.model import GROUP
 from curarium.operators.inventories import stack_csv_files, summary_drift
 from curarium.plans.loading import load_record_export
+from curarium.runtime.scratch import materialize, scratch_path, scratch_scope
 from curarium.sources import change_log
 from curarium.sources.change_log import ChangeLog, LoggedTable
-from curarium.sources.scratch import materialize, scratch_path, scratch_scope
 from curarium.sources.versions import new_version, publish
 from tests.support import bag, plan_of, rows, table
 
