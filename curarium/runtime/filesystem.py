@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 COMMIT_MARKER = "_COMMITTED"
@@ -30,6 +31,11 @@ def qualify(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def open_uri(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a URI as Spark spells it, for Python code in tasks."""
+    return fs.FileSystem.from_uri(re.sub(r"\Afile:/+", "/", re.sub(r"\As3a:", "s3:", uri)))
+
+
 def escape_glob(path: str) -> str:
     """A pattern that matches just this path. Spark's readers take every path as a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -1,0 +1,78 @@
+"""Reading one huge CSV file with many tasks, although its quoted fields may hold line breaks.
+
+Spark gives such a file to a single task, because a task that starts in the middle cannot tell whether
+it is inside quotes. Here a first pass counts the quotes in every byte range. An odd number of them
+before a range means that it starts inside quotes, and with that each task finds its own first line.
+This relies on standard quoting: a field that holds a quote is itself quoted.
+"""
+
+from __future__ import annotations
+
+import posixpath
+import re
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+
+from curarium.runtime.filesystem import open_uri
+from curarium.runtime.session import shuffle_partitions
+
+_SCAN_BYTES = 64 * 1024
+
+
+def read_in_pieces(files: DataFrame, root: str, piece_bytes: int) -> DataFrame:
+    """Cut files into ``file_text`` pieces of whole lines, each of which starts with its file's header.
+
+    Args:
+        files: Each file's ``file_path``, relative to the URI ``root``, and its length ``file_bytes``.
+    """
+    ranges = files.selectExpr("*", f"explode(sequence(0L, greatest(file_bytes - 1, 0), {piece_bytes}L)) AS start")
+    ranges = ranges.selectExpr("file_path", "start", f"least(start + {piece_bytes}, file_bytes) AS stop")
+    counted = _for_each_range(ranges, root, _count_quotes, StructField("quotes", LongType()))
+    placed = counted.withColumn("quotes_so_far", F.sum("quotes").over(Window.partitionBy("file_path").orderBy("start")))
+    pieces = _for_each_range(placed, root, _read_piece, StructField("content", BinaryType()))
+    return pieces.select("file_path", F.col("content").cast("string").alias("file_text"))
+
+
+def _for_each_range(
+    ranges: DataFrame, root: str, read: Callable[[pa.NativeFile, dict], object], result: StructField
+) -> DataFrame:
+    """Add what ``read`` makes of each range. Rows go back one at a time, because one can be large."""
+
+    def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, folder = open_uri(root)
+        for batch in batches:
+            for place, span in enumerate(batch.to_pylist()):
+                with system.open_input_file(posixpath.join(folder, span["file_path"])) as file:
+                    yield batch.slice(place, 1).append_column(result.name, pa.array([read(file, span)]))
+
+    spread = ranges.repartition(shuffle_partitions(ranges.sparkSession), "file_path", "start")
+    return spread.mapInArrow(serve, StructType([*ranges.schema, result]))
+
+
+def _count_quotes(file: pa.NativeFile, span: dict) -> int:
+    return file.read_at(span["stop"] - span["start"], span["start"]).count(b'"')
+
+
+def _next_line(file: pa.NativeFile, offset: int, quotes_before: int) -> int:
+    """The position after the first line end from ``offset`` on that is outside quotes, or the file's end."""
+    while block := file.read_at(_SCAN_BYTES, offset):
+        for match in re.finditer(rb'["\n]', block):
+            if match[0] == b'"':
+                quotes_before += 1
+            elif quotes_before % 2 == 0:
+                return offset + match.end()
+        offset += len(block)
+    return offset
+
+
+def _read_piece(file: pa.NativeFile, span: dict) -> bytes:
+    header = b""
+    while not header.strip(b"\r\n") and len(header) < file.size():
+        header = file.read_at(_next_line(file, len(header), 0), 0)
+    first = max(_next_line(file, span["start"], span["quotes_so_far"] - span["quotes"]), len(header))
+    last = max(_next_line(file, span["stop"], span["quotes_so_far"]), first)
+    return header + file.read_at(last - first, first)

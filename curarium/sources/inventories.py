@@ -5,7 +5,7 @@ As always in Spark, files and folders whose names start with a dot or an undersc
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curarium.operators.inventories import (
@@ -18,35 +18,49 @@ from curarium.operators.inventories import (
     stack_csv_files,
 )
 from curarium.runtime.filesystem import escape_glob, qualify
+from curarium.sources.csv_pieces import read_in_pieces
 
+# A file that is larger than the first size is read by many tasks, in pieces of the second.
+WHOLE_FILE_BYTES = 256 * 1024 * 1024
+PIECE_BYTES = 16 * 1024 * 1024
 
-def read_text_files(spark: SparkSession, root: str, within: str = "") -> DataFrame:
-    """The files under ``root/within``, one per row, with their paths relative to ``root``."""
-    files = spark.read.load(escape_glob(f"{root}/{within}"), format="binaryFile", recursiveFileLookup=True)
-    relative_path = F.substr("path", F.lit(len(qualify(spark, root).rstrip("/")) + 2))
-    texts = files.select(relative_path, F.col("content").cast("string"), "length")
-    return texts.toDF("file_path", "file_text", "file_bytes")
 
+def _read_texts(spark: SparkSession, root: str, within: str, is_wanted: Column) -> DataFrame:
+    """The wanted files under ``root/within`` as texts with a header, and their paths relative to ``root``."""
+    root_uri = qualify(spark, root).rstrip("/")
+    found = spark.read.load(escape_glob(f"{root}/{within}"), format="binaryFile", recursiveFileLookup=True)
+    files = found.selectExpr(
+        f"substr(path, {len(root_uri) + 2}) AS file_path",
+        "CAST(content AS STRING) AS file_text",
+        "length AS file_bytes",
+    ).filter(is_wanted)
+    is_huge = F.col("file_bytes") > WHOLE_FILE_BYTES
+    pieces = read_in_pieces(files.filter(is_huge).drop("file_text"), root_uri, PIECE_BYTES)
+    # Pieces are already spread over the tasks, so they pass for small files.
+    return files.filter(~is_huge).unionByName(pieces.withColumn("file_bytes", F.lit(0)))
 
-def _inventory_files(
-    spark: SparkSession, root: str, bucket: str | None, prefix: str | None, folder: str, ending: str
-) -> DataFrame:
-    if prefix is not None and bucket is None:
+
+def _place(bucket: str | None, prefix: str | None, folder: str, ending: str) -> str:
+    if prefix is None:
+        return bucket or ""
+    if bucket is None:
         raise ValueError("a prefix names an inventory only together with its bucket")
-    within = (bucket or "") if prefix is None else f"{bucket}/{folder}/{bucket}-{prefix}{ending}"
-    return read_text_files(spark, root, within).filter(F.col("file_path").contains(f"/{folder}/"))
+    return f"{bucket}/{folder}/{bucket}-{prefix}{ending}"
 
 
 def read_object_listing(
     spark: SparkSession, root: str, bucket: str | None = None, prefix: str | None = None, schema: str = LISTING_SCHEMA
 ) -> DataFrame:
     """Stack object listings by column name: all under ``root``, all of a bucket, or the one for its prefix."""
-    files = _inventory_files(spark, root, bucket, prefix, LISTING_FOLDER, LISTING_ENDING)
-    return stack_csv_files(files.filter(F.col("file_path").endswith(LISTING_ENDING)), schema)
+    is_listing = F.col("file_path").contains(f"/{LISTING_FOLDER}/") & F.col("file_path").endswith(LISTING_ENDING)
+    within = _place(bucket, prefix, LISTING_FOLDER, LISTING_ENDING)
+    return stack_csv_files(_read_texts(spark, root, within, is_listing), schema)
 
 
 def read_object_summary(
     spark: SparkSession, root: str, bucket: str | None = None, prefix: str | None = None, schema: str = SUMMARY_SCHEMA
 ) -> DataFrame:
     """Stack precomputed summaries, chosen as in :func:`read_object_listing`. Nothing is recomputed."""
-    return stack_csv_files(_inventory_files(spark, root, bucket, prefix, SUMMARY_FOLDER, SUMMARY_ENDING), schema)
+    is_summary = F.col("file_path").contains(f"/{SUMMARY_FOLDER}/")
+    within = _place(bucket, prefix, SUMMARY_FOLDER, SUMMARY_ENDING)
+    return stack_csv_files(_read_texts(spark, root, within, is_summary), schema)

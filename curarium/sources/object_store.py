@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
-import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -19,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from curarium.model import OBJECT_ADDRESS
-from curarium.runtime.filesystem import qualify
+from curarium.runtime.filesystem import open_uri, qualify
 from curarium.runtime.session import shuffle_partitions
 
 CHUNK_BYTES = 8 * 1024 * 1024
@@ -55,8 +54,8 @@ class ObjectStore:
 
     def connect(self) -> StoreClient:
         """Open the store. Tasks do this once each."""
-        system, root = _open_uri(self.root)
-        staging = _open_uri(self.staging)[1] if self.staging else f"{root.rstrip('/')}.incoming"
+        system, root = open_uri(self.root)
+        staging = open_uri(self.staging)[1] if self.staging else f"{root.rstrip('/')}.incoming"
         return StoreClient(system, root, staging, self.hashed)
 
 
@@ -71,10 +70,6 @@ def locate_stores(
     return ObjectStore(uri(source_root), hashed), ObjectStore(uri(destination_root), hashed, staging and uri(staging))
 
 
-def _open_uri(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub(r"\Afile:/+", "/", re.sub(r"\As3a:", "s3:", uri)))
-
-
 @dataclass(frozen=True)
 class StoreClient:
     """An open :class:`ObjectStore`. Every failure of a single object is an ``OSError``."""

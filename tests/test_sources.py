@@ -134,6 +134,18 @@ def test_inventories_are_discovered_or_named_by_bucket_and_prefix(spark, tmp_pat
     assert rows(read_object_summary(spark, root, "east", "a"), "stage", "total_bytes") == bag(("raw", 20), (None, None))
 
 
+@pytest.mark.parametrize("piece_bytes", [7, 500])
+def test_a_huge_listing_is_read_in_pieces_that_may_start_inside_quotes(spark, tmp_path, monkeypatch, piece_bytes):
+    monkeypatch.setattr("curarium.sources.inventories.WHOLE_FILE_BYTES", 100)
+    monkeypatch.setattr("curarium.sources.inventories.PIECE_BYTES", piece_bytes)
+    lines = [(number, f"key{text}") for number, text in enumerate(HARD_TEXTS[:-1] * 5)]
+    put(
+        tmp_path / "east/apptags/huge-listing.csv", "\n" + csv_text([("size_bytes", "object_key"), *lines], "\r\n")[:-2]
+    )
+    put(tmp_path / "east/apptags/small-listing.csv", "object_key\nwhole\n")
+    assert rows(read_object_listing(spark, str(tmp_path)), "size_bytes", "object_key") == bag(*lines, (None, "whole"))
+
+
 def test_drift_is_reported_for_wrong_absent_and_orphaned_summaries(spark):
     assert rows(summary_drift(table(spark, "file_path, file_text", *INVENTORIES.items()))) == bag(
         ("east", "east-a", None, 1, 0, 2, None),
