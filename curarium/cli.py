@@ -26,7 +26,7 @@ from curarium.plans import (
 )
 from curarium.runtime.session import build_session
 from curarium.sources.tables import DataDir
-from curarium.sources.versions import publish
+from curarium.sources.versions import latest_version, publish
 
 AREAS = (
     loading,
@@ -94,6 +94,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 1
     if result_dir:
         result = publish(result, result_dir, name)
+    for folder in filter(None, [options.get("out_dir"), result_dir]):
+        if version := latest_version(result.sparkSession, folder):
+            print(f"published {version.path}")
     if shown_rows:
         result.show(shown_rows)
     return 0

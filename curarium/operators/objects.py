@@ -9,23 +9,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curarium.functions.cells import commonest, empty_as_null
+from curarium.functions.cells import empty_as_null
 from curarium.functions.identifiers import id_in_key
-from curarium.functions.locations import object_uri
 from curarium.model import GROUP, LISTING_ORDER, OBJECT_ADDRESS, RECORD_ID, SPECIMEN_ID, SUBJECT_ID
-from curarium.operators.columns import blank_to_null, missing_to_null, select_columns
+from curarium.operators.columns import blank_to_null, select_columns
 from curarium.runtime.scratch import materialize
-from curarium.scaling.skew import heavy_keys, latest_by, lookup
+from curarium.scaling.skew import latest_by, lookup
 
 CATALOG_FIELDS = (GROUP, "study_id", SUBJECT_ID, SPECIMEN_ID, "diagnosis", "tissue", "assay_type")
-SAMPLE_SHEET_FIELDS = (SUBJECT_ID, SPECIMEN_ID, "assay_type", "reference_build")
-GENERAL_CONSENT = "general"
-READ_FILE_ENDINGS = ("_R1.fastq.gz", "_R2.fastq.gz")
-# The rank of an estimated quantile is off by at most one in this many objects.
-QUANTILE_ACCURACY = 2000
 
 
 def current_objects(listing: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -35,18 +29,18 @@ def current_objects(listing: DataFrame, columns: Sequence[str]) -> DataFrame:
     return blank_to_null(select_columns(latest, [*OBJECT_ADDRESS, *columns]), keep=OBJECT_ADDRESS)
 
 
-def _annotations(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+def record_annotations(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     described = blank_to_null(records.select(RECORD_ID, *fields), keep=[RECORD_ID])
     return described.withColumn("has_record", F.lit(True))
 
 
-def _join_by_tag(objects: DataFrame, listing: DataFrame, annotations: DataFrame, how: str = "inner") -> DataFrame:
+def join_by_tag(objects: DataFrame, listing: DataFrame, annotations: DataFrame, how: str = "inner") -> DataFrame:
     """Hot tags are looked for in the raw feed, which takes one column and no shuffle of lines."""
     tags = blank_to_null(listing.select(RECORD_ID))
     return lookup(objects, annotations, [RECORD_ID], how, spread_by=objects.columns, keys_like=tags)
 
 
-def _total_bytes(size: str = "size_bytes") -> Column:
+def total_bytes(size: str = "size_bytes") -> Column:
     return F.coalesce(F.sum(size), F.lit(0)).alias("total_bytes")
 
 
@@ -54,7 +48,7 @@ def annotate_objects(listing: DataFrame, records: DataFrame, fields: Sequence[st
     """Every object with its record's ``fields`` and a ``link_status`` of linked, orphan or untagged."""
     objects = current_objects(listing, ["size_bytes", RECORD_ID, "stage"])
     status = F.when(F.col(RECORD_ID).isNull(), "untagged").when(F.col("has_record"), "linked").otherwise("orphan")
-    linked = _join_by_tag(objects, listing, _annotations(records, fields), "left")
+    linked = join_by_tag(objects, listing, record_annotations(records, fields), "left")
     return linked.select(*objects.columns, status.alias("link_status"), *fields)
 
 
@@ -63,7 +57,7 @@ def reconcile(listing: DataFrame, records: DataFrame) -> DataFrame:
     holdings = (
         current_objects(listing, [RECORD_ID, "stage", "size_bytes"])
         .groupBy(RECORD_ID)
-        .agg(F.count("*").alias("object_count"), F.count_if(F.col("stage") == "raw").alias("raw_count"), _total_bytes())
+        .agg(F.count("*").alias("object_count"), F.count_if(F.col("stage") == "raw").alias("raw_count"), total_bytes())
     )
     totals = ["object_count", "raw_count", "total_bytes"]
     status = (
@@ -73,59 +67,10 @@ def reconcile(listing: DataFrame, records: DataFrame) -> DataFrame:
         .when(F.col("raw_count") == 0, "no_raw_data")
         .otherwise("complete")
     )
-    both = holdings.join(_annotations(records, [GROUP]), RECORD_ID, "full").fillna(0, totals)
+    both = holdings.join(record_annotations(records, [GROUP]), RECORD_ID, "full").fillna(0, totals)
     return both.select(RECORD_ID, GROUP, status.alias("status"), *totals)
 
 
-def storage_rollup(listing: DataFrame, records: DataFrame) -> DataFrame:
-    """Objects, bytes and datasets by access group, study and stage, with subtotals.
-
-    ``detail_level`` is the number of those three that a row is broken down by.
-    """
-    per_dataset = (
-        current_objects(listing, [RECORD_ID, "stage", "size_bytes"])
-        .groupBy(RECORD_ID, "stage")
-        .agg(F.count("*").alias("objects"), F.sum("size_bytes").alias("bytes"))
-    )
-    dimensions = [GROUP, "study_id", "stage"]
-    return (
-        _join_by_tag(per_dataset, listing, _annotations(records, [GROUP, "study_id"]), "left")
-        .rollup(*dimensions)
-        .agg(
-            (len(dimensions) - F.bit_count(F.grouping_id())).alias("detail_level"),
-            F.sum("objects").alias("object_count"),
-            _total_bytes("bytes"),
-            F.count_distinct(RECORD_ID).alias("dataset_count"),
-        )
-        .select("detail_level", *dimensions, "object_count", "total_bytes", "dataset_count")
-    )
-
-
-def duplicate_objects(listing: DataFrame) -> DataFrame:
-    """One row per content that is stored several times, with the oldest copy and the space the others take."""
-    objects = current_objects(listing, ["etag", "size_bytes", "last_modified", RECORD_ID])
-    seniority = F.struct(F.col("last_modified").isNull(), "last_modified", *OBJECT_ADDRESS)
-    return (
-        objects.filter("etag IS NOT NULL AND size_bytes > 0")
-        .groupBy("etag", "size_bytes")
-        .agg(
-            F.count("*").alias("copy_count"),
-            F.count_distinct(RECORD_ID).alias("dataset_count"),
-            F.min(seniority).alias("keeper"),
-        )
-        .filter("copy_count > 1")
-        .selectExpr(
-            "etag",
-            "size_bytes",
-            "copy_count",
-            "size_bytes * (copy_count - 1) AS reclaimable_bytes",
-            "dataset_count",
-            "keeper.bucket_name AS keeper_bucket",
-            "keeper.object_key AS keeper_key",
-        )
-    )
-
-
 class RetagPlan(NamedTuple):
     """The tags to change, one per row, and the objects that match no record."""
 
@@ -139,7 +84,7 @@ def plan_retagging(listing: DataFrame, records: DataFrame) -> RetagPlan:
     An object whose tag names no record is matched by the id in its key, if there is one.
     """
     stored = records.select(RECORD_ID, F.col(RECORD_ID).alias("new_id"), empty_as_null("assay_type").alias("new_type"))
-    tagged = _join_by_tag(current_objects(listing, [RECORD_ID, "assay_type"]), listing, stored, "left")
+    tagged = join_by_tag(current_objects(listing, [RECORD_ID, "assay_type"]), listing, stored, "left")
     suspects = materialize(tagged.filter("new_id IS NULL OR new_type IS DISTINCT FROM assay_type"))
 
     lost = suspects.filter("new_id IS NULL").drop("new_id", "new_type").withColumn("key_id", id_in_key("object_key"))
@@ -153,117 +98,3 @@ def plan_retagging(listing: DataFrame, records: DataFrame) -> RetagPlan:
         "matched_by",
     ).filter("new_value IS NOT NULL AND new_value IS DISTINCT FROM old_value")
     return RetagPlan(changes, by_key.filter("new_id IS NULL").select(*OBJECT_ADDRESS, RECORD_ID))
-
-
-def is_released() -> Column:
-    """True for records that are in the public collection and whose consent allows general use."""
-    return (F.col("data_is_public") == "1") & (F.col("consent_scope") == GENERAL_CONSENT)
-
-
-def release_orders(listing: DataFrame, released: DataFrame, bucket: str) -> DataFrame:
-    """A transfer manifest that copies every object of the ``released`` records into ``bucket``.
-
-    An order takes its id and time from the object's latest line, so building it again gives the same ids.
-    """
-    objects = current_objects(listing, [*LISTING_ORDER, RECORD_ID, "stage"])
-    return _join_by_tag(objects, listing, _annotations(released, ["study_id", "assay_type"])).select(
-        F.col("line_id").alias("transfer_id"),
-        F.col("listed_at").alias("queued_at"),
-        F.col("bucket_name").alias("s3_bucket"),
-        F.col("object_key").alias("s3_prefix"),
-        F.lit(bucket).alias("s3_destination_bucket"),
-        F.concat_ws("/", RECORD_ID, *OBJECT_ADDRESS).alias("s3_destination_prefix"),
-        RECORD_ID,
-        "stage",
-        "study_id",
-        "assay_type",
-    )
-
-
-def doubtful_releases(records: DataFrame) -> DataFrame:
-    """Released records whose subject has a narrower or withdrawn consent on some other record.
-
-    ``restricted_records`` counts those other records, and ``restriction`` is their commonest consent.
-    """
-    consents = missing_to_null(records.select(SUBJECT_ID, "consent_scope")).dropna()
-    restrictions = (
-        consents.filter(F.col("consent_scope") != GENERAL_CONSENT)
-        .groupBy(SUBJECT_ID, "consent_scope")
-        .count()
-        .groupBy(SUBJECT_ID)
-        .agg(commonest("consent_scope", "count").alias("restriction"), F.sum("count").alias("restricted_records"))
-    )
-    released = blank_to_null(records.filter(is_released()).select(RECORD_ID, GROUP, SUBJECT_ID))
-    return lookup(released, restrictions, [SUBJECT_ID], spread_by=[RECORD_ID])
-
-
-def sample_sheet(listing: DataFrame, records: DataFrame, fields: Sequence[str] = SAMPLE_SHEET_FIELDS) -> DataFrame:
-    """One row per pair of read files of a stored record, or per read file that lacks its mate."""
-    key = F.col("object_key")
-    is_first, is_second = (key.endswith(ending) for ending in READ_FILE_ENDINGS)
-    stem = key.substr(F.lit(1), F.length(key) - len(READ_FILE_ENDINGS[0])).alias("key_stem")
-    reads = listing.filter(is_first | is_second)
-    pairs = (
-        current_objects(reads, [RECORD_ID, "size_bytes"])
-        .groupBy(RECORD_ID, "bucket_name", stem)
-        .agg(F.bool_or(is_first).alias("has_1"), F.bool_or(is_second).alias("has_2"), _total_bytes())
-    )
-    stem_uri = object_uri("bucket_name", "key_stem")
-    uris = [
-        F.when(F.col(f"has_{mate}"), F.concat(stem_uri, F.lit(ending))).alias(f"read{mate}_uri")
-        for mate, ending in enumerate(READ_FILE_ENDINGS, start=1)
-    ]
-    return _join_by_tag(pairs, reads, _annotations(records, fields)).select(
-        RECORD_ID, "bucket_name", "key_stem", *uris, F.expr("has_1 AND has_2 AS is_paired"), "total_bytes", *fields
-    )
-
-
-def size_quantiles(listing: DataFrame, levels: Sequence[int] = (1, 25, 50, 75, 99)) -> DataFrame:
-    """Estimated percentiles of the objects' sizes, per bucket and stage, from mergeable sketches."""
-    estimates = F.percentile_approx("size_bytes", [level / 100 for level in levels], QUANTILE_ACCURACY)
-    return (
-        current_objects(listing, ["stage", "size_bytes"])
-        .dropna(subset=["size_bytes"])
-        .groupBy("bucket_name", "stage")
-        .agg(F.count("*").alias("object_count"), F.map_from_arrays(F.lit(list(levels)), estimates).alias("estimates"))
-        .select("*", F.explode("estimates").alias("percentile_level", "size_estimate"))
-        .select("bucket_name", "stage", "percentile_level", "object_count", "size_estimate")
-    )
-
-
-def undersized_objects(listing: DataFrame, digits_short: int = 3, min_peers: int = 20) -> DataFrame:
-    """Objects that are so much smaller than is usual for their file type that they are probably cut short.
-
-    The file type is the key's last extension, together with the one before it if the last is ``gz``.
-    Sizes are compared by their number of digits, which gives an exact median from a tiny histogram.
-
-    Args:
-        digits_short: How many digits fewer than the type's median make a size suspect.
-        min_peers: File types with fewer objects are not judged.
-    """
-    described = current_objects(listing, [RECORD_ID, "size_bytes"]).withColumns(
-        {
-            "file_type": F.regexp_extract("object_key", r"\.([^./]+(?:\.gz)?)\z", 1),
-            "digits": F.length(F.col("size_bytes").cast("string")),
-        }
-    )
-    sized = materialize(described.filter("size_bytes >= 0 AND file_type != ''"))
-    same_type = Window.partitionBy("file_type")
-    medians = (
-        sized.groupBy("file_type", "digits")
-        .count()
-        .withColumns(
-            {"peers": F.sum("count").over(same_type), "up_to": F.sum("count").over(same_type.orderBy("digits"))}
-        )
-        .filter((F.col("peers") >= min_peers) & (F.col("up_to") * 2 >= F.col("peers")))
-        .groupBy("file_type")
-        .agg(F.min("digits").alias("usual_digits"))
-    )
-    compared = lookup(sized, materialize(medians), ["file_type"], spread_by=OBJECT_ADDRESS)
-    return compared.filter(F.col("digits") <= F.col("usual_digits") - digits_short).drop("digits")
-
-
-def heavy_datasets(listing: DataFrame, min_share: float = 0.001) -> DataFrame:
-    """The record ids on at least ``min_share`` of the feed's tagged lines, repeats included."""
-    tags = listing.select(RECORD_ID).filter(F.col(RECORD_ID) != "")
-    return heavy_keys(tags, [RECORD_ID], min_share).toDF(RECORD_ID, "line_estimate", "total_lines")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from curarium.model import GROUP, RECORD_ID, TRANSFER_RECEIPT
-from curarium.operators import inventories, objects
+from curarium.operators import inventories, objects, releases, storage
 from curarium.sources.registry import load_registry
 from curarium.sources.tables import DataDir, read_table
 from curarium.sources.versions import new_version, publish
@@ -35,7 +35,7 @@ def reconcile_objects_records(spark: SparkSession, data_dir: DataDir) -> DataFra
 
 def storage_rollup(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Summarize objects and bytes by lab, study and stage, with subtotals, as CSV for billing and planning."""
-    totals = objects.storage_rollup(_listing(spark, data_dir), load_registry(spark, data_dir))
+    totals = storage.storage_rollup(_listing(spark, data_dir), load_registry(spark, data_dir))
     return _publish_with_csv(totals, out_dir, "storage_summary")
 
 
@@ -46,7 +46,7 @@ def summary_drift(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def duplicate_objects(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find files that are stored more than once, and the space that removing the copies would free."""
-    return objects.duplicate_objects(_listing(spark, data_dir))
+    return storage.duplicate_objects(_listing(spark, data_dir))
 
 
 def retag_plan(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
@@ -61,9 +61,9 @@ def release_manifest(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, *, bucket: str = "release-public"
 ) -> DataFrame:
     """Build the transfer manifest that publishes all files of the public datasets, and report those without files."""
-    released = load_registry(spark, data_dir).filter(objects.is_released())
+    released = load_registry(spark, data_dir).filter(releases.is_released())
     with new_version(spark, out_dir) as version:
-        orders = objects.release_orders(_listing(spark, data_dir), released, bucket)
+        orders = releases.release_orders(_listing(spark, data_dir), released, bucket)
         manifest = version.write("transfer_manifest", orders)
         bare = released.select(RECORD_ID, GROUP).join(manifest.select(RECORD_ID).distinct(), RECORD_ID, "left_anti")
         version.write("records_without_objects", bare)
@@ -72,25 +72,25 @@ def release_manifest(
 
 def release_consent_conflicts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Before a release, find the public datasets of subjects whose consent is narrower on another record."""
-    return objects.doubtful_releases(load_registry(spark, data_dir))
+    return releases.doubtful_releases(load_registry(spark, data_dir))
 
 
 def build_sample_sheet(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Pair each dataset's read files and add its annotations, as the CSV input of analysis workflows."""
-    sheet = objects.sample_sheet(_listing(spark, data_dir), load_registry(spark, data_dir))
+    sheet = releases.sample_sheet(_listing(spark, data_dir), load_registry(spark, data_dir))
     return _publish_with_csv(sheet, out_dir, "sample_sheet")
 
 
 def approx_object_size_quantiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimate the spread of file sizes per bucket and stage, to plan storage and spot truncated files."""
-    return objects.size_quantiles(_listing(spark, data_dir))
+    return storage.size_quantiles(_listing(spark, data_dir))
 
 
 def truncated_objects(spark: SparkSession, data_dir: DataDir, *, digits_short: int = 3) -> DataFrame:
     """Find files that are empty or cut short, judging by the usual size of their file type."""
-    return objects.undersized_objects(_listing(spark, data_dir), digits_short)
+    return storage.undersized_objects(_listing(spark, data_dir), digits_short)
 
 
 def approx_heavy_datasets(spark: SparkSession, data_dir: DataDir, *, min_share: float = 0.001) -> DataFrame:
     """Find the datasets that flood the inventory feed."""
-    return objects.heavy_datasets(_listing(spark, data_dir), min_share)
+    return storage.heavy_datasets(_listing(spark, data_dir), min_share)

@@ -21,8 +21,10 @@ def test_options_reach_the_job(spark, sample_dir, tmp_path):
 
 def test_a_report_can_be_published_and_shown(spark, sample_dir, tmp_path, capsys):
     assert cli.main(["unused_annotations", "--data-dir", str(sample_dir), "--result-dir", str(tmp_path)]) == 0
-    assert "smoking_history" in capsys.readouterr().out
-    assert not latest_version(spark, str(tmp_path)).read("unused_annotations").isEmpty()
+    version, printed = latest_version(spark, str(tmp_path)), capsys.readouterr().out
+    assert printed.startswith(f"published {version.path}\n")
+    assert "smoking_history" in printed
+    assert not version.read("unused_annotations").isEmpty()
 
 
 def test_refused_input_ends_with_a_message(sample_dir, tmp_path, capsys):

@@ -2,8 +2,10 @@ import random
 from unittest.mock import Mock
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from curarium import copy_annotations
+from curarium import apply_cell_changes, copy_annotations
 from curarium.model import GROUP
 from curarium.operators import replay
 from curarium.operators.copies import screen_requests
@@ -47,6 +49,15 @@ def test_overwriting_offers_nulls_but_does_not_erase(one_request, records, dicti
     )
 
 
+@given(st.lists(st.tuples(*[st.sampled_from([None, "", "NA", "a", "b"])] * 5), min_size=3, max_size=3))
+def test_filling_never_changes_a_filled_cell(spark, dictionary, cells):
+    before = {f"M{number}": row for number, row in enumerate(cells)}
+    records = table(spark, RECORDS, *[(key, *row) for key, row in before.items()])
+    ring = table(spark, REQUESTS, *[(n, f"M{n}", f"M{(n + 1) % 3}", ["study", "subject"], False) for n in range(3)])
+    for key, *after in rows(apply_cell_changes(records, *copy_annotations(ring, records, dictionary))):
+        assert all(new == old for old, new in zip(before[key], after, strict=True) if old)
+
+
 def test_each_invalid_request_gets_its_reason(spark, records):
     cases = [
         ("S", "D", [], None),

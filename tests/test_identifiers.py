@@ -1,4 +1,6 @@
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from curarium import allocate_ids, available_ids, latest_version
 from curarium.model import GROUP
@@ -59,6 +61,14 @@ def test_numbering_skips_malformed_ids_and_never_truncates(spark, stored, expect
     assert allocate_ids(table(spark, REQUESTS, (1, "g")), records).first().molecular_id == expected
 
 
+@given(st.sets(st.integers(0, 10**12), min_size=1, max_size=5), st.lists(st.integers(-50, 50), min_size=1, max_size=40))
+def test_new_ids_are_consecutive_in_request_order_however_requests_are_partitioned(partitioned, stored, request_ids):
+    records = table(partitioned, RECORD_KEY, *[(f"M{number}", "g") for number in stored])
+    allocations = allocate_ids(table(partitioned, REQUESTS, *[(key, "g") for key in request_ids]), records)
+    expected = [(key, f"M{number:08d}") for number, key in enumerate(sorted(set(request_ids)), start=max(stored) + 1)]
+    assert rows(allocations, "request_id", "molecular_id") == bag(*expected)
+
+
 def test_running_on_the_previous_output_issues_nothing_again(spark, sample_dir, tmp_path):
     first = rows(jobs.allocate_ids(spark, str(sample_dir), str(tmp_path)))
     earlier = latest_version(spark, str(tmp_path))

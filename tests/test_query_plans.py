@@ -5,7 +5,7 @@ import re
 import pytest
 
 from curarium.cli import JOBS
-from curarium.operators.objects import sample_sheet
+from curarium.operators.releases import sample_sheet
 from curarium.operators.upsert import apply_patch
 from curarium.sources.registry import load_registry
 from curarium.sources.tables import read_table
