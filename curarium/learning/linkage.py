@@ -1,60 +1,56 @@
 """Finding people who were enrolled twice under different subject ids.
 
-Subjects are matched by the model of Fellegi and Sunter, "A Theory for Record Linkage" (1969). Each
-field adds evidence in bits when two subjects agree on it and takes some away when they differ. The
-weights need no labels: splitting a subject's specimens in two gives two enrolments that are known
-to be one person, and the spread of a field's values says how often strangers agree by chance.
+Subjects are matched by the model of Fellegi and Sunter, "A Theory for Record Linkage" (1969). A field
+adds evidence in bits when two subjects agree on it, the more the rarer their value is, and takes some
+away when they differ. The model needs no labels: splitting a subject's specimens in two gives two
+enrolments that are known to be one person, and value frequencies say how often strangers agree.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
 from math import log2
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curarium.functions.cells import col, commonest, missing_as_null
-from curarium.functions.sql import quote
+from curarium.functions import sql
+from curarium.functions.cells import commonest, missing_as_null
+from curarium.functions.sql import literal
 from curarium.model import RECORD_ID, SPECIMEN_ID, SUBJECT_ID
-from curarium.operators.columns import from_cells, to_cells
+from curarium.operators.columns import gather_cells, to_cells
 from curarium.runtime.scratch import materialize
 from curarium.scaling.skew import lookup
 
-LINKAGE_FIELDS = (
-    "sex", "birth_region", "diagnosis", "age_at_diagnosis", "outcome", "survival_days", "tissue", "marker"
-)
+PATIENT_FIELDS = ("sex", "birth_region", "diagnosis", "age_at_diagnosis", "outcome", "survival_days")
+LINKAGE_FIELDS = (*PATIENT_FIELDS, "tissue", "marker")
+MAX_FIELDS = 10
 DUPLICATE_RATE = 0.02
 MIN_PROBABILITY = 0.3
 PADDING = " \t\N{NO-BREAK SPACE}"
-WEIGHTS_SCHEMA = "field_name string, same_person double, strangers double"
+RATES_SCHEMA = "field_name string, same_person double, strangers double, subjects bigint"
 
 
-class FieldWeight(NamedTuple):
-    """How often a field agrees between two enrolments of the same person, and between strangers."""
+class FieldRates(NamedTuple):
+    """How often a field agrees for the same person and for strangers, and how many subjects have it."""
 
     field_name: str
     same_person: float
     strangers: float
-
-    @property
-    def agreement_bits(self) -> float:
-        """The evidence for a match when the field agrees."""
-        return max(log2(self.same_person / self.strangers), 0.0)
+    subjects: int
 
     @property
     def disagreement_bits(self) -> float:
-        """The evidence, zero or negative, when it is filled in on both sides and differs."""
+        """The evidence, zero or negative, when the field is filled in on both sides and differs."""
         return min(log2((1 - self.same_person) / (1 - self.strangers)), 0.0)
 
 
 class Linkage(NamedTuple):
-    """Each probable second enrolment with the subject that it repeats, and the learned weights."""
+    """Each probable second enrolment with the subject that it repeats, and what was learned about the fields."""
 
     links: DataFrame
-    weights: list[FieldWeight]
+    rates: list[FieldRates]
 
 
 def link_subjects(
@@ -68,24 +64,24 @@ def link_subjects(
     The larger the registry, the more strangers look alike, and the more evidence a link needs.
 
     Args:
-        fields: Up to ten annotations that describe a person.
+        fields: The annotations that describe a person.
         duplicate_rate: The share of subjects expected to be second enrolments.
         min_probability: The least probability of a reported link.
     """
-    if not (0 < duplicate_rate < 1 and 0 < min_probability < 1 and 0 < len(fields) <= 10):
-        raise ValueError("linking takes 1 to 10 fields, and a rate and a probability between 0 and 1")
+    if not (0 < duplicate_rate < 1 and 0 < min_probability < 1 and 0 < len(fields) <= MAX_FIELDS):
+        raise ValueError(f"linking takes 1 to {MAX_FIELDS} fields, and a rate and a probability between 0 and 1")
     votes = materialize(_votes(records, fields))
     traits = materialize(_commonest_values(votes, [SUBJECT_ID]))
-    weights = _learn_weights(_commonest_values(votes, [SUBJECT_ID, "half"]), traits, fields)
-    profiles = materialize(from_cells(traits, SUBJECT_ID, fields, "field_value"))
+    holders = materialize(traits.groupBy("field_name", "field_value").agg(F.count("*").alias("holders")))
+    rates = _learn_rates(_commonest_values(votes, [SUBJECT_ID, "half"]), holders, fields)
+    profiles = materialize(_profiles(traits, holders, rates))
 
     prior_bits = log2(2 * duplicate_rate / max(profiles.count(), 1))
     needed_bits = log2(min_probability / (1 - min_probability)) - prior_bits
-    scored = _score(_candidates(profiles, weights, needed_bits), profiles, weights, prior_bits)
-    details = [name for name in scored.columns if name != SUBJECT_ID]
-    best = F.min_by(F.struct(*details), F.struct(-F.col("probability"), "duplicate_of"))
+    scored = _score(_candidates(profiles, len(fields), needed_bits), profiles, rates, prior_bits)
+    best = F.min_by(F.struct(*scored.drop(SUBJECT_ID).columns), F.struct(-F.col("probability"), "duplicate_of"))
     links = scored.filter(F.col("probability") >= min_probability).groupBy(SUBJECT_ID).agg(best.alias("best"))
-    return Linkage(links.select(SUBJECT_ID, "best.*"), weights)
+    return Linkage(links.select(SUBJECT_ID, "best.*"), rates)
 
 
 def _votes(records: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -102,7 +98,7 @@ def _commonest_values(votes: DataFrame, by: Sequence[str]) -> DataFrame:
     return totals.groupBy(*by, "field_name").agg(commonest("field_value", "count").alias("field_value"))
 
 
-def _learn_weights(halves: DataFrame, traits: DataFrame, fields: Sequence[str]) -> list[FieldWeight]:
+def _learn_rates(halves: DataFrame, holders: DataFrame, fields: Sequence[str]) -> list[FieldRates]:
     """Both rates are smoothed, so that no field is ever taken as proof."""
     same_person = (
         halves.groupBy(SUBJECT_ID, "field_name")
@@ -111,37 +107,38 @@ def _learn_weights(halves: DataFrame, traits: DataFrame, fields: Sequence[str])
         .groupBy("field_name")
         .agg((F.count_if("agrees") + 1) / (F.count("*") + 2))
     )
-    holders = F.col("count").cast("double")
-    strangers = (
-        traits.groupBy("field_name", "field_value")
-        .count()
-        .groupBy("field_name")
-        .agg((F.sum(holders * (holders - 1)) + 1) / (F.sum(holders) * F.sum(holders) + 2))
+    strangers = holders.groupBy("field_name").agg(
+        F.expr("struct((sum(holders * (holders - 1D)) + 1) / (pow(sum(holders), 2) + 2), sum(holders))")
     )
     matched, by_chance = dict(same_person.collect()), dict(strangers.collect())
-    return [FieldWeight(name, matched.get(name, 0.5), by_chance.get(name, 0.5)) for name in fields]
+    return [FieldRates(name, matched.get(name, 0.5), *by_chance.get(name, (0.5, 0))) for name in fields]
+
 
+def _profiles(traits: DataFrame, holders: DataFrame, rates: Sequence[FieldRates]) -> DataFrame:
+    """Each subject's ``traits``: for every field, its ``value`` and the ``bits`` that agreeing on it is worth."""
+    scales = ", ".join(f"{literal(rate.field_name)}, {rate.same_person * rate.subjects}D" for rate in rates)
+    worth = holders.withColumn("bits", F.expr(f"greatest(log2(map({scales})[field_name] / holders), 0)"))
+    weighed = lookup(traits, worth, ["field_name", "field_value"], spread_by=[SUBJECT_ID])
+    described = weighed.selectExpr(SUBJECT_ID, "field_name", "struct(field_value AS value, bits) AS trait")
+    in_order = sql.array(f"_cells[{literal(rate.field_name)}]" for rate in rates)
+    return gather_cells(described, SUBJECT_ID, "trait").selectExpr(SUBJECT_ID, f"{in_order} AS traits")
 
-def _candidates(profiles: DataFrame, weights: Sequence[FieldWeight], needed_bits: float) -> DataFrame:
+
+def _candidates(profiles: DataFrame, width: int, needed_bits: float) -> DataFrame:
     """Pair each subject with the least subject of every block that it is in.
 
-    There is a block for each set of fields whose agreement would be evidence enough, so whatever two
-    matching subjects agree on, they share a block. Members of a block are equally good matches on
-    its fields, so one stands for all, and ``lookalikes`` counts how many others there are.
+    A subject is in a block for each choice of its values that would be evidence enough, so whatever two
+    matching subjects agree on, they share a block. Members of a block are equally good matches on its
+    fields, so one stands for all, and ``lookalikes`` counts how many others there are.
     """
-    sufficient = [
-        ", ".join(quote(weight.field_name) for weight in chosen)
-        for size in range(1, len(weights) + 1)
-        for chosen in combinations(weights, size)
-        if sum(weight.agreement_bits for weight in chosen) >= needed_bits
-    ]
-    keys = [f"IF(concat({names}) IS NULL, NULL, xxhash64({n}, {names}))" for n, names in enumerate(sufficient)]
-    entries = profiles.selectExpr(SUBJECT_ID, f"explode(CAST(array({', '.join(keys)}) AS array<bigint>)) AS block")
-    entries = materialize(entries.dropna())
-    blocks = entries.groupBy("block").agg(
-        F.min(SUBJECT_ID).alias("duplicate_of"), (F.count("*") - 1).alias("lookalikes")
-    )
-    return (
+    chosen = [(f"bit_get(choice, {place}) = 1", f"traits[{place}]") for place in range(width)]
+    bits = " + ".join(f"IF({is_chosen}, {trait}.bits, 0)" for is_chosen, trait in chosen)
+    values = ", ".join(f"IF({is_chosen}, {trait}.value, NULL)" for is_chosen, trait in chosen)
+    choices = profiles.selectExpr("*", f"explode(sequence(1, {2**width - 1})) AS choice")
+    sufficient = choices.filter(F.expr(bits) >= needed_bits)
+    entries = materialize(sufficient.selectExpr(SUBJECT_ID, f"xxhash64(choice, {values}) AS block"))
+    blocks = entries.groupBy("block").agg(F.min(SUBJECT_ID).alias("duplicate_of"), F.expr("count(*) - 1 AS lookalikes"))
+    return materialize(
         lookup(entries, blocks.filter("lookalikes > 0"), ["block"], spread_by=[SUBJECT_ID])
         .filter(F.col(SUBJECT_ID) != F.col("duplicate_of"))
         .groupBy(SUBJECT_ID, "duplicate_of")
@@ -149,22 +146,23 @@ def _candidates(profiles: DataFrame, weights: Sequence[FieldWeight], needed_bits
     )
 
 
-def _score(candidates: DataFrame, profiles: DataFrame, weights: Sequence[FieldWeight], prior_bits: float) -> DataFrame:
+def _score(candidates: DataFrame, profiles: DataFrame, rates: Sequence[FieldRates], prior_bits: float) -> DataFrame:
     """Weigh each pair. Subjects that match equally well share the probability between them."""
-    candidates = materialize(candidates)
-    others = profiles.select(F.col(SUBJECT_ID).alias("duplicate_of"), F.struct("*").alias("other"))
-    described = candidates.join(profiles, SUBJECT_ID)
+    described, others = candidates.join(profiles, SUBJECT_ID), profiles.toDF("duplicate_of", "other_traits")
     pairs = lookup(described, others, ["duplicate_of"], spread_by=[SUBJECT_ID], keys_like=candidates)
 
-    agrees = {weight: col(weight.field_name) == F.col("other")[weight.field_name] for weight in weights}
-    bits = sum(
-        F.when(same, w.agreement_bits).when(~same, w.disagreement_bits).otherwise(0.0) for w, same in agrees.items()
-    )
+    evidence, agreeing, differing = [], [], []
+    for place, rate in enumerate(rates):
+        agrees = F.expr(f"traits[{place}].value = other_traits[{place}].value")
+        bits = F.when(agrees, F.expr(f"traits[{place}].bits")).when(~agrees, rate.disagreement_bits).otherwise(0.0)
+        evidence.append(bits)
+        agreeing.append(F.when(agrees, rate.field_name))
+        differing.append(F.when(~agrees, rate.field_name))
     return pairs.select(
         SUBJECT_ID,
         "duplicate_of",
-        (1 / (F.col("lookalikes") + F.pow(2.0, -bits - prior_bits))).alias("probability"),
-        bits.alias("evidence_bits"),
-        F.concat_ws(",", *[F.when(same, w.field_name) for w, same in agrees.items()]).alias("agreeing_fields"),
-        F.concat_ws(",", *[F.when(~same, w.field_name) for w, same in agrees.items()]).alias("differing_fields"),
+        (1 / (F.col("lookalikes") + F.pow(2.0, -sum(evidence) - prior_bits))).alias("probability"),
+        sum(evidence).alias("evidence_bits"),
+        F.concat_ws(",", *agreeing).alias("agreeing_fields"),
+        F.concat_ws(",", *differing).alias("differing_fields"),
     )

@@ -82,5 +82,5 @@ def link_duplicate_subjects(
     records = load_registry(spark, data_dir)
     found = linkage.link_subjects(records, duplicate_rate=duplicate_rate, min_probability=min_probability)
     with new_version(spark, out_dir) as version:
-        version.write("field_weights", constant_table(spark, found.weights, linkage.WEIGHTS_SCHEMA))
+        version.write("field_rates", constant_table(spark, found.rates, linkage.RATES_SCHEMA))
         return version.write("links", found.links)

@@ -46,11 +46,11 @@ def test_second_enrolments_are_linked_but_a_crowd_of_placeholders_is_not(spark):
     twins = {f"T{n:04d}": f"S{n:04d}" for n in range(20)}
     for twin, original in twins.items():
         people[twin] = [f" {value}" for value in people[original][:-2]] + ["another tissue", None]
-    people |= {f"P{n:04d}": ["unknown"] * len(spreads) for n in range(12)}
+    people |= {f"P{n:04d}": ["unknown"] * len(spreads) for n in range(300)}
     records = [(f"{key}.{n}", key, f"B{key}.{n}", *values) for key, values in people.items() for n in range(3)]
 
     found = link_subjects(
         table(spark, f"molecular_id, subject_id, biospecimen_id, {', '.join(LINKAGE_FIELDS)}", *records)
     )
     assert rows(found.links, "subject_id", "duplicate_of") == bag(*twins.items())
-    assert max(found.weights, key=lambda weight: weight.agreement_bits).field_name == "survival_days"
+    assert min(found.rates, key=lambda rate: rate.strangers).field_name == "survival_days"
