@@ -21,7 +21,9 @@ from curarium.model import OBJECT_ADDRESS, RECORD_ID
 from curarium.runtime.scratch import materialize
 
 ROW_ROLE = "row_role"
-HASHED_FEATURES = 2048
+# The hash space grows with the number of feature values, so that few of them collide.
+SLOTS_PER_VALUE = 16
+MAX_SLOTS = 2**18
 MAX_ITERATIONS = 30
 # The strength of the pull towards zero weights, in units of one training row.
 PRIOR_STRENGTH = 2.0
@@ -89,14 +91,16 @@ def train_classifier(rows: DataFrame, label: str, features: Mapping[str, str]) -
     if not classes:
         return None
 
-    hasher = FeatureHasher(inputCols=names, outputCol="_features", numFeatures=HASHED_FEATURES)
+    row_count, value_count = examples.agg(F.sum("count"), sum(map(F.approx_count_distinct, names))).first()
+    slots = min(SLOTS_PER_VALUE * (value_count + 1), MAX_SLOTS)
+    hasher = FeatureHasher(inputCols=names, outputCol="_features", numFeatures=slots)
     regression = LogisticRegression(
         featuresCol="_features",
         labelCol="_class",
         weightCol="count",
         family="multinomial",
         standardization=False,
-        regParam=PRIOR_STRENGTH / examples.agg(F.sum("count")).first()[0],
+        regParam=PRIOR_STRENGTH / row_count,
         maxIter=MAX_ITERATIONS,
     )
     numbered = examples.withColumn("_class", F.array_position(F.lit(classes), F.col(label)) - 1)

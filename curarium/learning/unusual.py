@@ -36,6 +36,9 @@ MAX_CATEGORIES = 16
 # Weaker clashes than this are ordinary correlation and do not add to a score.
 MIN_CLASH_BITS = 2.0
 
+_CLASH_COLUMNS = ["field_1", "value_1", "field_2", "value_2"]
+_CLASH_SCHEMA = ", ".join(f"{name} string" for name in _CLASH_COLUMNS)
+
 
 @dataclass(frozen=True)
 class ClashModel:
@@ -51,9 +54,17 @@ class ClashModel:
         """The clashes as a table."""
         pairs = zip(*np.nonzero(np.triu(self.bits)), strict=True)
         rows = [(*self.values[a], *self.values[b], float(self.bits[a, b])) for a, b in pairs]
-        return constant_table(
-            spark, rows, "field_1 string, value_1 string, field_2 string, value_2 string, bits double"
-        )
+        return constant_table(spark, rows, f"{_CLASH_SCHEMA}, bits double")
+
+    def score(self, codes: np.ndarray) -> pd.DataFrame:
+        """The total and the strongest clash of each row of ``codes``, which are places in ``values``."""
+        # The first pair of columns holds no value, and so is the strongest where nothing clashes.
+        held = np.hstack([np.full((len(codes), 2), len(self.values)), codes.astype(int)])
+        pairs = np.array(list(combinations(range(held.shape[1]), 2)))
+        clashes = self.bits[held[:, pairs[:, 0]], held[:, pairs[:, 1]]]
+        strongest = np.take_along_axis(held, pairs[clashes.argmax(axis=1)], axis=1)
+        named = np.array([*self.values, (None, None)], dtype=object)[strongest].reshape(len(codes), 4)
+        return pd.DataFrame(named, columns=_CLASH_COLUMNS).assign(score=clashes.sum(axis=1).round(6))
 
 
 def _common_values(records: DataFrame, fields: Sequence[str]) -> list[tuple[str, str]]:
@@ -74,56 +85,49 @@ def _codes(values: Sequence[tuple[str, str]]) -> list[str]:
     return [f"CASE {field} {' '.join(cases)} ELSE {len(values)} END AS {field}" for field, cases in branches.items()]
 
 
-def learn_clashes(records: DataFrame, fields: Sequence[str]) -> ClashModel:
-    """Count how often each two common values of ``fields`` occur together, and derive their clashes."""
-    values = _common_values(records, fields)
-    size = len(values) + 1
-    observed = np.zeros((size, size))
+def _count_together(records: DataFrame, values: Sequence[tuple[str, str]]) -> np.ndarray:
+    """How many records hold each two of the values. Every task sums its own matrix first."""
+    size = len(values)
 
     def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         together = np.zeros((size, size))
         for batch in batches:
-            held = np.zeros((len(batch), size))
+            held = np.zeros((len(batch), size + 1))
             np.put_along_axis(held, batch.to_numpy(), 1, axis=1)
-            together += held.T @ held
+            together += held[:, :size].T @ held[:, :size]
         first, second = np.nonzero(together)
         yield pd.DataFrame({"first": first, "second": second, "records": together[first, second]})
 
+    observed = np.zeros((size, size))
     if values:
         counts = records.selectExpr(*_codes(values)).mapInPandas(count_pairs, "first int, second int, records double")
         for first, second, count in counts.groupBy("first", "second").sum("records").collect():
             observed[first, second] = count
+    return observed
 
-    # Expectations are taken among the records that fill in both fields, as some labs skip whole forms.
+
+def learn_clashes(records: DataFrame, fields: Sequence[str]) -> ClashModel:
+    """Find the common values of ``fields``, and how strongly each two of them clash."""
+    values = _common_values(records, fields)
+    observed = _count_together(records, values)
     names = np.array([field for field, _ in values], dtype=object)
     same_field = names[:, None] == names[None, :]
-    together = observed[:-1, :-1]
-    with_field = together @ same_field
-    expected = with_field * with_field.T / np.maximum(same_field @ with_field, 1)
-    bits = np.log2((expected + 1) / (together + 1))
+    # Expectations are taken among the records that fill in both fields, as some labs skip whole forms.
+    with_other_field = observed @ same_field
+    with_both_fields = same_field @ with_other_field
+    expected = with_other_field * with_other_field.T / np.maximum(with_both_fields, 1)
+    bits = np.log2((expected + 1) / (observed + 1))
     return ClashModel(values, np.pad(np.where(same_field | (bits < MIN_CLASH_BITS), 0, bits), (0, 1)))
 
 
 def rank_records(records: DataFrame, model: ClashModel) -> DataFrame:
     """Every record with its ``score``, its rank from the most unusual down, and its strongest clash."""
-    codes = _codes(model.values)
-    # A field paired with itself never clashes, which gives every record at least one pair.
-    firsts, seconds = np.array([(0, 0), *combinations(range(len(codes)), 2)]).T
-    names = np.array([*model.values, (None, None)], dtype=object)
-    bits, no_value = model.bits, len(model.values)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            held = batch.drop(columns=RECORD_ID).to_numpy()
-            clashes = bits[held[:, firsts], held[:, seconds]]
-            scored = {RECORD_ID: batch[RECORD_ID], "score": clashes.sum(axis=1).round(6)}
-            for number, places in enumerate((firsts, seconds), start=1):
-                strongest = held[np.arange(len(batch)), places[clashes.argmax(axis=1)]]
-                clashing = np.where(scored["score"] > 0, strongest, no_value)
-                scored[f"field_{number}"], scored[f"value_{number}"] = names[clashing].T
-            yield pd.DataFrame(scored)
-
-    schema = f"{RECORD_ID} string, score double, field_1 string, value_1 string, field_2 string, value_2 string"
-    scored = materialize(records.selectExpr(RECORD_ID, *(codes or [str(no_value)])).mapInPandas(score, schema))
+            yield model.score(batch.drop(columns=RECORD_ID).to_numpy()).assign(**{RECORD_ID: batch[RECORD_ID]})
+
+    coded = records.selectExpr(RECORD_ID, *_codes(model.values))
+    scored = materialize(coded.mapInPandas(score, f"{RECORD_ID} string, score double, {_CLASH_SCHEMA}"))
     ranked = number_rows(scored, [F.desc("score"), RECORD_ID], "unusual_rank")
     return ranked.select(RECORD_ID, "unusual_rank", *scored.columns[1:])

@@ -23,7 +23,9 @@ PIECES_PER_PARTITION = 4
 MIN_PIECES = 256
 # Keys on fewer than one in this many rows are not looked for, which keeps each task's counters few.
 FINEST_SHARE = 4096
+# With this many more buckets than shares, a bucket is hot only if it holds a hot key.
 BUCKETS_PER_SHARE = 16
+# The rows of each side in one tile of a many-to-many join.
 TILE_ROWS = 512
 _SALT = "_salt"
 
@@ -105,7 +107,9 @@ def narrow(table: DataFrame, keys: DataFrame, *, nulls_match: bool = False) -> D
 
     This only saves work: with more keys the table is returned whole.
     """
-    return equi_join(table, keys, keys.columns, "left_semi", nulls_match=nulls_match) if fits_broadcast(keys) else table
+    if not fits_broadcast(keys):
+        return table
+    return equi_join(table, keys.distinct(), keys.columns, "left_semi", nulls_match=nulls_match)
 
 
 def lookup(

@@ -53,6 +53,15 @@ class _Segment(NamedTuple):
     path: str
 
 
+def _covering(segments: Sequence[_Segment]) -> list[_Segment]:
+    """The segments in order, without those that a merged one has replaced."""
+    current: list[_Segment] = []
+    for segment in sorted(segments, key=lambda part: (part.first, -part.last)):
+        if not current or segment.first > current[-1].last:
+            current.append(segment)
+    return current
+
+
 class ChangeLog:
     """The numbered steps that one writer has committed to a set of tables."""
 
@@ -94,6 +103,11 @@ class ChangeLog:
         with self._new_segment(number, number) as segment:
             yield segment
 
+    def replaced_folders(self) -> list[str]:
+        """The folders that compaction has made obsolete. They can be removed once no reader is using them."""
+        committed = self._committed()
+        return sorted(segment.path for segment in {*committed} - {*_covering(committed)})
+
     def _compact(self) -> None:
         """Merge the newest segments whenever enough of them cover equally many steps.
 
@@ -115,14 +129,11 @@ class ChangeLog:
         commit_folder(self.spark, segment.path)
 
     def _segments(self) -> list[_Segment]:
-        """The committed segments in order, without those that a merged one has replaced."""
+        return _covering(self._committed())
+
+    def _committed(self) -> list[_Segment]:
         matches = filter(None, map(_SEGMENT_NAME.fullmatch, committed_folders(self.spark, self.root)))
-        found = [_Segment(int(match[1]), int(match[2]), f"{self.root}/{match[0]}") for match in matches]
-        current: list[_Segment] = []
-        for segment in sorted(found, key=lambda part: (part.first, -part.last)):
-            if not current or segment.first > current[-1].last:
-                current.append(segment)
-        return current
+        return [_Segment(int(match[1]), int(match[2]), f"{self.root}/{match[0]}") for match in matches]
 
     def _scan(self, table: LoggedTable, segments: Sequence[_Segment]) -> DataFrame:
         if not segments:

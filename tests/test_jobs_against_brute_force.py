@@ -132,3 +132,30 @@ def test_predict_object_stage(job_runs, listing):
     run = job_runs["predict_object_stage"]
     assert run.result.num_rows == len(brute_force.latest_lines(listing))
     check_predictions(run, "known_stage", "predicted_stage", lambda row: row["object_key"].rsplit(".")[-1])
+
+
+def test_score_unusual_records(job_runs, records):
+    run = job_runs["score_unusual_records"]
+    clashes = run.written("clashes")
+
+    def score(record):
+        return sum(c["bits"] for c in clashes if all(record[c[f"field_{n}"]] == c[f"value_{n}"] for n in (1, 2)))
+
+    ranking = run.result.sort_by("unusual_rank").to_pydict()
+    assert ranking["unusual_rank"] == list(range(1, len(records) + 1))
+    assert ranking["score"] == sorted(ranking["score"], reverse=True)
+    assert ranking["score"][0] > 0
+    expected = {record["molecular_id"]: score(record) for record in records}
+    assert dict(zip(ranking["molecular_id"], ranking["score"], strict=True)) == pytest.approx(expected, abs=1e-5)
+
+
+def test_link_duplicate_subjects(job_runs, records):
+    def values(subject, field):
+        return {(record[field] or "").strip().lower() for record in records if record["subject_id"] == subject}
+
+    links = job_runs["link_duplicate_subjects"].result.to_pylist()
+    assert links
+    for link in links:
+        assert link["duplicate_of"] < link["subject_id"]
+        for field in link["agreeing_fields"].split(","):
+            assert values(link["subject_id"], field) & values(link["duplicate_of"], field)

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from curarium.learning.labels import classify, train_classifier
+from curarium.learning.labels import ASSAY_TYPE, classify, held_out_accuracy, train_classifier
 from curarium.learning.linkage import LINKAGE_FIELDS, link_subjects
 from curarium.learning.unusual import learn_clashes, rank_records
 from tests.support import bag, rows, table
@@ -15,6 +15,18 @@ def test_a_classifier_copes_with_one_class_and_with_none(spark, role, expected):
     assert rows(classify(examples, model, [], "guess")) == bag(expected, expected)
 
 
+def test_a_classifier_learns_labels_that_only_a_pair_of_fields_gives_away(spark):
+    chance = random.Random(9)
+    label_of = {(f"m{a}", f"p{b}"): chance.choice("uvwxyz") for a in range(40) for b in range(40)}
+    roles = ["train"] * 4 + ["test"]
+    records = [(label, role, *pair, None, None, None) for pair, label in label_of.items() for role in roles]
+    schema = "label, row_role, material, platform, extraction_kit, read_layout, read_length"
+    examples = table(spark, schema, *records)
+    model = train_classifier(examples, "label", ASSAY_TYPE.features)
+    guesses = classify(examples, model, ["label", "row_role"], "guess")
+    assert held_out_accuracy(guesses, "label", "guess").first().accuracy >= 0.97
+
+
 def test_planted_mismatches_rank_first_but_rare_and_missing_values_do_not(spark):
     chance = random.Random(4)
     usual = [chance.choice([("dna", "kit_d"), ("rna", "kit_r")]) for _ in range(600)]

@@ -207,3 +207,6 @@ def test_a_change_log_compacts_without_losing_or_doubling_changes(spark, tmp_pat
         raise InterruptedError
     assert (log.next_step(), rows(log.read(totals))) == (5, bag(("k", 11111)))
     assert rows(log.changes(totals)) == bag(("k", 1111), ("k", 10000))
+    replaced, in_use = log.replaced_folders(), log.changes(totals).inputFiles()
+    assert len(replaced) == 6
+    assert not any(folder in file for folder in replaced for file in in_use)
