@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,9 +14,16 @@ from curarium.runtime.filesystem import escape_glob, make_session_folder, tempor
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _RUN_FOLDER = f"curarium-{uuid.uuid4().hex}"
+_local_folder: str | None = None
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
+def use_local_folder(folder: str) -> None:
+    """Name the scratch folder of single-machine sessions that set none. Without this they use their warehouse folder."""
+    global _local_folder
+    _local_folder = folder
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -25,8 +31,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="curarium-"))
-    return context.getCheckpointDir()
+    return _local_folder or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def _run_folder(spark: SparkSession) -> str:
