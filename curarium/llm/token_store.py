@@ -7,15 +7,12 @@ and the metadata is read without any tokens.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from curarium.functions.sql import quote
 from curarium.llm.tokens import tokenize
@@ -75,15 +72,6 @@ class TokenStore:
         return files.selectExpr("doc_id", f"array({by_shard})[shard] + shard_offset AS start", "n_tokens", "token_ids", *metadata)
 
 
-def _with_offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    written = 0
-    for batch in batches:
-        counts = batch["token_ids"].value_lengths().to_numpy().astype(np.int64)
-        offsets = written + np.cumsum(counts) - counts
-        written += counts.sum()
-        yield batch.append_column("n_tokens", pa.array(counts)).append_column("shard_offset", pa.array(offsets))
-
-
 def write_token_store(
     documents: DataFrame,
     tokenizer_path: str,
@@ -115,8 +103,7 @@ def write_token_store(
     ranged = documents.select("doc_id", "text", *map(quote, metadata))
     ranged = ranged.repartitionByRange(shards or shuffle_partitions(spark), "doc_id")
     ordered = ranged.sortWithinPartitions("doc_id", "text").withColumn("shard", F.spark_partition_id())
-    encoded = tokenize(ordered, tokenizer_path, end_id).drop("text")
-    counters = [StructField(name, LongType()) for name in ("n_tokens", "shard_offset")]
+    rows = tokenize(ordered, tokenizer_path, end_id).withColumnRenamed("ids_before", "shard_offset")
     layout = {
         "compression": "zstd",
         "parquet.block.size": row_group_bytes,
@@ -125,7 +112,6 @@ def write_token_store(
         "parquet.page.size.row.check.max": page_documents,
     }
     with new_version(spark, out_dir) as version:
-        rows = encoded.mapInArrow(_with_offsets, StructType([*encoded.schema, *counters]))
         rows.write.options(**layout, **ENCODINGS[encoding]).parquet(f"{version.path}/tokens.parquet")
         sizes = sorted(version.read("tokens").groupBy("shard").agg(F.sum("n_tokens"), F.count("*")).collect())
         starts = accumulate((tokens for _, tokens, _ in sizes), initial=0)

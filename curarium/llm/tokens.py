@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 import zlib
+from collections.abc import Iterator
 from itertools import pairwise
 from pathlib import Path
 
@@ -18,18 +19,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from curarium.functions.sql import quote
-from curarium.llm.batches import annotate, binary_array, text_bytes
+from curarium.llm.batches import binary_array, slices, text_bytes
 
 # A worker remembers the ids of at most this many pieces. Further ones are encoded whenever they come.
 REMEMBERED_PIECES = 1_500_000
 MAX_TOKENIZER_BYTES = 256 << 20
-_SLICE_BYTES = 12 << 20
-_PIECES_PER_CALL = 2048
+_SLICE_BYTES = 6 << 20
+_PIECES_PER_CALL = 256
 # Every kind of white space, in every position, and characters that normalizers treat by their context.
-_PROBE = "It's  a\ttest ,\n\n of 12 345 é ́x ΟΔΟΣ Σ  x  　y\x1f \r\n 日本 語 's !? ... end  "
+_PROBE = "It's  a\ttest , e.g., this.\n\n of 12 345 e\u0301 \u0301x ΟΔΟΣ Σ\u00a0 x\u2003 \u3000y\x1f \r\n 日本 語 's !? ... end  "
 _WIDE_SPACES = [chr(code).encode() for code in range(128, 0x3001) if chr(code).isspace()]
 
 
@@ -39,10 +41,16 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut wherever a space or line feed follows something other than white space. Also returns each text's first piece."""
+    """Cut texts into pieces, and tell each text's first piece.
+
+    A cut lies before a space or line feed that follows no white space, and before a comma or full
+    stop that follows a letter from a to z.
+    """
     data, borders = text_bytes(texts)
+    before, after = data[:-1], data[1:]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)
+    is_cut[1:-1] = ((after == ord(" ")) | (after == ord("\n"))) & (before > ord(" "))
+    is_cut[1:-1] |= ((after == ord(",")) | (after == ord("."))) & (before >= ord("a")) & (before <= ord("z"))
     after_wide = np.flatnonzero(is_cut[1:] & (data >= 0x80)) + 1
     endings = data[after_wide - 2].astype(np.int32) << 8 | data[after_wide - 1]
     is_cut[after_wide[np.isin(endings, [int.from_bytes(space[-2:]) for space in _WIDE_SPACES])]] = False
@@ -64,8 +72,10 @@ class Encoder:
 
     def _works_by_word(self, settings: dict) -> bool:
         """Whether the tokenizer splits at white space before anything else, so that pieces can be encoded apart."""
-        absorbing = any(token["rstrip"] or token["content"].split() != [token["content"]] for token in settings["added_tokens"])
-        if absorbing or not settings["pre_tokenizer"]:
+        added = settings["added_tokens"]
+        spellings = pa.array([token["content"] for token in added], pa.string())
+        crosses_cuts = len(_cut_after_words(spellings)[0]) > len(added) or any(token["rstrip"] for token in added)
+        if crosses_cuts or not settings["pre_tokenizer"]:
             return False
         probe = pa.array([_PROBE])
         pieces = _cut_after_words(probe)[0].cast(pa.large_string()).to_pylist()
@@ -106,8 +116,9 @@ class Encoder:
 def tokenize(
     documents: DataFrame, tokenizer_path: str, end_id: int, text: str = "text", specials_as_text: bool = False
 ) -> DataFrame:
-    """Add ``token_ids``: the ids of the whole text, then ``end_id``. Null counts as empty text.
+    """Replace the text by ``token_ids``: the ids of the whole text, then ``end_id``. Null counts as empty text.
 
+    Also adds ``n_tokens``, and ``ids_before``: the number of ids on the earlier rows of the partition.
     The tokenizer file is read where the job is submitted and is broadcast, so executors need no copy.
 
     Args:
@@ -116,19 +127,28 @@ def tokenize(
     if Path(tokenizer_path).stat().st_size > MAX_TOKENIZER_BYTES:
         raise ValueError(f"{tokenizer_path} is too large to be a tokenizer")
     shared = documents.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
+    added = StructType.fromDDL("token_ids array<int>, n_tokens bigint, ids_before bigint")
+    passed = documents.drop(text, *added.names).schema
 
-    def encode(texts: pa.Array) -> tuple[pa.ListArray]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker keeps a broadcast value from task to task, and with it the encoder's memory.
-        state = shared.value
-        if "encoder" not in state:
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            state["encoder"] = Encoder(state["definition"], specials_as_text)
-        ids = state["encoder"].encode(texts)
-        borders = ids.offsets.to_numpy()
-        ended = np.insert(ids.values.to_numpy(), borders[1:], end_id)
-        return (pa.ListArray.from_arrays(borders + np.arange(len(borders), dtype=np.int32), ended),)
-
-    return annotate(documents, F.col(quote(text)).cast("string"), encode, "token_ids array<int>", _SLICE_BYTES)
+        state, written = shared.value, 0
+        for batch in batches:
+            if "encoder" not in state:
+                os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+                state["encoder"] = Encoder(state["definition"], specials_as_text)
+            *others, texts = batch.columns
+            for part in slices(pc.fill_null(texts, ""), _SLICE_BYTES):
+                ids = state["encoder"].encode(part)
+                ended = np.insert(ids.values.to_numpy(), ids.offsets.to_numpy()[1:], end_id)
+                borders = ids.offsets.to_numpy() + np.arange(len(part) + 1)
+                results = [pa.ListArray.from_arrays(borders, ended), np.diff(borders), written + borders[:-1]]
+                yield pa.record_batch([*(other[: len(part)] for other in others), *results], passed.names + added.names)
+                others, written = [other[len(part) :] for other in others], written + len(ended)
+        pa.default_memory_pool().release_unused()
+
+    columns = [*map(quote, passed.names), F.col(quote(text)).cast("string")]
+    return documents.select(*columns).mapInArrow(encode, StructType([*passed, *added]))
 
 
 def ids_crc32(token_ids: Column | str) -> Column:
