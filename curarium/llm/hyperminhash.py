@@ -7,6 +7,7 @@ where MinHash needs 64, at the price of rare chance collisions, which the estima
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from itertools import pairwise
 
@@ -73,7 +74,8 @@ def band_keys(registers: np.ndarray, width: int) -> np.ndarray:
     random order of the others and, when empty, borrows from the first that is not (Shrivastava, 2017).
     """
     numbers = np.arange(BUCKETS, dtype=np.uint32)
-    ranks = run_hashes(np.stack(np.meshgrid(numbers, numbers), axis=-1), 2)[..., 0] >> np.uint64(64 - 23)
+    noise = np.frombuffer(hashlib.shake_128().digest(4 * BUCKETS * BUCKETS), "<u4")
+    ranks = noise.reshape(BUCKETS, BUCKETS) >> (BUCKET_BITS + 1)
     # Row: a lender. Column: a borrower, who takes the least entry. The low bits of an entry name its row.
     offers = np.where(np.eye(BUCKETS, dtype=bool), 0, ranks + 1).astype(np.uint32) << BUCKET_BITS | numbers[:, None]
     filled = registers.copy()
