@@ -43,7 +43,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: DataD
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: DataDir) -> DataFrame:
-    """Drop the rows that hold ten consecutive words of a ``benchmark`` item, or all of a shorter one. Null text stays."""
+    """Drop the rows that hold ten consecutive words of a ``benchmark`` item, or all of a shorter one.
+
+    A null text has no words, and stays.
+    """
     return decontaminate(docs, read_table(spark, data_dir, "benchmark"))
 
 
@@ -55,7 +58,10 @@ def mask_live_secrets(spark: SparkSession, docs: DataFrame, data_dir: DataDir) -
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: DataDir) -> DataFrame:
-    """One row per piece of every row, with its ``token_ids`` and its place in a sequence of 2,048. Null text is empty."""
+    """One row per piece of every row, with its ``token_ids`` and its place in a sequence of 2,048.
+
+    A null text counts as empty, and gives one piece with just the end id.
+    """
     return pack_pieces(cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER), PACKING_END_ID))
 
 

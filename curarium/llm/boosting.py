@@ -25,7 +25,9 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-margins))
 
 
-def _grow(features: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray, depth: int, rate: float) -> Split | float:
+def _grow(
+    features: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray, depth: int, rate: float
+) -> Split | float:
     """A regression tree on second-order gains (Chen and Guestrin, 2016)."""
     total, weight = residuals.sum(), curvatures.sum()
     best_gain, best = total**2 / (weight + _RIDGE) + _MIN_GAIN, None
@@ -38,19 +40,22 @@ def _grow(features: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray, d
     if best is None:
         return float(rate * total / (weight + _RIDGE))
     is_low = features[:, best[0]] <= best[1]
-    return Split(*best, *(_grow(features[side], residuals[side], curvatures[side], depth - 1, rate) for side in (is_low, ~is_low)))
+    branches = (_grow(features[side], residuals[side], curvatures[side], depth - 1, rate) for side in (is_low, ~is_low))
+    return Split(*best, *branches)
 
 
 def _evaluate(node: Split | float, features: np.ndarray) -> np.ndarray:
     if not isinstance(node, Split):
         return np.full(len(features), node)
-    return np.where(features[:, node.feature] <= node.at_most, _evaluate(node.low, features), _evaluate(node.high, features))
+    is_low = features[:, node.feature] <= node.at_most
+    return np.where(is_low, _evaluate(node.low, features), _evaluate(node.high, features))
 
 
 def _as_sql(node: Split | float, features: str) -> str:
     if not isinstance(node, Split):
         return f"{node!r}D"
-    return f"IF({features}[{node.feature}] <= {node.at_most!r}D, {_as_sql(node.low, features)}, {_as_sql(node.high, features)})"
+    is_low = f"{features}[{node.feature}] <= {node.at_most!r}D"
+    return f"IF({is_low}, {_as_sql(node.low, features)}, {_as_sql(node.high, features)})"
 
 
 @dataclass(frozen=True)
@@ -62,7 +67,9 @@ class BoostedTrees:
     intercept: float = 0.0
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray, rounds: int = 40, depth: int = 4, rate: float = 0.3) -> BoostedTrees:
+    def fit(
+        cls, features: np.ndarray, labels: np.ndarray, rounds: int = 40, depth: int = 4, rate: float = 0.3
+    ) -> BoostedTrees:
         """Minimise the logistic loss."""
         trees, margins = [], np.zeros(len(labels))
         for _ in range(rounds):

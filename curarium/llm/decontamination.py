@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +17,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curarium.functions.sql import quote
 from curarium.llm.batches import annotate, ranges, text_bytes
 from curarium.llm.joins import Findings
 from curarium.llm.spans import merge_spans, replace_spans
 from curarium.llm.words import NOT_ALPHANUMERIC, Words, run_hashes, split_words
 from curarium.runtime.scratch import materialize
 
+MAX_BROADCAST_BYTES = 8 << 20
 _SPANS = "array<struct<start: int, end: int>>"
 _FOUND = f"n_words bigint, hit_words {_SPANS}, passages {_SPANS}, item_ids array<string>"
 _LISTS = ("hit_words", "passages", "item_ids")
@@ -76,7 +76,7 @@ def _per_text(owners: np.ndarray, values: pa.Array, text_count: int) -> pa.ListA
 
 
 def _hit_spans(texts: pa.Array, words: Words, reach: np.ndarray) -> list[pa.ListArray]:
-    """Each text's runs of overlapping hits, in words and in code points. ``reach`` is where a hit from each word ends."""
+    """Each text's runs of overlapping hits, in words and in code points. A hit from a word ends at its ``reach``."""
     starts = np.flatnonzero(reach)
     ends = np.maximum.accumulate(reach[starts])
     opens = starts >= np.append(0, ends)[:-1]
@@ -90,7 +90,7 @@ def _hit_spans(texts: pa.Array, words: Words, reach: np.ndarray) -> list[pa.List
 
     in_words = np.stack([starts, ends]) - words.borders[owners]
     in_text = code_point(np.stack([words.starts[starts], words.ends[ends - 1]])) - code_point(text_borders[owners])
-    spans = (pa.StructArray.from_arrays(list(edges.astype(np.int32)), ["start", "end"]) for edges in (in_words, in_text))
+    spans = (pa.StructArray.from_arrays([*edges.astype(np.int32)], ["start", "end"]) for edges in (in_words, in_text))
     return [_per_text(owners, values, len(texts)) for values in spans]
 
 
@@ -129,13 +129,15 @@ def _with_hits(documents: DataFrame, text: Column, items: Items, window: int) ->
     return annotate(documents, text, lambda texts: _scan(texts, index.value), _FOUND)
 
 
+def _covered(runs: Column) -> Column:
+    return F.aggregate(merge_spans(runs), F.lit(0).cast("bigint"), lambda words, run: words + run["end"] - run["start"])
+
+
 def find_contamination(
     documents: DataFrame,
     benchmark: DataFrame,
     window: int = 10,
-    max_broadcast_bytes: int = 8 << 20,
-    id_column: str = "doc_id",
-    text: str = "text",
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Add ``n_words``, ``n_hit``, the ``passages`` that are hit, in code points, and the sorted ``item_ids``.
 
@@ -143,16 +145,17 @@ def find_contamination(
     lower-cased. A window is ``window`` consecutive words of an item ``(item_id, text)``; a shorter
     item is one window, and an item without words none. A word in any occurrence of a window is hit.
 
-    Every row gives one row, and null text has no words. An id of several items is listed once; an
-    item with a null id hits but is not listed. Columns with the results' names are replaced.
+    Every row of ``(doc_id, text)`` gives one row, and null text has no words. An id of several items
+    is listed once; an item with a null id hits but is not listed. Columns with the results' names are
+    replaced, and others pass through.
 
     Args:
         max_broadcast_bytes: The benchmark text per broadcast, whose index is about 15 times as large.
             Each further part takes one more scan of the corpus.
     """
-    content = F.col(quote(text)).cast("string")
+    content = F.col("text").cast("string")
     earlier = []
-    for items, following in pairwise(part for parts in (_parts(benchmark, max_broadcast_bytes), [None]) for part in parts):
+    for items, following in pairwise(chain(_parts(benchmark, max_broadcast_bytes), [None])):
         if following is not None:
             hits = _with_hits(documents.select(content.alias("text")), F.col("text"), items, window)
             hits = hits.filter(F.size("passages") > 0).select(F.sha2("text", 256).alias(_DIGEST), *_LISTS)
@@ -163,12 +166,12 @@ def find_contamination(
     if earlier:
         together = F.struct(*(F.flatten(F.collect_list(name)).alias(name) for name in _LISTS)).alias(_EARLIER)
         known = Findings.of(reduce(DataFrame.union, earlier).groupBy(_DIGEST).agg(together))
-        keyed = rows.withColumns({_DIGEST: F.sha2("text", 256), "id": F.col("row")[id_column]}).drop("text")
+        keyed = rows.withColumns({_DIGEST: F.sha2("text", 256), "id": F.col("row.doc_id")}).drop("text")
         rows = known.attach(keyed, [_DIGEST], spread_by=["id"])
         rows = rows.withColumns({name: F.concat(name, F.coalesce(F.col(_EARLIER)[name], F.array())) for name in _LISTS})
     results = {
         "n_words": F.col("n_words"),
-        "n_hit": F.aggregate(merge_spans(F.col("hit_words")), F.lit(0).cast("bigint"), lambda n, run: n + run["end"] - run["start"]),
+        "n_hit": _covered(F.col("hit_words")),
         "passages": merge_spans(F.col("passages")),
         "item_ids": F.sort_array(F.array_distinct(F.array_compact("item_ids"))),
     }
@@ -177,16 +180,20 @@ def find_contamination(
 
 
 def decontaminate(
-    documents: DataFrame, benchmark: DataFrame, max_hit_share: float = 0.0, text: str = "text", **options: object
+    documents: DataFrame,
+    benchmark: DataFrame,
+    max_hit_share: float = 0.0,
+    window: int = 10,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Remove the documents of which more than ``max_hit_share`` of the words are hit, by default all that are hit.
 
-    In those that stay, each passage is replaced by a line break, so that the words around it do not
-    run together. Clean rows, null and empty texts among them, and all other columns are unchanged.
-    ``options`` are those of :func:`find_contamination`.
+    In those that stay, each passage of ``text`` is replaced by a line break, so that the words around
+    it do not run together. Clean rows, null and empty texts among them, and all other columns are
+    unchanged. See :func:`find_contamination` for what is hit.
     """
-    id_column = options.pop("id_column", "doc_id")
-    wrapped = documents.select(F.struct("*").alias("whole"), F.col(quote(id_column)).alias("doc_id"), F.col(quote(text)).alias("text"))
-    staying = find_contamination(wrapped, benchmark, **options).filter(F.col("n_hit") <= max_hit_share * F.col("n_words"))
-    cleaned = replace_spans(F.col("text"), F.col("passages"), "\n")
-    return staying.select(*((cleaned if name == text else F.col("whole")[name]).alias(name) for name in documents.columns))
+    wrapped = documents.select(F.struct("*").alias("whole"), "doc_id", "text")
+    found = find_contamination(wrapped, benchmark, window, max_broadcast_bytes)
+    staying = found.filter(F.col("n_hit") <= max_hit_share * F.col("n_words"))
+    cleaned = F.col("whole").withField("text", replace_spans(F.col("text"), F.col("passages"), "\n"))
+    return staying.select(cleaned.alias("whole")).select("whole.*")

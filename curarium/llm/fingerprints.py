@@ -56,9 +56,11 @@ class Syncmers:
         def of_padded(words: Column) -> Column:
             starts = F.sequence(F.lit(0), F.size(words) - s)
             inner = F.transform(starts, lambda at: F.xxhash64(*(words[at + step] for step in range(s))))
-            return F.when(F.size(words) > 2 * (k - 1), let(inner, lambda hashes: chosen(words, hashes))).otherwise(F.array())
+            has_words = F.size(words) > 2 * (k - 1)
+            return F.when(has_words, let(inner, lambda hashes: chosen(words, hashes))).otherwise(F.array())
 
-        hashed_words = F.transform(F.regexp_extract_all(or_empty(text), F.lit(self.unit), 0), lambda word: F.xxhash64(word))
+        units = F.regexp_extract_all(or_empty(text), F.lit(self.unit), 0)
+        hashed_words = F.transform(units, lambda word: F.xxhash64(word))
         padding = F.array_repeat(F.lit(0).cast("bigint"), k - 1)
         return let(F.concat(padding, hashed_words, padding), of_padded)
 
@@ -80,8 +82,10 @@ def likeness(hashes: Column, other_hashes: Column) -> Column:
     return F.coalesce(F.try_divide(shared, all_told), F.lit(1.0))
 
 
-def fingerprint_documents(documents: DataFrame, syncmers: Syncmers = Syncmers(), text: str = "text", prefix: str = "") -> DataFrame:
-    """Add the ``anchors`` of each whole text and its ``fingerprint``, their names led by ``prefix``. Nothing is shuffled.
+def fingerprint_documents(
+    documents: DataFrame, syncmers: Syncmers = Syncmers(), text: str = "text", prefix: str = ""
+) -> DataFrame:
+    """Add the ``anchors`` of each whole text and its ``fingerprint``, their names led by ``prefix``, without a shuffle.
 
     Every row gives one row, and equal texts have equal fingerprints. A text that is null or has no
     words has no anchors and an empty fingerprint. A k-mer whose least inner run occurs both at an
@@ -98,10 +102,12 @@ def align_pairs(pairs: DataFrame, syncmers: Syncmers = Syncmers(), min_anchors:
     ``left_start``, ``right_start``, ``n_words`` and ``n_anchors``, positions as in the anchors. An
     anchor that recurs in a document is matched at its first occurrence, so the work stays linear.
     """
-    sides = pairs.select("left_id", "right_id", F.posexplode(F.array("left_anchors", "right_anchors")).alias("side", "anchors"))
-    firsts = [F.min(F.when(F.col("side") == side, F.col("position"))).alias(name) for side, name in enumerate(["here", "there"])]
-    shared = sides.select("left_id", "right_id", "side", F.inline("anchors")).groupBy("left_id", "right_id", "hash").agg(*firsts)
-    matches = shared.dropna(subset=["here", "there"]).groupBy("left_id", "right_id", (F.col("there") - F.col("here")).alias("shift"))
+    ids = ["left_id", "right_id"]
+    sides = pairs.select(*ids, F.posexplode(F.array("left_anchors", "right_anchors")).alias("side", "anchors"))
+    here, there = (F.min(F.when(F.col("side") == side, F.col("position"))) for side in (0, 1))
+    anchors = sides.select(*ids, "side", F.inline("anchors")).groupBy(*ids, "hash")
+    shared = anchors.agg(here.alias("here"), there.alias("there")).dropna(subset=["here", "there"])
+    matches = shared.groupBy(*ids, (F.col("there") - F.col("here")).alias("shift"))
     measured = matches.agg(
         F.min("here").alias("left_start"),
         F.min("there").alias("right_start"),

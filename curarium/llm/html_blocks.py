@@ -113,7 +113,7 @@ def read_page(html: str) -> tuple[list[Element], list[Block]]:
         pieces.clear()
         linked = 0
 
-    tokens = iter([None, None, None, None, *_MARKUP.split(html.removeprefix("﻿"))])
+    tokens = iter([None, None, None, None, *_MARKUP.split(html.removeprefix("\ufeff"))])
     for _, closing, name, attributes, text in zip(*[tokens] * 5, strict=True):
         tag = name and name.lower()
         if tag in INLINE:

@@ -33,7 +33,13 @@ class Findings:
         return cls(table, measures.get["rows"], measures.get["size"] or 0)
 
     def attach(
-        self, corpus: DataFrame, on: Sequence[str], how: str = "left", *, spread_by: Sequence[str], nulls_match: bool = False
+        self,
+        corpus: DataFrame,
+        on: Sequence[str],
+        how: str = "left",
+        *,
+        spread_by: Sequence[str],
+        nulls_match: bool = False,
     ) -> DataFrame:
         """Join the findings, which have few rows per key, to a corpus.
 

@@ -84,7 +84,7 @@ def train_language_model(
             are collected, shared evenly among the languages.
         window: The bytes that the network sees at once.
     """
-    rows = labelled.select(F.col(quote(text)).cast("string").alias("text"), F.col(quote(label)).cast("string").alias("lang"))
+    rows = labelled.select(*(F.col(quote(name)).cast("string") for name in (text, label))).toDF("text", "lang")
     sample = _sample_excerpts(rows.filter("lang IS NOT NULL"), max_examples)
     if not len(sample):
         return LanguageModel((), None, window)

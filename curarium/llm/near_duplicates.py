@@ -77,7 +77,8 @@ class Likeness:
     @staticmethod
     def from_sketches(sketches: pa.Array) -> Iterator[Sketched]:
         """Sketches as :meth:`describe` stored them."""
-        return (Sketched(int.from_bytes(raw[:8]), np.frombuffer(raw, np.uint16, offset=8)) for raw in sketches.to_pylist())
+        for stored in sketches.to_pylist():
+            yield Sketched(int.from_bytes(stored[:8]), np.frombuffer(stored, np.uint16, offset=8))
 
     def _plausible(self, hosts: list[Seat], guests: list[Seat]) -> Iterator[tuple[Seat, np.ndarray]]:
         """Each guest with the hosts, if any, that its sketch does not rule out."""
@@ -117,7 +118,7 @@ class Likeness:
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
-    """``(bucket, id, centrality)`` for buckets of several documents. Centrality sums the sizes of a document's buckets."""
+    """``(bucket, id, centrality)`` for shared buckets. Centrality sums the sizes of a document's buckets."""
     entries = sketches.select("id", F.explode("buckets").alias("bucket"))
     shared = Findings.of(entries.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1"))
     members = shared.attach(entries, ["bucket"], "inner", spread_by=["id"])
@@ -138,7 +139,8 @@ def _links_to_centres(members: DataFrame, texts: DataFrame, likeness: Likeness)
 
 def _provisional_groups(links: DataFrame) -> Findings:
     """``(id, group)``: the most central document within two links. The members of a group are thus connected."""
-    best = Findings.of(links.groupBy(F.col("node").alias("via")).agg(F.max(F.array("tag", "neighbour"))[1].alias("next")))
+    most_central = F.max(F.array("tag", "neighbour"))[1]
+    best = Findings.of(links.groupBy(F.col("node").alias("via")).agg(most_central.alias("next")))
     steps = best.attach(best.table.toDF("id", "via"), ["via"], spread_by=["id"])
     return Findings.of(steps.select("id", F.coalesce("next", "via").alias("group")))
 
@@ -186,7 +188,8 @@ def find_near_duplicates(
     marked = Findings.of(equal.drop("last")).attach(linkable, ["digest"], spread_by=["id"])
     sketches = marked.filter("first IS NULL OR first = id")
     members = _bucket_members(sketches)
-    texts = materialize(Findings.of(members.select("id").distinct()).attach(corpus, ["id"], "left_semi", spread_by=["id"]))
+    candidates = Findings.of(members.select("id").distinct())
+    texts = materialize(candidates.attach(corpus, ["id"], "left_semi", spread_by=["id"]))
     near = _links_to_centres(members, texts, likeness)
     further = _links_between_groups(members, _provisional_groups(near), sketches, texts, likeness)
 

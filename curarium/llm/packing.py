@@ -127,7 +127,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``token_ids``, and the ``doc_ids`` and ``offsets`` of its pieces, for attention masks."""
+    """One row per sequence: its ``token_ids``, and its pieces' ``doc_ids`` and ``offsets`` for attention masks."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids"))).alias("pieces")
     return placed.groupBy("sequence_id").agg(in_order).selectExpr(
         "sequence_id", "flatten(pieces.token_ids) AS token_ids", "pieces.doc_id AS doc_ids", "pieces.offset AS offsets"

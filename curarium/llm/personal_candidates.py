@@ -20,7 +20,10 @@ CONTEXT_CHARS = 32
 _EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 _AT, _DOT = r"(?: ?[\[(]at[\])] ?| at | @ )", r"(?: ?[\[(]dot[\])] ?| dot |\.)"
 # Loose patterns that would rather propose too much, with the strings that a text needs to be worth searching.
-_SPELLED_EMAIL = (rf"(?<![\w.%+-])[\w.%+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)++", ("[at]", "(at)", " @ ", " dot ", "[dot]", "(dot)"))
+_SPELLED_EMAIL = (
+    rf"(?<![\w.%+-])[\w.%+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)++",
+    ("[at]", "(at)", " @ ", " dot ", "[dot]", "(dot)"),
+)
 _NUMERIC_PATTERNS = (
     ("ip", r"(?<![0-9])[0-9]{1,3}+(?:(?:\.|\[\.\])[0-9]{1,3}+){3}(?![0-9])", ()),
     ("ip", r"(?<![\w:])\p{XDigit}{1,4}+(?:::?\p{XDigit}{1,4}+){2,7}+(?![\w:])", (":",)),
@@ -38,7 +41,9 @@ CUES = {
     "ssn": "ssn|social security|taxpayer",
     "iban": "iban|account|transfer|konto|compte|cuenta",
 }
-OTHER_CUES = r"order|invoice|tracking|serial|isbn|version|build|release|\bref|\bsku|\bid\b|ticket|timestamp|total|\bdoi|[$€£#]"
+OTHER_CUES = (
+    r"order|invoice|tracking|serial|isbn|version|build|release|\bref|\bsku|\bid\b|ticket|timestamp|total|\bdoi|[$€£#]"
+)
 UNITS = r"\A ?(?:%|€|(?:bytes|usd|eur|km|kg|ms|people|units)\b)"
 # Layouts that set a kind apart: dates, decimals, thousands, social security numbers, local phones, clock times.
 SHAPES = (
@@ -61,10 +66,14 @@ def _digits(value: Column) -> Column:
 
 def passes_luhn(digits: Column) -> Column:
     """Whether a string of digits has a valid Luhn check digit."""
-    from_right = F.split(F.reverse(digits), "")
-    # Doubling a digit and adding the digits of the result gives these.
-    weighed = F.transform(from_right, lambda d, n: F.when(n % 2 == 1, F.translate(d, "0123456789", "0246813579")).otherwise(d))
-    return F.aggregate(weighed, F.lit(0), lambda total, digit: total + F.ascii(digit) - ord("0")) % 10 == 0
+
+    def weighed(digit: Column, place: Column) -> Column:
+        # Doubling a digit and adding the digits of the result gives these.
+        doubled = F.translate(digit, "0123456789", "0246813579")
+        return F.ascii(F.when(place % 2 == 1, doubled).otherwise(digit)) - ord("0")
+
+    from_right = F.transform(F.split(F.reverse(digits), ""), weighed)
+    return F.aggregate(from_right, F.lit(0), lambda total, digit: total + digit) % 10 == 0
 
 
 def _passes_mod_97(value: Column) -> Column:
@@ -133,7 +142,8 @@ def candidate_spans(text: Column) -> Column:
         start, end = match["start"], match["end"]
         before = excerpt(pages, F.greatest(start - CONTEXT_CHARS, F.lit(0)), start)
         after = excerpt(pages, end, end + CONTEXT_CHARS)
-        seen = span(start, end, match["kind"], value=match["value"], digits=_digits(match["value"]), before=before, after=after)
+        value = match["value"]
+        seen = span(start, end, match["kind"], value=value, digits=_digits(value), before=before, after=after)
         return span(start, end, match["kind"], features=let(seen, _features))
 
     def all_described(found: Column) -> Column:

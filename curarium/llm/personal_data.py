@@ -55,7 +55,8 @@ def train_span_model(labelled: DataFrame, min_precision: float = 0.95, max_candi
     proposed = labelled.select("spans", F.xxhash64(text).alias("draw"), F.inline(candidate_spans(text)))
     same = [F.col(name) for name in ("start", "end", "kind")]
     is_right = F.exists("spans", lambda true: F.struct(true["start"], true["end"], true["kind"]) == F.struct(*same))
-    sample = proposed.select("draw", *same, "features", is_right.alias("label")).orderBy("draw", *same).take(max_candidates)
+    examples = proposed.select("draw", *same, "features", is_right.alias("label"))
+    sample = examples.orderBy("draw", *same).take(max_candidates)
     if not sample:
         return SpanModel(BoostedTrees((0.0,)), dict.fromkeys(KINDS, float("inf")))
 
@@ -64,7 +65,8 @@ def train_span_model(labelled: DataFrame, min_precision: float = 0.95, max_candi
     trees = BoostedTrees.fit(features[~held_out], labels[~held_out]).calibrated(features[held_out], labels[held_out])
     probabilities = trees.probabilities(features)
     of_kind = {kind: held_out & (kinds == kind) for kind in KINDS}
-    return SpanModel(trees, {kind: _threshold(probabilities[own], labels[own], min_precision) for kind, own in of_kind.items()})
+    thresholds = {kind: _threshold(probabilities[own], labels[own], min_precision) for kind, own in of_kind.items()}
+    return SpanModel(trees, thresholds)
 
 
 def _kind_number(one: Column) -> Column:
@@ -75,13 +77,18 @@ def _without_covered(spans: Column) -> Column:
     """Drop the added spans that lie within a base span, a longer span or an equal and likelier one."""
 
     def uncovered(ordered: Column, reach: Column) -> Column:
-        return F.filter(ordered, lambda one, n: one["is_base"] | (one["end"] > F.coalesce(F.get(reach, n - 1), F.lit(0))))
+        return F.filter(ordered, lambda one, n: one["is_base"] | (n == 0) | (one["end"] > F.get(reach, n - 1)))
 
     outermost_first = sort_spans(spans, lambda one: [one["start"], -one["end"], ~one["is_base"], -one["score"]])
-    return let(outermost_first, lambda ordered: let(running(F.greatest, ordered["end"]), lambda reach: uncovered(ordered, reach)))
+    return let(
+        outermost_first,
+        lambda ordered: let(running(F.greatest, ordered["end"]), lambda reach: uncovered(ordered, reach)),
+    )
 
 
-def find_personal_data(documents: DataFrame, model: SpanModel, text: str = "text", name: str = "personal_data") -> DataFrame:
+def find_personal_data(
+    documents: DataFrame, model: SpanModel, text: str = "text", name: str = "personal_data"
+) -> DataFrame:
     """Add a column of spans ``(start, end, kind, score, is_base)``, ordered by kind and then by start.
 
     Base spans have score 1 and all stay, even where they overlap. Every row gives one row, repeated
@@ -101,7 +108,9 @@ def find_personal_data(documents: DataFrame, model: SpanModel, text: str = "text
     return documents.withColumn(_CANDIDATES, candidate_spans(content)).withColumn(name, spans).drop(_CANDIDATES)
 
 
-def redact_personal_data(documents: DataFrame, model: SpanModel, text: str = "text", mask: str = "<PERSONAL>") -> DataFrame:
-    """Replace what :func:`find_personal_data` finds by ``mask``. Other rows and columns, and null texts, are unchanged."""
+def redact_personal_data(
+    documents: DataFrame, model: SpanModel, text: str = "text", mask: str = "<PERSONAL>"
+) -> DataFrame:
+    """Replace what :func:`find_personal_data` finds by ``mask``. Null texts and other columns are unchanged."""
     found = find_personal_data(documents, model, text, _SPANS)
     return found.withColumn(text, replace_spans(F.col(quote(text)), F.col(_SPANS), mask)).drop(_SPANS)

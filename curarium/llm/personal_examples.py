@@ -20,7 +20,13 @@ PERSONAL = {
         ["e-mail:", "write to", "contact", "reach me via"],
     ),
     "ip": (
-        ["1##.N#.1##.N", "N#[.]1##[.]N[.]N#", "2HHH:HHH:HHHH:HHHH:HH:HHHH:HHH:HHHH", "2HHH:HHH::HHHH:HHH", "2HHH:HHHH:H::H"],
+        [
+            "1##.N#.1##.N",
+            "N#[.]1##[.]N[.]N#",
+            "2HHH:HHH:HHHH:HHHH:HH:HHHH:HHH:HHHH",
+            "2HHH:HHH::HHHH:HHH",
+            "2HHH:HHHH:H::H",
+        ],
         ["IP", "client address", "last login from", "host"],
     ),
     "card": (
@@ -28,24 +34,55 @@ PERSONAL = {
         ["card number", "Visa", "paid by credit card", "Karte", "tarjeta"],
     ),
     "phone": (
-        ["(N##) N##-####", "N##-N##-####", "N##.N##.####", "0N ## ## ## ##", "0N## #######", "+N# ### ######", "0N#/#######"],
+        [
+            "(N##) N##-####",
+            "N##-N##-####",
+            "N##.N##.####",
+            "0N ## ## ## ##",
+            "0N## #######",
+            "+N# ### ######",
+            "0N#/#######",
+        ],
         ["phone:", "call", "Tel.", "mobile", "fax", "téléphone"],
     ),
     "ssn": (["N##-N#-N###", "1##-#N-###N", "N## N# N###"], ["SSN", "social security no.", "taxpayer"]),
-    "iban": (["DE00 #### #### #### #### ##", "ES00####################", "GB00 ABCD #### #### #### ##"], ["IBAN", "account", "Konto"]),
+    "iban": (
+        ["DE00 #### #### #### #### ##", "ES00####################", "GB00 ABCD #### #### #### ##"],
+        ["IBAN", "account", "Konto"],
+    ),
 }
 # Bare digits are personal data only after a phrase that says so.
 ANNOUNCED_ONLY = {"phone": ["N#########", "N##-####", "N## ### ###"], "ssn": ["N########"]}
 # Numbers that are harmless wherever they stand, and numbers that are harmless after one of the phrases.
-HARMLESS = [
-    "20##-0N-1#", "1#.0N.20##", "0N/1#/19##", "19##-20##", "20##-0N-1# 1#:3#:4#", "1#:3#:4#", "#.########", "###.#####",
-    "N ### ###", "N#.###.###", "N## ### ###", "N######", "N#######", "N########", "1#########", "1############", "978##########",
-    "978-#-###-#####-#", "N#################", "#.#.N###.###", "N##.9##.#.N##", "AB-######-##", "N# N# N# N#", "XY## #### ####",
-    "W at W.W and a dot W", "W @ ##.##",
+DATES = ["20##-0N-1#", "1#.0N.20##", "0N/1#/19##", "19##-20##", "20##-0N-1# 1#:3#:4#", "1#:3#:4#"]
+AMOUNTS = ["#.########", "###.#####", "N ### ###", "N#.###.###", "N## ### ###", "N######", "N#######", "N########"]
+SERIALS = ["1#########", "1############", "978##########", "978-#-###-#####-#", "N#################"]
+CODES = ["#.#.N###.###", "N##.9##.#.N##", "AB-######-##", "N# N# N# N#", "XY## #### ####"]
+HARMLESS = [*DATES, *AMOUNTS, *SERIALS, *CODES, "W at W.W and a dot W", "W @ ##.##"]
+INTRODUCED = [
+    "################",
+    "####-####-####-####",
+    "N##-N##-####",
+    "###-##-####",
+    "N.#.#.#",
+    "1#.#.N#.#",
+    "0#########",
+]
+OTHER_PHRASES = [
+    "order",
+    "invoice no.",
+    "tracking number",
+    "serial",
+    "version",
+    "build",
+    "ref.",
+    "ticket #",
+    "SKU",
+    "id",
 ]
-INTRODUCED = ["################", "####-####-####-####", "N##-N##-####", "###-##-####", "N.#.#.#", "1#.#.N#.#", "0#########"]
-OTHER_PHRASES = ["order", "invoice no.", "tracking number", "serial", "version", "build", "ref.", "ticket #", "SKU", "id"]
-WORDS = "the of and a to in was for on with as by from this that is are new please our see more about und der les de que".split()
+WORDS = (
+    "the of and a to in was for on with as by from this that is are new please our see more about und der les de que"
+).split()
 
 
 def _fill(layout: str, random: Random) -> str:
@@ -77,8 +114,9 @@ def _sentence(random: Random) -> tuple[str, list[dict]]:
     value = _fill(random.choice(layouts), random)
     # A mistyped number is personal data all the same, so some keep their wrong check digits.
     value = _with_check_digits(kind, value) if random.random() < 0.7 else value
-    before = "".join(f"{word} " for word in [*random.choices(WORDS, k=random.randrange(6)), random.choice(phrases)] if word)
-    after = random.choice(["", ".", ",", "!", "\n"]) + "".join(f" {word}" for word in random.choices(WORDS, k=random.randrange(5)))
+    leading = [*random.choices(WORDS, k=random.randrange(6)), random.choice(phrases)]
+    before = "".join(f"{word} " for word in leading if word)
+    after = " ".join([random.choice(["", ".", ",", "!", "\n"]), *random.choices(WORDS, k=random.randrange(5))])
     spans = [{"start": len(before), "end": len(before) + len(value), "kind": kind}] if kind else []
     return before + value + after, spans
 

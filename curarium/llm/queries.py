@@ -41,7 +41,8 @@ def _span_report(spans: Column, base: Column, kinds: list[str]) -> list[Column]:
 def main_texts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The article of every page, and the container path that it was taken from."""
     extracted = extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
-    return extracted.selectExpr("page_id", "url", "text", "CAST(length(text) AS bigint) AS n_chars", "content_path", "by_consensus")
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "content_path", "by_consensus")
 
 
 def archived_pages(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
@@ -67,7 +68,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How many words of every document lie in ten-word passages of the benchmark, and of which items."""
-    found = find_contamination(read_table(spark, data_dir, "documents").select("doc_id", "text"), read_table(spark, data_dir, "benchmark"))
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_contamination(documents, read_table(spark, data_dir, "benchmark"))
     return found.select(
         "doc_id",
         "n_words",
@@ -101,10 +103,13 @@ def personal_data_findings(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every document's personal data: the spans that are certain, and those that the default model adds."""
     spans = F.col("personal_data")
     found = find_personal_data(read_table(spark, data_dir, "documents"), train_span_model(made_up_examples(spark)))
-    return found.select("doc_id", *_span_report(spans, F.filter(spans, lambda one: one["is_base"]), personal_candidates.BASE_KINDS))
+    certain = F.filter(spans, lambda one: one["is_base"])
+    return found.select("doc_id", *_span_report(spans, certain, personal_candidates.BASE_KINDS))
 
 
-def stored_tokens(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+def stored_tokens(
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Write every document's token ids, and report their place and checksum as read back from the files."""
     tokenizer = tokenizer_file(STORE_TOKENIZER, tokenizer_dir)
     store = write_token_store(read_table(spark, data_dir, "documents"), tokenizer, STORE_END_ID, out_dir)

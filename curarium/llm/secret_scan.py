@@ -36,13 +36,25 @@ class Rule(NamedTuple):
 
 # Matches of these rules are always reported.
 BASE_RULES = (
-    Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?""", "[A-Za-z0-9+/_.=-]++", 6, (":", "=")),
+    Rule(
+        "assign",
+        r"""(?i:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?""",
+        "[A-Za-z0-9+/_.=-]++",
+        6,
+        (":", "="),
+    ),
     Rule("access", "", "AKIA[A-Z0-9]++", 20, ("AKIA",)),
     Rule("hex", "", "[0-9a-f]{24,}+", 24),
 )
 # Matches of these are reported only if they look live. The prefixes are those that providers publish for their tokens.
 FURTHER_RULES = (
-    Rule("provider", "", r"(?:gh[opsru]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|npm_|AIza)[\w-]++", 24, ("_", "-", "AIza")),
+    Rule(
+        "provider",
+        "",
+        r"(?:gh[opsru]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|npm_|AIza)[\w-]++",
+        24,
+        ("_", "-", "AIza"),
+    ),
     Rule("jwt", "", r"(?<![\w-])eyJ[\w-]++\.[\w-]++\.[\w-]++", 40, ("eyJ",)),
     Rule("bearer", "[Bb]earer ++", r"[\w.~+/=-]++", 16, ("earer ",)),
     Rule("login", r"://[^\s/:@]++:", r"[^\s/@]++(?=@)", 6, ("://",)),
@@ -112,7 +124,11 @@ def find_candidates(documents: DataFrame, ownership: Ownership = Ownership()) ->
         F.inline(F.concat(*(_candidates(text, rule) for rule in (*BASE_RULES, *FURTHER_RULES)))),
     )
     value = F.col("value")
-    described = {"value_start": F.col("end") - F.length(value), "digest": F.sha2(value, 256), "generated": _looks_generated(value)}
+    described = {
+        "value_start": F.col("end") - F.length(value),
+        "digest": F.sha2(value, 256),
+        "generated": _looks_generated(value),
+    }
     found = materialize(matches.withColumns(described).drop("value"))
 
     # Each step combines rows before its shuffle, and spreads a common value by its repositories or owners.
@@ -121,7 +137,8 @@ def find_candidates(documents: DataFrame, ownership: Ownership = Ownership()) ->
     shared = Findings.of(spread.filter("n_repositories > 1"))
     counted = shared.attach(found, ["digest"], spread_by=["doc_id", "start"]).fillna(1, ["n_owners", "n_repositories"])
     owners, repositories = F.col("n_owners"), F.col("n_repositories")
-    is_example = (owners >= ownership.example_owners) | ((owners > 1) & (repositories >= ownership.example_repositories))
+    is_much_forked = (owners > 1) & (repositories >= ownership.example_repositories)
+    is_example = (owners >= ownership.example_owners) | is_much_forked
     verdict = F.when(is_example, "example").when(F.col("generated"), "live").otherwise("placeholder")
     return counted.withColumn("verdict", verdict).drop("generated")
 
@@ -133,11 +150,13 @@ def scan_secrets(documents: DataFrame, ownership: Ownership = Ownership(), name:
     one row, and a null or empty text has no spans. Null ids are allowed. A repeated row gets the same
     spans and does not count twice. A column called ``name`` is replaced.
     """
-    reported = find_candidates(documents, ownership).filter(F.col("kind").isin(BASE_KINDS) | (F.col("verdict") == "live"))
+    is_reported = F.col("kind").isin(BASE_KINDS) | (F.col("verdict") == "live")
+    reported = find_candidates(documents, ownership).filter(is_reported)
     spans = F.collect_set(F.struct("start", "end", "kind", "value_start", "verdict"))
     ordered = sort_spans(spans, lambda one: [one["start"], F.array_position(F.lit(KINDS), one["kind"])])
     per_document = Findings.of(reported.groupBy("doc_id", "text_hash").agg(ordered).toDF(*_KEY, name))
-    keyed = documents.drop(name).withColumns(dict(zip(_KEY, [F.col("doc_id"), F.xxhash64(or_empty("text"))], strict=True)))
+    own_key = [F.col("doc_id"), F.xxhash64(or_empty("text"))]
+    keyed = documents.drop(name).withColumns(dict(zip(_KEY, own_key, strict=True)))
     joined = per_document.attach(keyed, _KEY, spread_by=_KEY, nulls_match=True)
     return joined.withColumn(name, F.coalesce(name, F.array())).drop(*_KEY)
 

@@ -54,4 +54,5 @@ def read_seek_table(file: pa.NativeFile) -> list[Frame]:
 
 def read_frame(file: pa.NativeFile, frame: Frame) -> bytes:
     """Decompress one frame, reading nothing else."""
-    return zstandard.ZstdDecompressor().decompress(file.read_at(frame.stored_bytes, frame.position), frame.content_bytes)
+    stored = file.read_at(frame.stored_bytes, frame.position)
+    return zstandard.ZstdDecompressor().decompress(stored, frame.content_bytes)

@@ -55,11 +55,14 @@ def compare_in_tiles(
     def blocks(side: Column) -> Column:
         return F.greatest(F.ceil(F.sum(F.when(side, F.col("bytes") + ROW_BYTES)) / TILE_BYTES), F.lit(1))
 
-    sizes = seated.attach(payloads.select("id", F.octet_length("payload").alias("bytes")), ["id"], "inner", spread_by=["id"])
-    grids = sizes.groupBy("key").agg(blocks(~F.col("is_guest")).alias("hosts"), blocks(F.col("is_guest")).alias("guests"))
+    sizes = payloads.select("id", F.octet_length("payload").alias("bytes"))
+    sizes = seated.attach(sizes, ["id"], "inner", spread_by=["id"])
+    is_guest = F.col("is_guest")
+    grids = sizes.groupBy("key").agg(blocks(~is_guest).alias("hosts"), blocks(is_guest).alias("guests"))
     rows = seated.attach(payloads, ["id"], "inner", spread_by=["id"])
     rows = Findings.of(grids.filter("hosts > 1 OR guests > 1")).attach(rows, ["key"], spread_by=["id"])
-    crossed = rows.fillna(1, ["hosts", "guests"]).selectExpr("*", "explode(sequence(0, IF(is_guest, hosts, guests) - 1)) AS other")
+    other_blocks = "explode(sequence(0, IF(is_guest, hosts, guests) - 1)) AS other"
+    crossed = rows.fillna(1, ["hosts", "guests"]).selectExpr("*", other_blocks)
     tiled = crossed.selectExpr(
         "key",
         "IF(is_guest, other, pmod(xxhash64(id), hosts)) AS host_block",
@@ -74,7 +77,8 @@ def compare_in_tiles(
         for batch in batches:
             *numbers, raw = batch.columns
             contents = (content for part in slices(raw) for content in decode(part))
-            yield from zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in numbers), contents, strict=True)
+            plain = (column.to_numpy(zero_copy_only=False).tolist() for column in numbers)
+            yield from zip(*plain, contents, strict=True)
 
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, ...]]:
         for _, tile in groupby(decoded(batches), itemgetter(0, 1, 2)):

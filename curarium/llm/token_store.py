@@ -41,7 +41,7 @@ class TokenStore:
         return self.spark.read.schema(SHARDS_SCHEMA).parquet(escape_glob(f"{self.path}/shards.parquet"))
 
     def documents(self) -> DataFrame:
-        """``doc_id``, ``start``, ``n_tokens``, ``token_ids`` and the metadata. Filters and projections reach the files."""
+        """``doc_id``, ``start``, ``n_tokens``, ``token_ids`` and the metadata. Filters reach the files."""
         return self._read(F.lit(True))
 
     def token_range(self, first: int, stop: int) -> DataFrame:
@@ -62,14 +62,16 @@ class TokenStore:
 
     def _offset_before(self, shard: int, offset: int) -> int:
         """Where the document begins that holds an offset of a shard. This reads no tokens."""
-        return self._files().filter(f"shard = {shard} AND shard_offset <= {offset}").agg(F.max("shard_offset")).first()[0]
+        begun = self._files().filter(f"shard = {shard} AND shard_offset <= {offset}")
+        return begun.agg(F.max("shard_offset")).first()[0]
 
     def _read(self, wanted: Column) -> DataFrame:
         starts = dict(self.shards().select("shard", "start").collect())
         by_shard = ", ".join(f"{starts.get(shard, 0)}L" for shard in range(max(starts, default=0) + 1))
         files = self._files().filter(wanted)
         metadata = [quote(name) for name in files.columns if name not in OWN_COLUMNS]
-        return files.selectExpr("doc_id", f"array({by_shard})[shard] + shard_offset AS start", "n_tokens", "token_ids", *metadata)
+        start = f"array({by_shard})[shard] + shard_offset AS start"
+        return files.selectExpr("doc_id", start, "n_tokens", "token_ids", *metadata)
 
 
 def write_token_store(

@@ -31,7 +31,10 @@ MAX_TOKENIZER_BYTES = 256 << 20
 _SLICE_BYTES = 6 << 20
 _PIECES_PER_CALL = 256
 # Every kind of white space, in every position, and characters that normalizers treat by their context.
-_PROBE = "It's  a\ttest , e.g., this.\n\n of 12 345 e\u0301 \u0301x ΟΔΟΣ Σ\u00a0 x\u2003 \u3000y\x1f \r\n 日本 語 's !? ... end  "
+_PROBE = (
+    "It's  a\ttest , e.g., this.\n\n of 12 345 "
+    "e\u0301 \u0301x ΟΔΟΣ Σ\u00a0 x\u2003 \u3000y\x1f \r\n 日本 語 's !? ... end  "
+)
 _WIDE_SPACES = [chr(code).encode() for code in range(128, 0x3001) if chr(code).isspace()]
 
 
@@ -156,6 +159,7 @@ def ids_crc32(token_ids: Column | str) -> Column:
 
     def checksums(lists: pa.Array) -> pa.Array:
         ids = lists.values.to_numpy().astype("<i4", copy=False)
-        return pa.array([zlib.crc32(ids[start:stop]) for start, stop in pairwise(lists.offsets.to_pylist())], pa.int64())
+        borders = pairwise(lists.offsets.to_pylist())
+        return pa.array([zlib.crc32(ids[start:stop]) for start, stop in borders], pa.int64())
 
     return F.arrow_udf(checksums, "bigint")(token_ids)

@@ -152,7 +152,8 @@ def build_records(pages: DataFrame, captured_at: datetime, min_revisit_bytes: in
     date = F.lit(captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
     record_id = _record_id(F.col("page_id"), F.col("url"), F.col("digest"))
     http_fields = {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.length("payload")}
-    block = F.concat(_header("HTTP/1.1 200 OK", http_fields), F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload")))
+    body = F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload"))
+    block = F.concat(_header("HTTP/1.1 200 OK", http_fields), body)
     fields = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": record_id,
@@ -237,4 +238,5 @@ def _index_entries(bundle: str, frame: int, ids: list[str], records: list[bytes]
     lengths = pa.array(map(len, records), pa.int64())
     offsets = lengths.to_numpy().cumsum() - lengths.to_numpy()
     place = [pa.repeat(bundle, len(ids)), pa.repeat(pa.scalar(frame, pa.int32()), len(ids))]
-    return pa.record_batch([pa.array(ids), *place, offsets, lengths], ["record_id", "bundle", "frame", "offset", "length"])
+    names = ["record_id", "bundle", "frame", "offset", "length"]
+    return pa.record_batch([pa.array(ids), *place, offsets, lengths], names)
