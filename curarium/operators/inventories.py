@@ -1,8 +1,7 @@
 """CSV inventories of remote buckets: listings of objects, and precomputed summaries of those listings.
 
-The operators take a table with one row per file: ``file_path``, ``file_text`` and, if it is known
-without reading the text, ``file_bytes``. Files differ in their columns, so each line is read by
-its own file's header.
+Files differ in their columns, so each line is read by its own file's header. The operators take either
+lines, as ``file_path``, ``header`` and ``fields``, or whole files, as ``file_path`` and ``file_text``.
 """
 
 from __future__ import annotations
@@ -13,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from curarium.functions import sql
-from curarium.functions.cells import as_count, col
+from curarium.functions.cells import as_count, is_among, text_array
 from curarium.functions.csv_text import csv_fields, csv_lines, csv_unquote
-from curarium.operators.columns import missing_to_null
+from curarium.model import RECORD_ID
+from curarium.operators.columns import to_cells
+from curarium.scaling.skew import lookup
 
 LISTING_SCHEMA = (
     "object_key string, size_bytes bigint, molecular_id string, stage string, assay_type string, workflow_id string"
@@ -31,39 +31,96 @@ SUMMARY_FOLDER, SUMMARY_ENDING = "apptags/summary", "-summary.csv"
 LARGE_FILE_BYTES = 4 * 1024 * 1024
 
 
-def _data_lines(files: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Each line after the header, with the ``places`` at which its file has the named columns; -1 if absent."""
-    header = F.transform(csv_fields(F.get("lines", 0)), csv_unquote)
-    places = sql.array(f"CAST(array_position(header, {sql.literal(name)}) - 1 AS INT)" for name in names)
+def _cut_lines(files: DataFrame) -> DataFrame:
+    """Each line after the header, still unparsed."""
     return (
         files.select("file_path", csv_lines(F.col("file_text")).alias("lines"))
-        .withColumn("header", header)
-        .withColumn("places", F.expr(places))
+        .withColumn("header", F.transform(csv_fields(F.get("lines", 0)), csv_unquote))
         # An outer explode, because for a plain one Spark cuts the text again to test for emptiness.
-        .select("file_path", "places", F.posexplode_outer("lines").alias("line_number", "line"))
+        .select("file_path", "header", F.posexplode_outer("lines").alias("line_number", "line"))
         .filter("line_number > 0")
     )
 
 
 def stack_csv_files(files: DataFrame, schema: str) -> DataFrame:
-    """One row per data line of every file, with ``file_path`` and the columns of ``schema``.
+    """:func:`stack_lines` for a table that holds whole files. Blank lines are skipped."""
+    is_large = F.octet_length("file_text") > LARGE_FILE_BYTES
+    shared_out = _cut_lines(files.filter(is_large)).repartition("file_path", "line_number")
+    lines = _cut_lines(files.filter(~is_large)).unionByName(shared_out)
+    return _typed(lines.withColumn("fields", F.transform(csv_fields(F.col("line")), csv_unquote)), schema)
+
+
+def _cell(name: Column) -> Column:
+    """A line's field in the first column of that name; null if it is absent, empty or ``NA``."""
+    text = F.get("fields", F.array_position("header", name).cast("int") - 1)
+    return F.when(~text.isin("", "NA"), text)
+
+
+def _cells_besides(names: Sequence[str]) -> Column:
+    """A map of a line's cells in all other named columns of its file."""
+    others = F.array_except("header", text_array(["", *names]))
+    return F.map_from_entries(F.transform(others, lambda name: F.struct(name, _cell(name))))
+
+
+def _typed(lines: DataFrame, schema: str, *further: Column) -> DataFrame:
+    def column(field: StructField) -> Column:
+        text = _cell(F.lit(field.name))
+        return as_count(text) if isinstance(field.dataType, LongType) else text.try_cast(field.dataType)
+
+    wanted = [column(field).alias(field.name) for field in StructType.fromDDL(schema)]
+    return lines.select("file_path", *wanted, *further)
+
+
+def stack_lines(lines: DataFrame, schema: str, other_columns: bool = False) -> DataFrame:
+    """One row per data line, with ``file_path`` and the columns of ``schema``.
 
     Columns are matched by header name. Absent, empty and ``NA`` fields are null, as are numbers that
-    are not plain digits. Blank lines are skipped and surplus fields are ignored.
+    are not plain digits, and surplus fields are ignored.
+
+    Args:
+        other_columns: Keep the columns that the schema lacks too, in a map of that name.
     """
-    wanted = StructType.fromDDL(schema)
-    file_bytes = F.col("file_bytes") if "file_bytes" in files.columns else F.octet_length("file_text")
-    is_large = file_bytes > LARGE_FILE_BYTES
-    shared_out = _data_lines(files.filter(is_large), wanted.names).repartition("file_path", "line_number")
-    lines = _data_lines(files.filter(~is_large), wanted.names).unionByName(shared_out)
-    cells = [f"get(fields, places[{place}]) AS {sql.quote(name)}" for place, name in enumerate(wanted.names)]
-    raw = lines.withColumn("fields", csv_fields(F.col("line"))).selectExpr("file_path", *cells)
-
-    def typed(field: StructField) -> Column:
-        text = csv_unquote(col(field.name))
-        return as_count(text) if isinstance(field.dataType, LongType) else text.try_cast(field.dataType)
+    further = [_cells_besides(StructType.fromDDL(schema).names).alias("other_columns")] if other_columns else []
+    return _typed(lines.filter("fields IS NOT NULL"), schema, *further)
+
+
+def tagged_lines(lines: DataFrame) -> DataFrame:
+    """Listing lines, headers included, with every column but the object's key and size in the map ``tags``."""
+    tags = _cells_besides(["object_key", "size_bytes"]).alias("tags")
+    return _typed(lines, "object_key string, size_bytes bigint", tags, F.isnull("fields").alias("is_header"))
+
 
-    return missing_to_null(raw.withColumns({field.name: typed(field) for field in wanted}), keep=["file_path"])
+def audit_tags(lines: DataFrame, records: DataFrame) -> DataFrame:
+    """Per bucket and tag of :func:`tagged_lines`: the files and lines that have it, and how it is filled in.
+
+    ``confirmed_count`` counts the values that equal the cell of the same name in the line's record.
+    It is null for a tag that is no column of the registry.
+    """
+    cells = lines.select(
+        F.substring_index("file_path", "/", 1).alias("bucket_name"),
+        F.try_element_at("tags", F.lit(RECORD_ID)).alias(RECORD_ID),
+        F.explode("tags").alias("tag_name", "tag_value"),
+        "is_header",
+    )
+    tag = ["bucket_name", "tag_name"]
+    tallies = cells.groupBy(*tag, RECORD_ID, "tag_value").agg(
+        F.count_if("is_header").alias("files"), F.count_if(~F.col("is_header")).alias("lines")
+    )
+    named = cells.filter(F.col("is_header") & is_among("tag_name", records.columns)).select("tag_name").distinct()
+    compared = sorted(name for (name,) in named.collect())
+    stored = to_cells(records, [RECORD_ID], compared, "tag_name", "stored_value")
+    checked = lookup(tallies, stored, [RECORD_ID, "tag_name"], "left", spread_by=tallies.columns, keys_like=cells)
+
+    def lines_where(condition: str) -> Column:
+        return F.expr(f"sum(IF({condition}, lines, 0))")
+
+    return checked.groupBy(*tag).agg(
+        F.sum("files").alias("file_count"),
+        F.sum("lines").alias("line_count"),
+        lines_where("tag_value IS NOT NULL").alias("filled_count"),
+        F.count_distinct("tag_value").alias("distinct_count"),
+        F.when(is_among("tag_name", compared), lines_where("tag_value = stored_value")).alias("confirmed_count"),
+    )
 
 
 def _lines_by_set(files: DataFrame, folder: str, ending: str, schema: str) -> DataFrame:

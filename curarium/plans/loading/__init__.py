@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curarium.operators.inventories import audit_tags, tagged_lines
+from curarium.runtime.scratch import materialize
 from curarium.sources import inventories
 from curarium.sources.definitions import read_definitions
-from curarium.sources.registry import REGISTRY_TABLE, read_record_export, write_by_group
+from curarium.sources.registry import REGISTRY_TABLE, load_registry, read_record_export, write_by_group
+from curarium.sources.tables import DataDir
 from curarium.sources.versions import new_version, publish
 
 
@@ -23,14 +26,47 @@ def load_definitions_csv(spark: SparkSession, csv_path: str, out_dir: str | None
 
 
 def read_object_listings(
-    spark: SparkSession, root: str, out_dir: str | None = None, *, bucket: str | None = None, prefix: str | None = None
+    spark: SparkSession,
+    root: str,
+    out_dir: str | None = None,
+    *,
+    bucket: str | None = None,
+    prefix: str | None = None,
+    other_columns: bool = False,
+    depth: int = 1,
 ) -> DataFrame:
-    """Stack the buckets' object listing files into one table, or read the one that a bucket and prefix name."""
-    return publish(inventories.read_object_listing(spark, root, bucket, prefix), out_dir, "listed_objects")
+    """Stack the buckets' object listing files into one table, or read the one that a bucket and prefix name.
+
+    With ``other_columns``, any further tags are kept in a map. Buckets lie up to ``depth`` folders below the root.
+    """
+    listed = inventories.read_object_listing(spark, root, bucket, prefix, other_columns=other_columns, depth=depth)
+    return publish(listed, out_dir, "listed_objects")
 
 
 def read_object_summaries(
-    spark: SparkSession, root: str, out_dir: str | None = None, *, bucket: str | None = None, prefix: str | None = None
+    spark: SparkSession,
+    root: str,
+    out_dir: str | None = None,
+    *,
+    bucket: str | None = None,
+    prefix: str | None = None,
+    other_columns: bool = False,
+    depth: int = 1,
 ) -> DataFrame:
-    """Stack the buckets' precomputed summary files into one table, or read the one that a bucket and prefix name."""
-    return publish(inventories.read_object_summary(spark, root, bucket, prefix), out_dir, "object_summaries")
+    """Stack the buckets' precomputed summary files into one table, or read the one that a bucket and prefix name.
+
+    With ``other_columns``, any further columns are kept in a map. Buckets lie up to ``depth`` folders below the root.
+    """
+    summaries = inventories.read_object_summary(spark, root, bucket, prefix, other_columns=other_columns, depth=depth)
+    return publish(summaries, out_dir, "object_summaries")
+
+
+def audit_listing_tags(spark: SparkSession, root: str, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
+    """Find which tags the buckets' listings carry, how fully each is filled in, and how often the registry agrees.
+
+    Also writes the stacked listing, with every tag that was found in the map ``tags``.
+    """
+    lines = materialize(tagged_lines(inventories.read_listing_lines(spark, root)))
+    with new_version(spark, out_dir) as version:
+        version.write("listed_objects", lines.filter("NOT is_header").drop("is_header"))
+        return version.write("tag_audit", audit_tags(lines, load_registry(spark, data_dir)))

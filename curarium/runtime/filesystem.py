@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyarrow import fs
@@ -31,6 +31,17 @@ def qualify(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def first_line(spark: SparkSession, path: str) -> bytes:
+    """A file's bytes up to and including its first line feed. A compressed file is read as its content."""
+    system, location = _locate(spark, path)
+    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf()).getCodec(location)
+    line = b""
+    with closing(codec.createInputStream(system.open(location)) if codec else system.open(location)) as stream:
+        while b"\n" not in line and (more := stream.readNBytes(4096)):
+            line += more
+    return b"".join(line.partition(b"\n")[:2])
+
+
 def open_uri(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a URI as Spark spells it, for Python code in tasks."""
     return fs.FileSystem.from_uri(re.sub(r"\Afile:/+", "/", re.sub(r"\As3a:", "s3:", uri)))
@@ -71,3 +82,9 @@ def committed_folders(spark: SparkSession, root: str) -> list[str]:
     """The names of the complete folders directly under ``root``, in ascending order."""
     system, pattern = _locate(spark, f"{escape_glob(root)}/*/{COMMIT_MARKER}")
     return sorted(marker.getPath().getParent().getName() for marker in system.globStatus(pattern) or ())
+
+
+def folders_like(spark: SparkSession, root: str, pattern: str) -> list[str]:
+    """The paths under ``root`` that match a glob pattern, in ascending order."""
+    system, location = _locate(spark, f"{escape_glob(root)}/{pattern}")
+    return sorted(found.getPath().toString() for found in system.globStatus(location) or ())

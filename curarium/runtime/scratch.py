@@ -19,7 +19,7 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def use_local_folder(folder: str) -> None:
-    """Name the scratch folder of single-machine sessions that set none. Without this they use their warehouse folder."""
+    """Name the scratch folder of single-machine sessions that set none. By default they use their warehouse folder."""
     global _local_folder
     _local_folder = folder
 

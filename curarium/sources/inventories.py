@@ -1,10 +1,18 @@
 """Reading the CSV inventories under a root folder that has one folder per bucket.
 
-As always in Spark, files and folders whose names start with a dot or an underscore count as hidden.
+Only the buckets' inventory folders are listed, by tasks, and no other object is opened. Spark's own
+readers cannot do this: they list on the submitting machine, skip names that start with a dot or an
+underscore, and apply one header to all files.
 """
 
 from __future__ import annotations
 
+import posixpath
+from collections.abc import Iterator
+from itertools import batched
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,52 +23,104 @@ from curarium.operators.inventories import (
     SUMMARY_ENDING,
     SUMMARY_FOLDER,
     SUMMARY_SCHEMA,
-    stack_csv_files,
+    stack_lines,
 )
-from curarium.runtime.filesystem import escape_glob, qualify
-from curarium.sources.csv_pieces import read_in_pieces
-
-# A file that is larger than the first size is read by many tasks, in pieces of the second.
-WHOLE_FILE_BYTES = 256 * 1024 * 1024
-PIECE_BYTES = 16 * 1024 * 1024
-
-
-def _read_texts(spark: SparkSession, root: str, within: str, is_wanted: Column) -> DataFrame:
-    """The wanted files under ``root/within`` as texts with a header, and their paths relative to ``root``."""
-    root_uri = qualify(spark, root).rstrip("/")
-    found = spark.read.load(escape_glob(f"{root}/{within}"), format="binaryFile", recursiveFileLookup=True)
-    files = found.selectExpr(
-        f"substr(path, {len(root_uri) + 2}) AS file_path",
-        "CAST(content AS STRING) AS file_text",
-        "length AS file_bytes",
-    ).filter(is_wanted)
-    is_huge = F.col("file_bytes") > WHOLE_FILE_BYTES
-    pieces = read_in_pieces(files.filter(is_huge).drop("file_text"), root_uri, PIECE_BYTES)
-    # Pieces are already spread over the tasks, so they pass for small files.
-    return files.filter(~is_huge).unionByName(pieces.withColumn("file_bytes", F.lit(0)))
-
-
-def _place(bucket: str | None, prefix: str | None, folder: str, ending: str) -> str:
+from curarium.runtime.filesystem import open_uri, qualify
+from curarium.runtime.session import constant_table, shuffle_partitions
+from curarium.sources.csv_files import read_csv_lines
+
+
+def _contents(folders: DataFrame, root_uri: str, recursive: bool) -> DataFrame:
+    """What lies in some folders, as ``(file_path, is_file)`` relative to the root. An absent folder is empty."""
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = open_uri(root_uri)
+        prefix = posixpath.join(root, "")
+        for folder in (prefix + name for batch in batches for name in batch["file_path"].to_pylist()):
+            if system.get_file_info(folder).type == fs.FileType.Directory:
+                for entries in batched(system.get_file_info(fs.FileSelector(folder, recursive=recursive)), 10_000):
+                    paths = [entry.path.removeprefix(prefix) for entry in entries]
+                    yield pa.record_batch({"file_path": paths, "is_file": [entry.is_file for entry in entries]})
+
+    return folders.mapInArrow(list_folders, "file_path string, is_file boolean")
+
+
+def _inventory_files(spark: SparkSession, root_uri: str, bucket: str | None, folder: str, depth: int) -> DataFrame:
+    """The files under ``folder`` in every bucket, or in one. Buckets lie up to ``depth`` folders below the root."""
+    system, root = open_uri(root_uri)
+    if bucket is None:
+        names = [entry.base_name for entry in system.get_file_info(fs.FileSelector(root)) if not entry.is_file]
+    elif system.get_file_info(posixpath.join(root, bucket)).type == fs.FileType.Directory:
+        names = [bucket]
+    else:
+        raise FileNotFoundError(f"there is no bucket {bucket} in {root_uri}")
+    level = holders = constant_table(spark, [(name,) for name in names], "file_path string")
+    for _ in range(depth - 1):
+        below = _contents(level, root_uri, False).filter("NOT is_file").drop("is_file")
+        level = below.repartition(shuffle_partitions(spark), "file_path")
+        holders = holders.union(level)
+    folders = holders.select(F.concat("file_path", F.lit(f"/{folder}")).alias("file_path"))
+    return _contents(folders, root_uri, True).filter("is_file")
+
+
+def _read_lines(
+    spark: SparkSession,
+    root: str,
+    bucket: str | None,
+    prefix: str | None,
+    depth: int,
+    folder: str,
+    ending: str,
+    is_wanted: Column,
+) -> DataFrame:
+    root_uri = root if "://" in root else qualify(spark, root)
     if prefix is None:
-        return bucket or ""
+        return read_csv_lines(_inventory_files(spark, root_uri, bucket, folder, depth).filter(is_wanted), root_uri)
     if bucket is None:
         raise ValueError("a prefix names an inventory only together with its bucket")
-    return f"{bucket}/{folder}/{bucket}-{prefix}{ending}"
+    named = f"{bucket}/{folder}/{bucket}-{prefix}{ending}"
+    system, root_path = open_uri(root_uri)
+    if not system.get_file_info(posixpath.join(root_path, named)).is_file:
+        raise FileNotFoundError(f"there is no inventory {named} in {root}")
+    return read_csv_lines(constant_table(spark, [(named,)], "file_path string"), root_uri)
+
+
+def read_listing_lines(
+    spark: SparkSession, root: str, bucket: str | None = None, prefix: str | None = None, depth: int = 1
+) -> DataFrame:
+    """The raw lines of all listings under ``root``, of all of a bucket, or of the one for its prefix.
+
+    Args:
+        depth: How many folders below ``root`` a bucket may lie. Above 1, the folders in between are listed.
+    """
+    is_listing = F.col("file_path").endswith(LISTING_ENDING)
+    return _read_lines(spark, root, bucket, prefix, depth, LISTING_FOLDER, LISTING_ENDING, is_listing)
 
 
 def read_object_listing(
-    spark: SparkSession, root: str, bucket: str | None = None, prefix: str | None = None, schema: str = LISTING_SCHEMA
+    spark: SparkSession,
+    root: str,
+    bucket: str | None = None,
+    prefix: str | None = None,
+    schema: str = LISTING_SCHEMA,
+    *,
+    other_columns: bool = False,
+    depth: int = 1,
 ) -> DataFrame:
-    """Stack object listings by column name: all under ``root``, all of a bucket, or the one for its prefix."""
-    is_listing = F.col("file_path").contains(f"/{LISTING_FOLDER}/") & F.col("file_path").endswith(LISTING_ENDING)
-    within = _place(bucket, prefix, LISTING_FOLDER, LISTING_ENDING)
-    return stack_csv_files(_read_texts(spark, root, within, is_listing), schema)
+    """Stack the listings that :func:`read_listing_lines` finds, by column name. See ``stack_lines``."""
+    return stack_lines(read_listing_lines(spark, root, bucket, prefix, depth), schema, other_columns)
 
 
 def read_object_summary(
-    spark: SparkSession, root: str, bucket: str | None = None, prefix: str | None = None, schema: str = SUMMARY_SCHEMA
+    spark: SparkSession,
+    root: str,
+    bucket: str | None = None,
+    prefix: str | None = None,
+    schema: str = SUMMARY_SCHEMA,
+    *,
+    other_columns: bool = False,
+    depth: int = 1,
 ) -> DataFrame:
     """Stack precomputed summaries, chosen as in :func:`read_object_listing`. Nothing is recomputed."""
-    is_summary = F.col("file_path").contains(f"/{SUMMARY_FOLDER}/")
-    within = _place(bucket, prefix, SUMMARY_FOLDER, SUMMARY_ENDING)
-    return stack_csv_files(_read_texts(spark, root, within, is_summary), schema)
+    lines = _read_lines(spark, root, bucket, prefix, depth, SUMMARY_FOLDER, SUMMARY_ENDING, F.lit(True))
+    return stack_lines(lines, schema, other_columns)

@@ -26,13 +26,14 @@ settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """The time zone is far from UTC, to show that no result depends on it."""
     session = build_session(
         "curarium tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Tiny queries end before the optimizing compiler pays off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
