@@ -1,30 +1,32 @@
 """Tables that change in many small steps without being rewritten.
 
 Parquet cannot be updated in place, so each step commits only its changed rows, and a table's merge
-rule combines them when the table is read. The cost of a step follows the size of its changes. All
-tables of one log commit together, so they agree with each other wherever a job is stopped.
+rule combines them when the table is read. All tables of one log commit together, so they agree with
+each other wherever a job is stopped.
+
+Whenever a level has enough segments, they are merged into one of the next level, whose tables are
+partitioned. A step thus reads the few latest steps and its own partitions of the history.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import NamedTuple
+from math import ceil, log2
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curarium.runtime.filesystem import commit_folder, committed_folders, escape_glob
+from curarium.runtime.filesystem import commit_folder, committed_folders, escape_glob, folders_like
 from curarium.runtime.session import constant_table
-from curarium.scaling.skew import equi_join
 from curarium.sources.versions import Version
 
 COMPACTION_WIDTH = 8
-_SEGMENT_NAME = re.compile(r"steps-(\d+)-(\d+)-[0-9a-f]+")
+# A merged table has a power of two of partitions, within these bounds, and about this many rows in each.
+MIN_PARTITIONS, MAX_PARTITIONS, PARTITION_ROWS = 16, 65_536, 1_000_000
 
 
 @dataclass(frozen=True)
@@ -32,12 +34,14 @@ class LoggedTable:
     """A table in a change log.
 
     ``merge`` reduces changes to current rows of the same schema. It must not matter whether some
-    of the changes were merged before. By default rows are only ever added.
+    of the changes were merged before. By default rows are only ever added. ``partition`` is SQL for
+    a whole number, such as a hash or a day, that rows which are looked up together share.
     """
 
     name: str
     schema: str
     merge: Callable[[DataFrame], DataFrame] = lambda changes: changes
+    partition: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -45,52 +49,32 @@ class LoggedTable:
         return StructType.fromDDL(self.schema).names
 
 
-class _Segment(NamedTuple):
-    """A folder with the changes of the steps ``first`` to ``last``."""
-
-    first: int
-    last: int
-    path: str
-
-
-def _covering(segments: Sequence[_Segment]) -> list[_Segment]:
-    """The segments in order, without those that a merged one has replaced."""
-    current: list[_Segment] = []
-    for segment in sorted(segments, key=lambda part: (part.first, -part.last)):
-        if not current or segment.first > current[-1].last:
-            current.append(segment)
-    return current
-
-
 class ChangeLog:
     """The numbered steps that one writer has committed to a set of tables."""
 
-    def __init__(self, spark: SparkSession, root: str, tables: Sequence[LoggedTable]) -> None:
-        self.spark = spark
-        self.root = root
-        self.tables = tables
+    def __init__(self, spark: SparkSession, root: str, tables: Sequence[LoggedTable] = ()) -> None:
+        self.spark, self.root, self.tables = spark, root, tables
+
+    def segments(self) -> list[Version]:
+        """The folders that hold the changes, in order, each numbered by its last step."""
+        return [segment for group in self._open_groups().values() for segment in group]
 
     def next_step(self) -> int:
         """The number after the last committed step, counting from 0."""
-        segments = self._segments()
-        return segments[-1].last + 1 if segments else 0
-
-    def changes(self, table: LoggedTable) -> DataFrame:
-        """A table's committed changes, unmerged."""
-        return self._scan(table, self._segments())
-
-    def changes_for(self, table: LoggedTable, keys: DataFrame) -> DataFrame:
-        """A table's unmerged changes for some keys, each of which the table must have few times per step.
-
-        Files outside the range of the first key column are skipped, so with ids that rise over time
-        a step reads little of the history.
-        """
-        changes = self.changes(table)
-        if self.next_step() == 0:
-            return changes
-        leading = keys.columns[0]
-        lowest, highest = keys.agg(F.min(leading), F.max(leading)).first()
-        return equi_join(changes.filter(F.col(leading).between(lowest, highest)), keys.distinct(), keys.columns, "semi")
+        return max((segment.number + 1 for segment in self.segments()), default=0)
+
+    def changes(self, table: LoggedTable, near: DataFrame | None = None) -> DataFrame:
+        """A table's committed changes, unmerged. With ``near``, partitions that its rows are not in stay unread."""
+        *merged, recent = self._open_groups().values()
+        history = [f"{segment.path}/{table.name}.parquet" for group in merged for segment in group]
+        if table.partition and history:
+            history = [part for folder in history for part in folders_like(self.spark, folder, "part=*")]
+            if near is not None:
+                numbers = near.selectExpr(f"pmod({table.partition}, {MAX_PARTITIONS})").dropna().distinct().collect()
+                counts = {int(part.rpartition("-")[2]) for part in history}
+                wanted = {f"{number % count}-of-{count}" for (number,) in numbers for count in counts}
+                history = [part for part in history if part.rpartition("=")[2] in wanted]
+        return self._scan(table, history + [f"{segment.path}/{table.name}.parquet" for segment in recent])
 
     def read(self, table: LoggedTable) -> DataFrame:
         """A table as it stands after the last committed step."""
@@ -99,44 +83,46 @@ class ChangeLog:
     @contextmanager
     def step(self, number: int) -> Iterator[Version]:
         """Open a step. The block writes the changes of every table, which then commit together."""
-        self._compact()
-        with self._new_segment(number, number) as segment:
+        for level in range(len(self._open_groups())):
+            if len(full := list(self._open_groups().values())[~level]) >= COMPACTION_WIDTH:
+                with self._new_segment(level + 1, full[-1].number) as merged:
+                    for table in self.tables:
+                        self._merge(table, full, merged)
+        with self._new_segment(0, number) as segment:
             yield segment
 
     def replaced_folders(self) -> list[str]:
-        """The folders that compaction has made obsolete. They can be removed once no reader is using them."""
-        committed = self._committed()
-        return sorted(segment.path for segment in {*committed} - {*_covering(committed)})
-
-    def _compact(self) -> None:
-        """Merge the newest segments whenever enough of them cover equally many steps.
-
-        Both the number of folders that a reader opens and the number of times that a row is
-        rewritten then grow only with the logarithm of the number of steps.
-        """
-        while True:
-            newest = self._segments()[-COMPACTION_WIDTH:]
-            if len(newest) < COMPACTION_WIDTH or len({part.last - part.first for part in newest}) > 1:
-                return
-            with self._new_segment(newest[0].first, newest[-1].last) as merged:
-                for table in self.tables:
-                    merged.write(table.name, table.merge(self._scan(table, newest)))
+        """The folders that merging has made obsolete. They can be removed once no reader is using them."""
+        in_use = tuple(folder.removeprefix(self.root) for folder in self._open_groups())
+        return [path for path in folders_like(self.spark, self.root, "level-*/from-*") if not path.endswith(in_use)]
+
+    def _open_groups(self, levels: int = 1) -> dict[str, list[Version]]:
+        """Each level's folder in use, top down, with its segments. Its first step names it, so no other is listed."""
+        groups, first = {}, 0
+        for level in reversed(range(max(levels, len(folders_like(self.spark, self.root, "level-*"))))):
+            folder = f"{self.root}/level-{level}/from-{first:09d}"
+            names = committed_folders(self.spark, folder)
+            groups[folder] = [Version(self.spark, int(name.split("-")[1]), f"{folder}/{name}") for name in names]
+            first = groups[folder][-1].number + 1 if names else first
+        return groups
 
     @contextmanager
-    def _new_segment(self, first: int, last: int) -> Iterator[Version]:
-        segment = Version(self.spark, last, f"{self.root}/steps-{first:09d}-{last:09d}-{uuid.uuid4().hex[:12]}")
+    def _new_segment(self, level: int, last: int) -> Iterator[Version]:
+        folder = list(self._open_groups(level + 1))[~level]
+        segment = Version(self.spark, last, f"{folder}/to-{last:09d}-{uuid.uuid4().hex[:12]}")
         yield segment
         commit_folder(self.spark, segment.path)
 
-    def _segments(self) -> list[_Segment]:
-        return _covering(self._committed())
-
-    def _committed(self) -> list[_Segment]:
-        matches = filter(None, map(_SEGMENT_NAME.fullmatch, committed_folders(self.spark, self.root)))
-        return [_Segment(int(match[1]), int(match[2]), f"{self.root}/{match[0]}") for match in matches]
-
-    def _scan(self, table: LoggedTable, segments: Sequence[_Segment]) -> DataFrame:
-        if not segments:
+    def _merge(self, table: LoggedTable, segments: Sequence[Version], target: Version) -> None:
+        changes = self._scan(table, [f"{segment.path}/{table.name}.parquet" for segment in segments])
+        rows = table.merge(changes)
+        if table.partition:
+            count = min(2 ** ceil(log2(max(changes.count() / PARTITION_ROWS, MIN_PARTITIONS))), MAX_PARTITIONS)
+            part = F.expr(f"pmod({table.partition}, {count}) || '-of-{count}'")
+            rows = rows.withColumn("part", part).hint("rebalance", "part")
+        target.write(table.name, rows, ["part"] if table.partition else [])
+
+    def _scan(self, table: LoggedTable, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             return constant_table(self.spark, [], table.schema)
-        paths = [escape_glob(f"{segment.path}/{table.name}.parquet") for segment in segments]
-        return self.spark.read.schema(table.schema).parquet(*paths)
+        return self.spark.read.schema(table.schema).parquet(*map(escape_glob, folders), recursiveFileLookup=True)

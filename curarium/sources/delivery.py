@@ -7,9 +7,10 @@ without being read, and objects that are copied but not yet tagged are compared,
 
 from __future__ import annotations
 
+import time
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curarium.functions.locations import object_uri
@@ -33,6 +34,7 @@ TAGGED_OBJECTS = LoggedTable(
     "tagged_objects",
     f"bucket_name string, object_key string, transfer_id bigint, {FINGERPRINT_SCHEMA}, tags map<string, string>",
     partial(latest_by, keys=OBJECT_ADDRESS, order=[TRANSFER_ID]),
+    partition="xxhash64(bucket_name, object_key)",
 )
 QUARANTINE = LoggedTable(
     "quarantine",
@@ -40,6 +42,8 @@ QUARANTINE = LoggedTable(
     DataFrame.distinct,
 )
 FAILED = "failed"
+# The seconds to wait before each attempt at a copy.
+RETRY_PAUSES = (0, 0.1, 1)
 _AS_ADDRESS = dict(zip(TRANSFER_DESTINATION, OBJECT_ADDRESS, strict=True))
 
 
@@ -55,12 +59,16 @@ def _look_for_source(source: StoreClient, flaw: str | None, bucket: str, key: st
 
 def _copy(source: StoreClient, destination: StoreClient, *locations: str) -> tuple[int | None, str | None, str | None]:
     origin, target = locations[:2], locations[2:]
-    try:
-        if destination.exists(*target) and (found := destination.fingerprint(*target)) == source.fingerprint(*origin):
+    for pause in RETRY_PAUSES:
+        time.sleep(pause)
+        try:
+            found = destination.exists(*target) and destination.fingerprint(*target)
+            if not found or found != source.fingerprint(*origin):
+                found = destination.copy_from(source, origin, *target)
             return (*found, None)
-        return (*destination.write(*target, source.read(*origin)), None)
-    except OSError as error:
-        return None, None, str(error)
+        except OSError as error:
+            failure = str(error)
+    return None, None, failure
 
 
 class Delivery:
@@ -100,10 +108,14 @@ class Delivery:
                 self.record(step, orders.filter(instalment == number), attempts[-1])
         return self._receipts(orders, reduce(DataFrame.union, attempts))
 
+    def flaw(self) -> Column:
+        """What is wrong with an order of a plan on its face, or null."""
+        return order_problem(F.try_element_at("tags", F.lit(RECORD_ID)))
+
     def screen(self, plan: DataFrame) -> DataFrame:
         """Add each order's ``problem``, which is null if it is complete and its source exists."""
         require_columns(plan, [TRANSFER_ID, *TRANSFER_LOCATIONS, "tags"], "the plan")
-        judged = plan.withColumn("_flaw", order_problem(F.try_element_at("tags", F.lit(RECORD_ID))))
+        judged = plan.withColumn("_flaw", self.flaw())
         arguments = ["_flaw", *TRANSFER_SOURCE]
         probed = for_each_object(judged, [self.source], _look_for_source, arguments, "problem string", [TRANSFER_ID])
         return materialize(probed.drop("_flaw"))
@@ -111,7 +123,7 @@ class Delivery:
     def pending(self, orders: DataFrame) -> DataFrame:
         """Each destination's last sound order, unless that or a later one has been delivered."""
         winners = latest_by(orders.filter("problem IS NULL").drop("problem"), TRANSFER_DESTINATION, [TRANSFER_ID])
-        earlier = self.log.changes_for(TAGGED_OBJECTS, orders.select(*TRANSFER_DESTINATION).toDF(*OBJECT_ADDRESS))
+        earlier = self.log.changes(TAGGED_OBJECTS, near=orders.select(*TRANSFER_DESTINATION).toDF(*OBJECT_ADDRESS))
         delivered = earlier.select(*OBJECT_ADDRESS, F.col(TRANSFER_ID).alias("_delivered"))
         same_object = [F.col(ordered) == F.col(stored) for ordered, stored in _AS_ADDRESS.items()]
         return winners.join(delivered, [*same_object, F.col("_delivered") >= F.col(TRANSFER_ID)], "left_anti")

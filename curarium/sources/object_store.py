@@ -7,7 +7,7 @@ import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import suppress
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -108,19 +108,34 @@ class StoreClient:
 
     def write(self, bucket: str, key: str, chunks: Iterable[bytes]) -> Fingerprint:
         """Write an object, which appears in the store only when it is whole."""
+        with self._staged(bucket, key) as path, self.system.open_output_stream(path, compression=None) as file:
+            return _drain(chunks, file.write)
+
+    def copy_from(self, source: StoreClient, origin: Sequence[str], bucket: str, key: str) -> Fingerprint:
+        """Copy an object here. Within one file system the store does that itself, and the copy is only read back."""
+        if not self.system.equals(source.system):
+            return self.write(bucket, key, source.read(*origin))
+        if self.system.type_name in FOLDERLESS_SYSTEMS:
+            self.system.copy_file(source.path(*origin), self.path(bucket, key))
+        else:
+            with self._staged(bucket, key) as path:
+                self.system.copy_file(source.path(*origin), path)
+        return self.fingerprint(bucket, key)
+
+    @contextmanager
+    def _staged(self, bucket: str, key: str) -> Iterator[str]:
+        """A new file's path. The file becomes the object if the block ends well, and is removed if not."""
         target, unfinished = self.path(bucket, key), posixpath.join(self.staging, uuid.uuid4().hex)
         if self.system.type_name not in FOLDERLESS_SYSTEMS:
             self.system.create_dir(self.staging)
             self.system.create_dir(posixpath.dirname(target))
         try:
-            with self.system.open_output_stream(unfinished, compression=None) as file:
-                written = _drain(chunks, file.write)
+            yield unfinished
             self.system.move(unfinished, target)
         except BaseException:
             with suppress(OSError):
                 self.system.delete_file(unfinished)
             raise
-        return written
 
 
 def _drain(chunks: Iterable[bytes], consume: Callable[[bytes], object]) -> Fingerprint:

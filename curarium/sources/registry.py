@@ -15,7 +15,8 @@ from curarium.operators.dictionary import check_dictionary
 from curarium.operators.extract import OWNER, chosen_groups, fetch_records, filter_groups
 from curarium.operators.upsert import AUDIT_COLUMNS
 from curarium.runtime.filesystem import escape_glob
-from curarium.sources.tables import DataDir, read_csv, read_file, table_path
+from curarium.sources.streamed_registry import read_streamed_registry
+from curarium.sources.tables import DataDir, data_folders, find_table, read_csv, read_file, table_path
 from curarium.sources.versions import Version
 
 REGISTRY_TABLE = "registry_records"
@@ -57,8 +58,13 @@ def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_registry(spark: SparkSession, data_dir: DataDir, groups: Collection[str] | str | None = None) -> DataFrame:
-    """The registry among a job's inputs."""
-    return read_records(spark, table_path(spark, data_dir, REGISTRY_TABLE), groups=groups)
+    """The registry among a job's inputs. The folder of a streaming job supplies the registry that it keeps current."""
+    for folder in data_folders(data_dir):
+        if path := find_table(spark, folder, REGISTRY_TABLE, ("parquet", "csv")):
+            return read_records(spark, path, groups=groups)
+        if (streamed := read_streamed_registry(spark, folder)) is not None:
+            return filter_groups(streamed, groups)
+    raise FileNotFoundError(f"no table {REGISTRY_TABLE} (parquet or csv) in {data_dir}")
 
 
 def load_dictionary(spark: SparkSession, data_dir: DataDir) -> DataFrame:

@@ -14,15 +14,13 @@ from curarium.operators.identifiers import (
     number_requests,
     stub_records,
 )
-from curarium.operators.upsert import insert_records
 from curarium.sources.change_log import LoggedTable
+from curarium.sources.streamed_registry import STUBS, read_streamed_registry, seed_registry
 from curarium.sources.versions import Version, publish_once
 from curarium.streaming.base import StreamJob
 from curarium.streaming.feeds import ID_REQUESTS
-from curarium.streaming.seed import seeded_registry
 
-ISSUED_IDS = LoggedTable("issued_ids", ALLOCATION_SCHEMA)
-STUBS = LoggedTable("stubs", "molecular_id string, redcap_data_access_group string")
+ISSUED_IDS = LoggedTable("issued_ids", ALLOCATION_SCHEMA, partition=f"{REQUEST_ID} DIV 4096")
 
 
 class AllocationStream(StreamJob):
@@ -34,7 +32,7 @@ class AllocationStream(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str, records: DataFrame | None = None) -> None:
         super().__init__(spark, out_dir, [ISSUED_IDS, STUBS])
-        self.seed = seeded_registry(spark, out_dir, records)
+        self.seed = seed_registry(spark, out_dir, records)
         self.groups = publish_once(highest_numbers(self.seed), f"{out_dir}/groups", "groups")
         self.highest_seeded = self.groups.agg(F.max("highest")).first()[0] or 0
 
@@ -43,7 +41,7 @@ class AllocationStream(StreamJob):
 
     def apply(self, batch: DataFrame, step: Version) -> None:
         last_number = self.highest_seeded + self.log.read(STUBS).count()
-        answered = self.log.changes_for(ISSUED_IDS, batch.select(REQUEST_ID))
+        answered = self.log.changes(ISSUED_IDS, near=batch)
         answers = number_requests(new_requests(batch, answered), self.groups, last_number)
         step.write(STUBS.name, stub_records(step.write(ISSUED_IDS.name, answers)))
 
@@ -52,5 +50,5 @@ class AllocationStream(StreamJob):
         return self.log.read(ISSUED_IDS)
 
     def registry(self) -> DataFrame:
-        """The whole registry, with the stubs."""
-        return insert_records(self.seed, self.log.read(STUBS))
+        """The whole registry, with the stubs. Batch jobs get the same from ``out_dir`` as a data folder."""
+        return read_streamed_registry(self.spark, self.out_dir)

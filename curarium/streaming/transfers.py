@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curarium.model import OBJECT_ADDRESS, TRANSFER_DESTINATION, TRANSFER_ID
+from curarium.model import OBJECT_ADDRESS, TRANSFER_DESTINATION, TRANSFER_ID, TRANSFER_LOCATIONS
 from curarium.operators.transfers import confirm_deliveries, plan_transfers, tag_columns
 from curarium.runtime.session import constant_table
+from curarium.scaling.skew import latest_by, lookup
 from curarium.sources.change_log import LoggedTable
 from curarium.sources.delivery import Delivery
 from curarium.sources.object_store import ObjectStore
@@ -17,23 +19,36 @@ from curarium.sources.versions import Version
 from curarium.streaming.base import StreamJob
 from curarium.streaming.feeds import LISTING, MANIFEST, Feed
 
+FAILED_ORDERS = LoggedTable(
+    "failed_orders",
+    f"{TRANSFER_ID} bigint, {' string, '.join(TRANSFER_LOCATIONS)} string, tags map<string, string>, step bigint",
+    partial(latest_by, keys=[TRANSFER_ID], order=["step"]),
+)
+
 
 class CopyStream(StreamJob):
-    """Copies and tags objects as their orders arrive. A late order never replaces the copy of a higher one."""
+    """Copies and tags objects as their orders arrive. A late order never replaces the copy of a higher one.
+
+    An order whose copy fails is tried again with every later micro-batch, until it succeeds or is superseded.
+    """
 
     def __init__(
         self, spark: SparkSession, out_dir: str, source: ObjectStore, destination: ObjectStore, feed: Feed = MANIFEST
     ) -> None:
         self.delivery = Delivery(spark, source, destination, out_dir)
         self.feed = feed
-        super().__init__(spark, out_dir, self.delivery.log.tables)
+        super().__init__(spark, out_dir, [*self.delivery.log.tables, FAILED_ORDERS])
 
     def stream(self, feed_dir: str) -> DataFrame:
         return self.feed.read(self.spark, feed_dir)
 
     def apply(self, batch: DataFrame, step: Version) -> None:
-        orders = self.delivery.screen(plan_transfers(batch))
-        self.delivery.record(step, orders, self.delivery.copy(self.delivery.pending(orders)))
+        again = self.log.changes(FAILED_ORDERS).filter(F.col("step") == step.number - 1).drop("step")
+        orders = self.delivery.screen(plan_transfers(batch).unionByName(again))
+        attempts = self.delivery.copy(self.delivery.pending(orders))
+        self.delivery.record(step, orders, attempts)
+        failed = attempts.filter("error IS NOT NULL").withColumn("step", F.lit(step.number).cast("bigint"))
+        step.write(FAILED_ORDERS.name, failed.select(FAILED_ORDERS.columns))
 
     def read(self) -> DataFrame:
         """Every delivered object, with a column for each tag."""
@@ -42,20 +57,34 @@ class CopyStream(StreamJob):
         return self.delivery.objects().withColumns(tags).drop("tags")
 
 
+def _day(instant: str, later_by: timedelta = timedelta()) -> str:
+    """SQL for the number of an instant's UTC day."""
+    return f"floor((unix_seconds({instant}) + {later_by // timedelta(seconds=1)}) / 86400)"
+
+
+def _days_between(rows: DataFrame, first_day: str, last_day: str, name: str) -> DataFrame:
+    """An instant on each day of each row's span of days."""
+    days = rows.selectExpr(f"explode(sequence({first_day}, {last_day})) AS day")
+    return days.selectExpr(f"timestamp_seconds(day * 86400) AS {name}")
+
+
 _ORDER = [TRANSFER_ID, "queued_at", *OBJECT_ADDRESS]
 DELIVERIES = LoggedTable(
     "deliveries",
     "transfer_id bigint, queued_at timestamp, bucket_name string, object_key string, confirmed_at timestamp",
     lambda states: states.groupBy(_ORDER).agg(F.min("confirmed_at").alias("confirmed_at")),
+    partition=_day("queued_at"),
+)
+SIGHTINGS = LoggedTable(
+    "sightings", "bucket_name string, object_key string, listed_at timestamp", DataFrame.distinct, _day("listed_at")
 )
-SIGHTINGS = LoggedTable("sightings", "bucket_name string, object_key string, listed_at timestamp", DataFrame.distinct)
 
 
 class ConfirmationStream(StreamJob):
     """Matches copy orders with the inventory feed, and flags those whose copy is not listed in time.
 
-    Either an order or the line that confirms it may come first, by any margin. A micro-batch reads
-    back only the orders and lines that lie within the deadline of its own.
+    Either an order or the line that confirms it may come first, by any margin. The history is
+    partitioned by day, and a micro-batch reads back only the days within the deadline of its own rows.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, deadline: timedelta = timedelta(hours=24)) -> None:
@@ -69,16 +98,17 @@ class ConfirmationStream(StreamJob):
         return orders.unionByName(sightings, allowMissingColumns=True).filter("bucket_name != '' AND object_key != ''")
 
     def apply(self, batch: DataFrame, step: Version) -> None:
-        ends = [end(F.unix_micros(name)) for name in ("queued_at", "listed_at") for end in (F.min, F.max)]
-        first_queued, last_queued, first_listed, last_listed = batch.agg(*ends).first()
-        margin = self.deadline // timedelta(microseconds=1)
-        may_be_confirmed = _between("queued_at", first_listed, last_listed, before=margin)
-        old_orders = self.log.changes(DELIVERIES).filter(may_be_confirmed)
-        may_confirm = _between("listed_at", first_queued, last_queued, after=margin)
-        old_sightings = self.log.changes(SIGHTINGS).filter(may_confirm)
-
         new_orders = batch.dropna(subset=[TRANSFER_ID]).select(*_ORDER, F.lit(True).alias("is_new"))
         new_sightings = step.write(SIGHTINGS.name, batch.select(SIGHTINGS.columns).dropna().distinct())
+
+        reach = self.deadline + timedelta(seconds=1)
+        order_days = _days_between(new_sightings, _day("listed_at", -reach), _day("listed_at"), "queued_at")
+        listed = new_sightings.select(*OBJECT_ADDRESS).distinct()
+        old_orders = self.log.changes(DELIVERIES, near=order_days)
+        old_orders = lookup(old_orders, listed, OBJECT_ADDRESS, "left_semi", spread_by=[TRANSFER_ID])
+        sighting_days = _days_between(new_orders, _day("queued_at"), _day("queued_at", reach), "listed_at")
+        old_sightings = self.log.changes(SIGHTINGS, near=sighting_days)
+
         orders = (
             old_orders.unionByName(new_orders, allowMissingColumns=True)
             .groupBy(_ORDER)
@@ -92,10 +122,3 @@ class ConfirmationStream(StreamJob):
         """Every order as ``confirmed``, or as ``overdue`` until a line confirms it."""
         status = F.when(F.col("confirmed_at").isNull(), "overdue").otherwise("confirmed")
         return self.log.read(DELIVERIES).select(TRANSFER_ID, "queued_at", "confirmed_at", status.alias("status"))
-
-
-def _between(instant: str, first: int | None, last: int | None, before: int = 0, after: int = 0) -> Column:
-    """A span in microseconds, as a filter that lets Parquet skip the files outside it."""
-    if first is None:
-        return F.lit(False)
-    return F.col(instant).between(F.timestamp_micros(F.lit(first - before)), F.timestamp_micros(F.lit(last + after)))

@@ -11,23 +11,15 @@ from curarium.functions.cells import utc_date
 from curarium.functions.sql import quote
 from curarium.model import RECORD_ID, SUBJECT, SUBJECT_ID, SUBMITTED_AT, UPLOAD_ORDER, UPLOAD_ROW_ID
 from curarium.operators.columns import blank_to_null, missing_to_null, select_columns, to_cells
-from curarium.operators.uploads import (
-    latest_rows,
-    latest_stamps,
-    rows_without_id,
-    shared_fields,
-    stamp_cells,
-    unstamp_cells,
-)
-from curarium.operators.upsert import AUDIT_COLUMNS, apply_patch
+from curarium.operators.uploads import latest_rows, latest_stamps, rows_without_id, shared_fields, stamp_cells
 from curarium.operators.vocabulary import ANNOTATION, VALUE, categorical_fields, undefined_cells
 from curarium.runtime.session import constant_table
 from curarium.scaling.skew import latest_by, lookup
 from curarium.sources.change_log import LoggedTable
+from curarium.sources.streamed_registry import CELLS_TABLE, read_streamed_registry, seed_registry
 from curarium.sources.versions import Version
 from curarium.streaming.base import StreamJob
 from curarium.streaming.feeds import UPLOADS, Feed
-from curarium.streaming.seed import seeded_registry
 
 
 class UpsertStream(StreamJob):
@@ -41,12 +33,12 @@ class UpsertStream(StreamJob):
         self, spark: SparkSession, out_dir: str, records: DataFrame | None = None, feed: Feed = UPLOADS
     ) -> None:
         self.feed = feed
-        self.seed = seeded_registry(spark, out_dir, records)
+        self.seed = seed_registry(spark, out_dir, records)
         self.fields = shared_fields(constant_table(spark, [], feed.schema), self.seed)
         stamped = f"struct<{SUBMITTED_AT}: timestamp, {UPLOAD_ROW_ID}: bigint, value: string>"
         columns = [f"{RECORD_ID} string", f"{SUBMITTED_AT} timestamp"]
         columns += [f"{quote(name)} {stamped}" for name in self.fields]
-        self.cells = LoggedTable("cells", ", ".join(columns), latest_stamps)
+        self.cells = LoggedTable(CELLS_TABLE, ", ".join(columns), latest_stamps)
         self.rejects = LoggedTable("quarantine", feed.schema, DataFrame.distinct)
         super().__init__(spark, out_dir, [self.cells, self.rejects])
 
@@ -58,8 +50,8 @@ class UpsertStream(StreamJob):
         step.write(self.rejects.name, rows_without_id(batch))
 
     def registry(self) -> DataFrame:
-        """The whole registry."""
-        return apply_patch(self.seed, unstamp_cells(self.log.read(self.cells), self.fields)).drop(*AUDIT_COLUMNS)
+        """The whole registry. Batch jobs get the same from ``out_dir`` as a data folder."""
+        return read_streamed_registry(self.spark, self.out_dir)
 
     def quarantine(self) -> DataFrame:
         """The submitted rows that name no record."""
@@ -83,9 +75,13 @@ CURRENT_ROWS = LoggedTable(
     f"{RECORD_ID} string, {SUBMITTED_AT} timestamp, {UPLOAD_ROW_ID} bigint, "
     + ", ".join(f"{name} string" for name in (SUBJECT_ID, *SUBJECT.sheet_fields)),
     partial(latest_by, keys=[RECORD_ID], order=UPLOAD_ORDER),
+    partition=f"xxhash64({RECORD_ID})",
 )
 VALUE_COUNTS = LoggedTable(
-    "value_counts", "subject_id string, field_name string, field_value string, records bigint", _net_counts
+    "value_counts",
+    "subject_id string, field_name string, field_value string, records bigint",
+    _net_counts,
+    partition=f"xxhash64({SUBJECT_ID})",
 )
 ALERTS = LoggedTable(
     "alerts",
@@ -110,7 +106,7 @@ class SubjectAlertStream(StreamJob):
 
     def apply(self, batch: DataFrame, step: Version) -> None:
         arrived = step.write(CURRENT_ROWS.name, latest_rows(batch, [SUBJECT_ID, *SUBJECT.sheet_fields]))
-        earlier = self.log.changes_for(CURRENT_ROWS, arrived.select(RECORD_ID))
+        earlier = self.log.changes(CURRENT_ROWS, near=arrived).join(arrived.select(RECORD_ID), RECORD_ID, "left_semi")
         withdrawn = CURRENT_ROWS.merge(earlier).withColumn("records", F.lit(-1))
         current = CURRENT_ROWS.merge(earlier.unionByName(arrived)).withColumn("records", F.lit(1))
         cells = to_cells(withdrawn.unionByName(current), [SUBJECT_ID, "records"], SUBJECT.sheet_fields)
@@ -120,7 +116,8 @@ class SubjectAlertStream(StreamJob):
     def _changed_alerts(self, shifts: DataFrame) -> DataFrame:
         """The new figures of the touched subjects and fields whose alert is open now or was before."""
         touched = shifts.select(_SUBJECT_FIELD).distinct()
-        counts = lookup(self.log.changes(VALUE_COUNTS), touched, _SUBJECT_FIELD, "left_semi", spread_by=["field_value"])
+        nearby = self.log.changes(VALUE_COUNTS, near=shifts)
+        counts = lookup(nearby, touched, _SUBJECT_FIELD, "left_semi", spread_by=["field_value"])
         return (
             counts.withColumn("before", F.col("records"))
             .unionByName(shifts, allowMissingColumns=True)
@@ -148,7 +145,9 @@ def _daily_totals(counts: DataFrame) -> DataFrame:
 
 
 UNDEFINED_CELLS = LoggedTable(
-    "undefined_cells", "upload_row_id bigint, submitted_at timestamp, annotation string, annotation_value string"
+    "undefined_cells",
+    "upload_row_id bigint, submitted_at timestamp, annotation string, annotation_value string",
+    partition=f"{UPLOAD_ROW_ID} DIV 4096",
 )
 DAILY_COUNTS = LoggedTable(
     "daily_counts",
@@ -174,7 +173,7 @@ class UndefinedValueStream(StreamJob):
 
     def apply(self, batch: DataFrame, step: Version) -> None:
         found = undefined_cells(batch.distinct(), self.definitions, self.fields, [UPLOAD_ROW_ID, SUBMITTED_AT])
-        seen = self.log.changes_for(UNDEFINED_CELLS, batch.select(UPLOAD_ROW_ID))
+        seen = self.log.changes(UNDEFINED_CELLS, near=batch)
         unseen = found.join(seen, [UPLOAD_ROW_ID, ANNOTATION], "left_anti")
         counts = step.write(UNDEFINED_CELLS.name, unseen).withColumns(
             {"submitted_day": utc_date(SUBMITTED_AT), "row_count": F.lit(1), "first_submitted_at": F.col(SUBMITTED_AT)}

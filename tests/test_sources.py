@@ -1,5 +1,6 @@
 import csv
 import io
+import os
 import random
 from pathlib import Path
 from unittest.mock import Mock
@@ -7,10 +8,18 @@ from urllib.parse import urlparse
 
 import pytest
 
-from curarium import latest_version, read_dictionary, read_object_listing, read_object_summary, read_records
+from curarium import (
+    latest_version,
+    read_definitions,
+    read_dictionary,
+    read_object_listing,
+    read_object_summary,
+    read_records,
+)
 from curarium.model import GROUP
 from curarium.operators.inventories import stack_csv_files, summary_drift
-from curarium.plans.loading import load_record_export
+from curarium.operators.vocabulary import DEFINITION_COLUMNS
+from curarium.plans.loading import audit_listing_tags, load_record_export, read_object_listings
 from curarium.runtime.scratch import materialize, scratch_path, scratch_scope
 from curarium.sources import change_log
 from curarium.sources.change_log import ChangeLog, LoggedTable
@@ -73,10 +82,18 @@ def test_an_export_is_loaded_unchanged_with_a_folder_per_group(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(group_folder" in plan_of(chosen)
 
 
-def test_a_windows_export_loses_only_the_carriage_return_of_its_line_ends(spark, tmp_path):
-    put(tmp_path / "export.csv", csv_text([("molecular_id", GROUP), *[(text, text) for text in HARD_TEXTS]], "\r\n"))
-    expected = [(text.replace("\r\n", "\n"),) * 2 for text in HARD_TEXTS]
-    assert rows(read_records(spark, str(tmp_path / "export.csv"))) == bag(*expected)
+def test_a_windows_export_comes_back_unchanged_even_beside_a_unix_one(spark, tmp_path):
+    lines = [(text, text) for text in HARD_TEXTS] + [("last is empty", None)]
+    put(tmp_path / "export.csv" / "windows.csv", csv_text([("molecular_id", GROUP), *lines], "\r\n"))
+    put(tmp_path / "export.csv" / "unix.csv", csv_text([("molecular_id", GROUP), *lines]))
+    assert rows(read_records(spark, str(tmp_path / "export.csv"))) == bag(*lines, *lines)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_vocabulary_keeps_the_line_breaks_in_its_descriptions(spark, tmp_path, line_end):
+    lines = [(text,) * len(DEFINITION_COLUMNS) for text in HARD_TEXTS if text != "NA"]
+    put(tmp_path / "vocabulary.csv", csv_text([DEFINITION_COLUMNS, *lines], line_end))
+    assert rows(read_definitions(spark, str(tmp_path / "vocabulary.csv"))) == bag(*lines)
 
 
 def test_an_export_without_the_access_group_is_refused(spark, tmp_path):
@@ -134,16 +151,52 @@ def test_inventories_are_discovered_or_named_by_bucket_and_prefix(spark, tmp_pat
     assert rows(read_object_summary(spark, root, "east", "a"), "stage", "total_bytes") == bag(("raw", 20), (None, None))
 
 
-@pytest.mark.parametrize("piece_bytes", [7, 500])
-def test_a_huge_listing_is_read_in_pieces_that_may_start_inside_quotes(spark, tmp_path, monkeypatch, piece_bytes):
-    monkeypatch.setattr("curarium.sources.inventories.WHOLE_FILE_BYTES", 100)
-    monkeypatch.setattr("curarium.sources.inventories.PIECE_BYTES", piece_bytes)
-    lines = [(number, f"key{text}") for number, text in enumerate(HARD_TEXTS[:-1] * 5)]
-    put(
-        tmp_path / "east/apptags/huge-listing.csv", "\n" + csv_text([("size_bytes", "object_key"), *lines], "\r\n")[:-2]
+def test_discovery_reads_hidden_names_and_touches_nothing_outside_the_inventory_folders(spark, tmp_path):
+    names = ["east/apptags/_a-listing.csv", "east/apptags/.b-listing.csv", "_west/apptags/.old/é [1]%-listing.csv"]
+    for name in [*names, "east/archive/apptags/deep-listing.csv"]:
+        put(tmp_path / name, "object_key\nk\n")
+    # A link to itself cannot be listed, and opening a pipe that nobody writes to would never return.
+    (tmp_path / "north/data").mkdir(parents=True)
+    (tmp_path / "north/data/loop-listing.csv").symlink_to("loop-listing.csv")
+    os.mkfifo(tmp_path / "east/apptags/reads.bam")
+    assert rows(read_object_listing(spark, str(tmp_path)), "file_path") == bag(*[(name,) for name in names])
+    assert read_object_listing(spark, str(tmp_path), "east", depth=2).count() == 3
+    for absent in (["south"], ["east", "z"]):
+        with pytest.raises(FileNotFoundError, match="there is no"):
+            read_object_listing(spark, str(tmp_path), *absent)
+
+
+@pytest.mark.parametrize("repeats", [1, 1000])
+def test_a_listing_with_a_bare_quote_gives_the_same_rows_at_any_size(spark, tmp_path, repeats):
+    lines = [(number, f"key{text}") for number, text in enumerate(HARD_TEXTS[:-1])]
+    body = '99,5" disk\r\n' + csv_text(lines, "\r\n")
+    put(tmp_path / "east/apptags/big-listing.csv", f"\ufeff\nsize_bytes,object_key\r\n{body * repeats}"[:-2])
+    expected = bag(*[*lines, (99, '5" disk')] * repeats)
+    assert rows(read_object_listing(spark, str(tmp_path)), "size_bytes", "object_key") == expected
+
+
+def test_unforeseen_tags_are_kept_and_audited(spark, tmp_path):
+    files = {
+        "east/apptags/a-listing.csv": (
+            "object_key,molecular_id,sex,,Lane,sex\nk1,M1,male,x,1,no\nk2,M1,female\nk3,NA,male\n"
+        ),
+        "east/apptags/b-listing.csv": "sex,lane\n",
+        "west/apptags/c-listing.csv": "",
+    }
+    for name, text in files.items():
+        put(tmp_path / "root" / name, text)
+    put(tmp_path / "registry_records.csv", f"molecular_id,{GROUP},sex\nM1,elm,male\n")
+    root, out_dir = str(tmp_path / "root"), str(tmp_path / "out")
+    assert rows(audit_listing_tags(spark, root, tmp_path, out_dir)) == bag(
+        ("east", "molecular_id", 1, 3, 2, 1, 2),
+        ("east", "sex", 2, 3, 3, 2, 1),
+        ("east", "Lane", 1, 3, 1, 1, None),
+        ("east", "lane", 1, 0, 0, 0, None),
     )
-    put(tmp_path / "east/apptags/small-listing.csv", "object_key\nwhole\n")
-    assert rows(read_object_listing(spark, str(tmp_path)), "size_bytes", "object_key") == bag(*lines, (None, "whole"))
+    stacked = latest_version(spark, out_dir).read("listed_objects")
+    assert stacked.filter("object_key = 'k1'").first().tags == {"molecular_id": "M1", "sex": "male", "Lane": "1"}
+    listed = read_object_listings(spark, root, other_columns=True)
+    assert listed.filter("object_key = 'k2'").first().other_columns == {"sex": "female", "Lane": None}
 
 
 def test_drift_is_reported_for_wrong_absent_and_orphaned_summaries(spark):
@@ -168,9 +221,7 @@ def test_a_stopped_job_leaves_the_previous_version_current(spark, tmp_path):
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     (path,) = materialize(table(spark, "a", ("x",))).inputFiles()
-    assert (
-        spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir().split(":")[-1]
-    ) in path
+    assert spark.conf.get("spark.checkpoint.dir") in path
 
 
 def test_a_scratch_scope_removes_only_its_own_tables(spark):
@@ -208,5 +259,10 @@ def test_a_change_log_compacts_without_losing_or_doubling_changes(spark, tmp_pat
     assert (log.next_step(), rows(log.read(totals))) == (5, bag(("k", 11111)))
     assert rows(log.changes(totals)) == bag(("k", 1111), ("k", 10000))
     replaced, in_use = log.replaced_folders(), log.changes(totals).inputFiles()
-    assert len(replaced) == 6
-    assert not any(folder in file for folder in replaced for file in in_use)
+    assert sum(len(list(Path(urlparse(folder).path).glob("to-*"))) for folder in replaced) == 6
+    assert not any(urlparse(folder).path in file for folder in replaced for file in in_use)
+
+    listed = Mock(wraps=change_log.committed_folders)
+    monkeypatch.setattr(change_log, "committed_folders", listed)
+    log.read(totals)
+    assert not any(folder.endswith(call.args[1]) for folder in replaced for call in listed.call_args_list)

@@ -3,11 +3,15 @@
 import hashlib
 import shutil
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from curarium import ObjectStore, streaming
 from curarium.model import GROUP
+from curarium.plans.extracts import extract_records
+from curarium.plans.identifiers import allocate_ids
+from curarium.sources import change_log
 from curarium.streaming.feeds import ID_REQUESTS, LISTING, MANIFEST, UPLOADS
 from tests.support import RECORD_KEY, at, bag, rows, table, write_table
 
@@ -45,7 +49,7 @@ def line(line_id, hour, key, **cells):
     return {"line_id": line_id, "listed_at": at(hour), "bucket_name": "vault", "object_key": key, **cells}
 
 
-def test_late_and_repeated_sheets_are_merged_cell_by_cell(spark, arrivals):
+def test_late_and_repeated_sheets_are_merged_cell_by_cell(spark, arrivals, sample_dir):
     records = table(
         spark, f"{RECORD_KEY}, sex, tissue, notes", ("M1", "g", "", "blood", "kept"), ("M2", "g", "", "", "")
     )
@@ -60,6 +64,8 @@ def test_late_and_repeated_sheets_are_merged_cell_by_cell(spark, arrivals):
     )
     assert rows(job.read()) == bag(("M1", "g", "female", "newer", at(9)), ("M3", None, None, None, at(2)))
     assert rows(job.quarantine(), "upload_row_id") == bag((3,))
+    extract = extract_records(spark, [arrivals.out_dir, sample_dir])
+    assert rows(extract, "molecular_id", "tissue") == bag(("M1", "newer"), ("M2", None), ("M3", None))
 
 
 def test_an_alert_clears_when_a_record_moves_to_another_subject(spark, arrivals):
@@ -91,7 +97,7 @@ def test_undefined_values_count_once_even_when_a_batch_is_replayed(spark, arriva
     )
 
 
-def test_ids_survive_a_crash_and_retried_requests_get_no_second_one(spark, arrivals):
+def test_ids_survive_a_crash_and_retried_requests_get_no_second_one(spark, arrivals, tmp_path):
     def request(request_id, group):
         return {"request_id": request_id, GROUP: group, "requested_at": at(0)}
 
@@ -110,6 +116,9 @@ def test_ids_survive_a_crash_and_retried_requests_get_no_second_one(spark, arriv
     assert rows(job.read(), "request_id", "molecular_id") == bag((9, "M00000005"), (1, "M00000006"), (8, None))
     assert rows(job.registry()) == bag(("M00000004", "g"), ("M00000005", "g"), ("M00000006", "g"))
 
+    write_table(tmp_path / "batch" / "id_requests.parquet", ID_REQUESTS.schema, [request(20, "g")])
+    assert rows(allocate_ids(spark, [arrivals.out_dir, tmp_path / "batch"]), "molecular_id") == bag(("M00000007",))
+
 
 def test_a_late_line_moves_only_the_first_sighting(spark, arrivals):
     arrivals.add(LISTING, line(2, 5, "k", stage="tied"), line(3, 5, "k", stage=""))
@@ -149,3 +158,75 @@ def test_either_feed_may_come_first_and_both_ends_of_the_day_count(spark, arriva
     assert rows(job.read(), "transfer_id", "confirmed_at", "status") == bag(
         (0, at(34), "confirmed"), (1, at(11), "confirmed"), (2, None, "overdue"), (4, at(50), "confirmed")
     )
+
+
+def test_a_copy_that_fails_arrives_with_a_later_batch(spark, arrivals, tmp_path):
+    source, destination = ObjectStore(str(tmp_path / "source")), ObjectStore(str(tmp_path / "store"))
+    source.connect().write("scratch", "s", [b"content"])
+    # A file where the bucket's folder should be makes every write fail.
+    outage = tmp_path / "store" / "vault"
+    outage.parent.mkdir()
+    outage.touch()
+    arrivals.add(MANIFEST, order(1, "s", "a", molecular_id="M1"))
+    assert arrivals.process(streaming.CopyStream(spark, arrivals.out_dir, source, destination)).read().isEmpty()
+    outage.unlink()
+    arrivals.add(MANIFEST, order(2, "s", "b", molecular_id="M2"))
+    job = arrivals.process(streaming.CopyStream(spark, arrivals.out_dir, source, destination))
+    assert rows(job.read(), "object_key", "molecular_id") == bag(("a", "M1"), ("b", "M2"))
+    assert (outage / "a").read_bytes() == b"content"
+
+
+@pytest.fixture
+def partitions_read(monkeypatch, arrivals):
+    """Merges the history every two steps. Tells how many of a table's partitions were read, and how many it has."""
+    scanned, scan = set(), change_log.ChangeLog._scan
+    monkeypatch.setattr(change_log, "COMPACTION_WIDTH", 2)
+    monkeypatch.setattr(
+        change_log.ChangeLog,
+        "_scan",
+        lambda log, logged, folders: scanned.update(folders) or scan(log, logged, folders),
+    )
+    return lambda name: (
+        sum(f"/{name}.parquet/part=" in folder for folder in scanned),
+        len(list(Path(arrivals.out_dir).rglob(f"{name}.parquet/part=*"))),
+    )
+
+
+def test_a_small_sheet_reads_only_its_own_partitions_of_the_history(spark, arrivals, partitions_read):
+    history = [[upload(n, 1, f"M{n}", subject_id=f"S{n // 2}", sex="male") for n in range(k, 400, 2)] for k in (0, 1)]
+    for sheet in [*history, [upload(999, 2, "M7", subject_id="S3", sex="female")]]:
+        arrivals.add(UPLOADS, *sheet)
+        job = arrivals.process(streaming.SubjectAlertStream(spark, arrivals.out_dir))
+    assert partitions_read("current_rows") == partitions_read("value_counts") == (1, 16)
+    assert rows(job.read()) == bag(("S3", "sex", 2, 2))
+
+
+def test_a_late_order_reads_only_its_own_partition_of_the_tags(spark, arrivals, partitions_read, tmp_path):
+    source, destination = ObjectStore(str(tmp_path / "source")), ObjectStore(str(tmp_path / "store"))
+    source.connect().write("scratch", "s", [b"content"])
+    history = [[order(n, "s", f"k{n}", molecular_id="M1") for n in range(k, 200, 2)] for k in (1, 2)]
+    for orders in [*history, [order(0, "s", "k7", molecular_id="stale")]]:
+        arrivals.add(MANIFEST, *orders)
+        job = arrivals.process(streaming.CopyStream(spark, arrivals.out_dir, source, destination))
+    assert partitions_read("tagged_objects") == (1, 16)
+    assert rows(job.read(), "molecular_id") == bag(*[("M1",)] * 199)
+
+
+def test_a_late_line_reads_only_the_days_around_it(spark, arrivals, partitions_read):
+    batches = [
+        [(MANIFEST, order(day, "s", f"k{day}", hour=24 * day + 12)) for day in range(14)],
+        [(LISTING, line(day, 24 * day + 12, "other")) for day in range(14)],
+        [
+            (LISTING, line(20, 49, "k1")),
+            (LISTING, line(21, 24 * 13 + 13, "k13")),
+            (MANIFEST, order(30, "s", "other", 24)),
+        ],
+    ]
+    for batch in batches:
+        for feed, record in batch:
+            arrivals.add(feed, record)
+        (arrivals.feed_dir / LISTING.name).mkdir(exist_ok=True)
+        job = arrivals.process(streaming.ConfirmationStream(spark, arrivals.out_dir))
+    assert (partitions_read("deliveries"), partitions_read("sightings")) == ((4, 14), (2, 14))
+    confirmed = rows(job.read().filter("status = 'confirmed'"), "transfer_id", "confirmed_at")
+    assert confirmed == bag((1, at(49)), (13, at(24 * 13 + 13)), (30, at(36)))
