@@ -32,6 +32,11 @@ def missing_as_null(name: str) -> Column:
     return F.expr(sql.missing_as_null(name))
 
 
+def folded(text: Column) -> Column:
+    """Text in lower case and without the spaces around it."""
+    return F.lower(F.btrim(text, F.lit(" \t\N{NO-BREAK SPACE}")))
+
+
 def as_count(text: Column) -> Column:
     """Text of 1 to 18 ASCII digits as a number, and anything else as null."""
     return F.regexp_extract(text, r"\A[0-9]{1,18}\z", 0).try_cast("bigint")

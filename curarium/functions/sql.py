@@ -43,6 +43,13 @@ def missing_as_null(name: str) -> str:
     return f"IF({quote(name)} IN ('', 'NA'), NULL, {quote(name)})"
 
 
+def as_date(name: str) -> str:
+    """A real date from the year 1 on, written exactly as ``YYYY-MM-DD`` or ``M/D/YYYY``. Other text is null."""
+    written = r"\A(?:(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4})\z"
+    text = f"regexp_extract({quote(name)}, r'{written}', 0)"
+    return f"try_cast(regexp_replace(nullif({text}, ''), '(.*)/(.*)/(.*)', '$3-$1-$2') AS DATE)"
+
+
 def as_text(field: StructField) -> str:
     """A column in the record store's notation, where booleans read ``TRUE`` and ``FALSE``."""
     if isinstance(field.dataType, StringType):

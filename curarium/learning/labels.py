@@ -23,7 +23,6 @@ from curarium.runtime.scratch import materialize
 ROW_ROLE = "row_role"
 # The hash space grows with the number of feature values, so that few of them collide.
 SLOTS_PER_VALUE = 16
-MAX_SLOTS = 2**18
 MAX_ITERATIONS = 30
 # The strength of the pull towards zero weights, in units of one training row.
 PRIOR_STRENGTH = 2.0
@@ -92,8 +91,7 @@ def train_classifier(rows: DataFrame, label: str, features: Mapping[str, str]) -
         return None
 
     row_count, value_count = examples.agg(F.sum("count"), sum(map(F.approx_count_distinct, names))).first()
-    slots = min(SLOTS_PER_VALUE * (value_count + 1), MAX_SLOTS)
-    hasher = FeatureHasher(inputCols=names, outputCol="_features", numFeatures=slots)
+    hasher = FeatureHasher(inputCols=names, outputCol="_features", numFeatures=SLOTS_PER_VALUE * (value_count + 1))
     regression = LogisticRegression(
         featuresCol="_features",
         labelCol="_class",

@@ -2,13 +2,18 @@
 
 Subjects are matched by the model of Fellegi and Sunter, "A Theory for Record Linkage" (1969). A field
 adds evidence in bits when two subjects agree on it, the more the rarer their value is, and takes some
-away when they differ. The model needs no labels: splitting a subject's specimens in two gives two
-enrolments that are known to be one person, and value frequencies say how often strangers agree.
+away when they differ. The model needs no labels: two specimens of one subject show how often one
+person's annotations agree, and value frequencies say how often strangers' do.
+
+What is compared is a profile: a subject's annotations, alone or with those of one of its specimens. A
+second enrolment may bring a new specimen or register the same one again, and both are weighed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
+from itertools import combinations
 from math import log2
 from typing import NamedTuple
 
@@ -16,34 +21,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curarium.functions import sql
-from curarium.functions.cells import commonest, missing_as_null
+from curarium.functions.cells import commonest, folded, missing_as_null, text_array
 from curarium.functions.sql import literal
-from curarium.model import RECORD_ID, SPECIMEN_ID, SUBJECT_ID
-from curarium.operators.columns import gather_cells, to_cells
+from curarium.model import EXTERNAL_SPECIMEN_ID, RECORD_ID, SPECIMEN, SPECIMEN_ID, SUBJECT, SUBJECT_ID
+from curarium.operators.columns import to_cells
 from curarium.runtime.scratch import materialize
 from curarium.scaling.skew import lookup
 
-PATIENT_FIELDS = ("sex", "birth_region", "diagnosis", "age_at_diagnosis", "outcome", "survival_days")
-LINKAGE_FIELDS = (*PATIENT_FIELDS, "tissue", "marker")
-MAX_FIELDS = 10
+PERSON_FIELDS = SUBJECT.summary_fields
+SPECIMEN_FIELDS = (*SPECIMEN.summary_fields, EXTERNAL_SPECIMEN_ID)
 DUPLICATE_RATE = 0.02
 MIN_PROBABILITY = 0.3
-PADDING = " \t\N{NO-BREAK SPACE}"
+# How often a fact that is typed in again comes out the same. This first guess is refined on the likely pairs.
+RETYPED_AGREEMENT = 0.95
+# The chance that two profiles of one person describe the same specimen.
+SAME_SPECIMEN = 0.25
+# A profile's blocks leave out up to two of its five rarest values, any of which may be mistyped.
+OMISSIONS = [omitted for size in range(3) for omitted in combinations(range(5), size)]
+# A block takes on values until a stranger is in it only once in 2 to this power.
+BLOCK_MARGIN_BITS = 3
 RATES_SCHEMA = "field_name string, same_person double, strangers double, subjects bigint"
 
 
 class FieldRates(NamedTuple):
-    """How often a field agrees for the same person and for strangers, and how many subjects have it."""
+    """How often a field agrees for the same person and for strangers, and how many subjects' values were counted."""
 
     field_name: str
     same_person: float
     strangers: float
     subjects: int
 
-    @property
-    def disagreement_bits(self) -> float:
-        """The evidence, zero or negative, when the field is filled in on both sides and differs."""
-        return min(log2((1 - self.same_person) / (1 - self.strangers)), 0.0)
+    def evidence(self, rate: float) -> str:
+        """SQL for the field's bits in a pair of profiles, if matches agree at this rate; 0 if either lacks it."""
+        own, other = (f"{side}[{literal(self.field_name)}]" for side in ("traits", "other_traits"))
+        if_differs = min(log2((1 - rate) / (1 - self.strangers)), 0.0)
+        agrees = f"{own}.value = {other}.value"
+        if_agrees = f"greatest({own}.bits + {log2(rate)}D, 0)"
+        return f"CASE {agrees} WHEN true THEN {if_agrees} WHEN false THEN {if_differs}D ELSE 0 END"
 
 
 class Linkage(NamedTuple):
@@ -55,7 +69,8 @@ class Linkage(NamedTuple):
 
 def link_subjects(
     records: DataFrame,
-    fields: Sequence[str] = LINKAGE_FIELDS,
+    person_fields: Sequence[str] = PERSON_FIELDS,
+    specimen_fields: Sequence[str] = SPECIMEN_FIELDS,
     duplicate_rate: float = DUPLICATE_RATE,
     min_probability: float = MIN_PROBABILITY,
 ) -> Linkage:
@@ -64,32 +79,40 @@ def link_subjects(
     The larger the registry, the more strangers look alike, and the more evidence a link needs.
 
     Args:
-        fields: The annotations that describe a person.
+        person_fields: The annotations of a person, any number of them. Those that the records lack are skipped.
+        specimen_fields: Likewise those of a specimen.
         duplicate_rate: The share of subjects expected to be second enrolments.
         min_probability: The least probability of a reported link.
     """
-    if not (0 < duplicate_rate < 1 and 0 < min_probability < 1 and 0 < len(fields) <= MAX_FIELDS):
-        raise ValueError(f"linking takes 1 to {MAX_FIELDS} fields, and a rate and a probability between 0 and 1")
-    votes = materialize(_votes(records, fields))
-    traits = materialize(_commonest_values(votes, [SUBJECT_ID]))
-    holders = materialize(traits.groupBy("field_name", "field_value").agg(F.count("*").alias("holders")))
-    rates = _learn_rates(_commonest_values(votes, [SUBJECT_ID, "half"]), holders, fields)
+    person = [name for name in person_fields if name in records.columns]
+    specimen = [name for name in specimen_fields if name in records.columns]
+    if not (0 < duplicate_rate < 1 and 0 < min_probability < 1 and person):
+        raise ValueError("linking takes a field of the person, and a rate and a probability between 0 and 1")
+    votes = materialize(_votes(records, [*person, *specimen]))
+    by_specimen = materialize(_commonest_values(votes, [SUBJECT_ID, SPECIMEN_ID]))
+    of_person = _commonest_values(votes.filter(F.col("field_name").isin(person)), [SUBJECT_ID])
+    traits = materialize(by_specimen.filter(~F.col("field_name").isin(person)).unionByName(of_person, True))
+    holder_count = F.count_distinct(SUBJECT_ID).alias("holders")
+    holders = materialize(traits.groupBy("field_name", "field_value").agg(holder_count))
+    rates = _learn_rates(by_specimen, holders, [*person, *specimen])
     profiles = materialize(_profiles(traits, holders, rates))
 
-    prior_bits = log2(2 * duplicate_rate / max(profiles.count(), 1))
-    needed_bits = log2(min_probability / (1 - min_probability)) - prior_bits
-    scored = _score(_candidates(profiles, len(fields), needed_bits), profiles, rates, prior_bits)
-    best = F.min_by(F.struct(*scored.drop(SUBJECT_ID).columns), F.struct(-F.col("probability"), "duplicate_of"))
+    subjects = max(profiles.select(SUBJECT_ID).distinct().count(), 1)
+    pairs = materialize(_with_traits(_candidates(profiles, log2(subjects) + BLOCK_MARGIN_BITS), profiles))
+    score = partial(_score, pairs, rates[: len(person)], rates[len(person) :], log2(2 * duplicate_rate / subjects))
+    scored = score(_retyped_agreement(score(RETYPED_AGREEMENT), person))
+    details = scored.drop(SUBJECT_ID).columns
+    best = F.min_by(F.struct(*details), F.struct(-F.col("probability"), *details))
     links = scored.filter(F.col("probability") >= min_probability).groupBy(SUBJECT_ID).agg(best.alias("best"))
     return Linkage(links.select(SUBJECT_ID, "best.*"), rates)
 
 
 def _votes(records: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """How many records give each value, for either half of each subject's specimens. Case and padding are ignored."""
-    half = F.xxhash64(F.coalesce(missing_as_null(SPECIMEN_ID), RECORD_ID)) > 0
-    folded = [F.lower(F.btrim(missing_as_null(name), F.lit(PADDING))).alias(name) for name in fields]
-    rows = records.select(missing_as_null(SUBJECT_ID).alias(SUBJECT_ID), half.alias("half"), *folded)
-    cells = to_cells(rows, [SUBJECT_ID, "half"], fields).dropna().filter("field_value != ''")
+    """How many records of each subject and specimen give each value. Case and padding are ignored."""
+    specimen = F.coalesce(missing_as_null(SPECIMEN_ID), RECORD_ID).alias(SPECIMEN_ID)
+    values = [folded(missing_as_null(name)).alias(name) for name in fields]
+    rows = records.select(missing_as_null(SUBJECT_ID).alias(SUBJECT_ID), specimen, *values)
+    cells = to_cells(rows, [SUBJECT_ID, SPECIMEN_ID], fields).dropna().filter("field_value != ''")
     return cells.groupBy(*cells.columns).count()
 
 
@@ -98,12 +121,13 @@ def _commonest_values(votes: DataFrame, by: Sequence[str]) -> DataFrame:
     return totals.groupBy(*by, "field_name").agg(commonest("field_value", "count").alias("field_value"))
 
 
-def _learn_rates(halves: DataFrame, holders: DataFrame, fields: Sequence[str]) -> list[FieldRates]:
-    """Both rates are smoothed, so that no field is ever taken as proof."""
+def _learn_rates(by_specimen: DataFrame, holders: DataFrame, fields: Sequence[str]) -> list[FieldRates]:
+    """One person's agreement is that of two specimens, drawn by hash. Both rates are smoothed, so no field is proof."""
+    drawn = [pick("field_value", F.xxhash64(SPECIMEN_ID)) for pick in (F.min_by, F.max_by)]
     same_person = (
-        halves.groupBy(SUBJECT_ID, "field_name")
-        .agg(F.count("*").alias("halves"), (F.min("field_value") == F.max("field_value")).alias("agrees"))
-        .filter("halves = 2")
+        by_specimen.groupBy(SUBJECT_ID, "field_name")
+        .agg(F.count("*").alias("specimens"), (drawn[0] == drawn[1]).alias("agrees"))
+        .filter("specimens > 1")
         .groupBy("field_name")
         .agg((F.count_if("agrees") + 1) / (F.count("*") + 2))
     )
@@ -111,58 +135,89 @@ def _learn_rates(halves: DataFrame, holders: DataFrame, fields: Sequence[str]) -
         F.expr("struct((sum(holders * (holders - 1D)) + 1) / (pow(sum(holders), 2) + 2), sum(holders))")
     )
     matched, by_chance = dict(same_person.collect()), dict(strangers.collect())
-    return [FieldRates(name, matched.get(name, 0.5), *by_chance.get(name, (0.5, 0))) for name in fields]
+    return [FieldRates(name, matched.get(name, RETYPED_AGREEMENT), *by_chance.get(name, (0.5, 0))) for name in fields]
 
 
 def _profiles(traits: DataFrame, holders: DataFrame, rates: Sequence[FieldRates]) -> DataFrame:
-    """Each subject's ``traits``: for every field, its ``value`` and the ``bits`` that agreeing on it is worth."""
-    scales = ", ".join(f"{literal(rate.field_name)}, {rate.same_person * rate.subjects}D" for rate in rates)
-    worth = holders.withColumn("bits", F.expr(f"greatest(log2(map({scales})[field_name] / holders), 0)"))
-    weighed = lookup(traits, worth, ["field_name", "field_value"], spread_by=[SUBJECT_ID])
-    described = weighed.selectExpr(SUBJECT_ID, "field_name", "struct(field_value AS value, bits) AS trait")
-    in_order = sql.array(f"_cells[{literal(rate.field_name)}]" for rate in rates)
-    return gather_cells(described, SUBJECT_ID, "trait").selectExpr(SUBJECT_ID, f"{in_order} AS traits")
-
-
-def _candidates(profiles: DataFrame, width: int, needed_bits: float) -> DataFrame:
-    """Pair each subject with the least subject of every block that it is in.
-
-    A subject is in a block for each choice of its values that would be evidence enough, so whatever two
-    matching subjects agree on, they share a block. Members of a block are equally good matches on its
-    fields, so one stands for all, and ``lookalikes`` counts how many others there are.
+    """Each subject's profiles, whose ``traits`` map fields to a ``value`` and its rarity in ``bits``."""
+    totals = ", ".join(f"{literal(rate.field_name)}, {rate.subjects}D" for rate in rates)
+    rarity = holders.selectExpr("field_name", "field_value", f"log2(map({totals})[field_name] / holders) AS bits")
+    weighed = lookup(traits, rarity, ["field_name", "field_value"], spread_by=[SUBJECT_ID, SPECIMEN_ID])
+    # A subject or specimen has one entry per field at most.
+    entries = F.expr("collect_list(struct(field_name, struct(bits, field_name, field_value AS value))) AS entries")
+    parts = materialize(weighed.groupBy(SUBJECT_ID, SPECIMEN_ID).agg(entries))
+    people = parts.filter(F.isnull(SPECIMEN_ID)).select(SUBJECT_ID, F.col("entries").alias("personal"))
+    joined = lookup(parts, people, [SUBJECT_ID], "left", spread_by=[SPECIMEN_ID])
+    traits_map = "map_from_entries(array_union(entries, coalesce(personal, entries))) AS traits"
+    return joined.selectExpr(SUBJECT_ID, f"coalesce({SPECIMEN_ID}, '') AS profile", traits_map)
+
+
+def _candidates(profiles: DataFrame, block_bits: float) -> DataFrame:
+    """Pairs of profiles of different subjects that share a block, with the number of ``lookalikes`` in it.
+
+    A block is a profile's rarest values, as many as make it selective at this size of registry. Each
+    member is paired with the block's first and last, which gives all pairs of a block of three. The
+    members of a larger block are too alike to tell apart, and the work stays linear.
     """
-    chosen = [(f"bit_get(choice, {place}) = 1", f"traits[{place}]") for place in range(width)]
-    bits = " + ".join(f"IF({is_chosen}, {trait}.bits, 0)" for is_chosen, trait in chosen)
-    values = ", ".join(f"IF({is_chosen}, {trait}.value, NULL)" for is_chosen, trait in chosen)
-    choices = profiles.selectExpr("*", f"explode(sequence(1, {2**width - 1})) AS choice")
-    sufficient = choices.filter(F.expr(bits) >= needed_bits)
-    entries = materialize(sufficient.selectExpr(SUBJECT_ID, f"xxhash64(choice, {values}) AS block"))
-    blocks = entries.groupBy("block").agg(F.min(SUBJECT_ID).alias("duplicate_of"), F.expr("count(*) - 1 AS lookalikes"))
-    return materialize(
-        lookup(entries, blocks.filter("lookalikes > 0"), ["block"], spread_by=[SUBJECT_ID])
-        .filter(F.col(SUBJECT_ID) != F.col("duplicate_of"))
-        .groupBy(SUBJECT_ID, "duplicate_of")
-        .agg(F.min("lookalikes").alias("lookalikes"))
+    omissions = sql.array(sql.array(map(str, omitted), "int") for omitted in OMISSIONS)
+    block = f"""aggregate(
+        filter(rarest, (trait, place) -> NOT array_contains(omitted, place)),
+        struct(0D AS bits, 0L AS key),
+        (block, trait) -> IF(block.bits >= {block_bits}D, block,
+            struct(block.bits + trait.bits AS bits, xxhash64(block.key, trait.field_name, trait.value) AS key)))"""
+    ordered = profiles.selectExpr(SUBJECT_ID, "profile", "sort_array(map_values(traits), false) AS rarest")
+    keyed = ordered.selectExpr("*", f"explode({omissions}) AS omitted").withColumn("block", F.expr(f"{block}.key"))
+    entries = materialize(keyed.groupBy("block", SUBJECT_ID).agg(F.min("profile").alias("profile")))
+    member = F.struct(SUBJECT_ID, "profile")
+    ends = F.array(F.min(member), F.max(member)).alias("ends")
+    blocks = entries.groupBy("block").agg(ends, F.expr("count(*) - 1 AS lookalikes")).filter("lookalikes > 0")
+    paired = lookup(entries, blocks, ["block"], spread_by=[SUBJECT_ID]).withColumn("end", F.explode("ends"))
+    later, earlier = F.greatest(member, "end").alias("a"), F.least(member, "end").alias("b")
+    pairs = paired.filter(member != F.col("end")).groupBy(later, earlier)
+    fewest = pairs.agg(F.min("lookalikes").alias("lookalikes")).select("a.*", "b.*", "lookalikes")
+    return materialize(fewest.toDF(SUBJECT_ID, "profile", "duplicate_of", "other_profile", "lookalikes"))
+
+
+def _with_traits(candidates: DataFrame, profiles: DataFrame) -> DataFrame:
+    own, other = [SUBJECT_ID, "profile"], ["duplicate_of", "other_profile"]
+    pairs = lookup(candidates, profiles, own, spread_by=other)
+    return lookup(pairs, profiles.toDF(*other, "other_traits"), other, spread_by=own, keys_like=candidates)
+
+
+def _retyped_agreement(scored: DataFrame, person: Sequence[str]) -> float:
+    """One step of expectation maximization: how often a person's fields agree, each pair weighed by its probability."""
+    agreeing, differing = (
+        F.sum(F.col("probability") * F.size(F.array_intersect(F.split(name, ","), text_array(person))))
+        for name in ("agreeing_fields", "differing_fields")
     )
-
-
-def _score(candidates: DataFrame, profiles: DataFrame, rates: Sequence[FieldRates], prior_bits: float) -> DataFrame:
-    """Weigh each pair. Subjects that match equally well share the probability between them."""
-    described, others = candidates.join(profiles, SUBJECT_ID), profiles.toDF("duplicate_of", "other_traits")
-    pairs = lookup(described, others, ["duplicate_of"], spread_by=[SUBJECT_ID], keys_like=candidates)
-
-    evidence, agreeing, differing = [], [], []
-    for place, rate in enumerate(rates):
-        agrees = F.expr(f"traits[{place}].value = other_traits[{place}].value")
-        bits = F.when(agrees, F.expr(f"traits[{place}].bits")).when(~agrees, rate.disagreement_bits).otherwise(0.0)
-        evidence.append(bits)
-        agreeing.append(F.when(agrees, rate.field_name))
-        differing.append(F.when(~agrees, rate.field_name))
-    return pairs.select(
+    same, different = (count or 0 for count in scored.agg(agreeing, differing).first())
+    # The first guess counts for as many fields as hold one difference.
+    return 1 - (different + 1) / (same + different + 1 / (1 - RETYPED_AGREEMENT))
+
+
+def _score(
+    pairs: DataFrame, person: Sequence[FieldRates], specimen: Sequence[FieldRates], prior_bits: float, retyped: float
+) -> DataFrame:
+    """Weigh each pair on all fields. Subjects that match equally well share the probability between them."""
+
+    def total(rates: Sequence[FieldRates], same_fact: bool = False) -> str:
+        bits = (rate.evidence(retyped if same_fact else min(rate.same_person, retyped)) for rate in rates)
+        return f"aggregate({sql.array(bits, 'double')}, 0D, (a, b) -> a + b)"
+
+    def fields_where(comparison: str) -> str:
+        chosen = f"filter(map_keys(traits), name -> traits[name].value {comparison} other_traits[name].value)"
+        return f"array_join(sort_array({chosen}), ',')"
+
+    if_same, if_another = (f"pow(2, {total(specimen, same_fact)})" for same_fact in (True, False))
+    if_one_person = f"{SAME_SPECIMEN}D * {if_same} + {1 - SAME_SPECIMEN}D * {if_another}"
+    # A specimen is filed under a stranger about as often as someone enrols twice, so alone it proves nothing.
+    if_strangers = f"1 + {2**prior_bits}D * {if_same}"
+    evidence = f"{total(person)} + log2(({if_one_person}) / ({if_strangers}))"
+    return pairs.withColumn("evidence_bits", F.expr(evidence)).selectExpr(
         SUBJECT_ID,
         "duplicate_of",
-        (1 / (F.col("lookalikes") + F.pow(2.0, -sum(evidence) - prior_bits))).alias("probability"),
-        sum(evidence).alias("evidence_bits"),
-        F.concat_ws(",", *agreeing).alias("agreeing_fields"),
-        F.concat_ws(",", *differing).alias("differing_fields"),
+        f"1 / (lookalikes + pow(2, -evidence_bits - ({prior_bits}D))) AS probability",
+        "evidence_bits",
+        f"{fields_where('=')} AS agreeing_fields",
+        f"{fields_where('!=')} AS differing_fields",
     )

@@ -1,133 +1,151 @@
 """Ranking records by how implausible their combinations of annotation values are.
 
-Two values clash if they occur together far less often than their own frequencies would suggest,
-such as an RNA kit on DNA material. A clash is measured in bits, as the logarithm of expected over
-observed records, and a record's score is the sum over its pairs of values.
+A value's plausibility is 1 for the commonest value of a field, and falls as the value gets rarer
+than the others (the possibility measure of Dubois and Prade). Unlike a probability, it stays near 1
+where a field has hundreds of equally common values. Two values clash if one is far less plausible
+beside the other than it is in general, such as an RNA kit on DNA material. A misspelling is equally
+implausible everywhere, so it clashes with nothing and is left to the vocabulary audit.
 
-Only common values of fields with few such values take part. That bounds the model by the width of
-the registry, and leaves rare spellings to the vocabulary audit.
+All counts are tables, so a field may have any number of values, however rare.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import combinations
+from collections.abc import Mapping, Sequence
+from datetime import date, timedelta
+from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curarium.functions.cells import missing_as_null
+from curarium.functions import sql
 from curarium.functions.sql import literal, quote
 from curarium.model import RECORD_ID
 from curarium.operators.columns import to_cells
 from curarium.runtime.scratch import materialize
-from curarium.runtime.session import constant_table
+from curarium.runtime.session import shuffle_partitions
 from curarium.scaling.ordered import number_rows
-from curarium.scaling.skew import heavy_keys
+from curarium.scaling.skew import lookup
 
-# A value is common if this share of all records holds it.
-COMMON_SHARE = 0.005
-# A field with more common values than this is a measurement or a name, not a category.
-MAX_CATEGORIES = 16
-# Weaker clashes than this are ordinary correlation and do not add to a score.
+# Numbers and dates are compared by which of this many equally full ranges they are in.
+RANGES = 16
+# Weaker clashes than this are ordinary correlation.
 MIN_CLASH_BITS = 2.0
+CLASH_COLUMNS = ["field_1", "value_1", "field_2", "value_2"]
 
-_CLASH_COLUMNS = ["field_1", "value_1", "field_2", "value_2"]
-_CLASH_SCHEMA = ", ".join(f"{name} string" for name in _CLASH_COLUMNS)
 
+class ClashModel(NamedTuple):
+    """SQL for the value or range that stands for each field, and the pairs that clash, with their ``bits``."""
 
-@dataclass(frozen=True)
-class ClashModel:
-    """The common values, as ``(field, value)``, and the strength in bits of the clash between each two.
+    values: Mapping[str, str]
+    clashes: DataFrame
 
-    The matrix has one more row and column, of zeros, which stands for any other value.
-    """
 
-    values: Sequence[tuple[str, str]]
-    bits: np.ndarray
-
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        """The clashes as a table."""
-        pairs = zip(*np.nonzero(np.triu(self.bits)), strict=True)
-        rows = [(*self.values[a], *self.values[b], float(self.bits[a, b])) for a, b in pairs]
-        return constant_table(spark, rows, f"{_CLASH_SCHEMA}, bits double")
-
-    def score(self, codes: np.ndarray) -> pd.DataFrame:
-        """The total and the strongest clash of each row of ``codes``, which are places in ``values``."""
-        # The first pair of columns holds no value, and so is the strongest where nothing clashes.
-        held = np.hstack([np.full((len(codes), 2), len(self.values)), codes.astype(int)])
-        pairs = np.array(list(combinations(range(held.shape[1]), 2)))
-        clashes = self.bits[held[:, pairs[:, 0]], held[:, pairs[:, 1]]]
-        strongest = np.take_along_axis(held, pairs[clashes.argmax(axis=1)], axis=1)
-        named = np.array([*self.values, (None, None)], dtype=object)[strongest].reshape(len(codes), 4)
-        return pd.DataFrame(named, columns=_CLASH_COLUMNS).assign(score=clashes.sum(axis=1).round(6))
-
-
-def _common_values(records: DataFrame, fields: Sequence[str]) -> list[tuple[str, str]]:
-    """At most ``1 / COMMON_SHARE`` values per field are collected."""
-    cells = to_cells(records, [], fields)
-    common = heavy_keys(cells, cells.columns, COMMON_SHARE / max(len(fields), 1)).filter("row_count > 1")
-    usable = common.filter(missing_as_null("field_value").isNotNull())
-    found = sorted(map(tuple, usable.select(cells.columns).collect()))
-    per_field = [field for field, _ in found]
-    return [(field, value) for field, value in found if 1 < per_field.count(field) <= MAX_CATEGORIES]
-
-
-def _codes(values: Sequence[tuple[str, str]]) -> list[str]:
-    """For each field, SQL for the place of a record's value in ``values``, or the place after the last."""
-    branches = defaultdict(list)
-    for place, (field, value) in enumerate(values):
-        branches[quote(field)].append(f"WHEN {literal(value)} THEN {place}")
-    return [f"CASE {field} {' '.join(cases)} ELSE {len(values)} END AS {field}" for field, cases in branches.items()]
-
-
-def _count_together(records: DataFrame, values: Sequence[tuple[str, str]]) -> np.ndarray:
-    """How many records hold each two of the values. Every task sums its own matrix first."""
-    size = len(values)
-
-    def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        together = np.zeros((size, size))
-        for batch in batches:
-            held = np.zeros((len(batch), size + 1))
-            np.put_along_axis(held, batch.to_numpy(), 1, axis=1)
-            together += held[:, :size].T @ held[:, :size]
-        first, second = np.nonzero(together)
-        yield pd.DataFrame({"first": first, "second": second, "records": together[first, second]})
-
-    observed = np.zeros((size, size))
-    if values:
-        counts = records.selectExpr(*_codes(values)).mapInPandas(count_pairs, "first int, second int, records double")
-        for first, second, count in counts.groupBy("first", "second").sum("records").collect():
-            observed[first, second] = count
-    return observed
+def _as_number(name: str) -> str:
+    written = r"\A *-?[0-9]{1,18}(?:\.[0-9]+)? *\z"
+    return f"CAST(regexp_substr({quote(name)}, r'{written}') AS DOUBLE)"
+
+
+def _as_day(name: str) -> str:
+    return f"unix_date({sql.as_date(name)})"
+
+
+def _range_of(measure: str, edges: Mapping[float, str]) -> str:
+    """SQL that names the range of a number, given the ranges' upper ends and how to write them."""
+    names = list(edges.values())
+    labels = [f"up to {names[0]}", *(f"over {low} up to {high}" for low, high in zip(names, names[1:], strict=False))]
+    branches = " ".join(f"WHEN m <= {edge}D THEN '{label}'" for edge, label in zip(edges, labels, strict=True))
+    return f"transform(array({measure}), m -> CASE {branches} WHEN m IS NOT NULL THEN 'over {names[-1]}' END)[0]"
+
+
+def _describe_fields(records: DataFrame, fields: Sequence[str]) -> dict[str, str]:
+    """Cut fields of many numbers or dates into ranges. Leave out ids and notes, whose values mostly occur once."""
+    levels = sql.array(f"{place / RANGES}D" for place in range(1, RANGES))
+    cells = to_cells(records, [], fields).filter("field_value NOT IN ('', 'NA')")
+    read = cells.selectExpr("*", f"{_as_number('field_value')} AS number", f"{_as_day('field_value')} AS day")
+    facts = ["count(*)", "approx_count_distinct(field_value, 0.02)", "count(number)", "count(day)"]
+    facts += [f"percentile_approx({measure}, {levels})" for measure in ("number", "day")]
+    values = {}
+    for name, filled, distinct, numbers, days, number_edges, day_edges in sorted(
+        read.groupBy("field_name").agg(*map(F.expr, facts)).collect()
+    ):
+        if distinct > 2 * RANGES and 2 * numbers > filled:
+            values[name] = _range_of(_as_number(name), {edge: f"{edge:.15g}" for edge in number_edges})
+        elif distinct > 2 * RANGES and 2 * days > filled:
+            values[name] = _range_of(_as_day(name), {day: str(date(1970, 1, 1) + timedelta(day)) for day in day_edges})
+        elif 2 * distinct <= filled:
+            values[name] = sql.missing_as_null(name)
+    return values
+
+
+def _cells(values: Mapping[str, str]) -> str:
+    """SQL for a record's filled cells, each with a hash that stands for it."""
+    named = (f"struct({literal(name)}, {value})" for name, value in values.items())
+    filled = f"filter({sql.array(named, 'struct<field: string, value: string>')}, cell -> cell.value IS NOT NULL)"
+    return f"transform({filled}, cell -> struct(xxhash64(cell) AS code, cell.field AS field, cell.value AS value))"
+
+
+def _pairs(coded: DataFrame) -> DataFrame:
+    """Every two cells of each record, in the order of their fields."""
+    firsts = coded.selectExpr(RECORD_ID, "codes", "posexplode(codes) AS (place, code_1)")
+    return firsts.selectExpr(RECORD_ID, "code_1", "explode(slice(codes, place + 2, size(codes))) AS code_2")
+
+
+def _coded(records: DataFrame, values: Mapping[str, str]) -> DataFrame:
+    # A record grows into hundreds of pairs, so even a small file is spread over all tasks.
+    coded = records.selectExpr(RECORD_ID, f"{_cells(values)}.code AS codes")
+    return materialize(coded.repartition(shuffle_partitions(records.sparkSession), RECORD_ID))
+
+
+def _with_plausibility(counts: DataFrame, context: Sequence[str], at_most: float = 1.0) -> DataFrame:
+    """Add to counted values the share of their context's records that is left if no value may outnumber them.
+
+    That depends on a value's count alone. A context of n records has under the square root of 2n
+    different counts, so the windows stay small.
+    """
+    by_count = counts.groupBy(*context, "records").agg(F.count("*").alias("values"))
+    whole = Window.partitionBy(*context)
+    so_far, held = whole.orderBy("records"), F.col("records") * F.col("values")
+    left = F.sum(held).over(so_far) + F.col("records") * (F.sum("values").over(whole) - F.sum("values").over(so_far))
+    shares = by_count.select(*context, "records", (left / F.sum(held).over(whole)).alias("plausibility"))
+    wanted = materialize(shares.filter(F.col("plausibility") <= at_most))
+    return lookup(counts, wanted, [*context, "records"], spread_by=["code"])
 
 
 def learn_clashes(records: DataFrame, fields: Sequence[str]) -> ClashModel:
-    """Find the common values of ``fields``, and how strongly each two of them clash."""
-    values = _common_values(records, fields)
-    observed = _count_together(records, values)
-    names = np.array([field for field, _ in values], dtype=object)
-    same_field = names[:, None] == names[None, :]
-    # Expectations are taken among the records that fill in both fields, as some labs skip whole forms.
-    with_other_field = observed @ same_field
-    with_both_fields = same_field @ with_other_field
-    expected = with_other_field * with_other_field.T / np.maximum(with_both_fields, 1)
-    bits = np.log2((expected + 1) / (observed + 1))
-    return ClashModel(values, np.pad(np.where(same_field | (bits < MIN_CLASH_BITS), 0, bits), (0, 1)))
+    """Count all pairs of values of ``fields``, and keep those that clash, as ``bits`` of lost plausibility."""
+    values = _describe_fields(records, fields)
+    cells = records.selectExpr(f"inline({_cells(values)})")
+    counted = materialize(cells.groupBy(*cells.columns).agg(F.count("*").alias("records")))
+    usual = _with_plausibility(counted, ["field"])
+    usual = materialize(usual.selectExpr("code", "field", "value", "plausibility AS usual"))
+
+    together = _pairs(_coded(records, values)).groupBy("code_1", "code_2").agg(F.count("*").alias("records"))
+    both_ways = materialize(together.selectExpr("*", "stack(2, code_1, code_2, code_2, code_1) AS (given, code)"))
+    described = materialize(lookup(both_ways, usual.drop("value"), ["code"], spread_by=["given"]))
+    clashes = materialize(
+        _with_plausibility(described, ["given", "field"], at_most=2**-MIN_CLASH_BITS)
+        .groupBy("code_1", "code_2", "records")
+        .agg(F.max(F.round(F.log2(F.col("usual") / F.col("plausibility")), 6)).alias("bits"))
+        .filter(F.col("bits") >= MIN_CLASH_BITS)
+    )
+    for side, other in ((1, 2), (2, 1)):
+        names = usual.drop("usual").toDF(f"code_{side}", f"field_{side}", f"value_{side}")
+        clashes = lookup(clashes, names, [f"code_{side}"], spread_by=[f"code_{other}"])
+    return ClashModel(values, materialize(clashes))
 
 
 def rank_records(records: DataFrame, model: ClashModel) -> DataFrame:
-    """Every record with its ``score``, its rank from the most unusual down, and its strongest clash."""
+    """Every record with its strongest clash, whose bits are its ``score``, and its rank from the most unusual down.
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield model.score(batch.drop(columns=RECORD_ID).to_numpy()).assign(**{RECORD_ID: batch[RECORD_ID]})
-
-    coded = records.selectExpr(RECORD_ID, *_codes(model.values))
-    scored = materialize(coded.mapInPandas(score, f"{RECORD_ID} string, score double, {_CLASH_SCHEMA}"))
-    ranked = number_rows(scored, [F.desc("score"), RECORD_ID], "unusual_rank")
+    Equal scores are ranked by ``clash_count`` and then by id.
+    """
+    pair = ["code_1", "code_2"]
+    held = _pairs(_coded(records, model.values))
+    found = lookup(held, model.clashes.select(*pair, "bits"), pair, spread_by=[RECORD_ID])
+    worst = found.groupBy(RECORD_ID).agg(F.max(F.struct("bits", *pair)).alias("top"), F.count("*").alias("clash_count"))
+    worst = materialize(worst.selectExpr(RECORD_ID, "top.bits AS score", "clash_count", "top.code_1", "top.code_2"))
+    named = lookup(worst, model.clashes.select(*pair, *CLASH_COLUMNS), pair, spread_by=[RECORD_ID]).drop(*pair)
+    scored = materialize(records.select(RECORD_ID).join(named, RECORD_ID, "left").fillna(0, ["score", "clash_count"]))
+    ranked = number_rows(scored, [F.desc("score"), F.desc("clash_count"), RECORD_ID], "unusual_rank")
     return ranked.select(RECORD_ID, "unusual_rank", *scored.columns[1:])

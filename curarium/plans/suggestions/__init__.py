@@ -66,7 +66,7 @@ def score_unusual_records(spark: SparkSession, data_dir: DataDir, out_dir: str |
     fields = field_names(records, load_dictionary(spark, data_dir), annotation_types=ANNOTATION_TYPES)
     model = unusual.learn_clashes(records, fields)
     with new_version(spark, out_dir) as version:
-        version.write("clashes", model.to_frame(spark))
+        version.write("clashes", model.clashes.select(*unusual.CLASH_COLUMNS, "records", "bits"))
         return version.write("ranking", unusual.rank_records(records, model))
 
 

@@ -2,6 +2,8 @@
 
 import math
 from collections import Counter, defaultdict
+from functools import cache
+from itertools import combinations
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -135,18 +137,30 @@ def test_predict_object_stage(job_runs, listing):
 
 
 def test_score_unusual_records(job_runs, records):
-    run = job_runs["score_unusual_records"]
-    clashes = run.written("clashes")
-
-    def score(record):
-        return sum(c["bits"] for c in clashes if all(record[c[f"field_{n}"]] == c[f"value_{n}"] for n in (1, 2)))
-
-    ranking = run.result.sort_by("unusual_rank").to_pydict()
-    assert ranking["unusual_rank"] == list(range(1, len(records) + 1))
-    assert ranking["score"] == sorted(ranking["score"], reverse=True)
-    assert ranking["score"][0] > 0
-    expected = {record["molecular_id"]: score(record) for record in records}
-    assert dict(zip(ranking["molecular_id"], ranking["score"], strict=True)) == pytest.approx(expected, abs=1e-5)
+    @cache
+    def plausibility(field, value, *context):
+        alike = (record for record in records if not context or record[context[0]] == context[1])
+        counts = Counter(record[field] for record in alike if record[field] not in (None, "", "NA"))
+        return sum(min(count, counts[value]) for count in counts.values()) / counts.total()
+
+    def bits(record, fields):
+        one, other = ((field, record[field]) for field in fields)
+        return max(math.log2(plausibility(*a) / plausibility(*a, *b)) for a, b in ((one, other), (other, one)))
+
+    ranking = job_runs["score_unusual_records"].result.sort_by("unusual_rank").to_pylist()
+    scores = [row["score"] for row in ranking]
+    assert [row["unusual_rank"] for row in ranking] == list(range(1, len(records) + 1))
+    assert scores == sorted(scores, reverse=True)
+    assert scores[0] > 0
+    stored, recomputed = {record["molecular_id"]: record for record in records}, 0
+    for row in ranking:
+        record = stored[row["molecular_id"]]
+        filled = [name for name in ("material", "extraction_kit", "assay_type") if record[name] not in (None, "", "NA")]
+        assert all(bits(record, pair) <= max(row["score"], MIN_CLASH_BITS) + 1e-5 for pair in combinations(filled, 2))
+        if row["score"] and all(record[row[f"field_{n}"]] == row[f"value_{n}"] for n in (1, 2)):
+            assert row["score"] == pytest.approx(bits(record, (row["field_1"], row["field_2"])), abs=1e-5)
+            recomputed += 1
+    assert recomputed > 100
 
 
 def test_link_duplicate_subjects(job_runs, records):

@@ -3,7 +3,7 @@ import random
 import pytest
 
 from curarium.learning.labels import ASSAY_TYPE, classify, held_out_accuracy, train_classifier
-from curarium.learning.linkage import LINKAGE_FIELDS, link_subjects
+from curarium.learning.linkage import PERSON_FIELDS, SPECIMEN_FIELDS, link_subjects
 from curarium.learning.unusual import learn_clashes, rank_records
 from tests.support import bag, rows, table
 
@@ -43,6 +43,32 @@ def test_planted_mismatches_rank_first_but_rare_and_missing_values_do_not(spark)
     assert {row.molecular_id for row in ranking[:2]} == {"odd1", "odd2"}
 
 
+def test_clashes_rank_first_among_many_categories_rare_values_and_measurements(spark):
+    chance = random.Random(5)
+
+    def usual():
+        study, site, diagnosis = chance.randrange(500), chance.randrange(17), chance.choice(["childhood", "adult"])
+        age = chance.randrange(1, 18) if diagnosis == "childhood" else chance.randrange(30, 90)
+        assay = "rare" if chance.random() < 0.003 else chance.choice(["exome", "panel"])
+        described = {"study": f"s{study}", "submitter": f"u{study}", "site": f"t{site}", "freezer": f"f{site}"}
+        return described | {"diagnosis": diagnosis, "age": str(age), "assay": assay, "platform": f"for_{assay}"}
+
+    planted = {
+        ("study", "submitter"): ("s7", "u8"),
+        ("site", "freezer"): ("t1", "f2"),
+        ("diagnosis", "age"): ("childhood", "81"),
+        ("assay", "platform"): ("rare", "for_exome"),
+    }
+    records = {f"M{n}": usual() for n in range(15_000)}
+    records |= {fields[0]: usual() | dict(zip(fields, values, strict=True)) for fields, values in planted.items()}
+    fields = [*usual(), "note"]
+    cells = [(key, *record.values(), f"note on {key}") for key, record in records.items()]
+    frame = table(spark, ", ".join(["molecular_id", *fields]), *cells)
+
+    first = rank_records(frame, learn_clashes(frame, fields)).filter(f"unusual_rank <= {len(planted)}")
+    assert rows(first, "molecular_id", "field_1", "field_2") == bag(*[(pair[0], *sorted(pair)) for pair in planted])
+
+
 def test_records_without_common_values_all_score_zero(spark):
     frame = table(spark, "molecular_id, note", ("M1", "a"), ("M2", None))
     assert rows(rank_records(frame, learn_clashes(frame, ["note"])), "score", "field_1") == bag(
@@ -61,8 +87,43 @@ def test_second_enrolments_are_linked_but_a_crowd_of_placeholders_is_not(spark):
     people |= {f"P{n:04d}": ["unknown"] * len(spreads) for n in range(300)}
     records = [(f"{key}.{n}", key, f"B{key}.{n}", *values) for key, values in people.items() for n in range(3)]
 
-    found = link_subjects(
-        table(spark, f"molecular_id, subject_id, biospecimen_id, {', '.join(LINKAGE_FIELDS)}", *records)
-    )
+    fields = "sex, birth_region, diagnosis, age_at_diagnosis, outcome, survival_days, tissue, marker"
+    found = link_subjects(table(spark, f"molecular_id, subject_id, biospecimen_id, {fields}", *records))
     assert rows(found.links, "subject_id", "duplicate_of") == bag(*twins.items())
     assert min(found.rates, key=lambda rate: rate.strangers).field_name == "survival_days"
+
+
+@pytest.mark.parametrize("size", [1_500, 15_000])
+def test_noisy_twins_are_found_with_the_same_precision_and_recall_at_any_size(spark, size):
+    # These patients are made up for the test. Each field has this many equally likely values.
+    chance, person_spreads, specimen_spreads = (
+        random.Random(size), (3, 3, 2, 5, 6, 80, 4, 3000), (6, 3, 2000, 3, 5, 100, 2)
+    )
+
+    def drawn(spreads):
+        return [str(chance.randrange(spread)) for spread in spreads]
+
+    def specimen():
+        return [*drawn(specimen_spreads), None]
+
+    def retyped(values):
+        return [
+            chance.choices([value, None, f"typo{chance.random()}"], [94, 3, 3])[0] if value else None
+            for value in values
+        ]
+
+    people = {f"S{n:05d}": (drawn(person_spreads), [specimen() for _ in range(1 + n % 2)]) for n in range(size)}
+    twins = {f"T{n:05d}": f"S{n:05d}" for n in range(size // 25)}
+    for twin, original in twins.items():
+        person, specimens = people[original]
+        people[twin] = (retyped(person), [retyped(specimens[0]) if chance.random() < 0.5 else specimen()])
+    records = [
+        (f"{key}.{n}", key, f"B{key}.{n}", *person, *sample)
+        for key, (person, specimens) in people.items()
+        for n, sample in enumerate(specimens)
+    ]
+    schema = ", ".join(["molecular_id", "subject_id", "biospecimen_id", *PERSON_FIELDS, *SPECIMEN_FIELDS])
+    links = set(rows(link_subjects(table(spark, schema, *records)).links, "subject_id", "duplicate_of"))
+    right = len(links & set(twins.items()))
+    assert right / len(links) >= 0.9
+    assert right / len(twins) >= 0.85
