@@ -13,16 +13,13 @@ Values are fetched only at the end, so long texts do not travel along the chains
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curarium.functions import sql
 from curarium.functions.cells import cell_named, text_array
 from curarium.model import RECORD_ID
-from curarium.operators.columns import blank_to_null, replace_columns, select_columns
+from curarium.operators.columns import blank_to_null, select_columns
 from curarium.operators.copies import (
     COPY_ID,
     DESTINATION,
@@ -91,51 +88,60 @@ def _with_previous_write(readers: DataFrame, writers: DataFrame) -> DataFrame:
 def _carrying_a_value(writes: DataFrame) -> DataFrame:
     """The writes whose source cell is filled by the time they run.
 
-    A write carries a value if an earlier write that carries one has filled its source. Passes apply
-    that rule until nothing changes. Alone it would advance one link of a chain per pass, so each
-    pass also takes two short cuts.
+    A write carries a value if an earlier write that carries one has filled its source. Each pass
+    applies that rule to the writes that the last pass found, the frontier, and then follows whole
+    chains at once. It ends when the frontier fills no waiting write's source.
     """
-    carrying = writes.filter("has_value")
-    waiting = _with_previous_write(writes.filter("NOT has_value"), writes.filter("NOT was_filled"))
-    waiting = materialize(waiting.dropna(subset=["previous"]).withColumn("upstream", F.col("previous")))
-    before = None
-    while (still_waiting := waiting.count()) not in (0, before):
-        before = still_waiting
-        filled = carrying.groupBy(F.col(DESTINATION).alias(SOURCE), _FIELD).agg(F.min(COPY_ID).alias("filled_by"))
-        jumped = _look_upstream(waiting, carrying)
-        informed = lookup(jumped, filled, [SOURCE, _FIELD], "left", spread_by=[COPY_ID], keys_like=waiting)
-        informed = informed.withColumn("has_value", F.expr(f"(has_value OR filled_by < {COPY_ID}) IS TRUE"))
-        known = materialize(_pass_on_within_slices(informed.drop("filled_by")))
-        carrying = carrying.unionByName(known.filter("has_value").drop("previous", "upstream"))
-        waiting = known.filter("NOT has_value")
+    carrying = frontier = writes.filter("has_value")
+    into_null_cells = writes.filter("NOT was_filled").groupBy(F.col(DESTINATION).alias(SOURCE), _FIELD)
+    first_writes = into_null_cells.agg(F.min(COPY_ID).alias("first_write"))
+    waiting = lookup(writes.filter("NOT has_value"), first_writes, [SOURCE, _FIELD], spread_by=[COPY_ID])
+    waiting = materialize(waiting.filter(f"first_write < {COPY_ID}").select(writes.columns))
+    while not waiting.isEmpty():
+        linked = materialize(_link_to_writers(waiting, frontier))
+        if linked.filter("has_value").isEmpty():
+            break
+        known = materialize(_look_upstream(linked).select(writes.columns))
+        frontier, waiting = known.filter("has_value"), known.filter("has_value IS NULL")
+        carrying = carrying.union(frontier)
     return carrying
 
 
-def _look_upstream(waiting: DataFrame, carrying: DataFrame) -> DataFrame:
-    """Each waiting write checks one ``upstream`` whose value would reach it, and next looks twice as far."""
-    watched = carrying.unionByName(waiting, allowMissingColumns=True).selectExpr(
-        f"{COPY_ID} AS upstream", _FIELD, "has_value AS upstream_has_value", "upstream AS further_up"
+def _link_to_writers(waiting: DataFrame, frontier: DataFrame) -> DataFrame:
+    """Settle ``has_value`` where one step decides it, and else leave it null and name the ``previous`` waiting write.
+
+    ``is_sole`` says that no other waiting write could fill the source in time.
+    """
+    writers = waiting.filter("NOT was_filled")
+    firsts = (
+        writers.union(frontier.filter("NOT was_filled"))
+        .groupBy(F.col(DESTINATION).alias(SOURCE), _FIELD)
+        .agg(F.min(COPY_ID).alias("first_write"), F.expr(f"min(IF(has_value, {COPY_ID}, NULL)) AS filled_by"))
     )
-    looked = lookup(waiting, watched, ["upstream", _FIELD], "left", spread_by=[COPY_ID])
-    progress = {"has_value": "upstream_has_value IS TRUE", "upstream": "coalesce(further_up, previous)"}
-    return replace_columns(looked, progress).select(waiting.columns)
-
-
-def _pass_on_within_slices(waiting: DataFrame) -> DataFrame:
-    """Give each task a stretch of time, within which it hands values on along paths of any shape."""
-
-    def hand_on(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filled = set()
-        for batch in batches:
-            carries = []
-            for field, source, destination, known in batch[[_FIELD, SOURCE, DESTINATION, "has_value"]].to_numpy():
-                carries.append(known or (field, source) in filled)
-                if carries[-1]:
-                    filled.add((field, destination))
-            yield batch.assign(has_value=carries)
-
-    in_order = waiting.repartitionByRange(_FIELD, COPY_ID).sortWithinPartitions(_FIELD, COPY_ID)
-    return in_order.mapInPandas(hand_on, waiting.schema)
+    preceded = _with_previous_write(waiting, writers)
+    informed = lookup(preceded, firsts, [SOURCE, _FIELD], "left", spread_by=[COPY_ID], keys_like=waiting)
+    settled = f"CASE WHEN filled_by < {COPY_ID} THEN true WHEN previous IS NULL THEN false END"
+    return informed.withColumns({"has_value": F.expr(settled), "is_sole": F.expr("previous = first_write")})
+
+
+def _look_upstream(linked: DataFrame) -> DataFrame:
+    """Settle the writes at the end of chains, however long.
+
+    A value travels along any chain of previous writes. The lack of one travels only along sole
+    writers, so there is a forest of links for either outcome. Writes that turn out to be empty no
+    longer hide earlier writers from the next pass.
+    """
+
+    def step(outcome: str, write_id: str) -> str:
+        return f"struct({outcome} AS outcome, {_FIELD}, {write_id} AS {COPY_ID})"
+
+    forests = "explode(IF(is_sole, array(true, false), array(true))) AS outcome"
+    unsettled = linked.filter("has_value IS NULL").selectExpr("*", forests)
+    links = unsettled.selectExpr(f"{step('outcome', COPY_ID)} AS node", f"{step('outcome', 'previous')} AS parent")
+    roots = find_roots(links)
+    settled = linked.filter("has_value IS NOT NULL").selectExpr(f"{step('has_value', COPY_ID)} AS root")
+    reached = lookup(roots, settled, ["root"], "left_semi", spread_by=["node"]).select("node.*")
+    return linked.join(reached, [_FIELD, COPY_ID], "left").withColumn("has_value", F.coalesce("has_value", "outcome"))
 
 
 def _taking_effect(carrying: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+import re
 from unittest.mock import Mock
 
 import pytest
@@ -10,7 +11,7 @@ from curarium.model import GROUP
 from curarium.operators import replay
 from curarium.operators.copies import screen_requests
 from tests import brute_force
-from tests.support import DICTIONARY_SCHEMA, RECORD_KEY, bag, rows, table
+from tests.support import DICTIONARY_SCHEMA, RECORD_KEY, bag, plan_of, rows, table
 
 REQUESTS = "copy_id bigint, copy_from, copy_to, annotation_types array<string>, overwrite_existing boolean"
 TYPE_OF = {"molecular_id": "id", "both": "study", "source_only": "submission", "target_only": "id", "sex": "subject"}
@@ -103,3 +104,16 @@ def test_replay_carries_a_value_along_a_long_chain_in_few_passes(
     decoys = [(2 * n + 1, "M-1", f"M{n + 1}", None, True) for n in range(length) if with_decoys]
     check_replay(request.getfixturevalue(session), dictionary, records, chain + decoys)
     assert look_upstream.call_count <= 6
+
+
+def test_replay_sees_through_long_chains_that_carry_nothing(spark, dictionary, monkeypatch):
+    look_upstream, written = Mock(wraps=replay._look_upstream), Mock(wraps=replay.materialize)
+    monkeypatch.setattr(replay, "_look_upstream", look_upstream)
+    monkeypatch.setattr(replay, "materialize", written)
+    records = [("M0", "g", "a", None, None, None), *[(f"M{n}", *[None] * 5) for n in range(-41, 41) if n]]
+    empty_chain = [(n, f"M{n}", f"M{n + 1}", None, False) for n in range(-41, -1)]
+    # Each link of the real chain is written from the end of the empty one, both before and after.
+    links = [(3 * n + k, f"M{n if k == 1 else -1}", f"M{n + 1}", None, False) for n in range(40) for k in range(3)]
+    check_replay(spark, dictionary, records, empty_chain + links)
+    assert look_upstream.call_count <= 3
+    assert not any(re.search("Python|Pandas|Arrow", plan_of(call.args[0])) for call in written.call_args_list)
