@@ -31,6 +31,8 @@ CANDIDATE_LEVELS = ("study_id", SUBJECT_ID, SPECIMEN_ID, MATERIAL_ID)
 SKETCH_PRECISION = 14
 # The tasks' sketches are merged as a tree, so that no one task receives those of a whole group.
 SKETCH_MERGE_BRANCHES = 1024
+# Numbers are codes of a fixed width if at least one in this many has a leading zero.
+PADDED_ONE_IN = 20
 
 
 def column_profile(frame: DataFrame) -> DataFrame:
@@ -60,30 +62,53 @@ def column_profile(frame: DataFrame) -> DataFrame:
     )
 
 
-def irregular_formats(records: DataFrame, fields: Sequence[str], min_share: float = 0.9) -> DataFrame:
-    """The rarer formats in fields where one format has at least ``min_share`` of the values.
+def irregular_formats(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Every format other than its field's commonest, however much of the field is irregular.
 
-    A value's format is its text with every run of digits as ``9`` and of letters as ``a``, so that
-    ``2021-03-04`` is ``9-9-9`` and ``3/4/2021`` is ``9/9/9``. Missing values have none.
+    A value's layout has ``A``, ``a`` and ``9`` for its upper-case letters, other letters and digits.
+    Its shape has one mark per run, so ``M00000012`` is ``A99999999`` and ``A+9+``. A field is held to
+    a layout if most values of its commonest shape have that one, unless they are plain numbers without
+    leading zeros. Other fields are held to the shape. Missing values have no format, and neither has
+    a field that mostly holds several words.
     """
     cells = to_cells(missing_to_null(select_columns(records, fields)), [], fields).dropna()
+    layout = F.col("field_value")
+    for characters, mark in ((r"[\p{L}&&\P{Lu}]\p{M}*+", "a"), (r"\p{Lu}\p{M}*+", "A"), ("[0-9]", "9")):
+        layout = F.regexp_replace(layout, characters, mark)
     values = cells.groupBy("field_name", "field_value").count()
-    value_format = F.regexp_replace(F.regexp_replace("field_value", r"[\p{L}\p{M}]++", "a"), "[0-9]++", "9")
-    formats = materialize(
-        values.groupBy("field_name", value_format.alias("value_format")).agg(
-            F.sum("count").alias("record_count"), F.min("field_value").alias("example")
-        )
+    counted = values.groupBy("field_name", layout.alias("layout")).agg(
+        F.sum("count").alias("records"),
+        F.expr("sum(IF(field_value RLIKE '^0[0-9]', count, 0)) AS padded"),
+        F.min("field_value").alias("example"),
+    )
+    layouts = materialize(counted.withColumn("shape", F.regexp_replace("layout", r"([Aa9])\1*+", "$1+")))
+
+    is_padded = F.sum("padded") * PADDED_ONE_IN >= F.sum("records")
+    is_plain_number = F.col("shape").rlike(r"\A-?9\+(?:\.9\+)?\z") & ~is_padded
+    is_fixed = (2 * F.max("records") > F.sum("records")) & ~is_plain_number
+    shapes = layouts.groupBy("field_name", "shape").agg(
+        F.when(is_fixed, commonest("layout", "records")).alias("fixed_layout"), F.sum("records").alias("shaped")
     )
-    regular_fields = (
-        formats.groupBy("field_name")
+    norms = shapes.groupBy("field_name").agg(
+        F.min(F.struct(-F.col("shaped"), "shape", "fixed_layout")).alias("usual"),
+        F.sum("shaped").alias("filled"),
+        F.expr("sum(IF(shape RLIKE '[Aa][+][^ ]? +[Aa]', shaped, 0)) AS worded"),
+    )
+    judged = lookup(layouts, materialize(norms.filter("2 * worded <= filled")), ["field_name"], spread_by=["layout"])
+    described = judged.selectExpr(
+        "*",
+        "IF(usual.fixed_layout IS NULL, shape, layout) AS value_format",
+        "coalesce(usual.fixed_layout, usual.shape) AS usual_format",
+    )
+    return (
+        described.filter("value_format != usual_format")
+        .groupBy("field_name", "value_format", "usual_format")
         .agg(
-            commonest("value_format", "record_count").alias("usual_format"),
-            (F.max("record_count") / F.sum("record_count")).alias("usual_share"),
+            F.sum("records").alias("record_count"),
+            F.expr("sum(records) / max(filled) AS share"),
+            F.min("example").alias("example"),
         )
-        .filter(F.col("usual_share") >= min_share)
     )
-    compared = lookup(formats, regular_fields, ["field_name"], spread_by=["value_format"])
-    return compared.filter("value_format != usual_format")
 
 
 def field_cardinality(records: DataFrame) -> DataFrame:
@@ -150,11 +175,13 @@ def field_levels(records: DataFrame, levels: Sequence[str] = CANDIDATE_LEVELS) -
     """How well each id column determines each other field.
 
     An entity is tested for a field if at least two of its records fill it in, and violates it if
-    they differ. Entities are shuffled as one wide row each, with every field's least and greatest value.
+    they differ. Entities are shuffled as one wide row each, with the least and greatest hash of every field.
     """
     clean = blank_to_null(drop_status_columns(records).drop(RECORD_ID))
     fields = clean.columns
-    entities = clean.select("*", F.posexplode(F.array(*map(quote, levels))).alias("_level", "_entity"))
+    hashes = [f"nvl2({name}, xxhash64({name}), NULL) AS {name}" for name in map(quote, fields)]
+    hashed = clean.selectExpr(*hashes, f"{sql.array(map(quote, levels))} AS _entities")
+    entities = hashed.select("*", F.posexplode("_entities").alias("_level", "_entity"))
     differs = [
         F.expr(f"IF(count({name}) > 1, min({name}) != max({name}), NULL) AS {name}") for name in map(quote, fields)
     ]
@@ -162,7 +189,7 @@ def field_levels(records: DataFrame, levels: Sequence[str] = CANDIDATE_LEVELS) -
         F.expr(f"struct(count({name}) AS tested_entities, count_if({name}) AS violating_entities) AS {name}")
         for name in map(quote, fields)
     ]
-    verdicts = entities.dropna(subset=["_entity"]).groupBy(F.xxhash64("_entity"), "_entity", "_level").agg(*differs)
+    verdicts = entities.dropna(subset=["_entity"]).groupBy("_entity", "_level").agg(*differs)
     # A row without verdicts for each level keeps the levels that have no entity.
     seeds = constant_table(records.sparkSession, [(place,) for place in range(len(levels))], "_level int")
     return (

@@ -7,12 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curarium.functions.cells import commonest
 from curarium.functions.locations import object_uri
-from curarium.model import GROUP, LISTING_ORDER, OBJECT_ADDRESS, RECORD_ID, SPECIMEN_ID, SUBJECT_ID
-from curarium.operators.columns import blank_to_null, missing_to_null
+from curarium.model import (
+    LISTING_ORDER,
+    OBJECT_ADDRESS,
+    RECORD_ID,
+    SPECIMEN_ID,
+    SUBJECT_ID,
+    TRANSFER_DESTINATION,
+    TRANSFER_ID,
+    TRANSFER_SOURCE,
+)
 from curarium.operators.objects import current_objects, join_by_tag, record_annotations, total_bytes
-from curarium.scaling.skew import lookup
+from curarium.scaling.skew import latest_by, lookup
 
 GENERAL_CONSENT = "general"
 SAMPLE_SHEET_FIELDS = (SUBJECT_ID, SPECIMEN_ID, "assay_type", "reference_build")
@@ -44,21 +51,16 @@ def release_orders(listing: DataFrame, released: DataFrame, bucket: str) -> Data
     )
 
 
-def doubtful_releases(records: DataFrame) -> DataFrame:
-    """Released records whose subject has a narrower or withdrawn consent on some other record.
+def bundle_orders(manifest: DataFrame, records: DataFrame, bucket: str) -> DataFrame:
+    """A transfer manifest that copies the source objects of released records into their study's bundle in ``bucket``.
 
-    ``restricted_records`` counts those other records, and ``restriction`` is their commonest consent.
+    An object belongs to the record on the last order that names it as its source.
     """
-    consents = missing_to_null(records.select(SUBJECT_ID, "consent_scope")).dropna()
-    restrictions = (
-        consents.filter(F.col("consent_scope") != GENERAL_CONSENT)
-        .groupBy(SUBJECT_ID, "consent_scope")
-        .count()
-        .groupBy(SUBJECT_ID)
-        .agg(commonest("consent_scope", "count").alias("restriction"), F.sum("count").alias("restricted_records"))
-    )
-    released = blank_to_null(records.filter(is_released()).select(RECORD_ID, GROUP, SUBJECT_ID))
-    return lookup(released, restrictions, [SUBJECT_ID], spread_by=[RECORD_ID])
+    owners = latest_by(manifest.select(TRANSFER_ID, RECORD_ID, *TRANSFER_SOURCE), TRANSFER_SOURCE, [TRANSFER_ID])
+    studies = records.filter(is_released() & (F.col("study_id") != "")).select(RECORD_ID, "study_id")
+    owned = lookup(owners.dropna(), studies, [RECORD_ID], spread_by=[TRANSFER_ID], keys_like=manifest)
+    destination = [F.lit(bucket), F.concat_ws("/", "study_id", RECORD_ID, *TRANSFER_SOURCE)]
+    return owned.withColumns(dict(zip(TRANSFER_DESTINATION, destination, strict=True)))
 
 
 def sample_sheet(listing: DataFrame, records: DataFrame, fields: Sequence[str] = SAMPLE_SHEET_FIELDS) -> DataFrame:

@@ -47,7 +47,12 @@ def mine_rules(
     """
     if not 0.5 < min_confidence <= 1:
         raise ValueError("min_confidence must be above 0.5 and at most 1")
-    outcomes = to_cells(_conditions_met(records, fields), [*CONDITION, "_records"], fields, "then_field", "then_value")
+    total, conditions = max(records.count(), 1), _conditions_met(records, fields)
+    # No rule has more support than its condition, so rare conditions go before they are multiplied by the fields.
+    counted = conditions.groupBy(*CONDITION).agg(F.sum("_records").alias("met"))
+    frequent = materialize(counted.filter(F.col("met") / total >= min_support).drop("met"))
+    promising = lookup(conditions, frequent, CONDITION, "left_semi", spread_by=fields, nulls_match=True)
+    outcomes = to_cells(promising, [*CONDITION, "_records"], fields, "then_field", "then_value")
     support = F.col("supporting_records")
     return (
         outcomes.dropna(subset=["then_value"])
@@ -61,7 +66,7 @@ def mine_rules(
             F.max("records").alias("supporting_records"),
         )
         .withColumn("confidence", support / F.col("covered_records"))
-        .filter((support / max(records.count(), 1) >= min_support) & (F.col("confidence") >= min_confidence))
+        .filter((support / total >= min_support) & (F.col("confidence") >= min_confidence))
     )
 
 

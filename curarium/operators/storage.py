@@ -78,36 +78,23 @@ def size_quantiles(listing: DataFrame, levels: Sequence[int] = (1, 25, 50, 75, 9
     )
 
 
-def undersized_objects(listing: DataFrame, digits_short: int = 3, min_peers: int = 20) -> DataFrame:
-    """Objects that are so much smaller than is usual for their file type that they are probably cut short.
+def undersized_objects(listing: DataFrame, max_share: float = 0.01) -> DataFrame:
+    """Objects that are empty, or under ``max_share`` of their file type's ``median_bytes`` and so probably cut short.
 
     The file type is the key's last extension, together with the one before it if the last is ``gz``.
-    Sizes are compared by their number of digits, which gives an exact median from a tiny histogram.
-
-    Args:
-        digits_short: How many digits fewer than the type's median make a size suspect.
-        min_peers: File types with fewer objects are not judged.
+    Keys without one form a type too. The median is the upper one of the type's files that are not
+    empty, to three leading digits, which makes it exact from a small histogram.
     """
-    described = current_objects(listing, [RECORD_ID, "size_bytes"]).withColumns(
-        {
-            "file_type": F.regexp_extract("object_key", r"\.([^./]+(?:\.gz)?)\z", 1),
-            "digits": F.length(F.col("size_bytes").cast("string")),
-        }
-    )
-    sized = materialize(described.filter("size_bytes >= 0 AND file_type != ''"))
+    file_type = F.regexp_extract("object_key", r"\.([^./]+(?:\.gz)?)\z", 1)
+    objects = current_objects(listing, [RECORD_ID, "size_bytes"]).filter("size_bytes >= 0")
+    sized = materialize(objects.withColumn("file_type", file_type))
+    leading = F.expr("CAST(rpad(left(string(size_bytes), 3), length(string(size_bytes)), '0') AS BIGINT) AS leading")
     same_type = Window.partitionBy("file_type")
-    medians = (
-        sized.groupBy("file_type", "digits")
-        .count()
-        .withColumns(
-            {"peers": F.sum("count").over(same_type), "up_to": F.sum("count").over(same_type.orderBy("digits"))}
-        )
-        .filter((F.col("peers") >= min_peers) & (F.col("up_to") * 2 >= F.col("peers")))
-        .groupBy("file_type")
-        .agg(F.min("digits").alias("usual_digits"))
-    )
-    compared = lookup(sized, materialize(medians), ["file_type"], spread_by=OBJECT_ADDRESS)
-    return compared.filter(F.col("digits") <= F.col("usual_digits") - digits_short).drop("digits")
+    shares = {"peers": F.sum("count").over(same_type), "up_to": F.sum("count").over(same_type.orderBy("leading"))}
+    histogram = sized.filter("size_bytes > 0").groupBy("file_type", leading).count().withColumns(shares)
+    medians = histogram.filter("2 * up_to > peers").groupBy("file_type").agg(F.min("leading").alias("median_bytes"))
+    compared = lookup(sized, materialize(medians), ["file_type"], "left", spread_by=OBJECT_ADDRESS)
+    return compared.filter((F.col("size_bytes") == 0) | (F.col("size_bytes") / F.col("median_bytes") < max_share))
 
 
 def heavy_datasets(listing: DataFrame, min_share: float = 0.001) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from curarium.model import GROUP, RECORD_ID, TRANSFER_RECEIPT
-from curarium.operators import inventories, objects, releases, storage
+from curarium.operators import consent, inventories, objects, pairing, releases, storage
+from curarium.operators.vocabulary import ANNOTATION, VALUE
+from curarium.sources.definitions import load_definitions
 from curarium.sources.registry import load_registry
 from curarium.sources.tables import DataDir, read_table
 from curarium.sources.versions import new_version, publish
@@ -71,8 +73,34 @@ def release_manifest(
 
 
 def release_consent_conflicts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Before a release, find the public datasets of subjects whose consent is narrower on another record."""
-    return releases.doubtful_releases(load_registry(spark, data_dir))
+    """Before a release, find the public datasets of subjects whose consent is narrower on another record.
+
+    Misspelt consents are read as the vocabulary's nearest value, and text that is none is reported as unreadable.
+    """
+    defined = load_definitions(spark, data_dir).filter(f"{ANNOTATION} = '{consent.CONSENT}'").select(VALUE).dropna()
+    allowed = [value for (value,) in defined.distinct().collect()]
+    return consent.doubtful_releases(load_registry(spark, data_dir), allowed)
+
+
+def trace_consent_withdrawals(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
+    """List every record, upload, transfer and file to put on hold because its subject has withdrawn consent.
+
+    Writes that list for review, and the withdrawals that name no subject. Nothing is deleted or changed.
+    """
+    uploads, manifest = read_table(spark, data_dir, "upload_rows"), read_table(spark, data_dir, "transfer_manifest")
+    traced = consent.trace_withdrawals(load_registry(spark, data_dir), uploads, manifest, _listing(spark, data_dir))
+    with new_version(spark, out_dir) as version:
+        version.write("withdrawals_without_subject", traced.without_subject)
+        return version.write("hold_list", traced.holds)
+
+
+def pair_tumor_normal(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
+    """Give every tumor dataset its matched normal, as a CSV sheet for paired analyses, and report those without one."""
+    with new_version(spark, out_dir) as version:
+        tumors = version.write("tumors", pairing.pair_tumors(load_registry(spark, data_dir)))
+        version.write_csv("pairs", tumors.filter("normal_id IS NOT NULL"))
+        version.write("tumors_without_normal", tumors.filter("normal_id IS NULL").select(tumors.columns[:3]))
+    return tumors
 
 
 def build_sample_sheet(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
@@ -86,9 +114,9 @@ def approx_object_size_quantiles(spark: SparkSession, data_dir: DataDir) -> Data
     return storage.size_quantiles(_listing(spark, data_dir))
 
 
-def truncated_objects(spark: SparkSession, data_dir: DataDir, *, digits_short: int = 3) -> DataFrame:
-    """Find files that are empty or cut short, judging by the usual size of their file type."""
-    return storage.undersized_objects(_listing(spark, data_dir), digits_short)
+def truncated_objects(spark: SparkSession, data_dir: DataDir, *, max_share: float = 0.01) -> DataFrame:
+    """Find files that are empty or cut short, judging by the median size of their file type."""
+    return storage.undersized_objects(_listing(spark, data_dir), max_share)
 
 
 def approx_heavy_datasets(spark: SparkSession, data_dir: DataDir, *, min_share: float = 0.001) -> DataFrame:

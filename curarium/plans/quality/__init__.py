@@ -34,11 +34,11 @@ def column_profile(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return profiling.column_profile(load_registry(spark, data_dir))
 
 
-def irregular_value_formats(spark: SparkSession, data_dir: DataDir, *, min_share: float = 0.9) -> DataFrame:
+def irregular_value_formats(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find ids, dates and numbers that break their field's usual format, which the vocabulary cannot check."""
     records = drop_status_columns(load_registry(spark, data_dir))
     free_text = records.drop(*categorical_fields(records, load_definitions(spark, data_dir))).columns
-    return profiling.irregular_formats(records, free_text, min_share)
+    return profiling.irregular_formats(records, free_text)
 
 
 def approx_field_cardinality(spark: SparkSession, data_dir: DataDir) -> DataFrame:

@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curarium.model import TRANSFER_DESTINATION, TRANSFER_ID
+from curarium.model import HARMONIZED_FORM_PATTERN, RECORD_ID, TRANSFER_DESTINATION, TRANSFER_ID
 from curarium.operators import transfers
+from curarium.operators.dictionary import select_fields
+from curarium.operators.releases import bundle_orders
+from curarium.sources.bundles import publish_bundles
 from curarium.sources.delivery import copy_and_tag
 from curarium.sources.object_store import locate_stores
+from curarium.sources.registry import load_dictionary, load_registry
 from curarium.sources.tables import DataDir, read_table
 from curarium.sources.versions import new_version, publish
 
@@ -41,6 +45,27 @@ def copy_and_tag_objects(
     return publish(copy_and_tag(plan, source, destination, out_dir, instalments), out_dir, "receipts")
 
 
+def publish_study_bundles(
+    spark: SparkSession,
+    data_dir: DataDir,
+    out_dir: str,
+    *,
+    store_root: str,
+    bucket: str = "study-bundles",
+    hashed: bool = False,
+    staging: str | None = None,
+) -> DataFrame:
+    """Publish each study's public run outputs as a bundle of tagged files, harmonized annotations and checksums.
+
+    Files are copied inside the store, into ``bucket``. A rerun with the same ``out_dir`` finishes a stopped one.
+    """
+    _, store = locate_stores(spark, store_root, store_root, hashed, staging)
+    records, dictionary = load_registry(spark, data_dir), load_dictionary(spark, data_dir)
+    harmonized = select_fields(records, dictionary, form_pattern=HARMONIZED_FORM_PATTERN, keep=[RECORD_ID])
+    orders = bundle_orders(read_table(spark, data_dir, MANIFEST_TABLE), records, bucket)
+    return publish_bundles(orders, harmonized, store, out_dir)
+
+
 def verify_transfers(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Check against the inventory that every ordered copy arrived intact, and write a manifest to retry the rest."""
     manifest, listing = read_table(spark, data_dir, MANIFEST_TABLE), read_table(spark, data_dir, "object_listing")

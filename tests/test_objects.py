@@ -1,7 +1,7 @@
 import pytest
 
 from curarium.operators.objects import plan_retagging, reconcile
-from curarium.operators.releases import doubtful_releases, sample_sheet
+from curarium.operators.releases import sample_sheet
 from curarium.operators.storage import storage_rollup, undersized_objects
 from tests.support import RECORD_KEY, at, bag, rows, table
 
@@ -64,22 +64,11 @@ def test_read_files_are_paired_by_their_stem(listing, records):
     )
 
 
-def test_a_file_is_undersized_only_beside_enough_larger_files_of_its_type(spark):
-    sizes = {f"{number}.vcf.gz": 5_000_000 for number in range(20)}
-    sizes |= {"cut.vcf.gz": 9_999, "small.vcf.gz": 10_000, "empty.vcf.gz": 0, "unknown.vcf.gz": None, "lone.txt.gz": 0}
-    found = undersized_objects(listing_of(spark, *[(0, key, size, None, None, None) for key, size in sizes.items()]))
-    assert rows(found, "object_key", "usual_digits") == bag(("cut.vcf.gz", 7), ("empty.vcf.gz", 7))
-
-
-def test_a_withdrawal_on_any_record_puts_the_subjects_releases_in_doubt(spark):
-    consents = table(
-        spark,
-        f"{RECORD_KEY}, subject_id, consent_scope, data_is_public",
-        ("M1", "elm", "S1", "general", "1"),
-        ("M2", "oak", "S1", "withdrawn", "0"),
-        ("M3", "elm", "S2", "general", "1"),
-        ("M4", "elm", "S2", "NA", "0"),
-        ("M5", "elm", "", "general", "1"),
-        ("M6", "elm", "", "withdrawn", "0"),
-    )
-    assert rows(doubtful_releases(consents)) == bag(("M1", "elm", "S1", "withdrawn", 1))
+def test_every_empty_file_and_every_file_far_below_its_types_median_is_reported(spark):
+    sizes = {f"{number}.vcf.gz": 5_001_234 for number in range(20)} | {f"{number}.md5": 500 for number in range(5)}
+    sizes |= {"fine.vcf.gz": 50_000, "unknown.vcf.gz": None, "fine.md5": 30, "rare.cram": 10**9}
+    suspects = {"cut.vcf.gz": 10_000, "empty.vcf.gz": 0, "lone.txt.gz": 0, "README": 0, "empty.md5": 0, "cut.cram": 9}
+    lines = [(0, key, size, None, None, None) for key, size in (sizes | suspects).items()]
+    medians = [5_000_000, 5_000_000, None, None, 500, 10**9]
+    found = undersized_objects(listing_of(spark, *lines))
+    assert rows(found, "object_key", "median_bytes") == bag(*zip(suspects, medians, strict=True))

@@ -3,10 +3,11 @@ from pathlib import Path
 
 import pytest
 
-from curarium import ObjectStore, copy_and_tag, plan_transfers
-from curarium.model import TRANSFER_LOCATIONS
+from curarium import ObjectStore, copy_and_tag, latest_version, plan_transfers
+from curarium.model import GROUP, TRANSFER_LOCATIONS
+from curarium.plans.transfers import publish_study_bundles
 from curarium.sources.delivery import Delivery
-from tests.support import bag, rows, table
+from tests.support import DICTIONARY_SCHEMA, bag, rows, table
 
 MANIFEST = f"transfer_id bigint, molecular_id, {', '.join(TRANSFER_LOCATIONS)}, attempt int"
 
@@ -113,3 +114,50 @@ def test_an_interrupted_write_leaves_nothing_behind(tmp_path):
     with pytest.raises(ConnectionResetError):
         ObjectStore(str(tmp_path / "store")).connect().write("vault", "key", chunks())
     assert not files_under(tmp_path)
+
+
+def test_a_store_copies_its_own_objects_without_a_write_from_outside(tmp_path, monkeypatch):
+    client = fill_store(tmp_path / "store", {"a": b"content"}).connect()
+    monkeypatch.setattr(type(client), "write", None)
+    assert client.copy_from(client, ("scratch", "a"), "vault", "b") == (7, md5(b"content"))
+    assert (tmp_path / "store/vault/b").read_bytes() == (tmp_path / "store/scratch/a").read_bytes()
+
+
+def test_a_bundle_is_complete_only_once_all_its_files_are_there(spark, tmp_path):
+    store = fill_store(tmp_path / "store", {"a": b"first", "b": b"", "c": b"third", "d": b"private", "e": b"other"})
+    records = [("M1", "ST1", "1"), ("M2", "ST1", "1"), ("M3", "ST1", "0"), ("M4", "ST2", "1"), ("M5", "ST3", "1")]
+    owners = [("M3", "a"), ("M1", "a"), ("M1", "b"), ("M2", "c"), ("M1", "d"), ("M3", "d"), ("M4", "e"), ("M5", "gone")]
+    inputs = {
+        "registry_records": table(
+            spark,
+            f"molecular_id, study_id, data_is_public, {GROUP}, consent_scope, sex",
+            *[(*record, "elm", "general", "male") for record in records],
+        ),
+        "field_dictionary": table(spark, DICTIONARY_SCHEMA, ("sex", "core_patient", None), ("study_id", "study", None)),
+        "transfer_manifest": table(
+            spark, MANIFEST, *[(n, owner, "scratch", key, None, None, 1) for n, (owner, key) in enumerate(owners)]
+        ),
+    }
+    for name, frame in inputs.items():
+        frame.write.parquet(str(tmp_path / f"{name}.parquet"))
+
+    def publish():
+        published = publish_study_bundles(spark, tmp_path, str(tmp_path / "out"), store_root=store.root)
+        return published, latest_version(spark, str(tmp_path / "out"))
+
+    # A file where a dataset's folder should be makes its copy fail.
+    obstacle = tmp_path / "store/study-bundles/ST1/M2"
+    obstacle.parent.mkdir(parents=True)
+    obstacle.touch()
+    assert rows(publish()[1].read("complete_bundles"), "study_id") == bag(("ST2",))
+    obstacle.unlink()
+    published, version = publish()
+    assert rows(published.drop("bucket_name")) == bag(
+        ("a", "ST1", "M1", "ST1/M1/scratch/a", 5, md5(b"first"), 3, 2),
+        ("b", "ST1", "M1", "ST1/M1/scratch/b", 0, md5(b""), 3, 2),
+        ("c", "ST1", "M2", "ST1/M2/scratch/c", 5, md5(b"third"), 3, 2),
+        ("e", "ST2", "M4", "ST2/M4/scratch/e", 5, md5(b"other"), 1, 1),
+    )
+    assert rows(version.read("complete_bundles"), "study_id") == bag(("ST1",), ("ST2",))
+    assert rows(version.read("annotations").drop("study_folder")) == bag(*[(f"M{n}", "male") for n in (1, 2, 4)])
+    assert {key for (key,) in rows(version.read("checksums"), "bundle_key")} == set(files_under(obstacle.parents[1]))
