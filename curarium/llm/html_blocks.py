@@ -32,6 +32,8 @@ FURNITURE_WORDS = frozenset(
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 # A class that begins like this describes a layout or a topic, not the element that carries it.
 MODIFIERS = ("has-", "is-", "no-", "with-", "tag-", "category-")
+# Whatever its name, an element is a menu with this many links that hold this share of its text.
+MENU_LINKS, MENU_LINK_SHARE = 3, 0.9
 
 _MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:-->|\Z))"
@@ -49,7 +51,7 @@ class Element:
     """An element of a page.
 
     Attributes:
-        step: Its tag and sorted classes, with numbers generalised: ``div.entry.post-#``.
+        step: Its tag and sorted classes, or else its id, with numbers generalised: ``div.entry.post-#``.
         furniture: How many of it and its ancestors are page furniture, such as menus and adverts.
         says_content: Whether its own tag or names say that it holds the content.
         in_article: Whether it is, or lies in, an ``article`` or ``main`` element.
@@ -64,9 +66,10 @@ class Element:
 
 
 class Block(NamedTuple):
-    """A run of text between two block boundaries, with the number of its characters that are in links."""
+    """A run of text between two block boundaries, with the number of its links and of the characters in them."""
 
     text: str
+    links: int
     linked: int
     element: Element
 
@@ -76,7 +79,8 @@ def _open_element(tag: str, attribute_text: str, parent: Element) -> Element:
     if attribute_text:
         attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attribute_text)}
         classes = [name for name in attributes.get("class", "").split() if not name.startswith(MODIFIERS)]
-        step = ".".join([tag, *sorted({re.sub(r"\d+", "#", name.lower()) for name in classes})])
+        labels = classes or attributes.get("id", "").split()
+        step = ".".join([tag, *sorted({re.sub(r"\d+", "#", name.lower()) for name in labels})])
         # The id of a heading repeats its words, and says nothing about its role.
         names = [*classes, attributes.get("role", ""), "" if tag in PARAGRAPHS else attributes.get("id", "")]
         words = {word.lower() for word in _NAME_WORD.findall(" ".join(names))}
@@ -89,6 +93,26 @@ def _open_element(tag: str, attribute_text: str, parent: Element) -> Element:
     return Element(tag, step, parent, furniture, says_content, parent.in_article or tag in ARTICLES)
 
 
+def _mark_menus(elements: list[Element], blocks: list[Block]) -> None:
+    """Make furniture of the lists and containers that hold several links and hardly anything else."""
+    links, surplus = Counter(), Counter()
+    for block in blocks:
+        links[block.element] += block.links
+        surplus[block.element] += block.linked - MENU_LINK_SHARE * len(block.text)
+    in_menu = set()
+    for element in reversed(elements[1:]):
+        is_plain = not (element.says_content or element.tag in PARAGRAPHS or element.tag in ITEMS)
+        if is_plain and links[element] >= MENU_LINKS and surplus[element] > 0:
+            in_menu.add(element)
+        elif element.furniture == element.parent.furniture:
+            links[element.parent] += links[element]
+            surplus[element.parent] += surplus[element]
+    for element in elements:
+        if element in in_menu or element.parent in in_menu:
+            in_menu.add(element)
+            element.furniture += 1
+
+
 def read_page(html: str) -> tuple[list[Element], list[Block]]:
     """A page's elements, parents first, and its blocks in order. The first element is the body.
 
@@ -99,7 +123,7 @@ def read_page(html: str) -> tuple[list[Element], list[Block]]:
     elements, stack, open_tags = [body], [body], Counter()
     blocks: list[Block] = []
     pieces: list[str] = []
-    linked, in_link, skipped_inline = 0, False, None
+    links, linked, in_link = 0, 0, False
 
     def close() -> str:
         closed = stack.pop().tag
@@ -107,25 +131,22 @@ def read_page(html: str) -> tuple[list[Element], list[Block]]:
         return closed
 
     def end_block() -> None:
-        nonlocal linked
+        nonlocal links, linked
         if text := " ".join("".join(pieces).split()):
-            blocks.append(Block(text, min(linked, len(text)), stack[-1]))
+            blocks.append(Block(text, links, min(linked, len(text)), stack[-1]))
         pieces.clear()
-        linked = 0
+        links = linked = 0
 
     tokens = iter([None, None, None, None, *_MARKUP.split(html.removeprefix("\ufeff"))])
     for _, closing, name, attributes, text in zip(*[tokens] * 5, strict=True):
         tag = name and name.lower()
         if tag in INLINE:
-            in_link = not closing if tag == "a" else in_link
-            if closing:
-                skipped_inline = None if tag == skipped_inline else skipped_inline
-            elif tag == "span" and _open_element(tag, attributes, body).furniture:
-                skipped_inline = tag
+            if tag == "a":
+                in_link = not closing and "href" in attributes.lower()
+                links += in_link
         elif tag:
             if pieces:
                 end_block()
-            skipped_inline = None
             if closing and open_tags[tag]:
                 in_link = False
                 while close() != tag:
@@ -136,8 +157,9 @@ def read_page(html: str) -> tuple[list[Element], list[Block]]:
                 stack.append(_open_element(tag, attributes, stack[-1]))
                 elements.append(stack[-1])
                 open_tags[tag] += 1
-        if text and not skipped_inline:
+        if text:
             pieces.append(unescape(text))
             linked += len(text) if in_link else 0
     end_block()
+    _mark_menus(elements, blocks)
     return elements, blocks

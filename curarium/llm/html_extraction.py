@@ -7,7 +7,7 @@ one, Spark counts the votes per host, and each page is then extracted from a win
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -24,11 +24,12 @@ from curarium.llm.joins import Findings
 from curarium.runtime.scratch import materialize
 
 # A container inherits this share of its children's scores, so it wins where they split the text among them.
-INHERITED = 0.7
+INHERITED = 0.5
 CONTENT_BONUS = 1.5
 LINK_PENALTY = 1.5
 # Furniture is left out, unless a wrapper that only looks like it holds an element that says it is the content.
 FURNITURE_DISCOUNT = 0.01
+UNNAMED_PARTS = ("div", "section")
 # A path is identified by a hash of all its steps. This many of the last are kept for people to read.
 SHOWN_STEPS = 12
 _HOST, _WINNERS = "_page_host", "_winning_paths"
@@ -48,7 +49,7 @@ class ScoredPage:
         """Score the containers by their text outside links and furniture, nearer text counting more."""
         elements, blocks = read_page(html)
         mass: dict[Element, float] = defaultdict(float)
-        for text, linked, element in blocks:
+        for text, _, linked, element in blocks:
             mass[element] += max(len(text) - LINK_PENALTY * linked, 0)
         scores = {}
         for element in reversed(elements):
@@ -61,26 +62,35 @@ class ScoredPage:
             elif own and element.says_content and not is_furniture:
                 scores[element] = own * FURNITURE_DISCOUNT**element.furniture
         path_ids: dict[Element, int] = {}
+        cells = Counter()
         for element in elements:
-            path_ids[element] = xxhash.xxh3_64_intdigest(element.step.encode(), path_ids.get(element.parent, 0)) >> 1
+            # The cells of a layout table seldom have names, but keep their places.
+            cells[element.parent] += element.step == "td"
+            step = f"{element.step} {cells[element.parent]}".encode()
+            path_ids[element] = xxhash.xxh3_64_intdigest(step, path_ids.get(element.parent, 0)) >> 1
         return cls(elements, blocks, scores, path_ids)
 
     def best(self) -> Element | None:
-        """The container with the highest score, widened to the article element that it is part of."""
+        """The container with the highest score, widened to the article that it is only a part of."""
         top = max(self.scores, key=self.scores.get, default=None)
         if top and not top.in_article:
             marked = [element for element in self.scores if element.tag in ARTICLES and not element.furniture]
             # An element that is marked as the article beats a wrapper that only adds loose text to it.
             if len(marked) == 1 and top in _lineage(marked[0]):
                 return marked[0]
-        around = (one for one in _lineage(top) if one.tag == "article" and one.furniture == top.furniture)
-        return next(around, top)
+        around = [one for one in _lineage(top) if one.furniture == top.furniture]
+        named = next((one for one in around if one.step not in UNNAMED_PARTS), top)
+        return next((one for one in around if one.tag == "article"), named if named and named.says_content else top)
 
     def at(self, winners: Sequence[int]) -> list[Element]:
-        """The containers on the winning path that this page itself prefers, else on the first that it has."""
-        own = self.path_ids.get(self.best())
-        for path_id in [own] if own in winners else winners:
-            if found := [element for element in self.scores if self.path_ids[element] == path_id]:
+        """The containers on the first winning path that this page has. Of siblings without a class, only the best."""
+        for path_id in winners:
+            found = [element for element in self.elements[1:] if self.path_ids[element] == path_id]
+            # An empty container counts if it is named as the content: such a page has no article.
+            found = [one for one in found if one in self.scores or (one.says_content and not one.furniture)]
+            if found and found[0].step == found[0].tag:
+                return [max(found, key=lambda element: self.scores.get(element, 0))]
+            if found:
                 return found
         return []
 

@@ -1,10 +1,12 @@
 import html
 import re
+from random import Random
 
 import pytest
 
 from curarium.llm.html_extraction import ScoredPage, extract_main_text, vote_on_paths
 from curarium.llm.queries import main_texts
+from tests.llm.support import words
 from tests.support import bag, read_rows, rows, table
 
 PAGES = "page_id bigint, url, html"
@@ -40,6 +42,8 @@ def extract(source):
         (f"<div>{'<a href=x>a long menu entry</a> ' * 30}</div><div><p>Story.</p></div>", "Story."),
         (f"<table><tr><td><a href=x>Menu</a><td><p>{LONG}<p>More.</table>", f"{LONG}\nMore."),
         ("</div></article><article><p>never closed<script>cut off", "never closed"),
+        (f"<div id=content><h1>T</h1><section><p>{LONG}</section><section><p>End.</section></div>", f"T\n{LONG}\nEnd."),
+        (f"<div class=k><ul>{'<li><a href=x>More like this</a>' * 3}</ul><p>See <a href=x>it</a>.</div>", "See it."),
         (FURNITURE, ""),
     ],
 )
@@ -70,6 +74,29 @@ def test_a_hosts_pages_outvote_a_misleading_one(either):
     )
 
 
+def test_templates_of_every_style_give_exactly_their_articles(spark):
+    templates = [
+        "<header>{menu}</header><main><article>{article}</article><section id=comments>{talk}</section></main>",
+        "<div>{menu}</div><div class=row><div class='c8 post-{n}'>{article}</div><div class=c4>{side}</div></div>",
+        "<div id=a>{menu}</div><div id=b><div id=c>{article}</div><div id=d>{talk}</div></div><div id=e>{side}</div>",
+        "<TABLE><TR><TD>{menu}</TD><TD>{article}</TD><TD>{side}</TD></TR></TABLE>",
+        "{menu}{article}<div class=cookie-banner>{side}</div><footer>{side}</footer>",
+        "<article><div class=part>{article}</div><div class=reader-comments>{talk}</div><form>{side}</form></article>",
+    ]
+    chance, pages, expected = Random(1), [], []
+    for n in range(600):
+        blocks = [" ".join(words(chance, chance.randrange(1, 90))) for _ in range(chance.randrange(1, 9))]
+        parts = {
+            "article": "<div class=advert>Buy</div>".join(f"<p>{block}</p>" for block in blocks),
+            "menu": f"<ul>{'<li><a href=/>Section</a>' * 5}</ul>",
+            "side": f"<p>{' '.join(words(chance, 25))}</p>",
+            "talk": f"<div class=u><p>{' '.join(words(chance, 40))}</p></div>" * chance.randrange(6),
+        }
+        pages.append((n, f"http://host{n % len(templates)}/{n}", templates[n % len(templates)].format(n=n, **parts)))
+        expected.append((n, "\n".join(blocks)))
+    assert rows(extract_main_text(table(spark, PAGES, *pages)), "page_id", "text") == bag(*expected)
+
+
 def test_nulls_repeats_clashing_columns_and_no_rows(spark):
     odd = [
         (1, None, "<p>a", "old"),
