@@ -11,7 +11,7 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -30,9 +30,11 @@ REMEMBERED_PIECES = 1_500_000
 MAX_TOKENIZER_BYTES = 256 << 20
 _SLICE_BYTES = 6 << 20
 _PIECES_PER_CALL = 256
+# A word of Latin letters with the space before it, which most pieces are.
+_PLAIN_WORD = r"\A [A-Za-zÀ-ÖØ-öø-ÿ][a-zß-öø-ÿ]*\z"
 # Every kind of white space, in every position, and characters that normalizers treat by their context.
 _PROBE = (
-    "It's  a\ttest , e.g., this.\n\n of 12 345 "
+    "It's  a\ttest , e.g., this.\n\n of Große Éléphants ÿ 12 345 "
     "e\u0301 \u0301x ΟΔΟΣ Σ\u00a0 x\u2003 \u3000y\x1f \r\n 日本 語 's !? ... end  "
 )
 _WIDE_SPACES = [chr(code).encode() for code in range(128, 0x3001) if chr(code).isspace()]
@@ -71,6 +73,7 @@ class Encoder:
         self.tokenizer.no_padding()
         self.tokenizer.encode_special_tokens = specials_as_text
         self.pieces, self.ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
+        self.spelling: dict[int, str] = {}
         self.by_word = self._works_by_word(json.loads(definition))
 
     def _works_by_word(self, settings: dict) -> bool:
@@ -78,15 +81,19 @@ class Encoder:
         added = settings["added_tokens"]
         spellings = pa.array([token["content"] for token in added], pa.string())
         crosses_cuts = len(_cut_after_words(spellings)[0]) > len(added) or any(token["rstrip"] for token in added)
-        if crosses_cuts or not settings["pre_tokenizer"]:
+        if crosses_cuts or any(token["content"].isalpha() for token in added) or not settings["pre_tokenizer"]:
             return False
+        # What the model is shown for each letter and for the space before a word.
+        shown = {text: "".join(self._pre_tokens([text])) for text in [" a", *(f" a{chr(code)}" for code in range(256))]}
+        self.spelling = {code: shown[f" a{chr(code)}"].removeprefix(shown[" a"]) for code in range(256)}
+        self.spelling[ord(" ")] = shown[" a"].removesuffix("a")
         probe = pa.array([_PROBE])
         pieces = _cut_after_words(probe)[0].cast(pa.large_string()).to_pylist()
-        apart, together = ([word for word, _ in self._pre_tokens(parts)] for parts in (pieces, [_PROBE]))
-        return apart == together and self._by_piece(probe) == self._whole(probe)
+        return self._pre_tokens(pieces) == self._pre_tokens([_PROBE]) and self._by_piece(probe) == self._whole(probe)
 
-    def _pre_tokens(self, texts: list[str]) -> list[tuple]:
-        return [word for text in texts for word in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+    def _pre_tokens(self, texts: list[str]) -> list[str]:
+        normalize = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
+        return [word for text in texts for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normalize(text))]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -100,6 +107,16 @@ class Encoder:
             parts.append(pa.array([encoding.ids for encoding in encodings], self.ids.type))
         return pa.concat_arrays(parts)
 
+    def _new_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        """A plain word needs no splitting, so it goes straight to the library's model, in a third of the time."""
+        texts, encode_word = pieces.cast(pa.large_string()), self.tokenizer.model.tokenize
+        is_plain = pc.match_substring_regex(texts, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        parts = [self._whole(texts.filter(~is_plain))]
+        for words in batched(texts.filter(is_plain).to_numpy(zero_copy_only=False), _PIECES_PER_CALL):
+            ids = [[token.id for token in encode_word(word.translate(self.spelling))] for word in words]
+            parts.append(pa.array(ids, self.ids.type))
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(is_plain, stable=True)))
+
     def _by_piece(self, texts: pa.Array) -> pa.ListArray:
         pieces, firsts = _cut_after_words(texts)
         coded = pieces.dictionary_encode()
@@ -109,7 +126,7 @@ class Encoder:
         places[met[met >= 0]] = np.flatnonzero(met >= 0)
         new = coded.dictionary.filter(places < 0)
         places[places < 0] = len(self.pieces) + np.arange(len(new))
-        known = pa.concat_arrays([self.ids, self._whole(new)])
+        known = pa.concat_arrays([self.ids, self._new_pieces(new)])
         if len(known) <= REMEMBERED_PIECES:
             self.pieces, self.ids = pa.concat_arrays([self.pieces, new]), known
         in_order = known.take(places).take(coded.indices)

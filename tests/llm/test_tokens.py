@@ -19,6 +19,7 @@ FRAGMENTS = [
     *[" ", "\n"] * 12,
     *"a It 's ' ll 12 , !? é e\u0301 \u0301 à Σ ΟΣ İ 日本 \U0001f9ec <|endoftext|>".split() * 2,
 ]
+LATIN = [*map(chr, range(0x41, 0x100)), *[" "] * 60]
 TEXTS = [*jumbles(FRAGMENTS, 300, 200), *ODD_TEXTS, "long text " * 30_000]
 
 
@@ -28,7 +29,7 @@ def test_encoding_by_word_equals_encoding_whole_texts_even_when_the_memory_is_fu
     encoder = Encoder(Path(tokenizer_file(name)).read_text("utf-8"))
     assert encoder.by_word
     for seed in range(4):
-        texts = ["", *jumbles(FRAGMENTS, 1000, 30, seed), ""]
+        texts = ["", *jumbles(FRAGMENTS if seed < 3 else LATIN, 1000, 30, seed), ""]
         assert encoder.encode(pa.array(texts)).to_pylist() == [
             brute_force.token_ids(text, name, 0)[:-1] for text in texts
         ]
