@@ -5,7 +5,7 @@ adds evidence in bits when two subjects agree on it, the more the rarer their va
 away when they differ. The model needs no labels: two specimens of one subject show how often one
 person's annotations agree, and value frequencies say how often strangers' do.
 
-What is compared is a profile: a subject's annotations, alone or with those of one of its specimens. A
+What is compared is a profile: a subject's annotations, together with those of one of its specimens. A
 second enrolment may bring a new specimen or register the same one again, and both are weighed.
 """
 
@@ -98,7 +98,7 @@ def link_subjects(
     profiles = materialize(_profiles(traits, holders, rates))
 
     subjects = max(profiles.select(SUBJECT_ID).distinct().count(), 1)
-    pairs = materialize(_with_traits(_candidates(profiles, log2(subjects) + BLOCK_MARGIN_BITS), profiles))
+    pairs = materialize(_with_traits(_candidates(profiles, person, log2(subjects) + BLOCK_MARGIN_BITS), profiles))
     score = partial(_score, pairs, rates[: len(person)], rates[len(person) :], log2(2 * duplicate_rate / subjects))
     scored = score(_retyped_agreement(score(RETYPED_AGREEMENT), person))
     details = scored.drop(SUBJECT_ID).columns
@@ -147,17 +147,22 @@ def _profiles(traits: DataFrame, holders: DataFrame, rates: Sequence[FieldRates]
     entries = F.expr("collect_list(struct(field_name, struct(bits, field_name, field_value AS value))) AS entries")
     parts = materialize(weighed.groupBy(SUBJECT_ID, SPECIMEN_ID).agg(entries))
     people = parts.filter(F.isnull(SPECIMEN_ID)).select(SUBJECT_ID, F.col("entries").alias("personal"))
-    joined = lookup(parts, people, [SUBJECT_ID], "left", spread_by=[SPECIMEN_ID])
-    traits_map = "map_from_entries(array_union(entries, coalesce(personal, entries))) AS traits"
-    return joined.selectExpr(SUBJECT_ID, f"coalesce({SPECIMEN_ID}, '') AS profile", traits_map)
+    specimens = parts.dropna(subset=[SPECIMEN_ID])
+    without_specimen = people.join(specimens.select(SUBJECT_ID).distinct(), SUBJECT_ID, "left_anti")
+    joined = lookup(specimens, people, [SUBJECT_ID], "left", spread_by=[SPECIMEN_ID])
+    return joined.unionByName(without_specimen, allowMissingColumns=True).selectExpr(
+        SUBJECT_ID,
+        f"coalesce({SPECIMEN_ID}, '') AS profile",
+        "map_from_entries(flatten(array_compact(array(entries, personal)))) AS traits",
+    )
 
 
-def _candidates(profiles: DataFrame, block_bits: float) -> DataFrame:
+def _candidates(profiles: DataFrame, person: Sequence[str], block_bits: float) -> DataFrame:
     """Pairs of profiles of different subjects that share a block, with the number of ``lookalikes`` in it.
 
-    A block is a profile's rarest values, as many as make it selective at this size of registry. Each
-    member is paired with the block's first and last, which gives all pairs of a block of three. The
-    members of a larger block are too alike to tell apart, and the work stays linear.
+    A block is the rarest values of a profile, or of just its person, as many as make it selective at this
+    size of registry. Each member is paired with the block's first and last, which gives all pairs of a
+    block of three. The members of a larger block are too alike to tell apart, and the work stays linear.
     """
     omissions = sql.array(sql.array(map(str, omitted), "int") for omitted in OMISSIONS)
     block = f"""aggregate(
@@ -165,7 +170,9 @@ def _candidates(profiles: DataFrame, block_bits: float) -> DataFrame:
         struct(0D AS bits, 0L AS key),
         (block, trait) -> IF(block.bits >= {block_bits}D, block,
             struct(block.bits + trait.bits AS bits, xxhash64(block.key, trait.field_name, trait.value) AS key)))"""
-    ordered = profiles.selectExpr(SUBJECT_ID, "profile", "sort_array(map_values(traits), false) AS rarest")
+    by_rarity = F.sort_array(F.map_values("traits"), asc=False)
+    of_person = F.filter(by_rarity, lambda trait: trait["field_name"].isin(person))
+    ordered = profiles.select(SUBJECT_ID, "profile", F.explode(F.array(by_rarity, of_person)).alias("rarest"))
     keyed = ordered.selectExpr("*", f"explode({omissions}) AS omitted").withColumn("block", F.expr(f"{block}.key"))
     entries = materialize(keyed.groupBy("block", SUBJECT_ID).agg(F.min("profile").alias("profile")))
     member = F.struct(SUBJECT_ID, "profile")

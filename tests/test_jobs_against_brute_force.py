@@ -9,6 +9,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from curarium.learning.labels import classify
+from curarium.learning.unusual import MIN_CLASH_BITS
 from curarium.model import GROUP
 from tests import brute_force
 from tests.support import read_rows, rows
