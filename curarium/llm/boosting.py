@@ -68,11 +68,11 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, features: np.ndarray, labels: np.ndarray, rounds: int = 40, depth: int = 4, rate: float = 0.3
+        cls, features: np.ndarray, labels: np.ndarray, tree_count: int = 40, depth: int = 4, rate: float = 0.3
     ) -> BoostedTrees:
         """Minimise the logistic loss."""
         trees, margins = [], np.zeros(len(labels))
-        for _ in range(rounds):
+        for _ in range(tree_count):
             expected = _sigmoid(margins)
             trees.append(_grow(features, labels - expected, expected * (1 - expected), depth, rate))
             margins += _evaluate(trees[-1], features)

@@ -181,19 +181,20 @@ def find_near_duplicates(
     """
     corpus = documents.select(F.col(quote(id_column)).cast("bigint").alias("id"), F.col(quote(text)).alias("payload"))
     added = "n_shingles bigint, digest binary, sketch binary, buckets array<bigint>"
-    described = materialize(annotate(corpus, F.col("payload").cast("string"), likeness.describe, added).drop("payload"))
+    described = annotate(corpus, F.col("payload").cast("string"), likeness.describe, added).drop("payload")
+    described = materialize(described.withColumn("row", F.monotonically_increasing_id()))
     linkable = described.filter("n_shingles > 0 AND id IS NOT NULL")
 
-    equal = linkable.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
-    marked = Findings.of(equal.drop("last")).attach(linkable, ["digest"], spread_by=["id"])
-    sketches = marked.filter("first IS NULL OR first = id")
+    equal = linkable.groupBy("digest").agg(F.min(F.struct("id", "row")).alias("first"), F.count("*").alias("n"))
+    marked = Findings.of(equal.filter("n > 1").drop("n")).attach(linkable, ["digest"], spread_by=["row"])
+    sketches = marked.filter("first IS NULL OR first.row = row")
     members = _bucket_members(sketches)
     candidates = Findings.of(members.select("id").distinct())
-    texts = materialize(candidates.attach(corpus, ["id"], "left_semi", spread_by=["id"]))
+    texts = materialize(candidates.attach(corpus, ["id"], "left_semi", spread_by=["payload"]).distinct())
     near = _links_to_centres(members, texts, likeness)
     further = _links_between_groups(members, _provisional_groups(near), sketches, texts, likeness)
 
-    links = near.union(further).drop("tag").union(marked.filter("first < id").select("id", "first"))
+    links = near.union(further).drop("tag").union(marked.filter("first.id < id").select("id", "first.id"))
     components = Findings.of(connected_components(links).toDF("id", "component"))
     return components.attach(described, ["id"], spread_by=["digest"]).selectExpr(
         "id AS doc_id", "n_shingles", "coalesce(component, id) AS component_id", "component IS NULL AS kept"

@@ -55,6 +55,7 @@ def test_one_page(source, expected):
     "fragment", ["<div>", "<div>x", "<a ", '<a b="', "<!--", "</x>", "<", "&a", "<li><b>x", "<script "]
 )
 def test_hostile_markup_takes_linear_time(fragment):
+    # The markup is deliberately broken, and made up for the test.
     assert extract("<article>kept</article>" + fragment * 40_000)
 
 

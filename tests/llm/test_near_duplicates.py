@@ -86,9 +86,11 @@ def test_a_large_group_of_near_copies_takes_few_comparisons_each(spark, monkeypa
     compare = Mock(wraps=tiles.compare_in_tiles)
     monkeypatch.setattr(near_duplicates, "compare_in_tiles", compare)
     base = " ".join(words(Random(1), 150))
-    kept = drop_near_duplicates(corpus(spark, [f"{base} visitor {number}" for number in range(3000)]))
+    visits = [(number, f"{base} visitor {number}") for number in [*range(3000), *[0] * 1500]]
+    kept = drop_near_duplicates(table(spark, "doc_id bigint, text", *visits))
     assert rows(kept, "doc_id") == bag((0,))
     assert sum(call.args[0].count() for call in compare.call_args_list) < 5 * 3000
+    assert all(call.args[1].count() == 3000 for call in compare.call_args_list)
 
 
 def test_null_and_repeated_ids_clashing_columns_and_no_rows(spark):

@@ -51,7 +51,7 @@ def test_boosted_trees_learn_an_interaction_are_calibrated_and_run_as_sql(spark)
     features = random.integers(0, 10, (9000, 3))
     truth = np.where((features[:, 0] > 2) ^ (features[:, 1] > 6), 0.9, 0.2)
     labels = random.random(9000) < truth
-    trees = BoostedTrees.fit(features[:6000], labels[:6000], rounds=8).calibrated(features[6000:], labels[6000:])
+    trees = BoostedTrees.fit(features[:6000], labels[:6000], tree_count=8).calibrated(features[6000:], labels[6000:])
     assert np.abs(trees.probabilities(features) - truth).mean() < 0.03
     scored = table(spark, "x array<int>", *[(row,) for row in features[:50].tolist()]).selectExpr(trees.as_sql("x"))
     assert [score for (score,) in scored.collect()] == pytest.approx(trees.probabilities(features[:50]))
