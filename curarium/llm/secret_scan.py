@@ -34,6 +34,8 @@ class Rule(NamedTuple):
     needs_any: tuple[str, ...] = ()
 
 
+# A long run of letters and digits that stands alone, with a capital and at least three groups of digits.
+_GIBBERISH = r"(?<![\w+/])(?=[A-Za-z0-9]{28})(?=[a-z0-9]*+[A-Z])(?:[A-Za-z]*+[0-9]++){3}[A-Za-z0-9]*+(?![+/])"
 # Matches of these rules are always reported.
 BASE_RULES = (
     Rule(
@@ -59,6 +61,7 @@ FURTHER_RULES = (
     Rule("bearer", "[Bb]earer ++", r"[\w.~+/=-]++", 16, ("earer ",)),
     Rule("login", r"://[^\s/:@]++:", r"[^\s/@]++(?=@)", 6, ("://",)),
     Rule("pem", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+", r"[A-Za-z0-9+/=\s]++", 40, ("PRIVATE KEY",)),
+    Rule("random", "", _GIBBERISH, 28, tuple("0123456789")),
 )
 KINDS = [rule.kind for rule in (*BASE_RULES, *FURTHER_RULES)]
 BASE_KINDS = KINDS[: len(BASE_RULES)]

@@ -54,6 +54,7 @@ def test_further_rules_add_live_secrets_only_and_use_no_python(spark, monkeypatc
     monkeypatch.setattr(secret_scan, "materialize", written)
     value = "q7ZK2m9Tx4Lp0Vb8Rn3Wd6Ys"
     own = {"provider": f"ghp_{value}", "bearer": f"Bearer {value}", "login": f"db://app:{value}@host"}
+    own["random"] = f"key {value}Hc5G, not AbstractSha256DigestFactoryBean2"
     copied = [(9, f"npm_{value}", f"owner{n}") for n in range(6)]
     scanned = scan_secrets(table(spark, DOCUMENTS, *[(1, text, "ann") for text in own.values()], *copied))
     assert rows(scanned.selectExpr("explode(secrets.kind)", "text")) == bag(*own.items())
