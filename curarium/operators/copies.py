@@ -42,6 +42,13 @@ class CopyableFields(NamedTuple):
         }
         return cls([GROUP, *types], types)
 
+    def asked_for(self, requests: DataFrame) -> CopyableFields:
+        """Without the fields whose type no request names, so that they are never read."""
+        named = requests.select(F.explode(TYPES).alias("type")).filter(F.col("type").isin(*ANNOTATION_TYPES))
+        wanted = {ID_ANNOTATION_TYPE, *(kind for (kind,) in named.distinct().collect())}
+        types = {name: kind for name, kind in self.types.items() if kind in wanted}
+        return CopyableFields([GROUP, *types], types)
+
     def is_selected(self) -> Column:
         """Whether a request selects the field in ``field_name``. A group is filled but never overwritten."""
         annotation_type = translate_text("field_name", self.types)
@@ -97,9 +104,9 @@ def copy_annotations(
     ``copied_from`` names the source. Requests for unknown records have no effect; use
     :func:`screen_requests` to report them, and ``apply_cell_changes`` to get the edited registry.
     """
-    copyable = CopyableFields.of(records, dictionary)
-    stored = blank_to_null(select_columns(records, [RECORD_ID, *copyable.names]))
     wishes = with_defaults(requests).select(COPY_ID, SOURCE, DESTINATION, TYPES, F.lit(overwrite).alias(OVERWRITE))
+    copyable = CopyableFields.of(records, dictionary).asked_for(wishes)
+    stored = blank_to_null(select_columns(records, [RECORD_ID, *copyable.names]))
     sourced = lookup(wishes, stored.withColumnRenamed(RECORD_ID, SOURCE), [SOURCE], spread_by=[COPY_ID])
     offers = to_cells(sourced, wishes.columns, copyable.names, value="patch_value").filter(copyable.is_selected())
 

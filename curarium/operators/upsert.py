@@ -14,6 +14,7 @@ from curarium.functions import sql
 from curarium.functions.sql import quote
 from curarium.model import RECORD_ID
 from curarium.operators.columns import gather_cells, replace_columns, require_columns, text_columns
+from curarium.runtime.scratch import materialize
 from curarium.runtime.session import fits_broadcast
 from curarium.scaling.skew import equi_join
 
@@ -63,6 +64,7 @@ def apply_patch(records: DataFrame, patch: DataFrame, erase: Collection[str] = (
     if not fits_broadcast(packed):
         return _merge_cells(stored.join(packed, RECORD_ID, "full").select(*map(quote, stored.columns), "_patch"), erase)
     # A full join cannot broadcast. Split in two, it leaves all of the registry but its ids unshuffled.
+    packed = materialize(packed)
     inserted = packed.join(records.select(RECORD_ID), RECORD_ID, "left_anti")
     updated = equi_join(stored, packed, [RECORD_ID], "left")
     return _merge_cells(updated.unionByName(inserted, allowMissingColumns=True), erase)
