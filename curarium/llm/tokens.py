@@ -25,8 +25,8 @@ from tokenizers import Tokenizer
 from curarium.functions.sql import quote
 from curarium.llm.batches import binary_array, slices, text_bytes
 
-# A worker remembers the ids of at most this many pieces. Further ones are encoded whenever they come.
-REMEMBERED_PIECES = 1_500_000
+# A worker remembers pieces and their ids up to this size, and then starts afresh.
+REMEMBERED_BYTES = 80 << 20
 MAX_TOKENIZER_BYTES = 256 << 20
 _SLICE_BYTES = 6 << 20
 _PIECES_PER_CALL = 256
@@ -72,10 +72,13 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.tokenizer.encode_special_tokens = specials_as_text
-        self.pieces, self.ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
+        self._forget()
         self.spelling: dict[int, str] = {}
         self.by_word = self._works_by_word(json.loads(definition))
 
+    def _forget(self) -> None:
+        self.pieces, self.ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
+
     def _works_by_word(self, settings: dict) -> bool:
         """Whether the tokenizer splits at white space before anything else, so that pieces can be encoded apart."""
         added = settings["added_tokens"]
@@ -127,8 +130,9 @@ class Encoder:
         new = coded.dictionary.filter(places < 0)
         places[places < 0] = len(self.pieces) + np.arange(len(new))
         known = pa.concat_arrays([self.ids, self._new_pieces(new)])
-        if len(known) <= REMEMBERED_PIECES:
-            self.pieces, self.ids = pa.concat_arrays([self.pieces, new]), known
+        self.pieces, self.ids = pa.concat_arrays([self.pieces, new]), known
+        if self.pieces.nbytes + self.ids.nbytes > REMEMBERED_BYTES:
+            self._forget()
         in_order = known.take(places).take(coded.indices)
         return pa.ListArray.from_arrays(in_order.offsets.take(firsts), in_order.values)
 

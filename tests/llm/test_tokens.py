@@ -25,15 +25,17 @@ TEXTS = [*jumbles(FRAGMENTS, 300, 200), *ODD_TEXTS, "long text " * 30_000]
 
 @pytest.mark.parametrize("name", [STORE_TOKENIZER, PACKING_TOKENIZER])
 def test_encoding_by_word_equals_encoding_whole_texts_even_when_the_memory_is_full(name, monkeypatch):
-    monkeypatch.setattr(tokens, "REMEMBERED_PIECES", 5000)
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 250_000)
     encoder = Encoder(Path(tokenizer_file(name)).read_text("utf-8"))
     assert encoder.by_word
+    remembered = []
     for seed in range(4):
         texts = ["", *jumbles(FRAGMENTS if seed < 3 else LATIN, 1000, 30, seed), ""]
         assert encoder.encode(pa.array(texts)).to_pylist() == [
             brute_force.token_ids(text, name, 0)[:-1] for text in texts
         ]
-    assert 0 < len(encoder.pieces) <= 5000
+        remembered.append(encoder.pieces.nbytes + encoder.ids.nbytes)
+    assert min(remembered) == 0 < max(remembered) <= 250_000
     assert encoder.encode(pa.array([""])).to_pylist() == [[]]
 
 
