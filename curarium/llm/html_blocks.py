@@ -15,7 +15,8 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = "script style title textarea noscript iframe noembed noframes".split()
-PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPHS = HEADINGS | {"p"}
 ITEMS = frozenset("li dt dd tr td th option".split())
 TEXT_PARTS = PARAGRAPHS | frozenset("li dt dd ul ol dl pre blockquote figure figcaption caption address".split())
 FURNITURE = frozenset(
@@ -55,6 +56,7 @@ class Element:
         furniture: How many of it and its ancestors are page furniture, such as menus and adverts.
         says_content: Whether its own tag or names say that it holds the content.
         in_article: Whether it is, or lies in, an ``article`` or ``main`` element.
+        is_byline: Whether it lies in an article's own header, but in none of its headings.
     """
 
     tag: str
@@ -63,6 +65,7 @@ class Element:
     furniture: int = 0
     says_content: bool = False
     in_article: bool = False
+    is_byline: bool = False
 
 
 class Block(NamedTuple):
@@ -85,12 +88,14 @@ def _open_element(tag: str, attribute_text: str, parent: Element) -> Element:
         names = [*classes, attributes.get("role", ""), "" if tag in PARAGRAPHS else attributes.get("id", "")]
         words = {word.lower() for word in _NAME_WORD.findall(" ".join(names))}
         hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "").lower()
-    reasons = words & FURNITURE_WORDS | {tag} & FURNITURE
-    if parent.in_article:
+    reasons = set() if tag == "main" else words & FURNITURE_WORDS | {tag} & FURNITURE
+    is_byline = (parent.is_byline or "header" in reasons) and tag not in HEADINGS
+    if parent.in_article or tag in HEADINGS:
         reasons.discard("header")
     furniture = parent.furniture + bool(hidden or reasons)
     says_content = tag in ARTICLES or not words.isdisjoint(CONTENT_WORDS)
-    return Element(tag, step, parent, furniture, says_content, parent.in_article or tag in ARTICLES)
+    in_article = parent.in_article or tag in ARTICLES
+    return Element(tag, step, parent, furniture, says_content, in_article, is_byline and parent.in_article)
 
 
 def _mark_menus(elements: list[Element], blocks: list[Block]) -> None:

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from curarium.functions.sql import quote
 from curarium.llm.batches import annotate
-from curarium.llm.html_blocks import ARTICLES, TEXT_PARTS, Block, Element, read_page
+from curarium.llm.html_blocks import TEXT_PARTS, Block, Element, read_page
 from curarium.llm.joins import Findings
 from curarium.runtime.scratch import materialize
 
@@ -29,6 +29,8 @@ CONTENT_BONUS = 1.5
 LINK_PENALTY = 1.5
 # Furniture is left out, unless a wrapper that only looks like it holds an element that says it is the content.
 FURNITURE_DISCOUNT = 0.01
+# What a page itself marks as its article wins with this share of the highest score.
+MARKED_SHARE = 0.05
 UNNAMED_PARTS = ("div", "section")
 # A path is identified by a hash of all its steps. This many of the last are kept for people to read.
 SHOWN_STEPS = 12
@@ -73,11 +75,10 @@ class ScoredPage:
     def best(self) -> Element | None:
         """The container with the highest score, widened to the article that it is only a part of."""
         top = max(self.scores, key=self.scores.get, default=None)
-        if top and not top.in_article:
-            marked = [element for element in self.scores if element.tag in ARTICLES and not element.furniture]
-            # An element that is marked as the article beats a wrapper that only adds loose text to it.
-            if len(marked) == 1 and top in _lineage(marked[0]):
-                return marked[0]
+        marked = [element for element in self.scores if element.in_article and not element.furniture]
+        articles = [element for element in marked if element.tag == "article"]
+        if favourite := max(articles if len(articles) == 1 else marked, key=self.scores.get, default=None):
+            top = favourite if self.scores[favourite] >= MARKED_SHARE * self.scores[top] else top
         around = [one for one in _lineage(top) if one.furniture == top.furniture]
         named = next((one for one in around if one.step not in UNNAMED_PARTS), top)
         return next((one for one in around if one.tag == "article"), named if named and named.says_content else top)
@@ -100,7 +101,8 @@ class ScoredPage:
         for element in self.elements:
             if element.parent in inside and element.parent.furniture == element.furniture:
                 inside.add(element)
-        return "\n".join(block.text for block in self.blocks if block.element in inside)
+        kept = (block for block in self.blocks if block.element in inside and not block.element.is_byline)
+        return "\n".join(block.text for block in kept)
 
 
 def _lineage(element: Element | None) -> Iterator[Element]:

@@ -34,7 +34,7 @@ def extract(source):
         (f"{FURNITURE}<article><h1>Title</h1><p>Short.</article>{COMMENTS}<footer>{LONG}</footer>", "Title\nShort."),
         (f"{FURNITURE}<div class=x1><p>{LONG}<ul><li>one<li>two</ul></div>", f"{LONG}\none\ntwo"),
         (
-            f"<article><header><h1>T</h1></header><div class=body><p>{LONG}<div class=ad>Buy</div><p hidden>no</p>"
+            f"<article><header><h1>T</h1>By A</header><div class=b><p>{LONG}<div class=ad>Buy</div><p hidden>no</p>"
             f"<p><a href=x>A link alone</a></div><footer>Tags</footer>{COMMENTS}</article>",
             f"T\n{LONG}\nA link alone",
         ),
@@ -44,6 +44,7 @@ def extract(source):
         ("</div></article><article><p>never closed<script>cut off", "never closed"),
         (f"<div id=content><h1>T</h1><section><p>{LONG}</section><section><p>End.</section></div>", f"T\n{LONG}\nEnd."),
         (f"<div class=k><ul>{'<li><a href=x>More like this</a>' * 3}</ul><p>See <a href=x>it</a>.</div>", "See it."),
+        (f"<main><article><p>A brief note.</article><div class=z><p>{LONG}</div></main>", "A brief note."),
         (FURNITURE, ""),
     ],
 )
