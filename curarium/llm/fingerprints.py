@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from curarium.functions.sql import quote
 from curarium.llm.spans import let, or_empty
 
-# Thai, Lao, Chinese and Japanese are written without spaces, so each of their characters counts as a word.
-_UNSPACED = r"\x{0E00}-\x{0EFF}\x{2E80}-\x{9FFF}"
-WORDS = rf"[^\s{_UNSPACED}]{{1,32}}+|[{_UNSPACED}]"
+# Words are runs of up to 32 visible characters. Thai, Lao, Chinese and Japanese, which lie between these
+# ranges, are written without spaces, so each of their characters counts as a word.
+WORDS = r"[!-\u0DFF]{1,32}+|[\u0F00-\u2E7F\uA000-\x{10FFFF}]{1,32}+|\S"
 CHARACTERS = "(?s)."
 _HEX_DIGITS = 8
 
@@ -32,8 +32,8 @@ class Syncmers:
     unit: str = WORDS
 
     def __post_init__(self) -> None:
-        if not 0 < self.s < self.k:
-            raise ValueError("s must be positive and less than k")
+        if not 0 < self.s <= self.k - 3:
+            raise ValueError("s must be positive and at least 3 less than k, or most k-mers would be anchors")
 
     def anchors(self, text: Column) -> Column:
         """A text's closed syncmers in order, as ``(position, hash)`` with a 32-bit hash.
@@ -45,10 +45,12 @@ class Syncmers:
 
         def chosen(words: Column, inner: Column) -> Column:
             def is_closed(at: Column) -> Column:
-                return F.least(inner[at], inner[at + k - s]) == F.array_min(F.slice(inner, at + 1, k - s + 1))
+                inside = F.least(*(inner[at + step] for step in range(1, k - s)))
+                return F.least(inner[at], inner[at + k - s]) <= inside
 
             def anchor(at: Column) -> Column:
-                hashed = F.shiftrightunsigned(F.xxhash64(F.slice(words, at + 1, k)), 64 - 4 * _HEX_DIGITS)
+                covering = (inner[at + step] for step in (*range(0, k - s, s), k - s))
+                hashed = F.shiftrightunsigned(F.xxhash64(*covering), 64 - 4 * _HEX_DIGITS)
                 return F.struct((at - k + 1).alias("position"), hashed.alias("hash"))
 
             return F.transform(F.filter(F.sequence(F.lit(0), F.size(words) - k), is_closed), anchor)

@@ -24,7 +24,8 @@ def closed_syncmers(units, k, s):
         kmer = padded[at : at + k]
         inner = [int.from_bytes(hashed(kmer[n : n + s]), "little", signed=True) for n in range(k - s + 1)]
         if min(inner) in (inner[0], inner[-1]):
-            anchors.append((at - k + 1, int.from_bytes(hashed(kmer), "little") >> 32))
+            whole = hashed(hashed(kmer[n : n + s]) for n in (*range(0, k - s, s), k - s))
+            anchors.append((at - k + 1, int.from_bytes(whole, "little") >> 32))
     return anchors
 
 
