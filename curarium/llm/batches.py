@@ -31,7 +31,7 @@ def annotate(
 
     def run(texts: pa.Array) -> pa.Array:
         results = []
-        for part in slices(pc.fill_null(texts, ""), slice_bytes):
+        for part in slices(texts, slice_bytes):
             columns = [pa.array(values).cast(field.type) for values, field in zip(compute(part), fields, strict=True)]
             results.append(pa.StructArray.from_arrays(columns, fields=fields))
         return pa.concat_arrays(results) if results else pa.array([], pa.struct(fields))
@@ -43,11 +43,13 @@ def annotate(
 
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Cut an array of texts without nulls into consecutive parts of about ``slice_bytes``."""
-    sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1
+    """Cut an array of texts into consecutive parts of about ``slice_bytes``, with null as empty text."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64) + 1
     firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // slice_bytes, prepend=-1))
     for start, stop in pairwise([*firsts, len(texts)]):
-        yield texts[start:stop]
+        yield pc.fill_null(texts[start:stop], "")
+        # Arrow would keep freed work arrays for later, on top of what the JVM and the next operator need.
+        pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

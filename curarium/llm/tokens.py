@@ -28,7 +28,7 @@ from curarium.llm.batches import binary_array, slices, text_bytes
 # A worker remembers pieces and their ids up to this size, and then starts afresh.
 REMEMBERED_BYTES = 80 << 20
 MAX_TOKENIZER_BYTES = 256 << 20
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 4 << 20
 _PIECES_PER_CALL = 256
 # A word of Latin letters with the space before it, which most pieces are.
 _PLAIN_WORD = r"\A [A-Za-zÀ-ÖØ-öø-ÿ][a-zß-öø-ÿ]*\z"
@@ -162,14 +162,13 @@ def tokenize(
                 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
                 state["encoder"] = Encoder(state["definition"], specials_as_text)
             *others, texts = batch.columns
-            for part in slices(pc.fill_null(texts, ""), _SLICE_BYTES):
+            for part in slices(texts, _SLICE_BYTES):
                 ids = state["encoder"].encode(part)
                 ended = np.insert(ids.values.to_numpy(), ids.offsets.to_numpy()[1:], end_id)
                 borders = ids.offsets.to_numpy() + np.arange(len(part) + 1)
                 results = [pa.ListArray.from_arrays(borders, ended), np.diff(borders), written + borders[:-1]]
                 yield pa.record_batch([*(other[: len(part)] for other in others), *results], passed.names + added.names)
                 others, written = [other[len(part) :] for other in others], written + len(ended)
-        pa.default_memory_pool().release_unused()
 
     columns = [*map(quote, passed.names), F.col(quote(text)).cast("string")]
     return documents.select(*columns).mapInArrow(encode, StructType([*passed, *added]))
