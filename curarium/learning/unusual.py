@@ -62,20 +62,22 @@ def _describe_fields(records: DataFrame, fields: Sequence[str]) -> dict[str, str
     """Cut fields of many numbers or dates into ranges. Leave out ids and notes, whose values mostly occur once."""
     levels = sql.array(f"{place / RANGES}D" for place in range(1, RANGES))
     cells = to_cells(records, [], fields).filter("field_value NOT IN ('', 'NA')")
-    read = cells.selectExpr("*", f"{_as_number('field_value')} AS number", f"{_as_day('field_value')} AS day")
-    facts = ["count(*)", "approx_count_distinct(field_value, 0.02)", "count(number)", "count(day)"]
-    facts += [f"percentile_approx({measure}, {levels})" for measure in ("number", "day")]
-    values = {}
-    for name, filled, distinct, numbers, days, number_edges, day_edges in sorted(
-        read.groupBy("field_name").agg(*map(F.expr, facts)).collect()
-    ):
-        if distinct > 2 * RANGES and 2 * numbers > filled:
-            values[name] = _range_of(_as_number(name), {edge: f"{edge:.15g}" for edge in number_edges})
-        elif distinct > 2 * RANGES and 2 * days > filled:
-            values[name] = _range_of(_as_day(name), {day: str(date(1970, 1, 1) + timedelta(day)) for day in day_edges})
+    counted = cells.groupBy("field_name", "field_value").agg(F.count("*").alias("n"))
+    read = counted.selectExpr("*", f"{_as_number('field_value')} AS number", f"{_as_day('field_value')} AS day")
+    facts = ["sum(n)", "count(*)", "sum(nvl2(number, n, 0))", "sum(nvl2(day, n, 0))"]
+    values, numbers, days = {}, [], []
+    for name, filled, distinct, numeric, dated in read.groupBy("field_name").agg(*map(F.expr, facts)).collect():
+        if distinct > 2 * RANGES and 2 * max(numeric, dated) > filled:
+            (numbers if numeric > dated else days).append(name)
         elif 2 * distinct <= filled:
             values[name] = sql.missing_as_null(name)
-    return values
+
+    measures = {name: _as_number(name) for name in numbers} | {name: _as_day(name) for name in days}
+    quantiles = [F.expr(f"percentile_approx({measure}, {levels})") for measure in measures.values()]
+    for name, edges in zip(measures, records.agg(*quantiles).first() if measures else (), strict=True):
+        labels = (str(date(1970, 1, 1) + timedelta(edge)) if name in days else f"{edge:.15g}" for edge in edges)
+        values[name] = _range_of(measures[name], dict(zip(edges, labels, strict=True)))
+    return dict(sorted(values.items()))
 
 
 def _cells(values: Mapping[str, str]) -> str:
@@ -93,8 +95,9 @@ def _pairs(coded: DataFrame) -> DataFrame:
 
 def _coded(records: DataFrame, values: Mapping[str, str]) -> DataFrame:
     # A record grows into hundreds of pairs, so even a small file is spread over all tasks.
-    coded = records.selectExpr(RECORD_ID, f"{_cells(values)}.code AS codes")
-    return materialize(coded.repartition(shuffle_partitions(records.sparkSession), RECORD_ID))
+    spread = records.repartition(shuffle_partitions(records.sparkSession), RECORD_ID)
+    with_cells = spread.selectExpr(RECORD_ID, f"{_cells(values)} AS cells")
+    return materialize(with_cells.withColumn("codes", F.col("cells.code")))
 
 
 def _with_plausibility(counts: DataFrame, context: Sequence[str], at_most: float = 1.0) -> DataFrame:
@@ -115,12 +118,13 @@ def _with_plausibility(counts: DataFrame, context: Sequence[str], at_most: float
 def learn_clashes(records: DataFrame, fields: Sequence[str]) -> ClashModel:
     """Count all pairs of values of ``fields``, and keep those that clash, as ``bits`` of lost plausibility."""
     values = _describe_fields(records, fields)
-    cells = records.selectExpr(f"inline({_cells(values)})")
+    coded = _coded(records, values)
+    cells = coded.select(F.inline("cells"))
     counted = materialize(cells.groupBy(*cells.columns).agg(F.count("*").alias("records")))
     usual = _with_plausibility(counted, ["field"])
     usual = materialize(usual.selectExpr("code", "field", "value", "plausibility AS usual"))
 
-    together = _pairs(_coded(records, values)).groupBy("code_1", "code_2").agg(F.count("*").alias("records"))
+    together = _pairs(coded).groupBy("code_1", "code_2").agg(F.count("*").alias("records"))
     both_ways = materialize(together.selectExpr("*", "stack(2, code_1, code_2, code_2, code_1) AS (given, code)"))
     described = materialize(lookup(both_ways, usual.drop("value"), ["code"], spread_by=["given"]))
     clashes = materialize(
