@@ -20,7 +20,7 @@ from curarium.model import GROUP
 from curarium.operators.inventories import stack_csv_files, summary_drift
 from curarium.operators.vocabulary import DEFINITION_COLUMNS
 from curarium.plans.loading import audit_listing_tags, load_record_export, read_object_listings
-from curarium.runtime.scratch import materialize, scratch_path, scratch_scope
+from curarium.runtime.scratch import materialize, scratch_path, scratch_scope, use_local_folder
 from curarium.sources import change_log
 from curarium.sources.change_log import ChangeLog, LoggedTable
 from curarium.sources.versions import new_version, publish
@@ -243,6 +243,16 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_path(cluster)
 
 
+def test_a_single_machine_without_a_shared_folder_uses_its_warehouse_or_the_named_folder(monkeypatch):
+    monkeypatch.setattr("curarium.runtime.scratch.make_session_folder", Mock())
+    monkeypatch.setattr("curarium.runtime.scratch._local_folder", None)
+    session = Mock(conf={"spark.sql.warehouse.dir": "warehouse"})
+    session.sparkContext = Mock(master="local[2]", **{"getCheckpointDir.return_value": None})
+    assert scratch_path(session).startswith("warehouse/")
+    use_local_folder("named")
+    assert scratch_path(session).startswith("named/")
+
+
 def test_a_change_log_compacts_without_losing_or_doubling_changes(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(change_log, "COMPACTION_WIDTH", 2)
     totals = LoggedTable(
