@@ -17,6 +17,14 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(stem: str, taken: Iterable[str]) -> str:
+    """A name for a work column that is none of the ``taken`` ones. Like Spark, this ignores case."""
+    folded = {name.lower() for name in taken}
+    while stem.lower() in folded:
+        stem += "_"
+    return stem
+
+
 def literal(text: str) -> str:
     """A text constant. Unusual text is spelt as bytes, which no escaping rule can misread."""
     return f"'{text}'" if re.fullmatch(r"[\w ./,-]*", text) else f"CAST(X'{text.encode().hex()}' AS STRING)"

@@ -14,7 +14,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curarium.functions.sql import quote
+from curarium.functions.sql import quote, unused_name
 from curarium.runtime.scratch import materialize
 from curarium.runtime.session import fits_broadcast, shuffle_partitions
 
@@ -27,7 +27,6 @@ FINEST_SHARE = 4096
 BUCKETS_PER_SHARE = 16
 # The rows of each side in one tile of a many-to-many join.
 TILE_ROWS = 512
-_SALT = "_salt"
 
 
 def piece_count(spark: SparkSession) -> int:
@@ -96,7 +95,8 @@ def equi_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", *, nulls_match: bool = False
 ) -> DataFrame:
     """An inner, left, semi or anti join on shared names that keeps the left side's column order."""
-    renamed = {key: f"_right_{index}" for index, key in enumerate(on)}
+    taken = [*left.columns, *right.columns]
+    renamed = {key: unused_name(f"_right_{index}", taken) for index, key in enumerate(on)}
     equals = "<=>" if nulls_match else "="
     condition = F.expr(" AND ".join(f"{quote(key)} {equals} {other}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
@@ -144,10 +144,10 @@ def lookup(
     load = measure_load(rows if keys_like is None else keys_like, on)
     if not load.hot_buckets:
         return equi_join(rows, table, on, how, nulls_match=nulls_match)
-    pieces = load.pieces()
-    dealt = rows.withColumn(_SALT, F.pmod(F.expr(_hash(spread_by)), pieces).cast("int"))
-    repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return equi_join(dealt, repeated, [*on, _SALT], how, nulls_match=nulls_match).drop(_SALT)
+    pieces, salt = load.pieces(), unused_name("_salt", [*row_types, *table_types])
+    dealt = rows.withColumn(salt, F.pmod(F.expr(_hash(spread_by)), pieces).cast("int"))
+    repeated = table.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return equi_join(dealt, repeated, [*on, salt], how, nulls_match=nulls_match).drop(salt)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:

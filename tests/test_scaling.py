@@ -38,6 +38,12 @@ def test_a_salted_join_is_balanced_and_equals_a_plain_one(partitioned, lopsided,
     assert "Broadcast" not in plan_of(joined)
 
 
+def test_a_salted_join_keeps_columns_that_are_named_like_its_work_columns(partitioned, lopsided):
+    names = table(partitioned, "key bigint, _right_1, _salt_", (0, "c", "d"))
+    joined = lookup(lopsided.selectExpr("*", "'a' AS _SALT", "'b' AS _right_0"), names, ["key"], spread_by=["id"])
+    assert rows(joined, "_SALT", "_right_0", "_right_1", "_salt_") == {("a", "b", "c", "d"): 2000}
+
+
 def test_a_small_table_is_broadcast_without_salting(spark):
     two_keys = spark.range(10**9).selectExpr("id", "id % 2 AS key")
     joined = lookup(two_keys, table(spark, "key bigint", (0,)), ["key"], spread_by=["id"])
