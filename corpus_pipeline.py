@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curarium import build_session, publish
+from curarium.functions.sql import unused_name
 from curarium.llm.decontamination import decontaminate
 from curarium.llm.language_id import keep_identified, train_language_model
 from curarium.llm.near_duplicates import drop_near_duplicates
@@ -52,9 +53,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: DataDir
 
 def mask_live_secrets(spark: SparkSession, docs: DataFrame, data_dir: DataDir) -> DataFrame:
     """Mask the credentials that few sources hold, and correct ``n_chars`` where the text changed. All rows stay."""
-    masked = redact_secrets(docs.withColumn("_unmasked_hash", F.xxhash64("text")))
-    n_chars = F.when(F.xxhash64("text") != F.col("_unmasked_hash"), F.length("text")).otherwise(F.col("n_chars"))
-    return masked.withColumn("n_chars", n_chars).drop("_unmasked_hash")
+    unmasked = unused_name("_unmasked_hash", docs.columns)
+    masked = redact_secrets(docs.withColumn(unmasked, F.xxhash64("text")))
+    n_chars = F.when(F.xxhash64("text") != F.col(unmasked), F.length("text")).otherwise(F.col("n_chars"))
+    return masked.withColumn("n_chars", n_chars).drop(unmasked)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: DataDir) -> DataFrame:

@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from curarium.functions.sql import unused_name
+
 # Work arrays are many times as large as the text behind them, and are fastest while they fit a cache.
 SLICE_BYTES = 1 << 20
-_RESULT = "_batch_result"
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def annotate(
@@ -38,8 +41,14 @@ def annotate(
 
     # The function is deterministic. Spark is told otherwise, or it would run it again for a filter on its result.
     result = F.arrow_udf(run, schema).asNondeterministic()(argument)
-    unpacked = {name: F.col(_RESULT)[name] for name in schema.names}
-    return rows.withColumn(_RESULT, result).withColumns(unpacked).drop(_RESULT)
+    packed = unused_name("_batch_result", rows.columns)
+    unpacked = {name: F.col(packed)[name] for name in schema.names}
+    return rows.withColumn(packed, result).withColumns(unpacked).drop(packed)
+
+
+def map_by_position(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType) -> DataFrame:
+    """``mapInArrow`` for a function that takes its columns in order. By name, PySpark fails on dots and backticks."""
+    return rows.toDF(*(f"column_{place}" for place in range(len(rows.columns)))).mapInArrow(function, schema)
 
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curarium.functions.sql import quote
-from curarium.llm.batches import annotate
+from curarium.functions.sql import quote, unused_name
+from curarium.llm.batches import annotate, map_by_position
 from curarium.llm.html_blocks import TEXT_PARTS, Block, Element, read_page
 from curarium.llm.joins import Findings
 from curarium.runtime.scratch import materialize
@@ -34,7 +34,6 @@ MARKED_SHARE = 0.05
 UNNAMED_PARTS = ("div", "section")
 # A path is identified by a hash of all its steps. This many of the last are kept for people to read.
 SHOWN_STEPS = 12
-_HOST, _WINNERS = "_page_host", "_winning_paths"
 
 
 @dataclass(frozen=True)
@@ -186,8 +185,9 @@ def extract_main_text(
 
     paths = vote_on_paths(pages, html=html, url=url) if paths is None else paths
     ranked = F.sort_array(F.collect_list(F.struct(-F.col("votes"), "path_id")))["path_id"]
-    winners = Findings.of(paths.groupBy(F.col("host").alias(_HOST)).agg(ranked.alias(_WINNERS)))
-    hosted = pages.withColumn(_HOST, host_of(F.col(quote(url))))
-    informed = winners.attach(hosted, [_HOST], spread_by=[url, html])
-    columns = [*(quote(field.name) for field in passed), F.col(quote(html)).cast("string"), _WINNERS]
-    return informed.select(*columns).mapInArrow(extract_all, StructType([*passed, *added]))
+    host, winning_paths = (unused_name(stem, pages.columns) for stem in ("_page_host", "_winning_paths"))
+    winners = Findings.of(paths.groupBy("host").agg(ranked).toDF(host, winning_paths))
+    hosted = pages.withColumn(host, host_of(F.col(quote(url))))
+    informed = winners.attach(hosted, [host], spread_by=[url, html])
+    columns = [*(quote(field.name) for field in passed), F.col(quote(html)).cast("string"), winning_paths]
+    return map_by_position(informed.select(*columns), extract_all, StructType([*passed, *added]))

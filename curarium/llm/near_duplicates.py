@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curarium.functions.sql import quote
+from curarium.functions.sql import quote, unused_name
 from curarium.llm import hyperminhash
 from curarium.llm.batches import annotate, borders_of
 from curarium.llm.joins import Findings
@@ -33,8 +33,6 @@ from curarium.llm.tiles import Seat, compare_in_tiles
 from curarium.runtime.scratch import materialize
 from curarium.scaling.graphs import connected_components
 
-_ID, _COPIES, _KEPT = "_document_id", "_row_count", "_is_kept"
-
 
 class Sketched(NamedTuple):
     """What a tile knows of a document. Tiles that only estimate have no ``shingles``."""
@@ -209,12 +207,13 @@ def drop_near_duplicates(
     Of rows that share an id, the one whose text sorts first stays. Rows with a null id all stay.
     """
     verdicts = find_near_duplicates(documents, likeness, id_column, text).filter("doc_id IS NOT NULL")
-    by_id = verdicts.groupBy(F.col("doc_id").alias(_ID), F.col("kept").alias(_KEPT)).agg(F.count("*").alias(_COPIES))
-    exceptions = Findings.of(by_id.filter(f"NOT {_KEPT} OR {_COPIES} > 1").drop(_COPIES))
-    keyed = documents.withColumn(_ID, F.col(quote(id_column)).cast("bigint"))
-    judged = exceptions.attach(keyed, [_ID], spread_by=[text])
-    single = judged.filter(F.isnull(_KEPT)).drop(_ID, _KEPT)
-    if exceptions.table.filter(_KEPT).isEmpty():
+    key, kept = (unused_name(stem, documents.columns) for stem in ("_document_id", "_is_kept"))
+    by_id = verdicts.groupBy("doc_id", "kept").agg(F.count("*").alias("n"))
+    exceptions = Findings.of(by_id.filter("NOT kept OR n > 1").drop("n").toDF(key, kept))
+    keyed = documents.withColumn(key, F.col(quote(id_column)).cast("bigint"))
+    judged = exceptions.attach(keyed, [key], spread_by=[text])
+    single = judged.filter(F.isnull(kept)).drop(key, kept)
+    if exceptions.table.filter(kept).isEmpty():
         return single
     first = F.min_by(F.struct(*map(quote, documents.columns)), F.struct(quote(text))).alias("row")
-    return single.union(judged.filter(_KEPT).groupBy(_ID).agg(first).select("row.*"))
+    return single.union(judged.filter(kept).groupBy(key).agg(first).select("row.*"))

@@ -19,13 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curarium.functions.sql import unused_name
 from curarium.llm.batches import borders_of
 from curarium.llm.tokens import tokenize
 from curarium.runtime.scratch import materialize
 from curarium.scaling.ordered import number_rows
 
-_ROW, _NUMBER = "_piece_row", "_piece_number"
-
 
 class Slots(NamedTuple):
     """Places for pieces of one length: ``per_sequence`` in a row, from ``offset``, in each of consecutive sequences."""
@@ -109,7 +108,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     order of id and piece, so the result does not depend on partitioning. Repeated rows each get a
     place. Other columns pass through, except that those with a result's name are replaced.
     """
-    stored = materialize(pieces.drop("sequence_id", "offset").withColumn(_ROW, F.monotonically_increasing_id()))
+    row = unused_name("_piece_row", pieces.columns)
+    stored = materialize(pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id()))
     slots = plan_slots(dict(stored.groupBy("length").count().take(capacity + 1)), capacity)
     length, first_sequence, sequences, offset, per_sequence = np.array(slots, np.int64).reshape(-1, 5).T
     firsts = borders_of(sequences * per_sequence) + 1
@@ -120,10 +120,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         found = [first_sequence[run] + sequence, offset[run] + turn * length[run]]
         return pa.StructArray.from_arrays(found, ["sequence_id", "offset"])
 
-    keys = stored.select(_ROW, "length", "doc_id", "piece")
-    numbered = number_rows(keys, [F.desc("length"), "doc_id", "piece", _ROW], _NUMBER)
-    places = numbered.select(_ROW, F.arrow_udf(place, "sequence_id bigint, offset bigint")(_NUMBER).alias("place"))
-    return stored.join(places.select(_ROW, "place.*"), _ROW).drop(_ROW)
+    keys = stored.select(row, "length", "doc_id", "piece")
+    numbered = number_rows(keys, [F.desc("length"), "doc_id", "piece", row], "number")
+    places = numbered.select(row, F.arrow_udf(place, "sequence_id bigint, offset bigint")("number").alias("place"))
+    return stored.join(places.select(row, "place.*"), row).drop(row)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

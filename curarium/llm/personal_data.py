@@ -14,14 +14,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curarium.functions.sql import quote
+from curarium.functions.sql import quote, unused_name
 from curarium.llm.boosting import BoostedTrees
 from curarium.llm.personal_candidates import KINDS, base_spans, candidate_spans
 from curarium.llm.spans import let, or_empty, replace_spans, running, sort_spans, span
 
 # Whatever the held-out precision allows, a span that is less likely than this is never selected.
 MIN_PROBABILITY = 0.3
-_CANDIDATES, _SPANS = "_candidate_spans", "_personal_spans"
 
 
 @dataclass(frozen=True)
@@ -100,17 +99,19 @@ def find_personal_data(
     def scored(one: Column, score: Column, is_base: bool) -> Column:
         return span(one["start"], one["end"], one["kind"], score=score, is_base=F.lit(is_base))
 
-    scores = F.expr(f"transform({_CANDIDATES}.features, features -> {model.trees.as_sql('features')})")
-    candidates = F.zip_with(_CANDIDATES, scores, lambda one, score: scored(one, score, False))
+    proposed = unused_name("_candidate_spans", [*documents.columns, name])
+    scores = F.expr(f"transform({proposed}.features, features -> {model.trees.as_sql('features')})")
+    candidates = F.zip_with(proposed, scores, lambda one, score: scored(one, score, False))
     selected = F.filter(candidates, lambda one: one["score"] >= thresholds[_kind_number(one)])
     certain = F.transform(base_spans(content), lambda one: scored(one, F.lit(1.0), True))
     spans = sort_spans(_without_covered(F.concat(certain, selected)), lambda one: [_kind_number(one), one["start"]])
-    return documents.withColumn(_CANDIDATES, candidate_spans(content)).withColumn(name, spans).drop(_CANDIDATES)
+    return documents.withColumn(proposed, candidate_spans(content)).withColumn(name, spans).drop(proposed)
 
 
 def redact_personal_data(
     documents: DataFrame, model: SpanModel, text: str = "text", mask: str = "<PERSONAL>"
 ) -> DataFrame:
     """Replace what :func:`find_personal_data` finds by ``mask``. Null texts and other columns are unchanged."""
-    found = find_personal_data(documents, model, text, _SPANS)
-    return found.withColumn(text, replace_spans(F.col(quote(text)), F.col(_SPANS), mask)).drop(_SPANS)
+    spans = unused_name("_personal_spans", documents.columns)
+    found = find_personal_data(documents, model, text, spans)
+    return found.withColumn(text, replace_spans(F.col(quote(text)), F.col(spans), mask)).drop(spans)

@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curarium.functions.sql import unused_name
 from curarium.llm.joins import Findings
 from curarium.llm.spans import find_matches, let, or_empty, replace_spans, sort_spans, span
 from curarium.runtime.scratch import materialize
@@ -68,7 +69,6 @@ BASE_KINDS = KINDS[: len(BASE_RULES)]
 # What people type where a real value would go.
 PLACEHOLDER = "(?i)example|sample|dummy|placeholder|change_?me|redacted|your[_-]|xxxxx|1234567|abcdefg"
 MIN_ENTROPY_BITS = 2.5
-_KEY = ["_document_id", "_text_hash"]
 
 
 @dataclass(frozen=True)
@@ -157,16 +157,18 @@ def scan_secrets(documents: DataFrame, ownership: Ownership = Ownership(), name:
     reported = find_candidates(documents, ownership).filter(is_reported)
     spans = F.collect_set(F.struct("start", "end", "kind", "value_start", "verdict"))
     ordered = sort_spans(spans, lambda one: [one["start"], F.array_position(F.lit(KINDS), one["kind"])])
-    per_document = Findings.of(reported.groupBy("doc_id", "text_hash").agg(ordered).toDF(*_KEY, name))
+    key = [unused_name(stem, [*documents.columns, name]) for stem in ("_document_id", "_text_hash")]
+    per_document = Findings.of(reported.groupBy("doc_id", "text_hash").agg(ordered).toDF(*key, name))
     own_key = [F.col("doc_id"), F.xxhash64(or_empty("text"))]
-    keyed = documents.drop(name).withColumns(dict(zip(_KEY, own_key, strict=True)))
-    joined = per_document.attach(keyed, _KEY, spread_by=_KEY, nulls_match=True)
-    return joined.withColumn(name, F.coalesce(name, F.array())).drop(*_KEY)
+    keyed = documents.drop(name).withColumns(dict(zip(key, own_key, strict=True)))
+    joined = per_document.attach(keyed, key, spread_by=key, nulls_match=True)
+    return joined.withColumn(name, F.coalesce(name, F.array())).drop(*key)
 
 
 def redact_secrets(documents: DataFrame, ownership: Ownership = Ownership(), mask: str = "<SECRET>") -> DataFrame:
     """Replace the values of live secrets in ``text`` by ``mask``. All rows stay, and examples are left as they are."""
-    live = F.filter("_secrets", lambda one: one["verdict"] == "live")
+    secrets = unused_name("_secrets", documents.columns)
+    live = F.filter(secrets, lambda one: one["verdict"] == "live")
     values = F.transform(live, lambda one: span(one["value_start"], one["end"], one["kind"]))
-    scanned = scan_secrets(documents, ownership, "_secrets")
-    return scanned.withColumn("text", replace_spans(F.col("text"), values, mask)).drop("_secrets")
+    scanned = scan_secrets(documents, ownership, secrets)
+    return scanned.withColumn("text", replace_spans(F.col("text"), values, mask)).drop(secrets)

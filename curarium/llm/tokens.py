@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from curarium.functions.sql import quote
-from curarium.llm.batches import binary_array, slices, text_bytes
+from curarium.llm.batches import binary_array, map_by_position, slices, text_bytes
 
 # A worker remembers pieces and their ids up to this size, and then starts afresh.
 REMEMBERED_BYTES = 80 << 20
@@ -171,7 +171,7 @@ def tokenize(
                 others, written = [other[len(part) :] for other in others], written + len(ended)
 
     columns = [*map(quote, passed.names), F.col(quote(text)).cast("string")]
-    return documents.select(*columns).mapInArrow(encode, StructType([*passed, *added]))
+    return map_by_position(documents.select(*columns), encode, StructType([*passed, *added]))
 
 
 def ids_crc32(token_ids: Column | str) -> Column:
