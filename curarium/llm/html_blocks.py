@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -20,19 +21,23 @@ PARAGRAPHS = HEADINGS | {"p"}
 ITEMS = frozenset("li dt dd tr td th option".split())
 TEXT_PARTS = PARAGRAPHS | frozenset("li dt dd ul ol dl pre blockquote figure figcaption caption address".split())
 FURNITURE = frozenset(
-    "nav header footer aside form menu dialog button select template svg canvas object audio video".split()
+    "nav header footer aside form search menu dialog button select template svg canvas object audio video".split()
 )
+WIDGETS = frozenset("button select svg template".split())
 ARTICLES = frozenset(["article", "main"])
-# Words in a class, id or role that name page furniture, and words that name the content itself.
-FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
-    "commentlist comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr header masthead "
-    "menu modal nav navbar navigation newsletter notice pagination popup promo recommended related replies reply "
-    "respond share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+# Words in a class, id or role that name adverts, any page furniture, and the content itself.
+ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split())
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie "
+    "cookies dialog disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination "
+    "popup recommended related replies reply respond share sharing sidebar signup social subscribe toolbar topbar "
+    "widget".split()
 )
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 # A class that begins like this describes a layout or a topic, not the element that carries it.
 MODIFIERS = ("has-", "is-", "no-", "with-", "tag-", "category-")
+# So does one that ends like this, on an element that its tag or another name calls the content.
+STATES = ("-open", "-closed", "-enabled", "-disabled", "-on", "-off", "-free", "-left", "-right")
 # Whatever its name, an element is a menu with this many links that hold this share of its text.
 MENU_LINKS, MENU_LINK_SHARE = 3, 0.9
 
@@ -45,6 +50,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MAY_MARK_FURNITURE = re.compile("class|hidden|style", re.IGNORECASE)
 
 
 @dataclass(slots=True, eq=False)
@@ -55,7 +62,7 @@ class Element:
         step: Its tag and sorted classes, or else its id, with numbers generalised: ``div.entry.post-#``.
         furniture: How many of it and its ancestors are page furniture, such as menus and adverts.
         says_content: Whether its own tag or names say that it holds the content.
-        in_article: Whether it is, or lies in, an ``article`` or ``main`` element.
+        in_article: Whether it is, or lies in, an ``article`` or ``main`` element, by tag or by role.
         is_byline: Whether it lies in an article's own header, but in none of its headings.
     """
 
@@ -77,24 +84,93 @@ class Block(NamedTuple):
     element: Element
 
 
+class _Token(NamedTuple):
+    """A tag and the text after it. Comments, scripts and the start of the page have an empty ``tag``."""
+
+    tag: str
+    closing: bool
+    attributes: str
+    text: str
+
+    @property
+    def opens(self) -> bool:
+        """Whether this begins an element with content. A slash that ends an unquoted value closes nothing."""
+        if not self.tag or self.closing or self.tag in VOID:
+            return False
+        return self.attributes[-1:] != "/" or _ATTRIBUTE.sub("x", self.attributes)[-1] != "/"
+
+
+def _tokens(html: str) -> Iterator[_Token]:
+    parts = iter([None, None, None, None, *_MARKUP.split(html.removeprefix("\ufeff"))])
+    for _, closing, name, attributes, text in zip(*[parts] * 5, strict=True):
+        yield _Token(name.lower() if name else "", bool(closing), attributes or "", text)
+
+
+def _attributes(text: str) -> dict[str, str]:
+    return {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(text)}
+
+
+def _classes(attributes: dict[str, str]) -> list[str]:
+    return [name for name in attributes.get("class", "").split() if not name.startswith(MODIFIERS)]
+
+
+def _words(names: list[str]) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(" ".join(names))}
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+
+
+def _is_inline_furniture(token: _Token) -> bool:
+    """Only an advert's name counts here: in a line of text, a ``comment`` or a ``related`` link is content."""
+    if token.tag not in INLINE or not _MAY_MARK_FURNITURE.search(token.attributes):
+        return token.tag in WIDGETS
+    attributes = _attributes(token.attributes)
+    return _is_hidden(attributes) or not ADVERT_WORDS.isdisjoint(_words(_classes(attributes)))
+
+
+def _without_inline_furniture(tokens: Iterator[_Token]) -> Iterator[_Token]:
+    """Cut out widgets and inline adverts and hidden text, so that the text around them stays one block.
+
+    One that lacks its end tag is left in place, as cutting it could take the article with it.
+    """
+    for first in tokens:
+        if not (_is_inline_furniture(first) and first.opens):
+            yield first
+            continue
+        held, open_tags = [first], Counter([first.tag])
+        for token in tokens:
+            held.append(token)
+            if token.closing and not open_tags[token.tag] and token.tag not in INLINE:
+                break
+            open_tags[token.tag] += token.opens - token.closing
+            if not open_tags[first.tag]:
+                held = [_Token("", False, "", token.text)]
+                break
+        yield from held
+
+
 def _open_element(tag: str, attribute_text: str, parent: Element) -> Element:
-    step, words, hidden = tag, set(), False
+    step, role, words, hidden = tag, tag, set(), False
     if attribute_text:
-        attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attribute_text)}
-        classes = [name for name in attributes.get("class", "").split() if not name.startswith(MODIFIERS)]
+        attributes = _attributes(attribute_text)
+        classes, role, hidden = _classes(attributes), attributes.get("role", tag).lower(), _is_hidden(attributes)
+        # The id of a heading repeats its words, and says nothing about its role.
+        other_names = [role, "" if tag in PARAGRAPHS else attributes.get("id", "")]
+        lasting = [name for name in classes if not name.endswith(STATES)]
+        if lasting != classes and not CONTENT_WORDS.isdisjoint(_words([tag, *lasting, *other_names])):
+            classes = lasting
         labels = classes or attributes.get("id", "").split()
         step = ".".join([tag, *sorted({re.sub(r"\d+", "#", name.lower()) for name in labels})])
-        # The id of a heading repeats its words, and says nothing about its role.
-        names = [*classes, attributes.get("role", ""), "" if tag in PARAGRAPHS else attributes.get("id", "")]
-        words = {word.lower() for word in _NAME_WORD.findall(" ".join(names))}
-        hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "").lower()
-    reasons = set() if tag == "main" else words & FURNITURE_WORDS | {tag} & FURNITURE
+        words = _words([*classes, *other_names])
+    reasons = set() if "main" in (tag, role) else words & FURNITURE_WORDS | {tag, role} & FURNITURE
     is_byline = (parent.is_byline or "header" in reasons) and tag not in HEADINGS
     if parent.in_article or tag in HEADINGS:
         reasons.discard("header")
     furniture = parent.furniture + bool(hidden or reasons)
     says_content = tag in ARTICLES or not words.isdisjoint(CONTENT_WORDS)
-    in_article = parent.in_article or tag in ARTICLES
+    in_article = parent.in_article or tag in ARTICLES or role in ARTICLES
     return Element(tag, step, parent, furniture, says_content, in_article, is_byline and parent.in_article)
 
 
@@ -142,9 +218,8 @@ def read_page(html: str) -> tuple[list[Element], list[Block]]:
         pieces.clear()
         links = linked = 0
 
-    tokens = iter([None, None, None, None, *_MARKUP.split(html.removeprefix("\ufeff"))])
-    for _, closing, name, attributes, text in zip(*[tokens] * 5, strict=True):
-        tag = name and name.lower()
+    for token in _without_inline_furniture(_tokens(html)):
+        tag, closing, attributes, text = token
         if tag in INLINE:
             if tag == "a":
                 in_link = not closing and "href" in attributes.lower()
@@ -156,7 +231,7 @@ def read_page(html: str) -> tuple[list[Element], list[Block]]:
                 in_link = False
                 while close() != tag:
                     pass
-            elif not (closing or tag in VOID or tag in ("html", "head", "body") or attributes.endswith("/")):
+            elif token.opens and tag not in ("html", "head", "body"):
                 while stack[-1].tag in PARAGRAPHS or (tag in ITEMS and stack[-1].tag == tag):
                     close()
                 stack.append(_open_element(tag, attributes, stack[-1]))

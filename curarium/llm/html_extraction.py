@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from curarium.functions.sql import quote, unused_name
 from curarium.llm.batches import annotate, map_by_position
-from curarium.llm.html_blocks import TEXT_PARTS, Block, Element, read_page
+from curarium.llm.html_blocks import HEADINGS, TEXT_PARTS, Block, Element, read_page
 from curarium.llm.joins import Findings
 from curarium.runtime.scratch import materialize
 
@@ -80,7 +80,26 @@ class ScoredPage:
             top = favourite if self.scores[favourite] >= MARKED_SHARE * self.scores[top] else top
         around = [one for one in _lineage(top) if one.furniture == top.furniture]
         named = next((one for one in around if one.step not in UNNAMED_PARTS), top)
-        return next((one for one in around if one.tag == "article"), named if named and named.says_content else top)
+        article = next((one for one in around if one.tag == "article"), None)
+        return article or (top and self._with_title(named if named.says_content else top))
+
+    def _with_title(self, part: Element) -> Element:
+        """The container around a part of the text, if it is named as content and adds only a title and like parts."""
+        whole = part.parent
+        if not (whole and whole.says_content and whole.furniture == part.furniture):
+            return part
+        parts = [one for one in self.elements if one.parent is whole and one.step == part.step]
+        body, everything = self._blocks_in([part] if part.step == part.tag else parts), self._blocks_in([whole])
+        title = everything[: len(everything) - len(body)]
+        is_titled = title and everything == title + body and all(block.element.tag in HEADINGS for block in title)
+        return whole if is_titled else part
+
+    def _blocks_in(self, containers: Sequence[Element]) -> list[Block]:
+        inside = set(containers)
+        for element in self.elements:
+            if element.parent in inside and element.parent.furniture == element.furniture:
+                inside.add(element)
+        return [block for block in self.blocks if block.element in inside and not block.element.is_byline]
 
     def at(self, winners: Sequence[int]) -> list[Element]:
         """The containers on the first winning path that this page has. Of siblings without a class, only the best."""
@@ -96,12 +115,7 @@ class ScoredPage:
 
     def text_of(self, containers: Sequence[Element]) -> str:
         """The blocks inside the containers, one per line, without the furniture in them."""
-        inside = set(containers)
-        for element in self.elements:
-            if element.parent in inside and element.parent.furniture == element.furniture:
-                inside.add(element)
-        kept = (block for block in self.blocks if block.element in inside and not block.element.is_byline)
-        return "\n".join(block.text for block in kept)
+        return "\n".join(block.text for block in self._blocks_in(containers))
 
 
 def _lineage(element: Element | None) -> Iterator[Element]:

@@ -46,6 +46,19 @@ def extract(source):
         (f"<div class=k><ul>{'<li><a href=x>More like this</a>' * 3}</ul><p>See <a href=x>it</a>.</div>", "See it."),
         (f"<main><article><p>A brief note.</article><div class=z><p>{LONG}</div></main>", "A brief note."),
         (FURNITURE, ""),
+        ('<p>a <span class="ad"><span>Buy</span> now</span> b <i hidden>no</i><b style="display: none">no</b>', "a b"),
+        ("<p>a <button>Share</button> b <svg><path d='M0'/><text>no</text></svg> c", "a b c"),
+        ("<article><p>a</p><a class=sponsored href=x><div>Buy</div></a><p style='visibility:hidden'>no", "a"),
+        ("<article><p>a <span class=ad>left open</p><p>b</p></article>", "a left open\nb"),
+        ("<pre><code><span class=comment># why</span> x = 1</code></pre>", "# why x = 1"),
+        ('<article class="post comments-open"><p>Story.</article>', "Story."),
+        (f"<div id=content class=sidebar-left><p>Story.</div><div class=sidebar-left><p>{LONG}</div>", "Story."),
+        ("<article><p>Story.</p><form action=/find/>Find</form><div role=search>Find</div></article>", "Story."),
+        ("<article><aside class='x'/><p>Story.</article>", "Story."),
+        (f"<div role=main><p>A brief note.</div><div class=z><p>{LONG}</div>", "A brief note."),
+        (f"<main><h1>T</h1><div class=z><p>{LONG}</div><div class=z><p>End.</div></main>", f"T\n{LONG}\nEnd."),
+        (f"<main><div class=z><p>{LONG}</div><h2>9 replies</h2>{COMMENTS}</main>", LONG),
+        (f"<div id=page><h1>Site</h1><div id=content><p>{LONG}</div></div>", LONG),
     ],
 )
 def test_one_page(source, expected):
@@ -53,7 +66,8 @@ def test_one_page(source, expected):
 
 
 @pytest.mark.parametrize(
-    "fragment", ["<div>", "<div>x", "<a ", '<a b="', "<!--", "</x>", "<", "&a", "<li><b>x", "<script "]
+    "fragment",
+    ["<div>", "<div>x", "<a ", '<a b="', "<!--", "</x>", "<", "&a", "<li><b>x", "<script ", "<b hidden>", "<svg></p>"],
 )
 def test_hostile_markup_takes_linear_time(fragment):
     # The markup is deliberately broken, and made up for the test.
