@@ -18,6 +18,7 @@ from curarium.functions.sql import quote
 from curarium.llm.tokens import tokenize
 from curarium.runtime.filesystem import escape_glob
 from curarium.runtime.session import constant_table, shuffle_partitions
+from curarium.scaling.skew import measure_load
 from curarium.sources.versions import new_version
 
 # Parquet's settings for each encoding of the ids. Without a dictionary, its second format packs differences.
@@ -27,6 +28,8 @@ ENCODINGS = {
 }
 OWN_COLUMNS = ("doc_id", "shard", "shard_offset", "start", "n_tokens", "token_ids")
 SHARDS_SCHEMA = "shard int, start bigint, n_tokens bigint, n_documents bigint"
+# Borders between shards within one id are drawn on this many characters, which keeps Spark's sample of them small.
+BORDER_CHARS = 64
 
 
 @dataclass(frozen=True)
@@ -74,6 +77,14 @@ class TokenStore:
         return files.selectExpr("doc_id", start, "n_tokens", "token_ids", *metadata)
 
 
+def _in_shards(documents: DataFrame, shards: int) -> DataFrame:
+    """Order documents by id and whole text, and number the consecutive ``shard`` of each. A hot id spans several."""
+    load = measure_load(documents, ["doc_id"])
+    within_id = [F.when(load.is_hot(), F.left("text", F.lit(BORDER_CHARS)))] if load.hot_buckets else []
+    ranged = documents.repartitionByRange(shards, "doc_id", *within_id)
+    return ranged.sortWithinPartitions("doc_id", "text").withColumn("shard", F.spark_partition_id())
+
+
 def write_token_store(
     documents: DataFrame,
     tokenizer_path: str,
@@ -99,12 +110,10 @@ def write_token_store(
     """
     if encoding not in ENCODINGS:
         raise ValueError(f"encoding must be one of {', '.join(ENCODINGS)}")
-    if taken := [name for name in metadata if name.lower() in (*OWN_COLUMNS, "text")]:
+    if taken := [name for name in metadata if name.lower() in (*OWN_COLUMNS, "text", "ids_before")]:
         raise ValueError(f"the store itself uses the column names {', '.join(taken)}")
     spark = documents.sparkSession
-    ranged = documents.select("doc_id", "text", *map(quote, metadata))
-    ranged = ranged.repartitionByRange(shards or shuffle_partitions(spark), "doc_id")
-    ordered = ranged.sortWithinPartitions("doc_id", "text").withColumn("shard", F.spark_partition_id())
+    ordered = _in_shards(documents.select("doc_id", "text", *map(quote, metadata)), shards or shuffle_partitions(spark))
     rows = tokenize(ordered, tokenizer_path, end_id).withColumnRenamed("ids_before", "shard_offset")
     layout = {
         "compression": "zstd",

@@ -82,6 +82,14 @@ def test_null_and_repeated_ids_clashing_columns_and_no_rows(spark):
         write_token_store(documents, path, 2, metadata=["shard"])
 
 
+def test_an_id_on_half_of_all_rows_is_spread_over_shards_and_stays_in_order(spark):
+    records = sorted((7 if n % 2 else n, f"text {n}") for n in range(800))
+    store = write_token_store(table(spark, "doc_id bigint, text", *records), tokenizer_file(STORE_TOKENIZER), 2)
+    assert max(shard.n_documents for shard in store.shards().collect()) < 200
+    stored = [(row.doc_id, row.token_ids) for row in store.documents().orderBy("start").collect()]
+    assert stored == [(doc_id, brute_force.token_ids(text, STORE_TOKENIZER, 2)) for doc_id, text in records]
+
+
 def test_the_sample_documents(spark, sample_dir, sample_texts):
     expected, start = [], 0
     for doc_id, text in sorted(sample_texts.items()):
