@@ -98,7 +98,8 @@ def link_subjects(
     profiles = materialize(_profiles(traits, holders, rates))
 
     subjects = max(profiles.select(SUBJECT_ID).distinct().count(), 1)
-    pairs = materialize(_with_traits(_candidates(profiles, person, log2(subjects) + BLOCK_MARGIN_BITS), profiles))
+    members = _block_members(profiles, person, log2(subjects) + BLOCK_MARGIN_BITS)
+    pairs = materialize(_with_traits(_candidates(members, min_probability), profiles))
     score = partial(_score, pairs, rates[: len(person)], rates[len(person) :], log2(2 * duplicate_rate / subjects))
     scored = score(_retyped_agreement(score(RETYPED_AGREEMENT), person))
     details = scored.drop(SUBJECT_ID).columns
@@ -157,12 +158,11 @@ def _profiles(traits: DataFrame, holders: DataFrame, rates: Sequence[FieldRates]
     )
 
 
-def _candidates(profiles: DataFrame, person: Sequence[str], block_bits: float) -> DataFrame:
-    """Pairs of profiles of different subjects that share a block, with the number of ``lookalikes`` in it.
+def _block_members(profiles: DataFrame, person: Sequence[str], block_bits: float) -> DataFrame:
+    """The subjects in each ``block``, with one ``profile`` each.
 
     A block is the rarest values of a profile, or of just its person, as many as make it selective at this
-    size of registry. Each member is paired with the block's first and last, which gives all pairs of a
-    block of three. The members of a larger block are too alike to tell apart, and the work stays linear.
+    size of registry.
     """
     omissions = sql.array(sql.array(map(str, omitted), "int") for omitted in OMISSIONS)
     block = f"""aggregate(
@@ -174,15 +174,24 @@ def _candidates(profiles: DataFrame, person: Sequence[str], block_bits: float) -
     of_person = F.filter(by_rarity, lambda trait: trait["field_name"].isin(person))
     ordered = profiles.select(SUBJECT_ID, "profile", F.explode(F.array(by_rarity, of_person)).alias("rarest"))
     keyed = ordered.selectExpr("*", f"explode({omissions}) AS omitted").withColumn("block", F.expr(f"{block}.key"))
-    entries = materialize(keyed.groupBy("block", SUBJECT_ID).agg(F.min("profile").alias("profile")))
-    member = F.struct(SUBJECT_ID, "profile")
-    ends = F.array(F.min(member), F.max(member)).alias("ends")
-    blocks = entries.groupBy("block").agg(ends, F.expr("count(*) - 1 AS lookalikes")).filter("lookalikes > 0")
-    paired = lookup(entries, blocks, ["block"], spread_by=[SUBJECT_ID]).withColumn("end", F.explode("ends"))
-    later, earlier = F.greatest(member, "end").alias("a"), F.least(member, "end").alias("b")
-    pairs = paired.filter(member != F.col("end")).groupBy(later, earlier)
-    fewest = pairs.agg(F.min("lookalikes").alias("lookalikes")).select("a.*", "b.*", "lookalikes")
-    return materialize(fewest.toDF(SUBJECT_ID, "profile", "duplicate_of", "other_profile", "lookalikes"))
+    return materialize(keyed.groupBy("block", SUBJECT_ID).agg(F.min("profile").alias("profile")))
+
+
+def _candidates(members: DataFrame, min_probability: float) -> DataFrame:
+    """Every pair of profiles that shares a block and could be linked, with the ``lookalikes`` in its smallest block.
+
+    A pair's probability is at most 1 in its lookalikes. Blocks with more of them than ``min_probability``
+    allows thus hold no link, and are only counted. The others are small, so the work stays linear.
+    """
+    sizes = members.groupBy("block").agg(F.expr("count(*) - 1 AS lookalikes"))
+    telling = materialize(sizes.filter(F.col("lookalikes").between(1, 1 / min_probability)))
+    in_order = F.sort_array(F.collect_list(F.struct(SUBJECT_ID, "profile"))).alias("members")
+    blocks = lookup(members, telling, ["block"], spread_by=[SUBJECT_ID]).groupBy("block", "lookalikes").agg(in_order)
+    later = blocks.selectExpr("*", "posexplode(members) AS (place, later)")
+    pairs = later.selectExpr("later", "explode(slice(members, 1, place)) AS earlier", "lookalikes")
+    fewest = pairs.groupBy("later", "earlier").agg(F.min("lookalikes").alias("lookalikes"))
+    flat = fewest.select("later.*", "earlier.*", "lookalikes")
+    return materialize(flat.toDF(SUBJECT_ID, "profile", "duplicate_of", "other_profile", "lookalikes"))
 
 
 def _with_traits(candidates: DataFrame, profiles: DataFrame) -> DataFrame:

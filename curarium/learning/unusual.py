@@ -35,10 +35,18 @@ CLASH_COLUMNS = ["field_1", "value_1", "field_2", "value_2"]
 
 
 class ClashModel(NamedTuple):
-    """SQL for the value or range that stands for each field, and the pairs that clash, with their ``bits``."""
+    """What was learned from some records.
+
+    Attributes:
+        values: SQL for the value or range that stands for each field.
+        clashes: The pairs of values that clash, with their ``bits``.
+        coded: The cells of the ``records``, which are kept so that ranking those need not compute them again.
+    """
 
     values: Mapping[str, str]
     clashes: DataFrame
+    records: DataFrame
+    coded: DataFrame
 
 
 def _as_number(name: str) -> str:
@@ -125,7 +133,7 @@ def learn_clashes(records: DataFrame, fields: Sequence[str]) -> ClashModel:
     usual = materialize(usual.selectExpr("code", "field", "value", "plausibility AS usual"))
 
     together = _pairs(coded).groupBy("code_1", "code_2").agg(F.count("*").alias("records"))
-    both_ways = materialize(together.selectExpr("*", "stack(2, code_1, code_2, code_2, code_1) AS (given, code)"))
+    both_ways = materialize(together).selectExpr("*", "stack(2, code_1, code_2, code_2, code_1) AS (given, code)")
     described = materialize(lookup(both_ways, usual.drop("value"), ["code"], spread_by=["given"]))
     clashes = materialize(
         _with_plausibility(described, ["given", "field"], at_most=2**-MIN_CLASH_BITS)
@@ -136,7 +144,7 @@ def learn_clashes(records: DataFrame, fields: Sequence[str]) -> ClashModel:
     for side, other in ((1, 2), (2, 1)):
         names = usual.drop("usual").toDF(f"code_{side}", f"field_{side}", f"value_{side}")
         clashes = lookup(clashes, names, [f"code_{side}"], spread_by=[f"code_{other}"])
-    return ClashModel(values, materialize(clashes))
+    return ClashModel(values, materialize(clashes), records, coded)
 
 
 def rank_records(records: DataFrame, model: ClashModel) -> DataFrame:
@@ -145,7 +153,7 @@ def rank_records(records: DataFrame, model: ClashModel) -> DataFrame:
     Equal scores are ranked by ``clash_count`` and then by id.
     """
     pair = ["code_1", "code_2"]
-    held = _pairs(_coded(records, model.values))
+    held = _pairs(model.coded if records is model.records else _coded(records, model.values))
     found = lookup(held, model.clashes.select(*pair, "bits"), pair, spread_by=[RECORD_ID])
     worst = found.groupBy(RECORD_ID).agg(F.max(F.struct("bits", *pair)).alias("top"), F.count("*").alias("clash_count"))
     worst = materialize(worst.selectExpr(RECORD_ID, "top.bits AS score", "clash_count", "top.code_1", "top.code_2"))

@@ -69,6 +69,14 @@ def test_clashes_rank_first_among_many_categories_rare_values_and_measurements(s
     assert rows(first, "molecular_id", "field_1", "field_2") == bag(*[(pair[0], *sorted(pair)) for pair in planted])
 
 
+def test_a_model_scores_records_that_it_has_not_learned_from(spark):
+    schema = "molecular_id, material, kit"
+    usual = [(f"M{n}", *pair) for n, pair in enumerate([("dna", "kit_d"), ("rna", "kit_r")] * 200)]
+    model = learn_clashes(table(spark, schema, *usual, ("odd", "dna", "kit_r")), ["material", "kit"])
+    ranking = rank_records(table(spark, schema, ("fine", "dna", "kit_d"), ("wrong", "dna", "kit_r")), model)
+    assert rows(ranking, "molecular_id", "unusual_rank", "clash_count") == bag(("wrong", 1, 1), ("fine", 2, 0))
+
+
 def test_records_without_common_values_all_score_zero(spark):
     frame = table(spark, "molecular_id, note", ("M1", "a"), ("M2", None))
     assert rows(rank_records(frame, learn_clashes(frame, ["note"])), "score", "field_1") == bag(
@@ -93,6 +101,17 @@ def test_second_enrolments_are_linked_but_a_crowd_of_placeholders_is_not(spark):
     assert min(found.rates, key=lambda rate: rate.strangers).field_name == "survival_days"
 
 
+def test_a_pair_is_found_among_lookalikes_that_share_all_its_blocks(spark):
+    # These patients are made up for the test. Four agree on their rare values, and only B and C on the common ones.
+    chance = random.Random(3)
+    fields = [f"rare_{n}" for n in range(6)] + [f"common_{n}" for n in range(12)]
+    people = {f"S{n}": [f"r{n}"] * 6 + chance.choices("xyz", k=12) for n in range(300)}
+    people |= {subject: ["shared"] * 6 + [common] * 12 for subject, common in zip("ABCD", "xyyz", strict=True)}
+    records = [(f"{key}.{n}", key, f"B{key}.{n}", *values) for key, values in people.items() for n in range(2)]
+    frame = table(spark, ", ".join(["molecular_id", "subject_id", "biospecimen_id", *fields]), *records)
+    assert rows(link_subjects(frame, fields).links, "subject_id", "duplicate_of") == bag(("C", "B"))
+
+
 @pytest.mark.parametrize("size", [1_500, 15_000])
 def test_noisy_twins_are_found_with_the_same_precision_and_recall_at_any_size(spark, size):
     # These patients are made up for the test. Each field has this many equally likely values.
