@@ -5,7 +5,8 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 from typing import get_type_hints
 
 from pyspark.sql import DataFrame
@@ -28,7 +29,20 @@ from curarium.runtime.session import build_session
 from curarium.sources.tables import DataDir
 from curarium.sources.versions import latest_version, publish
 
-AREAS = (
+Job = Callable[..., DataFrame]
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions that some modules define, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_in(
     loading,
     extracts,
     consistency,
@@ -42,12 +56,6 @@ AREAS = (
     suggestions,
     streams,
 )
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for area in AREAS
-    for name, job in vars(area).items()
-    if inspect.isfunction(job) and job.__module__ == area.__name__ and not name.startswith("_")
-}
 
 _OPTION_STYLES = {
     bool: {"action": "store_true"},
@@ -58,7 +66,7 @@ _OPTION_STYLES = {
 }
 
 
-def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
     types = get_type_hints(job)
     _, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
@@ -73,24 +81,25 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame])
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of it to print (default: 20)")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
-    parser = argparse.ArgumentParser(prog="curarium", description="Curate a dataset registry and its files on Spark.")
+def build_parser(jobs: Mapping[str, Job] = JOBS, program: str = "curarium") -> argparse.ArgumentParser:
+    """A parser with a subcommand for each job."""
+    parser = argparse.ArgumentParser(prog=program, description="Run a data curation job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
-        _add_options(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
+        summary = description.splitlines()[0].replace("%", "%%")
+        _add_options(commands.add_parser(name, help=summary, description=description), job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS, program: str = "curarium") -> int:
     """Run one job. Returns 1, after printing the reason, if it refuses its input."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs, program).parse_args(argv))
     name, result_dir, shown_rows = (options.pop(key) for key in ("job", "result_dir", "show"))
     try:
-        result = JOBS[name](build_session(f"curarium {name}"), **options)
+        result = jobs[name](build_session(f"{program} {name}"), **options)
     except (ValueError, FileNotFoundError) as refusal:
-        print(f"curarium {name}: {refusal}", file=sys.stderr)
+        print(f"{program} {name}: {refusal}", file=sys.stderr)
         return 1
     if result_dir:
         result = publish(result, result_dir, name)

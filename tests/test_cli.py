@@ -27,6 +27,13 @@ def test_a_report_can_be_published_and_shown(spark, sample_dir, tmp_path, capsys
     assert not version.read("unused_annotations").isEmpty()
 
 
+def test_help_shows_a_percent_sign_as_it_is():
+    def job(spark):
+        """Keep 80% of all rows."""
+
+    assert "Keep 80% of all rows." in cli.build_parser({**cli.JOBS, "job": job}).format_help()
+
+
 def test_refused_input_ends_with_a_message(sample_dir, tmp_path, capsys):
     folders = ["--data-dir", str(sample_dir), "--out-dir", str(tmp_path)]
     assert cli.main(["record_conflicts", *folders, "--level", "study"]) == 1
