@@ -13,5 +13,6 @@
 ``fingerprints``        Closed-syncmer fingerprints and the passages that two documents share
 ======================  ==========================================================================
 
-:mod:`curarium.llm.queries` applies them to the tables of a data folder.
+:mod:`curarium.llm.queries` applies them to the tables of a data folder, and
+``python -m curarium.llm`` runs those reports.
 """
