@@ -6,7 +6,8 @@ away when they differ. The model needs no labels: two specimens of one subject s
 person's annotations agree, and value frequencies say how often strangers' do.
 
 What is compared is a profile: a subject's annotations, together with those of one of its specimens. A
-second enrolment may bring a new specimen or register the same one again, and both are weighed.
+second enrolment may bring a new specimen or register the same one again, and both are weighed. Equal
+profiles are weighed once, however many subjects hold them.
 """
 
 from __future__ import annotations
@@ -26,7 +27,9 @@ from curarium.functions.sql import literal
 from curarium.model import EXTERNAL_SPECIMEN_ID, RECORD_ID, SPECIMEN, SPECIMEN_ID, SUBJECT, SUBJECT_ID
 from curarium.operators.columns import to_cells
 from curarium.runtime.scratch import materialize
-from curarium.scaling.skew import lookup
+from curarium.runtime.session import shuffle_partitions
+from curarium.scaling.graphs import find_roots
+from curarium.scaling.skew import latest_by, lookup, tiled_join
 
 PERSON_FIELDS = SUBJECT.summary_fields
 SPECIMEN_FIELDS = (*SPECIMEN.summary_fields, EXTERNAL_SPECIMEN_ID)
@@ -40,6 +43,10 @@ SAME_SPECIMEN = 0.25
 OMISSIONS = [omitted for size in range(3) for omitted in combinations(range(5), size)]
 # A block takes on values until a stranger is in it only once in 2 to this power.
 BLOCK_MARGIN_BITS = 3
+# Sums of bits that are this close differ only by rounding.
+ROUNDING_BITS = 1e-9
+# A person described by nothing but these words is not described, so sharing them is no evidence.
+PLACEHOLDERS = ("unknown", "n/a", "na", "none", "null", "missing", "not reported", "not available", "tbd", "?", "-")
 RATES_SCHEMA = "field_name string, same_person double, strangers double, subjects bigint"
 
 
@@ -76,7 +83,8 @@ def link_subjects(
 ) -> Linkage:
     """Link each subject to the one with a lesser id that is most probably the same person, if any.
 
-    The larger the registry, the more strangers look alike, and the more evidence a link needs.
+    The larger the registry, the more strangers look alike, and the more evidence a link needs. Different
+    people who match a subject equally well share the probability; the enrolments of one person count once.
 
     Args:
         person_fields: The annotations of a person, any number of them. Those that the records lack are skipped.
@@ -95,17 +103,18 @@ def link_subjects(
     holder_count = F.count_distinct(SUBJECT_ID).alias("holders")
     holders = materialize(traits.groupBy("field_name", "field_value").agg(holder_count))
     rates = _learn_rates(by_specimen, holders, [*person, *specimen])
-    profiles = materialize(_profiles(traits, holders, rates))
-
-    subjects = max(profiles.select(SUBJECT_ID).distinct().count(), 1)
-    members = _block_members(profiles, person, log2(subjects) + BLOCK_MARGIN_BITS)
-    pairs = materialize(_with_traits(_candidates(members, min_probability), profiles))
-    score = partial(_score, pairs, rates[: len(person)], rates[len(person) :], log2(2 * duplicate_rate / subjects))
+    held = materialize(_profiles(traits, holders, rates))
+    membership, profiles = held.select(SUBJECT_ID, "profile").distinct(), materialize(_distinct_profiles(held))
+
+    subjects = max(held.select(SUBJECT_ID).distinct().count(), 1)
+    prior_bits = log2(2 * duplicate_rate / subjects)
+    link_bits = log2(min_probability / (1 - min_probability)) - prior_bits - ROUNDING_BITS
+    members = _block_members(profiles, person, log2(subjects) + BLOCK_MARGIN_BITS, link_bits)
+    pairs = materialize(_with_traits(_candidates(members, profiles, [*person, *specimen], link_bits), profiles))
+    score = partial(_score, pairs, rates[: len(person)], rates[len(person) :], prior_bits)
     scored = score(_retyped_agreement(score(RETYPED_AGREEMENT), person))
-    details = scored.drop(SUBJECT_ID).columns
-    best = F.min_by(F.struct(*details), F.struct(-F.col("probability"), *details))
-    links = scored.filter(F.col("probability") >= min_probability).groupBy(SUBJECT_ID).agg(best.alias("best"))
-    return Linkage(links.select(SUBJECT_ID, "best.*"), rates)
+    is_probable = F.col("probability") >= min_probability
+    return Linkage(_best_partners(materialize(scored.filter(is_probable)), membership).filter(is_probable), rates)
 
 
 def _votes(records: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -140,73 +149,108 @@ def _learn_rates(by_specimen: DataFrame, holders: DataFrame, fields: Sequence[st
 
 
 def _profiles(traits: DataFrame, holders: DataFrame, rates: Sequence[FieldRates]) -> DataFrame:
-    """Each subject's profiles, whose ``traits`` map fields to a ``value`` and its rarity in ``bits``."""
+    """Each subject's profiles, whose ``traits`` map fields to a ``value`` and its rarity in ``bits``.
+
+    ``profile`` is a digest of the traits, so it is the same for all who hold equal ones.
+    """
     totals = ", ".join(f"{literal(rate.field_name)}, {rate.subjects}D" for rate in rates)
     rarity = holders.selectExpr("field_name", "field_value", f"log2(map({totals})[field_name] / holders) AS bits")
     weighed = lookup(traits, rarity, ["field_name", "field_value"], spread_by=[SUBJECT_ID, SPECIMEN_ID])
     # A subject or specimen has one entry per field at most.
-    entries = F.expr("collect_list(struct(field_name, struct(bits, field_name, field_value AS value))) AS entries")
-    parts = materialize(weighed.groupBy(SUBJECT_ID, SPECIMEN_ID).agg(entries))
+    entries = F.expr("collect_list(struct(field_name, struct(bits, field_name, field_value AS value) AS trait))")
+    parts = materialize(weighed.groupBy(SUBJECT_ID, SPECIMEN_ID).agg(entries.alias("entries")))
     people = parts.filter(F.isnull(SPECIMEN_ID)).select(SUBJECT_ID, F.col("entries").alias("personal"))
     specimens = parts.dropna(subset=[SPECIMEN_ID])
     without_specimen = people.join(specimens.select(SUBJECT_ID).distinct(), SUBJECT_ID, "left_anti")
     joined = lookup(specimens, people, [SUBJECT_ID], "left", spread_by=[SPECIMEN_ID])
-    return joined.unionByName(without_specimen, allowMissingColumns=True).selectExpr(
-        SUBJECT_ID,
-        f"coalesce({SPECIMEN_ID}, '') AS profile",
-        "map_from_entries(flatten(array_compact(array(entries, personal)))) AS traits",
-    )
+    is_placeholder = f"array_contains({sql.array(map(literal, PLACEHOLDERS), 'string')}, entry.trait.value)"
+    is_blank = f"coalesce(forall(personal, entry -> {is_placeholder}), true) AS is_blank"
+    telling = f"filter(flatten(array_compact(array(entries, personal))), entry -> NOT (is_blank AND {is_placeholder}))"
+    described = joined.unionByName(without_specimen, allowMissingColumns=True).selectExpr("*", is_blank)
+    profiles = described.selectExpr(SUBJECT_ID, f"map_from_entries(sort_array({telling})) AS traits")
+    return profiles.withColumn("profile", F.unhex(F.sha2(F.to_json("traits"), 256)))
 
 
-def _block_members(profiles: DataFrame, person: Sequence[str], block_bits: float) -> DataFrame:
-    """The subjects in each ``block``, with one ``profile`` each.
+def _distinct_profiles(held: DataFrame) -> DataFrame:
+    """Each profile once, with the least and the greatest id of the subjects who hold it."""
+    first, last = F.min(SUBJECT_ID).alias("first_holder"), F.max(SUBJECT_ID).alias("last_holder")
+    return held.groupBy("profile").agg(F.first("traits").alias("traits"), first, last)
+
+
+def _block_members(profiles: DataFrame, person: Sequence[str], block_bits: float, link_bits: float) -> DataFrame:
+    """The profiles in each ``block`` that more than one subject is in.
 
     A block is the rarest values of a profile, or of just its person, as many as make it selective at this
-    size of registry.
+    size of registry. If they run out first, it is split on each further value, except for the commonest
+    ones that together leave it short of ``link_bits``. Two members that could be linked agree on more than
+    those, so they meet again in one of its parts.
     """
     omissions = sql.array(sql.array(map(str, omitted), "int") for omitted in OMISSIONS)
-    block = f"""aggregate(
+    stem = f"""aggregate(
         filter(rarest, (trait, place) -> NOT array_contains(omitted, place)),
-        struct(0D AS bits, 0L AS key),
-        (block, trait) -> IF(block.bits >= {block_bits}D, block,
-            struct(block.bits + trait.bits AS bits, xxhash64(block.key, trait.field_name, trait.value) AS key)))"""
-    by_rarity = F.sort_array(F.map_values("traits"), asc=False)
-    of_person = F.filter(by_rarity, lambda trait: trait["field_name"].isin(person))
-    ordered = profiles.select(SUBJECT_ID, "profile", F.explode(F.array(by_rarity, of_person)).alias("rarest"))
-    keyed = ordered.selectExpr("*", f"explode({omissions}) AS omitted").withColumn("block", F.expr(f"{block}.key"))
-    return materialize(keyed.groupBy("block", SUBJECT_ID).agg(F.min("profile").alias("profile")))
-
-
-def _candidates(members: DataFrame, min_probability: float) -> DataFrame:
-    """Every pair of profiles that shares a block and could be linked, with the ``lookalikes`` in its smallest block.
-
-    A pair's probability is at most 1 in its lookalikes. Blocks with more of them than ``min_probability``
-    allows thus hold no link, and are only counted. The others are small, so the work stays linear.
+        struct(0D AS bits, 0L AS key, CAST(array() AS array<string>) AS fields),
+        (block, trait) -> IF(block.bits >= {block_bits}D, block, struct(
+            block.bits + trait.bits AS bits,
+            xxhash64(block.key, trait.field_name, trait.value) AS key,
+            array_append(block.fields, trait.field_name) AS fields)))"""
+    parts = f"""aggregate(
+        filter(reverse(by_rarity), trait -> NOT array_contains(stem.fields, trait.field_name)),
+        struct(stem.bits AS bits, CAST(array() AS array<bigint>) AS keys),
+        (split, trait) -> struct(
+            split.bits + trait.bits AS bits,
+            IF(split.bits + trait.bits < {link_bits}D, split.keys,
+                array_append(split.keys, xxhash64(stem.key, trait.field_name, trait.value))) AS keys))"""
+    blocks = f"IF(stem.bits >= {min(block_bits, link_bits)}D, array(stem.key), {parts}.keys)"
+    of_person = F.filter("by_rarity", lambda trait: trait["field_name"].isin(person))
+    # Profiles take little room for the work that they make, so a scan alone would leave it to few tasks.
+    spread = profiles.repartition(shuffle_partitions(profiles.sparkSession), "profile")
+    ordered = spread.withColumn("by_rarity", F.sort_array(F.map_values("traits"), asc=False))
+    ordered = ordered.withColumn("rarest", F.explode(F.array("by_rarity", of_person)))
+    stems = ordered.selectExpr("*", f"explode({omissions}) AS omitted").withColumn("stem", F.expr(stem))
+    keyed = stems.selectExpr(f"explode({blocks}) AS block", "profile", "first_holder", "last_holder")
+    members = materialize(keyed.distinct())
+    ranges = members.groupBy("block").agg(F.min("first_holder").alias("earliest"), F.max("last_holder").alias("latest"))
+    return lookup(members, materialize(ranges.filter("earliest < latest")), ["block"], spread_by=["profile"])
+
+
+def _candidates(members: DataFrame, profiles: DataFrame, fields: Sequence[str], link_bits: float) -> DataFrame:
+    """Every ``profile`` with each ``other_profile`` of a lesser subject that shares a block and could be linked.
+
+    Blocks of any size are paired, the large ones in tiles. A pair's evidence is at most the bits of the values
+    that it agrees on. With fewer than ``link_bits`` of those, it is neither a link nor as good as one.
     """
-    sizes = members.groupBy("block").agg(F.expr("count(*) - 1 AS lookalikes"))
-    telling = materialize(sizes.filter(F.col("lookalikes").between(1, 1 / min_probability)))
-    in_order = F.sort_array(F.collect_list(F.struct(SUBJECT_ID, "profile"))).alias("members")
-    blocks = lookup(members, telling, ["block"], spread_by=[SUBJECT_ID]).groupBy("block", "lookalikes").agg(in_order)
-    later = blocks.selectExpr("*", "posexplode(members) AS (place, later)")
-    pairs = later.selectExpr("later", "explode(slice(members, 1, place)) AS earlier", "lookalikes")
-    fewest = pairs.groupBy("later", "earlier").agg(F.min("lookalikes").alias("lookalikes"))
-    flat = fewest.select("later.*", "earlier.*", "lookalikes")
-    return materialize(flat.toDF(SUBJECT_ID, "profile", "duplicate_of", "other_profile", "lookalikes"))
+    traits = [f"traits[{literal(name)}]" for name in fields]
+    codes = sql.array((f"xxhash64({trait}.value)" for trait in traits), "bigint")
+    bits = sql.array((f"coalesce({trait}.bits, 0D)" for trait in traits), "double")
+    coded = profiles.selectExpr("profile", f"{codes} AS codes", f"{bits} AS bits")
+    members = materialize(lookup(members, coded, ["profile"], spread_by=["block"]))
+    later = members.filter("last_holder > earliest").select("block", "profile", "last_holder", "codes", "bits")
+    earlier = members.filter("first_holder < latest").selectExpr(
+        "block", "profile AS other_profile", "first_holder", "codes AS other_codes"
+    )
+    agreed = " + ".join(f"IF(codes[{n}] = other_codes[{n}], bits[{n}], 0D)" for n in range(len(fields)))
+    pairs = tiled_join(later, earlier, ["block"]).filter(f"first_holder < last_holder AND {agreed} >= {link_bits}D")
+    return materialize(pairs.select("profile", "other_profile").distinct())
 
 
 def _with_traits(candidates: DataFrame, profiles: DataFrame) -> DataFrame:
-    own, other = [SUBJECT_ID, "profile"], ["duplicate_of", "other_profile"]
-    pairs = lookup(candidates, profiles, own, spread_by=other)
-    return lookup(pairs, profiles.toDF(*other, "other_traits"), other, spread_by=own, keys_like=candidates)
+    own, other = ["profile"], ["other_profile"]
+    partners = profiles.selectExpr("profile AS other_profile", "traits AS other_traits", "first_holder AS duplicate_of")
+    pairs = lookup(candidates, profiles.drop("first_holder"), own, spread_by=other)
+    return lookup(pairs, partners, other, spread_by=own, keys_like=candidates)
 
 
 def _retyped_agreement(scored: DataFrame, person: Sequence[str]) -> float:
-    """One step of expectation maximization: how often a person's fields agree, each pair weighed by its probability."""
+    """One step of expectation maximization: how often a person's fields agree, each pair weighed by its probability.
+
+    A subject repeats one person at most, so its best pair stands for it, and a crowd cannot outvote the rest.
+    """
+    best = latest_by(scored, ["last_holder"], ["evidence_bits", "profile", "agreeing_fields", "differing_fields"])
     agreeing, differing = (
         F.sum(F.col("probability") * F.size(F.array_intersect(F.split(name, ","), text_array(person))))
         for name in ("agreeing_fields", "differing_fields")
     )
-    same, different = (count or 0 for count in scored.agg(agreeing, differing).first())
+    same, different = (count or 0 for count in best.agg(agreeing, differing).first())
     # The first guess counts for as many fields as hold one difference.
     return 1 - (different + 1) / (same + different + 1 / (1 - RETYPED_AGREEMENT))
 
@@ -214,7 +258,7 @@ def _retyped_agreement(scored: DataFrame, person: Sequence[str]) -> float:
 def _score(
     pairs: DataFrame, person: Sequence[FieldRates], specimen: Sequence[FieldRates], prior_bits: float, retyped: float
 ) -> DataFrame:
-    """Weigh each pair on all fields. Subjects that match equally well share the probability between them."""
+    """Weigh each pair on all fields. Its ``probability`` holds if no other person matches as well."""
 
     def total(rates: Sequence[FieldRates], same_fact: bool = False) -> str:
         bits = (rate.evidence(retyped if same_fact else min(rate.same_person, retyped)) for rate in rates)
@@ -230,10 +274,32 @@ def _score(
     if_strangers = f"1 + {2**prior_bits}D * {if_same}"
     evidence = f"{total(person)} + log2(({if_one_person}) / ({if_strangers}))"
     return pairs.withColumn("evidence_bits", F.expr(evidence)).selectExpr(
-        SUBJECT_ID,
+        "profile",
+        "last_holder",
         "duplicate_of",
-        f"1 / (lookalikes + pow(2, -evidence_bits - ({prior_bits}D))) AS probability",
+        f"1 / (1 + pow(2, -evidence_bits - ({prior_bits}D))) AS probability",
         "evidence_bits",
         f"{fields_where('=')} AS agreeing_fields",
         f"{fields_where('!=')} AS differing_fields",
     )
+
+
+def _best_partners(scored: DataFrame, membership: DataFrame) -> DataFrame:
+    """Each subject's best partner with a lesser id, the probability shared among the people who match as well.
+
+    Of such partners the one with the least id is named. Those whose own best partners lead back to the same
+    first enrolment are one person.
+    """
+    details = scored.drop("profile", "last_holder").columns
+    offers = tiled_join(materialize(membership), scored, ["profile"]).filter(f"duplicate_of < {SUBJECT_ID}")
+    offers = materialize(offers.select(SUBJECT_ID, *details))
+    most = offers.groupBy(SUBJECT_ID).agg(F.max("evidence_bits").alias("most_bits"))
+    compared = lookup(offers, most, [SUBJECT_ID], spread_by=details)
+    tied = materialize(compared.filter(F.col("evidence_bits") >= F.col("most_bits") - ROUNDING_BITS))
+    best = tied.groupBy(SUBJECT_ID).agg(F.min(F.struct(*details)).alias("best")).select(SUBJECT_ID, "best.*")
+    roots = find_roots(best.select(SUBJECT_ID, "duplicate_of").toDF("node", "parent"))
+    firsts = roots.selectExpr("node AS duplicate_of", "root")
+    rooted = lookup(tied, firsts, ["duplicate_of"], "left", spread_by=[SUBJECT_ID])
+    people = rooted.groupBy(SUBJECT_ID).agg(F.count_distinct(F.coalesce("root", "duplicate_of")).alias("people"))
+    shared = F.expr("probability / (1 + (people - 1) * probability)")
+    return best.join(people, SUBJECT_ID).withColumn("probability", shared).drop("people")

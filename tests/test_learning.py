@@ -5,6 +5,7 @@ import pytest
 from curarium.learning.labels import ASSAY_TYPE, classify, held_out_accuracy, train_classifier
 from curarium.learning.linkage import PERSON_FIELDS, SPECIMEN_FIELDS, link_subjects
 from curarium.learning.unusual import learn_clashes, rank_records
+from curarium.scaling import skew
 from tests.support import bag, rows, table
 
 
@@ -112,6 +113,37 @@ def test_a_pair_is_found_among_lookalikes_that_share_all_its_blocks(spark):
     assert rows(link_subjects(frame, fields).links, "subject_id", "duplicate_of") == bag(("C", "B"))
 
 
+def links_among_strangers(spark, people):
+    # These patients are made up for the test. Each has six rare values and twelve common ones.
+    chance = random.Random(3)
+    fields = [f"rare_{n}" for n in range(6)] + [f"common_{n}" for n in range(12)]
+    people = people | {f"S{n}": [f"r{n}"] * 6 + chance.choices("uvwxyz", k=12) for n in range(600)}
+    records = [(f"{key}.{n}", key, f"B{key}.{n}", *values) for key, values in people.items() for n in range(2)]
+    frame = table(spark, ", ".join(["molecular_id", "subject_id", "biospecimen_id", *fields]), *records)
+    return link_subjects(frame, fields).links
+
+
+def test_blocks_of_any_size_give_their_links(shuffling, monkeypatch):
+    # These patients are made up for the test: one enrolled 40 times, one six times with a typo each, and one
+    # twice beside four strangers who have the same rare values. Eight others have only placeholders.
+    monkeypatch.setattr(skew, "TILE_ROWS", 3)
+    people = {f"E{n:02d}": ["often"] * 6 + [*"uvwxyz"] * 2 for n in range(40)}
+    people |= {f"T{n}": ["typo" if k == n else "retyped" for k in range(6)] + [*"zyxwvu"] * 2 for n in range(6)}
+    people |= {f"L{n}": ["shared"] * 6 + [common] * 12 for n, common in enumerate("uvyywx")}
+    people |= {f"P{n}": ["Unknown"] * 18 for n in range(8)}
+    expected = [*[(f"E{n:02d}", "E00") for n in range(1, 40)], *[(f"T{n}", "T0") for n in range(1, 6)], ("L3", "L2")]
+    links = links_among_strangers(shuffling, people).selectExpr("subject_id", "duplicate_of", "probability > 0.99")
+    assert rows(links) == bag(*[(*link, True) for link in expected])
+
+
+def test_only_people_who_match_as_well_share_the_probability(spark):
+    # These patients are made up for the test. D matches A and B equally, and C less well.
+    people = {subject: ["shared"] * 4 + [subject] * 2 + [common] * 12 for subject, common in ("Ax", "By")}
+    people |= {"C": ["shared"] * 3 + ["C"] * 3 + ["z"] * 12, "D": ["shared"] * 4 + [None] * 14}
+    (link,) = links_among_strangers(spark, people).collect()
+    assert (link.subject_id, link.duplicate_of, link.probability) == ("D", "A", pytest.approx(0.5, abs=0.01))
+
+
 @pytest.mark.parametrize("size", [1_500, 15_000])
 def test_noisy_twins_are_found_with_the_same_precision_and_recall_at_any_size(spark, size):
     # These patients are made up for the test. Each field has this many equally likely values.
