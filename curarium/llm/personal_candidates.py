@@ -22,7 +22,7 @@ _AT, _DOT = r"(?: ?[\[(]at[\])] ?| at | @ )", r"(?: ?[\[(]dot[\])] ?| dot |\.)"
 # Loose patterns that would rather propose too much, with the strings that a text needs to be worth searching.
 _SPELLED_EMAIL = (
     rf"(?<![\w.%+-])[\w.%+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)++",
-    ("[at]", "(at)", " @ ", " dot ", "[dot]", "(dot)"),
+    ("[at]", "(at)", "[at)", "(at]", " at ", " @ "),
 )
 _NUMERIC_PATTERNS = (
     ("ip", r"(?<![0-9])[0-9]{1,3}+(?:(?:\.|\[\.\])[0-9]{1,3}+){3}(?![0-9])", ()),

@@ -1,14 +1,18 @@
 """Every address and number here is made up for the tests."""
 
 import re
+from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from curarium.llm import personal_candidates
 from curarium.llm.boosting import BoostedTrees
 from curarium.llm.personal_data import find_personal_data, redact_personal_data, train_span_model
 from curarium.llm.personal_examples import made_up_examples
 from curarium.llm.queries import personal_data_findings
+from curarium.llm.spans import find_matches
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, PYTHON_NODES, corpus, jumbles
 from tests.support import bag, plan_of, rows, table
@@ -40,6 +44,19 @@ def test_base_spans_are_those_of_the_plain_patterns(spark, tmp_path):
     assert not re.search(f"{PYTHON_NODES}|Exchange", plan_of(findings))
 
 
+def test_the_prefilter_loses_no_spelling_of_an_address(spark, monkeypatch):
+    def spellings(word):
+        return [f" {word} ", *(f"{gap}{a}{word}{b}{gap}" for gap, a, b in product(["", " "], "[(", "])"))]
+
+    texts = [f"write to kim{at}lab{dot}org" for at in [*spellings("at"), " @ "] for dot in [*spellings("dot"), "."]]
+    filtered = personal_candidates.candidate_spans(F.col("text"))
+    monkeypatch.setattr(personal_candidates, "find_matches", lambda *given: find_matches(*given[:3]))
+    unfiltered = personal_candidates.candidate_spans(F.col("text"))
+    for text, found, expected in corpus(spark, texts).select("text", filtered, unfiltered).collect():
+        assert found == expected, text
+        assert [(span.kind, span.start, span.end) for span in found] == [("email", 9, len(text))]
+
+
 def test_long_runs_neither_overflow_the_stack_nor_take_quadratic_time(spark, model):
     texts = ["a" * 300_000 + " @", "7" * 300_000, "a@b" + ".c" * 100_000, "+1" + " " * 300_000, "a dot " * 50_000]
     found = find_personal_data(corpus(spark, texts), model).selectExpr("doc_id", "inline(personal_data)")
