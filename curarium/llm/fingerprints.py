@@ -101,19 +101,32 @@ def align_pairs(pairs: DataFrame, syncmers: Syncmers = Syncmers(), min_anchors:
     """Where the documents of ``(left_id, right_id, left_anchors, right_anchors)`` run in parallel.
 
     Anchors that both have at the same distance from each other make one match. Returns the ids with
-    ``left_start``, ``right_start``, ``n_words`` and ``n_anchors``, positions as in the anchors. An
-    anchor that recurs in a document is matched at its first occurrence, so the work stays linear.
+    ``left_start``, ``right_start``, ``n_words`` and ``n_anchors``, positions as in the anchors.
+
+    Every occurrence of an anchor is matched with every one in the other document. Evenly spaced
+    occurrences are matched a run at a time, so a word or line repeated over and over takes linear work.
     """
     ids = ["left_id", "right_id"]
+
+    def runs(positions: str) -> Column:
+        firsts, lasts = (
+            f"filter({positions}, (at, n) -> NOT get({positions}, n {sign} 1) <=> at {sign} stride)" for sign in "-+"
+        )
+        return F.expr(f"explode(zip_with({firsts}, {lasts}, (low, high) -> named_struct('low', low, 'high', high)))")
+
     sides = pairs.select(*ids, F.posexplode(F.array("left_anchors", "right_anchors")).alias("side", "anchors"))
-    here, there = (F.min(F.when(F.col("side") == side, F.col("position"))) for side in (0, 1))
+    lefts, rights = (F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("position")))) for side in (0, 1))
     anchors = sides.select(*ids, "side", F.inline("anchors")).groupBy(*ids, "hash")
-    shared = anchors.agg(here.alias("here"), there.alias("there")).dropna(subset=["here", "there"])
-    matches = shared.groupBy(*ids, (F.col("there") - F.col("here")).alias("shift"))
+    least_gap = F.expr("coalesce(array_min(transform(lefts, (at, n) -> at - get(lefts, n - 1))), 1)")
+    placed = anchors.agg(lefts.alias("lefts"), rights.alias("rights")).withColumn("stride", least_gap)
+    shared = placed.withColumn("here", runs("lefts")).withColumn("there", runs("rights"))
+    shifts = F.expr("explode(sequence(there.low - here.high, there.high - here.low, stride))")
+    first, last = F.expr("greatest(here.low, there.low - shift)"), F.expr("least(here.high, there.high - shift)")
+    matches = shared.withColumn("shift", shifts).groupBy(*ids, "shift")
     measured = matches.agg(
-        F.min("here").alias("left_start"),
-        F.min("there").alias("right_start"),
-        (F.max("here") - F.min("here") + syncmers.k).alias("n_words"),
-        F.count("*").alias("n_anchors"),
+        F.min(first).alias("left_start"),
+        F.min(first + F.col("shift")).alias("right_start"),
+        (F.max(last) - F.min(first) + syncmers.k).alias("n_words"),
+        F.sum(((last - first) / F.col("stride")).cast("bigint") + 1).alias("n_anchors"),
     )
     return measured.filter(F.col("n_anchors") >= min_anchors).drop("shift")

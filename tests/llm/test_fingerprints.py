@@ -1,5 +1,6 @@
 import re
-from itertools import pairwise
+from collections import defaultdict
+from itertools import pairwise, product
 from random import Random
 
 import pytest
@@ -76,6 +77,36 @@ def test_a_moved_passage_is_located_in_both_documents(spark):
     assert 20 <= match.left_start <= 25 and 115 <= match.left_start + match.n_words <= 120
 
 
+def anchored_pairs(spark, *pairs):
+    texts = table(spark, "id int, a, b", *[(n, *map(" ".join, pair)) for n, pair in enumerate(pairs)])
+    anchors = [Syncmers().anchors(F.col(name)) for name in "ab"]
+    return texts.select("id", "id", *anchors).toDF("left_id", "right_id", "left_anchors", "right_anchors")
+
+
+def test_every_place_of_a_repeated_passage_is_matched_with_every_other(spark):
+    chance = Random(4)
+    passage = words(chance, 60)
+
+    def repeated(times):
+        return [word for _ in range(times) for word in words(chance, chance.randrange(20, 90)) + passage]
+
+    texts = [(repeated(a), repeated(b)) for a, b in [(1, 2), (2, 1), (3, 3)]]
+    texts += [(passage * 3 + ["x"] * 40 + passage, ["x"] * 25 + passage[:30] * 4 + passage * 2), ([], passage)]
+    pairs, places = anchored_pairs(spark, *texts), defaultdict(list)
+    for pair in pairs.collect():
+        for here, there in product(pair.left_anchors, pair.right_anchors):
+            if here.hash == there.hash:
+                places[pair.left_id, there.position - here.position].append(here.position)
+    matches = [(n, n, at[0], at[0] + shift, at[-1] - at[0] + 8, len(at)) for (n, shift), at in places.items()]
+    assert rows(align_pairs(pairs)) == bag(*[match for match in matches if match[-1] >= 2])
+
+
+def test_one_word_repeated_is_aligned_at_every_shift_in_linear_time(spark):
+    kmers = 100_000
+    text = ["x"] * (kmers + 7)
+    assert align_pairs(anchored_pairs(spark, (text, text)), min_anchors=1).count() == 2 * kmers - 1
+
+
 def test_repeats_clashing_columns_and_no_rows(spark):
     printed = fingerprint_documents(table(spark, "text, anchors, fingerprint", *[("a b", "x", "y")] * 2))
     assert rows(
