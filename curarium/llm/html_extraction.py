@@ -102,17 +102,34 @@ class ScoredPage:
         return [block for block in self.blocks if block.element in inside and not block.element.is_byline]
 
     def at(self, winners: Sequence[int]) -> list[Element]:
-        """The containers on the first winning path that this page has. Of siblings without a class, only the best."""
+        """The containers on the first winning path that this page has. Of those without a class, all with prose."""
         for path_id in winners:
             found = [element for element in self.elements[1:] if self.path_ids[element] == path_id]
             # An empty container counts if it is named as the content: such a page has no article.
             found = [one for one in found if one in self.scores or (one.says_content and not one.furniture)]
             if found and found[0].step == found[0].tag:
-                return [max(found, key=lambda element: self.scores.get(element, 0))]
+                return self._with_prose(found) if len(found) > 1 else found
             if found:
                 return found
         return []
 
+    def _with_prose(self, parts: Sequence[Element]) -> list[Element]:
+        """The best of the containers on one path, and all others that are not furniture or mostly links, in order."""
+        part_of = {part: part for part in parts}
+        for element in self.elements:
+            if element.parent in part_of:
+                part_of[element] = part_of[element.parent]
+        prose = Counter()
+        for text, _, linked, element in self._blocks_in(parts):
+            prose[part_of[element]] += len(text) - LINK_PENALTY * linked
+        top = max(parts, key=lambda part: self.scores.get(part, 0))
+        return [part for part in parts if part is top or (prose[part] > 0 and part.furniture <= top.furniture)]
+
+    def own_choice(self) -> list[Element]:
+        """The containers on the path that this page itself votes for."""
+        best = self.best()
+        return (self.at([self.path_ids[best]]) or [best]) if best else []
+
     def text_of(self, containers: Sequence[Element]) -> str:
         """The blocks inside the containers, one per line, without the furniture in them."""
         return "\n".join(block.text for block in self._blocks_in(containers))
@@ -172,7 +189,7 @@ def extract_main_text(
 
     Every row gives one row, repeated ones too. Null or empty HTML gives empty text and a null path.
     A page without a host, or without any of its host's winning paths, is extracted from its own best
-    container, and ``by_consensus`` is false. Paths with equal votes are tried in the order of their
+    path, and ``by_consensus`` is false. Paths with equal votes are tried in the order of their
     ids. Other columns pass through, except that those with a result's name are replaced.
 
     Args:
@@ -185,7 +202,7 @@ def extract_main_text(
     def extract(source: str | None, winners: list[int] | None) -> dict:
         page = ScoredPage.of(source or "")
         agreed = page.at(winners or [])
-        containers = agreed or list(filter(None, [page.best()]))
+        containers = agreed or page.own_choice()
         path = _shown_path(containers[0]) if containers else None
         return {"text": page.text_of(containers), "content_path": path, "by_consensus": bool(agreed)}
 

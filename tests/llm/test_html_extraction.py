@@ -90,6 +90,21 @@ def test_a_hosts_pages_outvote_a_misleading_one(either):
     )
 
 
+@pytest.mark.parametrize("tag", ["section", "div"])
+def test_an_article_in_plain_parts_is_whole_with_or_without_consensus(spark, tag):
+    parts = [
+        f"<{tag}><p>Start.</{tag}>",
+        f"<{tag}><h3>More</h3><a href=x>Another story to read</a></{tag}>",
+        f"<{tag}><p>{LONG}</{tag}>",
+        f"<{tag} hidden><p>Hidden.</{tag}><{tag} role=complementary><p>Aside.</{tag}>",
+        f"<{tag}><p>The end, with <a href=x>a link</a>.</{tag}>",
+    ]
+    source = f"<div class=wrap>{''.join(parts)}</div>"
+    pages = table(spark, PAGES, (1, "http://h/1", source), (2, "http://h/2", source), (3, None, source))
+    whole = f"Start.\n{LONG}\nThe end, with a link."
+    assert rows(extract_main_text(pages), "text", "by_consensus") == bag((whole, True), (whole, True), (whole, False))
+
+
 def test_templates_of_every_style_give_exactly_their_articles(spark):
     templates = [
         "<header>{menu}</header><main><article>{article}</article><section id=comments>{talk}</section></main>",
