@@ -14,9 +14,10 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil, log2
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -66,15 +67,14 @@ class ChangeLog:
     def changes(self, table: LoggedTable, near: DataFrame | None = None) -> DataFrame:
         """A table's committed changes, unmerged. With ``near``, partitions that its rows are not in stay unread."""
         *merged, recent = self._open_groups().values()
-        history = [f"{segment.path}/{table.name}.parquet" for group in merged for segment in group]
-        if table.partition and history:
-            history = [part for folder in history for part in folders_like(self.spark, folder, "part=*")]
-            if near is not None:
-                numbers = near.selectExpr(f"pmod({table.partition}, {MAX_PARTITIONS})").dropna().distinct().collect()
-                counts = {int(part.rpartition("-")[2]) for part in history}
-                wanted = {f"{number % count}-of-{count}" for (number,) in numbers for count in counts}
-                history = [part for part in history if part.rpartition("=")[2] in wanted]
-        return self._scan(table, history + [f"{segment.path}/{table.name}.parquet" for segment in recent])
+        if not table.partition:
+            return self._scan(table, [segment for group in (*merged, recent) for segment in group])
+        # Spark discovers partitions under one root at a time.
+        history = [self._scan_partitioned(table, segment) for group in merged for segment in group]
+        if history and near is not None:
+            is_near = _in_partitions_of(table, near)
+            history = [rows.filter(is_near) for rows in history]
+        return reduce(DataFrame.union, [*(rows.drop("part") for rows in history), self._scan(table, recent)])
 
     def read(self, table: LoggedTable) -> DataFrame:
         """A table as it stands after the last committed step."""
@@ -114,7 +114,7 @@ class ChangeLog:
         commit_folder(self.spark, segment.path)
 
     def _merge(self, table: LoggedTable, segments: Sequence[Version], target: Version) -> None:
-        changes = self._scan(table, [f"{segment.path}/{table.name}.parquet" for segment in segments])
+        changes = self._scan(table, segments)
         rows = table.merge(changes)
         if table.partition:
             count = min(2 ** ceil(log2(max(changes.count() / PARTITION_ROWS, MIN_PARTITIONS))), MAX_PARTITIONS)
@@ -122,7 +122,23 @@ class ChangeLog:
             rows = rows.withColumn("part", part).hint("rebalance", "part")
         target.write(table.name, rows, ["part"] if table.partition else [])
 
-    def _scan(self, table: LoggedTable, folders: Sequence[str]) -> DataFrame:
-        if not folders:
+    def _scan(self, table: LoggedTable, segments: Sequence[Version]) -> DataFrame:
+        if not segments:
             return constant_table(self.spark, [], table.schema)
-        return self.spark.read.schema(table.schema).parquet(*map(escape_glob, folders), recursiveFileLookup=True)
+        folders = [_folder(table, segment) for segment in segments]
+        return self.spark.read.schema(table.schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _scan_partitioned(self, table: LoggedTable, segment: Version) -> DataFrame:
+        return self.spark.read.schema(f"{table.schema}, part string").parquet(_folder(table, segment))
+
+
+def _folder(table: LoggedTable, segment: Version) -> str:
+    return escape_glob(f"{segment.path}/{table.name}.parquet")
+
+
+def _in_partitions_of(table: LoggedTable, rows: DataFrame) -> Column:
+    """A condition by which Spark prunes a merged table, of any number of partitions, to those of the rows."""
+    numbers = rows.selectExpr(f"pmod({table.partition}, {MAX_PARTITIONS})").dropna().distinct().collect()
+    counts = [2**power for power in range(MAX_PARTITIONS.bit_length())]
+    parts = {f"'{number % count}-of-{count}'" for (number,) in numbers for count in counts}
+    return F.expr(f"part IN ({', '.join(sorted(parts))})") if parts else F.lit(False)

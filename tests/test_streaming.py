@@ -1,6 +1,7 @@
 """Every arrival is handled by a new instance of the job, so each test also covers restarts."""
 
 import hashlib
+import re
 import shutil
 from datetime import date
 from pathlib import Path
@@ -176,22 +177,50 @@ def test_a_copy_that_fails_arrives_with_a_later_batch(spark, arrivals, tmp_path)
     assert (outage / "a").read_bytes() == b"content"
 
 
+def partitions_scanned(frame):
+    """The partition folders that are left in a frame's plan after Spark has pruned them."""
+    leaves, folders = frame._jdf.queryExecution().sparkPlan().collectLeaves(), set()
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName().startswith("Scan parquet"):
+            files = leaf.relation().location().listFiles(leaf.partitionFilters(), leaf.dataFilters())
+            folders.update(re.findall(r"path=([^;]*/part=[^/]+)", files.toString()))
+    return folders
+
+
 @pytest.fixture
 def partitions_read(monkeypatch, arrivals):
     """Merges the history every two steps. Tells how many of a table's partitions were read, and how many it has."""
-    scanned, scan = set(), change_log.ChangeLog._scan
+    scanned, changes = set(), change_log.ChangeLog.changes
+
+    def watched(log, logged, near=None):
+        frame = changes(log, logged, near)
+        scanned.update(partitions_scanned(frame))
+        return frame
+
     monkeypatch.setattr(change_log, "COMPACTION_WIDTH", 2)
-    monkeypatch.setattr(
-        change_log.ChangeLog,
-        "_scan",
-        lambda log, logged, folders: scanned.update(folders) or scan(log, logged, folders),
-    )
+    monkeypatch.setattr(change_log.ChangeLog, "changes", watched)
     return lambda name: (
         sum(f"/{name}.parquet/part=" in folder for folder in scanned),
         len(list(Path(arrivals.out_dir).rglob(f"{name}.parquet/part=*"))),
     )
 
 
+def test_spark_itself_prunes_the_merged_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(change_log, "COMPACTION_WIDTH", 2)
+    monkeypatch.setattr(change_log, "PARTITION_ROWS", 2)
+    numbers = change_log.LoggedTable("numbers", "id bigint", partition="id")
+    log = change_log.ChangeLog(spark, str(tmp_path / "log [1]"), [numbers])
+    for n in range(7):
+        with log.step(n) as step:
+            step.write("numbers", spark.range(16 * n, min(16 * n + 16, 97)))
+    near = log.changes(numbers, near=spark.range(3, 4))
+    assert rows(near) == bag((3,), (35,), (67,), (83,), (96,))
+    assert {folder.rpartition("=")[2] for folder in partitions_scanned(near)} == {"3-of-32", "3-of-16"}
+    assert "PartitionFilters: [part" in near._jdf.queryExecution().sparkPlan().toString()
+    assert rows(log.changes(numbers, near=spark.range(0))) == bag((96,))
+    assert rows(log.read(numbers)) == rows(spark.range(97))
+
+
 def test_a_small_sheet_reads_only_its_own_partitions_of_the_history(spark, arrivals, partitions_read):
     history = [[upload(n, 1, f"M{n}", subject_id=f"S{n // 2}", sex="male") for n in range(k, 400, 2)] for k in (0, 1)]
     for sheet in [*history, [upload(999, 2, "M7", subject_id="S3", sex="female")]]:
