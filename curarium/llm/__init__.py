@@ -11,6 +11,9 @@
 ``personal_data``       Personal data, chosen among candidate spans by boosted trees
 ``token_store``         Token ids as Parquet list columns that can be read selectively
 ``fingerprints``        Closed-syncmer fingerprints and the passages that two documents share
+``token_counts``        Token counts, with each distinct pre-token of the corpus counted once
+``whitening``           Embeddings whitened along leading components, found by spectrum slicing
+``hard_negatives``      Training triples, by exact inner-product search with coordinate pruning
 ======================  ==========================================================================
 
 :mod:`curarium.llm.queries` applies them to the tables of a data folder, and

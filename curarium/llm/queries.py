@@ -1,8 +1,8 @@
 """The corpus operators applied to the tables of a data folder, each as a report with a row per document or piece.
 
-The tables are ``documents (doc_id, text, lang, source, n_chars)``, ``pages (page_id, url, html)``
-and ``benchmark (item_id, text)``. Long results such as ids and spans are reported as digests, so
-that two runs can be compared cheaply.
+The tables are ``documents (doc_id, text, lang, source, n_chars)``, ``pages (page_id, url, html)``,
+``benchmark (item_id, text)`` and ``embeddings (vec_id, embedding, label)``. Long results such as ids
+and spans are reported as digests, so that two runs can be compared cheaply.
 """
 
 from __future__ import annotations
@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curarium.functions import sql
 from curarium.llm import personal_candidates, secret_scan
 from curarium.llm.decontamination import find_contamination
+from curarium.llm.hard_negatives import mine_hard_negatives
 from curarium.llm.html_extraction import extract_main_text
 from curarium.llm.language_id import identify_languages, train_language_model
 from curarium.llm.near_duplicates import Likeness, find_near_duplicates
@@ -19,14 +21,20 @@ from curarium.llm.packing import cut_pieces, pack_pieces
 from curarium.llm.personal_data import find_personal_data, train_span_model
 from curarium.llm.personal_examples import made_up_examples
 from curarium.llm.spans import describe, of_kind
+from curarium.llm.token_counts import count_tokens
 from curarium.llm.token_store import write_token_store
 from curarium.llm.tokens import ids_crc32, tokenizer_file
+from curarium.llm.vectors import fixed_point
 from curarium.llm.warc import resolve_revisits, write_archive
+from curarium.llm.whitening import fit_whitening, identity_error, whiten
 from curarium.runtime.scratch import materialize
 from curarium.sources.tables import DataDir, read_table
 
 PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 0
 STORE_TOKENIZER, STORE_END_ID = "byte_bpe_50k.json", 2
+COUNTING_TOKENIZER = "piece_bpe_32k.model"
+# Whitening reads entries as unsigned fixed-point numbers, whose sums are exact in any order.
+FIXED_POINT_SCALE, FIXED_POINT_OFFSET = 1024, 100_000
 
 
 def _count(values: Column, name: str) -> Column:
@@ -114,3 +122,44 @@ def stored_tokens(
     tokenizer = tokenizer_file(STORE_TOKENIZER, tokenizer_dir)
     store = write_token_store(read_table(spark, data_dir, "documents"), tokenizer, STORE_END_ID, out_dir)
     return store.documents().select("doc_id", "start", "n_tokens", ids_crc32("token_ids").alias("ids_crc32"))
+
+
+def token_counts(
+    spark: SparkSession, data_dir: DataDir, tokenizer_dir: str | None = None, context_tokens: int = 4096
+) -> DataFrame:
+    """Every document's bytes and tokens, and whether it is too long for a model's context."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    counted = count_tokens(documents, tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir))
+    return counted.withColumn("over_limit", F.col("n_tokens") > context_tokens)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: DataDir, components: int = 8) -> DataFrame:
+    """Every usable embedding's whitened coordinate along each leading component, with that component's share.
+
+    ``deviation`` is the squared distance from the mean times ``n`` squared. It is exact, or null if
+    it is beyond the range of a long. ``identity_error`` is measured on all whitened rows.
+    """
+    fixed = fixed_point(F.col("embedding"), FIXED_POINT_SCALE, FIXED_POINT_OFFSET).alias("embedding")
+    embeddings = materialize(read_table(spark, data_dir, "embeddings").select("vec_id", fixed))
+    model = fit_whitening(embeddings, components)
+    whitened, n = whiten(embeddings, model), model.moments.count
+    sums = sql.array((f"{total}L" for total in model.moments.sums), "bigint")
+    gaps = f"zip_with(embedding, {sums}, (entry, total) -> {n}L * entry - total)"
+    deviation = f"aggregate({gaps}, 0L, (so_far, gap) -> try_add(so_far, try_multiply(gap, gap)))"
+    by_row = whitened.selectExpr("vec_id", f"{deviation} AS deviation", "whitened")
+    # An outer explode, because for a plain one Spark whitens each row again to test for emptiness.
+    coordinates = by_row.selectExpr("vec_id", "deviation", "posexplode_outer(whitened)").filter("pos IS NOT NULL")
+    return coordinates.selectExpr(
+        "vec_id",
+        "pos + 1 AS component",
+        f"{n}L AS n",
+        "deviation",
+        "col AS whitened",
+        f"{sql.array((f'{share!r}D' for share in model.explained), 'double')}[pos] AS explained",
+        f"{identity_error(whitened, model)!r}D AS identity_error",
+    )
+
+
+def hard_negatives(spark: SparkSession, data_dir: DataDir, anchors: str = "vec_id % 50 = 0") -> DataFrame:
+    """Three hard negatives for each of the five best positives of every embedding that meets a SQL condition."""
+    return mine_hard_negatives(read_table(spark, data_dir, "embeddings"), F.expr(anchors))

@@ -45,7 +45,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts into pieces, and tell each text's first piece.
 
     A cut lies before a space or line feed that follows no white space, and before a comma or full
@@ -83,7 +83,7 @@ class Encoder:
         """Whether the tokenizer splits at white space before anything else, so that pieces can be encoded apart."""
         added = settings["added_tokens"]
         spellings = pa.array([token["content"] for token in added], pa.string())
-        crosses_cuts = len(_cut_after_words(spellings)[0]) > len(added) or any(token["rstrip"] for token in added)
+        crosses_cuts = len(cut_after_words(spellings)[0]) > len(added) or any(token["rstrip"] for token in added)
         if crosses_cuts or any(token["content"].isalpha() for token in added) or not settings["pre_tokenizer"]:
             return False
         # What the model is shown for each letter and for the space before a word.
@@ -91,7 +91,7 @@ class Encoder:
         self.spelling = {code: shown[f" a{chr(code)}"].removeprefix(shown[" a"]) for code in range(256)}
         self.spelling[ord(" ")] = shown[" a"].removesuffix("a")
         probe = pa.array([_PROBE])
-        pieces = _cut_after_words(probe)[0].cast(pa.large_string()).to_pylist()
+        pieces = cut_after_words(probe)[0].cast(pa.large_string()).to_pylist()
         return self._pre_tokens(pieces) == self._pre_tokens([_PROBE]) and self._by_piece(probe) == self._whole(probe)
 
     def _pre_tokens(self, texts: list[str]) -> list[str]:
@@ -121,7 +121,7 @@ class Encoder:
         return pa.concat_arrays(parts).take(np.argsort(np.argsort(is_plain, stable=True)))
 
     def _by_piece(self, texts: pa.Array) -> pa.ListArray:
-        pieces, firsts = _cut_after_words(texts)
+        pieces, firsts = cut_after_words(texts)
         coded = pieces.dictionary_encode()
         # The memory is looked up in the batch, whose hash table is the smaller one to build.
         met = pc.fill_null(pc.index_in(self.pieces, coded.dictionary), -1).to_numpy()
