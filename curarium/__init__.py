@@ -24,12 +24,16 @@ from curarium.sources.definitions import read_definitions
 from curarium.sources.delivery import copy_and_tag
 from curarium.sources.inventories import read_object_listing, read_object_summary
 from curarium.sources.object_store import ObjectStore
+from curarium.sources.record_store import RecordStore
 from curarium.sources.registry import read_dictionary, read_records
-from curarium.sources.versions import latest_version, publish
+from curarium.sources.typed_inventories import read_typed_inventory
+from curarium.sources.versions import ConflictError, latest_version, publish
 
 __all__ = [
+    "ConflictError",
     "Level",
     "ObjectStore",
+    "RecordStore",
     "allocate_ids",
     "apply_cell_changes",
     "available_ids",
@@ -54,6 +58,7 @@ __all__ = [
     "read_object_listing",
     "read_object_summary",
     "read_records",
+    "read_typed_inventory",
     "select_fields",
     "stub_records",
     "undefined_annotations",

@@ -19,6 +19,7 @@ from curarium.plans import (
     loading,
     objects,
     quality,
+    store,
     streams,
     suggestions,
     transfers,
@@ -27,7 +28,7 @@ from curarium.plans import (
 )
 from curarium.runtime.session import build_session
 from curarium.sources.tables import DataDir
-from curarium.sources.versions import latest_version, publish
+from curarium.sources.versions import ConflictError, latest_version, publish
 
 Job = Callable[..., DataFrame]
 
@@ -50,6 +51,7 @@ JOBS = jobs_in(
     identifiers,
     uploads,
     copies,
+    store,
     quality,
     objects,
     transfers,
@@ -60,6 +62,7 @@ JOBS = jobs_in(
 _OPTION_STYLES = {
     bool: {"action": "store_true"},
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     Sequence[str]: {"nargs": "*"},
     DataDir: {"nargs": "+"},
@@ -98,7 +101,7 @@ def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS, prog
     name, result_dir, shown_rows = (options.pop(key) for key in ("job", "result_dir", "show"))
     try:
         result = jobs[name](build_session(f"{program} {name}"), **options)
-    except (ValueError, FileNotFoundError) as refusal:
+    except (ValueError, FileNotFoundError, ConflictError) as refusal:
         print(f"{program} {name}: {refusal}", file=sys.stderr)
         return 1
     if result_dir:

@@ -1,4 +1,4 @@
-"""Expressions that cut CSV text into lines and fields.
+"""Expressions that cut CSV text into lines and fields, and that join fields into lines.
 
 Spark's CSV reader applies one header to all the files of a scan. Inventories differ in columns and
 order from file to file, so they are cut with these expressions and matched to their own header.
@@ -32,3 +32,14 @@ def csv_unquote(field: Column) -> Column:
     enclosed = field.startswith('"') & field.endswith('"') & (field != '"')
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(enclosed, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def csv_line(*cells: Column) -> Column:
+    """Cells as one CSV line without its line end. Null is an empty field, and quotes are used only where needed."""
+
+    def field(cell: Column) -> Column:
+        text = F.coalesce(cell.cast("string"), F.lit(""))
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(text)
+
+    return F.concat_ws(",", *map(field, cells))

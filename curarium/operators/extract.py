@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curarium.functions import sql
-from curarium.functions.cells import text_array
+from curarium.functions.cells import is_among, text_array
 from curarium.functions.sql import quote
 from curarium.model import GROUP, HARMONIZED_FORM_PATTERN, RECORD_ID
 from curarium.operators.columns import (
@@ -22,10 +22,16 @@ from curarium.operators.columns import (
 from curarium.operators.dictionary import select_fields
 from curarium.operators.pruning import ZERO, drop_empty_columns, equals_placeholder
 from curarium.runtime.scratch import materialize
+from curarium.runtime.session import constant_table
 from curarium.scaling.skew import equi_join, lookup
 
 ALL_GROUPS = "all"
 OWNER = "_owner"
+# Up to this many ids are asked for by name, which lets a scan skip the files and row groups that lack them.
+FEW_IDS = 1000
+
+Ids = DataFrame | Collection[str]
+"""Record ids, listed or in a table's id column."""
 
 
 def chosen_groups(groups: Collection[str] | str | None) -> list[str]:
@@ -49,13 +55,27 @@ def filter_groups(records: DataFrame, groups: Collection[str] | str | None) -> D
     return chosen
 
 
-def fetch_records(records: DataFrame, keys: DataFrame | None = None, fields: Sequence[str] | None = None) -> DataFrame:
+def id_table(spark: SparkSession, ids: Ids) -> DataFrame:
+    """Ids as a table."""
+    return ids if isinstance(ids, DataFrame) else constant_table(spark, [(one,) for one in ids], f"{RECORD_ID} string")
+
+
+def few_ids(ids: Ids) -> list[str] | None:
+    """The distinct ids, if there are few enough to list. No more than that are read from a table."""
+    listed = [one for (one,) in ids.select(RECORD_ID).take(FEW_IDS + 1)] if isinstance(ids, DataFrame) else ids
+    return sorted({str(one) for one in listed if one is not None}) if len(listed) <= FEW_IDS else None
+
+
+def fetch_records(records: DataFrame, keys: Ids | None = None, fields: Sequence[str] | None = None) -> DataFrame:
     """Narrow records to the ids in ``keys`` and to some fields. Id and access group always come along."""
     if fields is not None:
         records = select_columns(records, [RECORD_ID, GROUP, *fields])
-    if keys is not None:
-        records = equi_join(records, keys.select(RECORD_ID).distinct(), [RECORD_ID], "left_semi")
-    return records
+    if keys is None:
+        return records
+    if (few := few_ids(keys)) is not None:
+        return records.filter(is_among(RECORD_ID, few))
+    wanted = id_table(records.sparkSession, keys).select(RECORD_ID).distinct()
+    return equi_join(records, wanted, [RECORD_ID], "left_semi")
 
 
 def extract_records(

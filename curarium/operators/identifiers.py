@@ -27,6 +27,7 @@ ID_TYPES = (RECORD_ID, SUBJECT_ID, SPECIMEN_ID, MATERIAL_ID)
 
 REQUEST_ID = "request_id"
 ALLOCATED = "allocated"
+ISSUED_TABLE = "issued_ids"
 ALLOCATION_SCHEMA = f"{REQUEST_ID} bigint, {GROUP} string, status string, {RECORD_ID} string"
 
 
@@ -90,8 +91,8 @@ def allocate_ids(requests: DataFrame, records: DataFrame, issued: DataFrame | No
     """Add ``status`` and the next sequential ``molecular_id`` to each new request, in request order.
 
     Numbers continue from the highest well-formed id of any group, and gaps are never reused. A
-    request is refused, and uses no number, unless its group already owns a record. Only one
-    allocation may run on a registry at a time.
+    request is refused, and uses no number, unless its group already owns a record. The jobs that
+    call this commit its result in a way that keeps overlapping allocations apart.
 
     Args:
         issued: Earlier results of this function. Their requests are not answered again.

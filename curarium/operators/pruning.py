@@ -1,7 +1,8 @@
 """Dropping columns that say nothing.
 
 Which columns go depends on the data, so these operators run one aggregation when they are called.
-It takes a single pass however many columns and placeholders there are, and returns one row.
+It takes a single pass however many columns and placeholders there are, and returns one row. For a
+stored table, the files' statistics settle most columns first, and only the others are read.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ import re
 from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StructField
 
 from curarium.functions import sql
@@ -24,7 +26,10 @@ ALL_NULL = "all_null"
 PLACEHOLDER = "placeholder"
 
 _NULL, _ORDINARY, _FIRST_PLACEHOLDER = range(3)
+_UNKNOWN = -1
 _WORD_BITS = 63
+# Writers cut the bounds of long texts short, though never below this many bytes.
+_WHOLE_BOUND_BYTES = 12
 _NUMBER = re.compile(r"-?[0-9]+(\.[0-9]+)?(e[+-]?[0-9]+)?")
 
 
@@ -57,10 +62,33 @@ def _kinds_present(frame: DataFrame, trash: Sequence[object]) -> list[set[int]]:
     ]
 
 
+def _kinds_proven(evidence: DataFrame, trash: Sequence[object]) -> dict[str, set[int]]:
+    """The kinds of cell in the columns that evidence settles: those with an ordinary value, or with nothing unknown."""
+    slots = [evidence.schema[name] for name in ("text", "number", "flag")]
+    tests = {_UNKNOWN: "NOT is_known", _NULL: " AND ".join(f"{slot.name} IS NULL" for slot in slots)}
+    if any(len(str(value).encode()) >= _WHOLE_BOUND_BYTES for value in trash):
+        tests[_UNKNOWN] += f" OR octet_length(text) >= {_WHOLE_BOUND_BYTES}"
+    for kind, value in enumerate(trash, _FIRST_PLACEHOLDER):
+        tests[kind] = " OR ".join(equals_placeholder(slot, value) for slot in slots)
+    branches = " ".join(f"WHEN {test} THEN {kind}" for kind, test in tests.items())
+    found = evidence.groupBy("column_name").agg(F.expr(f"collect_set(CASE {branches} ELSE {_ORDINARY} END)"))
+    return {name: set(kinds) for name, kinds in found.collect() if _ORDINARY in kinds or _UNKNOWN not in kinds}
+
+
 def judge_columns(
-    frame: DataFrame, trash: Sequence[object] = (), *, require_all: bool = True, keep: Collection[str] = ()
+    frame: DataFrame,
+    trash: Sequence[object] = (),
+    *,
+    require_all: bool = True,
+    keep: Collection[str] = (),
+    evidence: DataFrame | None = None,
 ) -> dict[str, str]:
-    """Give each column a verdict, by the rules of :func:`drop_trash_columns`."""
+    """Give each column a verdict, by the rules of :func:`drop_trash_columns`.
+
+    Args:
+        evidence: Cells that the frame is known to hold, from ``read_evidence``. The verdicts are the
+            same without it, but the columns that it settles are not read.
+    """
 
     def verdict(kinds: set[int]) -> str:
         if not kinds or _ORDINARY in kinds:
@@ -70,9 +98,10 @@ def judge_columns(
         may_mix = not require_all and _NULL not in kinds
         return PLACEHOLDER if may_mix or len(kinds - {_NULL}) == 1 else KEPT
 
-    judged = select_columns(frame, [name for name in frame.columns if name not in keep])
-    verdicts = dict(zip(judged.columns, map(verdict, _kinds_present(judged, trash)), strict=True))
-    return {name: verdicts.get(name, PROTECTED) for name in frame.columns}
+    kinds = {} if evidence is None else _kinds_proven(evidence, trash)
+    if unsettled := [name for name in frame.columns if name not in keep and name not in kinds]:
+        kinds |= zip(unsettled, _kinds_present(select_columns(frame, unsettled), trash), strict=True)
+    return {name: PROTECTED if name in keep else verdict(kinds[name]) for name in frame.columns}
 
 
 def surviving_columns(verdicts: Mapping[str, str]) -> list[str]:

@@ -44,7 +44,9 @@ def plan_transfers(manifest: DataFrame) -> DataFrame:
     names = tag_columns(check_manifest(manifest))
     entries = ", ".join(f"{sql.literal(name)}, {sql.as_text(manifest.schema[name])}" for name in names)
     tags = F.expr(f"map({entries})")
-    return select_columns(manifest.distinct().withColumn("tags", tags), [TRANSFER_ID, *TRANSFER_LOCATIONS, "tags"])
+    # A stream would have to remember every row to drop repeats, so its consumer does that by destination.
+    orders = manifest if manifest.isStreaming else manifest.distinct()
+    return select_columns(orders.withColumn("tags", tags), [TRANSFER_ID, *TRANSFER_LOCATIONS, "tags"])
 
 
 def order_problem(record_id: Column) -> Column:

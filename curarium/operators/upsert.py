@@ -55,6 +55,13 @@ def _merge_cells(paired: DataFrame, erase: Collection[str]) -> DataFrame:
     )
 
 
+def patched_records(records: DataFrame, patch: DataFrame, erase: Collection[str] = ()) -> DataFrame:
+    """Only the records that :func:`apply_patch` would insert or update."""
+    stored = records.withColumn("_is_stored", F.lit(True))
+    paired = stored.join(_packed(patch, records), RECORD_ID, "right").select(*map(quote, stored.columns), "_patch")
+    return _merge_cells(paired, erase).filter(F.col(ROW_STATUS) != UNCHANGED).drop(*AUDIT_COLUMNS)
+
+
 def apply_patch(records: DataFrame, patch: DataFrame, erase: Collection[str] = ()) -> DataFrame:
     """The patched registry with its audit columns, for a patch whose ids are known to be distinct.
 
@@ -77,6 +84,18 @@ def apply_cell_changes(records: DataFrame, cells: DataFrame, fields: Sequence[st
     return replace_columns(equi_join(records, patch, [RECORD_ID], "left"), edited).drop("_cells")
 
 
+def check_patch(patch: DataFrame, columns: Collection[str]) -> int:
+    """The number of a patch's rows. Missing or repeated ids, and columns other than the registry's, are errors."""
+    require_columns(patch, [RECORD_ID], "the patch")
+    if unknown := [name for name in patch.columns if name not in columns]:
+        raise ValueError(f"the registry lacks required columns: {', '.join(unknown)}")
+    fault = F.when((F.col("count") > 1) | F.col(RECORD_ID).isNull(), F.struct("count", RECORD_ID))
+    size, faulty = patch.groupBy(RECORD_ID).count().agg(F.count("*"), F.max(fault)).first()
+    if faulty:
+        raise ValueError(f"the patch must name each record once, but has {faulty['count']} for {faulty[RECORD_ID]!r}")
+    return size
+
+
 def upsert_records(records: DataFrame, patch: DataFrame, *, nulls_overwrite: bool = False) -> DataFrame:
     """Insert the patch's new ids and update its columns for the stored ones.
 
@@ -84,11 +103,7 @@ def upsert_records(records: DataFrame, patch: DataFrame, *, nulls_overwrite: boo
         patch: One row per record. Missing or repeated ids and unknown columns are errors.
         nulls_overwrite: Let a null in the patch erase the stored value.
     """
-    require_columns(patch, [RECORD_ID], "the patch")
-    require_columns(records, patch.columns, "the registry")
-    is_faulty = (F.col("count") > 1) | F.col(RECORD_ID).isNull()
-    if faulty := patch.groupBy(RECORD_ID).count().filter(is_faulty).first():
-        raise ValueError(f"the patch must name each record once, but has {faulty['count']} for {faulty[RECORD_ID]!r}")
+    check_patch(patch, records.columns)
     return apply_patch(records, patch, patch.columns if nulls_overwrite else ()).drop(*AUDIT_COLUMNS)
 
 

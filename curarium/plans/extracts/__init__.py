@@ -11,10 +11,11 @@ from curarium.model import GROUP, RECORD_ID
 from curarium.operators import extract
 from curarium.operators.columns import blank_to_null, pad_columns, require_columns, select_columns, to_cells
 from curarium.operators.dictionary import field_names, list_fields
-from curarium.operators.pruning import drop_empty_columns, drop_trash_columns, judge_columns, surviving_columns
+from curarium.operators.pruning import ZERO, drop_trash_columns, judge_columns, surviving_columns
 from curarium.runtime.session import constant_table
-from curarium.sources.registry import load_dictionary, load_registry, write_group_extracts
-from curarium.sources.tables import DataDir, read_table
+from curarium.sources.footers import read_evidence
+from curarium.sources.registry import load_dictionary, load_registry, registry_evidence, write_group_extracts
+from curarium.sources.tables import DataDir, read_table, table_path
 from curarium.sources.versions import new_version, publish
 
 PLACEHOLDERS = ("0", "n/a")
@@ -48,7 +49,11 @@ def extract_records(
     dictionary = load_dictionary(spark, data_dir) if harmonized_only else None
     records = load_registry(spark, data_dir, groups)
     clean = extract.extract_records(records, dictionary, harmonized_only=harmonized_only, keep_empty=True)
-    written = publish(clean if keep_empty else drop_empty_columns(clean), out_dir, "extract")
+    kept = clean.columns
+    if not keep_empty:
+        evidence = None if extract.chosen_groups(groups) else registry_evidence(spark, data_dir)
+        kept = surviving_columns(judge_columns(clean, [ZERO], evidence=evidence and blank_to_null(evidence)))
+    written = publish(select_columns(clean, kept), out_dir, "extract")
     dropped = ",".join(clean.drop(*written.columns).columns)
     return pad_columns(written, clean.columns).withColumn("dropped_columns", F.lit(dropped))
 
@@ -93,10 +98,16 @@ def drop_placeholder_columns(
 ) -> DataFrame:
     """Remove the columns of the registry, or of any ``table``, that are empty or hold one placeholder throughout.
 
-    Returns each column's verdict and its place in the written table.
+    Returns each column's verdict and its place in the written table. Only the columns that the files'
+    statistics leave open are read to judge them.
     """
-    clean = blank_to_null(read_table(spark, data_dir, table) if table else load_registry(spark, data_dir))
-    verdicts = judge_columns(clean, placeholders, keep=protected)
+    if table:
+        stored = read_table(spark, data_dir, table)
+        evidence = read_evidence(spark, table_path(spark, data_dir, table, ["parquet"]), stored.schema)
+    else:
+        stored, evidence = load_registry(spark, data_dir), registry_evidence(spark, data_dir)
+    clean = blank_to_null(stored)
+    verdicts = judge_columns(clean, placeholders, keep=protected, evidence=evidence and blank_to_null(evidence))
     survivors = surviving_columns(verdicts)
     publish(select_columns(clean, survivors), out_dir, "pruned")
     positions = {name: position for position, name in enumerate(survivors, start=1)}

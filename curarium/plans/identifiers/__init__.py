@@ -1,7 +1,8 @@
 """Jobs that check, allocate and audit identifiers.
 
-Allocating jobs write their answers to ``issued_ids``. When their output is the input of a later run,
-requests that are in that table keep their ids.
+Allocating jobs write their answers to ``issued_ids``. Requests that are answered in their input, or in an
+earlier version of their output folder, keep their ids, and no id from there is issued again. Of two jobs
+that overlap, the one that commits second is redone on the result of the first.
 """
 
 from __future__ import annotations
@@ -11,15 +12,13 @@ from pyspark.sql import functions as F
 
 from curarium.model import GROUP, RECORD_ID
 from curarium.operators import identifiers
-from curarium.operators.columns import select_columns, to_cells
-from curarium.operators.identifiers import ALLOCATED, ALLOCATION_SCHEMA, REQUEST_ID
+from curarium.operators.columns import blank_to_null, select_columns, to_cells
+from curarium.operators.identifiers import ALLOCATED, ALLOCATION_SCHEMA, ISSUED_TABLE, REQUEST_ID
 from curarium.operators.upsert import insert_records
 from curarium.runtime.session import constant_table
 from curarium.sources.registry import REGISTRY_TABLE, load_dictionary, load_registry
-from curarium.sources.tables import DataDir, find_table, read_table
-from curarium.sources.versions import new_version, publish
-
-ISSUED_TABLE = "issued_ids"
+from curarium.sources.tables import DataDir, data_folders, find_table, read_table
+from curarium.sources.versions import new_version, publish, redone_on_conflict, versions
 
 
 def _free_proposals(spark: SparkSession, data_dir: DataDir, out_dir: str | None, within_group: bool) -> DataFrame:
@@ -40,37 +39,54 @@ def available_ids_in_group(spark: SparkSession, data_dir: DataDir, out_dir: str
     return free.select("proposal_id", GROUP, "id_type", "proposed_id")
 
 
-def _issued_before(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    if find_table(spark, data_dir, ISSUED_TABLE):
-        return read_table(spark, data_dir, ISSUED_TABLE)
-    return constant_table(spark, [], ALLOCATION_SCHEMA)
-
+def _issued_so_far(spark: SparkSession, data_dir: DataDir, out_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    """The registry and the answers among the inputs, with what the output folder has issued beyond them.
 
+    Call this after opening the next version. Whatever is committed too late to be seen here then conflicts with it.
+    """
+    records, issued = load_registry(spark, data_dir), constant_table(spark, [], ALLOCATION_SCHEMA)
+    if find_table(spark, data_dir, ISSUED_TABLE):
+        issued = read_table(spark, data_dir, ISSUED_TABLE)
+    published = versions(spark, out_dir) if out_dir else ()
+    last = next((version for version in published if find_table(spark, version.path, ISSUED_TABLE)), None)
+    if last is None or last.path == data_folders(data_dir)[0]:
+        return records, issued
+    unseen = last.read(ISSUED_TABLE).join(issued.select(REQUEST_ID), REQUEST_ID, "left_anti")
+    absent = unseen.select(RECORD_ID).dropna().join(records.select(RECORD_ID), RECORD_ID, "left_anti")
+    carried = load_registry(spark, last.path).join(absent, RECORD_ID, "left_semi")
+    return insert_records(records, select_columns(carried, records.columns)), issued.unionByName(unseen)
+
+
+@redone_on_conflict
 def allocate_ids(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Give each request the next sequential record id and create its stub record. Returns all answers."""
-    records, issued = load_registry(spark, data_dir), _issued_before(spark, data_dir)
     requests = read_table(spark, data_dir, "id_requests").select(REQUEST_ID, GROUP)
-    allocations = identifiers.allocate_ids(requests, records, issued)
     with new_version(spark, out_dir) as version:
+        records, issued = _issued_so_far(spark, data_dir, out_dir)
+        allocations = identifiers.allocate_ids(requests, records, issued)
         version.write(REGISTRY_TABLE, insert_records(records, identifiers.stub_records(allocations)))
         return version.write(ISSUED_TABLE, issued.unionByName(allocations))
 
 
+@redone_on_conflict
 def register_from_template(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Register new datasets: allocate their ids and prefill submission and study annotations from a template.
 
-    Refused requests and unknown templates are reported. Returns the new records' non-null cells.
+    Refused requests and unknown templates are reported. Returns the requested records' non-null cells.
     """
-    records, issued = load_registry(spark, data_dir), _issued_before(spark, data_dir)
     requests = read_table(spark, data_dir, "id_requests").select(REQUEST_ID, GROUP, "template_id")
-    allocations = identifiers.allocate_ids(requests, records, issued)
-    answers, fields = identifiers.prefill_from_templates(allocations, records, load_dictionary(spark, data_dir))
-    accepted = answers.filter(F.col("status") == ALLOCATED)
     with new_version(spark, out_dir) as version:
+        records, issued = _issued_so_far(spark, data_dir, out_dir)
+        allocations = identifiers.allocate_ids(requests, records, issued)
+        answers, fields = identifiers.prefill_from_templates(allocations, records, load_dictionary(spark, data_dir))
+        accepted = answers.filter(F.col("status") == ALLOCATED)
         version.write(REGISTRY_TABLE, insert_records(records, select_columns(accepted, [RECORD_ID, GROUP, *fields])))
         version.write(ISSUED_TABLE, issued.unionByName(answers.select(issued.columns)))
         version.write("problems", answers.select(*requests.columns, "problem").dropna(subset=["problem"]))
-    return to_cells(accepted, [REQUEST_ID, RECORD_ID], [GROUP, *fields]).dropna(subset=["field_value"])
+    answered = issued.join(requests.select(REQUEST_ID), REQUEST_ID, "left_semi").select(REQUEST_ID, RECORD_ID)
+    earlier = answered.join(blank_to_null(select_columns(records, [RECORD_ID, GROUP, *fields])), RECORD_ID)
+    registered = select_columns(accepted, earlier.columns).union(earlier)
+    return to_cells(registered, [REQUEST_ID, RECORD_ID], [GROUP, *fields]).dropna(subset=["field_value"])
 
 
 def identifier_sequence_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:

@@ -1,15 +1,24 @@
-"""Jobs that load exported and published files into tables."""
+"""Jobs that load exported and published files into tables, and that publish inventories."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from curarium.model import OBJECT_ADDRESS
 from curarium.operators.inventories import audit_tags, tagged_lines
-from curarium.runtime.scratch import materialize
+from curarium.operators.inventory_files import inventory_lines, screen_objects, with_stage_summaries
+from curarium.runtime.filesystem import as_uri, make_folder
+from curarium.runtime.scratch import materialize, scratch_path
 from curarium.sources import inventories
+from curarium.sources.csv_files import read_csv_lines
 from curarium.sources.definitions import read_definitions
+from curarium.sources.inventories import LISTINGS, SUMMARIES, find_inventories, read_inventory_lines
+from curarium.sources.object_store import ObjectStore
 from curarium.sources.registry import REGISTRY_TABLE, load_registry, read_record_export, write_by_group
-from curarium.sources.tables import DataDir
+from curarium.sources.tables import DataDir, read_table
+from curarium.sources.text_files import write_text_files
+from curarium.sources.typed_inventories import write_typed_inventories
 from curarium.sources.versions import new_version, publish
 
 
@@ -33,11 +42,12 @@ def read_object_listings(
     bucket: str | None = None,
     prefix: str | None = None,
     other_columns: bool = False,
-    depth: int = 1,
+    depth: int | None = None,
 ) -> DataFrame:
     """Stack the buckets' object listing files into one table, or read the one that a bucket and prefix name.
 
-    With ``other_columns``, any further tags are kept in a map. Buckets lie up to ``depth`` folders below the root.
+    With ``other_columns``, any further tags are kept in a map. Inventories are found at any depth, unless ``depth``
+    limits the search: 1 means only BUCKET/apptags.
     """
     listed = inventories.read_object_listing(spark, root, bucket, prefix, other_columns=other_columns, depth=depth)
     return publish(listed, out_dir, "listed_objects")
@@ -51,11 +61,12 @@ def read_object_summaries(
     bucket: str | None = None,
     prefix: str | None = None,
     other_columns: bool = False,
-    depth: int = 1,
+    depth: int | None = None,
 ) -> DataFrame:
     """Stack the buckets' precomputed summary files into one table, or read the one that a bucket and prefix name.
 
-    With ``other_columns``, any further columns are kept in a map. Buckets lie up to ``depth`` folders below the root.
+    With ``other_columns``, any further columns are kept in a map. Inventories are found at any depth, unless ``depth``
+    limits the search: 1 means only BUCKET/apptags.
     """
     summaries = inventories.read_object_summary(spark, root, bucket, prefix, other_columns=other_columns, depth=depth)
     return publish(summaries, out_dir, "object_summaries")
@@ -64,9 +75,51 @@ def read_object_summaries(
 def audit_listing_tags(spark: SparkSession, root: str, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Find which tags the buckets' listings carry, how fully each is filled in, and how often the registry agrees.
 
-    Also writes the stacked listing, with every tag that was found in the map ``tags``.
+    Also writes the stacked listing, with every tag that was found in the map ``tags``. Only each
+    bucket's own apptags folder is listed.
     """
-    lines = materialize(tagged_lines(inventories.read_listing_lines(spark, root)))
+    lines = materialize(tagged_lines(read_inventory_lines(spark, root, LISTINGS, depth=1)))
     with new_version(spark, out_dir) as version:
         version.write("listed_objects", lines.filter("NOT is_header").drop("is_header"))
         return version.write("tag_audit", audit_tags(lines, load_registry(spark, data_dir)))
+
+
+def load_typed_inventories(
+    spark: SparkSession, root: str, out_dir: str | None = None, *, bucket: str | None = None
+) -> DataFrame:
+    """Load each bucket's listings and summaries into tables with a typed column for every header that is found.
+
+    Writes a table per bucket and kind, and their index. Returns a row per file and column, with the type
+    that the file alone would give it beside the table's, which shows the files that widen a column.
+    """
+    lines = read_inventory_lines(spark, root, LISTINGS, SUMMARIES, bucket=bucket)
+    with new_version(spark, out_dir) as version:
+        return write_typed_inventories(version, lines)
+
+
+def publish_bucket_inventories(
+    spark: SparkSession,
+    data_dir: DataDir,
+    out_dir: str | None = None,
+    *,
+    store_root: str | None = None,
+    folder: str = "core",
+    staging: str | None = None,
+) -> DataFrame:
+    """Turn the inventory feed into a listing and a summary file per bucket and key prefix, in BUCKET/FOLDER/apptags.
+
+    The store is by default the folder ``buckets`` in ``out_dir``. Also writes a table of the files, and
+    one of the objects that cannot be listed. Returns the listed objects as they are read back from the
+    store, each with its stage's summary. Other inventories in the store are left alone.
+    """
+    root = as_uri(spark, store_root or f"{out_dir or scratch_path(spark)}/buckets")
+    if not store_root:
+        make_folder(spark, root)
+    store = ObjectStore(root, staging=staging and as_uri(spark, staging))
+    objects = materialize(screen_objects(read_table(spark, data_dir, "object_listing")))
+    with new_version(spark, out_dir) as version:
+        version.write("left_out", objects.select(*OBJECT_ADDRESS, "problem").filter("problem IS NOT NULL"))
+        written = write_text_files(inventory_lines(objects.filter("problem IS NULL"), folder), store)
+        published = version.write("published_files", written).select(F.concat_ws("/", *OBJECT_ADDRESS).alias("file_path"))
+    found = find_inventories(spark, root, LISTINGS, SUMMARIES).join(published, "file_path", "left_semi")
+    return with_stage_summaries(materialize(read_csv_lines(found, root)))

@@ -10,7 +10,7 @@ from curarium.operators import transfers
 from curarium.operators.dictionary import select_fields
 from curarium.operators.releases import bundle_orders
 from curarium.sources.bundles import publish_bundles
-from curarium.sources.delivery import copy_and_tag
+from curarium.sources.delivery import PART_BYTES, copy_and_tag
 from curarium.sources.object_store import locate_stores
 from curarium.sources.registry import load_dictionary, load_registry
 from curarium.sources.tables import DataDir, read_table
@@ -35,14 +35,16 @@ def copy_and_tag_objects(
     hashed: bool = False,
     staging: str | None = None,
     instalments: int = 1,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Copy the objects that a manifest names, tag each copy and return a receipt per order.
 
     ``out_dir`` holds the tag table and the receipts. A rerun with the same folder finishes a stopped copy.
+    Objects of more than ``part_bytes`` are copied by several tasks, and resume in mid-file.
     """
     source, destination = locate_stores(spark, source_root, destination_root, hashed, staging)
     plan = transfers.plan_transfers(read_table(spark, data_dir, MANIFEST_TABLE))
-    return publish(copy_and_tag(plan, source, destination, out_dir, instalments), out_dir, "receipts")
+    return publish(copy_and_tag(plan, source, destination, out_dir, instalments, part_bytes), out_dir, "receipts")
 
 
 def publish_study_bundles(

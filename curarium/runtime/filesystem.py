@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -31,15 +33,44 @@ def qualify(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def first_line(spark: SparkSession, path: str) -> bytes:
-    """A file's bytes up to and including its first line feed. A compressed file is read as its content."""
+def as_uri(spark: SparkSession, path: str) -> str:
+    """A URI as it is, and any other path as one on Spark's default file system."""
+    return path if "://" in path else qualify(spark, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
     system, location = _locate(spark, path)
-    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf()).getCodec(location)
-    line = b""
-    with closing(codec.createInputStream(system.open(location)) if codec else system.open(location)) as stream:
-        while b"\n" not in line and (more := stream.readNBytes(4096)):
-            line += more
-    return b"".join(line.partition(b"\n")[:2])
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def _write_text(system: JavaObject, location: JavaObject, text: str) -> None:
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def create_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file, whole, unless it exists. Of writers with different texts, just one is told that it did."""
+    system, target = _locate(spark, path)
+    scheme, draft = system.getUri().getScheme(), target.suffix(f".{uuid.uuid4().hex}.draft")
+    try:
+        if scheme in ("s3", "s3a"):
+            # A rename is a copy there, but an upload is atomic and, from Hadoop 3.4.2 on, conditional.
+            _write_text(system, target, text)
+        else:
+            _write_text(system, draft, text)
+            if scheme == "file":
+                # A local rename would replace the target, whereas a link fails if it is there.
+                os.link(*(system.makeQualified(end).toUri().getPath() for end in (draft, target)))
+            else:
+                system.rename(draft, target)
+    except (Py4JJavaError, FileExistsError):
+        if not system.exists(target):
+            raise
+    finally:
+        system.delete(draft, False)
+    return read_text(spark, path) == text
 
 
 def open_uri(uri: str) -> tuple[fs.FileSystem, str]:
@@ -52,6 +83,12 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it is there."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def make_session_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that is removed again when the application ends."""
     system, location = _locate(spark, path)

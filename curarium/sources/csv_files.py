@@ -1,42 +1,141 @@
-"""Streaming CSV files through the standard parser in tasks, for what Spark's own reader cannot do."""
+"""Streaming CSV files through the standard parser in tasks, for what Spark's own reader cannot do.
+
+That reader applies one header to all files, rewrites line breaks inside quotes, and leaves a file that
+has such breaks to one task. Here a large file is cut exactly. After a line break a parser is either
+inside quotes or between records, so tasks first work out what each byte range does to both states.
+Chaining those answers from the file's start gives the true record boundaries.
+"""
 
 from __future__ import annotations
 
 import csv
 import io
+import re
 import sys
+from codecs import BOM_UTF8
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from curarium.runtime.filesystem import open_uri
+from curarium.runtime.scratch import materialize
 from curarium.runtime.session import shuffle_partitions
 
+PIECE_BYTES = 32 * 1024 * 1024
 LINES_PER_BATCH = 8192
+_BUFFER_BYTES = 1 << 16
+_COMPRESSED = r"\.(?:gz|bz2|lz4|zst)\z"
 _TEXTS = pa.list_(pa.string())
+# A quoted field, or a quote in the middle of a field, where it is an ordinary character.
+_QUOTES = rb'(?<![^,\r\n])"(?:[^"]++|"")*+"|(?<=[^,\r\n])"'
+_UP_TO_OPEN_QUOTE = re.compile(rb'(?:[^"]++|%b)*+' % _QUOTES)
+_RECORD = re.compile(rb'(?:[^"\r\n]++|%b)*+[\r\n]' % _QUOTES)
+_SURVEY = pa.schema(
+    {"file_path": pa.string(), "line": pa.int64(), "record": pa.int64(), "opens": pa.bool_(), "stays_open": pa.bool_()}
+)
+
+
+def _location(root: str, path: str) -> str:
+    return "/".join(filter(None, [root, path]))
+
+
+def _after_line_break(file: pa.NativeFile, start: int, stop: int) -> int | None:
+    """The position after the first line break in a range of bytes."""
+    for at in range(start, stop, _BUFFER_BYTES):
+        if found := re.search(rb"[\r\n]", file.read_at(min(_BUFFER_BYTES, stop - at), at)):
+            return at + found.end()
+    return None
+
+
+def _survey(file: pa.NativeFile, start: int) -> dict | None:
+    """Describe the lines that begin in a range, the first of them at ``line``.
+
+    If that is between records, ``opens`` tells whether they end inside quotes. If it is inside quotes,
+    ``stays_open`` tells the same, and ``record`` is where the next record begins.
+    """
+    stop = min(start + PIECE_BYTES, file.size())
+    line = _after_line_break(file, start, stop) if start else 0
+    if line is None:
+        return None
+    data = file.read_at((_after_line_break(file, stop, file.size()) or file.size()) - line, line)
+    plain, quoted = data if start else data.removeprefix(BOM_UTF8), b'"' + data
+    opens, stays_open = (_UP_TO_OPEN_QUOTE.match(text).end() < len(text) for text in (plain, quoted))
+    rest = _RECORD.match(quoted)
+    return {"line": line, "record": rest and line + rest.end() - 1, "opens": opens, "stays_open": stays_open}
+
+
+def _chain_surveys(surveys: pa.Table) -> pa.Table:
+    starts, is_quoted = [], False
+    for survey in surveys.sort_by("line").to_pylist():
+        if (start := survey["record" if is_quoted else "line"]) is not None:
+            starts.append(start)
+        is_quoted = survey["stays_open" if is_quoted else "opens"]
+    stops = pa.array([*starts[1:], None], pa.int64())
+    return pa.table({"file_path": surveys["file_path"][: len(starts)], "start": starts, "stop": stops})
+
+
+def _cut_files(files: DataFrame, root_uri: str) -> DataFrame:
+    """Pieces ``(file_path, start, stop)`` of whole records. A file's last piece has no stop."""
+
+    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = open_uri(root_uri)
+        for path, start in (row.values() for batch in batches for row in batch.to_pylist()):
+            with system.open_input_file(_location(root, path)) as file:
+                if found := _survey(file, start):
+                    yield pa.RecordBatch.from_pylist([{"file_path": path, **found}], _SURVEY)
+
+    ranges = files.selectExpr("file_path", f"explode(sequence(0, size_bytes - 1, {PIECE_BYTES})) AS start")
+    surveys = ranges.repartition(shuffle_partitions(files.sparkSession), "file_path", "start").mapInArrow(
+        survey, "file_path string, line bigint, record bigint, opens boolean, stays_open boolean"
+    )
+    pieces = surveys.groupBy("file_path").applyInArrow(_chain_surveys, "file_path string, start bigint, stop bigint")
+    return materialize(pieces)
+
+
+def _records(stream: pa.NativeFile, at_start: bool) -> Iterator[list[str]]:
+    text = io.TextIOWrapper(stream, "utf-8-sig" if at_start else "utf-8", "replace", newline="")
+    return filter(None, csv.reader(text))
+
+
+def _records_between(file: pa.NativeFile, start: int, stop: int) -> Iterator[list[str]]:
+    return _records(pa.BufferedInputStream(file.get_stream(start, stop - start), 16 * _BUFFER_BYTES), start == 0)
+
+
+def _as_batches(path: str, header: list[str] | None, lines: Iterator[list[str]]) -> Iterator[pa.RecordBatch]:
+    """Without a header from an earlier piece, the first line is the header."""
+    if header is None and (header := next(lines, None)):
+        lines = chain([None], lines)
+    for some in batched(lines, LINES_PER_BATCH):
+        columns = [pa.repeat(path, len(some)), pa.repeat(pa.scalar(header, _TEXTS), len(some)), pa.array(some, _TEXTS)]
+        yield pa.record_batch(columns, ["file_path", "header", "fields"])
 
 
 def read_csv_lines(files: DataFrame, root_uri: str) -> DataFrame:
-    """The lines of each ``file_path`` under a root, as ``(file_path, header, fields)``. A header has null ``fields``.
+    """The lines of distinct files ``(file_path, size_bytes)`` under a root, as ``(file_path, header, fields)``.
 
     Lines may end in LF or CRLF, blank ones are skipped, and quoted text comes back unchanged. Every
-    file has its own header, and is streamed by one task in bounded memory, whatever its size.
+    file has its own header, whose row has null ``fields``. A large file is shared among tasks unless
+    it is compressed, and gives the same lines either way.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = open_uri(root_uri)
         csv.field_size_limit(sys.maxsize)
-        for path in (name for batch in batches for name in batch["file_path"].to_pylist()):
-            with system.open_input_stream("/".join(filter(None, [root, path])), buffer_size=1 << 16) as stream:
-                lines = filter(None, csv.reader(io.TextIOWrapper(stream, "utf-8-sig", "replace", newline="")))
-                header = None
-                for some in map(list, batched(lines, LINES_PER_BATCH)):
-                    if header is None:
-                        header, some[0] = pa.scalar(some[0], _TEXTS), None
-                    columns = [pa.repeat(path, len(some)), pa.repeat(header, len(some)), pa.array(some, _TEXTS)]
-                    yield pa.record_batch(columns, ["file_path", "header", "fields"])
-
-    spread = files.select("file_path").repartition(shuffle_partitions(files.sparkSession), "file_path").distinct()
+        for path, start, stop in (row.values() for batch in batches for row in batch.to_pylist()):
+            if start is None:
+                with system.open_input_stream(_location(root, path), buffer_size=_BUFFER_BYTES) as stream:
+                    yield from _as_batches(path, None, _records(stream, at_start=True))
+                continue
+            with system.open_input_file(_location(root, path)) as file:
+                header = next(_records_between(file, 0, start), None)
+                yield from _as_batches(path, header, _records_between(file, start, stop or file.size()))
+
+    is_cut = (F.col("size_bytes") > PIECE_BYTES) & ~F.concat(F.lit(root_uri), "file_path").rlike(_COMPRESSED)
+    pieces = files.filter(~is_cut).selectExpr("file_path", "bigint(NULL) AS start", "bigint(NULL) AS stop")
+    if not files.filter(is_cut).isEmpty():
+        pieces = pieces.union(_cut_files(files.filter(is_cut), root_uri))
+    spread = pieces.repartition(shuffle_partitions(files.sparkSession), "file_path", "start")
     return spread.mapInArrow(parse, "file_path string, header array<string>, fields array<string>")

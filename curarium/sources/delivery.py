@@ -3,11 +3,11 @@
 Tags are kept in a table, which is also the record of progress: a copy enters it only after the
 object exists. A delivery can be stopped anywhere and run again. Tagged objects are then skipped
 without being read, and objects that are copied but not yet tagged are compared, not rewritten.
+A very large object is copied in parts, and resumes with the first part that it lacks.
 """
 
 from __future__ import annotations
 
-import time
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +27,15 @@ from curarium.operators.transfers import order_problem
 from curarium.runtime.scratch import materialize
 from curarium.scaling.skew import equi_join, latest_by
 from curarium.sources.change_log import ChangeLog, LoggedTable
-from curarium.sources.object_store import FINGERPRINT_SCHEMA, ObjectStore, StoreClient, for_each_object
+from curarium.sources.large_copies import copy_in_parts
+from curarium.sources.object_store import (
+    FINGERPRINT_SCHEMA,
+    Fingerprint,
+    ObjectStore,
+    StoreClient,
+    for_each_object,
+    try_each_object,
+)
 from curarium.sources.versions import Version
 
 TAGGED_OBJECTS = LoggedTable(
@@ -42,42 +50,45 @@ QUARANTINE = LoggedTable(
     DataFrame.distinct,
 )
 FAILED = "failed"
-# The seconds to wait before each attempt at a copy.
-RETRY_PAUSES = (0, 0.1, 1)
+PART_BYTES = 1024**3
 _AS_ADDRESS = dict(zip(TRANSFER_DESTINATION, OBJECT_ADDRESS, strict=True))
 
 
-def _look_for_source(source: StoreClient, flaw: str | None, bucket: str, key: str) -> tuple[str | None]:
+def _look_for_source(source: StoreClient, flaw: str | None, bucket: str, key: str) -> tuple[str | None, int]:
     if flaw:
-        return (flaw,)
+        return flaw, 0
     try:
-        return (None if source.exists(bucket, key) else "missing_source",)
+        info = source.info(bucket, key)
     except OSError:
         # The source may well be there. The copy will try again and report what goes wrong.
-        return (None,)
+        return None, 0
+    return (None, info.size) if info.is_file else ("missing_source", 0)
 
 
-def _copy(source: StoreClient, destination: StoreClient, *locations: str) -> tuple[int | None, str | None, str | None]:
+def _copy(source: StoreClient, destination: StoreClient, *locations: str) -> Fingerprint:
     origin, target = locations[:2], locations[2:]
-    for pause in RETRY_PAUSES:
-        time.sleep(pause)
-        try:
-            found = destination.exists(*target) and destination.fingerprint(*target)
-            if not found or found != source.fingerprint(*origin):
-                found = destination.copy_from(source, origin, *target)
-            return (*found, None)
-        except OSError as error:
-            failure = str(error)
-    return None, None, failure
+    found = destination.exists(*target) and destination.fingerprint(*target)
+    return found if found and found == source.fingerprint(*origin) else destination.copy_from(source, origin, *target)
 
 
 class Delivery:
     """Copies between two stores, with the tag table and the quarantine kept in ``out_dir``.
 
-    Transfer ids must be unique across all plans that are delivered to one ``out_dir``.
+    Transfer ids must be unique across all plans that are delivered to one ``out_dir``. An object of
+    more than ``part_bytes`` is shared among tasks, in parts of that size.
     """
 
-    def __init__(self, spark: SparkSession, source: ObjectStore, destination: ObjectStore, out_dir: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: ObjectStore,
+        destination: ObjectStore,
+        out_dir: str,
+        part_bytes: int = PART_BYTES,
+    ) -> None:
+        if part_bytes < 1:
+            raise ValueError("a part must have at least one byte")
+        self.part_bytes = part_bytes
         self.source = source
         self.destination = destination
         self.log = ChangeLog(spark, out_dir, [TAGGED_OBJECTS, QUARANTINE])
@@ -112,13 +123,16 @@ class Delivery:
         """What is wrong with an order of a plan on its face, or null."""
         return order_problem(F.try_element_at("tags", F.lit(RECORD_ID)))
 
-    def screen(self, plan: DataFrame) -> DataFrame:
-        """Add each order's ``problem``, which is null if it is complete and its source exists."""
+    def probe(self, plan: DataFrame) -> DataFrame:
+        """Add each order's ``problem``, which is null if it is complete and its source exists, and ``source_bytes``."""
         require_columns(plan, [TRANSFER_ID, *TRANSFER_LOCATIONS, "tags"], "the plan")
         judged = plan.withColumn("_flaw", self.flaw())
-        arguments = ["_flaw", *TRANSFER_SOURCE]
-        probed = for_each_object(judged, [self.source], _look_for_source, arguments, "problem string", [TRANSFER_ID])
-        return materialize(probed.drop("_flaw"))
+        arguments, answers = ["_flaw", *TRANSFER_SOURCE], "problem string, source_bytes bigint"
+        return for_each_object(judged, [self.source], _look_for_source, arguments, answers, [TRANSFER_ID]).drop("_flaw")
+
+    def screen(self, plan: DataFrame) -> DataFrame:
+        """:meth:`probe` the orders now, once."""
+        return materialize(self.probe(plan))
 
     def pending(self, orders: DataFrame) -> DataFrame:
         """Each destination's last sound order, unless that or a later one has been delivered."""
@@ -130,8 +144,10 @@ class Delivery:
 
     def copy(self, pending: DataFrame) -> DataFrame:
         """Copy the objects now, and add each copy's size and checksum, or its ``error``."""
-        stores, answers = [self.source, self.destination], f"{FINGERPRINT_SCHEMA}, error string"
-        return materialize(for_each_object(pending, stores, _copy, TRANSFER_LOCATIONS, answers, [TRANSFER_ID]))
+        stores, is_large = [self.source, self.destination], F.col("source_bytes") > self.part_bytes
+        small, large = pending.filter(~is_large), pending.filter(is_large)
+        whole = materialize(try_each_object(small, stores, _copy, TRANSFER_LOCATIONS, FINGERPRINT_SCHEMA, [TRANSFER_ID]))
+        return whole if large.isEmpty() else whole.union(copy_in_parts(large, *stores, self.part_bytes))
 
     def record(self, step: Version, orders: DataFrame, attempts: DataFrame) -> None:
         """Write the non-null tags of the finished copies, and quarantine refused and failed orders."""
@@ -161,7 +177,12 @@ class Delivery:
 
 
 def copy_and_tag(
-    plan: DataFrame, source: ObjectStore, destination: ObjectStore, out_dir: str, instalments: int = 1
+    plan: DataFrame,
+    source: ObjectStore,
+    destination: ObjectStore,
+    out_dir: str,
+    instalments: int = 1,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Copy and tag the objects of a transfer plan, continuing any earlier run. See :class:`Delivery`."""
-    return Delivery(plan.sparkSession, source, destination, out_dir).run(plan, instalments)
+    return Delivery(plan.sparkSession, source, destination, out_dir, part_bytes).run(plan, instalments)

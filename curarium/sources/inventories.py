@@ -1,20 +1,15 @@
 """Reading the CSV inventories under a root folder that has one folder per bucket.
 
-Only the buckets' inventory folders are listed, by tasks, and no other object is opened. Spark's own
-readers cannot do this: they list on the submitting machine, skip names that start with a dot or an
-underscore, and apply one header to all files.
+Inventories lie in folders called ``apptags``, anywhere in a bucket. They are found by name alone, so
+no other object is opened, and names that start with a dot or an underscore count like any other.
 """
 
 from __future__ import annotations
 
-import posixpath
-from collections.abc import Iterator
-from itertools import batched
+from collections.abc import Callable
+from typing import NamedTuple
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from curarium.operators.inventories import (
     LISTING_ENDING,
@@ -25,76 +20,83 @@ from curarium.operators.inventories import (
     SUMMARY_SCHEMA,
     stack_lines,
 )
-from curarium.runtime.filesystem import open_uri, qualify
-from curarium.runtime.session import constant_table, shuffle_partitions
+from curarium.runtime.filesystem import as_uri
+from curarium.runtime.session import constant_table
 from curarium.sources.csv_files import read_csv_lines
+from curarium.sources.discovery import Walk, find_files
 
 
-def _contents(folders: DataFrame, root_uri: str, recursive: bool) -> DataFrame:
-    """What lies in some folders, as ``(file_path, is_file)`` relative to the root. An absent folder is empty."""
-
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = open_uri(root_uri)
-        prefix = posixpath.join(root, "")
-        for folder in (prefix + name for batch in batches for name in batch["file_path"].to_pylist()):
-            if system.get_file_info(folder).type == fs.FileType.Directory:
-                for entries in batched(system.get_file_info(fs.FileSelector(folder, recursive=recursive)), 10_000):
-                    paths = [entry.path.removeprefix(prefix) for entry in entries]
-                    yield pa.record_batch({"file_path": paths, "is_file": [entry.is_file for entry in entries]})
-
-    return folders.mapInArrow(list_folders, "file_path string, is_file boolean")
-
-
-def _inventory_files(spark: SparkSession, root_uri: str, bucket: str | None, folder: str, depth: int) -> DataFrame:
-    """The files under ``folder`` in every bucket, or in one. Buckets lie up to ``depth`` folders below the root."""
-    system, root = open_uri(root_uri)
-    if bucket is None:
-        names = [entry.base_name for entry in system.get_file_info(fs.FileSelector(root)) if not entry.is_file]
-    elif system.get_file_info(posixpath.join(root, bucket)).type == fs.FileType.Directory:
-        names = [bucket]
-    else:
-        raise FileNotFoundError(f"there is no bucket {bucket} in {root_uri}")
-    level = holders = constant_table(spark, [(name,) for name in names], "file_path string")
-    for _ in range(depth - 1):
-        below = _contents(level, root_uri, False).filter("NOT is_file").drop("is_file")
-        level = below.repartition(shuffle_partitions(spark), "file_path")
-        holders = holders.union(level)
-    folders = holders.select(F.concat("file_path", F.lit(f"/{folder}")).alias("file_path"))
-    return _contents(folders, root_uri, True).filter("is_file")
-
-
-def _read_lines(
+class InventoryKind(NamedTuple):
+    """The folder of one kind of inventory, how a prefix's file there ends, and how all files of the kind do."""
+
+    folder: str
+    named_ending: str
+    required_ending: str
+
+    def includes(self, path: str) -> bool:
+        """Whether a path from the root is an inventory of this kind."""
+        return f"/{self.folder}/" in path and path.endswith(self.required_ending)
+
+
+LISTINGS = InventoryKind(LISTING_FOLDER, LISTING_ENDING, LISTING_ENDING)
+SUMMARIES = InventoryKind(SUMMARY_FOLDER, SUMMARY_ENDING, "")
+
+
+def _down_to(depth: int | None) -> Callable[[str], str]:
+    """A folder at this depth is not listed. The walk goes straight to the inventory folder that it may have."""
+
+    def enter(folder: str) -> str:
+        names = folder.split("/")
+        return f"{folder}/{LISTING_FOLDER}" if len(names) == depth and LISTING_FOLDER not in names[1:] else folder
+
+    return enter
+
+
+def _named_file(
+    spark: SparkSession, root_uri: str, kind: InventoryKind, bucket: str, prefix: str, depth: int | None
+) -> DataFrame:
+    """The nearest file with a bucket's and prefix's name. The usual places are tried before the bucket is walked."""
+    ending = f"/{kind.folder}/{bucket}-{prefix}{kind.named_ending}"
+    for limit in [depth] if depth else [1, 2, None]:
+        found = find_files(spark, Walk(root_uri, lambda path: path.endswith(ending), _down_to(limit)), bucket)
+        nearest = found.selectExpr("size(split(file_path, '/')) AS depth", "*").orderBy("depth", "file_path").take(2)
+        if len(nearest) == 2 and nearest[0].depth == nearest[1].depth:
+            raise ValueError(f"the bucket and prefix name both {nearest[0].file_path} and {nearest[1].file_path}")
+        if nearest:
+            return constant_table(spark, [nearest[0][1:]], found.schema.toDDL())
+    raise FileNotFoundError(f"there is no inventory {ending[1:]} in the bucket {bucket} of {root_uri}")
+
+
+def find_inventories(
+    spark: SparkSession, root: str, *kinds: InventoryKind, bucket: str | None = None, depth: int | None = None
+) -> DataFrame:
+    """``(file_path, size_bytes)`` of the inventories of some kinds, in all buckets under ``root`` or in one."""
+    walk = Walk(as_uri(spark, root), lambda path: any(kind.includes(path) for kind in kinds), _down_to(depth))
+    return find_files(spark, walk, bucket or "")
+
+
+def read_inventory_lines(
     spark: SparkSession,
     root: str,
-    bucket: str | None,
-    prefix: str | None,
-    depth: int,
-    folder: str,
-    ending: str,
-    is_wanted: Column,
-) -> DataFrame:
-    root_uri = root if "://" in root else qualify(spark, root)
-    if prefix is None:
-        return read_csv_lines(_inventory_files(spark, root_uri, bucket, folder, depth).filter(is_wanted), root_uri)
-    if bucket is None:
-        raise ValueError("a prefix names an inventory only together with its bucket")
-    named = f"{bucket}/{folder}/{bucket}-{prefix}{ending}"
-    system, root_path = open_uri(root_uri)
-    if not system.get_file_info(posixpath.join(root_path, named)).is_file:
-        raise FileNotFoundError(f"there is no inventory {named} in {root}")
-    return read_csv_lines(constant_table(spark, [(named,)], "file_path string"), root_uri)
-
-
-def read_listing_lines(
-    spark: SparkSession, root: str, bucket: str | None = None, prefix: str | None = None, depth: int = 1
+    *kinds: InventoryKind,
+    bucket: str | None = None,
+    prefix: str | None = None,
+    depth: int | None = None,
 ) -> DataFrame:
-    """The raw lines of all listings under ``root``, of all of a bucket, or of the one for its prefix.
+    """The raw lines of all inventories of some kinds under ``root``, of all of a bucket, or of those for its prefix.
 
     Args:
-        depth: How many folders below ``root`` a bucket may lie. Above 1, the folders in between are listed.
+        depth: Look only this far, which spares listing the data objects: 1 for ``BUCKET/apptags``,
+            2 for ``BUCKET/FOLDER/apptags`` as well, and so on. By default every folder is searched.
     """
-    is_listing = F.col("file_path").endswith(LISTING_ENDING)
-    return _read_lines(spark, root, bucket, prefix, depth, LISTING_FOLDER, LISTING_ENDING, is_listing)
+    if depth is not None and depth < 1:
+        raise ValueError("a depth must be at least 1")
+    root_uri = as_uri(spark, root)
+    if prefix is None:
+        return read_csv_lines(find_inventories(spark, root_uri, *kinds, bucket=bucket, depth=depth), root_uri)
+    if bucket is None or len(kinds) != 1:
+        raise ValueError("a prefix names an inventory only together with its bucket and kind")
+    return read_csv_lines(_named_file(spark, root_uri, kinds[0], bucket, prefix, depth), root_uri)
 
 
 def read_object_listing(
@@ -105,10 +107,11 @@ def read_object_listing(
     schema: str = LISTING_SCHEMA,
     *,
     other_columns: bool = False,
-    depth: int = 1,
+    depth: int | None = None,
 ) -> DataFrame:
-    """Stack the listings that :func:`read_listing_lines` finds, by column name. See ``stack_lines``."""
-    return stack_lines(read_listing_lines(spark, root, bucket, prefix, depth), schema, other_columns)
+    """Stack the listings that :func:`read_inventory_lines` finds, by column name. See ``stack_lines``."""
+    lines = read_inventory_lines(spark, root, LISTINGS, bucket=bucket, prefix=prefix, depth=depth)
+    return stack_lines(lines, schema, other_columns)
 
 
 def read_object_summary(
@@ -119,8 +122,8 @@ def read_object_summary(
     schema: str = SUMMARY_SCHEMA,
     *,
     other_columns: bool = False,
-    depth: int = 1,
+    depth: int | None = None,
 ) -> DataFrame:
     """Stack precomputed summaries, chosen as in :func:`read_object_listing`. Nothing is recomputed."""
-    lines = _read_lines(spark, root, bucket, prefix, depth, SUMMARY_FOLDER, SUMMARY_ENDING, F.lit(True))
+    lines = read_inventory_lines(spark, root, SUMMARIES, bucket=bucket, prefix=prefix, depth=depth)
     return stack_lines(lines, schema, other_columns)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -18,13 +19,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from curarium.model import OBJECT_ADDRESS
-from curarium.runtime.filesystem import open_uri, qualify
+from curarium.runtime.filesystem import as_uri, open_uri
 from curarium.runtime.session import shuffle_partitions
 
 CHUNK_BYTES = 8 * 1024 * 1024
 # Requests to a remote store mostly wait, so each task keeps a few under way.
 REQUESTS_PER_TASK = 4
 FOLDERLESS_SYSTEMS = ("s3", "gcs")
+# The seconds to wait before each attempt at a request that may fail.
+RETRY_PAUSES = (0, 0.1, 1)
 
 
 class Fingerprint(NamedTuple):
@@ -63,11 +66,8 @@ def locate_stores(
     spark: SparkSession, source_root: str, destination_root: str, hashed: bool = False, staging: str | None = None
 ) -> tuple[ObjectStore, ObjectStore]:
     """A source and a destination store. Paths without a scheme are on Spark's default file system."""
-
-    def uri(path: str) -> str:
-        return path if "://" in path else qualify(spark, path)
-
-    return ObjectStore(uri(source_root), hashed), ObjectStore(uri(destination_root), hashed, staging and uri(staging))
+    source, destination = as_uri(spark, source_root), as_uri(spark, destination_root)
+    return ObjectStore(source, hashed), ObjectStore(destination, hashed, staging and as_uri(spark, staging))
 
 
 @dataclass(frozen=True)
@@ -88,28 +88,28 @@ class StoreClient:
             raise FileNotFoundError(f"no file can have the address {bucket!r}, {key!r}")
         return posixpath.join(self.root, bucket, key)
 
-    def exists(self, bucket: str, key: str) -> bool:
-        """Whether the object is there."""
+    def info(self, bucket: str, key: str) -> fs.FileInfo:
+        """Whether the object is there, and if so its size and time."""
         try:
-            return self.system.get_file_info(self.path(bucket, key)).is_file
+            return self.system.get_file_info(self.path(bucket, key))
         except FileNotFoundError:
-            return False
+            return fs.FileInfo(f"{bucket}/{key}", fs.FileType.NotFound)
+
+    def exists(self, bucket: str, key: str) -> bool:
+        """Whether the object is there."""
+        return self.info(bucket, key).is_file
 
     def read(self, bucket: str, key: str) -> Iterator[bytes]:
         """The object's content, chunk by chunk."""
-        with self.system.open_input_file(self.path(bucket, key)) as file:
-            size = file.size()
-            for start in range(0, size, CHUNK_BYTES):
-                yield file.read(min(CHUNK_BYTES, size - start))
+        return self.read_file(self.path(bucket, key))
 
     def fingerprint(self, bucket: str, key: str) -> Fingerprint:
         """Read the object through and describe it."""
-        return _drain(self.read(bucket, key), len)
+        return drain(self.read(bucket, key), len)
 
     def write(self, bucket: str, key: str, chunks: Iterable[bytes]) -> Fingerprint:
         """Write an object, which appears in the store only when it is whole."""
-        with self._staged(bucket, key) as path, self.system.open_output_stream(path, compression=None) as file:
-            return _drain(chunks, file.write)
+        return self.write_file(self.path(bucket, key), chunks)
 
     def copy_from(self, source: StoreClient, origin: Sequence[str], bucket: str, key: str) -> Fingerprint:
         """Copy an object here. Within one file system the store does that itself, and the copy is only read back."""
@@ -118,27 +118,45 @@ class StoreClient:
         if self.system.type_name in FOLDERLESS_SYSTEMS:
             self.system.copy_file(source.path(*origin), self.path(bucket, key))
         else:
-            with self._staged(bucket, key) as path:
+            with self._staged(self.path(bucket, key)) as path:
                 self.system.copy_file(source.path(*origin), path)
         return self.fingerprint(bucket, key)
 
+    def read_file(self, path: str, offset: int = 0, size: int | None = None) -> Iterator[bytes]:
+        """A file's content, or a range of it, chunk by chunk."""
+        with self.system.open_input_file(path) as file:
+            stop = file.size() if size is None else min(offset + size, file.size())
+            for start in range(offset, stop, CHUNK_BYTES):
+                yield file.read_at(min(CHUNK_BYTES, stop - start), start)
+
+    def write_file(self, path: str, chunks: Iterable[bytes]) -> Fingerprint:
+        """Write a file, which appears only when it is whole."""
+        with self._staged(path) as unfinished, self.system.open_output_stream(unfinished, compression=None) as file:
+            return drain(chunks, file.write)
+
+    def move_file(self, unfinished: str, path: str) -> None:
+        """Put a staged file in its place."""
+        if self.system.type_name not in FOLDERLESS_SYSTEMS:
+            self.system.create_dir(posixpath.dirname(path))
+        self.system.move(unfinished, path)
+
     @contextmanager
-    def _staged(self, bucket: str, key: str) -> Iterator[str]:
-        """A new file's path. The file becomes the object if the block ends well, and is removed if not."""
-        target, unfinished = self.path(bucket, key), posixpath.join(self.staging, uuid.uuid4().hex)
+    def _staged(self, target: str) -> Iterator[str]:
+        """A new file's path. The file becomes the target if the block ends well, and is removed if not."""
+        unfinished = posixpath.join(self.staging, uuid.uuid4().hex)
         if self.system.type_name not in FOLDERLESS_SYSTEMS:
             self.system.create_dir(self.staging)
-            self.system.create_dir(posixpath.dirname(target))
         try:
             yield unfinished
-            self.system.move(unfinished, target)
+            self.move_file(unfinished, target)
         except BaseException:
             with suppress(OSError):
                 self.system.delete_file(unfinished)
             raise
 
 
-def _drain(chunks: Iterable[bytes], consume: Callable[[bytes], object]) -> Fingerprint:
+def drain(chunks: Iterable[bytes], consume: Callable[[bytes], object]) -> Fingerprint:
+    """Hand every chunk to ``consume``, and describe them together."""
     size, checksum = 0, hashlib.md5(usedforsecurity=False)
     for chunk in chunks:
         consume(chunk)
@@ -176,6 +194,29 @@ def for_each_object(
     return spread.mapInArrow(serve, StructType([*rows.schema, *added]))
 
 
+def try_each_object(
+    rows: DataFrame,
+    stores: Sequence[ObjectStore],
+    request: Callable[..., tuple],
+    arguments: Sequence[str],
+    answers: str,
+    spread_by: Sequence[str],
+) -> DataFrame:
+    """Like :func:`for_each_object`, but a request that keeps failing gives null answers and an ``error``."""
+    unanswered = [None] * len(StructType.fromDDL(answers))
+
+    def attempt(*given: object) -> tuple:
+        for pause in RETRY_PAUSES:
+            time.sleep(pause)
+            try:
+                return (*request(*given), None)
+            except OSError as error:
+                failure = str(error)
+        return (*unanswered, failure)
+
+    return for_each_object(rows, stores, attempt, arguments, f"{answers}, error string", spread_by)
+
+
 def write_objects(objects: DataFrame, store: ObjectStore, content: str = "object_bytes") -> None:
     """Store each row's ``content`` under its bucket and key."""
 

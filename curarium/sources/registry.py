@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from curarium.functions.locations import folder_name
 from curarium.functions.sql import quote
 from curarium.model import GROUP, RECORD_ID
-from curarium.operators.columns import require_columns, to_text
+from curarium.operators.columns import require_columns, select_columns, text_columns, to_text
 from curarium.operators.dictionary import check_dictionary
-from curarium.operators.extract import OWNER, chosen_groups, fetch_records, filter_groups
+from curarium.operators.extract import OWNER, Ids, chosen_groups, fetch_records, filter_groups
 from curarium.operators.upsert import AUDIT_COLUMNS
 from curarium.runtime.filesystem import escape_glob
+from curarium.sources.footers import read_evidence
+from curarium.sources.record_store import RecordStore
 from curarium.sources.streamed_registry import read_streamed_registry
 from curarium.sources.tables import DataDir, data_folders, find_table, read_csv, read_file, table_path
 from curarium.sources.versions import Version
@@ -29,7 +31,7 @@ def read_records(
     path: str,
     *,
     groups: Collection[str] | str | None = None,
-    keys: DataFrame | None = None,
+    keys: Ids | None = None,
     fields: Sequence[str] | None = None,
 ) -> DataFrame:
     """Scan records as text from a Parquet table or, if the path ends in ``.csv``, from a CSV export.
@@ -37,7 +39,7 @@ def read_records(
     Args:
         groups: Only the records of these access groups, each of which must own one. If the table is
             laid out by group, other groups' folders are not opened.
-        keys: Only the records whose id is in this table.
+        keys: Only the records with these ids. If they are few, row groups that cannot hold them stay unread.
         fields: Only these columns, besides the id and the access group.
     """
     stored = require_columns(read_file(spark, path), [RECORD_ID, GROUP], "the registry")
@@ -58,15 +60,26 @@ def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_registry(spark: SparkSession, data_dir: DataDir, groups: Collection[str] | str | None = None) -> DataFrame:
-    """The registry among a job's inputs. The folder of a streaming job supplies the registry that it keeps current."""
+    """The registry among a job's inputs. The folder of a record store or a streaming job supplies its newest one."""
     for folder in data_folders(data_dir):
         if path := find_table(spark, folder, REGISTRY_TABLE, ("parquet", "csv")):
             return read_records(spark, path, groups=groups)
+        if (store := RecordStore(spark, folder)).exists():
+            return filter_groups(store.read(), groups)
         if (streamed := read_streamed_registry(spark, folder)) is not None:
             return filter_groups(streamed, groups)
     raise FileNotFoundError(f"no table {REGISTRY_TABLE} (parquet or csv) in {data_dir}")
 
 
+def registry_evidence(spark: SparkSession, data_dir: DataDir) -> DataFrame | None:
+    """What its files' statistics prove about the registry, if it is a Parquet table in the first data folder."""
+    path = find_table(spark, data_folders(data_dir)[0], REGISTRY_TABLE)
+    if path is None:
+        return None
+    stored = read_file(spark, path)
+    return read_evidence(spark, path, select_columns(stored, text_columns(stored)).schema)
+
+
 def load_dictionary(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The dictionary among a job's inputs."""
     return read_dictionary(spark, table_path(spark, data_dir, DICTIONARY_TABLE))

@@ -3,22 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial
 from os import PathLike
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curarium.functions.cells import text_array
 from curarium.functions.sql import quote
-from curarium.runtime.filesystem import escape_glob, exists, first_line, qualify
-from curarium.runtime.session import constant_table
+from curarium.runtime.filesystem import escape_glob, exists, qualify
 from curarium.sources.csv_files import read_csv_lines
 from curarium.sources.versions import CSV_OPTIONS
 
-HEADER_READERS = 16
 DataDir = str | PathLike | Sequence[str | PathLike]
 """A folder of tables, or several folders, of which the first that has a table supplies it."""
 
@@ -50,26 +45,16 @@ def read_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Scan CSV files as text, guessing no types. Files whose headers differ are an error.
 
-    Lines may end in LF or CRLF. Where they end in CRLF, Spark's reader would rewrite the line breaks
-    inside quotes, so those files go through the standard parser.
+    All files go through the standard parser, whatever their line ends, and a large one is shared among tasks.
     """
-    reader = spark.read.options(**CSV_OPTIONS, multiLine=True, enforceSchema=False)
-    whole = reader.csv(escape_glob(path))
-    files = [qualify(spark, unquote(uri)) for uri in whole.inputFiles()]
-    with ThreadPoolExecutor(HEADER_READERS) as pool:
-        headers = dict(zip(files, pool.map(partial(first_line, spark), files), strict=True))
-    windows = {file for file, header in headers.items() if header.endswith(b"\r\n")}
-    if not windows:
-        return whole
-
     root = qualify(spark, path)
-    names = constant_table(spark, [(file[len(root) + 1 :],) for file in windows], "file_path string")
+    names = spark.read.options(**CSV_OPTIONS).csv(escape_glob(path), multiLine=True, recursiveFileLookup=True).columns
+    listed = spark.read.format("binaryFile").load(escape_glob(path), recursiveFileLookup=True)
+    files = listed.select(F.substr("path", F.lit(len(root) + 2)), "length").toDF("file_path", "size_bytes")
     differs = F.raise_error(F.concat(F.lit(f"the CSV headers in {path} differ, as in "), "file_path"))
-    checked = F.when(F.col("header") == text_array(whole.columns), F.col("fields")).otherwise(differs)
-    lines = read_csv_lines(names, root).select(checked.alias("fields")).dropna()
-    rows = lines.selectExpr(*(f"nullif(get(fields, {n}), '') AS {quote(name)}" for n, name in enumerate(whole.columns)))
-    others = [escape_glob(file) for file in files if file not in windows]
-    return rows.union(reader.schema(whole.schema).csv(others)) if others else rows
+    checked = F.when(F.col("header") == text_array(names), F.col("fields")).otherwise(differs)
+    lines = read_csv_lines(files, root).select(checked.alias("fields")).dropna()
+    return lines.selectExpr(*(f"nullif(get(fields, {place}), '') AS {quote(name)}" for place, name in enumerate(names)))
 
 
 def read_file(spark: SparkSession, path: str) -> DataFrame:

@@ -1,23 +1,32 @@
 """Job outputs, published as numbered versions.
 
 A job never overwrites anything. It writes all its tables to a new folder under its output folder
-and marks that folder complete last. A stopped job therefore leaves the previous version readable,
-and a rerun on the same inputs publishes the same tables. One job at a time may use an output folder.
+and then claims the next number for that folder, by creating a small file that only one writer can
+create. A stopped job therefore leaves the previous version readable, a rerun on the same inputs
+publishes the same tables, and of two overlapping jobs the later one is told that it has lost.
 """
 
 from __future__ import annotations
 
+import json
+import posixpath
+import random
 import re
+import time
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, suppress
+from dataclasses import dataclass, field
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curarium.runtime.filesystem import commit_folder, committed_folders, escape_glob
+from curarium.runtime.filesystem import committed_folders, create_once, escape_glob, exists, folders_like, read_text
 from curarium.runtime.scratch import scratch_path
 
+COMMITS_FOLDER = "_commits"
+# Each conflict means that another writer has committed, so this many overlapping writers all get their turn.
+COMMIT_ATTEMPTS = 10
 # Standard CSV: a header line, doubled quotes, and white space kept as it is.
 CSV_OPTIONS = {
     "header": True,
@@ -29,49 +38,101 @@ CSV_OPTIONS = {
 _VERSION_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
 
 
+class ConflictError(RuntimeError):
+    """Another job has committed the version that this one was writing."""
+
+
 @dataclass(frozen=True)
 class Version:
-    """One run's output. Its ``path`` can serve as an input folder of the next job."""
+    """One run's output. Its ``path`` can serve as an input folder of the next job.
+
+    The names of its ``tables`` are committed with it, and so are any ``notes`` that the job adds.
+    """
 
     spark: SparkSession
     number: int
     path: str
+    tables: list[str] = field(default_factory=list, compare=False)
+    notes: dict = field(default_factory=dict, compare=False)
+
+    def pattern(self, name: str) -> str:
+        """One table's path, in the form that Spark's readers take."""
+        return escape_glob(f"{self.path}/{name}.parquet")
 
     def read(self, name: str) -> DataFrame:
         """Scan one of this version's tables."""
-        return self.spark.read.parquet(escape_glob(f"{self.path}/{name}.parquet"))
+        return self.spark.read.parquet(self.pattern(name))
 
     def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return a scan of it. A table without columns has no files."""
         if not frame.columns:
             return frame
-        path = f"{self.path}/{name}.parquet"
-        frame.write.partitionBy(*partition_by).parquet(path)
-        return self.spark.read.schema(frame.schema).parquet(escape_glob(path))
+        frame.write.partitionBy(*partition_by).parquet(f"{self.path}/{name}.parquet")
+        self.tables.append(name)
+        return self.spark.read.schema(frame.schema).parquet(self.pattern(name))
 
     def write_csv(self, name: str, frame: DataFrame) -> None:
         """Write a folder of CSV files, each with a header line."""
         frame.write.options(**CSV_OPTIONS).csv(f"{self.path}/{name}.csv")
 
 
+def _commit_file(out_dir: str, number: int) -> str:
+    return f"{out_dir}/{COMMITS_FOLDER}/{number:06d}.json"
+
+
+def read_version(spark: SparkSession, out_dir: str, number: int) -> Version:
+    """The version with a given number."""
+    if not exists(spark, _commit_file(out_dir, number)):
+        raise FileNotFoundError(f"there is no version {number} in {out_dir}")
+    commit = json.loads(read_text(spark, _commit_file(out_dir, number)))
+    return Version(spark, number, f"{out_dir}/{commit['folder']}", commit["tables"], commit["notes"])
+
+
+def versions(spark: SparkSession, out_dir: str) -> Iterator[Version]:
+    """The complete versions in an output folder, the newest first. The oldest may be marked complete in place."""
+    numbers = (int(posixpath.basename(path)[:-5]) for path in folders_like(spark, out_dir, f"{COMMITS_FOLDER}/*.json"))
+    yield from (read_version(spark, out_dir, number) for number in sorted(numbers, reverse=True))
+    marked = filter(None, map(_VERSION_NAME.fullmatch, reversed(committed_folders(spark, out_dir))))
+    yield from (Version(spark, int(match[1]), f"{out_dir}/{match[0]}") for match in marked)
+
+
 def latest_version(spark: SparkSession, out_dir: str) -> Version | None:
     """The newest complete version in an output folder, if there is one."""
-    matches = filter(None, map(_VERSION_NAME.fullmatch, committed_folders(spark, out_dir)))
-    versions = [Version(spark, int(match[1]), f"{out_dir}/{match[0]}") for match in matches]
-    return max(versions, key=lambda version: version.number, default=None)
+    return next(versions(spark, out_dir), None)
 
 
 @contextmanager
-def new_version(spark: SparkSession, out_dir: str | None) -> Iterator[Version]:
-    """Open the next version, which becomes visible only if the block ends without an error.
+def new_version(spark: SparkSession, out_dir: str | None, number: int | None = None) -> Iterator[Version]:
+    """Open the next version, or that of a given number. It becomes visible only if the block ends without an error.
 
     Without an output folder, the version is a scratch result that lasts as long as the application.
+
+    Raises:
+        ConflictError: Another job has committed this number in the meantime.
     """
-    previous = latest_version(spark, out_dir) if out_dir else None
-    number = previous.number + 1 if previous else 1
-    version = Version(spark, number, f"{out_dir or scratch_path(spark)}/v{number:06d}-{uuid.uuid4().hex[:12]}")
+    if number is None:
+        previous = latest_version(spark, out_dir) if out_dir else None
+        number = previous.number + 1 if previous else 1
+    folder = f"v{number:06d}-{uuid.uuid4().hex[:12]}"
+    version = Version(spark, number, f"{out_dir or scratch_path(spark)}/{folder}")
     yield version
-    commit_folder(spark, version.path)
+    commit = json.dumps({"folder": folder, "tables": version.tables, "notes": version.notes})
+    if out_dir and not create_once(spark, _commit_file(out_dir, number), commit):
+        raise ConflictError(f"another job has committed version {number} of {out_dir} first")
+
+
+def redone_on_conflict[**Arguments, Result](job: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
+    """Run a job again when it loses its version to another. It must read what it builds on anew each time."""
+
+    @wraps(job)
+    def run(*arguments: Arguments.args, **options: Arguments.kwargs) -> Result:
+        for attempt in range(COMMIT_ATTEMPTS - 1):
+            with suppress(ConflictError):
+                return job(*arguments, **options)
+            time.sleep(random.uniform(0, attempt))
+        return job(*arguments, **options)
+
+    return run
 
 
 def publish(frame: DataFrame, out_dir: str | None, name: str) -> DataFrame:

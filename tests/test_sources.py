@@ -2,6 +2,8 @@ import csv
 import io
 import os
 import random
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
@@ -20,10 +22,11 @@ from curarium.model import GROUP
 from curarium.operators.inventories import stack_csv_files, summary_drift
 from curarium.operators.vocabulary import DEFINITION_COLUMNS
 from curarium.plans.loading import audit_listing_tags, load_record_export, read_object_listings
+from curarium.runtime.filesystem import create_once
 from curarium.runtime.scratch import materialize, scratch_path, scratch_scope, use_local_folder
 from curarium.sources import change_log
 from curarium.sources.change_log import ChangeLog, LoggedTable
-from curarium.sources.versions import new_version, publish
+from curarium.sources.versions import ConflictError, new_version, publish
 from tests.support import bag, plan_of, rows, table
 
 # Deliberately awkward cells, made up for the tests.
@@ -96,6 +99,15 @@ def test_a_vocabulary_keeps_the_line_breaks_in_its_descriptions(spark, tmp_path,
     assert rows(read_definitions(spark, str(tmp_path / "vocabulary.csv"))) == bag(*lines)
 
 
+def test_a_malformed_field_is_read_alike_whatever_the_line_ends_and_headers_must_agree(spark, tmp_path):
+    for name, end in (("unix", "\n"), ("windows", "\r\n")):
+        put(tmp_path / "all 100%.csv" / f"{name} é.csv", f'molecular_id,{GROUP}{end}M1,"5" disk{end}')
+    assert rows(read_records(spark, str(tmp_path / "all 100%.csv"))) == bag(*[("M1", "5 disk")] * 2)
+    put(tmp_path / "all 100%.csv" / "swapped.csv", f"{GROUP},molecular_id\ng,M2\n")
+    with pytest.raises(Exception, match="CSV headers"):
+        read_records(spark, str(tmp_path / "all 100%.csv")).collect()
+
+
 def test_an_export_without_the_access_group_is_refused(spark, tmp_path):
     put(tmp_path / "export.csv", "molecular_id,note\nM1,x\n")
     with pytest.raises(ValueError, match=f"lacks required columns: {GROUP}"):
@@ -151,7 +163,7 @@ def test_inventories_are_discovered_or_named_by_bucket_and_prefix(spark, tmp_pat
     assert rows(read_object_summary(spark, root, "east", "a"), "stage", "total_bytes") == bag(("raw", 20), (None, None))
 
 
-def test_discovery_reads_hidden_names_and_touches_nothing_outside_the_inventory_folders(spark, tmp_path):
+def test_discovery_reads_hidden_names_and_opens_nothing_but_inventories(spark, tmp_path):
     names = ["east/apptags/_a-listing.csv", "east/apptags/.b-listing.csv", "_west/apptags/.old/é [1]%-listing.csv"]
     for name in [*names, "east/archive/apptags/deep-listing.csv"]:
         put(tmp_path / name, "object_key\nk\n")
@@ -159,7 +171,8 @@ def test_discovery_reads_hidden_names_and_touches_nothing_outside_the_inventory_
     (tmp_path / "north/data").mkdir(parents=True)
     (tmp_path / "north/data/loop-listing.csv").symlink_to("loop-listing.csv")
     os.mkfifo(tmp_path / "east/apptags/reads.bam")
-    assert rows(read_object_listing(spark, str(tmp_path)), "file_path") == bag(*[(name,) for name in names])
+    assert rows(read_object_listing(spark, str(tmp_path), depth=1), "file_path") == bag(*[(name,) for name in names])
+    assert read_object_listing(spark, str(tmp_path)).count() == 4
     assert read_object_listing(spark, str(tmp_path), "east", depth=2).count() == 3
     for absent in (["south"], ["east", "z"]):
         with pytest.raises(FileNotFoundError, match="there is no"):
@@ -219,6 +232,21 @@ def test_a_stopped_job_leaves_the_previous_version_current(spark, tmp_path):
     assert rows(latest_version(spark, out_dir).read("result")) == bag(("new",))
 
 
+def test_of_two_overlapping_jobs_only_the_first_to_commit_publishes(spark, tmp_path):
+    put(tmp_path / "v000007-0a1b" / "_COMMITTED", "")
+    with pytest.raises(ConflictError, match="version 8"), new_version(spark, str(tmp_path)) as version:
+        version.write("result", table(spark, "state", ("slow",)))
+        publish(table(spark, "state", ("quick",)), str(tmp_path), "result")
+    assert rows(latest_version(spark, str(tmp_path)).read("result")) == bag(("quick",))
+
+
+def test_of_many_writers_at_once_exactly_one_creates_a_file(spark, tmp_path):
+    with ThreadPoolExecutor(12) as pool:
+        for path in (tmp_path / f"claim {n}" for n in range(5)):
+            won = list(pool.map(partial(create_once, spark, str(path)), map(str, range(12))))
+            assert (won.count(True), path.read_text()) == (1, str(won.index(True)))
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     (path,) = materialize(table(spark, "a", ("x",))).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in path
