@@ -1,14 +1,15 @@
 """Structured Streaming jobs that keep tables current as files arrive in a feed folder.
 
-No row is ever too late to count, so there are no watermarks and nothing could be evicted from a
-state store. What a job has to remember is therefore kept in its own tables, in a change log.
+No row is ever too late to count, so there are no watermarks. What a job looks up by key is kept in
+Spark's state store. Its results, and what it looks up by time, are tables that it commits changes to.
 """
 
+from curarium.streaming.alerts import SubjectAlertStream
 from curarium.streaming.allocation import AllocationStream
 from curarium.streaming.base import StreamJob
 from curarium.streaming.catalog import CatalogStream
 from curarium.streaming.transfers import ConfirmationStream, CopyStream
-from curarium.streaming.uploads import SubjectAlertStream, UndefinedValueStream, UpsertStream
+from curarium.streaming.uploads import UndefinedValueStream, UpsertStream
 
 __all__ = [
     "AllocationStream",

@@ -11,6 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from curarium.runtime.scratch import scratch_scope
 from curarium.sources.change_log import ChangeLog, LoggedTable
 from curarium.sources.versions import Version
+from curarium.streaming.state import state_settings
+
+
+def trigger(every: str | None) -> dict:
+    """Run at an interval such as ``"5 minutes"``, or else only until the feed is caught up."""
+    return {"processingTime": every} if every else {"availableNow": True}
 
 
 class StreamJob(ABC):
@@ -26,7 +32,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def stream(self, feed_dir: str) -> DataFrame:
-        """The streaming frame that the job consumes."""
+        """The streaming frame that the job consumes. Of an aggregate, each batch has the keys that it touched."""
 
     @abstractmethod
     def apply(self, batch: DataFrame, step: Version) -> None:
@@ -38,9 +44,9 @@ class StreamJob(ABC):
 
     def start(self, feed_dir: str, every: str | None = None) -> StreamingQuery:
         """Follow the feed at an interval such as ``"5 minutes"``, or else only until it is caught up."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.stream(feed_dir).writeStream.trigger(**trigger)
-        return writer.foreachBatch(self._commit).start(checkpointLocation=f"{self.out_dir}/checkpoint")
+        writer = self.stream(feed_dir).writeStream.trigger(**trigger(every)).outputMode("update")
+        with state_settings(self.spark):
+            return writer.foreachBatch(self._commit).start(checkpointLocation=f"{self.out_dir}/checkpoint")
 
     def catch_up(self, feed_dir: str) -> None:
         """Process every file that has arrived so far, and return."""
@@ -50,6 +56,8 @@ class StreamJob(ABC):
         expected = self.log.next_step()
         if batch_id == expected - 1:
             # Spark repeats a batch if the job was stopped after the log's commit and before its own.
+            # The tables have it already, but any keyed state moves on only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
             return
         if batch_id != expected:
             raise RuntimeError(f"the checkpoint in {self.out_dir} is at batch {batch_id}, but the tables at {expected}")

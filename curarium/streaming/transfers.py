@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from curarium.model import OBJECT_ADDRESS, TRANSFER_DESTINATION, TRANSFER_ID, TRANSFER_LOCATIONS
 from curarium.operators.transfers import confirm_deliveries, plan_transfers, tag_columns
+from curarium.runtime.scratch import materialize
 from curarium.runtime.session import constant_table
 from curarium.scaling.skew import latest_by, lookup
 from curarium.sources.change_log import LoggedTable
@@ -29,7 +30,8 @@ FAILED_ORDERS = LoggedTable(
 class CopyStream(StreamJob):
     """Copies and tags objects as their orders arrive. A late order never replaces the copy of a higher one.
 
-    An order whose copy fails is tried again with every later micro-batch, until it succeeds or is superseded.
+    Each destination's highest order is kept in Spark's keyed state, so a micro-batch reads no earlier
+    tags. An order whose copy fails is tried again with every later one, until it succeeds or is superseded.
     """
 
     def __init__(
@@ -40,12 +42,23 @@ class CopyStream(StreamJob):
         super().__init__(spark, out_dir, [*self.delivery.log.tables, FAILED_ORDERS])
 
     def stream(self, feed_dir: str) -> DataFrame:
-        return self.feed.read(self.spark, feed_dir)
+        """The orders that have just taken the lead for their destination, and those that are refused for the first time."""
+        orders = self.delivery.probe(plan_transfers(self.feed.read(self.spark, feed_dir)))
+        # This is the micro-batch's time, which stays the same if the batch is repeated.
+        now = F.unix_micros(F.current_timestamp())
+        refused_id = F.when(F.isnotnull("problem"), F.col(TRANSFER_ID)).alias("refused_id")
+        highest = F.max_by(F.struct(*orders.columns, "arrived"), F.struct(TRANSFER_ID, -F.col("arrived")))
+        leaders = orders.withColumn("arrived", now).groupBy(*TRANSFER_DESTINATION, refused_id).agg(highest.alias("order"))
+        return leaders.select("order.*").filter(F.col("arrived") == now).drop("arrived")
 
     def apply(self, batch: DataFrame, step: Version) -> None:
-        again = self.log.changes(FAILED_ORDERS).filter(F.col("step") == step.number - 1).drop("step")
-        orders = self.delivery.screen(plan_transfers(batch).unionByName(again))
-        attempts = self.delivery.copy(self.delivery.pending(orders))
+        orders = materialize(batch)
+        for previous in self.log.segments()[-1:]:
+            again = previous.read(FAILED_ORDERS.name).filter(F.col("step") == previous.number).drop("step")
+            if not again.isEmpty():
+                orders = orders.unionByName(self.delivery.screen(again))
+        leading = latest_by(orders.filter("problem IS NULL").drop("problem"), TRANSFER_DESTINATION, [TRANSFER_ID])
+        attempts = self.delivery.copy(materialize(leading))
         self.delivery.record(step, orders, attempts)
         failed = attempts.filter("error IS NOT NULL").withColumn("step", F.lit(step.number).cast("bigint"))
         step.write(FAILED_ORDERS.name, failed.select(FAILED_ORDERS.columns))

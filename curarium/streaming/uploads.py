@@ -1,20 +1,17 @@
-"""Jobs that follow the submitted sheets: merging them, and watching them for contradictions and typos."""
+"""Jobs that follow the submitted sheets: merging them, and watching them for typos."""
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curarium.functions.cells import utc_date
 from curarium.functions.sql import quote
-from curarium.model import RECORD_ID, SUBJECT, SUBJECT_ID, SUBMITTED_AT, UPLOAD_ORDER, UPLOAD_ROW_ID
-from curarium.operators.columns import blank_to_null, missing_to_null, select_columns, to_cells
-from curarium.operators.uploads import latest_rows, latest_stamps, rows_without_id, shared_fields, stamp_cells
+from curarium.model import RECORD_ID, SUBMITTED_AT, UPLOAD_ORDER, UPLOAD_ROW_ID
+from curarium.operators.columns import blank_to_null, missing_to_null, select_columns
+from curarium.operators.uploads import latest_stamps, rows_without_id, shared_fields, stamp_cells
 from curarium.operators.vocabulary import ANNOTATION, VALUE, categorical_fields, undefined_cells
 from curarium.runtime.session import constant_table
-from curarium.scaling.skew import latest_by, lookup
 from curarium.sources.change_log import LoggedTable
 from curarium.sources.streamed_registry import CELLS_TABLE, read_streamed_registry, seed_registry
 from curarium.sources.versions import Version
@@ -63,81 +60,6 @@ class UpsertStream(StreamJob):
         return blank_to_null(select_columns(self.registry(), [RECORD_ID, *self.fields]).join(touched, RECORD_ID))
 
 
-_SUBJECT_FIELD = [SUBJECT_ID, "field_name"]
-
-
-def _net_counts(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*_SUBJECT_FIELD, "field_value").agg(F.sum("records").alias("records")).filter("records != 0")
-
-
-CURRENT_ROWS = LoggedTable(
-    "current_rows",
-    f"{RECORD_ID} string, {SUBMITTED_AT} timestamp, {UPLOAD_ROW_ID} bigint, "
-    + ", ".join(f"{name} string" for name in (SUBJECT_ID, *SUBJECT.sheet_fields)),
-    partial(latest_by, keys=[RECORD_ID], order=UPLOAD_ORDER),
-    partition=f"xxhash64({RECORD_ID})",
-)
-VALUE_COUNTS = LoggedTable(
-    "value_counts",
-    "subject_id string, field_name string, field_value string, records bigint",
-    _net_counts,
-    partition=f"xxhash64({SUBJECT_ID})",
-)
-ALERTS = LoggedTable(
-    "alerts",
-    "subject_id string, field_name string, variant_count bigint, record_count bigint, step bigint",
-    partial(latest_by, keys=_SUBJECT_FIELD, order=["step"]),
-)
-
-
-class SubjectAlertStream(StreamJob):
-    """Keeps an alert open for each subject and field on which the records' latest rows disagree.
-
-    It counts how many records hold each value. A record's new row takes back the counts of its old
-    one, so a subject's other records are never revisited, however many they are.
-    """
-
-    def __init__(self, spark: SparkSession, out_dir: str, feed: Feed = UPLOADS) -> None:
-        super().__init__(spark, out_dir, [CURRENT_ROWS, VALUE_COUNTS, ALERTS])
-        self.feed = feed
-
-    def stream(self, feed_dir: str) -> DataFrame:
-        return self.feed.read(self.spark, feed_dir).select(CURRENT_ROWS.columns)
-
-    def apply(self, batch: DataFrame, step: Version) -> None:
-        arrived = step.write(CURRENT_ROWS.name, latest_rows(batch, [SUBJECT_ID, *SUBJECT.sheet_fields]))
-        earlier = self.log.changes(CURRENT_ROWS, near=arrived).join(arrived.select(RECORD_ID), RECORD_ID, "left_semi")
-        withdrawn = CURRENT_ROWS.merge(earlier).withColumn("records", F.lit(-1))
-        current = CURRENT_ROWS.merge(earlier.unionByName(arrived)).withColumn("records", F.lit(1))
-        cells = to_cells(withdrawn.unionByName(current), [SUBJECT_ID, "records"], SUBJECT.sheet_fields)
-        shifts = step.write(VALUE_COUNTS.name, _net_counts(cells.dropna()))
-        step.write(ALERTS.name, self._changed_alerts(shifts).withColumn("step", F.lit(step.number).cast("bigint")))
-
-    def _changed_alerts(self, shifts: DataFrame) -> DataFrame:
-        """The new figures of the touched subjects and fields whose alert is open now or was before."""
-        touched = shifts.select(_SUBJECT_FIELD).distinct()
-        nearby = self.log.changes(VALUE_COUNTS, near=shifts)
-        counts = lookup(nearby, touched, _SUBJECT_FIELD, "left_semi", spread_by=["field_value"])
-        return (
-            counts.withColumn("before", F.col("records"))
-            .unionByName(shifts, allowMissingColumns=True)
-            .groupBy(*_SUBJECT_FIELD, "field_value")
-            .agg(F.sum("records").alias("records"), F.sum("before").alias("before"))
-            .groupBy(_SUBJECT_FIELD)
-            .agg(
-                F.count_if(F.col("records") > 0).alias("variant_count"),
-                F.sum("records").alias("record_count"),
-                F.count_if(F.col("before") > 0).alias("variants_before"),
-            )
-            .filter("variant_count > 1 OR variants_before > 1")
-            .drop("variants_before")
-        )
-
-    def read(self) -> DataFrame:
-        """The open alerts."""
-        return self.log.read(ALERTS).filter("variant_count > 1").drop("step")
-
-
 def _daily_totals(counts: DataFrame) -> DataFrame:
     return counts.groupBy("submitted_day", ANNOTATION, VALUE).agg(
         F.sum("row_count").alias("row_count"), F.min("first_submitted_at").alias("first_submitted_at")

@@ -1,8 +1,10 @@
 """Every arrival is handled by a new instance of the job, so each test also covers restarts."""
 
 import hashlib
+import random
 import re
 import shutil
+from collections import defaultdict
 from datetime import date
 from pathlib import Path
 
@@ -221,24 +223,100 @@ def test_spark_itself_prunes_the_merged_history(spark, tmp_path, monkeypatch):
     assert rows(log.read(numbers)) == rows(spark.range(97))
 
 
-def test_a_small_sheet_reads_only_its_own_partitions_of_the_history(spark, arrivals, partitions_read):
-    history = [[upload(n, 1, f"M{n}", subject_id=f"S{n // 2}", sex="male") for n in range(k, 400, 2)] for k in (0, 1)]
-    for sheet in [*history, [upload(999, 2, "M7", subject_id="S3", sex="female")]]:
+@pytest.fixture
+def history_scans(monkeypatch):
+    """The names of the tables whose history has been scanned."""
+    names, changes = [], change_log.ChangeLog.changes
+
+    def watched(log, logged, near=None):
+        names.append(logged.name)
+        return changes(log, logged, near)
+
+    monkeypatch.setattr(change_log.ChangeLog, "changes", watched)
+    return names
+
+
+def last_batch(*queries):
+    """The rows that the queries' last micro-batches read, and the keys that they touched and then held."""
+    operators = [operator for query in queries for operator in query.lastProgress.stateOperators]
+    assert all(any(name.startswith("rocksdb") for name in operator.customMetrics) for operator in operators)
+    rows_read = sum(query.lastProgress.numInputRows for query in queries)
+    return rows_read, sum(one.numRowsUpdated for one in operators), sum(one.numRowsTotal for one in operators)
+
+
+def test_a_large_sheet_touches_no_more_state_when_the_history_is_ten_times_as_long(spark, arrivals, history_scans):
+    def work_for(numbers, hour, sex):
+        sheet = [upload(10**6 * hour + n, hour, f"M{n}", subject_id=f"S{n // 20}", sex=sex(n)) for n in numbers]
         arrivals.add(UPLOADS, *sheet)
-        job = arrivals.process(streaming.SubjectAlertStream(spark, arrivals.out_dir))
-    assert partitions_read("current_rows") == partitions_read("value_counts") == (1, 16)
-    assert rows(job.read()) == bag(("S3", "sex", 2, 2))
+        return last_batch(*streaming.SubjectAlertStream(spark, arrivals.out_dir).start(str(arrivals.feed_dir)).queries)
+
+    early = work_for(range(1000), 1, lambda n: "male")
+    work_for(range(1000, 10_000), 1, lambda n: "male")
+    late = work_for(range(10_000, 11_000), 2, lambda n: "male")
+    assert late[1] == early[1] == 1000 + 50 + 50
+    assert late[0] < 1.1 * early[0]
+    assert late[2] == 11 * early[2]
+    assert history_scans == []
+
+
+def test_running_alerts_equal_a_recount_after_late_rows_a_hot_subject_and_a_replayed_batch(spark, arrivals, tmp_path):
+    chance, sent = random.Random(2), []
+
+    def send():
+        sheet = [
+            upload(
+                len(sent) + n,
+                chance.randrange(9),
+                chance.choice(["M0", f"M{chance.randrange(150)}", f"M{chance.randrange(150)}"]),
+                subject_id=chance.choice(["S0", "NA", f"S{chance.randrange(30)}", f"S{chance.randrange(30)}"]),
+                sex=chance.choice(["male", "male", "female", "", None]),
+                age_at_diagnosis=chance.choice([7, 7, 7, chance.randrange(90), None]),
+            )
+            for n in range(200)
+        ]
+        sent.extend(sheet)
+        arrivals.add(UPLOADS, *sheet, *chance.sample(sent, 50))
+
+    def recount():
+        in_order = sorted(sent, key=lambda row: (row["submitted_at"], row["upload_row_id"]))
+        values = defaultdict(list)
+        for row in {row["molecular_id"]: row for row in in_order}.values():
+            for name in ("sex", "age_at_diagnosis"):
+                values[row["subject_id"], name] += [row[name]] if row[name] not in ("", None) else []
+        return bag(*[(*key, len(set(v)), len(v)) for key, v in values.items() if len(set(v)) > 1 and key[0] != "NA"])
+
+    send()
+    arrivals.process(streaming.SubjectAlertStream(spark, arrivals.out_dir))
+
+    class Crashing(streaming.SubjectAlertStream):
+        def _commit(self, batch, batch_id):
+            super()._commit(batch, batch_id)
+            raise InterruptedError("stopped between the two commits")
+
+    send()
+    with pytest.raises(Exception, match="between the two commits"):
+        arrivals.process(Crashing(spark, arrivals.out_dir))
+    send()
+    job = streaming.SubjectAlertStream(spark, arrivals.out_dir)
+    running = job.start(str(arrivals.feed_dir), every="1 second")
+    running.processAllAvailable()
+    running.stop()
+    assert rows(job.read()) == recount()
 
 
-def test_a_late_order_reads_only_its_own_partition_of_the_tags(spark, arrivals, partitions_read, tmp_path):
+def test_late_and_repeated_orders_are_settled_by_keyed_state_alone(spark, arrivals, history_scans, tmp_path):
     source, destination = ObjectStore(str(tmp_path / "source")), ObjectStore(str(tmp_path / "store"))
     source.connect().write("scratch", "s", [b"content"])
-    history = [[order(n, "s", f"k{n}", molecular_id="M1") for n in range(k, 200, 2)] for k in (1, 2)]
-    for orders in [*history, [order(0, "s", "k7", molecular_id="stale")]]:
-        arrivals.add(MANIFEST, *orders)
-        job = arrivals.process(streaming.CopyStream(spark, arrivals.out_dir, source, destination))
-    assert partitions_read("tagged_objects") == (1, 16)
-    assert rows(job.read(), "molecular_id") == bag(*[("M1",)] * 199)
+    history = [order(n, "s", f"k{n}", molecular_id="M1") for n in range(100, 400)]
+    arrivals.add(MANIFEST, *history)
+    arrivals.process(streaming.CopyStream(spark, arrivals.out_dir, source, destination))
+    arrivals.add(MANIFEST, *[order(n, "s", f"k{100 + n}", molecular_id="stale") for n in range(20)], *history[-10:])
+    job = streaming.CopyStream(spark, arrivals.out_dir, source, destination)
+    query = job.start(str(arrivals.feed_dir))
+    query.awaitTermination()
+    assert (last_batch(query), history_scans) == ((30, 30, 300), [])
+    assert job.log.segments()[-1].read("tagged_objects").isEmpty()
+    assert rows(job.read(), "molecular_id") == bag(*[("M1",)] * 300)
 
 
 def test_a_late_line_reads_only_the_days_around_it(spark, arrivals, partitions_read):
