@@ -7,14 +7,13 @@ person's annotations agree, and value frequencies say how often strangers' do.
 
 What is compared is a profile: a subject's annotations, together with those of one of its specimens. A
 second enrolment may bring a new specimen or register the same one again, and both are weighed. Equal
-profiles are weighed once, however many subjects hold them.
+profiles are weighed once, however many subjects hold them. Blocking leaves out only pairs that cannot
+be linked, so the links are those of scoring all pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
-from itertools import combinations
 from math import log2
 from typing import NamedTuple
 
@@ -24,10 +23,11 @@ from pyspark.sql import functions as F
 from curarium.functions import sql
 from curarium.functions.cells import commonest, folded, missing_as_null, text_array
 from curarium.functions.sql import literal
+from curarium.learning.blocking import block_members
+from curarium.learning.fillers import find_fillers
 from curarium.model import EXTERNAL_SPECIMEN_ID, RECORD_ID, SPECIMEN, SPECIMEN_ID, SUBJECT, SUBJECT_ID
 from curarium.operators.columns import to_cells
 from curarium.runtime.scratch import materialize
-from curarium.runtime.session import shuffle_partitions
 from curarium.scaling.graphs import find_roots
 from curarium.scaling.skew import latest_by, lookup, tiled_join
 
@@ -39,10 +39,6 @@ MIN_PROBABILITY = 0.3
 RETYPED_AGREEMENT = 0.95
 # The chance that two profiles of one person describe the same specimen.
 SAME_SPECIMEN = 0.25
-# A profile's blocks leave out up to two of its five rarest values, any of which may be mistyped.
-OMISSIONS = [omitted for size in range(3) for omitted in combinations(range(5), size)]
-# A block takes on values until a stranger is in it only once in 2 to this power.
-BLOCK_MARGIN_BITS = 3
 # Sums of bits that are this close differ only by rounding.
 ROUNDING_BITS = 1e-9
 # A person described by nothing but these words is not described, so sharing them is no evidence.
@@ -58,20 +54,30 @@ class FieldRates(NamedTuple):
     strangers: float
     subjects: int
 
+    def if_differs(self, rate: float) -> float:
+        """The bits, 0 or fewer, for two different values, if matches agree at this rate."""
+        return min(log2((1 - rate) / (1 - self.strangers)), 0.0)
+
     def evidence(self, rate: float) -> str:
         """SQL for the field's bits in a pair of profiles, if matches agree at this rate; 0 if either lacks it."""
         own, other = (f"{side}[{literal(self.field_name)}]" for side in ("traits", "other_traits"))
-        if_differs = min(log2((1 - rate) / (1 - self.strangers)), 0.0)
         agrees = f"{own}.value = {other}.value"
         if_agrees = f"greatest({own}.bits + {log2(rate)}D, 0)"
-        return f"CASE {agrees} WHEN true THEN {if_agrees} WHEN false THEN {if_differs}D ELSE 0 END"
+        return f"CASE {agrees} WHEN true THEN {if_agrees} WHEN false THEN {self.if_differs(rate)}D ELSE 0 END"
 
 
 class Linkage(NamedTuple):
-    """Each probable second enrolment with the subject that it repeats, and what was learned about the fields."""
+    """Each probable second enrolment with the subject that it repeats, and what was learned on the way.
+
+    Attributes:
+        retyped: How often a fact that is typed in again comes out the same.
+        fillers: The values that were no evidence, because their subject has them in place of real ones.
+    """
 
     links: DataFrame
     rates: list[FieldRates]
+    retyped: float
+    fillers: DataFrame
 
 
 def link_subjects(
@@ -103,18 +109,26 @@ def link_subjects(
     holder_count = F.count_distinct(SUBJECT_ID).alias("holders")
     holders = materialize(traits.groupBy("field_name", "field_value").agg(holder_count))
     rates = _learn_rates(by_specimen, holders, [*person, *specimen])
-    held = materialize(_profiles(traits, holders, rates))
+    fillers = find_fillers(traits, holders, person)
+    telling = lookup(traits, fillers, [SUBJECT_ID, "field_value"], "left_anti", spread_by=[SPECIMEN_ID])
+    held = materialize(_profiles(telling, holders, rates))
     membership, profiles = held.select(SUBJECT_ID, "profile").distinct(), materialize(_distinct_profiles(held))
 
     subjects = max(held.select(SUBJECT_ID).distinct().count(), 1)
     prior_bits = log2(2 * duplicate_rate / subjects)
     link_bits = log2(min_probability / (1 - min_probability)) - prior_bits - ROUNDING_BITS
-    members = _block_members(profiles, person, log2(subjects) + BLOCK_MARGIN_BITS, link_bits)
-    pairs = materialize(_with_traits(_candidates(members, profiles, [*person, *specimen], link_bits), profiles))
-    score = partial(_score, pairs, rates[: len(person)], rates[len(person) :], prior_bits)
-    scored = score(_retyped_agreement(score(RETYPED_AGREEMENT), person))
+    members = block_members(profiles, link_bits)
+    candidates = _candidates(members, profiles, [*person, *specimen], link_bits)
+
+    def score(retyped: float) -> DataFrame:
+        within_reach = materialize(candidates.filter(f"{_most_bits(rates[: len(person)], retyped)} >= {link_bits}D"))
+        pairs = _with_traits(within_reach.select("profile", "other_profile"), profiles)
+        return _score(pairs, rates[: len(person)], rates[len(person) :], prior_bits, retyped)
+
     is_probable = F.col("probability") >= min_probability
-    return Linkage(_best_partners(materialize(scored.filter(is_probable)), membership).filter(is_probable), rates)
+    retyped = _retyped_agreement(score(RETYPED_AGREEMENT).filter(is_probable), person)
+    links = _best_partners(materialize(score(retyped).filter(is_probable)), membership)
+    return Linkage(links.filter(is_probable), rates, retyped, fillers)
 
 
 def _votes(records: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -177,60 +191,30 @@ def _distinct_profiles(held: DataFrame) -> DataFrame:
     return held.groupBy("profile").agg(F.first("traits").alias("traits"), first, last)
 
 
-def _block_members(profiles: DataFrame, person: Sequence[str], block_bits: float, link_bits: float) -> DataFrame:
-    """The profiles in each ``block`` that more than one subject is in.
-
-    A block is the rarest values of a profile, or of just its person, as many as make it selective at this
-    size of registry. If they run out first, it is split on each further value, except for the commonest
-    ones that together leave it short of ``link_bits``. Two members that could be linked agree on more than
-    those, so they meet again in one of its parts.
-    """
-    omissions = sql.array(sql.array(map(str, omitted), "int") for omitted in OMISSIONS)
-    stem = f"""aggregate(
-        filter(rarest, (trait, place) -> NOT array_contains(omitted, place)),
-        struct(0D AS bits, 0L AS key, CAST(array() AS array<string>) AS fields),
-        (block, trait) -> IF(block.bits >= {block_bits}D, block, struct(
-            block.bits + trait.bits AS bits,
-            xxhash64(block.key, trait.field_name, trait.value) AS key,
-            array_append(block.fields, trait.field_name) AS fields)))"""
-    parts = f"""aggregate(
-        filter(reverse(by_rarity), trait -> NOT array_contains(stem.fields, trait.field_name)),
-        struct(stem.bits AS bits, CAST(array() AS array<bigint>) AS keys),
-        (split, trait) -> struct(
-            split.bits + trait.bits AS bits,
-            IF(split.bits + trait.bits < {link_bits}D, split.keys,
-                array_append(split.keys, xxhash64(stem.key, trait.field_name, trait.value))) AS keys))"""
-    blocks = f"IF(stem.bits >= {min(block_bits, link_bits)}D, array(stem.key), {parts}.keys)"
-    of_person = F.filter("by_rarity", lambda trait: trait["field_name"].isin(person))
-    # Profiles take little room for the work that they make, so a scan alone would leave it to few tasks.
-    spread = profiles.repartition(shuffle_partitions(profiles.sparkSession), "profile")
-    ordered = spread.withColumn("by_rarity", F.sort_array(F.map_values("traits"), asc=False))
-    ordered = ordered.withColumn("rarest", F.explode(F.array("by_rarity", of_person)))
-    stems = ordered.selectExpr("*", f"explode({omissions}) AS omitted").withColumn("stem", F.expr(stem))
-    keyed = stems.selectExpr(f"explode({blocks}) AS block", "profile", "first_holder", "last_holder")
-    members = materialize(keyed.distinct())
-    ranges = members.groupBy("block").agg(F.min("first_holder").alias("earliest"), F.max("last_holder").alias("latest"))
-    return lookup(members, materialize(ranges.filter("earliest < latest")), ["block"], spread_by=["profile"])
-
-
 def _candidates(members: DataFrame, profiles: DataFrame, fields: Sequence[str], link_bits: float) -> DataFrame:
     """Every ``profile`` with each ``other_profile`` of a lesser subject that shares a block and could be linked.
 
     Blocks of any size are paired, the large ones in tiles. A pair's evidence is at most the bits of the values
     that it agrees on. With fewer than ``link_bits`` of those, it is neither a link nor as good as one.
     """
-    traits = [f"traits[{literal(name)}]" for name in fields]
-    codes = sql.array((f"xxhash64({trait}.value)" for trait in traits), "bigint")
-    bits = sql.array((f"coalesce({trait}.bits, 0D)" for trait in traits), "double")
-    coded = profiles.selectExpr("profile", f"{codes} AS codes", f"{bits} AS bits")
-    members = materialize(lookup(members, coded, ["profile"], spread_by=["block"]))
-    later = members.filter("last_holder > earliest").select("block", "profile", "last_holder", "codes", "bits")
+    traits = {n: f"traits[{literal(name)}]" for n, name in enumerate(fields)}
+    codes = (f"nvl2({trait}, xxhash64({trait}.value), NULL) AS code_{n}" for n, trait in traits.items())
+    coded = profiles.selectExpr("profile", *codes, *(f"{trait}.bits AS bits_{n}" for n, trait in traits.items()))
+    members = materialize(lookup(members, materialize(coded), ["profile"], spread_by=["block"]))
+    later = members.filter("last_holder > earliest").drop("first_holder", "earliest", "latest")
     earlier = members.filter("first_holder < latest").selectExpr(
-        "block", "profile AS other_profile", "first_holder", "codes AS other_codes"
+        "block", "profile AS other_profile", "first_holder", *(f"code_{n} AS other_{n}" for n in traits)
     )
-    agreed = " + ".join(f"IF(codes[{n}] = other_codes[{n}], bits[{n}], 0D)" for n in range(len(fields)))
+    agreed = " + ".join(f"IF(code_{n} = other_{n}, bits_{n}, 0D)" for n in traits)
     pairs = tiled_join(later, earlier, ["block"]).filter(f"first_holder < last_holder AND {agreed} >= {link_bits}D")
-    return materialize(pairs.select("profile", "other_profile").distinct())
+    differs = (f"code_{n} != other_{n} AS differs_{n}" for n in traits)
+    return materialize(pairs.selectExpr("profile", "other_profile", f"{agreed} AS agreed_bits", *differs).distinct())
+
+
+def _most_bits(person: Sequence[FieldRates], retyped: float) -> str:
+    """SQL for a cheap upper bound on a candidate's evidence, which counts the person's differences too."""
+    losses = (rate.if_differs(min(rate.same_person, retyped)) for rate in person)
+    return " + ".join(["agreed_bits", *(f"IF(differs_{n}, {bits}D, 0D)" for n, bits in enumerate(losses))])
 
 
 def _with_traits(candidates: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -273,7 +257,8 @@ def _score(
     # A specimen is filed under a stranger about as often as someone enrols twice, so alone it proves nothing.
     if_strangers = f"1 + {2**prior_bits}D * {if_same}"
     evidence = f"{total(person)} + log2(({if_one_person}) / ({if_strangers}))"
-    return pairs.withColumn("evidence_bits", F.expr(evidence)).selectExpr(
+    # A plain column would be computed again for a filter on it. One that is generated is not.
+    return pairs.withColumn("evidence_bits", F.explode_outer(F.array(F.expr(evidence)))).selectExpr(
         "profile",
         "last_holder",
         "duplicate_of",

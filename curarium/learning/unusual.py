@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from curarium.functions import sql
 from curarium.functions.sql import literal, quote
 from curarium.model import RECORD_ID
-from curarium.operators.columns import to_cells
+from curarium.operators.columns import require_columns, to_cells
 from curarium.runtime.scratch import materialize
 from curarium.runtime.session import shuffle_partitions
 from curarium.scaling.ordered import number_rows
@@ -32,6 +32,8 @@ RANGES = 16
 # Weaker clashes than this are ordinary correlation.
 MIN_CLASH_BITS = 2.0
 CLASH_COLUMNS = ["field_1", "value_1", "field_2", "value_2"]
+# How a field is compared.
+CATEGORIES, NUMBERS, DATES, LEFT_OUT = TREATMENTS = ("categories", "numbers", "dates", "left_out")
 
 
 class ClashModel(NamedTuple):
@@ -41,12 +43,14 @@ class ClashModel(NamedTuple):
         values: SQL for the value or range that stands for each field.
         clashes: The pairs of values that clash, with their ``bits``.
         coded: The cells of the ``records``, which are kept so that ranking those need not compute them again.
+        treatments: Whether each field was compared by its values or by ranges of them, or left out.
     """
 
     values: Mapping[str, str]
     clashes: DataFrame
     records: DataFrame
     coded: DataFrame
+    treatments: Mapping[str, str]
 
 
 def _as_number(name: str) -> str:
@@ -66,25 +70,33 @@ def _range_of(measure: str, edges: Mapping[float, str]) -> str:
     return f"transform(array({measure}), m -> CASE {branches} WHEN m IS NOT NULL THEN 'over {names[-1]}' END)[0]"
 
 
-def _describe_fields(records: DataFrame, fields: Sequence[str]) -> dict[str, str]:
+def _choose_treatments(records: DataFrame, fields: Sequence[str]) -> dict[str, str]:
     """Cut fields of many numbers or dates into ranges. Leave out ids and notes, whose values mostly occur once."""
-    levels = sql.array(f"{place / RANGES}D" for place in range(1, RANGES))
     cells = to_cells(records, [], fields).filter("field_value NOT IN ('', 'NA')")
     counted = cells.groupBy("field_name", "field_value").agg(F.count("*").alias("n"))
     read = counted.selectExpr("*", f"{_as_number('field_value')} AS number", f"{_as_day('field_value')} AS day")
     facts = ["sum(n)", "count(*)", "sum(nvl2(number, n, 0))", "sum(nvl2(day, n, 0))"]
-    values, numbers, days = {}, [], []
+    treatments = dict.fromkeys(fields, LEFT_OUT)
     for name, filled, distinct, numeric, dated in read.groupBy("field_name").agg(*map(F.expr, facts)).collect():
         if distinct > 2 * RANGES and 2 * max(numeric, dated) > filled:
-            (numbers if numeric > dated else days).append(name)
+            treatments[name] = NUMBERS if numeric > dated else DATES
         elif 2 * distinct <= filled:
-            values[name] = sql.missing_as_null(name)
+            treatments[name] = CATEGORIES
+    return treatments
+
 
-    measures = {name: _as_number(name) for name in numbers} | {name: _as_day(name) for name in days}
+def _describe_fields(records: DataFrame, treatments: Mapping[str, str]) -> dict[str, str]:
+    """SQL for the value or range that stands for each field that is compared."""
+    levels = sql.array(f"{place / RANGES}D" for place in range(1, RANGES))
+    readers = {NUMBERS: _as_number, DATES: _as_day}
+    values = {name: sql.missing_as_null(name) for name, treatment in treatments.items() if treatment == CATEGORIES}
+    measures = {name: readers[treatment](name) for name, treatment in treatments.items() if treatment in readers}
     quantiles = [F.expr(f"percentile_approx({measure}, {levels})") for measure in measures.values()]
     for name, edges in zip(measures, records.agg(*quantiles).first() if measures else (), strict=True):
-        labels = (str(date(1970, 1, 1) + timedelta(edge)) if name in days else f"{edge:.15g}" for edge in edges)
-        values[name] = _range_of(measures[name], dict(zip(edges, labels, strict=True)))
+        if edges:
+            is_date = treatments[name] == DATES
+            labels = (str(date(1970, 1, 1) + timedelta(edge)) if is_date else f"{edge:.15g}" for edge in edges)
+            values[name] = _range_of(measures[name], dict(zip(edges, labels, strict=True)))
     return dict(sorted(values.items()))
 
 
@@ -123,9 +135,17 @@ def _with_plausibility(counts: DataFrame, context: Sequence[str], at_most: float
     return lookup(counts, wanted, [*context, "records"], spread_by=["code"])
 
 
-def learn_clashes(records: DataFrame, fields: Sequence[str]) -> ClashModel:
-    """Count all pairs of values of ``fields``, and keep those that clash, as ``bits`` of lost plausibility."""
-    values = _describe_fields(records, fields)
+def learn_clashes(records: DataFrame, fields: Sequence[str], treat: Mapping[str, str] | None = None) -> ClashModel:
+    """Count all pairs of values of ``fields``, and keep those that clash, as ``bits`` of lost plausibility.
+
+    Args:
+        treat: One of :data:`TREATMENTS` for some fields, such as numeric codes. The others' are chosen from the data.
+    """
+    treat = dict(treat or {})
+    if unknown := set(treat.values()) - set(TREATMENTS):
+        raise ValueError(f"unknown treatments: {', '.join(sorted(unknown))}")
+    treatments = _choose_treatments(require_columns(records, treat, "the registry"), fields) | treat
+    values = _describe_fields(records, treatments)
     coded = _coded(records, values)
     cells = coded.select(F.inline("cells"))
     counted = materialize(cells.groupBy(*cells.columns).agg(F.count("*").alias("records")))
@@ -144,7 +164,7 @@ def learn_clashes(records: DataFrame, fields: Sequence[str]) -> ClashModel:
     for side, other in ((1, 2), (2, 1)):
         names = usual.drop("usual").toDF(f"code_{side}", f"field_{side}", f"value_{side}")
         clashes = lookup(clashes, names, [f"code_{side}"], spread_by=[f"code_{other}"])
-    return ClashModel(values, materialize(clashes), records, coded)
+    return ClashModel(values, materialize(clashes), records, coded, treatments)
 
 
 def rank_records(records: DataFrame, model: ClashModel) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,12 +62,26 @@ def predict_object_stage(spark: SparkSession, data_dir: DataDir, out_dir: str |
     return _suggest_labels(rows, out_dir, labels.STAGE)
 
 
-def score_unusual_records(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
-    """Learn which annotation values go together, and rank all records by how implausible their combinations are."""
+def score_unusual_records(
+    spark: SparkSession,
+    data_dir: DataDir,
+    out_dir: str | None = None,
+    *,
+    categorical: Sequence[str] = (),
+    ignored: Sequence[str] = (),
+) -> DataFrame:
+    """Learn which annotation values go together, and rank all records by how implausible their combinations are.
+
+    Fields of many numbers or dates are compared by range, and notes are left out, unless they are named
+    as ``categorical``. The table ``field_treatments`` says what became of each field.
+    """
     records = load_registry(spark, data_dir)
     fields = field_names(records, load_dictionary(spark, data_dir), annotation_types=ANNOTATION_TYPES)
-    model = unusual.learn_clashes(records, fields)
+    treat = dict.fromkeys(categorical, unusual.CATEGORIES) | dict.fromkeys(ignored, unusual.LEFT_OUT)
+    model = unusual.learn_clashes(records, fields, treat)
+    treatments = constant_table(spark, list(model.treatments.items()), "field_name string, treatment string")
     with new_version(spark, out_dir) as version:
+        version.write("field_treatments", treatments)
         version.write("clashes", model.clashes.select(*unusual.CLASH_COLUMNS, "records", "bits"))
         return version.write("ranking", unusual.rank_records(records, model))
 
@@ -83,4 +99,5 @@ def link_duplicate_subjects(
     found = linkage.link_subjects(records, duplicate_rate=duplicate_rate, min_probability=min_probability)
     with new_version(spark, out_dir) as version:
         version.write("field_rates", constant_table(spark, found.rates, linkage.RATES_SCHEMA))
+        version.write("fillers", found.fillers)
         return version.write("links", found.links)

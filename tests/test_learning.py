@@ -1,7 +1,11 @@
 import random
+from collections import Counter
+from math import log2
 
+import numpy as np
 import pytest
 
+from curarium.learning import blocking
 from curarium.learning.labels import ASSAY_TYPE, classify, held_out_accuracy, train_classifier
 from curarium.learning.linkage import PERSON_FIELDS, SPECIMEN_FIELDS, link_subjects
 from curarium.learning.unusual import learn_clashes, rank_records
@@ -78,6 +82,15 @@ def test_a_model_scores_records_that_it_has_not_learned_from(spark):
     assert rows(ranking, "molecular_id", "unusual_rank", "clash_count") == bag(("wrong", 1, 1), ("fine", 2, 0))
 
 
+def test_the_treatment_of_each_field_is_reported_and_can_be_overridden(spark):
+    records = [(f"M{n}", str(n % 40), f"site{n % 40}", f"note {n}") for n in range(2000)]
+    frame = table(spark, "molecular_id, code, site, note", *records, ("odd", "0", "site1", None))
+    fields = ["code", "site", "note"]
+    assert learn_clashes(frame, fields).treatments == {"code": "numbers", "site": "categories", "note": "left_out"}
+    by_code = learn_clashes(frame, fields, {"code": "categories"})
+    assert rows(by_code.clashes, "value_1", "value_2") == bag(("0", "site1"))
+
+
 def test_records_without_common_values_all_score_zero(spark):
     frame = table(spark, "molecular_id, note", ("M1", "a"), ("M2", None))
     assert rows(rank_records(frame, learn_clashes(frame, ["note"])), "score", "field_1") == bag(
@@ -94,6 +107,7 @@ def test_second_enrolments_are_linked_but_a_crowd_of_placeholders_is_not(spark):
     for twin, original in twins.items():
         people[twin] = [f" {value}" for value in people[original][:-2]] + ["another tissue", None]
     people |= {f"P{n:04d}": ["unknown"] * len(spreads) for n in range(300)}
+    people |= {f"F{n}": ["not collected"] * len(spreads) for n in range(8)}
     records = [(f"{key}.{n}", key, f"B{key}.{n}", *values) for key, values in people.items() for n in range(3)]
 
     fields = "sex, birth_region, diagnosis, age_at_diagnosis, outcome, survival_days, tissue, marker"
@@ -177,4 +191,35 @@ def test_noisy_twins_are_found_with_the_same_precision_and_recall_at_any_size(sp
     links = set(rows(link_subjects(table(spark, schema, *records)).links, "subject_id", "duplicate_of"))
     right = len(links & set(twins.items()))
     assert right / len(links) >= 0.9
-    assert right / len(twins) >= 0.85
+    assert right / len(twins) >= 0.9
+
+
+def test_links_are_those_of_scoring_all_pairs_despite_blanks_typos_and_unlisted_fillers(spark, monkeypatch):
+    # These patients are made up for the test. Each field has its own vocabulary of this many values.
+    monkeypatch.setattr(blocking, "SMALL_BLOCK", 30)
+    chance, spreads = random.Random(8), (3000, 2000, 900, 500, 80, 40, 12, 9, 6, 5, 4, 3)
+    fields = [f"field_{n}" for n in range(len(spreads))]
+    people = {f"S{n:03d}": [f"{k}:{chance.randrange(size)}" for k, size in enumerate(spreads)] for n in range(900)}
+    for n in range(120):
+        original = people[f"S{n:03d}"]
+        noisy = [chance.choices([value, None, f"typo{chance.random()}"], [70, 22, 8])[0] for value in original]
+        people[f"T{n:03d}"] = [None] * 4 + original[4:] if n < 10 else noisy
+    crowd = {f"F{n}": ["withheld"] * 5 + people[f"S{800 + n}"][5:7] + [None] * 5 for n in range(8)}
+    records = [(key, key, key, *values) for key, values in (people | crowd).items()]
+    schema = ", ".join(["molecular_id", "subject_id", "biospecimen_id", *fields])
+    found = link_subjects(table(spark, schema, *records), fields)
+    assert rows(found.fillers, "subject_id", "field_value") == bag(*[(key, "withheld") for key in crowd])
+
+    keys = sorted(people | crowd)
+    evidence = np.zeros((len(keys), len(keys)))
+    for place, rates in enumerate(found.rates):
+        values = np.array([(people | crowd)[key][place] or "" for key in keys])
+        counts, rate = Counter(values), min(rates.same_person, found.retyped)
+        if_agrees = np.array([max(log2(rate * rates.subjects / counts[value]), 0) for value in values])
+        if_differs, is_real = min(log2((1 - rate) / (1 - rates.strangers)), 0), ~np.isin(values, ["", "withheld"])
+        evidence += np.where(values == values[:, None], if_agrees, if_differs) * np.outer(is_real, is_real)
+    prior = 0.04 / len(keys)
+    probabilities = np.tril(1 / (1 + (1 + prior) / (prior * 2**evidence)), -1)
+    expected = {(keys[n], keys[row.argmax()]): row.max() for n, row in enumerate(probabilities) if row.max() >= 0.3}
+    assert {link[:2]: link.probability for link in found.links.collect()} == pytest.approx(expected)
+    assert expected.keys() >= {(f"T{n:03d}", f"S{n:03d}") for n in range(10)}
