@@ -33,13 +33,22 @@ FURNITURE_WORDS = ADVERT_WORDS | frozenset(
     "popup recommended related replies reply respond share sharing sidebar signup social subscribe toolbar topbar "
     "widget".split()
 )
+# Of those, these are also everyday words, which name furniture only beside words of a page's layout.
+EVERYDAY_WORDS = frozenset(
+    "alert banner dialog header menu notice recommended related reply share sharing social widget".split()
+)
+LAYOUT_WORDS = frozenset(
+    "area article articles bar block bottom box button buttons container content div entry icon icons inner item items "
+    "left link links list main media outer page panel post posts reader right section site stories story this "
+    "tools top user wrap wrapper".split()
+)
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 # A class that begins like this describes a layout or a topic, not the element that carries it.
 MODIFIERS = ("has-", "is-", "no-", "with-", "tag-", "category-")
 # So does one that ends like this, on an element that its tag or another name calls the content.
 STATES = ("-open", "-closed", "-enabled", "-disabled", "-on", "-off", "-free", "-left", "-right")
-# Whatever its name, an element is a menu with this many links that hold this share of its text.
-MENU_LINKS, MENU_LINK_SHARE = 3, 0.9
+# An element is a list of links if they hold this share of its text.
+LINK_LIST_SHARE = 0.9
 
 _MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:-->|\Z))"
@@ -64,6 +73,9 @@ class Element:
         says_content: Whether its own tag or names say that it holds the content.
         in_article: Whether it is, or lies in, an ``article`` or ``main`` element, by tag or by role.
         is_byline: Whether it lies in an article's own header, but in none of its headings.
+        in_content: Whether it or an ancestor says that it holds the content.
+        is_doubtful: Whether a name hints at furniture, but could as well be that of a part of the article.
+        is_link_list: Whether it is a list or container of links and hardly anything else.
     """
 
     tag: str
@@ -73,13 +85,15 @@ class Element:
     says_content: bool = False
     in_article: bool = False
     is_byline: bool = False
+    in_content: bool = False
+    is_doubtful: bool = False
+    is_link_list: bool = False
 
 
 class Block(NamedTuple):
-    """A run of text between two block boundaries, with the number of its links and of the characters in them."""
+    """A run of text between two block boundaries, with the number of its characters in links and labels."""
 
     text: str
-    links: int
     linked: int
     element: Element
 
@@ -151,46 +165,70 @@ def _without_inline_furniture(tokens: Iterator[_Token]) -> Iterator[_Token]:
         yield from held
 
 
+def _furniture_words(name: str, may_be_a_title: bool) -> tuple[set[str], bool]:
+    """The words by which one class or id names furniture for certain, and whether it only hints at it.
+
+    ``related-posts`` is furniture, but ``related-work`` may be a section, and page builders call any text a widget.
+    """
+    words = _words([name])
+    hints = words & FURNITURE_WORDS
+    if words <= FURNITURE_WORDS | LAYOUT_WORDS:
+        return hints - {"widget"}, bool(hints)
+    return set() if may_be_a_title else hints - EVERYDAY_WORDS, bool(hints)
+
+
 def _open_element(tag: str, attribute_text: str, parent: Element) -> Element:
-    step, role, words, hidden = tag, tag, set(), False
+    step, role, words, named, hinted, hidden = tag, tag, set(), set(), False, False
     if attribute_text:
         attributes = _attributes(attribute_text)
         classes, role, hidden = _classes(attributes), attributes.get("role", tag).lower(), _is_hidden(attributes)
-        # The id of a heading repeats its words, and says nothing about its role.
-        other_names = [role, "" if tag in PARAGRAPHS else attributes.get("id", "")]
+        # The id of a heading repeats its words, and says nothing about its role. That of a section often does.
+        own_id = "" if tag in PARAGRAPHS else attributes.get("id", "")
         lasting = [name for name in classes if not name.endswith(STATES)]
-        if lasting != classes and not CONTENT_WORDS.isdisjoint(_words([tag, *lasting, *other_names])):
+        if lasting != classes and not CONTENT_WORDS.isdisjoint(_words([tag, *lasting, role, own_id])):
             classes = lasting
         labels = classes or attributes.get("id", "").split()
         step = ".".join([tag, *sorted({re.sub(r"\d+", "#", name.lower()) for name in labels})])
-        words = _words([*classes, *other_names])
-    reasons = set() if "main" in (tag, role) else words & FURNITURE_WORDS | {tag, role} & FURNITURE
+        words = _words([*classes, role, own_id])
+        if not words.isdisjoint(FURNITURE_WORDS):
+            for name in (*classes, role, own_id):
+                certain, hints = _furniture_words(name, name == own_id and tag == "section" and parent.in_content)
+                named, hinted = named | certain, hinted or hints
+    # Whether a form is furniture or wraps the page shows only once the page is read.
+    reasons = set() if "main" in (tag, role) else named | ({tag, role} & FURNITURE) - {"form"}
     is_byline = (parent.is_byline or "header" in reasons) and tag not in HEADINGS
     if parent.in_article or tag in HEADINGS:
         reasons.discard("header")
-    furniture = parent.furniture + bool(hidden or reasons)
+    furniture = parent.furniture + bool(hidden or reasons or role == "form" != tag)
     says_content = tag in ARTICLES or not words.isdisjoint(CONTENT_WORDS)
     in_article = parent.in_article or tag in ARTICLES or role in ARTICLES
-    return Element(tag, step, parent, furniture, says_content, in_article, is_byline and parent.in_article)
+    is_byline, in_content = is_byline and parent.in_article, parent.in_content or says_content
+    is_doubtful = hinted and not named and tag not in HEADINGS and {tag, role}.isdisjoint(ARTICLES)
+    return Element(tag, step, parent, furniture, says_content, in_article, is_byline, in_content, is_doubtful)
 
 
-def _mark_menus(elements: list[Element], blocks: list[Block]) -> None:
-    """Make furniture of the lists and containers that hold several links and hardly anything else."""
-    links, surplus = Counter(), Counter()
-    for block in blocks:
-        links[block.element] += block.links
-        surplus[block.element] += block.linked - MENU_LINK_SHARE * len(block.text)
-    in_menu = set()
+def _weigh_containers(elements: list[Element], blocks: list[Block]) -> None:
+    """Mark the lists of links, and make furniture of all forms but one that wraps the page's content."""
+    prose, surplus, titled = Counter(), Counter(), set()
+    for text, linked, element in blocks:
+        prose[element] += len(text) - linked
+        surplus[element] += linked - LINK_LIST_SHARE * len(text)
     for element in reversed(elements[1:]):
         is_plain = not (element.says_content or element.tag in PARAGRAPHS or element.tag in ITEMS)
-        if is_plain and links[element] >= MENU_LINKS and surplus[element] > 0:
-            in_menu.add(element)
-        elif element.furniture == element.parent.furniture:
-            links[element.parent] += links[element]
+        element.is_link_list = is_plain and surplus[element] > 0 and element not in titled
+        if element.furniture == element.parent.furniture and not element.is_link_list:
+            prose[element.parent] += prose[element]
             surplus[element.parent] += surplus[element]
+            if element in titled or element.tag == "h1" or (element.tag in ARTICLES and prose[element]):
+                titled.add(element.parent)
+    body, in_form = elements[0], set()
     for element in elements:
-        if element in in_menu or element.parent in in_menu:
-            in_menu.add(element)
+        if element.tag == "form":
+            wraps_page = element in titled if body in titled else 2 * prose[element] > prose[body]
+            if not wraps_page or (element.parent.in_article and element not in titled):
+                in_form.add(element)
+        if element in in_form or element.parent in in_form:
+            in_form.add(element)
             element.furniture += 1
 
 
@@ -204,7 +242,7 @@ def read_page(html: str) -> tuple[list[Element], list[Block]]:
     elements, stack, open_tags = [body], [body], Counter()
     blocks: list[Block] = []
     pieces: list[str] = []
-    links, linked, in_link = 0, 0, False
+    linked, in_link = 0, False
 
     def close() -> str:
         closed = stack.pop().tag
@@ -212,18 +250,17 @@ def read_page(html: str) -> tuple[list[Element], list[Block]]:
         return closed
 
     def end_block() -> None:
-        nonlocal links, linked
+        nonlocal linked
         if text := " ".join("".join(pieces).split()):
-            blocks.append(Block(text, links, min(linked, len(text)), stack[-1]))
+            blocks.append(Block(text, min(linked, len(text)), stack[-1]))
         pieces.clear()
-        links = linked = 0
+        linked = 0
 
     for token in _without_inline_furniture(_tokens(html)):
         tag, closing, attributes, text = token
         if tag in INLINE:
-            if tag == "a":
-                in_link = not closing and "href" in attributes.lower()
-                links += in_link
+            if tag in ("a", "label"):
+                in_link = not closing and (tag == "label" or "href" in attributes.lower())
         elif tag:
             if pieces:
                 end_block()
@@ -241,5 +278,5 @@ def read_page(html: str) -> tuple[list[Element], list[Block]]:
             pieces.append(unescape(text))
             linked += len(text) if in_link else 0
     end_block()
-    _mark_menus(elements, blocks)
+    _weigh_containers(elements, blocks)
     return elements, blocks

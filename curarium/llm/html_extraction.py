@@ -3,13 +3,18 @@
 One page is easily misread, as when a short article stands beside a long teaser. But a host's pages
 share a template. So every page scores its containers and votes for the generalised path of the best
 one, Spark counts the votes per host, and each page is then extracted from a winning path.
+
+Inside an article, a list of links or a part with a doubtful name stays, unless the host's pages also
+agree that it is boilerplate by repeating its text beside different articles.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import islice, takewhile
 
 import pyarrow as pa
 import xxhash
@@ -29,8 +34,6 @@ CONTENT_BONUS = 1.5
 LINK_PENALTY = 1.5
 # Furniture is left out, unless a wrapper that only looks like it holds an element that says it is the content.
 FURNITURE_DISCOUNT = 0.01
-# What a page itself marks as its article wins with this share of the highest score.
-MARKED_SHARE = 0.05
 UNNAMED_PARTS = ("div", "section")
 # A path is identified by a hash of all its steps. This many of the last are kept for people to read.
 SHOWN_STEPS = 12
@@ -50,13 +53,13 @@ class ScoredPage:
         """Score the containers by their text outside links and furniture, nearer text counting more."""
         elements, blocks = read_page(html)
         mass: dict[Element, float] = defaultdict(float)
-        for text, _, linked, element in blocks:
+        for text, linked, element in blocks:
             mass[element] += max(len(text) - LINK_PENALTY * linked, 0)
         scores = {}
         for element in reversed(elements):
             own, is_container = mass[element], element.tag not in TEXT_PARTS
             is_furniture = element.parent and element.parent.furniture < element.furniture
-            if element.parent and not is_furniture:
+            if element.parent and not is_furniture and (element.parent.in_content or not element.is_doubtful):
                 mass[element.parent] += own * INHERITED if is_container else own
             if own and is_container and not element.furniture:
                 scores[element] = own * CONTENT_BONUS if element.says_content else own
@@ -71,28 +74,63 @@ class ScoredPage:
             path_ids[element] = xxhash.xxh3_64_intdigest(step, path_ids.get(element.parent, 0)) >> 1
         return cls(elements, blocks, scores, path_ids)
 
+    @cached_property
+    def _titled(self) -> Element | None:
+        """The smallest container that has the page's main heading and some text beside it, unless that is the body."""
+        shown = [block.element for block in self.blocks if not (block.element.furniture or block.element.is_byline)]
+        title = next((element for element in shown if element.tag == "h1"), None)
+        with_text = {block.element for block in self.blocks if block.linked < len(block.text) / 2}
+        with_text &= {element for element in shown if element.tag not in HEADINGS}
+        for element in reversed(self.elements):
+            if element in with_text:
+                with_text.add(element.parent)
+        return next((one for one in _lineage(title) if one in with_text and one.parent and one in self.scores), None)
+
+    def _favourite(self) -> Element | None:
+        """The highest-scoring container among those that the page marks as its content, or else among all.
+
+        Tags, names and the main heading are such marks. An article whose heading links elsewhere is only a teaser.
+        """
+        unmarked = set()
+        for text, linked, element in self.blocks:
+            if element.tag in HEADINGS and element.tag != "h1" and linked >= len(text):
+                unmarked.update(one for one in islice(_lineage(element), 3) if one.tag == "article")
+        unmarked.discard(self._titled)
+        for element in self.elements[1:]:
+            if element.parent in unmarked or (element.is_doubtful and not element.parent.in_content):
+                unmarked.add(element)
+        plain = [one for one in self.scores if not (one.furniture or one in unmarked)]
+        marked = [one for one in plain if one.says_content or one.in_article or one is self._titled]
+        articles = [one for one in marked if one.tag == "article"]
+        if len(articles) == 1:
+            # What only surrounds a page's one article, or lies unnamed beside it, is no rival.
+            around = set(_lineage(articles[0].parent))
+            marked = [one for one in marked if one not in around and (one.says_content or one is self._titled)]
+        return max(marked or plain or self.scores, key=self.scores.get, default=None)
+
     def best(self) -> Element | None:
-        """The container with the highest score, widened to the article that it is only a part of."""
-        top = max(self.scores, key=self.scores.get, default=None)
-        marked = [element for element in self.scores if element.in_article and not element.furniture]
-        articles = [element for element in marked if element.tag == "article"]
-        if favourite := max(articles if len(articles) == 1 else marked, key=self.scores.get, default=None):
-            top = favourite if self.scores[favourite] >= MARKED_SHARE * self.scores[top] else top
+        """The favourite container, widened to the article that it is only a part of."""
+        top = self._favourite()
         around = [one for one in _lineage(top) if one.furniture == top.furniture]
+        if article := next((one for one in around if one.tag == "article"), None):
+            return article
         named = next((one for one in around if one.step not in UNNAMED_PARTS), top)
-        article = next((one for one in around if one.tag == "article"), None)
-        return article or (top and self._with_title(named if named.says_content else top))
-
-    def _with_title(self, part: Element) -> Element:
-        """The container around a part of the text, if it is named as content and adds only a title and like parts."""
-        whole = part.parent
-        if not (whole and whole.says_content and whole.furniture == part.furniture):
+        part = named if named and named.says_content else top
+        if part is None or part in _lineage(self._titled):
             return part
-        parts = [one for one in self.elements if one.parent is whole and one.step == part.step]
-        body, everything = self._blocks_in([part] if part.step == part.tag else parts), self._blocks_in([whole])
-        title = everything[: len(everything) - len(body)]
-        is_titled = title and everything == title + body and all(block.element.tag in HEADINGS for block in title)
-        return whole if is_titled else part
+        wider = next((one for one in around[around.index(part) + 1 :] if one.says_content or one is self._titled), None)
+        return wider if wider and self._continues(wider, part) else part
+
+    def _continues(self, whole: Element, part: Element) -> bool:
+        """Whether a container adds to its part a title, a lead, or further parts that are named as content."""
+        own, everything = self._blocks_in([part]), self._article_blocks([whole])
+        inside = {block.element for block in own}
+        before = list(takewhile(lambda block: block.element not in inside, everything))
+        if any(block.element.tag in HEADINGS for block in before):
+            has_lead = any(block.element.tag not in HEADINGS for block in before)
+            return whole.says_content or has_lead or not part.says_content
+        siblings = (one for one in self.scores if one.parent is whole and one.step != part.step)
+        return part.parent is whole and any(one.says_content and one.furniture == part.furniture for one in siblings)
 
     def _blocks_in(self, containers: Sequence[Element]) -> list[Block]:
         inside = set(containers)
@@ -120,7 +158,7 @@ class ScoredPage:
             if element.parent in part_of:
                 part_of[element] = part_of[element.parent]
         prose = Counter()
-        for text, _, linked, element in self._blocks_in(parts):
+        for text, linked, element in self._blocks_in(parts):
             prose[part_of[element]] += len(text) - LINK_PENALTY * linked
         top = max(parts, key=lambda part: self.scores.get(part, 0))
         return [part for part in parts if part is top or (prose[part] > 0 and part.furniture <= top.furniture)]
@@ -130,9 +168,49 @@ class ScoredPage:
         best = self.best()
         return (self.at([self.path_ids[best]]) or [best]) if best else []
 
-    def text_of(self, containers: Sequence[Element]) -> str:
-        """The blocks inside the containers, one per line, without the furniture in them."""
-        return "\n".join(block.text for block in self._blocks_in(containers))
+    def _doubtful_parts(self, containers: Sequence[Element]) -> dict[Element, Element]:
+        """For each element in a list of links or a doubtfully named part of the containers, the nearest such part."""
+        inside, part_of = set(containers), {}
+        for element in self.elements:
+            if element.parent in inside:
+                inside.add(element)
+                if element.is_doubtful or element.is_link_list:
+                    part_of[element] = element
+                elif element.parent in part_of:
+                    part_of[element] = part_of[element.parent]
+        return part_of
+
+    def marks(self, containers: Sequence[Element]) -> dict[Element, int]:
+        """A hash of the path and text of each doubtful part, which is the same on all pages that repeat it."""
+        part_of, marks = self._doubtful_parts(containers), {}
+        for block in self._blocks_in(containers) if part_of else ():
+            if part := part_of.get(block.element):
+                marks[part] = xxhash.xxh3_64_intdigest(block.text.encode(), marks.get(part, self.path_ids[part])) >> 1
+        return marks
+
+    def _article_blocks(self, containers: Sequence[Element], boilerplate: Collection[int] = ()) -> list[Block]:
+        """Doubtful parts go if they lie loose in the body, and links if they lead the text or have such a name too."""
+        part_of, kept = self._doubtful_parts(containers), []
+        repeated = {part for part, mark in self.marks(containers).items() if mark in boilerplate} if boilerplate else ()
+        for block in self._blocks_in(containers):
+            part = part_of.get(block.element)
+            if part is None:
+                kept.append(block)
+            elif containers[0].parent and part not in repeated:
+                is_menu = part.is_link_list and (not kept or part.is_doubtful or part.parent.is_doubtful)
+                kept += [] if is_menu else [block]
+        return kept
+
+    def text_of(self, containers: Sequence[Element], boilerplate: Collection[int] = ()) -> str:
+        """The blocks inside the containers, one per line, without furniture and the parts with these marks."""
+        blocks = self._article_blocks(containers, boilerplate)
+        if len(blocks) > 1 and blocks[-1].element.tag in HEADINGS:
+            # A heading at the very end belongs to the furniture that follows it, such as the comments.
+            heading = blocks[-1].element
+            following = next(iter(self.elements[self.elements.index(heading) + 1 :]), heading)
+            if following.parent is heading.parent and following.furniture > heading.furniture:
+                blocks.pop()
+        return "\n".join(block.text for block in blocks)
 
 
 def _lineage(element: Element | None) -> Iterator[Element]:
@@ -154,28 +232,43 @@ def host_of(url: Column) -> Column:
 def vote_on_paths(
     pages: DataFrame, min_votes: int = 2, min_share: float = 0.2, html: str = "html", url: str = "url"
 ) -> DataFrame:
-    """The winning paths of each host, as ``(host, path_id, path, votes, share)``.
+    """The winning paths of each host, as ``(host, path_id, path, votes, share, boilerplate)``.
 
     A path wins with ``min_votes`` votes that are at least ``min_share`` of its host's, so a host
     with several templates has several winners, but never more than ``1 / min_share``. Pages without
     a host or without text do not vote. Only counts are shuffled, combined within each task.
+
+    ``boilerplate`` marks the doubtful parts that most of a path's pages repeat although their texts differ.
     """
 
-    def ballots(htmls: pa.Array) -> tuple[list, list]:
-        path_ids, paths = [], []
-        for page in map(ScoredPage.of, htmls.to_pylist()):
-            best = page.best()
-            path_ids.append(page.path_ids.get(best))
-            paths.append(best and _shown_path(best))
-        return path_ids, paths
+    def ballot(page: ScoredPage) -> tuple:
+        if (best := page.best()) is None:
+            return None, None, [], 0
+        marks = sorted(set(page.marks([best]).values()))
+        text_id = xxhash.xxh3_64_intdigest(page.text_of([best]).encode()) >> 1 if marks else 0
+        return page.path_ids[best], _shown_path(best), [None, *marks], text_id
+
+    def ballots(htmls: pa.Array) -> tuple:
+        return tuple(zip(*(ballot(ScoredPage.of(source)) for source in htmls.to_pylist()), strict=True))
 
     hosted = pages.select(host_of(F.col(quote(url))).alias("host"), F.col(quote(html)).alias("html"))
-    cast = annotate(hosted.filter("host IS NOT NULL"), F.col("html"), ballots, "path_id bigint, path string")
-    counted = cast.filter("path_id IS NOT NULL").groupBy("host", "path_id", "path").agg(F.count("*").alias("votes"))
-    counts = materialize(counted)
-    totals = Findings.of(counts.groupBy("host").agg(F.sum("votes").alias("total")))
-    contenders = totals.attach(counts.filter(F.col("votes") >= min_votes), ["host"], spread_by=["path_id"])
-    shares = contenders.select("host", "path_id", "path", "votes", (F.col("votes") / F.col("total")).alias("share"))
+    added = "path_id bigint, path string, marks array<bigint>, text_id bigint"
+    cast = annotate(hosted.filter("host IS NOT NULL"), F.col("html"), ballots, added)
+    counted = cast.withColumn("mark", F.explode("marks")).groupBy("host", "path_id", "path", "mark").agg(
+        F.count("*").alias("votes"), (F.min("text_id") != F.max("text_id")).alias("texts_differ")
+    )
+    # The null mark, which every ballot has, counts the votes for the path itself.
+    counts = materialize(counted.filter(f"mark IS NULL OR (texts_differ AND votes >= {min_votes})"))
+    totals = Findings.of(counts.filter("mark IS NULL").groupBy("host").agg(F.sum("votes").alias("total")))
+    contenders = totals.attach(counts.filter(F.col("votes") >= min_votes), ["host"], spread_by=["path_id", "mark"])
+    # So few marks are this common that they number at most twice a page's parts over ``min_share``.
+    common = contenders.filter(F.col("votes") / F.col("total") >= min_share / 2)
+    tallied = common.groupBy("host", "path_id", "path", "total").agg(
+        F.expr("max(IF(mark IS NULL, votes, NULL)) AS votes"),
+        F.expr("collect_list(IF(mark IS NULL, NULL, struct(mark, votes AS pages))) AS repeats"),
+    )
+    boilerplate = "sort_array(filter(repeats, one -> 2 * one.pages > votes).mark) AS boilerplate"
+    shares = tallied.selectExpr("host", "path_id", "path", "votes", "votes / total AS share", boilerplate)
     return shares.filter(F.col("share") >= min_share)
 
 
@@ -190,7 +283,8 @@ def extract_main_text(
     Every row gives one row, repeated ones too. Null or empty HTML gives empty text and a null path.
     A page without a host, or without any of its host's winning paths, is extracted from its own best
     path, and ``by_consensus`` is false. Paths with equal votes are tried in the order of their
-    ids. Other columns pass through, except that those with a result's name are replaced.
+    ids. Other columns pass through, except that those with a result's name are replaced. An empty
+    table stays empty. A very long page is parsed whole, in about 30 times its size of memory.
 
     Args:
         paths: The result of :func:`vote_on_paths`, such as from an earlier crawl. By default the
@@ -199,12 +293,13 @@ def extract_main_text(
     added = StructType.fromDDL("text string, content_path string, by_consensus boolean")
     passed = [field for field in pages.schema if field.name != html and field.name.lower() not in added.names]
 
-    def extract(source: str | None, winners: list[int] | None) -> dict:
+    def extract(source: str | None, winners: list[dict] | None) -> dict:
         page = ScoredPage.of(source or "")
-        agreed = page.at(winners or [])
+        agreed = page.at([winner["path_id"] for winner in winners or ()])
+        boilerplate = {mark for winner in winners or () for mark in winner["boilerplate"]}
         containers = agreed or page.own_choice()
         path = _shown_path(containers[0]) if containers else None
-        return {"text": page.text_of(containers), "content_path": path, "by_consensus": bool(agreed)}
+        return {"text": page.text_of(containers, boilerplate), "content_path": path, "by_consensus": bool(agreed)}
 
     def extract_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema({"text": pa.string(), "content_path": pa.string(), "by_consensus": pa.bool_()})
@@ -215,7 +310,7 @@ def extract_main_text(
                 yield pa.record_batch([*others, *found.columns], [*(field.name for field in passed), *schema.names])
 
     paths = vote_on_paths(pages, html=html, url=url) if paths is None else paths
-    ranked = F.sort_array(F.collect_list(F.struct(-F.col("votes"), "path_id")))["path_id"]
+    ranked = F.sort_array(F.collect_list(F.struct(-F.col("votes"), "path_id", "boilerplate")))
     host, winning_paths = (unused_name(stem, pages.columns) for stem in ("_page_host", "_winning_paths"))
     winners = Findings.of(paths.groupBy("host").agg(ranked).toDF(host, winning_paths))
     hosted = pages.withColumn(host, host_of(F.col(quote(url))))

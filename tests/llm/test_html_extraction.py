@@ -128,6 +128,44 @@ def test_templates_of_every_style_give_exactly_their_articles(spark):
     assert rows(extract_main_text(table(spark, PAGES, *pages)), "page_id", "text") == bag(*expected)
 
 
+# Pages in which a mark, a name or a size is misleading. The numbered texts, in order, are the article.
+MISLEADING = [
+    "<main><h1>{0}</h1><div class=lead>{1}</div><div class=body><p>{2}<p>{3}</div></main>",
+    "<main><h1>{0}</h1><div class=lead>{1}</div><div class=entry-content><p>{2}<p>{3}</div></main>",
+    "<div class=wrap><h1>{0}</h1><div class=lead>{1}</div><div class=body><p>{2}<p>{3}</div></div><div class=z>{x}",
+    "<article><h1>{0}</h1><p>{1}<section id=related-work><p>{2}</section><section id=social-impact><p>{3}</section>",
+    "<article><p>{0}<section id=informed-consent><h2>{1}</h2><p>{2}</section><p>{3}<section id=related-posts><p>{x}",
+    "<article><h1>{0}</h1><div class=text-widget><p>{1}<p>{2}<p>{3}</div><div class=wp-comments><p>{x}</div></article>",
+    "<form id=all><nav>{x}</nav><div class=k><h1>{0}</h1><p>{1}<p>{2}<p>{3}</div><footer>{x}</footer></form>",
+    "<form><div class=k><p>{0}<p>{1}<p>{2}<p>{3}</div></form><form><label>{x}</label></form>",
+    "<article><p>{x}</article><div class=story><p>{0}<p>{1}<p>{2}<p>{3}</div>",
+    "<article><h3><a href=next>More</a></h3><p>{x}</article><div class=k><p>{0}<p>{1}<p>{2}<p>{3}</div>",
+    "<div class=k><h1>{0}</h1><p>{1}<p>{2}<p>{3}</div><article><p>{x}</article>",
+    *(f"<article><p>{{0}}<p>{{1}}<p>{{2}}<p>{{3}}</article><div class=z>{'<p>{x}' * n}</div>" for n in (1, 3, 300)),
+    "<article><p>{0}<p>{1}<ul><li><a href=a>{2}</a><li><a href=b>{3}</a></ul></article>",
+    "<article><p>{0}<ul><li><a href=a>{1}</a><li><a href=b>{2}</a><li><a href=c>{3}</a></ul></article>",
+    "<article><p>{0}<p>{1}<ul><li><a href=a>Print</a></ul><p>{2}<p>{3}<div class=zz-share>Tell a friend</div>",
+    "<div class=k><p>{0}<p>{1}<p>{2}<p>{3}</div><div class=text-widget><p>{x}<p>{x}<p>{x}<p>{x}<p>{x}</div>",
+]
+
+
+def test_misleading_marks_names_and_sizes_cost_no_article_text(spark):
+    chance, pages, expected = Random(3), [], {}
+    for host, template in enumerate(MISLEADING):
+        for _ in range(5):
+            *texts, foreign = (" ".join(words(chance, count)) for count in (3, 9, 40, 60, 25))
+            expected[len(pages)] = "\n".join(texts)
+            pages.append((len(pages), f"http://host{host}/", template.format(*texts, x=foreign)))
+    for page_id, text in extract_main_text(table(spark, PAGES, *pages)).select("page_id", "text").collect():
+        assert text == expected[page_id], MISLEADING[page_id // 5]
+
+
+def test_a_very_long_page_is_whole(spark):
+    lines = [f"line {n}" for n in range(60_000)]
+    source = f"{FURNITURE}<article><p>{'<p>'.join(lines)}</article>"
+    assert extract_main_text(table(spark, PAGES, (1, "http://h/", source))).first().text == "\n".join(lines)
+
+
 def test_nulls_repeats_clashing_columns_and_no_rows(spark):
     odd = [
         (1, None, "<p>a", "old"),
