@@ -6,9 +6,11 @@ pairs are never listed. Instead:
 1. Documents with equal sets are linked by digest, and only one of each goes on.
 2. Every document is compared with the most central document of each of its buckets. This takes
    linear time and already joins most of each group.
-3. Buckets that still hold several groups are searched in tiles, by sketch, for documents that may
+3. A bucket that still holds a crowd outside its largest group, such as pages of one template that fall
+   just short of linking, is replaced by the buckets of an exact prefix filter. Most of a crowd is in none.
+4. Buckets with several groups are searched in tiles, by sketch and parities, for documents that may
    link to another group. The largest group of a bucket is not compared with itself.
-4. Each such document is compared with the members of that group until one link is confirmed.
+5. Those suspects are confirmed block against block, so a text travels once per tile, not per partner.
 
 No bucket is capped, so the groups are those that testing every pair of every bucket would give.
 """
@@ -17,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -29,17 +32,23 @@ from curarium.functions.sql import quote, unused_name
 from curarium.llm import hyperminhash
 from curarium.llm.batches import annotate, borders_of
 from curarium.llm.joins import Findings
+from curarium.llm.parities import Parities, parity_bytes
+from curarium.llm.prefixes import prefix_buckets
 from curarium.llm.tiles import Seat, compare_in_tiles
 from curarium.runtime.scratch import materialize
 from curarium.scaling.graphs import connected_components
 
+# More documents than this, outside a bucket's largest group, are a crowd.
+CROWD = 16
+
 
 class Sketched(NamedTuple):
-    """What a tile knows of a document. Tiles that only estimate have no ``shingles``."""
+    """What a tile knows of a document. Tiles that only estimate have ``parities`` in place of ``shingles``."""
 
     size: int
     registers: np.ndarray
     shingles: np.ndarray | None = None
+    parities: Parities | None = None
 
 
 @dataclass(frozen=True)
@@ -59,11 +68,14 @@ class Likeness:
     deviations: float = 4.5
 
     def describe(self, texts: pa.Array) -> tuple:
-        """Each text's set size, set digest, sketch with the size before it, and band keys."""
+        """Each text's set size, set digest, sketch between its size and its parities, and band keys."""
         sets = hyperminhash.shingle_sets(texts, self.shingle_words)
         registers = hyperminhash.sketch(sets)
         keys = hyperminhash.band_keys(registers, hyperminhash.band_width(self.min_percent / 100, self.miss_rate))
-        sketches = [len(shingles).to_bytes(8) + row.tobytes() for shingles, row in zip(sets, registers, strict=True)]
+        sketches = [
+            len(shingles).to_bytes(8) + row.tobytes() + parity_bytes(shingles)
+            for shingles, row in zip(sets, registers, strict=True)
+        ]
         buckets = pa.FixedSizeListArray.from_arrays(keys.ravel(), keys.shape[1])
         return list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets)), sketches, buckets
 
@@ -72,11 +84,17 @@ class Likeness:
         sets = hyperminhash.shingle_sets(texts, self.shingle_words)
         return map(Sketched, map(len, sets), hyperminhash.sketch(sets), sets)
 
+    def list_shingles(self, texts: pa.Array) -> tuple[pa.Array]:
+        """Each text's full set."""
+        sets = hyperminhash.shingle_sets(texts, self.shingle_words)
+        return (pa.ListArray.from_arrays(borders_of(list(map(len, sets))), np.concatenate(sets).view(np.int64)),)
+
     @staticmethod
     def from_sketches(sketches: pa.Array) -> Iterator[Sketched]:
         """Sketches as :meth:`describe` stored them."""
         for stored in sketches.to_pylist():
-            yield Sketched(int.from_bytes(stored[:8]), np.frombuffer(stored, np.uint16, offset=8))
+            registers = np.frombuffer(stored, np.uint16, hyperminhash.BUCKETS, offset=8)
+            yield Sketched(int.from_bytes(stored[:8]), registers, parities=Parities.of(stored[8 + registers.nbytes :]))
 
     def _plausible(self, hosts: list[Seat], guests: list[Seat]) -> Iterator[tuple[Seat, np.ndarray]]:
         """Each guest with the hosts, if any, that its sketch does not rule out."""
@@ -93,14 +111,24 @@ class Likeness:
             if (plausible := alike_in_size & (estimate + margin >= least)).any():
                 yield guest, plausible
 
-    def suspects(self, hosts: list[Seat], guests: list[Seat]) -> Iterator[tuple[int, int]]:
-        """``(group, guest)`` for each other group that a guest may link to. A seat's tag is its group."""
-        groups = np.array([host.tag for host in hosts])
-        for guest, plausible in self._plausible(hosts, guests):
-            yield from ((group, guest.id) for group in set(groups[plausible].tolist()) - {guest.tag})
+    def _may_link(self, one: Sketched, other: Sketched) -> bool:
+        differences = one.parities.least_difference(other.parities)
+        return differences * (100 + self.min_percent) <= (one.size + other.size) * (100 - self.min_percent)
 
-    def confirmed(self, hosts: list[Seat], guests: list[Seat]) -> Iterator[tuple[int, int, int]]:
-        """``(guest, host, the host's tag)`` for one host, if there is any, whose full set is like a guest's."""
+    def suspects(self, hosts: list[Seat], guests: list[Seat]) -> Iterator[tuple[int, int, int, int]]:
+        """``(key, id, tag, 1 for a guest)`` for each seat that may link to another group. A seat's tag is its group."""
+        groups, involved = np.array([host.tag for host in hosts]), np.zeros(len(hosts), bool)
+        for guest, plausible in self._plausible(hosts, guests):
+            own, is_suspect = guest.content, False
+            for place in np.flatnonzero(plausible & (groups != guest.tag)).tolist():
+                if not (is_suspect and involved[place]) and self._may_link(own, hosts[place].content):
+                    is_suspect = involved[place] = True
+            if is_suspect:
+                yield guest.key, guest.id, guest.tag, 1
+        yield from ((host.key, host.id, host.tag, 0) for host in compress(hosts, involved))
+
+    def _linked(self, hosts: list[Seat], guests: list[Seat]) -> Iterator[tuple[Seat, np.ndarray]]:
+        """Each guest with the hosts, if any, whose full sets are like its own."""
         sizes = np.array([host.content.size for host in hosts])
         known, codes = np.unique(np.concatenate([host.content.shingles for host in hosts]), return_inverse=True)
         firsts = borders_of(sizes)[:-1]
@@ -111,8 +139,23 @@ class Likeness:
             shared = np.add.reduceat(in_guest[codes], firsts, dtype=np.int64)
             linked = plausible & (100 * shared >= self.min_percent * (sizes + guest.content.size - shared))
             if linked.any():
-                host = hosts[linked.argmax()]
-                yield guest.id, host.id, host.tag
+                yield guest, linked
+
+    def confirmed(self, hosts: list[Seat], guests: list[Seat]) -> Iterator[tuple[int, int, int]]:
+        """``(guest, host, the host's tag)`` for one host, if there is any, that a guest links to."""
+        for guest, linked in self._linked(hosts, guests):
+            host = hosts[linked.argmax()]
+            yield guest.id, host.id, host.tag
+
+    def bridges(self, hosts: list[Seat], guests: list[Seat]) -> Iterator[tuple[int, int]]:
+        """Pairs of groups that links join, no more than it takes to connect them. A seat's tag is its group."""
+        groups, places = np.unique([seat.tag for seat in (*hosts, *guests)], return_inverse=True)
+        merged_into = groups.copy()
+        for guest, linked in self._linked(hosts, guests):
+            own = merged_into[np.searchsorted(groups, guest.tag)]
+            others = np.setdiff1d(merged_into[places[: len(hosts)][linked]], own)
+            merged_into[np.isin(merged_into, others)] = own
+            yield from ((int(own), other) for other in others.tolist())
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
@@ -123,16 +166,13 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
     return materialize(members.select("bucket", "id", F.sum("n").over(Window.partitionBy("id")).alias("centrality")))
 
 
-def _confirm(seats: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    return compare_in_tiles(seats, texts, likeness.from_texts, likeness.confirmed, ["node", "neighbour", "tag"])
-
-
 def _links_to_centres(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Confirmed ``(node, neighbour, tag)``, where the neighbour is a bucket's centre and the tag its centrality."""
     centres = Findings.of(members.groupBy("bucket").agg(F.max(F.array("centrality", "id")).alias("top")))
     spokes = centres.attach(members, ["bucket"], spread_by=["id"]).filter("id != top[1]")
     seats = spokes.selectExpr("top[1] AS key", "explode(array(id, top[1])) AS id", "top[0] AS tag").distinct()
-    return materialize(_confirm(seats.withColumn("is_guest", F.col("id") != F.col("key")), texts, likeness))
+    seats, columns = seats.withColumn("is_guest", F.col("id") != F.col("key")), ["node", "neighbour", "tag"]
+    return materialize(compare_in_tiles(seats, texts, likeness.from_texts, likeness.confirmed, columns))
 
 
 def _provisional_groups(links: DataFrame) -> Findings:
@@ -143,28 +183,54 @@ def _provisional_groups(links: DataFrame) -> Findings:
     return Findings.of(steps.select("id", F.coalesce("next", "via").alias("group")))
 
 
+def _undecided(members: DataFrame, groups: Findings) -> DataFrame:
+    """The members of buckets with several groups, with their ``group``, the ``largest`` and its ``outsiders``."""
+    placed = groups.attach(members, ["id"], spread_by=["bucket"]).withColumn("group", F.coalesce("group", "id"))
+    shares = placed.groupBy("bucket", "group").agg(F.count("*").alias("n"), F.expr("bool_or(NOT is_early) AS has_late"))
+    mixed = shares.groupBy("bucket").agg(
+        F.max(F.array("n", "group"))[1].alias("largest"),
+        (F.sum("n") - F.max("n")).alias("outsiders"),
+        F.bool_or("has_late").alias("has_late"),
+    )
+    return materialize(Findings.of(mixed.filter("outsiders > 0")).attach(placed, ["bucket"], "inner", spread_by=["id"]))
+
+
+def _without_crowds(undecided: DataFrame, groups: Findings, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    crowd = Findings.of(undecided.filter(F.col("outsiders") > CROWD).select("id").distinct())
+    if not crowd.row_count:
+        return undecided
+    crowded = crowd.attach(texts, ["id"], "left_semi", spread_by=["payload"])
+    named = crowded.withColumn("text_id", F.xxhash64("payload"))
+    sets = annotate(named, F.col("payload"), likeness.list_shingles, "shingles array<bigint>")
+    narrowed = _undecided(prefix_buckets(sets, likeness.min_percent), groups)
+    # The filter settles every pair within the crowds, so a band's bucket is still needed only for its other members.
+    needed = Findings.of(crowd.attach(undecided, ["id"], "left_anti", spread_by=["bucket"]).select("bucket").distinct())
+    return needed.attach(undecided, ["bucket"], "left_semi", spread_by=["id"]).unionByName(narrowed)
+
+
 def _links_between_groups(
     members: DataFrame, groups: Findings, sketches: DataFrame, texts: DataFrame, likeness: Likeness
 ) -> DataFrame:
-    """Confirmed links that join whatever groups a bucket still holds apart."""
-
-    def grouped(rows: DataFrame) -> DataFrame:
-        return groups.attach(rows, ["id"], spread_by=["id"]).withColumn("group", F.coalesce("group", "id"))
+    """Confirmed links that join whatever groups a bucket still holds apart.
 
-    placed = grouped(members)
-    shares = placed.groupBy("bucket", "group").agg(F.count("*").alias("n"))
-    mixed = shares.groupBy("bucket").agg(F.max(F.array("n", "group"))[1].alias("largest"), F.count("*").alias("n"))
-    undecided = Findings.of(mixed.filter("n > 1").drop("n")).attach(placed, ["bucket"], "inner", spread_by=["id"])
-    roles = "explode(IF(group = largest, array(false), array(false, true))) AS is_guest"
-    seats = undecided.selectExpr("bucket AS key", "id", "group AS tag", roles)
-    payloads = sketches.select("id", F.col("sketch").alias("payload"))
-    suspects = compare_in_tiles(seats, payloads, likeness.from_sketches, likeness.suspects, ["key", "id"])
-
-    guests = materialize(suspects.distinct())
-    everyone = grouped(texts.select("id")).selectExpr("group AS key", "id")
-    hosts = Findings.of(guests.select("key").distinct()).attach(everyone, ["key"], "left_semi", spread_by=["id"])
-    seats = guests.withColumn("is_guest", F.lit(True)).union(hosts.withColumn("is_guest", F.lit(False)))
-    return _confirm(seats.withColumn("tag", F.col("key")), texts, likeness)
+    Only pairs with an early member and an outsider need to meet. So outsiders visit a bucket's early
+    members, and under a second key, early outsiders visit the late members of its largest group.
+    """
+    banded = _undecided(members.selectExpr("bucket", "id", "true AS is_early"), groups)
+    roles = """inline(array_compact(array(
+        IF(is_early, struct(bucket AS key, false AS is_guest), NULL),
+        IF(group != largest, struct(bucket AS key, true AS is_guest), NULL),
+        IF(NOT is_early AND group = largest, struct(~bucket AS key, false AS is_guest), NULL),
+        IF(is_early AND group != largest AND has_late, struct(~bucket AS key, true AS is_guest), NULL))))"""
+    seats = _without_crowds(banded, groups, texts, likeness).selectExpr("id", "group AS tag", roles)
+    payloads, columns = sketches.select("id", F.col("sketch").alias("payload")), ["bucket", "id", "tag", "role"]
+    suspects = materialize(compare_in_tiles(seats, payloads, likeness.from_sketches, likeness.suspects, columns))
+
+    # The same suspects meet in many bands. Buckets with the same least suspect are confirmed together, once.
+    leaders = Findings.of(suspects.groupBy("bucket").agg(F.min("id").alias("key")))
+    led = leaders.attach(suspects, ["bucket"], spread_by=["id"])
+    seats = led.selectExpr("key", "id", "tag", "role = 1 AS is_guest").distinct()
+    return compare_in_tiles(seats, texts, likeness.from_texts, likeness.bridges, ["node", "neighbour"])
 
 
 def find_near_duplicates(
@@ -175,7 +241,8 @@ def find_near_duplicates(
     ``component_id`` is the smallest id that links lead to, and that document is the one ``kept``.
     A null text, or one without words, has no shingles and is linked with nothing. So is a row with a
     null id, whose component is null and which is kept. Rows that share an id are one document, which
-    links through any of its texts. Other columns are ignored.
+    links through any of its texts. Other columns are ignored, and an empty table gives no rows. A very
+    long text is shingled whole, in about 30 times its size of memory.
     """
     corpus = documents.select(F.col(quote(id_column)).cast("bigint").alias("id"), F.col(quote(text)).alias("payload"))
     added = "n_shingles bigint, digest binary, sketch binary, buckets array<bigint>"
@@ -192,7 +259,7 @@ def find_near_duplicates(
     near = _links_to_centres(members, texts, likeness)
     further = _links_between_groups(members, _provisional_groups(near), sketches, texts, likeness)
 
-    links = near.union(further).drop("tag").union(marked.filter("first.id < id").select("id", "first.id"))
+    links = near.drop("tag").union(further).union(marked.filter("first.id < id").select("id", "first.id"))
     components = Findings.of(connected_components(links).toDF("id", "component"))
     return components.attach(described, ["id"], spread_by=["digest"]).selectExpr(
         "id AS doc_id", "n_shingles", "coalesce(component, id) AS component_id", "component IS NULL AS kept"

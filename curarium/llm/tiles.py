@@ -22,11 +22,12 @@ _TILE = ["key", "host_block", "guest_block"]
 
 
 class Seat(NamedTuple):
-    """A document in a tile, with a number that the caller passes through and its decoded payload."""
+    """A document in a tile, with a number that the caller passes through, its decoded payload and its key."""
 
     id: int
     tag: int
     content: Any
+    key: int = 0
 
 
 def compare_in_tiles(
@@ -83,8 +84,8 @@ def compare_in_tiles(
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, ...]]:
         for _, tile in groupby(decoded(batches), itemgetter(0, 1, 2)):
             hosts, guests = [], []
-            for _, _, _, is_guest, *seat in tile:
-                (guests if is_guest else hosts).append(Seat(*seat))
+            for key, _, _, is_guest, *seat in tile:
+                (guests if is_guest else hosts).append(Seat(*seat, key))
             if hosts and guests:
                 yield from compare(hosts, guests)
 

@@ -7,6 +7,7 @@ import pytest
 
 from curarium.llm import hyperminhash, near_duplicates, tiles
 from curarium.llm.near_duplicates import Likeness, drop_near_duplicates, find_near_duplicates
+from curarium.llm.parities import Parities, parity_bytes
 from curarium.llm.queries import near_duplicate_groups
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, corpus, words
@@ -49,6 +50,16 @@ def test_neither_bands_nor_estimates_lose_a_pair_at_the_threshold(union):
     assert all(list(likeness.confirmed([host], [guest])) for host, guest in zip(seats[::2], seats[1::2], strict=True))
 
 
+def test_parities_never_overstate_a_difference_and_come_close_to_it():
+    random, ratios = np.random.default_rng(6), []
+    for size in range(20, 1200, 7):
+        hashes = random.integers(0, 2**64, size, np.uint64)
+        one, other = (Parities.of(parity_bytes(part)) for part in (hashes[size // 20 :], hashes[: -(size // 5)]))
+        ratios.append(one.least_difference(other) / (size // 20 + size // 5))
+    assert max(ratios) <= 1
+    assert np.mean(ratios) > 0.9
+
+
 def test_every_guest_meets_every_host_of_its_key_once_in_small_tiles(spark, monkeypatch):
     monkeypatch.setattr(tiles, "TILE_BYTES", 5 * tiles.ROW_BYTES)
     seats = [(1, n, n >= 40, 0) for n in range(70)] + [(2, 0, False, 0), (2, 1, True, 0), (3, 2, True, 0)]
@@ -93,6 +104,35 @@ def test_a_large_group_of_near_copies_takes_few_comparisons_each(spark, monkeypa
     assert all(call.args[1].count() == 3000 for call in compare.call_args_list)
 
 
+def test_pages_that_share_only_a_template_take_work_in_proportion_to_their_number(spark, monkeypatch):
+    chance, seats = Random(5), {}
+    template = words(chance, 170)
+    for count in (1000, 2000, 4000):
+        compare = Mock(wraps=tiles.compare_in_tiles)
+        monkeypatch.setattr(near_duplicates, "compare_in_tiles", compare)
+        pages = [" ".join(template + words(chance, 30)) for _ in range(count)]
+        found = find_near_duplicates(corpus(spark, [*pages, f"{pages[7]} revised"]), Likeness(shingle_words=2))
+        assert rows(found.filter("NOT kept"), "doc_id", "component_id") == bag((count, 7))
+        seats[count] = [call.args[0].count() for call in compare.call_args_list]
+    for count, (with_centres, sketched, confirmed) in seats.items():
+        assert with_centres < 15 * count
+        assert sketched + confirmed < 20
+
+
+def test_crowds_of_every_size_and_overlap_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CROWD", 0)
+    monkeypatch.setattr(Likeness, "confirmed", lambda self, hosts, guests: ())
+    chance = Random(11)
+    template, passages = words(chance, 80), [words(chance, chance.randrange(2, 14)) for _ in range(150)]
+    texts = [
+        " ".join([*template[chance.randrange(12) :], *(word for some in chance.sample(passages, k) for word in some)])
+        for k in chance.choices([1, 2, 3, 4], [1, 6, 20, 10], k=500)
+    ]
+    expected = list(brute_force.near_duplicates(dict(enumerate(texts)), 2))
+    assert 50 < sum(kept for *_, kept in expected) < 480
+    assert rows(find_near_duplicates(corpus(spark, texts), Likeness(shingle_words=2))) == bag(*expected)
+
+
 def test_null_and_repeated_ids_clashing_columns_and_no_rows(spark):
     odd = [
         (None, "same"),
