@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from curarium.functions.sql import unused_name
 from curarium.llm.joins import Findings
-from curarium.llm.spans import find_matches, let, or_empty, replace_spans, sort_spans, span
+from curarium.llm.spans import excerpt, find_matches, let, or_empty, paginate, replace_spans, sort_spans, span
 from curarium.runtime.scratch import materialize
 
 
@@ -69,6 +69,11 @@ BASE_KINDS = KINDS[: len(BASE_RULES)]
 # What people type where a real value would go.
 PLACEHOLDER = "(?i)example|sample|dummy|placeholder|change_?me|redacted|your[_-]|xxxxx|1234567|abcdefg"
 MIN_ENTROPY_BITS = 2.5
+# People choose passwords that are plain words, so after a keyword only a monotonous value or a name in code is none.
+CHOSEN_KINDS, MIN_CHOSEN_ENTROPY_BITS = ["assign", "login"], 1.0
+CODE_REFERENCE = r"\A[A-Za-z_]++(?:\.[A-Za-z_]++)++\z"
+# What announces a run of hexadecimal digits as a public checksum, within this many characters before it.
+CHECKSUM_CUE, CUE_CHARS = r"(?i)\b(?:commits?|revision|checksum|digest|etag|md5|sha-?\d++)(?:sum)?\W{1,4}\z", 24
 
 
 @dataclass(frozen=True)
@@ -88,7 +93,7 @@ class Ownership:
     example_repositories: int = 50
 
 
-def _candidates(text: Column, rule: Rule) -> Column:
+def _matches(text: Column, rule: Rule) -> Column:
     def with_value(match: Column) -> Column:
         value = F.regexp_replace(match["value"], rf"\A{rule.before}", "") if rule.before else match["value"]
         return span(match["start"], match["end"], match["kind"], value=value)
@@ -97,6 +102,20 @@ def _candidates(text: Column, rule: Rule) -> Column:
     return F.filter(matches, lambda match: F.length(match["value"]) >= rule.min_length)
 
 
+def _candidates(text: Column) -> Column:
+    """The matches of all rules, each with whether it ``is_checksum``."""
+
+    def judged(match: Column, pages: Column) -> Column:
+        before = excerpt(pages, F.greatest(match["start"] - CUE_CHARS, F.lit(0)), match["start"])
+        return match.withField("is_checksum", (match["kind"] == "hex") & before.rlike(CHECKSUM_CUE))
+
+    def all_judged(found: Column) -> Column:
+        pages = F.when(F.array_contains(found["kind"], "hex"), paginate(text))
+        return let(pages, lambda paged: F.transform(found, lambda match: judged(match, paged)))
+
+    return let(F.concat(*(_matches(text, rule) for rule in (*BASE_RULES, *FURTHER_RULES))), all_judged)
+
+
 def _entropy_bits(value: Column) -> Column:
     """The Shannon entropy of a text's characters."""
 
@@ -106,17 +125,20 @@ def _entropy_bits(value: Column) -> Column:
     return F.aggregate(F.array_distinct(F.split(value, "")), F.lit(0.0), add_character)
 
 
-def _looks_generated(value: Column) -> Column:
-    """Whether a value is varied, is no plain word or dotted name, and is no placeholder."""
+def _looks_real(kind: Column, value: Column) -> Column:
+    """Whether a value is no placeholder, and could have been chosen by a person or generated, as its kind would be."""
     is_word = value.rlike(r"\A[A-Za-z][a-z_.-]*+\z") & (F.length(value) < 20)
-    return ~is_word & ~value.rlike(PLACEHOLDER) & (_entropy_bits(value) >= MIN_ENTROPY_BITS)
+    if_chosen = ~value.rlike(CODE_REFERENCE) & (_entropy_bits(value) >= MIN_CHOSEN_ENTROPY_BITS)
+    if_generated = ~is_word & (_entropy_bits(value) >= MIN_ENTROPY_BITS)
+    return ~value.rlike(PLACEHOLDER) & F.when(kind.isin(CHOSEN_KINDS), if_chosen).otherwise(if_generated)
 
 
 def find_candidates(documents: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
     """One row per match in ``(doc_id, text)``, with the corpus-wide ``n_owners`` and ``n_repositories`` of its value.
 
-    The ``verdict`` is ``example`` for a widely copied value, ``placeholder`` for one that does not look
-    generated, and else ``live``. A match runs from ``start`` to ``end``, its value from ``value_start``.
+    The ``verdict`` is ``example`` for a widely copied value, ``checksum`` for a hash that is announced as
+    one, ``placeholder`` for a value that does not look real, and else ``live``. A match runs from ``start``
+    to ``end``, its value from ``value_start``.
     """
     text = or_empty("text")
     matches = documents.select(
@@ -124,13 +146,13 @@ def find_candidates(documents: DataFrame, ownership: Ownership = Ownership()) ->
         F.xxhash64(text).alias("text_hash"),
         F.expr(ownership.owner).alias("owner"),
         F.expr(ownership.repository).alias("repository"),
-        F.inline(F.concat(*(_candidates(text, rule) for rule in (*BASE_RULES, *FURTHER_RULES)))),
+        F.inline(_candidates(text)),
     )
     value = F.col("value")
     described = {
         "value_start": F.col("end") - F.length(value),
         "digest": F.sha2(value, 256),
-        "generated": _looks_generated(value),
+        "if_rare": F.when(F.col("is_checksum"), "checksum").when(_looks_real(F.col("kind"), value), "live"),
     }
     found = materialize(matches.withColumns(described).drop("value"))
 
@@ -142,8 +164,8 @@ def find_candidates(documents: DataFrame, ownership: Ownership = Ownership()) ->
     owners, repositories = F.col("n_owners"), F.col("n_repositories")
     is_much_forked = (owners > 1) & (repositories >= ownership.example_repositories)
     is_example = (owners >= ownership.example_owners) | is_much_forked
-    verdict = F.when(is_example, "example").when(F.col("generated"), "live").otherwise("placeholder")
-    return counted.withColumn("verdict", verdict).drop("generated")
+    verdict = F.when(is_example, "example").otherwise(F.coalesce("if_rare", F.lit("placeholder")))
+    return counted.withColumn("verdict", verdict).drop("if_rare", "is_checksum")
 
 
 def scan_secrets(documents: DataFrame, ownership: Ownership = Ownership(), name: str = "secrets") -> DataFrame:
@@ -151,7 +173,8 @@ def scan_secrets(documents: DataFrame, ownership: Ownership = Ownership(), name:
 
     They are all matches of the base rules, and the live matches of the further rules. Every row gives
     one row, and a null or empty text has no spans. Null ids are allowed. A repeated row gets the same
-    spans and does not count twice. A column called ``name`` is replaced.
+    spans and does not count twice. A column called ``name`` is replaced, and an empty table stays empty.
+    A very long text is searched whole, in a few times its size of memory.
     """
     is_reported = F.col("kind").isin(BASE_KINDS) | (F.col("verdict") == "live")
     reported = find_candidates(documents, ownership).filter(is_reported)

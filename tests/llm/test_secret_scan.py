@@ -1,6 +1,8 @@
 """Every credential here is made up for the tests."""
 
 import re
+from collections import defaultdict
+from random import Random
 from unittest.mock import Mock
 
 from curarium.llm import secret_scan
@@ -49,6 +51,27 @@ def test_ownership_tells_copied_examples_from_live_credentials(either):
     assert rows(found.distinct()) == bag(*[(brute_force.sha256(v), *f) for v, f in zip(holders, figures, strict=True)])
 
 
+def test_owners_and_repositories_are_those_of_a_plain_count(spark):
+    chance, holders, documents = Random(4), defaultdict(set), []
+    for doc_id in range(400):
+        owner, repository = chance.choice(["ann", "ann", "bob", "cy", "di", "ed", None]), f"r{chance.randrange(9)}"
+        values = [f"Zq8v{int(chance.paretovariate(0.7)):03d}" for _ in range(chance.randrange(4))]
+        documents.append((doc_id, " ".join(f"token={value}" for value in values), owner, repository))
+        for value in values:
+            holders[brute_force.sha256(value)].add((owner, repository))
+    found = find_candidates(table(spark, f"{DOCUMENTS}, repo", *documents), Ownership(repository="repo"))
+    expected = {(digest, len(dict(held)), len(held)) for digest, held in holders.items()}
+    assert set(rows(found, "digest", "n_owners", "n_repositories")) == expected
+
+
+def test_a_single_owners_plain_password_is_masked_but_a_copied_one_and_a_commit_are_not(spark):
+    own = ["password=Sunshine", "password = correcthorsebattery", "passwd: banana"]
+    harmless = ["password = self.password", f"fixed in commit {'9f3a7c1e5b' * 4}", *["password=Tutorial"] * 5]
+    documents = table(spark, DOCUMENTS, *[(n, text, f"owner{n}") for n, text in enumerate(own + harmless)])
+    masked = [re.sub(r"\w+$", "<SECRET>", text) for text in own]
+    assert rows(redact_secrets(documents), "doc_id", "text") == bag(*enumerate(masked + harmless))
+
+
 def test_further_rules_add_live_secrets_only_and_use_no_python(spark, monkeypatch):
     written = Mock(wraps=secret_scan.materialize)
     monkeypatch.setattr(secret_scan, "materialize", written)
