@@ -48,16 +48,33 @@ UNITS = r"\A ?(?:%|€|(?:bytes|usd|eur|km|kg|ms|people|units)\b)"
 # Layouts that set a kind apart: dates, decimals, thousands, social security numbers, local phones, clock times.
 SHAPES = (
     r"\A(?:(?:19|20)\d\d[./-]\d\d?[./-]\d\d?|\d\d?[./-]\d\d?[./-](?:19|20)\d\d|(?:19|20)\d\d ?- ?(?:19|20)\d\d)(?!\d)",
-    r"\A\d+\.\d+\z",
-    r"\A[1-9]\d{0,2}(?:[ .]\d{3})+\z",
+    r"\A\d++\.\d++\z",
+    r"\A[1-9]\d{0,2}(?:[ .]\d{3})++\z",
     r"\A(?!000|666|9)\d{3}[ -](?!00)\d\d[ -](?!0000)\d{4}\z",
     r"\A\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}\z",
-    r"\A\d\d?(?::\d\d)+\z",
+    r"\A\d\d?(?::\d\d)++\z",
     r"\A\+",
     r"\A0",
     r"[\[(]",
     r"(?:com|org|net|edu|gov|io|de|fr|es|uk)\z",
 )
+# Words that stand before "at" in ordinary prose, where a site follows them and not a mail server.
+PROSE_WORDS = (
+    "us me him her them it you is are was be not or and out up here there now online free only also more all today "
+    "look looks work works live lives stay see find shop job jobs code data docs details site page post home"
+)
+# What tells a spelled-out address from such prose: its first word, how it is spelt, and where it leads.
+ADDRESS_SHAPES = (
+    rf"(?i)\A(?:{'|'.join(PROSE_WORDS.split())}) ",
+    r"(?i)\A[a-z]{5,}+(?<=ed|ing|ble|ly|ion|ions|ent|ents|er|ers|or) ",
+    r"\A[A-Za-z]*+[0-9._+]",
+    r"\A\S++ at ",
+    r"[ \[(]dot[ \])]",
+    r"(?i)\b(?:gmail|hotmail|outlook|yahoo|icloud|protonmail|gmx)\b",
+    r"\bwww\b",
+)
+# A phrase that an address follows at once.
+ADDRESS_CUE = r"(?:\bto|mail|contact|reach|via|\bcc|address|\b(?:me|us|her|him|them) (?:at|on))(?: is)?:? \z"
 
 
 def _digits(value: Column) -> Column:
@@ -115,6 +132,9 @@ def _features(seen: Column) -> Column:
     """Numbers that describe a candidate's format and what stands before and after it."""
     kind, value, digits, before, after = (seen[name] for name in ("kind", "value", "digits", "before", "after"))
     own_cue = F.coalesce(*(F.when(kind == name, before.rlike(f"(?iu){cues}")) for name, cues in CUES.items()))
+    # Of two cues, the nearer one counts.
+    since_other = F.regexp_replace(before, f"(?is).*(?:{OTHER_CUES})", "")
+    nearest_cue = F.coalesce(*(F.when(kind == name, since_other.rlike(f"(?iu){cues}")) for name, cues in CUES.items()))
     checked = F.when(kind == "card", passes_luhn(digits)).when(kind == "iban", _passes_mod_97(value))
     features = [
         *(kind == name for name in KINDS),
@@ -123,8 +143,9 @@ def _features(seen: Column) -> Column:
         F.ascii(digits),
         F.regexp_count(value, F.lit(r"\w+")),
         checked.otherwise(_has_valid_parts(value)),
-        *(F.left(value, F.lit(256)).rlike(shape) for shape in SHAPES),
+        *(value.rlike(shape) for shape in (*SHAPES, *ADDRESS_SHAPES)),
         own_cue,
+        F.when(kind == "email", before.rlike(f"(?i){ADDRESS_CUE}")).otherwise(nearest_cue),
         before.rlike(f"(?i){OTHER_CUES}"),
         after.rlike(f"(?i){UNITS}"),
         before.rlike(r"(?:\w|\w[./-]|[0-9)] )\z"),

@@ -19,9 +19,6 @@ from curarium.llm.boosting import BoostedTrees
 from curarium.llm.personal_candidates import KINDS, base_spans, candidate_spans
 from curarium.llm.spans import let, or_empty, replace_spans, running, sort_spans, span
 
-# Whatever the held-out precision allows, a span that is less likely than this is never selected.
-MIN_PROBABILITY = 0.3
-
 
 @dataclass(frozen=True)
 class SpanModel:
@@ -32,12 +29,13 @@ class SpanModel:
 
 
 def _threshold(probabilities: np.ndarray, labels: np.ndarray, min_precision: float) -> float:
-    """The lowest probability, in steps of a hundredth, above which the candidates are precise enough."""
-    for threshold in np.arange(MIN_PROBABILITY, 1, 0.01):
-        selected = labels[probabilities >= threshold]
-        if len(selected) and selected.mean() >= min_precision:
-            return float(threshold)
-    return float("inf")
+    """Of the thresholds that are precise enough, the one with the best F1, or the middle one of equally good ones."""
+    steps = np.arange(1, 100) / 100
+    selected = probabilities >= steps[:, None]
+    right, count = (selected & labels).sum(axis=1), selected.sum(axis=1)
+    merit = np.where(right >= min_precision * count, right / np.maximum(count + labels.sum(), 1), 0)
+    best = steps[merit == merit.max()]
+    return float(best[len(best) // 2]) if merit.any() else float("inf")
 
 
 def train_span_model(labelled: DataFrame, min_precision: float = 0.95, max_candidates: int = 50_000) -> SpanModel:
@@ -61,7 +59,8 @@ def train_span_model(labelled: DataFrame, min_precision: float = 0.95, max_candi
 
     draws, _, _, kinds, features, labels = map(np.array, zip(*sample, strict=True))
     labels, held_out = labels.astype(bool), draws % 3 == 0
-    trees = BoostedTrees.fit(features[~held_out], labels[~held_out]).calibrated(features[held_out], labels[held_out])
+    trees = BoostedTrees.fit(features[~held_out], labels[~held_out], tree_count=60, depth=5)
+    trees = trees.calibrated(features[held_out], labels[held_out])
     probabilities = trees.probabilities(features)
     of_kind = {kind: held_out & (kinds == kind) for kind in KINDS}
     thresholds = {kind: _threshold(probabilities[own], labels[own], min_precision) for kind, own in of_kind.items()}
@@ -91,7 +90,8 @@ def find_personal_data(
     """Add a column of spans ``(start, end, kind, score, is_base)``, ordered by kind and then by start.
 
     Base spans have score 1 and all stay, even where they overlap. Every row gives one row, repeated
-    ones too, and a null or empty text has no spans. A column called ``name`` is replaced.
+    ones too, and a null or empty text has no spans. A column called ``name`` is replaced, and an empty
+    table stays empty. A very long text is searched whole, in a few times its size of memory.
     """
     content = or_empty(F.col(quote(text)))
     thresholds = F.lit([model.thresholds[kind] for kind in KINDS])

@@ -9,15 +9,29 @@ from random import Random
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curarium.llm.personal_candidates import PROSE_WORDS
 from curarium.runtime.session import constant_table
 
 LABELLED_SCHEMA = "text string, spans array<struct<start: int, end: int, kind: string>>"
-# In a layout, # is any digit, N a digit from 2 to 8, H a hexadecimal digit and W a word.
+# In a layout, # is any digit, N a digit from 2 to 8, H a hexadecimal digit, W a word, U a user's name,
+# M a domain, T a top-level domain, P a common word that comes before "at" in prose and V a rarer one.
 # Each kind has its layouts and the phrases that may introduce it.
 PERSONAL = {
     "email": (
-        ["W [at] W [dot] com", "W.W(at)W(dot)org", "W at W dot net", "W## @ W.com", "W[at]W.de", "W (at) W.W.edu"],
-        ["e-mail:", "write to", "contact", "reach me via"],
+        [
+            "U [at] M [dot] T",
+            "U.U(at)M(dot)T",
+            "U at M dot T",
+            "U at M dot M dot T",
+            "U## @ M.T",
+            "U @ M.T",
+            "U[at]M.T",
+            "U (at) M.M.T",
+            "U.U at M.T",
+            "U## at M.T",
+            "U at gmail.com",
+        ],
+        ["e-mail:", "write to", "contact", "reach me via", "send it to", "my address is", "mail us at", "cc"],
     ),
     "ip": (
         [
@@ -42,23 +56,43 @@ PERSONAL = {
             "0N## #######",
             "+N# ### ######",
             "0N#/#######",
+            "0N# #### ####",
+            "0N# #######",
+            "1-N##-N##-####",
+            "(0N) #### ####",
         ],
         ["phone:", "call", "Tel.", "mobile", "fax", "téléphone"],
     ),
     "ssn": (["N##-N#-N###", "1##-#N-###N", "N## N# N###"], ["SSN", "social security no.", "taxpayer"]),
     "iban": (
-        ["DE00 #### #### #### #### ##", "ES00####################", "GB00 ABCD #### #### #### ##"],
+        [
+            "DE00 #### #### #### #### ##",
+            "ES00####################",
+            "GB00 ABCD #### #### #### ##",
+            "DK00##############",
+            "BE00 #### #### ####",
+            "FI00 #### #### #### ##",
+            "GR00 #### #### #### #### #### ###",
+        ],
         ["IBAN", "account", "Konto"],
     ),
 }
-# Bare digits are personal data only after a phrase that says so.
-ANNOUNCED_ONLY = {"phone": ["N#########", "N##-####", "N## ### ###"], "ssn": ["N########"]}
+# Bare digits and plain words are personal data only after a phrase that says so.
+ANNOUNCED_ONLY = {
+    "email": ["U at M.T", "U at M.T", "U at M.M.T"],
+    "phone": ["N#########", "N##-####", "N## ### ###", "N## ### ####", "0#### ######"],
+    "ssn": ["N########", "1########"],
+}
 # Numbers that are harmless wherever they stand, and numbers that are harmless after one of the phrases.
 DATES = ["20##-0N-1#", "1#.0N.20##", "0N/1#/19##", "19##-20##", "20##-0N-1# 1#:3#:4#", "1#:3#:4#"]
 AMOUNTS = ["#.########", "###.#####", "N ### ###", "N#.###.###", "N## ### ###", "N######", "N#######", "N########"]
 SERIALS = ["1#########", "1############", "978##########", "978-#-###-#####-#", "N#################"]
 CODES = ["#.#.N###.###", "N##.9##.#.N##", "AB-######-##", "N# N# N# N#", "XY## #### ####"]
 HARMLESS = [*DATES, *AMOUNTS, *SERIALS, *CODES, "W at W.W and a dot W", "W @ ##.##"]
+# Prose that names a site, which is harmless even after a phrase that could introduce an address.
+SITES = ["P at M.T", "P at M.T", "P at M.M.T", "P at www.M.T", "P at M.T/W", "P at M dot T", "P at N.3#", "P at N.#pm"]
+# So is this, unless such a phrase stands right before it.
+PLACES = ["V at M.T", "V at M.M.T", "V at M dot T", "U at M.T", "W at M.T", "U at M.M.T", "U at www.M.T"]
 INTRODUCED = [
     "################",
     "####-####-####-####",
@@ -83,10 +117,15 @@ OTHER_PHRASES = [
 WORDS = (
     "the of and a to in was for on with as by from this that is are new please our see more about und der les de que"
 ).split()
+NAMES = "ana ben chloe dmitri eva farid info jo mohammed nils olga peter emily sales webmaster".split()
+DOMAINS = "example uni-example mail library my-shop news cs".split()
+ENDINGS = "com org net edu io de fr info nl".split()
+RARER_WORDS = "hosted published working accessible directly documentation engineer".split()
 
 
 def _fill(layout: str, random: Random) -> str:
     choices = {"#": "0123456789", "N": "2345678", "H": "0123456789abcdef", "W": WORDS}
+    choices |= {"U": NAMES, "M": DOMAINS, "T": ENDINGS, "P": PROSE_WORDS.split(), "V": RARER_WORDS}
     return "".join(random.choice(choices[mark]) if mark in choices else mark for mark in layout)
 
 
@@ -100,28 +139,45 @@ def _with_check_digits(kind: str, value: str) -> str:
     return value
 
 
+def _personal(random: Random) -> tuple[str, list[str], str]:
+    """A kind, the phrases before a value of it, and that value."""
+    kind, is_announced = random.choice(list(PERSONAL)), random.random() < 0.6
+    layouts, phrases = PERSONAL[kind]
+    value = _fill(random.choice(layouts + ANNOUNCED_ONLY.get(kind, []) * is_announced), random)
+    if not is_announced:
+        return kind, [], _with_check_digits(kind, value)
+    leading = [*random.choices(OTHER_PHRASES, k=random.random() < 0.15), random.choice(phrases)]
+    leading += random.choices(WORDS, k=0 if kind == "email" else random.randrange(3))
+    # An announced number is personal data even if it is mistyped, so some keep their wrong check digits.
+    return kind, leading, _with_check_digits(kind, value) if random.random() < 0.7 else value
+
+
+def _harmless(random: Random) -> tuple[None, list[str], str]:
+    """Look-alikes, some of them after a phrase that could introduce personal data."""
+    misleading = [phrase for _, phrases in PERSONAL.values() for phrase in phrases]
+    layouts, phrases = random.choice(
+        [
+            (HARMLESS + PERSONAL["card"][0], [""]),
+            (HARMLESS + 3 * INTRODUCED, OTHER_PHRASES),
+            (HARMLESS + 3 * INTRODUCED, [f"{random.choice(misleading)} {other}" for other in OTHER_PHRASES]),
+            (DATES + SITES, misleading),
+            (SITES, PERSONAL["email"][1]),
+            (SITES + PLACES, ["", "", "contact the", "write about"]),
+        ]
+    )
+    return None, [random.choice(phrases)], _fill(random.choice(layouts), random)
+
+
 def _sentence(random: Random) -> tuple[str, list[dict]]:
-    kind, phrases = None, [""]
-    if random.random() < 0.5:
-        kind = random.choice(list(PERSONAL))
-        layouts = PERSONAL[kind][0]
-        if random.random() < 0.5:
-            layouts, phrases = layouts + ANNOUNCED_ONLY.get(kind, []), PERSONAL[kind][1]
-    elif random.random() < 0.6:
-        layouts = HARMLESS
-    else:
-        layouts, phrases = HARMLESS + 3 * INTRODUCED, OTHER_PHRASES
-    value = _fill(random.choice(layouts), random)
-    # A mistyped number is personal data all the same, so some keep their wrong check digits.
-    value = _with_check_digits(kind, value) if random.random() < 0.7 else value
-    leading = [*random.choices(WORDS, k=random.randrange(6)), random.choice(phrases)]
+    kind, phrases, value = _personal(random) if random.random() < 0.5 else _harmless(random)
+    leading = [*random.choices(WORDS, k=random.randrange(6)), *phrases]
     before = "".join(f"{word} " for word in leading if word)
     after = " ".join([random.choice(["", ".", ",", "!", "\n"]), *random.choices(WORDS, k=random.randrange(5))])
     spans = [{"start": len(before), "end": len(before) + len(value), "kind": kind}] if kind else []
     return before + value + after, spans
 
 
-def made_up_examples(spark: SparkSession, count: int = 4000, seed: int = 0) -> DataFrame:
+def made_up_examples(spark: SparkSession, count: int = 6000, seed: int = 0) -> DataFrame:
     """``count`` labelled sentences, about half of them with one span of personal data."""
     random = Random(seed)
     return constant_table(spark, [_sentence(random) for _ in range(count)], LABELLED_SCHEMA)

@@ -14,6 +14,7 @@ from curarium.llm.personal_examples import made_up_examples
 from curarium.llm.queries import personal_data_findings
 from curarium.llm.spans import find_matches
 from tests.llm import brute_force
+from tests.llm.labelled_sentences import HARMLESS, PERSONAL
 from tests.llm.support import ODD_TEXTS, PYTHON_NODES, corpus, jumbles
 from tests.support import bag, plan_of, rows, table
 
@@ -83,12 +84,33 @@ def test_unseen_examples_are_told_from_look_alikes(spark, model):
     assert flagged[personal].mean() >= 0.95
 
 
+def test_spans_of_each_kind_are_found_in_documents_that_the_generator_did_not_make(spark, model, sample_texts):
+    openings = (text[:400] for text in sample_texts.values() if len(text) > 400)
+    plain = [text for text in openings if not re.search("[0-9@]| at ", text)]
+    planted = [(kind, sentence) for kind, sentences in PERSONAL.items() for sentence in sentences]
+    texts, true = [], set()
+    for doc_id, (kind, sentence) in enumerate([*planted, *((None, sentence) for sentence in HARMLESS)]):
+        marked = f"{plain[doc_id % len(plain)]}.\n{sentence} {plain[-doc_id % len(plain)]}"
+        texts.append(re.sub("[«»]", "", marked))
+        true |= {(doc_id, kind, marked.index("«"), marked.index("»") - 1)} if kind else set()
+    spans = find_personal_data(corpus(spark, texts), model).selectExpr("doc_id", "inline(personal_data)")
+    found = set(rows(spans, "doc_id", "kind", "start", "end"))
+    mistakes = [(kind, texts[doc_id][start:end]) for doc_id, kind, start, end in found ^ true]
+    for kind in PERSONAL:
+        right, selected, wanted = (sum(span[1] == kind for span in some) for some in (found & true, found, true))
+        assert min(right / selected, right / wanted) >= 0.9, mistakes
+    assert len(set(model.thresholds.values())) > 1
+
+
 def test_context_decides_between_numbers_of_one_format(spark, model):
     cases = {
         "Please call 415-555-0134 after six.": "Please call <PERSONAL> after six.",
         "Your order 415-555-0134 has shipped.": None,
         "\U0001f9ec write to kim [at] lab [dot] org, or k@lab.example": "\U0001f9ec write to <PERSONAL>, or <PERSONAL>",
         "Visa 4111 1111 1111 1112.": "Visa <PERSONAL>.",
+        "The code is available at github.com for all.": None,
+        "She works at amazon.com now.": None,
+        "write to kim at lab.org": "write to <PERSONAL>",
         "Tel. +1 (415) 555-0134": "Tel. <PERSONAL>",
         "On 2021-03-14 at 12:30:45 pi was 3.14159265, said 1 250 000 people.": None,
     }
