@@ -8,6 +8,7 @@ a passage of ``2k - s - 1`` words always holds one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,8 @@ from curarium.llm.spans import let, or_empty
 WORDS = r"[!-\u0DFF]{1,32}+|[\u0F00-\u2E7F\uA000-\x{10FFFF}]{1,32}+|\S"
 CHARACTERS = "(?s)."
 _HEX_DIGITS = 8
+# Two numbers are sorted together as one, of which the second takes this many bits.
+_PLACE_BITS = 30
 
 
 @dataclass(frozen=True)
@@ -78,10 +81,79 @@ def hashes_of(fingerprint: Column) -> Column:
     return F.transform(parts, lambda part: F.conv(part, 16, 10).cast("bigint"))
 
 
+def _paired(key: Column, place: Column) -> Column:
+    return F.shiftleft(key.cast("bigint"), _PLACE_BITS) + place
+
+
+def _key(pair: Column) -> Column:
+    return F.shiftright(pair, _PLACE_BITS)
+
+
+def _place(pair: Column) -> Column:
+    return pair.bitwiseAND((1 << _PLACE_BITS) - 1)
+
+
+def _stretches(items: Column, continues: Callable[[Column, Column], Column]) -> Column:
+    """A non-empty array cut into the longest stretches in which each item ``continues`` the one before."""
+    firsts = F.filter(F.sequence(F.lit(0), F.size(items) - 1), lambda n: (n == 0) | ~continues(items[n - 1], items[n]))
+
+    def cut(borders: Column) -> Column:
+        ends = F.array_append(F.slice(borders, 2, F.size(borders)), F.size(items))
+        return F.zip_with(borders, ends, lambda first, end: F.slice(items, first + 1, end - first))
+
+    return let(firsts, cut)
+
+
+def _matched_places(hashes: Column, other_hashes: Column) -> Column:
+    """In the first fingerprint's order, the places in the other of the anchors that both have.
+
+    An anchor's n-th occurrence is matched with its n-th, so repeats cost no more than other anchors.
+    """
+
+    def tagged(side: int, values: Column) -> Column:
+        return F.transform(values, lambda value, place: _paired(2 * value + side, place))
+
+    def matched(groups: Column) -> Column:
+        def with_next(own: Column, n: Column) -> Column:
+            following = F.get(groups, n + 1)
+            pairs = F.zip_with(own, following, lambda here, there: _paired(_place(here), _place(there)))
+            return F.when(_key(own[0]).bitwiseXOR(_key(following[0])) == 1, F.array_compact(pairs))
+
+        return F.flatten(F.array_compact(F.transform(groups, with_next)))
+
+    merged = F.sort_array(F.concat(tagged(0, hashes), tagged(1, other_hashes)))
+    groups = let(merged, lambda items: _stretches(items, lambda before, item: _key(before) == _key(item)))
+    return F.transform(F.sort_array(let(groups, matched)), lambda pair: _place(pair))
+
+
+def _longest_rise(places: Column) -> Column:
+    """The length of the longest rising subsequence of distinct numbers.
+
+    Neighbours in both order and value form a passage, which is taken whole or not at all. Only passages
+    that have moved are thus compared with each other, and edits in place make none.
+    """
+    by_value = F.sort_array(F.transform(places, lambda place, n: _paired(place, n)))
+    passages = let(by_value, lambda items: _stretches(items, lambda before, item: _place(item) == _place(before) + 1))
+
+    def extend(chains: Column, passage: Column) -> Column:
+        first = _place(passage[0])
+        longest = F.array_max(F.filter(chains, lambda chain: _place(chain) < first))
+        return F.array_append(chains, _paired(F.coalesce(_key(longest), F.lit(0)) + F.size(passage), first))
+
+    return _key(F.array_max(F.aggregate(passages, F.array().cast("array<bigint>"), extend)))
+
+
 def likeness(hashes: Column, other_hashes: Column) -> Column:
-    """The Jaccard similarity of two fingerprints' hashes. Two empty fingerprints are alike."""
-    shared, all_told = F.size(F.array_intersect(hashes, other_hashes)), F.size(F.array_union(hashes, other_hashes))
-    return F.coalesce(F.try_divide(shared, all_told), F.lit(1.0))
+    """The share of two fingerprints' anchors that align, from 0 to 1. Two empty fingerprints are alike.
+
+    Equal anchors are matched, and the longest chain of matches that keeps the order of both texts
+    aligns. Its length is divided by that of both fingerprints, in which an aligned pair counts once.
+    So insertions and deletions cost only their own anchors, but a passage that has moved does not count.
+    """
+    share_any = F.size(F.array_intersect(hashes, other_hashes)) > 0
+    aligned = F.when(share_any, _longest_rise(_matched_places(hashes, other_hashes)))
+    total = F.size(hashes) + F.size(other_hashes)
+    return let(aligned.otherwise(0), lambda count: F.coalesce(F.try_divide(count, total - count), F.lit(1.0)))
 
 
 def fingerprint_documents(
@@ -91,7 +163,8 @@ def fingerprint_documents(
 
     Every row gives one row, and equal texts have equal fingerprints. A text that is null or has no
     words has no anchors and an empty fingerprint. A k-mer whose least inner run occurs both at an
-    edge and inside is an anchor. Columns with the results' names are replaced.
+    edge and inside is an anchor. Columns with the results' names are replaced, and an empty table stays
+    empty. A very long text is handled whole, in about 20 times its size of memory.
     """
     anchored = documents.withColumn(f"{prefix}anchors", syncmers.anchors(F.col(quote(text))))
     return anchored.withColumn(f"{prefix}fingerprint", as_fingerprint(F.col(f"{prefix}anchors.hash")))

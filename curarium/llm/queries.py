@@ -17,6 +17,7 @@ from curarium.llm.hard_negatives import mine_hard_negatives
 from curarium.llm.html_extraction import extract_main_text
 from curarium.llm.language_id import identify_languages, train_language_model
 from curarium.llm.near_duplicates import Likeness, find_near_duplicates
+from curarium.llm.neighbours import compare_with_next
 from curarium.llm.packing import cut_pieces, pack_pieces
 from curarium.llm.personal_data import find_personal_data, train_span_model
 from curarium.llm.personal_examples import made_up_examples
@@ -124,6 +125,12 @@ def stored_tokens(
     return store.documents().select("doc_id", "start", "n_tokens", ids_crc32("token_ids").alias("ids_crc32"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Every document's fingerprint, and how well it aligns with that of the next document by descending id."""
+    compared = compare_with_next(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return compared.select("doc_id", "fingerprint", "near_next")
+
+
 def token_counts(
     spark: SparkSession, data_dir: DataDir, tokenizer_dir: str | None = None, context_tokens: int = 4096
 ) -> DataFrame:
