@@ -147,7 +147,8 @@ def find_contamination(
 
     Every row of ``(doc_id, text)`` gives one row, and null text has no words. An id of several items
     is listed once; an item with a null id hits but is not listed. Columns with the results' names are
-    replaced, and others pass through.
+    replaced, and others pass through. An empty table stays empty, and an empty benchmark hits nothing. A
+    very long text is scanned whole, in about 30 times its size of memory.
 
     Args:
         max_broadcast_bytes: The benchmark text per broadcast, whose index is about 15 times as large.

@@ -109,7 +109,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model has
     learned no language. Ties go to the first language by name. Every row gives one row, and columns
-    with the results' names are replaced.
+    with the results' names are replaced. An empty table stays empty. A very long text is read whole,
+    in about 15 times its size of memory.
     """
     return annotate(documents, F.col(quote(text)).cast("string"), model.predict, "lang_pred string, score double")
 

@@ -91,7 +91,8 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity:
     """Tokenize ``(doc_id, text)`` into ``(doc_id, piece, start, length, token_ids)``, at most ``capacity`` ids each.
 
     Every row is a document, repeated rows and null ids too, and ends in ``end_id``, so a null or empty
-    text is one piece of one id. Only a document's last piece is shorter. Other columns are ignored.
+    text is one piece of one id. Only a document's last piece is shorter. Other columns are ignored, and an
+    empty table gives no pieces. A very long text is encoded whole, in about 20 times its size of memory.
     """
     encoded = tokenize(documents.select("doc_id", "text"), tokenizer_path, end_id)
     starts = F.sequence(F.lit(0), F.size("token_ids") - 1, F.lit(capacity))

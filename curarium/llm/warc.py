@@ -201,7 +201,8 @@ def write_archive(
     Every row gives one record, and other columns are ignored. Null HTML is an empty payload. A null
     or empty URL is stored as ``about:blank`` and read as null, and line breaks in a URL are
     percent-encoded. Among equal payloads, null ids come last and equal ids are ordered by URL. A
-    wholly repeated row gives the same record again. No rows give an archive without bundles.
+    wholly repeated row gives the same record again. No rows give an archive without bundles. A very
+    long page is compressed whole, in a few times its size of memory.
 
     Args:
         captured_at: The records' date; by default now.

@@ -1,3 +1,5 @@
+from random import Random
+
 import pytest
 
 import corpus_pipeline
@@ -19,6 +21,7 @@ def test_each_stage_acts_on_its_planted_case_and_leaves_the_rest(spark, sample_d
         if row["doc_id"] in unique - leaking and row["n_chars"] > 1500 and not brute_force.secrets(row["text"])
     ]
     (_, leak, _), (_, careless, _) = clean.pop(), clean.pop()
+    clean.append((1000, " ".join(Random(1).choices(clean[0][1].split(), k=150_000)), None))
     # The password is made up for the test.
     planted = {
         "language_id": [(1001, None, "en"), (1002, "", None), (1003, "12 345 !!", "en")],

@@ -53,6 +53,12 @@ def test_documents_go_or_lose_their_passages(spark):
     assert decontaminate(corpus(spark, []), benchmark).isEmpty()
 
 
+def test_wholly_repeated_documents_and_items_are_each_judged_alike(spark):
+    documents = table(spark, "doc_id bigint, text", *[(1, "a leaked item"), (2, "clean")] * 2)
+    benchmark = table(spark, ITEMS, *[(1, "leaked item")] * 2)
+    assert rows(decontaminate(documents, benchmark)) == bag((2, "clean"), (2, "clean"))
+
+
 def test_the_sample_documents(spark, sample_dir, sample_texts):
     items = [tuple(item.values()) for item in read_rows(sample_dir, "benchmark")]
     expected = [

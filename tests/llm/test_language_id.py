@@ -3,6 +3,7 @@ from dataclasses import replace
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from curarium.llm.byte_cnn import ByteNetwork
@@ -79,3 +80,23 @@ def test_held_out_sample_documents_are_identified(spark, sample_dir):
     held_out = predicted_languages(spark, sample_dir).filter("held_out").collect()
     assert {row.doc_id for row in held_out} == {key for key in truth if zlib.crc32(str(key).encode()) % 4 == 2}
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in held_out]) >= 0.97
+
+
+def test_predictions_are_those_of_a_plain_loop_over_windows_and_ties_go_to_the_first_language(model):
+    network, texts = model.network, [prose("open", 3), f"{prose('closed', 40)} 12 {prose('greek', 9)}".upper()]
+
+    def probabilities(window):
+        padded = window + b"\xff" * (model.window + network.reach - 1 - len(window))
+        patches = [network.embedding[list(padded[at : at + network.reach])].ravel() for at in range(model.window)]
+        strongest = [max(patch @ weights for patch in patches) for weights in network.filters.T]
+        features = np.maximum(strongest + network.filter_bias, 0).astype(float)
+        odds = np.exp(features @ network.output + network.output_bias)
+        return odds / odds.sum()
+
+    for text, name, score in zip(texts, *model.predict(pa.array(texts)), strict=True):
+        data = text.lower().encode()
+        windows = [data[start : start + model.window] for start in range(0, len(data), model.window)]
+        votes = sum(probabilities(one) * sum(code > 127 or chr(code).isalpha() for code in one) for one in windows)
+        assert (name, score) == (model.languages[votes.argmax()], pytest.approx(votes.max() / votes.sum(), abs=1e-5))
+    undecided = replace(network, output=0 * network.output, output_bias=0 * network.output_bias)
+    assert set(replace(model, network=undecided).predict(pa.array(texts))[0]) == {"closed"}
