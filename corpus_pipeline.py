@@ -4,7 +4,8 @@
 
 Each stage takes ``(spark, docs, data_dir)``. Its result is written as Parquet and read again as the
 next stage's ``docs``, so a lost executor costs at most one stage's tasks. All stages but the last
-return the columns that they were given, extra ones too, and an empty table stays empty.
+return the columns that they were given, extra ones too, and an empty table stays empty. Every
+stage takes a very long text whole, in up to about 30 times its size of memory.
 """
 
 from __future__ import annotations
