@@ -50,7 +50,7 @@ def infer_types(lines: DataFrame, stack: Sequence[str]) -> ColumnTypes:
     Absent, empty and ``NA`` fields are null and fit every type. A repeated name means its first column.
     """
     cells = lines.select(*stack, "file_path", "fields", F.posexplode("header").alias("place", "column_name"))
-    values = cells.filter("column_name != ''").withColumn("value", F.expr("nullif(nullif(get(fields, place), ''), 'NA')"))
+    values = cells.filter("column_name != ''").selectExpr("*", "nullif(nullif(get(fields, place), ''), 'NA') AS value")
     bits = " + ".join(f"IF(value IS NULL OR {fits}, {1 << place}, 0)" for place, fits in enumerate(TYPES.values()))
     whole, real = (f"fits & {1 << list(TYPES).index(name)} != 0" for name in ("bigint", "double"))
     by_place = (

@@ -42,7 +42,9 @@ def version_in_force(instant: str, versions: Mapping[int, int]) -> Column:
     return F.coalesce(*(F.when(month > ended, versions[ended]) for ended in sorted(versions, reverse=True)), F.lit(0))
 
 
-def records_as_of(requests: DataFrame, history: DataFrame, asked: str, written: str, fields: Sequence[str]) -> DataFrame:
+def records_as_of(
+    requests: DataFrame, history: DataFrame, asked: str, written: str, fields: Sequence[str]
+) -> DataFrame:
     """Add to each request its record's ``fields`` as they stood in a version, and what has changed since.
 
     ``record_version`` is the version that had last changed the record by then, and ``changed_fields``

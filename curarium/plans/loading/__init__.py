@@ -120,6 +120,7 @@ def publish_bucket_inventories(
     with new_version(spark, out_dir) as version:
         version.write("left_out", objects.select(*OBJECT_ADDRESS, "problem").filter("problem IS NOT NULL"))
         written = write_text_files(inventory_lines(objects.filter("problem IS NULL"), folder), store)
-        published = version.write("published_files", written).select(F.concat_ws("/", *OBJECT_ADDRESS).alias("file_path"))
-    found = find_inventories(spark, root, LISTINGS, SUMMARIES).join(published, "file_path", "left_semi")
+        published = version.write("published_files", written)
+    paths = published.select(F.concat_ws("/", *OBJECT_ADDRESS).alias("file_path"))
+    found = find_inventories(spark, root, LISTINGS, SUMMARIES).join(paths, "file_path", "left_semi")
     return with_stage_summaries(materialize(read_csv_lines(found, root)))

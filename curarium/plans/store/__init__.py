@@ -37,7 +37,7 @@ def _committed_months(store: RecordStore, newest: int) -> dict[int, Version]:
 
 
 def _commit_months(store: RecordStore, sheets: DataFrame) -> None:
-    """Commit each month that the store lacks. Rows for a month that is closed would undo newer ones, and are refused."""
+    """Commit each month that the store lacks. Rows for a closed month would undo newer ones, and are refused."""
     by_month = sheets.groupBy(utc_month(SUBMITTED_AT)).agg(F.count_distinct(UPLOAD_ROW_ID)).dropna()
     patches = materialize(monthly_patches(sheets, shared_fields(sheets, store.read(0))), partition_by=[MONTH])
 
@@ -84,7 +84,7 @@ def fetch_stored_records(
 
 
 def allocate_stored_ids(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
-    """Give each new request the next record id, and commit only its stub. Returns all answers that the store has given."""
+    """Give each new request the next record id, and commit only its stub. Returns all answers so far."""
     store = _open(spark, data_dir, out_dir)
     requests = read_table(spark, data_dir, "id_requests").select(REQUEST_ID, GROUP)
 

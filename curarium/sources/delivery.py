@@ -146,7 +146,8 @@ class Delivery:
         """Copy the objects now, and add each copy's size and checksum, or its ``error``."""
         stores, is_large = [self.source, self.destination], F.col("source_bytes") > self.part_bytes
         small, large = pending.filter(~is_large), pending.filter(is_large)
-        whole = materialize(try_each_object(small, stores, _copy, TRANSFER_LOCATIONS, FINGERPRINT_SCHEMA, [TRANSFER_ID]))
+        attempts = try_each_object(small, stores, _copy, TRANSFER_LOCATIONS, FINGERPRINT_SCHEMA, [TRANSFER_ID])
+        whole = materialize(attempts)
         return whole if large.isEmpty() else whole.union(copy_in_parts(large, *stores, self.part_bytes))
 
     def record(self, step: Version, orders: DataFrame, attempts: DataFrame) -> None:

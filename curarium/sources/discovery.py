@@ -99,7 +99,7 @@ def _list_folder(system: fs.FileSystem, root: str, folder: str) -> Iterator[tupl
 
 
 def _can_follow(entry: os.DirEntry) -> bool:
-    """Whether this is a file or a folder. A link counts unless it is broken or leads back to where the walk has been."""
+    """Whether this is a file or a folder. A link counts unless it is broken or leads round in a circle."""
     if entry.is_symlink():
         link = Path(entry.path)
         if not link.exists() or any(passed.resolve().is_relative_to(link.resolve()) for passed in link.parents):

@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curarium.model import TRANSFER_ID, TRANSFER_LOCATIONS
+from curarium.model import TRANSFER_ID, TRANSFER_LOCATIONS, TRANSFER_SOURCE
 from curarium.runtime.scratch import materialize
 from curarium.sources.multipart import Part, open_upload
 from curarium.sources.object_store import (
@@ -103,7 +103,7 @@ def copy_in_parts(orders: DataFrame, source: ObjectStore, destination: ObjectSto
     offsets = F.explode(F.sequence(F.lit(0), F.greatest(F.col("total") - 1, F.lit(0)), "part_bytes")).alias("offset")
     ranges = uploads.filter("error IS NULL").select("upload", "total", *order, offsets)
     ranges = ranges.withColumn("size_bytes", F.least("part_bytes", F.col("total") - F.col("offset")))
-    arguments, answers = ["upload", "offset", "size_bytes", *TRANSFER_LOCATIONS[:2]], "content_md5 string, is_new boolean"
+    arguments, answers = ["upload", "offset", "size_bytes", *TRANSFER_SOURCE], "content_md5 string, is_new boolean"
     parts = materialize(try_each_object(ranges, stores, _copy_part, arguments, answers, ["upload", "offset"]))
 
     in_order = F.sort_array(F.collect_list(F.struct(*Part._fields))).alias("parts")

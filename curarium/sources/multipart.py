@@ -75,7 +75,8 @@ class PartFiles:
         return self.client.read_file(f"{self.path}.{offset}", 0, size)
 
     def is_staged(self, parts: Sequence[Part]) -> bool:
-        return all(info.is_file for info in self.client.system.get_file_info([f"{self.path}.{p.offset}" for p in parts]))
+        paths = [f"{self.path}.{part.offset}" for part in parts]
+        return all(info.is_file for info in self.client.system.get_file_info(paths))
 
     def finish(self, parts: Sequence[Part], bucket: str, key: str) -> None:
         self.client.write(bucket, key, (chunk for part in parts for chunk in self.read(part.offset, part.size_bytes)))

@@ -60,7 +60,8 @@ def _write_in_parts(lines: DataFrame, files: DataFrame, store: ObjectStore) -> N
     written = for_each_object(placed, [store], _write_part, ["upload", "offset", "content"], FINGERPRINT_SCHEMA, part)
     parts = F.sort_array(F.collect_list(F.struct("offset", "size_bytes", "content_md5"))).alias("parts")
     whole = materialize(written.drop("content")).groupBy("upload").agg(parts).join(uploads, "upload")
-    finished = for_each_object(whole, [store], _finish, ["upload", *OBJECT_ADDRESS, "parts"], "done boolean", ["upload"])
+    arguments = ["upload", *OBJECT_ADDRESS, "parts"]
+    finished = for_each_object(whole, [store], _finish, arguments, "done boolean", ["upload"])
     finished.write.format("noop").mode("append").save()
 
 

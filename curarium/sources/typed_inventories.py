@@ -29,7 +29,8 @@ def write_typed_inventories(version: Version, lines: DataFrame) -> DataFrame:
     parsed = materialize(stacked.withColumn("table_name", table_name), partition_by=["table_name"])
     types = infer_types(parsed, STACK)
     columns = F.sort_array(F.collect_list(F.struct("place", "column_name", "table_type"))).alias("columns")
-    index = version.write(INDEX_TABLE, types.of_stacks.groupBy(*STACK).agg(columns).withColumn("table_name", table_name))
+    schemas = types.of_stacks.groupBy(*STACK).agg(columns)
+    index = version.write(INDEX_TABLE, schemas.withColumn("table_name", table_name))
 
     def write(table: Row) -> None:
         own = parsed.filter(F.col("table_name") == table.table_name)

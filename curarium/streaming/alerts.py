@@ -105,8 +105,9 @@ class SubjectAlertStream(StreamJob):
             F.coalesce(UPLOAD_ROW_ID, F.lit(_EARLIEST)).alias("row_id"),
             F.array(*fields).alias("cells"),
         )
-        latest = rows.mapInArrow(_last_rows, rows.schema).selectExpr(RECORD_ID, "array(micros, row_id) AS stamp", "cells")
-        changes = latest.groupBy(RECORD_ID).applyInPandasWithState(
+        latest = rows.mapInArrow(_last_rows, rows.schema)
+        stamped = latest.selectExpr(RECORD_ID, "array(micros, row_id) AS stamp", "cells")
+        changes = stamped.groupBy(RECORD_ID).applyInPandasWithState(
             _replace_row,
             outputStructType="cells array<string>, records bigint",
             stateStructType="stamp array<bigint>, cells array<string>",

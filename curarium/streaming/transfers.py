@@ -42,14 +42,14 @@ class CopyStream(StreamJob):
         super().__init__(spark, out_dir, [*self.delivery.log.tables, FAILED_ORDERS])
 
     def stream(self, feed_dir: str) -> DataFrame:
-        """The orders that have just taken the lead for their destination, and those that are refused for the first time."""
+        """The orders that have just taken the lead for their destination, and the newly refused ones."""
         orders = self.delivery.probe(plan_transfers(self.feed.read(self.spark, feed_dir)))
         # This is the micro-batch's time, which stays the same if the batch is repeated.
         now = F.unix_micros(F.current_timestamp())
         refused_id = F.when(F.isnotnull("problem"), F.col(TRANSFER_ID)).alias("refused_id")
         highest = F.max_by(F.struct(*orders.columns, "arrived"), F.struct(TRANSFER_ID, -F.col("arrived")))
-        leaders = orders.withColumn("arrived", now).groupBy(*TRANSFER_DESTINATION, refused_id).agg(highest.alias("order"))
-        return leaders.select("order.*").filter(F.col("arrived") == now).drop("arrived")
+        rivals = orders.withColumn("arrived", now).groupBy(*TRANSFER_DESTINATION, refused_id)
+        return rivals.agg(highest.alias("order")).select("order.*").filter(F.col("arrived") == now).drop("arrived")
 
     def apply(self, batch: DataFrame, step: Version) -> None:
         orders = materialize(batch)

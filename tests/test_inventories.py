@@ -51,7 +51,8 @@ def test_a_depth_limit_and_a_usual_prefix_list_no_data_folder(spark, tmp_path, m
         put(root / f"east/{name}-listing.csv", ONE_LINE)
     assert find_inventories(spark, str(root), LISTINGS, depth=1).isEmpty()
     assert log.read_text().split() == ["east/apptags"]
-    assert read_object_listing(spark, str(root), "east", "a").first().file_path == "east/core/apptags/east-a-listing.csv"
+    (nearest,) = read_object_listing(spark, str(root), "east", "a").collect()
+    assert nearest.file_path == "east/core/apptags/east-a-listing.csv"
     assert "east/data" not in log.read_text().split()
     assert read_object_listing(spark, str(root), "east", "b").count() == 1
     put(root / "east/other/apptags/east-a-listing.csv", ONE_LINE)
@@ -133,11 +134,10 @@ def test_the_types_of_the_sample_inventories_are_those_of_a_plain_reading(shuffl
             stack = (name, path.split("/")[0], kind)
             columns[path, *stack] = [line[name] for line in lines if line[name] not in (None, "", "NA")]
             stacks[stack] += columns[path, *stack]
-    expected = [
-        (*key, kind, type_of(stacks[key[1:]]), len(v), math.fsum(map(float, v)) if kind in ("bigint", "double") else None)
-        for key, v in columns.items()
-        for kind in [type_of(v)]
-    ]
+    expected = []
+    for key, values in columns.items():
+        total = math.fsum(map(float, values)) if type_of(values) in ("bigint", "double") else None
+        expected.append((*key, type_of(values), type_of(stacks[key[1:]]), len(values), total))
     assert expected
     assert rows(load_typed_inventories(shuffling, str(tmp_path))) == bag(*expected)
 

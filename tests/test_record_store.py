@@ -61,7 +61,8 @@ def test_every_version_stays_readable_through_edits_a_stop_and_compaction(spark,
     assert rows(reopened.read(0)) == bag(("M1", "g", None), ("M2", "g", "NA"), lasting[0])
     assert rows(reopened.read(1)) == rows(reopened.read(2)) == bag(*lasting, ("M2", "g", "NA"))
     assert rows(load_registry(spark, root)) == bag(*lasting, ("M2", "g", None))
-    assert rows(reopened.fetch(["M1", "it's é", "M9", None], ["tissue"])) == bag(("M1", "blood", 1), ("it's é", None, 1))
+    fetched = reopened.fetch(["M1", "it's é", "M9", None], ["tissue"])
+    assert rows(fetched) == bag(("M1", "blood", 1), ("it's é", None, 1))
     assert rows(reopened.history(["M2"], ["tissue"])) == bag(("M2", "NA", 0), ("M2", None, 3))
     with pytest.raises(FileNotFoundError, match="no version 5"):
         reopened.read(5)
@@ -144,8 +145,8 @@ def test_a_rerun_commits_only_new_months_and_refuses_rows_for_closed_ones(spark,
         return rows(versioned_record_store(spark, tmp_path, str(tmp_path / "store"), fields=["tissue"]))
 
     table(spark, RECORDS, ("M1", "g", "skin")).write.parquet(f"{tmp_path}/registry_records.parquet")
-    orders = [(30.99, "M1"), (31, "M1"), (31, "M2"), (200, "M1"), (200, None)]
-    manifest = [{"transfer_id": n, "queued_at": at(24 * day), "molecular_id": key} for n, (day, key) in enumerate(orders)]
+    orders = enumerate([(30.99, "M1"), (31, "M1"), (31, "M2"), (200, "M1"), (200, None)])
+    manifest = [{"transfer_id": n, "queued_at": at(24 * day), "molecular_id": key} for n, (day, key) in orders]
     write_table(tmp_path / "transfer_manifest.parquet", MANIFEST.schema, manifest * 2)
     january = [(30.99, "M1", "blood"), (2, "M1", "earlier")]
     run(*january)
