@@ -84,11 +84,6 @@ class Likeness:
         sets = hyperminhash.shingle_sets(texts, self.shingle_words)
         return map(Sketched, map(len, sets), hyperminhash.sketch(sets), sets)
 
-    def list_shingles(self, texts: pa.Array) -> tuple[pa.Array]:
-        """Each text's full set."""
-        sets = hyperminhash.shingle_sets(texts, self.shingle_words)
-        return (pa.ListArray.from_arrays(borders_of(list(map(len, sets))), np.concatenate(sets).view(np.int64)),)
-
     @staticmethod
     def from_sketches(sketches: pa.Array) -> Iterator[Sketched]:
         """Sketches as :meth:`describe` stored them."""
@@ -200,9 +195,7 @@ def _without_crowds(undecided: DataFrame, groups: Findings, texts: DataFrame, li
     if not crowd.row_count:
         return undecided
     crowded = crowd.attach(texts, ["id"], "left_semi", spread_by=["payload"])
-    named = crowded.withColumn("text_id", F.xxhash64("payload"))
-    sets = annotate(named, F.col("payload"), likeness.list_shingles, "shingles array<bigint>")
-    narrowed = _undecided(prefix_buckets(sets, likeness.min_percent), groups)
+    narrowed = _undecided(prefix_buckets(crowded, likeness.shingle_words, likeness.min_percent), groups)
     # The filter settles every pair within the crowds, so a band's bucket is still needed only for its other members.
     needed = Findings.of(crowd.attach(undecided, ["id"], "left_anti", spread_by=["bucket"]).select("bucket").distinct())
     return needed.attach(undecided, ["bucket"], "left_semi", spread_by=["id"]).unionByName(narrowed)

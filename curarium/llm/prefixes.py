@@ -3,29 +3,65 @@
 All shingles are put in one order, the rarest first. Two alike sets have a first shingle in common, and
 from there on each must still hold all that they share. So a document needs to be looked for only under
 the first few of its shingles. Where those are its own, it meets nobody, however much it has in common
-with the others. Shingles that exactly the same documents hold count as one, which a template's do.
+with the others. Shingles that exactly the same documents hold count as one, and are combined before
+any shuffle, so a template's shingles travel once per batch of documents.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from curarium.llm.batches import Batches, borders_of, ranges, slices
+from curarium.llm.hyperminhash import shingle_sets
 from curarium.llm.joins import Findings
 from curarium.runtime.scratch import materialize
 
+_PARTS = "part bigint, holders array<struct<id: bigint, text_id: bigint, size: bigint>>, shingles array<bigint>"
 
-def prefix_buckets(sets: DataFrame, min_percent: int) -> DataFrame:
-    """``(bucket, id, is_early)``, such that any two sets at least this alike share a bucket where one is early.
 
-    Args:
-        sets: ``(id, text_id, shingles)``, with a ``text_id`` that tells apart the texts of one id. It is read twice.
-    """
-    entries = sets.selectExpr("id", "text_id", "bigint(size(shingles)) AS size", "explode_outer(shingles) AS shingle")
-    same_holders = F.bit_xor(F.xxhash64("id", "text_id"))
-    holders = entries.groupBy("shingle").agg(F.count("*").alias("n"), same_holders.alias("bucket"))
-    shared = Findings.of(holders.filter("n > 1")).attach(entries, ["shingle"], "inner", spread_by=["id", "text_id"])
-    runs = shared.groupBy("id", "text_id", "size", "n", "bucket").count()
+def _parts(documents: pa.RecordBatch, sets: list[np.ndarray]) -> pa.RecordBatch:
+    """A batch's shingles, grouped by which of its documents hold them. A ``part`` is the XOR of their text ids."""
+    sizes, shingles = np.array(list(map(len, sets))), np.concatenate(sets).view(np.int64)
+    order = np.argsort(shingles)
+    owners = np.repeat(np.arange(len(sets)), sizes)[order]
+    distinct, firsts, counts = np.unique(shingles[order], return_index=True, return_counts=True)
+    part_of = np.bitwise_xor.reduceat(documents["text_id"].to_numpy()[owners], firsts)
+    parts, samples, lengths = np.unique(part_of, return_index=True, return_counts=True)
+    holders = documents.append_column("size", pa.array(sizes)).take(owners[ranges(firsts[samples], counts[samples])])
+    return pa.record_batch(
+        {
+            "part": parts,
+            "holders": pa.ListArray.from_arrays(borders_of(counts[samples]), holders.to_struct_array()),
+            "shingles": pa.ListArray.from_arrays(borders_of(lengths), distinct[np.argsort(part_of)]),
+        }
+    )
+
+
+def _shared_runs(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """For each text, the ``count`` of its shingles that the same ``n`` texts hold, which make a ``bucket``."""
+
+    def grouped(batches: Batches) -> Batches:
+        for batch in batches:
+            documents = batch.drop_columns("payload")
+            for some in slices(batch["payload"]):
+                yield _parts(documents[: len(some)], shingle_sets(some, shingle_words))
+                documents = documents[len(some) :]
+
+    named = texts.select("id", F.xxhash64("id", "payload").alias("text_id"), "payload")
+    parts = materialize(named.mapInArrow(grouped, _PARTS))
+    entries = parts.selectExpr("part", "size(holders) AS held", "explode(shingles) AS shingle")
+    totals = entries.groupBy("shingle").agg(F.sum("held").alias("n"), F.bit_xor("part").alias("bucket"))
+    shared = Findings.of(totals.filter("n > 1")).attach(entries, ["shingle"], "inner", spread_by=["part"])
+    runs = shared.groupBy("part", "n", "bucket").count().join(parts.drop("shingles"), "part")
+    return runs.select(F.inline("holders"), "n", "bucket", "count")
+
+
+def prefix_buckets(texts: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """``(bucket, id, is_early)`` for distinct ``(id, payload)``. Any two this alike share a bucket with one early."""
+    runs = _shared_runs(texts, shingle_words)
     from_the_end = Window.partitionBy("id", "text_id").orderBy(F.desc("n"), "bucket")
     placed = runs.withColumn("onwards", F.sum("count").over(from_the_end))
     # Sharing no more than ``onwards`` shingles, a set can be alike only to sets of at most ``room``.
