@@ -27,12 +27,24 @@ from curarium.llm.tokens import tokenizer_file
 from curarium.runtime.scratch import materialize
 from curarium.sources.tables import DataDir, read_table
 
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a little at a time, unless the session has chosen a size. Results do not depend on it.
+
+    Each task holds a batch several times outside the heap, and Spark's default lets it grow to 64 MB.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: DataDir) -> DataFrame:
     """Learn the languages in ``lang``, and drop the texts that have no letter or in which no language has a majority.
 
     Rows with a null ``lang`` are judged like the others. If none is labelled, only texts without a letter go.
     """
+    _use_small_batches(spark)
     return keep_identified(docs, train_language_model(docs))
 
 
@@ -41,6 +53,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: DataD
 
     A repeated row stays once. Rows without an id or without words are linked with nothing, and stay.
     """
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -49,6 +62,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: DataDir
 
     A null text has no words, and stays.
     """
+    _use_small_batches(spark)
     return decontaminate(docs, read_table(spark, data_dir, "benchmark"))
 
 
@@ -65,6 +79,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: DataDir) -> D
 
     A null text counts as empty, and gives one piece with just the end id.
     """
+    _use_small_batches(spark)
     return pack_pieces(cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER), PACKING_END_ID))
 
 
