@@ -12,15 +12,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curarium.model import GROUP, RECORD_ID, SUBJECT_ID, SUBMITTED_AT, TRANSFER_ID, UPLOAD_ROW_ID
+from curarium.model import GROUP, RECORD_ID, SUBJECT_ID, SUBMITTED_AT, TRANSFER_ID, UPLOAD_ORDER, UPLOAD_ROW_ID
 from curarium.operators import copies, identifiers
 from curarium.operators.columns import require_columns, select_columns
 from curarium.operators.history import MONTH, month_name, monthly_patches, records_as_of, utc_month, version_in_force
 from curarium.operators.identifiers import ALLOCATION_SCHEMA, ISSUED_TABLE, REQUEST_ID
 from curarium.operators.replay import replay_copies
-from curarium.operators.uploads import shared_fields
-from curarium.operators.upsert import apply_cell_changes
+from curarium.operators.uploads import latest_cells, latest_rows, rows_without_id, shared_fields
+from curarium.operators.upsert import INSERTED, UPDATED, apply_cell_changes
 from curarium.runtime.scratch import materialize, scratch_path
+from curarium.scaling.skew import equi_join
 from curarium.sources.record_store import RECORD_VERSION, RecordStore
 from curarium.sources.registry import load_dictionary, load_registry
 from curarium.sources.tables import DataDir, read_table
@@ -83,6 +84,35 @@ def fetch_stored_records(
     return RecordStore(spark, store_dir).fetch(ids, fields or None, version)
 
 
+def upsert_stored_uploads(
+    spark: SparkSession,
+    data_dir: DataDir,
+    out_dir: str | None = None,
+    *,
+    label: str | None = None,
+    erasing: bool = False,
+) -> DataFrame:
+    """Merge any number of submitted sheets as one version, without shuffling or rewriting the registry.
+
+    Each cell takes the last value that was filled in. If ``erasing``, a record's last row wins instead, and
+    its blanks erase all but the group. Rows that name no record are kept in the version's quarantine.
+    Returns the records that were created or changed, with their ``row_status``. With a ``label``, a rerun
+    returns the same and undoes no later edit.
+    """
+    store, sheets = _open(spark, data_dir, out_dir), read_table(spark, data_dir, "upload_rows")
+    fields = shared_fields(sheets, store.read(0))
+    patch = materialize(latest_rows(sheets, fields).drop(*UPLOAD_ORDER) if erasing else latest_cells(sheets, fields))
+
+    def merged(base: int, version: Version) -> DataFrame:
+        version.write("quarantine", rows_without_id(sheets))
+        return patch
+
+    number = store.commit(merged, label, erase=set(fields) - {GROUP} if erasing else ())
+    written = store.history(patch, version=number).filter(F.col(RECORD_VERSION) == number).drop(RECORD_VERSION)
+    known = store.fetch(patch, [], number - 1).select(RECORD_ID, F.lit(UPDATED).alias("row_status"))
+    return equi_join(written, known, [RECORD_ID], "left").fillna(INSERTED, ["row_status"])
+
+
 def allocate_stored_ids(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Give each new request the next record id, and commit only its stub. Returns all answers so far."""
     store = _open(spark, data_dir, out_dir)

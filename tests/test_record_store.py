@@ -1,13 +1,19 @@
 import re
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pytest
 
 from curarium import RecordStore, latest_version, plans, read_records, upsert_records
 from curarium.model import GROUP
 from curarium.operators import identifiers
 from curarium.plans.identifiers import allocate_ids
-from curarium.plans.store import allocate_stored_ids, copy_stored_annotations, versioned_record_store
+from curarium.plans.store import (
+    allocate_stored_ids,
+    copy_stored_annotations,
+    upsert_stored_uploads,
+    versioned_record_store,
+)
 from curarium.sources import bucketed
 from curarium.sources.registry import load_registry
 from curarium.streaming.feeds import ID_REQUESTS, MANIFEST, UPLOADS
@@ -171,3 +177,31 @@ def test_a_store_gives_the_ids_and_copies_that_rewriting_the_registry_does(spark
     assert rows(stored) == rows(plans.copies.replay_copy_requests(spark, sample_dir, f"{tmp_path}/plain"))
     rewritten = load_registry(spark, latest_version(spark, f"{tmp_path}/plain").path)
     assert rows(load_registry(spark, f"{tmp_path}/store")) == rows(rewritten.replace("", None, rewritten.columns[1:]))
+
+
+def test_sheets_change_in_a_store_what_they_change_in_a_rewritten_registry(shuffling, awkward_dir, tmp_path):
+    rewritten = run_sql(awkward_dir, (Path(plans.__file__).parent / "uploads/upsert_uploads.sql").read_text())
+    changed = upsert_stored_uploads(shuffling, awkward_dir, str(tmp_path)).toArrow()
+    assert_same_table(changed, rewritten.filter(pc.field("row_status") != "unchanged"))
+    store = RecordStore(shuffling, str(tmp_path))
+    assert_same_table(store.read().toArrow(), rewritten.drop_columns("row_status"))
+    assert store.version(1).read("records").count() == changed.num_rows < rewritten.num_rows
+
+
+def test_erasing_sheets_spare_the_group_and_a_labelled_rerun_undoes_no_later_edit(spark, tmp_path):
+    def merge(label):
+        return rows(upsert_stored_uploads(spark, tmp_path, store.root, label=label, erasing=True))
+
+    store, names = RecordStore(spark, f"{tmp_path}/store"), ("upload_row_id", "submitted_at", "molecular_id", "tissue")
+    stored = table(spark, RECORDS, ("M1", "g", "skin"), ("M2", "g", "skin"))
+    stored.write.parquet(f"{tmp_path}/registry_records.parquet")
+    uploads = [("M1", "blood"), ("M1", "NA"), ("M2", "skin"), ("M3", "marrow"), ("", "nameless")]
+    sheets = [dict(zip(names, (n, at(n), *cells), strict=True)) for n, cells in enumerate(uploads)]
+    write_table(tmp_path / "upload_rows.parquet", UPLOADS.schema, sheets * 2)
+    changed = bag(("M1", "g", None, "updated"), ("M3", None, "marrow", "inserted"))
+    assert merge("monday") == changed
+    assert rows(store.version(1).read("quarantine"), "tissue") == bag(("nameless",))
+    assert merge(None) == bag()
+    store.upsert(table(spark, RECORDS, ("M1", "g", "corrected")))
+    assert merge("monday") == changed
+    assert rows(store.read()) == bag(("M1", "g", "corrected"), ("M2", "g", "skin"), ("M3", None, "marrow"))
