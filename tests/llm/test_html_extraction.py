@@ -1,5 +1,6 @@
 import html
 import re
+from collections import Counter
 from random import Random
 
 import pytest
@@ -187,3 +188,20 @@ def test_the_sample_pages_give_their_articles(spark, sample_dir):
     assert rows(
         main_texts(spark, sample_dir), "page_id", "text", "n_chars"
     ) == bag(*[(*e, len(e[1])) for e in expected])
+
+
+def test_the_winning_paths_are_those_of_counting_every_ballot(either):
+    chance, pages, votes = Random(6), [], Counter()
+    for number in range(400):
+        host = f"host{min(chance.randrange(60), 39)}.example"
+        (layout,) = chance.choices(["story", "entry", "prose", "essay", None], [8, 4, 3, 1, 2])
+        source = layout and f"{FURNITURE}<div class={layout}><p>{' '.join(words(chance, 60))}</div>"
+        pages.append((number, f"https://{chance.choice(['', 'WWW.'])}{host}/{number}", source))
+        if source:
+            page = ScoredPage.of(source)
+            votes[host, page.path_ids[page.best()]] += 1
+    totals = Counter(host for host, _ in votes.elements())
+    shares = [(host, path, count, count / totals[host]) for (host, path), count in votes.items()]
+    winners = [(host, path, count, share) for host, path, count, share in shares if count >= 2 and share >= 0.2]
+    assert len(totals) < len(winners) < len(shares)
+    assert rows(vote_on_paths(table(either, PAGES, *pages)), "host", "path_id", "votes", "share") == bag(*winners)

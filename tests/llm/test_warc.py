@@ -1,6 +1,7 @@
 import io
 import shutil
 from pathlib import Path
+from random import Random
 
 import pyarrow as pa
 import pytest
@@ -84,3 +85,18 @@ def test_null_ids_repeats_clashing_columns_and_no_rows(spark):
     pages = table(spark, f"{SCHEMA}, digest, first", *[(*page, "clash", "clash") for page in odd])
     assert rows(write_archive(pages).pages()) == bag(*odd[:3], (8, "c%0D%0AWARC-Type: d", ""))
     assert write_archive(table(spark, SCHEMA)).pages().isEmpty()
+
+
+def test_revisits_are_those_of_comparing_every_pair_of_payloads(either, tmp_path):
+    chance = Random(4)
+    payloads = [None, "", *(letter * count for letter in "xé" for count in (49, 50, 99, 100, 101))]
+    pages = [(n, "http://host.example/", chance.choice(payloads)) for n in chance.sample(range(-500, 500), 120)]
+    table(either, SCHEMA, *pages).write.parquet(str(tmp_path / "pages.parquet"))
+
+    def record(page_id, html):
+        first = min(n for n, _, other in pages if (other or "") == html)
+        is_revisit = len(html.encode()) >= 100 and first < page_id
+        return (page_id, "revisit", first) if is_revisit else (page_id, "response", None)
+
+    found = rows(archived_pages(either, tmp_path), "page_id", "record_type", "refers_to")
+    assert found == bag(*(record(page_id, html or "") for page_id, _, html in pages))
