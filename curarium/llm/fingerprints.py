@@ -143,6 +143,18 @@ def _longest_rise(places: Column) -> Column:
     return _key(F.array_max(F.aggregate(passages, F.array().cast("array<bigint>"), extend)))
 
 
+def _aligned_count(hashes: Column, other_hashes: Column) -> Column:
+    """The length of the longest chain of matches. A common start is always part of it, so only the rest is searched."""
+    agreements = F.array_append(F.zip_with(hashes, other_hashes, lambda one, other: one.eqNullSafe(other)), False)
+
+    def from_difference(first: Column) -> Column:
+        rests = [F.slice(side, first, F.size(side)) for side in (hashes, other_hashes)]
+        share_any = F.size(F.array_intersect(*rests)) > 0
+        return first - 1 + F.when(share_any, _longest_rise(_matched_places(*rests))).otherwise(0)
+
+    return let(F.array_position(agreements, False).cast("int"), from_difference)
+
+
 def likeness(hashes: Column, other_hashes: Column) -> Column:
     """The share of two fingerprints' anchors that align, from 0 to 1. Two empty fingerprints are alike.
 
@@ -150,10 +162,8 @@ def likeness(hashes: Column, other_hashes: Column) -> Column:
     aligns. Its length is divided by that of both fingerprints, in which an aligned pair counts once.
     So insertions and deletions cost only their own anchors, but a passage that has moved does not count.
     """
-    share_any = F.size(F.array_intersect(hashes, other_hashes)) > 0
-    aligned = F.when(share_any, _longest_rise(_matched_places(hashes, other_hashes)))
-    total = F.size(hashes) + F.size(other_hashes)
-    return let(aligned.otherwise(0), lambda count: F.coalesce(F.try_divide(count, total - count), F.lit(1.0)))
+    aligned, total = _aligned_count(hashes, other_hashes), F.size(hashes) + F.size(other_hashes)
+    return let(aligned, lambda count: F.coalesce(F.try_divide(count, total - count), F.lit(1.0)))
 
 
 def fingerprint_documents(

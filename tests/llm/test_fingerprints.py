@@ -115,3 +115,18 @@ def test_repeats_clashing_columns_and_no_rows(spark):
     assert fingerprint_documents(corpus(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="less than k"):
         Syncmers(3, 3)
+
+
+def test_anchors_of_a_common_start_may_recur_after_it(spark):
+    cases = [
+        ([1, 2, 1, 3], [1, 2, 3, 1], 3 / 5),
+        ([5, 1, 2], [5, 2, 1, 5], 2 / 5),
+        ([1, 1], [1, 1, 1], 2 / 3),
+        ([1, 2, 1], [1, 3], 1 / 4),
+        ([1, 2], [1, 2], 1.0),
+        ([], [1], 0.0),
+    ]
+    pairs = table(spark, "a array<bigint>, b array<bigint>, share double", *cases)
+    both_ways = pairs.select("share", likeness(F.col("a"), F.col("b")), likeness(F.col("b"), F.col("a")))
+    for share, forwards, backwards in both_ways.collect():
+        assert forwards == backwards == share
