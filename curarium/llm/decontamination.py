@@ -14,6 +14,7 @@ from itertools import chain, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -124,9 +125,8 @@ def _parts(benchmark: DataFrame, max_bytes: int) -> Iterator[Items]:
     yield part
 
 
-def _with_hits(documents: DataFrame, text: Column, items: Items, window: int) -> DataFrame:
-    index = documents.sparkSession.sparkContext.broadcast(_index_items(items, window))
-    return annotate(documents, text, lambda texts: _scan(texts, index.value), _FOUND)
+def _with_hits(documents: DataFrame, index: Broadcast) -> DataFrame:
+    return annotate(documents, F.col("text"), lambda texts: _scan(texts, index.value), _FOUND)
 
 
 def _covered(runs: Column) -> Column:
@@ -152,18 +152,20 @@ def find_contamination(
 
     Args:
         max_broadcast_bytes: The benchmark text per broadcast, whose index is about 15 times as large.
-            Each further part takes one more scan of the corpus.
+            Each further part takes one more scan of the corpus, and only one part is held at a time.
     """
     content = F.col("text").cast("string")
     earlier = []
     for items, following in pairwise(chain(_parts(benchmark, max_broadcast_bytes), [None])):
+        index = documents.sparkSession.sparkContext.broadcast(_index_items(items, window))
         if following is not None:
-            hits = _with_hits(documents.select(content.alias("text")), F.col("text"), items, window)
+            hits = _with_hits(documents.select(content.alias("text")), index)
             hits = hits.filter(F.size("passages") > 0).select(F.sha2("text", 256).alias(_DIGEST), *_LISTS)
             earlier.append(materialize(hits.dropDuplicates([_DIGEST])))
+            # The hits are written, so not even a lost executor makes this index necessary again.
+            index.destroy()
 
-    rows = documents.select(F.struct("*").alias("row"), content.alias("text"))
-    rows = _with_hits(rows, F.col("text"), items, window)
+    rows = _with_hits(documents.select(F.struct("*").alias("row"), content.alias("text")), index)
     if earlier:
         together = F.struct(*(F.flatten(F.collect_list(name)).alias(name) for name in _LISTS)).alias(_EARLIER)
         known = Findings.of(reduce(DataFrame.union, earlier).groupBy(_DIGEST).agg(together))

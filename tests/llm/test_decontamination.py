@@ -27,6 +27,21 @@ def test_hits_are_those_of_testing_every_window_however_the_benchmark_is_divided
     assert ("Exchange" in plan_of(found)) == (max_broadcast_bytes == 200)
 
 
+def test_only_one_part_of_the_benchmark_is_broadcast_at_a_time(spark, monkeypatch):
+    indexes, held, with_hits = [], [], decontamination._with_hits
+
+    def watched(documents, index):
+        indexes.append(index)
+        held.append(sum(one._jbroadcast.isValid() for one in indexes))
+        return with_hits(documents, index)
+
+    monkeypatch.setattr(decontamination, "_with_hits", watched)
+    benchmark = table(spark, ITEMS, (1, "first item"), (2, "second item"), (3, "third item"))
+    found = find_contamination(corpus(spark, ["first item, third item", "a second item", "clean"]), benchmark, 10, 12)
+    assert report(found) == [(0, 4, 4, ["1", "3"]), (1, 3, 2, ["2"]), (2, 1, 0, [])]
+    assert held == [1, 1, 1]
+
+
 def test_colliding_hashes_make_no_false_hit_and_hide_no_true_one(monkeypatch):
     monkeypatch.setattr(decontamination, "run_hashes", lambda *arguments: run_hashes(*arguments) % np.uint64(2))
     index = decontamination._index_items([("1", "a b c d"), ("2", "c d e"), ("3", "a b")], 2)
