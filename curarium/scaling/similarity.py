@@ -37,10 +37,16 @@ def similar_pairs(rows: DataFrame, width: int, threshold: float) -> DataFrame:
     """
     marks = sql.array(f"IF(cells[{place}] IS NULL, 0L, xxhash64({place}, cells[{place}]))" for place in range(width))
     pairs = candidates = materialize(_candidates(rows.selectExpr("id", f"{marks} AS marks"), width, threshold))
-    as_set = "array_compact(transform(cells, (cell, place) -> concat(place, ':', cell)))"
+    paired = candidates.selectExpr("explode(array(left_id, right_id)) AS id").distinct()
+    compared = materialize(rows.join(paired, "id", "left_semi"))
     for side, other in (("left", "right"), ("right", "left")):
-        described = rows.selectExpr(f"id AS {side}_id", f"{as_set} AS {side}_set")
-        pairs = lookup(pairs, described, [f"{side}_id"], spread_by=[f"{other}_id"], keys_like=candidates)
+        described = compared.selectExpr(f"id AS {side}_id", f"cells AS {side}_cells")
+        # Similar rows compress so well that even the size of their files says little about them.
+        pairs = lookup(
+            pairs, described, [f"{side}_id"], spread_by=[f"{other}_id"], keys_like=candidates, may_broadcast=False
+        )
+    as_set = "array_compact(transform({0}_cells, (cell, place) -> concat(place, ':', cell))) AS {0}_set"
+    pairs = pairs.selectExpr("left_id", "right_id", *map(as_set.format, ("left", "right")))
     similarity = F.size(F.array_intersect("left_set", "right_set")) / F.size(F.array_union("left_set", "right_set"))
     scored = pairs.select("left_id", "right_id", similarity.alias("similarity"))
     return scored.filter(F.col("similarity") >= threshold)

@@ -121,6 +121,7 @@ def lookup(
     spread_by: Sequence[str],
     nulls_match: bool = False,
     keys_like: DataFrame | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join rows that may have hot keys to a table that has few rows per key.
 
@@ -134,13 +135,17 @@ def lookup(
             retried task deals its rows the same way again.
         keys_like: A frame that is cheaper to scan than ``rows`` and has the same hot keys. It
             affects only balance, never the result.
+        may_broadcast: False for a table that can be far larger than Spark's estimate, which gives
+            every text column an equal share of the files and counts an array as one item.
     """
     row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
     if mismatched := [key for key in on if row_types[key] != table_types[key]]:
         raise ValueError(f"join columns differ in type between the two tables: {', '.join(mismatched)}")
-    if fits_broadcast(table):
+    if may_broadcast and fits_broadcast(table):
         return equi_join(rows, table, on, how, nulls_match=nulls_match)
     table = narrow(table, rows.selectExpr(*map(quote, on)), nulls_match=nulls_match)
+    if not may_broadcast:
+        table = table.hint("merge")
     load = measure_load(rows if keys_like is None else keys_like, on)
     if not load.hot_buckets:
         return equi_join(rows, table, on, how, nulls_match=nulls_match)

@@ -1,8 +1,10 @@
 import random
+import re
 
 from curarium.operators.duplicates import near_duplicate_records
+from curarium.scaling.similarity import similar_pairs
 from tests import brute_force
-from tests.support import rows, table
+from tests.support import bag, plan_of, rows, table
 
 
 def test_near_duplicates_are_exact_in_a_crowd_made_from_one_template(spark):
@@ -22,3 +24,11 @@ def test_near_duplicates_are_exact_in_a_crowd_made_from_one_template(spark):
     records = [{"molecular_id": f"M{number}", **record} for number, record in enumerate(cells)]
     frame = table(spark, ", ".join(records[0]), *[tuple(record.values()) for record in records])
     assert rows(near_duplicate_records(frame, fields)) == brute_force.similar_pairs(records, fields, 0.9, 10)
+
+
+def test_whole_rows_are_not_broadcast_however_small_they_look(spark):
+    cells = {"A": "abcdefghij", "B": "abcdefghix", "C": "klmnopqrst"}
+    frame = table(spark, "id, cells array<string>", *[(key, list(letters)) for key, letters in cells.items()])
+    pairs = similar_pairs(frame, 10, 0.8)
+    assert not re.search("BroadcastHashJoin .*Inner", plan_of(pairs))
+    assert rows(pairs) == bag(("A", "B", 9 / 11))
