@@ -15,6 +15,7 @@ from curarium.functions.cells import cell_named, empty_as_null, text_array, tran
 from curarium.model import ANNOTATION_TYPES, DEFAULT_ANNOTATION_TYPES, GROUP, ID_ANNOTATION_TYPE, RECORD_ID
 from curarium.operators.columns import blank_to_null, require_columns, select_columns, to_cells
 from curarium.operators.dictionary import describe_fields
+from curarium.runtime.session import fits_broadcast
 from curarium.scaling.graphs import find_roots
 from curarium.scaling.skew import lookup, narrow
 
@@ -73,11 +74,14 @@ def with_defaults(requests: DataFrame) -> DataFrame:
 
 
 def join_both_records(requests: DataFrame, records: DataFrame, fact: Column, how: str = "inner") -> DataFrame:
-    """Add a fact about each request's records, as ``at_source`` and ``at_destination``."""
-    joined = requests
+    """Add a fact about each request's records, as ``at_source`` and ``at_destination``.
+
+    The facts are broadcast only if the whole records could be, because Spark takes millions of ids for a small table.
+    """
+    joined, are_few = requests, fits_broadcast(records)
     for end, name in ((SOURCE, "at_source"), (DESTINATION, "at_destination")):
         facts = records.select(F.col(RECORD_ID).alias(end), fact.alias(name))
-        joined = lookup(joined, facts, [end], how, spread_by=[COPY_ID], keys_like=requests)
+        joined = lookup(joined, facts, [end], how, spread_by=[COPY_ID], keys_like=requests, may_broadcast=are_few)
     return joined
 
 
