@@ -14,6 +14,7 @@ from tests.support import bag, plan_of, rows, table
     ("job", "copied"),
     [
         (copies.copy_annotations_fill, ("M2", "note 1")),
+        (copies.copy_annotations_overwrite, ("M3", "note 1")),
     ],
 )
 def test_screening_does_not_broadcast_the_ids_of_a_large_registry(spark, tmp_path, monkeypatch, job, copied):
