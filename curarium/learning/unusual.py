@@ -6,16 +6,19 @@ where a field has hundreds of equally common values. Two values clash if one is
 beside the other than it is in general, such as an RNA kit on DNA material. A misspelling is equally
 implausible everywhere, so it clashes with nothing and is left to the vocabulary audit.
 
-All counts are tables, so a field may have any number of values, however rare.
+All counts are tables, so a field may have any number of values, however rare. A record has hundreds of
+pairs, which are too many to shuffle. Those of two common values are few in kind, and are combined or
+looked up where they arise. For the others, the record travels once to each of its rare values.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
+from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curarium.functions import sql
@@ -23,7 +26,7 @@ from curarium.functions.sql import literal, quote
 from curarium.model import RECORD_ID
 from curarium.operators.columns import require_columns, to_cells
 from curarium.runtime.scratch import materialize
-from curarium.runtime.session import shuffle_partitions
+from curarium.runtime.session import constant_table, shuffle_partitions
 from curarium.scaling.ordered import number_rows
 from curarium.scaling.skew import lookup
 
@@ -31,6 +34,10 @@ from curarium.scaling.skew import lookup
 RANGES = 16
 # Weaker clashes than this are ordinary correlation.
 MIN_CLASH_BITS = 2.0
+# A value is common if more than one in this many records hold it, so a field has fewer common values than this.
+COMMON_ONE_IN = 1000
+# A task counts about this many cells beside rare values, which it can do without spilling.
+TASK_CELLS = 4_000_000
 CLASH_COLUMNS = ["field_1", "value_1", "field_2", "value_2"]
 # How a field is compared.
 CATEGORIES, NUMBERS, DATES, LEFT_OUT = TREATMENTS = ("categories", "numbers", "dates", "left_out")
@@ -44,6 +51,7 @@ class ClashModel(NamedTuple):
         clashes: The pairs of values that clash, with their ``bits``.
         coded: The cells of the ``records``, which are kept so that ranking those need not compute them again.
         treatments: Whether each field was compared by its values or by ranges of them, or left out.
+        common: The codes of the common values, each with the place of its field.
     """
 
     values: Mapping[str, str]
@@ -51,6 +59,7 @@ class ClashModel(NamedTuple):
     records: DataFrame
     coded: DataFrame
     treatments: Mapping[str, str]
+    common: Mapping[int, int]
 
 
 def _as_number(name: str) -> str:
@@ -101,16 +110,10 @@ def _describe_fields(records: DataFrame, treatments: Mapping[str, str]) -> dict[
 
 
 def _cells(values: Mapping[str, str]) -> str:
-    """SQL for a record's filled cells, each with a hash that stands for it."""
+    """SQL for a record's cells in the order of their fields. A hash stands for each that is filled."""
     named = (f"struct({literal(name)}, {value})" for name, value in values.items())
-    filled = f"filter({sql.array(named, 'struct<field: string, value: string>')}, cell -> cell.value IS NOT NULL)"
-    return f"transform({filled}, cell -> struct(xxhash64(cell) AS code, cell.field AS field, cell.value AS value))"
-
-
-def _pairs(coded: DataFrame) -> DataFrame:
-    """Every two cells of each record, in the order of their fields."""
-    firsts = coded.selectExpr(RECORD_ID, "codes", "posexplode(codes) AS (place, code_1)")
-    return firsts.selectExpr(RECORD_ID, "code_1", "explode(slice(codes, place + 2, size(codes))) AS code_2")
+    coded = "struct(nvl2(cell.value, xxhash64(cell), NULL) AS code, cell.field AS field, cell.value AS value)"
+    return f"transform({sql.array(named, 'struct<field: string, value: string>')}, cell -> {coded})"
 
 
 def _coded(records: DataFrame, values: Mapping[str, str]) -> DataFrame:
@@ -120,21 +123,72 @@ def _coded(records: DataFrame, values: Mapping[str, str]) -> DataFrame:
     return materialize(with_cells.withColumn("codes", F.col("cells.code")))
 
 
+def _is_common(code: str, common: Mapping[int, int]) -> str:
+    return f"{code} IN ({', '.join(f'{one}L' for one in common)})" if common else "false"
+
+
+def _common_pairs(coded: DataFrame, common: Mapping[int, int]) -> DataFrame:
+    """Every two common values of each record, in the order of their fields."""
+    chosen = coded.selectExpr(RECORD_ID, f"filter(codes, code -> {_is_common('code', common)}) AS codes")
+    firsts = chosen.selectExpr(RECORD_ID, "codes", "posexplode(codes) AS (place, code_1)")
+    return firsts.selectExpr(RECORD_ID, "code_1", "explode(slice(codes, place + 2, size(codes))) AS code_2")
+
+
+def _by_rare_value(coded: DataFrame, common: Mapping[int, int]) -> DataFrame:
+    """A record's ``codes`` once for each of its rare values, which is ``given``."""
+    cells = coded.selectExpr(RECORD_ID, "codes", "posexplode(codes) AS (given_place, given)")
+    return cells.filter(f"given IS NOT NULL AND NOT {_is_common('given', common)}")
+
+
+def _count_beside(holders: DataFrame) -> DataFrame:
+    """The number of ``records`` that hold each other ``code`` beside each ``given`` value."""
+    cells = holders.selectExpr("given", "given_place", "posexplode(codes) AS (place, code)")
+    others = cells.filter("code IS NOT NULL AND place != given_place")
+    return others.groupBy(*cells.columns).agg(F.count("*").alias("records"))
+
+
+def _plausibility(context: Sequence[str], values: Column) -> Column:
+    """The share of a context's records that is left if no value may outnumber a row's, of which it has ``values``."""
+    whole = Window.partitionBy(*context)
+    so_far, held = whole.orderBy("records"), F.col("records") * values
+    left = F.sum(held).over(so_far) + F.col("records") * (F.sum(values).over(whole) - F.sum(values).over(so_far))
+    return (left / F.sum(held).over(whole)).alias("plausibility")
+
+
 def _with_plausibility(counts: DataFrame, context: Sequence[str], at_most: float = 1.0) -> DataFrame:
-    """Add to counted values the share of their context's records that is left if no value may outnumber them.
+    """Add to counted values their plausibility in a context of any size.
 
     That depends on a value's count alone. A context of n records has under the square root of 2n
     different counts, so the windows stay small.
     """
     by_count = counts.groupBy(*context, "records").agg(F.count("*").alias("values"))
-    whole = Window.partitionBy(*context)
-    so_far, held = whole.orderBy("records"), F.col("records") * F.col("values")
-    left = F.sum(held).over(so_far) + F.col("records") * (F.sum("values").over(whole) - F.sum("values").over(so_far))
-    shares = by_count.select(*context, "records", (left / F.sum(held).over(whole)).alias("plausibility"))
+    shares = by_count.select(*context, "records", _plausibility(context, F.col("values")))
     wanted = materialize(shares.filter(F.col("plausibility") <= at_most))
     return lookup(counts, wanted, [*context, "records"], spread_by=["code"])
 
 
+def _implausible(coded: DataFrame, common: Mapping[int, int], tasks: int) -> DataFrame:
+    """Each ``code`` whose ``plausibility`` beside a ``given`` value is low enough for a clash."""
+    spark, at_most = coded.sparkSession, 2**-MIN_CLASH_BITS
+    holders = _by_rare_value(coded, common).drop(RECORD_ID).repartition(max(tasks, shuffle_partitions(spark)), "given")
+    # An outnumbered value leaves two records at least, so beside a value with very few nothing is implausible.
+    sized = holders.withColumn("holders", F.count("*").over(Window.partitionBy("given")))
+    beside_rare = _count_beside(sized.filter(F.col("holders") * at_most >= 2))
+    weighed = beside_rare.select("*", _plausibility(["given", "place"], F.lit(1)))
+
+    turned = ["code AS given", "place AS given_place", "given_place AS place", "given AS code", "records"]
+    of_rare = _count_beside(holders).selectExpr(*turned).filter(_is_common("given", common))
+    # In one table, both directions share one shuffle.
+    with_rare = materialize(weighed.filter(F.col("plausibility") <= at_most).unionByName(of_rare, True))
+
+    places = constant_table(spark, list(common.items()), "code bigint, place int")
+    together = _common_pairs(coded, common).groupBy("code_1", "code_2").agg(F.count("*").alias("records"))
+    both_ways = together.selectExpr("records", "stack(2, code_1, code_2, code_2, code_1) AS (given, code)")
+    of_common = materialize(both_ways.join(places, "code").join(places.toDF("given", "given_place"), "given"))
+    beside_common = with_rare.filter("plausibility IS NULL").drop("plausibility").unionByName(of_common)
+    return _with_plausibility(beside_common, ["given", "place"], at_most).unionByName(with_rare.dropna())
+
+
 def learn_clashes(records: DataFrame, fields: Sequence[str], treat: Mapping[str, str] | None = None) -> ClashModel:
     """Count all pairs of values of ``fields``, and keep those that clash, as ``bits`` of lost plausibility.
 
@@ -147,24 +201,53 @@ def learn_clashes(records: DataFrame, fields: Sequence[str], treat: Mapping[str,
     treatments = _choose_treatments(require_columns(records, treat, "the registry"), fields) | treat
     values = _describe_fields(records, treatments)
     coded = _coded(records, values)
-    cells = coded.select(F.inline("cells"))
+    cells = coded.selectExpr("posexplode(cells) AS (place, cell)").select("place", "cell.*").dropna(subset=["code"])
     counted = materialize(cells.groupBy(*cells.columns).agg(F.count("*").alias("records")))
     usual = _with_plausibility(counted, ["field"])
     usual = materialize(usual.selectExpr("code", "field", "value", "plausibility AS usual"))
 
-    together = _pairs(coded).groupBy("code_1", "code_2").agg(F.count("*").alias("records"))
-    both_ways = materialize(together).selectExpr("*", "stack(2, code_1, code_2, code_2, code_1) AS (given, code)")
-    described = materialize(lookup(both_ways, usual.drop("value"), ["code"], spread_by=["given"]))
+    is_common = F.col("records") * COMMON_ONE_IN > coded.count()
+    common = dict(counted.filter(is_common).select("code", "place").collect())
+    rare_cells = counted.filter(~is_common).agg(F.sum("records")).first()[0] or 0
+    implausible = materialize(_implausible(coded, common, tasks=ceil(rare_cells * len(values) / TASK_CELLS)))
+    ordered = lookup(implausible, usual.select("code", "usual"), ["code"], spread_by=["given"]).selectExpr(
+        "*",
+        "IF(given_place < place, given, code) AS code_1",
+        "IF(given_place < place, code, given) AS code_2",
+        "least(given_place, place) AS place_1",
+        "greatest(given_place, place) AS place_2",
+    )
     clashes = materialize(
-        _with_plausibility(described, ["given", "field"], at_most=2**-MIN_CLASH_BITS)
-        .groupBy("code_1", "code_2", "records")
+        ordered.groupBy("code_1", "code_2", "place_1", "place_2", "records")
         .agg(F.max(F.round(F.log2(F.col("usual") / F.col("plausibility")), 6)).alias("bits"))
         .filter(F.col("bits") >= MIN_CLASH_BITS)
     )
     for side, other in ((1, 2), (2, 1)):
         names = usual.drop("usual").toDF(f"code_{side}", f"field_{side}", f"value_{side}")
         clashes = lookup(clashes, names, [f"code_{side}"], spread_by=[f"code_{other}"])
-    return ClashModel(values, materialize(clashes), records, coded, treatments)
+    return ClashModel(values, materialize(clashes), records, coded, treatments, common)
+
+
+def _held_clashes(coded: DataFrame, model: ClashModel) -> DataFrame:
+    """The clashes in each record. A rare value is paired only with the fields in which it has any."""
+    pair = ["code_1", "code_2"]
+    first_is_common, second_is_common = (_is_common(code, model.common) for code in pair)
+    are_common = F.expr(f"{first_is_common} AND {second_is_common}")
+    of_common, of_rare = model.clashes.filter(are_common), model.clashes.filter(~are_common)
+    sought = of_rare.groupBy(F.expr(f"IF({first_is_common}, code_2, code_1)").alias("given")).agg(
+        F.expr(f"collect_set(IF({first_is_common}, place_1, place_2)) AS places")
+    )
+    suspects = lookup(_by_rare_value(coded, model.common), materialize(sought), ["given"], spread_by=[RECORD_ID])
+    # Of two rare values only the first looks for the other, so that their clash counts once.
+    is_own_pair = f"given_place < place OR {_is_common('codes[place]', model.common)}"
+    rare_pairs = suspects.withColumn("place", F.explode("places")).filter(is_own_pair).selectExpr(
+        RECORD_ID, "codes[least(given_place, place)] AS code_1", "codes[greatest(given_place, place)] AS code_2"
+    )
+    among_common, with_rare = (
+        lookup(held, materialize(clashes.select(*pair, "bits")), pair, spread_by=[RECORD_ID])
+        for held, clashes in ((_common_pairs(coded, model.common), of_common), (materialize(rare_pairs), of_rare))
+    )
+    return among_common.union(with_rare)
 
 
 def rank_records(records: DataFrame, model: ClashModel) -> DataFrame:
@@ -173,8 +256,7 @@ def rank_records(records: DataFrame, model: ClashModel) -> DataFrame:
     Equal scores are ranked by ``clash_count`` and then by id.
     """
     pair = ["code_1", "code_2"]
-    held = _pairs(model.coded if records is model.records else _coded(records, model.values))
-    found = lookup(held, model.clashes.select(*pair, "bits"), pair, spread_by=[RECORD_ID])
+    found = _held_clashes(model.coded if records is model.records else _coded(records, model.values), model)
     worst = found.groupBy(RECORD_ID).agg(F.max(F.struct("bits", *pair)).alias("top"), F.count("*").alias("clash_count"))
     worst = materialize(worst.selectExpr(RECORD_ID, "top.bits AS score", "clash_count", "top.code_1", "top.code_2"))
     named = lookup(worst, model.clashes.select(*pair, *CLASH_COLUMNS), pair, spread_by=[RECORD_ID]).drop(*pair)
