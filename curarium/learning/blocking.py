@@ -4,6 +4,8 @@ Each profile lists its values from the rarest down. Two profiles that agree on e
 value in common, and from there on both still list enough bits. So a profile joins the block of every
 value from which it could reach the threshold. The same holds for the second common value within a
 block, and so on. A block is split until it is small, or until its own values reach the threshold.
+
+Blocks are counted on numbers alone, and only the members of large ones are written with their remaining values.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from curarium.scaling.skew import lookup
 
 # Comparing a block of this many profiles costs about as much as splitting it.
 SMALL_BLOCK = 128
-_HOLDERS = ["profile", "first_holder", "last_holder"]
+_HOLDERS = ["number", "first_holder", "last_holder"]
 
 
 def _split(members: DataFrame, min_bits: float) -> DataFrame:
@@ -33,34 +35,45 @@ def _split(members: DataFrame, min_bits: float) -> DataFrame:
     )
 
 
+def _shared_blocks(members: DataFrame) -> DataFrame:
+    """The blocks of more than one subject, and whether each ``is_small``."""
+    hashes = F.xxhash64("first_holder"), F.xxhash64("last_holder")
+    blocks = members.groupBy("block").agg(
+        (F.min(F.least(*hashes)) < F.max(F.greatest(*hashes))).alias("is_shared"),
+        (F.count("*") <= SMALL_BLOCK).alias("is_small"),
+    )
+    return materialize(blocks.filter("is_shared").drop("is_shared"))
+
+
 def block_members(profiles: DataFrame, min_bits: float) -> DataFrame:
     """Blocks such that any two subjects' profiles that agree on ``min_bits`` share one.
 
     Args:
-        profiles: ``(profile, traits, first_holder, last_holder)``, where a trait is ``(bits, field_name, value)``.
+        profiles: ``(number, traits, first_holder, last_holder)``, where a trait is ``(bits, field_name, value)``.
 
     Returns:
-        The profiles in each ``block``, with the ``earliest`` and the ``latest`` of the block's subjects.
+        The ``number`` of each profile in each ``block``. In a block that is not small, it comes with the
+        ``earliest`` and the ``latest`` of the block's subjects.
     """
     onwards = "aggregate(slice(rest.bits, place + 1, size(rest)), 0D, (total, bits) -> total + bits)"
     step = f"struct(xxhash64(trait.field_name, trait.value) AS code, trait.bits AS bits, {onwards} AS onwards)"
     ordered = profiles.select(*_HOLDERS, F.sort_array(F.map_values("traits"), asc=False).alias("rest"))
     steps = f"transform(rest, (trait, place) -> {step}) AS rest"
-    crowded = ordered.selectExpr(*_HOLDERS, "0L AS block", "0D AS bits", steps)
-    is_final, finished = F.expr(f"members <= {SMALL_BLOCK} OR block_bits >= {min_bits}D"), []
+    listed = ordered.selectExpr(*_HOLDERS, "0L AS block", "0D AS bits", steps)
+    # Profiles take little room for the work that they make, so a scan alone would leave it to few tasks.
+    crowded = materialize(listed.repartition(shuffle_partitions(profiles.sparkSession), "number"))
+    in_small, in_large = [], []
     while True:
-        # Profiles take little room for the work that they make, so a scan alone would leave it to few tasks.
-        spread = crowded.repartition(shuffle_partitions(profiles.sparkSession), "profile")
-        members = materialize(_split(spread, min_bits))
-        blocks = members.groupBy("block").agg(
-            F.min("first_holder").alias("earliest"),
-            F.max("last_holder").alias("latest"),
-            F.count("*").alias("members"),
-            F.max("bits").alias("block_bits"),
-        )
-        shared = materialize(blocks.filter("earliest < latest"))
-        placed = lookup(members, shared, ["block"], spread_by=["profile"])
-        finished.append(placed.filter(is_final).select("block", *_HOLDERS, "earliest", "latest"))
-        if shared.filter(~is_final).isEmpty():
-            return reduce(DataFrame.union, finished)
-        crowded = placed.filter(~is_final)
+        members = _split(crowded, min_bits)
+        blocks = _shared_blocks(members)
+        small, large = (blocks.filter(size).select("block") for size in ("is_small", "NOT is_small"))
+        in_small.append(lookup(members.select("block", "number"), small, ["block"], spread_by=["number"]))
+        if large.isEmpty():
+            break
+        placed = materialize(lookup(members, materialize(large), ["block"], spread_by=["number"]))
+        in_large.append(placed.filter(f"bits >= {min_bits}D").select("block", *_HOLDERS))
+        crowded = placed.filter(f"bits < {min_bits}D")
+    unsplit = reduce(DataFrame.union, in_large, crowded.select("block", *_HOLDERS).limit(0))
+    spans = unsplit.groupBy("block").agg(F.min("first_holder").alias("earliest"), F.max("last_holder").alias("latest"))
+    spanned = lookup(unsplit.select("block", "number"), materialize(spans), ["block"], spread_by=["number"])
+    return materialize(reduce(DataFrame.union, in_small).unionByName(spanned, allowMissingColumns=True))

@@ -14,6 +14,7 @@ be linked, so the links are those of scoring all pairs.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 from math import log2
 from typing import NamedTuple
 
@@ -37,6 +38,8 @@ DUPLICATE_RATE = 0.02
 MIN_PROBABILITY = 0.3
 # How often a fact that is typed in again comes out the same. This first guess is refined on the likely pairs.
 RETYPED_AGREEMENT = 0.95
+# Candidates are sought once for all such rates from this one up, and again if the refined rate is lower.
+LOW_RETYPED_AGREEMENT = 0.85
 # The chance that two profiles of one person describe the same specimen.
 SAME_SPECIMEN = 0.25
 # Sums of bits that are this close differ only by rounding.
@@ -104,7 +107,8 @@ def link_subjects(
         raise ValueError("linking takes a field of the person, and a rate and a probability between 0 and 1")
     votes = materialize(_votes(records, [*person, *specimen]))
     by_specimen = materialize(_commonest_values(votes, [SUBJECT_ID, SPECIMEN_ID]))
-    of_person = _commonest_values(votes.filter(F.col("field_name").isin(person)), [SUBJECT_ID])
+    personal = votes.filter(F.col("field_name").isin(person)).groupBy(SUBJECT_ID, "field_name", "field_value")
+    of_person = _commonest_values(personal.agg(F.sum("count").alias("count")), [SUBJECT_ID])
     traits = materialize(by_specimen.filter(~F.col("field_name").isin(person)).unionByName(of_person, True))
     holder_count = F.count_distinct(SUBJECT_ID).alias("holders")
     holders = materialize(traits.groupBy("field_name", "field_value").agg(holder_count))
@@ -117,12 +121,15 @@ def link_subjects(
     subjects = max(held.select(SUBJECT_ID).distinct().count(), 1)
     prior_bits = log2(2 * duplicate_rate / subjects)
     link_bits = log2(min_probability / (1 - min_probability)) - prior_bits - ROUNDING_BITS
-    members = block_members(profiles, link_bits)
-    candidates = _candidates(members, profiles, [*person, *specimen], link_bits)
+    members = _with_codes(block_members(profiles, link_bits), profiles, [*person, *specimen])
+
+    @cache
+    def candidates(retyped: float) -> DataFrame:
+        within_reach = f"{_most_bits(rates[: len(person)], len(rates), retyped)} >= {link_bits}D"
+        return materialize(_with_traits(_candidates(members, len(rates), within_reach), profiles))
 
     def score(retyped: float) -> DataFrame:
-        within_reach = materialize(candidates.filter(f"{_most_bits(rates[: len(person)], retyped)} >= {link_bits}D"))
-        pairs = _with_traits(within_reach.select("profile", "other_profile"), profiles)
+        pairs = candidates(min(retyped, LOW_RETYPED_AGREEMENT))
         return _score(pairs, rates[: len(person)], rates[len(person) :], prior_bits, retyped)
 
     is_probable = F.col("probability") >= min_probability
@@ -141,8 +148,7 @@ def _votes(records: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def _commonest_values(votes: DataFrame, by: Sequence[str]) -> DataFrame:
-    totals = votes.groupBy(*by, "field_name", "field_value").agg(F.sum("count").alias("count"))
-    return totals.groupBy(*by, "field_name").agg(commonest("field_value", "count").alias("field_value"))
+    return votes.groupBy(*by, "field_name").agg(commonest("field_value", "count").alias("field_value"))
 
 
 def _learn_rates(by_specimen: DataFrame, holders: DataFrame, fields: Sequence[str]) -> list[FieldRates]:
@@ -186,40 +192,48 @@ def _profiles(traits: DataFrame, holders: DataFrame, rates: Sequence[FieldRates]
 
 
 def _distinct_profiles(held: DataFrame) -> DataFrame:
-    """Each profile once, with the least and the greatest id of the subjects who hold it."""
+    """Each profile once, with a ``number`` and the least and the greatest id of the subjects who hold it."""
     first, last = F.min(SUBJECT_ID).alias("first_holder"), F.max(SUBJECT_ID).alias("last_holder")
-    return held.groupBy("profile").agg(F.first("traits").alias("traits"), first, last)
-
+    profiles = held.groupBy("profile").agg(F.first("traits").alias("traits"), first, last)
+    return profiles.withColumn("number", F.monotonically_increasing_id())
 
-def _candidates(members: DataFrame, profiles: DataFrame, fields: Sequence[str], link_bits: float) -> DataFrame:
-    """Every ``profile`` with each ``other_profile`` of a lesser subject that shares a block and could be linked.
 
-    Blocks of any size are paired, the large ones in tiles. A pair's evidence is at most the bits of the values
-    that it agrees on. With fewer than ``link_bits`` of those, it is neither a link nor as good as one.
-    """
+def _with_codes(members: DataFrame, profiles: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add to the members of blocks their holders, and a hash and the bits of each value, both 0 where there is none."""
     traits = {n: f"traits[{literal(name)}]" for n, name in enumerate(fields)}
     codes = (f"nvl2({trait}, xxhash64({trait}.value), NULL) AS code_{n}" for n, trait in traits.items())
-    coded = profiles.selectExpr("profile", *codes, *(f"{trait}.bits AS bits_{n}" for n, trait in traits.items()))
-    members = materialize(lookup(members, materialize(coded), ["profile"], spread_by=["block"]))
-    later = members.filter("last_holder > earliest").drop("first_holder", "earliest", "latest")
-    earlier = members.filter("first_holder < latest").selectExpr(
-        "block", "profile AS other_profile", "first_holder", *(f"code_{n} AS other_{n}" for n in traits)
+    bits = (f"{trait}.bits AS bits_{n}" for n, trait in traits.items())
+    holders = ["number", "first_holder", "last_holder"]
+    coded = materialize(profiles.selectExpr(*holders, *codes, *bits))
+    # Every pair compares all of these, which is much faster if none can be null.
+    filled = coded.selectExpr(*holders, *(f"coalesce({name}, 0) AS {name}" for name in coded.drop(*holders).columns))
+    return lookup(members, filled, ["number"], spread_by=["block"])
+
+
+def _candidates(members: DataFrame, field_count: int, within_reach: str) -> DataFrame:
+    """Every profile's ``number`` with each ``other_number`` of a lesser subject in its blocks that could be linked.
+
+    Blocks of any size are paired, the large ones in tiles. A pair that is not ``within_reach`` is neither
+    a link nor as good as one, and never leaves its task.
+    """
+    later = members.filter("earliest IS NULL OR last_holder > earliest").drop("first_holder", "earliest", "latest")
+    earlier = members.filter("latest IS NULL OR first_holder < latest").selectExpr(
+        "block", "number AS other_number", "first_holder", *(f"code_{n} AS other_{n}" for n in range(field_count))
     )
-    agreed = " + ".join(f"IF(code_{n} = other_{n}, bits_{n}, 0D)" for n in traits)
-    pairs = tiled_join(later, earlier, ["block"]).filter(f"first_holder < last_holder AND {agreed} >= {link_bits}D")
-    differs = (f"code_{n} != other_{n} AS differs_{n}" for n in traits)
-    return materialize(pairs.selectExpr("profile", "other_profile", f"{agreed} AS agreed_bits", *differs).distinct())
+    pairs = tiled_join(later, earlier, ["block"]).filter(f"first_holder < last_holder AND {within_reach}")
+    return materialize(pairs.select("number", "other_number").distinct())
 
 
-def _most_bits(person: Sequence[FieldRates], retyped: float) -> str:
-    """SQL for a cheap upper bound on a candidate's evidence, which counts the person's differences too."""
+def _most_bits(person: Sequence[FieldRates], field_count: int, retyped: float) -> str:
+    """SQL for a cheap upper bound on a pair's evidence: the bits that it agrees on, less the person's differences."""
     losses = (rate.if_differs(min(rate.same_person, retyped)) for rate in person)
-    return " + ".join(["agreed_bits", *(f"IF(differs_{n}, {bits}D, 0D)" for n, bits in enumerate(losses))])
+    if_unequal = {n: f"IF(code_{n} = 0 OR other_{n} = 0, 0D, {bits}D)" for n, bits in enumerate(losses)}
+    return " + ".join(f"IF(code_{n} = other_{n}, bits_{n}, {if_unequal.get(n, '0D')})" for n in range(field_count))
 
 
 def _with_traits(candidates: DataFrame, profiles: DataFrame) -> DataFrame:
-    own, other = ["profile"], ["other_profile"]
-    partners = profiles.selectExpr("profile AS other_profile", "traits AS other_traits", "first_holder AS duplicate_of")
+    own, other = ["number"], ["other_number"]
+    partners = profiles.selectExpr("number AS other_number", "traits AS other_traits", "first_holder AS duplicate_of")
     pairs = lookup(candidates, profiles.drop("first_holder"), own, spread_by=other)
     return lookup(pairs, partners, other, spread_by=own, keys_like=candidates)
 
