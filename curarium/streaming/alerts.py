@@ -1,14 +1,14 @@
 """Live alerts on subjects whose submitted records disagree, kept in Spark's keyed state.
 
-There are three kinds of state, each of constant size per key:
+There are three kinds of state, each a built-in aggregation, so Python is never called for a single key:
 
-1. A record's current row. A newer row withdraws its cells and adds its own.
+1. A record's last row of every batch that named it. A newer row withdraws the current one's cells and adds its own.
 2. The number of records that give a subject's field a value, which tells when a variant comes or goes.
 3. The variants and records of a subject's field.
 
-A micro-batch looks up only its own keys, so its work does not grow with the history, and a subject's
-other records are never revisited, however many they are. Spark allows one Python operator with state
-in a query, so the first kind has a query of its own, which hands its changes on through a file sink.
+An aggregation reports only where a key stands now. Rows therefore carry the number of their micro-batch,
+which shows what that one has changed. A micro-batch looks up only its own keys, so a subject's other
+records are never revisited, however many they are.
 """
 
 from __future__ import annotations
@@ -17,28 +17,27 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from curarium.functions.cells import text_array
 from curarium.model import RECORD_ID, SUBJECT, SUBJECT_ID, SUBMITTED_AT, UPLOAD_ROW_ID
 from curarium.operators.uploads import edits
-from curarium.runtime.filesystem import escape_glob
 from curarium.scaling.skew import latest_by
 from curarium.sources.change_log import LoggedTable
 from curarium.sources.versions import Version
-from curarium.streaming.base import StreamJob, trigger
+from curarium.streaming.base import StreamJob
 from curarium.streaming.feeds import UPLOADS, Feed
-from curarium.streaming.state import QueryChain, state_settings
+from curarium.streaming.state import QueryChain
 
 _SUBJECT_FIELD = [SUBJECT_ID, "field_name"]
 _VALUE = [*_SUBJECT_FIELD, "field_value"]
-_SHIFTS = "subject_id string, field_name string, field_value string, records bigint"
+_ROWS = "molecular_id string, micros bigint, row_id bigint, cells array<string>, step bigint"
+_SHIFTS = "subject_id string, field_name string, field_value string, records bigint, step bigint"
 _EARLIEST = -(2**63)
+_BATCH_ROWS = 10_000
 
 ALERTS = LoggedTable(
     "alerts",
@@ -47,54 +46,37 @@ ALERTS = LoggedTable(
 )
 
 
+def _with_step(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Add the number of the running micro-batch, which is the same again if that is repeated."""
+    number = int(TaskContext.get().getLocalProperty("streaming.sql.batchId"))
+    return batch.append_column("step", pa.array(np.full(len(batch), number, np.int64)))
+
+
 def _last_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep each record's last row of every batch, so that a much-edited record sends few rows to its task."""
     for batch in batches:
         newest_first = batch.sort_by([("micros", "descending"), ("row_id", "descending")])
         codes = newest_first[RECORD_ID].dictionary_encode().indices.to_numpy()
-        yield newest_first.take(np.unique(codes, return_index=True)[1])
+        yield _with_step(newest_first.take(np.unique(codes, return_index=True)[1]))
 
 
-def _replace_row(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """If a record has a newer row, withdraw its old cells and add the new ones."""
-    rows = (row for some in arrivals for row in zip(some["stamp"], some["cells"], strict=True))
-    stamp, cells = (values.tolist() for values in max(rows, key=lambda row: row[0].tolist()))
-    held_stamp, held_cells = map(list, state.get) if state.exists else ([], [])
-    if stamp > held_stamp:
-        state.update((stamp, cells))
-        if cells != held_cells:
-            yield pd.DataFrame({"cells": [held_cells, cells], "records": [-1, 1]})
+def _summed(shifts: pa.Table) -> pa.Table:
+    sums = shifts.group_by(_VALUE, use_threads=False).aggregate([("records", "sum")])
+    return sums.select([*_VALUE, "records_sum"]).rename_columns([*_VALUE, "records"])
 
 
 def _net_shifts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum the shifts of every batch, so that a subject with very many records sends few rows to its tasks."""
-    for batch in batches:
-        sums = pa.table(batch).group_by(_VALUE, use_threads=False).aggregate([("records", "sum")])
-        yield from sums.select([*_VALUE, "records_sum"]).rename_columns(batch.column_names).to_batches()
-
-
-def _count_holders(value: tuple, shifts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Move a value's number of records, and tell whether that makes or ends a variant."""
-    before = state.get[0] if state.exists else 0
-    after = before + sum(int(some["records"].to_numpy().sum()) for some in shifts)
-    if after:
-        state.update((after,))
-    else:
-        state.remove()
-    if after != before:
-        moves = {"records": [after - before], "variants": [(after > 0) - (before > 0)]}
-        yield pd.DataFrame({SUBJECT_ID: [value[0]], "field_name": [value[1]], **moves})
+    """Sum a partition's shifts to one for each value."""
+    if sums := [_summed(pa.table(batch)) for batch in batches]:
+        yield from map(_with_step, _summed(pa.concat_tables(sums)).to_batches(_BATCH_ROWS))
 
 
 class SubjectAlertStream(StreamJob):
     """Keeps an alert open for each subject and field on which the records' latest rows disagree."""
 
     def __init__(self, spark: SparkSession, out_dir: str, feed: Feed = UPLOADS) -> None:
-        if escape_glob(out_dir) != out_dir:
-            raise ValueError(f"Spark cannot follow a file sink whose path looks like a pattern: {out_dir}")
         super().__init__(spark, out_dir, [ALERTS])
         self.feed = feed
-        self.shifts_dir = f"{out_dir}/shifts"
 
     def shifts(self, feed_dir: str) -> DataFrame:
         """The stream of changes to the number of ``records`` that give a subject's field a value."""
@@ -105,29 +87,28 @@ class SubjectAlertStream(StreamJob):
             F.coalesce(UPLOAD_ROW_ID, F.lit(_EARLIEST)).alias("row_id"),
             F.array(*fields).alias("cells"),
         )
-        latest = rows.mapInArrow(_last_rows, rows.schema)
-        stamped = latest.selectExpr(RECORD_ID, "array(micros, row_id) AS stamp", "cells")
-        changes = stamped.groupBy(RECORD_ID).applyInPandasWithState(
-            _replace_row,
-            outputStructType="cells array<string>, records bigint",
-            stateStructType="stamp array<bigint>, cells array<string>",
-            outputMode="append",
-            timeoutConf="NoTimeout",
+        # Of rows that are equally new, the one that arrived first stays current.
+        row = F.struct("micros", "row_id", (-F.col("step")).alias("seniority"), "step", "cells")
+        held = rows.mapInArrow(_last_rows, _ROWS).groupBy(RECORD_ID).agg(
+            F.collect_list(row).alias("rows"), F.max("step").alias("step")
+        )
+        replaced = held.selectExpr(
+            "array_max(filter(rows, one -> one.step < step)).cells AS old", "array_max(rows).cells AS new"
         )
+        changes = replaced.filter("NOT old <=> new").selectExpr("stack(2, old, -1L, new, 1L) AS (cells, records)")
         values = F.map_from_arrays(text_array(SUBJECT.sheet_fields), F.slice("cells", 2, len(SUBJECT.sheet_fields)))
         of_subjects = changes.withColumn(SUBJECT_ID, F.get("cells", 0)).dropna(subset=[SUBJECT_ID])
         cells = of_subjects.select(SUBJECT_ID, F.explode(values).alias("field_name", "field_value"), "records")
-        return cells.dropna().mapInArrow(_net_shifts, _SHIFTS).filter("records != 0")
+        # Summing before the shuffle too lets a subject with very many records send few rows to its tasks.
+        by_value = cells.dropna().mapInArrow(_net_shifts, _SHIFTS).repartition(*_VALUE)
+        return by_value.mapInArrow(_net_shifts, _SHIFTS).filter("records != 0")
 
     def stream(self, feed_dir: str) -> DataFrame:
-        shifts = self.spark.readStream.schema(_SHIFTS).parquet(self.shifts_dir)
-        moves = shifts.groupBy(*_VALUE).applyInPandasWithState(
-            _count_holders,
-            outputStructType="subject_id string, field_name string, records bigint, variants bigint",
-            stateStructType="records bigint",
-            outputMode="append",
-            timeoutConf="NoTimeout",
+        # A micro-batch has one shift for a value at most, so the latest is all that it has moved.
+        holders = self.shifts(feed_dir).groupBy(*_VALUE).agg(
+            F.sum("records").alias("holders"), F.max_by("records", "step").alias("records")
         )
+        moves = holders.withColumn("variants", F.expr("int(holders > 0) - int(holders - records > 0)"))
         totals = moves.groupBy(*_SUBJECT_FIELD).agg(
             F.sum("variants").alias("variant_count"),
             F.sum("records").alias("record_count"),
@@ -140,21 +121,11 @@ class SubjectAlertStream(StreamJob):
         step.write(ALERTS.name, batch.withColumn("step", F.lit(step.number).cast("bigint")))
 
     def start(self, feed_dir: str, every: str | None = None) -> QueryChain:
-        """Start both queries. Without an interval, they catch up one after the other before this returns."""
-
-        def settled(query: StreamingQuery) -> StreamingQuery:
-            if not every:
-                query.awaitTermination()
-            return query
-
-        writer = self.shifts(feed_dir).writeStream.trigger(**trigger(every)).format("parquet")
-        with state_settings(self.spark):
-            first = writer.start(self.shifts_dir, checkpointLocation=f"{self.out_dir}/rows-checkpoint")
-        try:
-            return QueryChain([settled(first), settled(super().start(feed_dir, every))])
-        except BaseException:
-            first.stop()
-            raise
+        """Start the query. Without an interval, it catches up before this returns."""
+        query = super().start(feed_dir, every)
+        if not every:
+            query.awaitTermination()
+        return QueryChain([query])
 
     def read(self) -> DataFrame:
         """The open alerts."""

@@ -259,6 +259,14 @@ def test_a_large_sheet_touches_no_more_state_when_the_history_is_ten_times_as_lo
     assert history_scans == []
 
 
+def test_alerts_keep_their_state_without_calling_python_for_each_key(spark, arrivals):
+    arrivals.add(UPLOADS, *[upload(n, 1, f"M{n}", subject_id="S1", sex=sex) for n, sex in enumerate("fmm")])
+    job = streaming.SubjectAlertStream(spark, arrivals.out_dir)
+    queries = job.start(str(arrivals.feed_dir)).queries
+    assert {one.operatorName for query in queries for one in query.lastProgress.stateOperators} == {"stateStoreSave"}
+    assert rows(job.read()) == bag(("S1", "sex", 2, 3))
+
+
 def test_running_alerts_equal_a_recount_after_late_rows_a_hot_subject_and_a_replayed_batch(spark, arrivals, tmp_path):
     chance, sent = random.Random(2), []
 
