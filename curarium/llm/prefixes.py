@@ -4,7 +4,8 @@ All shingles are put in one order, the rarest first. Two alike sets have a first
 from there on each must still hold all that they share. So a document needs to be looked for only under
 the first few of its shingles. Where those are its own, it meets nobody, however much it has in common
 with the others. Shingles that exactly the same documents hold count as one, and are combined before
-any shuffle, so a template's shingles travel once per batch of documents.
+any shuffle, so a template's shingles travel once per batch of documents. Their counts come back to that
+batch, and only a document's first few become rows.
 """
 
 from __future__ import annotations
@@ -19,7 +20,9 @@ from curarium.llm.hyperminhash import shingle_sets
 from curarium.llm.joins import Findings
 from curarium.runtime.scratch import materialize
 
-_PARTS = "part bigint, holders array<struct<id: bigint, text_id: bigint, size: bigint>>, shingles array<bigint>"
+_PARTS = """batch bigint, part bigint,
+    holders array<struct<id: bigint, text_id: bigint, size: bigint>>, shingles array<bigint>"""
+_PREFIXES = "bucket bigint, id bigint, size bigint, onwards bigint"
 
 
 def _parts(documents: pa.RecordBatch, sets: list[np.ndarray]) -> pa.RecordBatch:
@@ -33,6 +36,7 @@ def _parts(documents: pa.RecordBatch, sets: list[np.ndarray]) -> pa.RecordBatch:
     holders = documents.append_column("size", pa.array(sizes)).take(owners[ranges(firsts[samples], counts[samples])])
     return pa.record_batch(
         {
+            "batch": np.full(len(parts), documents["text_id"][0].as_py(), np.int64),
             "part": parts,
             "holders": pa.ListArray.from_arrays(borders_of(counts[samples]), holders.to_struct_array()),
             "shingles": pa.ListArray.from_arrays(borders_of(lengths), distinct[np.argsort(part_of)]),
@@ -41,7 +45,7 @@ def _parts(documents: pa.RecordBatch, sets: list[np.ndarray]) -> pa.RecordBatch:
 
 
 def _shared_runs(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """For each text, the ``count`` of its shingles that the same ``n`` texts hold, which make a ``bucket``."""
+    """Each part's ``runs``: the ``count`` of its shingles that the same ``n`` texts hold, which make a ``bucket``."""
 
     def grouped(batches: Batches) -> Batches:
         for batch in batches:
@@ -55,18 +59,39 @@ def _shared_runs(texts: DataFrame, shingle_words: int) -> DataFrame:
     entries = parts.selectExpr("part", "size(holders) AS held", "explode(shingles) AS shingle")
     totals = entries.groupBy("shingle").agg(F.sum("held").alias("n"), F.bit_xor("part").alias("bucket"))
     shared = Findings.of(totals.filter("n > 1")).attach(entries, ["shingle"], "inner", spread_by=["part"])
-    runs = shared.groupBy("part", "n", "bucket").count().join(parts.drop("shingles"), "part")
-    return runs.select(F.inline("holders"), "n", "bucket", "count")
+    counted = shared.groupBy("part", "n", "bucket").count()
+    runs = counted.groupBy("part").agg(F.collect_list(F.struct("n", "bucket", "count")).alias("runs"))
+    return runs.join(parts, "part").select("batch", "holders", "runs")
+
+
+def _prefixes(parts: pa.Table, min_percent: int) -> pa.Table:
+    """For each text of one batch, the runs from which ``onwards`` it still has ``min_percent`` of its shingles.
+
+    A text has no more runs than shingles, so the work is bounded by the size of the batch.
+    """
+    holders, runs = (parts[name].combine_chunks() for name in ("holders", "runs"))
+    ids, text_ids, sizes = (column.to_numpy() for column in holders.flatten().flatten())
+    n, buckets, counts = (column.to_numpy() for column in runs.flatten().flatten())
+    held, from_the_end = holders.value_lengths().to_numpy(), np.lexsort((buckets, -n))
+    part = runs.value_parent_indices().to_numpy()[from_the_end]
+    holder, run = ranges(borders_of(held)[part], held[part]), np.repeat(from_the_end, held[part])
+    by_text = np.argsort(text_ids[holder], kind="stable")
+    holder, run = holder[by_text], run[by_text]
+    _, firsts, lengths = np.unique(text_ids[holder], return_index=True, return_counts=True)
+    passed = borders_of(counts[run])
+    onwards = passed[1:] - np.repeat(passed[firsts], lengths)
+    kept = 100 * onwards >= min_percent * sizes[holder]
+    holder, run = holder[kept], run[kept]
+    return pa.table({"bucket": buckets[run], "id": ids[holder], "size": sizes[holder], "onwards": onwards[kept]})
 
 
 def prefix_buckets(texts: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
     """``(bucket, id, is_early)`` for distinct ``(id, payload)``. Any two this alike share a bucket with one early."""
-    runs = _shared_runs(texts, shingle_words)
-    from_the_end = Window.partitionBy("id", "text_id").orderBy(F.desc("n"), "bucket")
-    placed = runs.withColumn("onwards", F.sum("count").over(from_the_end))
+    batches = _shared_runs(texts, shingle_words).groupBy("batch")
+    placed = batches.applyInArrow(lambda parts: _prefixes(parts, min_percent), _PREFIXES)
     # Sharing no more than ``onwards`` shingles, a set can be alike only to sets of at most ``room``.
     room = F.expr(f"(onwards * {100 + min_percent} - size * {min_percent}L) DIV {min_percent}").alias("room")
-    members = materialize(placed.filter(f"100 * onwards >= size * {min_percent}L").select("bucket", "id", "size", room))
+    members = materialize(placed.select("bucket", "id", "size", room))
     # The smaller set of a pair has room for its own size, which makes it early.
     smallest = members.filter("size <= room").groupBy("bucket").agg(F.min("size").alias("smallest"))
     fitting = Findings.of(smallest).attach(members, ["bucket"], "inner", spread_by=["id"]).filter("smallest <= room")

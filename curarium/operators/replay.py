@@ -157,16 +157,21 @@ def _taking_effect(carrying: DataFrame) -> DataFrame:
 
 
 def _origins(effective: DataFrame) -> DataFrame:
-    """For each written cell, the record whose stored value it ends up with."""
+    """For each written cell, the record whose stored value it ends up with.
 
-    def version(record: str, write_id: str) -> Column:
-        return F.struct(F.col(record).alias("record"), _FIELD, F.col(write_id).alias("write_id"))
+    A write that reads a stored cell is its own root, so only those that pass on another write are followed.
+    """
 
-    links = _with_previous_write(effective, effective).select(
-        version(DESTINATION, COPY_ID).alias("node"), version(SOURCE, "previous").alias("parent")
-    )
+    def write(write_id: str) -> Column:
+        return F.struct(_FIELD, F.col(write_id).alias(COPY_ID))
+
+    passed_on = _with_previous_write(effective.drop(DESTINATION), effective).dropna(subset=["previous"])
+    roots = find_roots(passed_on.select(write(COPY_ID).alias("node"), write("previous").alias("parent")))
+    chained = roots.selectExpr("node.*", f"root.{COPY_ID} AS first_write")
+    sources = effective.selectExpr(f"{COPY_ID} AS first_write", f"{SOURCE} AS origin").distinct()
+    inherited = lookup(chained, sources, ["first_write"], spread_by=[_FIELD, COPY_ID])
     return (
-        find_roots(links)
-        .groupBy(F.col("node.record").alias(RECORD_ID), F.col(f"node.{_FIELD}").alias(_FIELD))
-        .agg(F.max_by("root.record", "node.write_id").alias("origin"))
+        effective.join(inherited, [_FIELD, COPY_ID], "left")
+        .groupBy(F.col(DESTINATION).alias(RECORD_ID), _FIELD)
+        .agg(F.max_by(F.coalesce("origin", SOURCE), COPY_ID).alias("origin"))
     )

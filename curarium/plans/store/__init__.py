@@ -142,7 +142,9 @@ def copy_stored_annotations(
         screened = materialize(copies.screen_requests(requests, records))
         version.write("quarantine", screened.filter("problem IS NOT NULL"))
         copied = replay_copies(screened.filter("problem IS NULL"), records, dictionary)
-        patched = apply_cell_changes(records, version.write("copied_cells", copied.cells), copied.fields)
+        cells = version.write("copied_cells", copied.cells)
+        changed = records.join(cells.select(RECORD_ID).distinct(), RECORD_ID, "left_semi")
+        patched = apply_cell_changes(changed, cells, copied.fields)
         return materialize(select_columns(patched, [RECORD_ID, *copied.fields]))
 
     return store.version(store.commit(edited, label)).read("copied_cells")

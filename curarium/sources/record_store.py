@@ -13,18 +13,17 @@ from collections.abc import Callable, Collection, Sequence
 from contextlib import suppress
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curarium.functions.cells import is_among
-from curarium.functions.sql import quote
+from curarium.functions.sql import quote, unused_name
 from curarium.model import RECORD_ID
 from curarium.operators.columns import blank_to_null, require_columns, select_columns, to_text
 from curarium.operators.extract import FEW_IDS, Ids, few_ids, id_table
 from curarium.operators.upsert import check_patch, patched_records
 from curarium.runtime.scratch import materialize
 from curarium.runtime.session import constant_table
-from curarium.scaling.skew import latest_by
 from curarium.sources.bucketed import Buckets
 from curarium.sources.versions import (
     ConflictError,
@@ -186,7 +185,9 @@ class RecordStore:
 
 
 def _newest(rows: DataFrame) -> DataFrame:
-    return select_columns(latest_by(rows, [RECORD_ID], [RECORD_VERSION]), rows.columns)
+    """A record has one row per version at most. Unlike an aggregate, a window need not pack and unpack its cells."""
+    age, newest_first = unused_name("_age", rows.columns), Window.partitionBy(RECORD_ID).orderBy(F.desc(RECORD_VERSION))
+    return rows.withColumn(age, F.row_number().over(newest_first)).filter(F.col(age) == 1).drop(age)
 
 
 def _write_whole(version: Version, records: DataFrame, layout: Buckets) -> None:

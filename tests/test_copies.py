@@ -117,3 +117,12 @@ def test_replay_sees_through_long_chains_that_carry_nothing(spark, dictionary, m
     check_replay(spark, dictionary, records, empty_chain + links)
     assert look_upstream.call_count <= 3
     assert not any(re.search("Python|Pandas|Arrow", plan_of(call.args[0])) for call in written.call_args_list)
+
+
+def test_replay_follows_only_the_writes_that_pass_on_another(spark, dictionary, monkeypatch):
+    followed = Mock(wraps=replay.find_roots)
+    monkeypatch.setattr(replay, "find_roots", followed)
+    records = [("M0", None, "a", None, None, None), *[(f"M{n}", *[None] * 5) for n in range(1, 32)]]
+    from_template = [(n, "M0", f"M{n}", None, False) for n in range(1, 31)]
+    check_replay(spark, dictionary, records, [*from_template, (31, "M30", "M31", None, False)])
+    assert followed.call_args.args[0].count() == 1
