@@ -111,7 +111,9 @@ def copy_annotations(
     wishes = with_defaults(requests).select(COPY_ID, SOURCE, DESTINATION, TYPES, F.lit(overwrite).alias(OVERWRITE))
     copyable = CopyableFields.of(records, dictionary).asked_for(wishes)
     stored = blank_to_null(select_columns(records, [RECORD_ID, *copyable.names]))
-    sourced = lookup(wishes, stored.withColumnRenamed(RECORD_ID, SOURCE), [SOURCE], spread_by=[COPY_ID])
+    # Spark underestimates both sides, a few columns of a wide table and requests with their arrays of types.
+    sources, are_few = stored.withColumnRenamed(RECORD_ID, SOURCE), fits_broadcast(records)
+    sourced = lookup(wishes, sources, [SOURCE], spread_by=[COPY_ID], may_broadcast=are_few)
     offers = to_cells(sourced, wishes.columns, copyable.names, value="patch_value").filter(copyable.is_selected())
 
     offer = F.struct(COPY_ID, SOURCE, "patch_value")

@@ -5,9 +5,10 @@ from unittest.mock import Mock
 
 import pytest
 
+from curarium import copy_annotations
 from curarium.model import GROUP
 from curarium.plans import copies
-from tests.support import bag, plan_of, rows, table
+from tests.support import DICTIONARY_SCHEMA, bag, plan_of, rows, table
 
 
 @pytest.mark.parametrize(
@@ -35,3 +36,15 @@ def test_screening_does_not_broadcast_the_ids_of_a_large_registry(spark, tmp_pat
         frame.write.parquet(f"{tmp_path}/{name}.parquet")
     assert rows(job(session, tmp_path).filter("field_name = 'note'"), "molecular_id", "new_value") == bag(copied)
     assert not re.search("BroadcastHashJoin .*LeftOuter", plan_of(written.call_args.args[0]))
+
+
+@pytest.mark.parametrize(("overwrite", "note"), [(False, "note 2"), (True, "note 1")])
+def test_requests_meet_their_sources_in_a_large_registry_without_a_broadcast(spark, overwrite, note):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    records = session.range(20_000).selectExpr("'M' || id AS molecular_id", f"'g' AS {GROUP}", "'note ' || id AS note")
+    requests = table(session, "copy_id bigint, copy_from, copy_to", (1, "M1", "M2"))
+    dictionary = table(session, DICTIONARY_SCHEMA, ("note", "form", "study"))
+    cells = copy_annotations(requests, records, dictionary, overwrite=overwrite).cells
+    assert not re.search(r"BroadcastHashJoin \[copy_from.*Inner", plan_of(cells))
+    assert rows(cells.filter("field_name = 'note'"), "molecular_id", "new_value") == bag(("M2", note))
