@@ -17,7 +17,7 @@ from curarium.operators.columns import blank_to_null, require_columns, select_co
 from curarium.operators.dictionary import describe_fields
 from curarium.runtime.session import fits_broadcast
 from curarium.scaling.graphs import find_roots
-from curarium.scaling.skew import lookup, narrow
+from curarium.scaling.skew import equi_join, lookup, measure_load, narrow, partitions_for
 
 COPY_ID = "copy_id"
 SOURCE = "copy_from"
@@ -113,16 +113,14 @@ def copy_annotations(
     stored = blank_to_null(select_columns(records, [RECORD_ID, *copyable.names]))
     # Spark underestimates both sides, a few columns of a wide table and requests with their arrays of types.
     sources, are_few = stored.withColumnRenamed(RECORD_ID, SOURCE), fits_broadcast(records)
-    sourced = lookup(wishes, sources, [SOURCE], spread_by=[COPY_ID], may_broadcast=are_few)
+    partitions = max(partitions_for(side, len(stored.columns)) for side in (wishes, stored))
+    sourced = lookup(wishes, sources, [SOURCE], spread_by=[COPY_ID], may_broadcast=are_few, partitions=partitions)
     offers = to_cells(sourced, wishes.columns, copyable.names, value="patch_value").filter(copyable.is_selected())
 
-    offer = F.struct(COPY_ID, SOURCE, "patch_value")
-    winner = F.max(offer) if overwrite else F.min(F.when(F.col("patch_value").isNotNull(), offer))
-    decided = (
-        offers.groupBy(F.col(DESTINATION).alias(RECORD_ID), "field_name")
-        .agg(winner.alias("_winner"))
-        .join(narrow(stored, requests.select(DESTINATION).toDF(RECORD_ID)), RECORD_ID)
-        .select(RECORD_ID, "field_name", cell_named("field_name", copyable.names).alias("old_value"), "_winner.*")
+    winners = _winning_offers(offers, wishes, overwrite, partitions)
+    destinations = narrow(stored, requests.select(DESTINATION).toDF(RECORD_ID))
+    decided = equi_join(winners, destinations, [RECORD_ID], partitions=partitions).select(
+        RECORD_ID, "field_name", cell_named("field_name", copyable.names).alias("old_value"), "_winner.*"
     )
     if overwrite:
         outcome = ["patch_value", "coalesce(patch_value, old_value) AS new_value", f"{SOURCE} AS copied_from"]
@@ -133,6 +131,20 @@ def copy_annotations(
     return CopiedCells(decided.selectExpr(RECORD_ID, "field_name", "old_value", *outcome), copyable.names)
 
 
+def _winning_offers(offers: DataFrame, requests: DataFrame, overwrite: bool, partitions: int) -> DataFrame:
+    """Each cell's ``_winner``, in partitions by record. A destination of many requests is first decided in pieces."""
+    offer = F.struct(COPY_ID, SOURCE, "patch_value")
+    eligible = offer if overwrite else F.when(F.col("patch_value").isNotNull(), offer)
+    winner = (F.max if overwrite else F.min)("_winner").alias("_winner")
+    rivals = offers.select(F.col(DESTINATION).alias(RECORD_ID), "field_name", COPY_ID, eligible.alias("_winner"))
+    load = measure_load(requests.select(DESTINATION).toDF(RECORD_ID), [RECORD_ID])
+    if load.hot_buckets:
+        dealt = rivals.withColumn("_piece", F.pmod(F.xxhash64(COPY_ID), load.pieces()))
+        pieces = dealt.repartition(partitions, RECORD_ID, "_piece")
+        rivals = pieces.groupBy(RECORD_ID, "_piece", "field_name").agg(winner)
+    return rivals.repartition(partitions, RECORD_ID).groupBy(RECORD_ID, "field_name").agg(winner)
+
+
 def copy_lineage(requests: DataFrame, records: DataFrame) -> DataFrame:
     """Trace each destination back through its latest source to the record where the copying began.
 

@@ -16,7 +16,7 @@ from curarium.model import RECORD_ID
 from curarium.operators.columns import gather_cells, replace_columns, require_columns, text_columns
 from curarium.runtime.scratch import materialize
 from curarium.runtime.session import fits_broadcast
-from curarium.scaling.skew import equi_join
+from curarium.scaling.skew import equi_join, partitions_for
 
 # What a patch did to each record. Readers of the registry skip these columns.
 ROW_STATUS = "_row_status"
@@ -79,9 +79,13 @@ def apply_patch(records: DataFrame, patch: DataFrame, erase: Collection[str] = (
 
 def apply_cell_changes(records: DataFrame, cells: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The registry with stored cells of ``fields`` taken from ``old_value`` to ``new_value``, unless that is null."""
-    patch = gather_cells(cells.filter("old_value IS DISTINCT FROM new_value"), RECORD_ID, "new_value")
+    changed, partitions = cells.filter("old_value IS DISTINCT FROM new_value"), None
+    if not fits_broadcast(cells):
+        partitions = partitions_for(records, len(records.columns))
+        changed = changed.repartition(partitions, RECORD_ID)
+    patch = gather_cells(changed, RECORD_ID, "new_value")
     edited = {name: f"coalesce(_cells[{sql.literal(name)}], {quote(name)})" for name in fields}
-    return replace_columns(equi_join(records, patch, [RECORD_ID], "left"), edited).drop("_cells")
+    return replace_columns(equi_join(records, patch, [RECORD_ID], "left", partitions=partitions), edited).drop("_cells")
 
 
 def check_patch(patch: DataFrame, columns: Collection[str]) -> int:

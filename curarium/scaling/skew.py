@@ -27,6 +27,8 @@ FINEST_SHARE = 4096
 BUCKETS_PER_SHARE = 16
 # The rows of each side in one tile of a many-to-many join.
 TILE_ROWS = 512
+# Sorting this many short cells takes some tens of MB in whole rows, and about 200 MB in a row each.
+CELLS_PER_TASK = 2_000_000
 
 
 def piece_count(spark: SparkSession) -> int:
@@ -34,6 +36,14 @@ def piece_count(spark: SparkSession) -> int:
     return PIECES_PER_PARTITION * shuffle_partitions(spark)
 
 
+def partitions_for(table: DataFrame, width: int) -> int:
+    """How many tasks it takes to give each a bounded share of a table whose rows stand for ``width`` cells.
+
+    Spark never exceeds the session's number, and merges partitions by their compressed size. The rows are counted.
+    """
+    return max(table.sparkSession.sparkContext.defaultParallelism, ceil(table.count() * width / CELLS_PER_TASK))
+
+
 def _hash(names: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quote, names))})"
 
@@ -92,9 +102,20 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str], min_share: float) -> DataFr
 
 
 def equi_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", *, nulls_match: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    nulls_match: bool = False,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """An inner, left, semi or anti join on shared names that keeps the left side's column order."""
+    """An inner, left, semi or anti join on shared names that keeps the left side's column order.
+
+    With a number of ``partitions``, both sides are sorted in that many tasks, and neither is broadcast.
+    """
+    if partitions:
+        left, right = (side.repartition(partitions, *map(quote, on)).hint("merge") for side in (left, right))
     taken = [*left.columns, *right.columns]
     renamed = {key: unused_name(f"_right_{index}", taken) for index, key in enumerate(on)}
     equals = "<=>" if nulls_match else "="
@@ -122,6 +143,7 @@ def lookup(
     nulls_match: bool = False,
     keys_like: DataFrame | None = None,
     may_broadcast: bool = True,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Join rows that may have hot keys to a table that has few rows per key.
 
@@ -137,6 +159,7 @@ def lookup(
             affects only balance, never the result.
         may_broadcast: False for a table that can be far larger than Spark's estimate, which gives
             every text column an equal share of the files and counts an array as one item.
+        partitions: The number of tasks for a join that needs a shuffle, instead of the session's.
     """
     row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
     if mismatched := [key for key in on if row_types[key] != table_types[key]]:
@@ -148,11 +171,11 @@ def lookup(
         table = table.hint("merge")
     load = measure_load(rows if keys_like is None else keys_like, on)
     if not load.hot_buckets:
-        return equi_join(rows, table, on, how, nulls_match=nulls_match)
+        return equi_join(rows, table, on, how, nulls_match=nulls_match, partitions=partitions)
     pieces, salt = load.pieces(), unused_name("_salt", [*row_types, *table_types])
     dealt = rows.withColumn(salt, F.pmod(F.expr(_hash(spread_by)), pieces).cast("int"))
     repeated = table.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return equi_join(dealt, repeated, [*on, salt], how, nulls_match=nulls_match).drop(salt)
+    return equi_join(dealt, repeated, [*on, salt], how, nulls_match=nulls_match, partitions=partitions).drop(salt)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -5,9 +5,10 @@ from unittest.mock import Mock
 
 import pytest
 
-from curarium import copy_annotations
+from curarium import apply_cell_changes, copy_annotations
 from curarium.model import GROUP
 from curarium.plans import copies
+from curarium.scaling import skew
 from tests.support import DICTIONARY_SCHEMA, bag, plan_of, rows, table
 
 
@@ -48,3 +49,23 @@ def test_requests_meet_their_sources_in_a_large_registry_without_a_broadcast(spa
     cells = copy_annotations(requests, records, dictionary, overwrite=overwrite).cells
     assert not re.search(r"BroadcastHashJoin \[copy_from.*Inner", plan_of(cells))
     assert rows(cells.filter("field_name = 'note'"), "molecular_id", "new_value") == bag(("M2", note))
+
+
+@pytest.mark.parametrize("size", [4_000, 12_000])
+def test_no_task_gets_more_of_a_larger_registry(spark, monkeypatch, size):
+    monkeypatch.setattr(skew, "CELLS_PER_TASK", 1_500, raising=False)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    records = session.range(size).selectExpr("'M' || id AS molecular_id", f"'g' AS {GROUP}", "'note ' || id AS note")
+    # Each record takes the note of the next, and then the first takes every note in turn.
+    requests = session.range(2 * size - 1).selectExpr(
+        "id AS copy_id", f"'M' || ((id + 1) % {size}) AS copy_from", f"'M' || IF(id < {size}, id, 0) AS copy_to"
+    )
+    dictionary = table(session, DICTIONARY_SCHEMA, ("note", "form", "study"))
+    copied = copy_annotations(requests, records, dictionary, overwrite=True)
+    edited = apply_cell_changes(records, *copied)
+    for result in (copied.cells, edited):
+        assert max(rows(result.selectExpr("*", "spark_partition_id() AS task"), "task").values()) < 750
+    moved = [(f"M{n}", f"note {(n + 1) % size}") for n in range(1, size)]
+    assert rows(edited, "molecular_id", "note") == bag(("M0", f"note {size - 1}"), *moved)
