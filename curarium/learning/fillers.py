@@ -48,9 +48,16 @@ def find_fillers(traits: DataFrame, holders: DataFrame, person: Sequence[str]) -
         holders: The number of ``holders`` of each ``(field_name, field_value)``.
         person: The fields that describe a person.
     """
-    filled = traits.groupBy(SUBJECT_ID, "field_value").agg(F.sort_array(F.collect_set("field_name")).alias("fields"))
-    repeated, unrelated = filled.filter("size(fields) > 1"), materialize(_unrelated_fields(holders))
-    judged = lookup(repeated, unrelated, ["field_value"], "left", spread_by=[SUBJECT_ID], keys_like=traits)
+    most_fields = max(FILLED_SHARE * len(person), 2)
+    in_person = holders.filter(F.col("field_name").isin(*person)).groupBy("field_value").count()
+    widespread = in_person.filter(F.col("count") > most_fields).select("field_value")
+    # A value that does not fill such fields across all subjects cannot do so in one.
+    suspects = materialize(_unrelated_fields(holders).join(widespread, "field_value", "full"))
+    values, cell = ["field_value"], [SUBJECT_ID, "field_name"]
+    suspected = lookup(traits, suspects.select(values), values, "left_semi", spread_by=cell)
+    fields = F.sort_array(F.collect_set("field_name")).alias("fields")
+    repeated = suspected.groupBy(SUBJECT_ID, "field_value").agg(fields).filter("size(fields) > 1")
+    judged = lookup(repeated, suspects, values, "left", spread_by=[SUBJECT_ID], keys_like=traits)
     fills_unrelated = F.exists("pairs", lambda pair: F.size(F.array_except(pair, "fields")) == 0)
-    fills_most = F.size(F.array_intersect("fields", text_array(person))) > max(FILLED_SHARE * len(person), 2)
+    fills_most = F.size(F.array_intersect("fields", text_array(person))) > most_fields
     return materialize(judged.filter(fills_unrelated | fills_most).drop("pairs"))

@@ -13,24 +13,25 @@ be linked, so the links are those of scoring all pairs.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import cache
 from math import log2
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curarium.functions import sql
-from curarium.functions.cells import commonest, folded, missing_as_null, text_array
+from curarium.functions.cells import any_of, col, commonest, folded, is_among, missing_as_null, text_array
 from curarium.functions.sql import literal
 from curarium.learning.blocking import block_members
 from curarium.learning.fillers import find_fillers
 from curarium.model import EXTERNAL_SPECIMEN_ID, RECORD_ID, SPECIMEN, SPECIMEN_ID, SUBJECT, SUBJECT_ID
-from curarium.operators.columns import to_cells
+from curarium.operators.columns import blank_to_null, to_cells
 from curarium.runtime.scratch import materialize
 from curarium.scaling.graphs import find_roots
-from curarium.scaling.skew import latest_by, lookup, tiled_join
+from curarium.scaling.skew import latest_by, lookup, narrow, tiled_join
 
 PERSON_FIELDS = SUBJECT.summary_fields
 SPECIMEN_FIELDS = (*SPECIMEN.summary_fields, EXTERNAL_SPECIMEN_ID)
@@ -47,6 +48,10 @@ ROUNDING_BITS = 1e-9
 # A person described by nothing but these words is not described, so sharing them is no evidence.
 PLACEHOLDERS = ("unknown", "n/a", "na", "none", "null", "missing", "not reported", "not available", "tbd", "?", "-")
 RATES_SCHEMA = "field_name string, same_person double, strangers double, subjects bigint"
+_VOTES = "_votes"
+# In a block, a field's hash and its bits are 16-bit numbers, four to a long. The bits are rounded up to these steps.
+_FIELDS_PER_LONG = 4
+_STEPS_PER_BIT = 256
 
 
 class FieldRates(NamedTuple):
@@ -61,12 +66,10 @@ class FieldRates(NamedTuple):
         """The bits, 0 or fewer, for two different values, if matches agree at this rate."""
         return min(log2((1 - rate) / (1 - self.strangers)), 0.0)
 
-    def evidence(self, rate: float) -> str:
-        """SQL for the field's bits in a pair of profiles, if matches agree at this rate; 0 if either lacks it."""
-        own, other = (f"{side}[{literal(self.field_name)}]" for side in ("traits", "other_traits"))
-        agrees = f"{own}.value = {other}.value"
-        if_agrees = f"greatest({own}.bits + {log2(rate)}D, 0)"
-        return f"CASE {agrees} WHEN true THEN {if_agrees} WHEN false THEN {self.if_differs(rate)}D ELSE 0 END"
+    def evidence(self, rate: float, place: int) -> str:
+        """SQL for the field's bits in a compared pair, if matches agree at this rate; 0 if either profile lacks it."""
+        if_agrees = f"greatest(bits_{place} + {log2(rate)}D, 0)"
+        return f"CASE agrees_{place} WHEN true THEN {if_agrees} WHEN false THEN {self.if_differs(rate)}D ELSE 0 END"
 
 
 class Linkage(NamedTuple):
@@ -105,28 +108,28 @@ def link_subjects(
     specimen = [name for name in specimen_fields if name in records.columns]
     if not (0 < duplicate_rate < 1 and 0 < min_probability < 1 and person):
         raise ValueError("linking takes a field of the person, and a rate and a probability between 0 and 1")
-    votes = materialize(_votes(records, [*person, *specimen]))
-    by_specimen = materialize(_commonest_values(votes, [SUBJECT_ID, SPECIMEN_ID]))
-    personal = votes.filter(F.col("field_name").isin(person)).groupBy(SUBJECT_ID, "field_name", "field_value")
-    of_person = _commonest_values(personal.agg(F.sum("count").alias("count")), [SUBJECT_ID])
-    traits = materialize(by_specimen.filter(~F.col("field_name").isin(person)).unionByName(of_person, True))
-    holder_count = F.count_distinct(SUBJECT_ID).alias("holders")
-    holders = materialize(traits.groupBy("field_name", "field_value").agg(holder_count))
-    rates = _learn_rates(by_specimen, holders, [*person, *specimen])
-    fillers = find_fillers(traits, holders, person)
-    telling = lookup(traits, fillers, [SUBJECT_ID, "field_value"], "left_anti", spread_by=[SPECIMEN_ID])
-    held = materialize(_profiles(telling, holders, rates))
+    fields = [*person, *specimen]
+    variants = materialize(_variants(records, fields))
+    by_specimen = _commonest_values(variants, [SUBJECT_ID, SPECIMEN_ID], fields)
+    people, specimens = _commonest_values(variants, [SUBJECT_ID], person), by_specimen.drop(*person)
+    of_person = to_cells(people, [SUBJECT_ID], person).dropna()
+    of_specimen = to_cells(specimens, [SUBJECT_ID], specimen).dropna()
+    holders = materialize(_count_holders(of_person, of_specimen))
+    rates = _learn_rates(by_specimen, holders, fields)
+    fillers = find_fillers(of_person.union(of_specimen), holders, person)
+    held = materialize(_profiles(_telling(people, fillers, person), _telling(specimens, fillers, specimen), fields))
     membership, profiles = held.select(SUBJECT_ID, "profile").distinct(), materialize(_distinct_profiles(held))
+    weighed = materialize(_weigh(profiles, holders, rates))
 
     subjects = max(held.select(SUBJECT_ID).distinct().count(), 1)
     prior_bits = log2(2 * duplicate_rate / subjects)
     link_bits = log2(min_probability / (1 - min_probability)) - prior_bits - ROUNDING_BITS
-    members = _with_codes(block_members(profiles, link_bits), profiles, [*person, *specimen])
+    members = _with_codes(block_members(_with_traits(weighed, len(fields)), link_bits), weighed, len(fields))
 
     @cache
     def candidates(retyped: float) -> DataFrame:
         within_reach = f"{_most_bits(rates[: len(person)], len(rates), retyped)} >= {link_bits}D"
-        return materialize(_with_traits(_candidates(members, len(rates), within_reach), profiles))
+        return materialize(_compare(_candidates(members, within_reach), profiles, weighed, len(rates)))
 
     def score(retyped: float) -> DataFrame:
         pairs = candidates(min(retyped, LOW_RETYPED_AGREEMENT))
@@ -138,87 +141,150 @@ def link_subjects(
     return Linkage(links.filter(is_probable), rates, retyped, fillers)
 
 
-def _votes(records: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """How many records of each subject and specimen give each value. Case and padding are ignored."""
+def _variants(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The ways in which records describe each subject and specimen, and how many do. Case and padding are ignored."""
     specimen = F.coalesce(missing_as_null(SPECIMEN_ID), RECORD_ID).alias(SPECIMEN_ID)
     values = [folded(missing_as_null(name)).alias(name) for name in fields]
     rows = records.select(missing_as_null(SUBJECT_ID).alias(SUBJECT_ID), specimen, *values)
-    cells = to_cells(rows, [SUBJECT_ID, SPECIMEN_ID], fields).dropna().filter("field_value != ''")
-    return cells.groupBy(*cells.columns).count()
+    alike = rows.dropna(subset=[SUBJECT_ID, SPECIMEN_ID]).groupBy(*map(col, rows.columns))
+    return blank_to_null(alike.agg(F.count("*").alias(_VOTES)), keep=[SUBJECT_ID, SPECIMEN_ID])
+
+
+def _commonest_values(variants: DataFrame, by: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """One row per entity with each field's commonest value. Only entities whose records disagree need a vote."""
+    differs = any_of(~F.min(col(name)).eqNullSafe(F.max(col(name))) for name in fields)
+    least = [F.min(col(name)).alias(name) for name in fields]
+    entities = materialize(variants.groupBy(*by).agg(differs.alias("_is_disputed"), *least))
+    disputed = materialize(entities.filter("_is_disputed").select(*by))
+    voters = lookup(variants, disputed, by, "left_semi", spread_by=[SPECIMEN_ID, *fields])
+    cells = to_cells(voters, [*by, _VOTES], fields).dropna()
+    settled = (
+        cells.groupBy(*by, "field_name", "field_value")
+        .agg(F.sum(_VOTES).alias(_VOTES))
+        .groupBy(*by, "field_name")
+        .agg(commonest("field_value", _VOTES).alias("field_value"))
+        .groupBy(*by)
+        .agg(*(F.min(F.when(F.col("field_name") == name, F.col("field_value"))).alias(name) for name in fields))
+    )
+    return entities.filter("NOT _is_disputed").drop("_is_disputed").union(materialize(settled))
 
 
-def _commonest_values(votes: DataFrame, by: Sequence[str]) -> DataFrame:
-    return votes.groupBy(*by, "field_name").agg(commonest("field_value", "count").alias("field_value"))
+def _count_holders(of_person: DataFrame, of_specimen: DataFrame) -> DataFrame:
+    """How many subjects hold each value. Only a specimen's value can occur twice in one subject."""
+    personal = of_person.groupBy("field_name", "field_value").agg(F.count("*").alias("holders"))
+    return personal.union(of_specimen.groupBy("field_name", "field_value").agg(F.count_distinct(SUBJECT_ID)))
 
 
 def _learn_rates(by_specimen: DataFrame, holders: DataFrame, fields: Sequence[str]) -> list[FieldRates]:
     """One person's agreement is that of two specimens, drawn by hash. Both rates are smoothed, so no field is proof."""
-    drawn = [pick("field_value", F.xxhash64(SPECIMEN_ID)) for pick in (F.min_by, F.max_by)]
-    same_person = (
-        by_specimen.groupBy(SUBJECT_ID, "field_name")
-        .agg(F.count("*").alias("specimens"), (drawn[0] == drawn[1]).alias("agrees"))
-        .filter("specimens > 1")
-        .groupBy("field_name")
-        .agg((F.count_if("agrees") + 1) / (F.count("*") + 2))
-    )
+
+    def agreement(code: Column) -> Column:
+        lot = F.when(code.isNotNull(), F.col("_lot"))
+        return F.when(F.count(code) > 1, F.min_by(code, lot) == F.max_by(code, lot))
+
+    def rate(agrees: Column) -> Column:
+        smoothed = (F.count_if(agrees) + 1) / (F.count(agrees) + 2)
+        return F.when(F.count(agrees) > 0, smoothed).otherwise(RETYPED_AGREEMENT)
+
+    # Unlike text, hashes are aggregated without sorting.
+    codes = [F.when(col(name).isNotNull(), F.xxhash64(col(name))).alias(name) for name in fields]
+    coded = by_specimen.select(SUBJECT_ID, F.xxhash64(SPECIMEN_ID).alias("_lot"), *codes)
+    drawn = coded.groupBy(SUBJECT_ID).agg(*(agreement(col(name)).alias(name) for name in fields))
+    (same_person,) = drawn.agg(*(rate(col(name)).alias(name) for name in fields)).collect()
     strangers = holders.groupBy("field_name").agg(
         F.expr("struct((sum(holders * (holders - 1D)) + 1) / (pow(sum(holders), 2) + 2), sum(holders))")
     )
-    matched, by_chance = dict(same_person.collect()), dict(strangers.collect())
-    return [FieldRates(name, matched.get(name, RETYPED_AGREEMENT), *by_chance.get(name, (0.5, 0))) for name in fields]
+    by_chance = dict(strangers.collect())
+    return [FieldRates(name, same_person[name], *by_chance.get(name, (0.5, 0))) for name in fields]
 
 
-def _profiles(traits: DataFrame, holders: DataFrame, rates: Sequence[FieldRates]) -> DataFrame:
-    """Each subject's profiles, whose ``traits`` map fields to a ``value`` and its rarity in ``bits``.
+def _telling(entities: DataFrame, fillers: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """People or specimens without their subject's fillers. Those that have nothing else are left out."""
+    words = fillers.groupBy(SUBJECT_ID).agg(F.collect_list("field_value").alias("_fillers"))
+    marked = lookup(entities, words, [SUBJECT_ID], "left", spread_by=entities.columns)
+    real = {name: F.when(F.array_contains("_fillers", col(name)), None).otherwise(col(name)) for name in fields}
+    return marked.withColumns(real).drop("_fillers").filter(any_of(col(name).isNotNull() for name in fields))
 
-    ``profile`` is a digest of the traits, so it is the same for all who hold equal ones.
-    """
-    totals = ", ".join(f"{literal(rate.field_name)}, {rate.subjects}D" for rate in rates)
-    rarity = holders.selectExpr("field_name", "field_value", f"log2(map({totals})[field_name] / holders) AS bits")
-    weighed = lookup(traits, rarity, ["field_name", "field_value"], spread_by=[SUBJECT_ID, SPECIMEN_ID])
-    # A subject or specimen has one entry per field at most.
-    entries = F.expr("collect_list(struct(field_name, struct(bits, field_name, field_value AS value) AS trait))")
-    parts = materialize(weighed.groupBy(SUBJECT_ID, SPECIMEN_ID).agg(entries.alias("entries")))
-    people = parts.filter(F.isnull(SPECIMEN_ID)).select(SUBJECT_ID, F.col("entries").alias("personal"))
-    specimens = parts.dropna(subset=[SPECIMEN_ID])
+
+def _profiles(people: DataFrame, specimens: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Each subject's profiles, with the n-th field as ``value_n``. ``profile`` is a digest of the values."""
     without_specimen = people.join(specimens.select(SUBJECT_ID).distinct(), SUBJECT_ID, "left_anti")
-    joined = lookup(specimens, people, [SUBJECT_ID], "left", spread_by=[SPECIMEN_ID])
-    is_placeholder = f"array_contains({sql.array(map(literal, PLACEHOLDERS), 'string')}, entry.trait.value)"
-    is_blank = f"coalesce(forall(personal, entry -> {is_placeholder}), true) AS is_blank"
-    telling = f"filter(flatten(array_compact(array(entries, personal))), entry -> NOT (is_blank AND {is_placeholder}))"
-    described = joined.unionByName(without_specimen, allowMissingColumns=True).selectExpr("*", is_blank)
-    profiles = described.selectExpr(SUBJECT_ID, f"map_from_entries(sort_array({telling})) AS traits")
-    return profiles.withColumn("profile", F.unhex(F.sha2(F.to_json("traits"), 256)))
+    joined = lookup(specimens, people, [SUBJECT_ID], "left", spread_by=[SPECIMEN_ID], may_broadcast=False)
+    is_described = any_of(~is_among(name, PLACEHOLDERS) for name in people.drop(SUBJECT_ID).columns)
+    described = joined.unionByName(without_specimen, allowMissingColumns=True).withColumn("_is_described", is_described)
+    values = {
+        f"value_{n}": F.when(F.col("_is_described") | ~is_among(name, PLACEHOLDERS), col(name))
+        for n, name in enumerate(fields)
+    }
+    profiles = described.select(SUBJECT_ID, *(value.alias(name) for name, value in values.items()))
+    return profiles.withColumn("profile", F.unhex(F.sha2(F.to_json(F.array(*values)), 256)))
 
 
 def _distinct_profiles(held: DataFrame) -> DataFrame:
     """Each profile once, with a ``number`` and the least and the greatest id of the subjects who hold it."""
     first, last = F.min(SUBJECT_ID).alias("first_holder"), F.max(SUBJECT_ID).alias("last_holder")
-    profiles = held.groupBy("profile").agg(F.first("traits").alias("traits"), first, last)
+    profiles = held.groupBy("profile", *held.drop("profile", SUBJECT_ID).columns).agg(first, last)
     return profiles.withColumn("number", F.monotonically_increasing_id())
 
 
-def _with_codes(members: DataFrame, profiles: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Add to the members of blocks their holders, and a hash and the bits of each value, both 0 where there is none."""
-    traits = {n: f"traits[{literal(name)}]" for n, name in enumerate(fields)}
-    codes = (f"nvl2({trait}, xxhash64({trait}.value), NULL) AS code_{n}" for n, trait in traits.items())
-    bits = (f"{trait}.bits AS bits_{n}" for n, trait in traits.items())
+def _weigh(profiles: DataFrame, holders: DataFrame, rates: Sequence[FieldRates]) -> DataFrame:
+    """The profiles with a hash ``code_n`` and the rarity ``bits_n`` in place of each value."""
+    names = sql.array((literal(rate.field_name) for rate in rates), "string")
+    totals = sql.array((f"{rate.subjects}D" for rate in rates), "double")
+    placed = holders.selectExpr("*", f"int(array_position({names}, field_name) - 1) AS place")
+    rarity = placed.selectExpr("place", "field_value", f"log2({totals}[place] / holders) AS bits", "holders")
+    # Most distinct values have one holder, so only the others are looked up.
+    shared = materialize(rarity.filter("holders > 1").drop("holders"))
+    keys, places = ["number", "first_holder", "last_holder"], range(len(rates))
+    values = F.posexplode(F.array(*(f"value_{n}" for n in places))).alias("place", "field_value")
+    cells = profiles.select(*keys, values).dropna(subset=["field_value"])
+    weighed = lookup(cells, shared, ["place", "field_value"], "left", spread_by=["number"]).selectExpr(
+        *keys, "place", "xxhash64(field_value) AS code", f"coalesce(bits, log2({totals}[place])) AS bits"
+    )
+    gathered = (f"max(IF(place = {n}, {part}, NULL)) AS {part}_{n}" for part in ("code", "bits") for n in places)
+    return weighed.groupBy(*keys).agg(*map(F.expr, gathered))
+
+
+def _with_traits(weighed: DataFrame, field_count: int) -> DataFrame:
+    """Add the ``traits`` that blocking takes, with numbers standing for fields and values."""
+    entry = "{0}, struct(bits_{0} AS bits, {0} AS field_name, code_{0} AS value)"
+    traits = ", ".join(map(entry.format, range(field_count)))
+    return weighed.selectExpr("*", f"map_filter(map({traits}), (place, trait) -> trait.bits IS NOT NULL) AS traits")
+
+
+def _slot(place: int) -> tuple[int, int]:
+    """Which long of a block's member holds a field, and from which bit on."""
+    return place // _FIELDS_PER_LONG, 16 * (place % _FIELDS_PER_LONG)
+
+
+def _with_codes(members: DataFrame, weighed: DataFrame, field_count: int) -> DataFrame:
+    """Add to the members of blocks their holders, and a short hash and the bits of each value, both 0 for none.
+
+    A profile is shuffled once for each of its blocks, so these are packed. Colliding hashes and rounding can
+    only overrate a pair, which is then scored on its values.
+    """
+    parts = defaultdict(list)
+    for n in range(field_count):
+        long, shift = _slot(n)
+        parts[f"codes_{long}"].append(f"shiftleft(coalesce(pmod(code_{n}, 65535) + 1, 0L), {shift})")
+        parts[f"steps_{long}"].append(f"shiftleft(coalesce(ceil(bits_{n} * {_STEPS_PER_BIT}), 0L), {shift})")
     holders = ["number", "first_holder", "last_holder"]
-    coded = materialize(profiles.selectExpr(*holders, *codes, *bits))
+    coded = weighed.selectExpr(*holders, *(f"{' | '.join(parts[name])} AS {name}" for name in parts))
+    joined = materialize(lookup(members, coded, ["number"], spread_by=["block"], may_broadcast=False))
     # Every pair compares all of these, which is much faster if none can be null.
-    filled = coded.selectExpr(*holders, *(f"coalesce({name}, 0) AS {name}" for name in coded.drop(*holders).columns))
-    return lookup(members, filled, ["number"], spread_by=["block"])
+    return joined.fillna(0, [*parts])
 
 
-def _candidates(members: DataFrame, field_count: int, within_reach: str) -> DataFrame:
+def _candidates(members: DataFrame, within_reach: str) -> DataFrame:
     """Every profile's ``number`` with each ``other_number`` of a lesser subject in its blocks that could be linked.
 
     Blocks of any size are paired, the large ones in tiles. A pair that is not ``within_reach`` is neither
     a link nor as good as one, and never leaves its task.
     """
     later = members.filter("earliest IS NULL OR last_holder > earliest").drop("first_holder", "earliest", "latest")
+    codes = (f"{name} AS other_{name}" for name in members.columns if name.startswith("codes_"))
     earlier = members.filter("latest IS NULL OR first_holder < latest").selectExpr(
-        "block", "number AS other_number", "first_holder", *(f"code_{n} AS other_{n}" for n in range(field_count))
+        "block", "number AS other_number", "first_holder", *codes
     )
     pairs = tiled_join(later, earlier, ["block"]).filter(f"first_holder < last_holder AND {within_reach}")
     return materialize(pairs.select("number", "other_number").distinct())
@@ -226,16 +292,29 @@ def _candidates(members: DataFrame, field_count: int, within_reach: str) -> Data
 
 def _most_bits(person: Sequence[FieldRates], field_count: int, retyped: float) -> str:
     """SQL for a cheap upper bound on a pair's evidence: the bits that it agrees on, less the person's differences."""
-    losses = (rate.if_differs(min(rate.same_person, retyped)) for rate in person)
-    if_unequal = {n: f"IF(code_{n} = 0 OR other_{n} = 0, 0D, {bits}D)" for n, bits in enumerate(losses)}
-    return " + ".join(f"IF(code_{n} = other_{n}, bits_{n}, {if_unequal.get(n, '0D')})" for n in range(field_count))
+    losses = [rate.if_differs(min(rate.same_person, retyped)) * _STEPS_PER_BIT for rate in person]
+
+    def steps(place: int) -> str:
+        long, shift = _slot(place)
+        own, other, gain = (f"(shiftright({of}_{long}, {shift}) & 65535)" for of in ("codes", "other_codes", "steps"))
+        if_unequal = f"IF({own} = 0 OR {other} = 0, 0D, {losses[place]}D)" if place < len(losses) else "0D"
+        return f"IF({own} = {other}, {gain}, {if_unequal})"
 
+    return f"({' + '.join(map(steps, range(field_count)))}) * {1 / _STEPS_PER_BIT}D"
 
-def _with_traits(candidates: DataFrame, profiles: DataFrame) -> DataFrame:
-    own, other = ["number"], ["other_number"]
-    partners = profiles.selectExpr("number AS other_number", "traits AS other_traits", "first_holder AS duplicate_of")
-    pairs = lookup(candidates, profiles.drop("first_holder"), own, spread_by=other)
-    return lookup(pairs, partners, other, spread_by=own, keys_like=candidates)
+
+def _compare(candidates: DataFrame, profiles: DataFrame, weighed: DataFrame, field_count: int) -> DataFrame:
+    """For each pair and field, whether the profiles agree, which is null if either lacks it, and on how many bits."""
+    own, other, places = ["number"], ["other_number"], range(field_count)
+    partners = profiles.selectExpr(
+        "number AS other_number", "first_holder AS duplicate_of", *(f"value_{n} AS other_{n}" for n in places)
+    )
+    bits = [f"bits_{n}" for n in places]
+    pairs = lookup(candidates, partners, other, spread_by=own)
+    for facts in (profiles.drop("first_holder"), weighed.select("number", *bits)):
+        pairs = lookup(pairs, narrow(facts, candidates.select(own)), own, spread_by=other, keys_like=candidates)
+    agreements = (f"value_{n} = other_{n} AS agrees_{n}" for n in places)
+    return pairs.selectExpr("profile", "last_holder", "duplicate_of", *agreements, *bits)
 
 
 def _retyped_agreement(scored: DataFrame, person: Sequence[str]) -> float:
@@ -257,14 +336,18 @@ def _score(
     pairs: DataFrame, person: Sequence[FieldRates], specimen: Sequence[FieldRates], prior_bits: float, retyped: float
 ) -> DataFrame:
     """Weigh each pair on all fields. Its ``probability`` holds if no other person matches as well."""
+    places = {rate.field_name: place for place, rate in enumerate([*person, *specimen])}
 
     def total(rates: Sequence[FieldRates], same_fact: bool = False) -> str:
-        bits = (rate.evidence(retyped if same_fact else min(rate.same_person, retyped)) for rate in rates)
+        bits = (
+            rate.evidence(retyped if same_fact else min(rate.same_person, retyped), places[rate.field_name])
+            for rate in rates
+        )
         return f"aggregate({sql.array(bits, 'double')}, 0D, (a, b) -> a + b)"
 
-    def fields_where(comparison: str) -> str:
-        chosen = f"filter(map_keys(traits), name -> traits[name].value {comparison} other_traits[name].value)"
-        return f"array_join(sort_array({chosen}), ',')"
+    def fields_where(agrees: str) -> str:
+        chosen = (f"IF(agrees_{place} = {agrees}, {literal(name)}, NULL)" for name, place in sorted(places.items()))
+        return f"concat_ws(',', {', '.join(chosen)})"
 
     if_same, if_another = (f"pow(2, {total(specimen, same_fact)})" for same_fact in (True, False))
     if_one_person = f"{SAME_SPECIMEN}D * {if_same} + {1 - SAME_SPECIMEN}D * {if_another}"
@@ -278,8 +361,8 @@ def _score(
         "duplicate_of",
         f"1 / (1 + pow(2, -evidence_bits - ({prior_bits}D))) AS probability",
         "evidence_bits",
-        f"{fields_where('=')} AS agreeing_fields",
-        f"{fields_where('!=')} AS differing_fields",
+        f"{fields_where('true')} AS agreeing_fields",
+        f"{fields_where('false')} AS differing_fields",
     )
 
 
