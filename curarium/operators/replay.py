@@ -13,18 +13,21 @@ Values are fetched only at the end, so long texts do not travel along the chains
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curarium.functions import sql
-from curarium.functions.cells import cell_named, text_array
-from curarium.model import RECORD_ID
+from curarium.functions.cells import col, text_array
+from curarium.model import ID_ANNOTATION_TYPE, RECORD_ID
 from curarium.operators.columns import blank_to_null, select_columns
 from curarium.operators.copies import (
     COPY_ID,
     DESTINATION,
     OVERWRITE,
     SOURCE,
+    TYPES,
     CopiedCells,
     CopyableFields,
     join_both_records,
@@ -35,7 +38,8 @@ from curarium.scaling.graphs import find_roots
 from curarium.scaling.ordered import Timeline
 from curarium.scaling.skew import lookup, narrow
 
-_FIELD = "field_name"
+# Until the end a field is known by its place among the copyable ones, which is much cheaper to shuffle and sort.
+_FIELD = "field"
 _WRITE = (_FIELD, COPY_ID, SOURCE, DESTINATION)
 
 
@@ -47,26 +51,45 @@ def replay_copies(requests: DataFrame, records: DataFrame, dictionary: DataFrame
     effective = materialize(_taking_effect(_carrying_a_value(writes)))
     origins = materialize(_origins(effective))
 
-    value = cell_named(_FIELD, copyable.names)
+    def value_at(place: Column) -> Column:
+        return F.elt(place + 1, *(col(name).cast("string") for name in copyable.names))
+
     sourced = lookup(origins, stored.withColumnRenamed(RECORD_ID, "origin"), ["origin"], spread_by=[RECORD_ID])
+    offered = F.transform("_places", lambda place: F.struct(place.alias("_place"), value_at(place).alias("_value")))
     changes = (
-        sourced.select(RECORD_ID, _FIELD, value.alias("new_value"))
-        .join(narrow(stored, origins.select(RECORD_ID)), RECORD_ID)
-        .select(RECORD_ID, _FIELD, value.alias("old_value"), "new_value")
+        sourced.select(RECORD_ID, offered.alias("_offered"))
+        .join(narrow(stored, origins.select(RECORD_ID)).hint("merge"), RECORD_ID)
+        .select("*", F.inline("_offered"))
+        .select(
+            RECORD_ID,
+            text_array(copyable.names)[F.col("_place")].alias("field_name"),
+            value_at(F.col("_place")).alias("old_value"),
+            F.col("_value").alias("new_value"),
+        )
         .filter("old_value IS DISTINCT FROM new_value")
     )
     return CopiedCells(changes, copyable.names)
 
 
+def _selected_places(copyable: CopyableFields) -> Column:
+    """The places, among the copyable fields, of those that a request selects."""
+    conditions = {None: f"NOT {OVERWRITE}", ID_ANNOTATION_TYPE: "true"}
+    places = defaultdict(list)
+    for place, name in enumerate(copyable.names):
+        kind = copyable.types.get(name)
+        places[conditions.get(kind) or f"array_contains({TYPES}, {sql.literal(kind)})"].append(str(place))
+    return F.concat(*(F.expr(f"IF({when}, {sql.array(some, 'int')}, array())") for when, some in places.items()))
+
+
 def _writes(requests: DataFrame, stored: DataFrame, copyable: CopyableFields) -> DataFrame:
     """One row per request and field that it could change. ``has_value`` says if the stored source is filled."""
     proper = with_defaults(requests).filter(F.col(SOURCE) != F.col(DESTINATION))
     filled = F.expr(sql.array(f"{sql.quote(name)} IS NOT NULL" for name in copyable.names))
-    place = F.col("place")
+    place = F.col(_FIELD)
     return (
         join_both_records(proper, stored, filled)
-        .select("*", F.posexplode(text_array(copyable.names)).alias("place", _FIELD))
-        .filter(copyable.is_selected() & (F.col(OVERWRITE) | ~F.col("at_destination")[place]))
+        .withColumn(_FIELD, F.explode(_selected_places(copyable)))
+        .filter(F.col(OVERWRITE) | ~F.col("at_destination")[place])
         .select(
             *_WRITE,
             OVERWRITE,
@@ -157,7 +180,7 @@ def _taking_effect(carrying: DataFrame) -> DataFrame:
 
 
 def _origins(effective: DataFrame) -> DataFrame:
-    """For each written cell, the record whose stored value it ends up with.
+    """For each written record, every ``origin`` whose stored values it ends up with, and in which ``_places``.
 
     A write that reads a stored cell is its own root, so only those that pass on another write are followed.
     """
@@ -174,4 +197,6 @@ def _origins(effective: DataFrame) -> DataFrame:
         effective.join(inherited, [_FIELD, COPY_ID], "left")
         .groupBy(F.col(DESTINATION).alias(RECORD_ID), _FIELD)
         .agg(F.max_by(F.coalesce("origin", SOURCE), COPY_ID).alias("origin"))
+        .groupBy(RECORD_ID, "origin")
+        .agg(F.collect_list(_FIELD).alias("_places"))
     )

@@ -77,15 +77,21 @@ def apply_patch(records: DataFrame, patch: DataFrame, erase: Collection[str] = (
     return _merge_cells(updated.unionByName(inserted, allowMissingColumns=True), erase)
 
 
-def apply_cell_changes(records: DataFrame, cells: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The registry with stored cells of ``fields`` taken from ``old_value`` to ``new_value``, unless that is null."""
+def apply_cell_changes(
+    records: DataFrame, cells: DataFrame, fields: Sequence[str], *, only_changed: bool = False
+) -> DataFrame:
+    """The registry with stored cells of ``fields`` taken from ``old_value`` to ``new_value``, unless that is null.
+
+    With ``only_changed``, the records in which no cell has a new value are left out.
+    """
     changed, partitions = cells.filter("old_value IS DISTINCT FROM new_value"), None
     if not fits_broadcast(cells):
         partitions = partitions_for(records, len(records.columns))
         changed = changed.repartition(partitions, RECORD_ID)
     patch = gather_cells(changed, RECORD_ID, "new_value")
     edited = {name: f"coalesce(_cells[{sql.literal(name)}], {quote(name)})" for name in fields}
-    return replace_columns(equi_join(records, patch, [RECORD_ID], "left", partitions=partitions), edited).drop("_cells")
+    paired = equi_join(records, patch, [RECORD_ID], "inner" if only_changed else "left", partitions=partitions)
+    return replace_columns(paired, edited).drop("_cells")
 
 
 def check_patch(patch: DataFrame, columns: Collection[str]) -> int:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from curarium.model import GROUP, RECORD_ID, SUBJECT_ID, SUBMITTED_AT, TRANSFER_ID, UPLOAD_ORDER, UPLOAD_ROW_ID
 from curarium.operators import copies, identifiers
-from curarium.operators.columns import require_columns, select_columns
+from curarium.operators.columns import require_columns
 from curarium.operators.history import MONTH, month_name, monthly_patches, records_as_of, utc_month, version_in_force
 from curarium.operators.identifiers import ALLOCATION_SCHEMA, ISSUED_TABLE, REQUEST_ID
 from curarium.operators.replay import replay_copies
@@ -138,14 +138,13 @@ def copy_stored_annotations(
     named = requests.select(F.explode(F.array(copies.SOURCE, copies.DESTINATION)).alias(RECORD_ID))
 
     def edited(base: int, version: Version) -> DataFrame:
-        records = materialize(store.fetch(named, version=base).drop(RECORD_VERSION))
+        fields = copies.CopyableFields.of(store.read(base), dictionary).names
+        records = materialize(store.fetch(named, fields, base).drop(RECORD_VERSION))
         screened = materialize(copies.screen_requests(requests, records))
         version.write("quarantine", screened.filter("problem IS NOT NULL"))
         copied = replay_copies(screened.filter("problem IS NULL"), records, dictionary)
         cells = version.write("copied_cells", copied.cells)
-        changed = records.join(cells.select(RECORD_ID).distinct(), RECORD_ID, "left_semi")
-        patched = apply_cell_changes(changed, cells, copied.fields)
-        return materialize(select_columns(patched, [RECORD_ID, *copied.fields]))
+        return materialize(apply_cell_changes(records, cells, copied.fields, only_changed=True))
 
     return store.version(store.commit(edited, label)).read("copied_cells")
 

@@ -126,3 +126,11 @@ def test_replay_follows_only_the_writes_that_pass_on_another(spark, dictionary,
     from_template = [(n, "M0", f"M{n}", None, False) for n in range(1, 31)]
     check_replay(spark, dictionary, records, [*from_template, (31, "M30", "M31", None, False)])
     assert followed.call_args.args[0].count() == 1
+
+
+def test_replay_fetches_all_values_that_a_record_takes_from_one_origin_at_once(spark, dictionary, monkeypatch):
+    joined = Mock(wraps=replay.lookup)
+    monkeypatch.setattr(replay, "lookup", joined)
+    records = [("M0", *"abcde"), *[(f"M{n}", *[None] * 5) for n in range(1, 11)]]
+    check_replay(spark, dictionary, records, [(n, "M0", f"M{n}", ["study", "subject"], False) for n in range(1, 11)])
+    assert [call.args[0].count() for call in joined.call_args_list if call.args[2] == ["origin"]] == [10]
